@@ -1,0 +1,34 @@
+"""How much of the templates is really translated."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablemend.functions.language_maps import BASE_LANGUAGE, parse_language_map, translation_get
+from tablemend.functions.predicates import differs, is_live
+from tablemend.sources.schemas import TEMPLATES
+from tablemend.sources.snapshot import Source, load_snapshot
+from tablemend.translations.fields import BODY, NAME
+
+
+def audit_translation_coverage(
+    spark: SparkSession, source: Source, languages: Sequence[str] = ("fr_FR", "de_DE")
+) -> DataFrame:
+    """Count the active templates of each model by how a reader of each language sees their name and body.
+
+    A text is translated, a mere copy of the English one, shown in English for want of a translation, or missing.
+    """
+    templates = load_snapshot(spark, source)[TEMPLATES].filter(is_live())
+    maps = templates.unpivot("model", [NAME, BODY], "field", "stored").withColumn("texts", parse_language_map(F.col("stored")))
+    text, base = (translation_get(F.col("texts"), lang) for lang in (F.col("lang"), BASE_LANGUAGE))
+    return (
+        maps.withColumn("lang", F.explode(F.lit(list(languages))))
+        .groupBy("model", "field", "lang")
+        .agg(
+            F.count_if(text.isNotNull() & differs(text, base)).alias("translated"),
+            F.count_if(text == base).alias("same_as_base"),
+            F.count_if(text.isNull() & base.isNotNull()).alias("falls_back"),
+            F.count_if(text.isNull() & base.isNull()).alias("missing"),
+        )
+    )
