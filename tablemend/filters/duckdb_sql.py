@@ -25,7 +25,8 @@ def _rewritten(domain: str) -> str:
 
 def _remapped(filters: str) -> str:
     return f"""
-    SELECT f.* REPLACE (if(s.old IS NULL OR (s.module IS NOT NULL AND r.id IS NULL), f.action_id, r.res_id) AS action_id),
+    SELECT
+        f.* REPLACE (if(s.old IS NULL OR (s.module IS NOT NULL AND r.id IS NULL), f.action_id, r.res_id) AS action_id),
         CASE
             WHEN s.old IS NULL THEN 'kept' WHEN s.module IS NULL THEN 'cleared' WHEN r.id IS NULL THEN 'unresolved'
             ELSE 'remapped'
@@ -53,7 +54,8 @@ REMAPPED_ACTIONS = f"SELECT id, action_id, status FROM ({_remapped('ir_filters')
 REPAIRED_FILTERS = f"""
 WITH listed AS ({LISTED_IDS}),
 kept AS (
-    SELECT *, active IS NOT TRUE AND id NOT IN (SELECT id FROM listed WHERE list_name = 'inactive_filters') AS reactivated
+    SELECT *,
+        active IS NOT TRUE AND id NOT IN (SELECT id FROM listed WHERE list_name = 'inactive_filters') AS reactivated
     FROM ir_filters
     WHERE id NOT IN (SELECT id FROM listed WHERE list_name = 'outdated_filters')
 ),

@@ -64,10 +64,11 @@ def is_well_formed(domain: Column) -> Column:
     """Whether a domain is a list of conditions and prefix operators in which every operator has its operands."""
     outline = F.regexp_replace(domain, CONDITION, "\x00")
     symbols = F.regexp_extract_all(outline, F.lit(r"[\x00|&!]"), 0)
-    still_needed = F.aggregate(
-        symbols, F.lit(0), lambda needed, symbol: F.greatest(needed, F.lit(1)) + remap_values(symbol, {"\x00": -1, "!": 0}, 1)
-    )
-    return outline.rlike(OUTLINE) & (still_needed == 0)
+
+    def operands_needed(needed: Column, symbol: Column) -> Column:
+        return F.greatest(needed, F.lit(1)) + remap_values(symbol, {"\x00": -1, "!": 0}, 1)
+
+    return outline.rlike(OUTLINE) & (F.aggregate(symbols, F.lit(0), operands_needed) == 0)
 
 
 def filter_conditions(filters: DataFrame) -> DataFrame:
@@ -117,7 +118,8 @@ def unmatched_values(conditions: DataFrame, db: Snapshot, models: Sequence[Searc
         .withColumn("model_id", F.lit(model))
         for model, fields in checked.items()
     )
-    unmatched = drop_matching(asked.withColumn("literal", F.btrim("literal", F.lit("\"'"))), held, ["model_id", "field", "literal"])
+    unquoted = asked.withColumn("literal", F.btrim("literal", F.lit("\"'")))
+    unmatched = drop_matching(unquoted, held, ["model_id", "field", "literal"])
     return unmatched.withColumn("problem", F.when(F.col("field") == "id", "missing_record").otherwise("unused_value"))
 
 
@@ -136,7 +138,7 @@ def validate_saved_filters(
     """
     with editing(spark, source, target) as db:
         repaired = delete_where(repaired_filters(db, rewrites, actions, strict=False), F.col("obsolete"))
-        filters = materialize(repaired.select("id", "model_id", "active", "domain", "old_domain", "action_id", "status"))
+        filters = materialize(repaired)
         conditions = materialize(filter_conditions(filters))
         known_fields = {model.name: (*db.schema(table_of(model.name)).names, *model.further_fields) for model in models}
 

@@ -1,7 +1,9 @@
-"""Conditions that are true or false, never unknown."""
+"""Conditions that treat unset values the way the application does."""
 
+import operator
 import re
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +14,16 @@ def is_true(condition: Column | str) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """The conditions joined by OR."""
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
+def all_set(columns: Iterable[str]) -> Column:
+    """Whether none of the columns is null."""
+    return reduce(operator.and_, (F.col(column).isNotNull() for column in columns))
+
+
 def is_filled(text: Column) -> Column:
     """Whether a text is neither null nor empty."""
     return is_true(text != "")

@@ -1,18 +1,24 @@
-"""Document numbers must be continuous by law. These jobs take them apart, check them and void them."""
+"""Document numbers must be continuous by law. These jobs take them apart, check them, hand them out and void them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemend.functions.sequences import split_document_number
+from tablemend.functions.money import or_zero
+from tablemend.functions.predicates import all_set
+from tablemend.functions.sequences import split_document_number, zero_padded
 from tablemend.functions.text import build_label
-from tablemend.ledger.depreciation import UNNUMBERED
-from tablemend.operators.joins import all_set
-from tablemend.operators.mutate import update_where
-from tablemend.operators.numbering import with_successor
-from tablemend.sources.schemas import ENTRIES
+from tablemend.ledger.terms import UNNUMBERED
+from tablemend.operators.joins import lookup
+from tablemend.operators.mutate import update_from, update_where
+from tablemend.operators.numbering import number_within, with_successor
+from tablemend.sources.schemas import COMPANIES, ENTRIES
 from tablemend.sources.snapshot import Source, load_snapshot
 from tablemend.sources.working_copy import editing
 
+NEW_NUMBERS = "new_document_numbers"
+
+SERIES = ["journal_id", "prefix"]
+
 
 def split_document_numbers(spark: SparkSession, source: Source) -> DataFrame:
     """Split the name of each entry into prefix, number and suffix, and form the name that would follow it."""
@@ -26,20 +32,24 @@ def split_document_numbers(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def used_numbers(entries: DataFrame) -> DataFrame:
+    """(journal_id, prefix, number) of every entry that has a place in a series."""
+    parts = split_document_number(F.col("name"))
+    return entries.select("journal_id", parts.prefix, parts.number).toDF(*SERIES, "number").dropna()
+
+
 def number_gaps(entries: DataFrame) -> DataFrame:
     """The unused ranges (kind ``gap``) and the numbers used several times (``repeat``) of each journal and prefix.
 
     Neighbours are found in one order over all series, so a series with most of the entries is spread over many tasks.
     """
-    parts = split_document_number(F.col("name"))
-    key = ["journal_id", "prefix", "number"]
-    numbers = entries.select("journal_id", parts.prefix, parts.number).toDF(*key).filter(all_set(key))
-    used = with_successor(numbers.groupBy(key).count(), key, "next")
+    key = [*SERIES, "number"]
+    used = with_successor(used_numbers(entries).groupBy(key).count(), key, "next")
 
     number, following = F.col("number"), F.col("next.number")
     same_series = (F.col("next.journal_id") == F.col("journal_id")) & (F.col("next.prefix") == F.col("prefix"))
 
-    def finding(*values):
+    def finding(*values: Column | str | int) -> Column:
         names = ("first_number", "last_number", "kind", "entries")
         return F.struct(*(F.lit(value).alias(name) for name, value in zip(names, values)))
 
@@ -53,6 +63,35 @@ def audit_number_gaps(spark: SparkSession, source: Source) -> DataFrame:
     return number_gaps(load_snapshot(spark, source)[ENTRIES])
 
 
+def number_posted_entries(spark: SparkSession, source: Source, target: str | None = None, width: int = 5) -> DataFrame:
+    """Give the posted entries without a number the next ones of the series ``CODE/YYYY/`` of their journal.
+
+    They follow the highest number in use, in the order of date and id. Entries without a date, or whose journal has
+    no code, stay unnumbered. Returns the new numbers.
+    """
+    unnumbered = (F.col("state") == "posted") & (F.coalesce("name", F.lit(UNNUMBERED)) == UNNUMBERED)
+    with editing(spark, source, target) as db:
+        entries = db[ENTRIES]
+        journals = db[COMPANIES].select(F.inline("journals")).groupBy("id").agg(F.min("code").alias("code"))
+        waiting = (
+            lookup(entries.filter(unnumbered), journals, {"journal_id": "id"}, "inner")
+            .filter(all_set(["code", "date"]))
+            .select("id", "date", "journal_id", build_label(F.col("code"), "/", F.year("date"), "/").alias("prefix"))
+        )
+        highest = used_numbers(entries).groupBy(SERIES).agg(F.max("number").alias("highest"))
+        number = or_zero("highest") + F.col("place")
+        numbers = lookup(number_within(waiting, SERIES, ["date", "id"], "place"), highest, SERIES).select(
+            "id",
+            F.col("prefix").alias("sequence_prefix"),
+            number.alias("sequence_number"),
+            F.concat("prefix", zero_padded(number, width)).alias("name"),
+        )
+        db.write_report(NEW_NUMBERS, numbers)
+        numbered = update_from(entries, db.report(NEW_NUMBERS), "id", where=unnumbered)
+        db.update(ENTRIES, numbered, numbered=F.col("updated"))
+    return db.report(NEW_NUMBERS)
+
+
 def void_cancelled_numbers(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Take their numbers from cancelled entries, keeping the old name and the entry type in the reference."""
     with editing(spark, source, target) as db:

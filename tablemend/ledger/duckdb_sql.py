@@ -117,7 +117,8 @@ GROUP BY m.company_id, b.account_id
 
 AUDIT_OUTCOMES = f"""
 SELECT
-    move_id, CASE WHEN a.imbalance IS NULL THEN 'fixed' WHEN b.imbalance IS NULL THEN 'broken' ELSE 'remains' END AS outcome,
+    move_id,
+    CASE WHEN a.imbalance IS NULL THEN 'fixed' WHEN b.imbalance IS NULL THEN 'broken' ELSE 'remains' END AS outcome,
     b.imbalance AS imbalance_before, a.imbalance AS imbalance_after
 FROM ({_audit("account_move_line")}) AS b FULL JOIN ({_audit(_REPAIRED)}) AS a USING (move_id)
 """
@@ -135,9 +136,10 @@ WHERE move_id IN ({DEPRECIATION_IDS})
 DEPRECIATION_NUMBERS = f"""
 SELECT id, date <= DATE '2025-08-31' AS locked, strftime(date, 'AMOR/%Y/%m/') AS sequence_prefix,
     number AS sequence_number, sequence_prefix || printf('%04d', number) AS name,
-    (SELECT a.asset_name || ' - ' || a.name FROM account_asset_line AS a WHERE a.move_id = d.id ORDER BY a.id LIMIT 1) AS ref
+    (SELECT first(asset_name || ' - ' || name ORDER BY id) FROM account_asset_line WHERE move_id = d.id) AS ref
 FROM (
-    SELECT id, date, row_number() OVER (PARTITION BY year(date), month(date) ORDER BY date, coalesce(ref, ''), id) AS number
+    SELECT id, date,
+        row_number() OVER (PARTITION BY year(date), month(date) ORDER BY date, coalesce(ref, ''), id) AS number
     FROM ({_DEPRECIATIONS})
 ) AS d
 """
@@ -157,7 +159,8 @@ FROM (SELECT id, code AS old, replace(code, '-', '.') AS new FROM account_accoun
 EXTENDED_ACCOUNTS = """
 SELECT id, code, name, root_id, NULL AS partner_id FROM account_account
 UNION ALL
-SELECT (SELECT coalesce(max(id), 0) FROM account_account) + row_number() OVER (ORDER BY id), '411.C.' || id, name, NULL, id
+SELECT (SELECT coalesce(max(id), 0) FROM account_account) + row_number() OVER (ORDER BY id),
+    '411.C.' || id, name, NULL, id
 FROM res_partner
 WHERE active AND account_id IS NULL
 """
@@ -224,3 +227,45 @@ GROUP BY ALL
 ENTRY_POSITIONS = """
 SELECT id, row_number() OVER (ORDER BY date NULLS LAST, coalesce(ref, ''), id) AS position, date, ref FROM account_move
 """
+
+NEW_DOCUMENT_NUMBERS = f"""
+WITH codes AS (SELECT j.id, min(j.code) AS code FROM (SELECT unnest(journals) AS j FROM res_company) GROUP BY ALL),
+waiting AS (
+    SELECT m.id, m.date, m.journal_id, code || '/' || year(date) || '/' AS prefix
+    FROM account_move AS m JOIN codes ON codes.id = m.journal_id
+    WHERE state = 'posted' AND (name IS NULL OR name = '/') AND prefix IS NOT NULL
+),
+used AS (
+    SELECT journal_id, prefix, max(number) AS highest
+    FROM ({DOCUMENT_NUMBER_PARTS}) JOIN account_move USING (id)
+    GROUP BY ALL
+)
+SELECT id, prefix AS sequence_prefix,
+    coalesce(highest, 0) + row_number() OVER (PARTITION BY journal_id, prefix ORDER BY date, id) AS sequence_number,
+    prefix || printf('%05d', sequence_number) AS name
+FROM waiting LEFT JOIN used USING (journal_id, prefix)
+"""
+
+STALE_STORED_VALUES = " UNION ALL ".join(
+    f"""
+    SELECT '{column}' AS column_name, l.id, l.move_id, CAST(l.{column} AS VARCHAR) AS stored,
+        CAST({expected} AS VARCHAR) AS expected
+    FROM account_move_line AS l
+    LEFT JOIN account_account AS a ON a.id = l.account_id
+    LEFT JOIN account_move AS m ON m.id = l.move_id
+    WHERE l.{column} <> {expected}
+    """
+    for column, expected in (
+        ("balance", "l.debit - l.credit"),
+        ("account_root_id", "a.root_id"),
+        ("journal_id", "m.journal_id"),
+    )
+)
+
+REPEATED_LINES = """
+SELECT move_id, first_id, copies, CAST((copies - 1) * coalesce(balance, 0) AS DECIMAL(30, 6)) AS excess,
+    excess <> 0 AND excess = total AS explains_imbalance
+FROM (SELECT * EXCLUDE (id, write_date), min(id) AS first_id, count(*) AS copies FROM account_move_line GROUP BY ALL)
+JOIN (SELECT move_id, coalesce(sum(balance), 0) AS total FROM account_move_line GROUP BY ALL) USING (move_id)
+WHERE copies > 1
+"""

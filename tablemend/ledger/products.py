@@ -53,8 +53,9 @@ def with_clues(lines: DataFrame) -> DataFrame:
         clue("account and price", account, price),
         clue("everything", words, account, price),
     )
+    label = F.lower(F.coalesce("name", F.lit("")))
     return (
-        lines.withColumn("_words", F.regexp_extract_all(F.lower(F.coalesce("name", F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0))
+        lines.withColumn("_words", F.regexp_extract_all(label, F.lit(r"[\p{L}\p{N}]+"), 0))
         .withColumn("clue", F.explode(F.array_union(line_clues, F.flatten(F.transform(words, word_clues)))))
         .drop("_words")
     )
@@ -96,10 +97,12 @@ def suggest_missing_products(
 
         scored = predict_products(lines.filter(~is_true(training)), db.report(PRODUCT_MODEL))
         role = F.when(known, "test").otherwise("missing").alias("role")
-        db.write_report(PRODUCT_SUGGESTIONS, scored.select("id", role, "suggested_product_id", "confidence", "product_id"))
+        scored = scored.select("id", role, "suggested_product_id", "confidence", "product_id")
+        db.write_report(PRODUCT_SUGGESTIONS, scored)
 
         suggestions = db.report(PRODUCT_SUGGESTIONS)
         right, tested = F.count_if(F.col("suggested_product_id") == F.col("product_id")), F.count("product_id")
-        db.write_report(PRODUCT_ACCURACY, suggestions.agg(tested.alias("test_lines"), F.try_divide(right, tested).alias("accuracy")))
+        accuracy = suggestions.agg(tested.alias("test_lines"), F.try_divide(right, tested).alias("accuracy"))
+        db.write_report(PRODUCT_ACCURACY, accuracy)
         log.info("product suggestions: %s", db.report(PRODUCT_ACCURACY).first().asDict())
     return suggestions.drop("product_id")

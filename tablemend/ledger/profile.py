@@ -29,14 +29,16 @@ def approx_ledger_profile(spark: SparkSession, source: Source) -> DataFrame:
     label = F.when(F.col("name").isNotNull(), F.xxhash64("name"))
     measured = {"entries": "move_id", "partners": "partner_id", "accounts": "account_id", "labels": label}
     sketches = (F.hll_sketch_agg(value, SKETCH_BITS).alias(name) for name, value in measured.items())
-    journals = load_snapshot(spark, source)[LINES].groupBy("journal_id").agg(F.count("*").alias("line_count"), *sketches)
+    lines = load_snapshot(spark, source)[LINES]
+    journals = lines.groupBy("journal_id").agg(F.count("*").alias("line_count"), *sketches)
     overall = journals.agg(
         or_zero(F.sum("line_count")).alias("line_count"), *(F.hll_union_agg(name).alias(name) for name in measured)
     )
     scopes = journals.withColumn("scope", F.lit("journal")).unionByName(
         overall.withColumn("scope", F.lit("all")), allowMissingColumns=True
     )
-    return scopes.select("scope", "journal_id", "line_count", *(F.hll_sketch_estimate(name).alias(name) for name in measured))
+    estimates = (F.hll_sketch_estimate(name).alias(name) for name in measured)
+    return scopes.select("scope", "journal_id", "line_count", *estimates)
 
 
 def approx_amount_quantiles(spark: SparkSession, source: Source) -> DataFrame:

@@ -12,7 +12,9 @@ from tablemend.sources.schemas import ENTRIES, LINES
 from tablemend.sources.snapshot import Source, load_snapshot
 
 
-def search_entries(spark: SparkSession, source: Source, lock_date: date = LOCK_DATE, journals_below: int = 4) -> DataFrame:
+def search_entries(
+    spark: SparkSession, source: Source, lock_date: date = LOCK_DATE, journals_below: int = 4
+) -> DataFrame:
     """Select the entries to review at the year end.
 
     These are the customer entries of the closed fiscal year that are still to be settled, and the later entries that

@@ -10,6 +10,9 @@ from tablemend.functions.predicates import is_true
 # An earlier upgrade ported invoice lines into the ledger and left the lines they replace behind under this marker.
 GROUPED_MARKER = "(OLD GROUPED ITEM)"
 
+# The name of an entry that has no document number.
+UNNUMBERED = "/"
+
 # The last day of the last closed fiscal year. Entries up to and including it are locked.
 LOCK_DATE = date(2025, 8, 31)
 

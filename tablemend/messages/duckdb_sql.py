@@ -21,7 +21,8 @@ FROM deleted
 
 RATING_LABELS = f"""
 SELECT id, rating.score AS score, rating.rating_text AS old_text,
-    CASE WHEN rating.score <= 6 THEN 'detractor' WHEN rating.score >= 9 THEN 'promoter' ELSE 'neutral' END AS rating_text
+    CASE WHEN rating.score <= 6 THEN 'detractor' WHEN rating.score >= 9 THEN 'promoter' ELSE 'neutral'
+    END AS rating_text
 FROM ({DISTINCT_MESSAGES})
 WHERE rating IS NOT NULL
 """
@@ -30,7 +31,8 @@ RATING_REQUEST_PARTS = f"""
 SELECT
     m.id, if(p.lang IN ('fr_FR', 'de_DE'), p.lang, 'en_US') AS lang,
     coalesce(
-        CASE p.lang WHEN 'fr_FR' THEN 'Bonjour ' WHEN 'de_DE' THEN 'Hallo ' ELSE 'Hello ' END || nullif(p.name, ''), 'Hello'
+        CASE p.lang WHEN 'fr_FR' THEN 'Bonjour ' WHEN 'de_DE' THEN 'Hallo ' ELSE 'Hello ' END || nullif(p.name, ''),
+        'Hello'
     ) || ',' AS greeting,
     array_to_string(['/rate/' || m.rating.access_token || '/' || score FOR score IN range(11)], ' ') AS links,
     coalesce(m.rating.operator, '') <> '' AS operator_note,

@@ -3,11 +3,11 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tablemend.errors import DataError
-from tablemend.functions.predicates import is_true
+from tablemend.functions.predicates import all_set, is_true
 
 # One shared column name, several, or a mapping from columns of the left table to those of the right one.
 Keys = str | Sequence[str] | Mapping[str, str]
@@ -46,11 +46,6 @@ def lookup(rows: DataFrame, other: DataFrame, on: Keys, how: str = "left", where
     return with_copies(left, pairs).join(right, copies, how).drop(*copies)
 
 
-def all_set(columns: Iterable[str]) -> Column:
-    """Whether none of the columns is null."""
-    return reduce(lambda both, other: both & other, (F.col(column).isNotNull() for column in columns))
-
-
 def _distinct_keys(other: DataFrame, on: Keys, unique: bool) -> DataFrame:
     keys = other.select(*key_pairs(on).values())
     return keys if unique else keys.distinct()
@@ -105,3 +100,13 @@ def single_row(rows: DataFrame, what: str) -> Row | None:
 def concat_tables(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of several tables with the same columns, repeats included."""
     return reduce(lambda both, other: both.unionByName(other), tables)
+
+
+def concat_labelled(column: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Like ``concat_tables``, with a first column that tells under which label each row was given."""
+    return concat_tables(rows.select(F.lit(label).alias(column), "*") for label, rows in tables.items())
+
+
+def literal_rows(spark: SparkSession, column: str, values: Iterable) -> DataFrame:
+    """A few configured values as a table. Unlike ``createDataFrame``, this needs no Python on the executors."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(column))

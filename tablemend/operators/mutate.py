@@ -9,8 +9,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablemend.functions.predicates import is_true
-from tablemend.operators.joins import Keys, all_set, drop_matching, flag_matching, key_pairs, lookup
+from tablemend.functions.predicates import all_set, is_true
+from tablemend.operators.joins import Keys, drop_matching, flag_matching, key_pairs, lookup
 
 
 def update_where(rows: DataFrame, condition: Column, values: Mapping[str, Any], flag: str = "updated") -> DataFrame:
@@ -61,7 +61,8 @@ def patch_by_key(rows: DataFrame, patches: DataFrame, key: str, fields: Sequence
         value = patch[field].cast(rows.schema[field].dataType)
         return F.when(F.map_contains_key(patch, field), value).otherwise(F.col(field))
 
-    return with_patches(rows, patches, key, fields).withColumns({field: patched(field) for field in fields}).drop("patch")
+    values = {field: patched(field) for field in fields}
+    return with_patches(rows, patches, key, fields).withColumns(values).drop("patch")
 
 
 def set_active(rows: DataFrame, ids: DataFrame, active: bool, flag: str = "listed") -> DataFrame:

@@ -27,7 +27,7 @@ def partner_hierarchy_roots(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def access_rule_impact(spark: SparkSession, source: Source) -> DataFrame:
-    """Count what each firm stops seeing when its access rule narrows from itself and all descendants to its children."""
+    """Count what each firm stops seeing when its access rule narrows from its whole tree to its direct children."""
     partners = load_snapshot(spark, source)[PARTNERS]
     descendants = subtree_sizes(partners.select("id", "parent_id")).toDF("partner_id", "visible_before")
     children = partners.groupBy("parent_id").count().toDF("partner_id", "visible_after")

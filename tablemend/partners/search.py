@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tablemend.functions.predicates import is_archived, is_live, is_true
 from tablemend.ledger.terms import is_grouped_line
-from tablemend.operators.joins import concat_tables, keep_matching
+from tablemend.operators.joins import concat_labelled, keep_matching
 from tablemend.sources.schemas import ENTRIES, LINES, PARTNERS
 from tablemend.sources.snapshot import Source, load_snapshot
 
@@ -21,7 +21,5 @@ def search_partners(spark: SparkSession, source: Source) -> DataFrame:
         "live_without_user": partners.filter(is_live() & ~has_user),
         "with_grouped_line": keep_matching(partners, grouped_entries, {"id": "partner_id"}),
     }
-    return concat_tables(
-        rows.select(F.lit(selection).alias("selection"), F.col("id").alias("partner_id"), "name")
-        for selection, rows in selections.items()
-    )
+    found = concat_labelled("selection", selections)
+    return found.select("selection", F.col("id").alias("partner_id"), "name")

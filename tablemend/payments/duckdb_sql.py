@@ -73,7 +73,8 @@ PAYMENT_NOTICES = f"""
 SELECT
     partner_id,
     count(*) FILTER (payment_id IS NOT NULL AND payment_type = 'inbound' AND state = 'cancel') AS rejected,
-    count(*) FILTER (move_type = 'out_invoice' AND state = 'posted' AND payment_state IN ('not_paid', 'partial')) AS unpaid,
+    count(*) FILTER (move_type = 'out_invoice' AND state = 'posted' AND payment_state IN ('not_paid', 'partial'))
+        AS unpaid,
     if(unpaid <= 1, 'first', 'reminder') AS variant,
     if(unpaid <= 1, '{NoticeTexts.first}', '{NoticeTexts.reminder}') AS body
 FROM account_move
@@ -89,7 +90,8 @@ WITH files AS (
         split_part(path, '/', 2) AS bank,
         if(bank = 'bank_a', 5, 1) AS header,
         if(bank = 'bank_a', 1, 0) AS footer,
-        [line FOR line IN regexp_split_to_array(regexp_replace(text, '^\x{{FEFF}}', ''), '\r?\n') IF line <> ''] AS lines
+        regexp_replace(text, '^\x{{FEFF}}', '') AS unmarked,
+        [line FOR line IN regexp_split_to_array(unmarked, '\r?\n') IF line <> ''] AS lines
     FROM ({FILE_TEXTS})
     WHERE starts_with(path, 'statements/bank_a/') OR starts_with(path, 'statements/bank_b/')
 ),
@@ -102,7 +104,8 @@ cells AS (
     SELECT *, [
         nullif(trim(if(
             starts_with(cell, '"'),
-            replace(regexp_extract(cell, '^"((?:[^"]|"")*)', 1), '""', '"') || regexp_replace(cell, '^"(?:[^"]|"")*"?', ''),
+            replace(regexp_extract(cell, '^"((?:[^"]|"")*)', 1), '""', '"')
+                || regexp_replace(cell, '^"(?:[^"]|"")*"?', ''),
             cell
         ), ' '), '')
         FOR cell IN regexp_extract_all(';' || line, ';("(?:[^"]|"")*"?[^;]*|[^;]*)', 1)

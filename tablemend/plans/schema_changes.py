@@ -6,7 +6,6 @@ that table followed by any tables that it splits off.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablemend.functions.language_maps import BASE_LANGUAGE, parse_language_map, translation_merge
-from tablemend.functions.predicates import differs
+from tablemend.functions.predicates import any_of, differs
 from tablemend.operators.joins import first_per_key, lookup
 from tablemend.sources.schemas import TRANSLATIONS
 from tablemend.sources.snapshot import Snapshot
@@ -91,7 +90,7 @@ class SplitOff:
     owner: str
 
     def __call__(self, rows: DataFrame, old: Snapshot) -> Tables:
-        used = reduce(lambda either, other: either | other, (F.col(column).isNotNull() for column in self.columns))
+        used = any_of(F.col(column).isNotNull() for column in self.columns)
         moved = rows.filter(used).select(F.col("id").alias(self.owner), *_flattened(rows, self.columns))
         return {self.table: rows.drop(*self.columns), self.new_table: moved}
 

@@ -9,11 +9,11 @@ from pyspark.sql.types import StructType
 
 from tablemend.errors import PlanError
 from tablemend.ledger.accounts import normalize_account_codes
+from tablemend.operators.checks import require_no_rows
+from tablemend.operators.joins import concat_tables
 from tablemend.plans import schema_changes as change
 from tablemend.plans.steps import Job, run_jobs
 from tablemend.registry.external_ids import rename_external_ids
-from tablemend.operators.checks import require_no_rows
-from tablemend.operators.joins import concat_tables
 from tablemend.sources.schemas import (
     ACCOUNTS,
     ASSET_LINES,
@@ -30,10 +30,13 @@ from tablemend.sources.schemas import (
 from tablemend.sources.snapshot import Snapshot, Source
 from tablemend.sources.working_copy import WorkingCopy, editing
 
+ENTRY_COLUMNS_ON_LINES = {"company_id": "company_id", "date": "date", "state": "parent_state"}
+PAYMENT_COLUMNS = ("payment_id", "payment_type", "payment_method_id", "payment_method_line_id")
+
 # The next version keeps one kind of record per table, and translated texts as typed maps.
 NEXT_VERSION = (
-    change.CopyFromParent(LINES, "move_id", ENTRIES, {"company_id": "company_id", "date": "date", "state": "parent_state"}),
-    change.SplitOff(ENTRIES, ("payment_id", "payment_type", "payment_method_id", "payment_method_line_id"), "account_payment", "move_id"),
+    change.CopyFromParent(LINES, "move_id", ENTRIES, ENTRY_COLUMNS_ON_LINES),
+    change.SplitOff(ENTRIES, PAYMENT_COLUMNS, "account_payment", "move_id"),
     change.SplitOff(ENTRIES, ("statement_line_id", "is_reconciled"), "account_bank_statement_line", "move_id"),
     change.ExtractParent(ASSET_LINES, "asset_id", "asset_name", "account_asset"),
     change.MakeTranslatable(ACCOUNTS, "name", "account.account"),

@@ -4,7 +4,9 @@ RESOLVED_TEMPLATE_NAMES = """
 SELECT m.id, m.template_xmlid,
     CASE WHEN dot = 0 THEN 'malformed' WHEN r.id IS NULL THEN 'unknown' ELSE 'resolved' END AS status, r.model, r.res_id
 FROM (
-    SELECT DISTINCT id, template_xmlid, strpos(template_xmlid, '.') AS dot FROM mail_message WHERE template_xmlid IS NOT NULL
+    SELECT DISTINCT id, template_xmlid, strpos(template_xmlid, '.') AS dot
+    FROM mail_message
+    WHERE template_xmlid IS NOT NULL
 ) AS m
 LEFT JOIN ir_model_data AS r
     ON r.module = if(dot > 0, left(template_xmlid, dot - 1), NULL) AND r.name = substr(template_xmlid, dot + 1)

@@ -67,12 +67,15 @@ def resolve(rows: DataFrame, column: str, registry: DataFrame) -> DataFrame:
     """Add ``status`` (resolved, unknown or malformed), ``model`` and ``res_id`` for a column of external ids."""
     module, name = split_once(F.col(column), ".")
     targets = first_per_key(registry.select(*PAIR, "id", "model", "res_id"), PAIR).drop("id")
-    joined = lookup(rows.withColumns({"_module": module, "_name": name}), targets, {"_module": "module", "_name": "name"})
-    status = F.when(F.col("_module").isNull(), "malformed").when(F.col("model").isNull(), "unknown").otherwise("resolved")
+    split = rows.withColumns({"_module": module, "_name": name})
+    joined = lookup(split, targets, {"_module": "module", "_name": "name"})
+    status = F.when(module.isNull(), "malformed").when(F.col("model").isNull(), "unknown").otherwise("resolved")
     return joined.select(*rows.columns, status.alias("status"), "model", "res_id")
 
 
-def resolve_external_ids(spark: SparkSession, source: Source, target: str | None = None, strict: bool = False) -> DataFrame:
+def resolve_external_ids(
+    spark: SparkSession, source: Source, target: str | None = None, strict: bool = False
+) -> DataFrame:
     """Find the record behind the template name of each message. Other names are reported, or fail a strict run."""
     with editing(spark, source, target) as db:
         names = db[MESSAGES].filter(F.col("template_xmlid").isNotNull()).select("id", "template_xmlid").distinct()
@@ -119,7 +122,7 @@ def register_partner_ids(
     with editing(spark, source, target) as db:
         registry = db[REGISTRY]
         unnamed = drop_matching(db[table_of(model)], registry.filter(F.col("model") == model), {"id": "res_id"})
-        names = unnamed.select(build_label(f"{table_of(model)}_", F.col("id")).alias("name"), F.col("id").alias("res_id"))
+        names = unnamed.select(build_label(f"{table_of(model)}_", F.col("id")), "id").toDF("name", "res_id")
         in_module = F.col("module") == module
         proposals = materialize(flag_matching(names, registry.filter(in_module), "name", "taken"))
         free = proposals.filter(~F.col("taken")).withColumns({"module": F.lit(module), "model": F.lit(model)})

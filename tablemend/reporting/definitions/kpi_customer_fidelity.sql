@@ -10,7 +10,10 @@ in_cohorts AS (
     FROM invoiced
 ),
 counted AS (
-    SELECT cohort, 12 * (year(month) - year(cohort)) + month(month) - month(cohort) AS months_since, count(*) AS customers
+    SELECT
+        cohort,
+        12 * (year(month) - year(cohort)) + month(month) - month(cohort) AS months_since,
+        count(*) AS customers
     FROM in_cohorts
     GROUP BY ALL
 ),

@@ -49,8 +49,8 @@ WITH invoices AS (
     WHERE move_type = 'out_invoice' AND state = 'posted' AND date IS NOT NULL AND partner_id IS NOT NULL
 ),
 cohorts AS (SELECT cohort, count(DISTINCT partner_id) AS cohort_size FROM invoices GROUP BY cohort)
-SELECT cohort, CAST(date_diff('month', cohort, date) AS INTEGER) AS months_since, count(DISTINCT partner_id) AS customers,
-    cohort_size, customers / cohort_size AS retention
+SELECT cohort, CAST(date_diff('month', cohort, date) AS INTEGER) AS months_since,
+    count(DISTINCT partner_id) AS customers, cohort_size, customers / cohort_size AS retention
 FROM invoices JOIN cohorts USING (cohort)
 GROUP BY cohort, months_since, cohort_size
 """

@@ -1,4 +1,4 @@
-"""Bringing a stale copy of the attachments in line with the backup, moving only the files that differ."""
+"""The files beside the database: loading them as a table, and bringing a stale copy in line with the backup."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from tablemend.functions.text import remap_values
 from tablemend.operators.checks import require_no_rows
 from tablemend.operators.compare import diff_rows
 from tablemend.operators.joins import drop_matching, keep_matching
+from tablemend.sources import folders
 from tablemend.sources.schemas import FILES
 from tablemend.sources.snapshot import Source
 from tablemend.sources.working_copy import editing
@@ -16,6 +17,20 @@ BACKUP_LISTING = "backup_listing"
 SYNC_ACTIONS = "sync_actions"
 
 
+def ingest_files(spark: SparkSession, source: Source, target: str | None = None, *, folder: str) -> DataFrame:
+    """Make the files in and below a folder the file store of a snapshot. Returns their paths, sizes and times.
+
+    Spark's file listing leaves out empty files and names that start with a dot or an underscore.
+    """
+    root = folders.qualified(spark, folder)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    path = F.substr("path", F.lit(len(root) + 2)).alias("path")
+    modified = F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz"))
+    with editing(spark, source, target) as db:
+        db.write(FILES, files.select(path, "content", modified.alias("modified")))
+    return db[FILES].select("path", F.length("content").alias("size_bytes"), "modified")
+
+
 def files_under(files: DataFrame, prefix: str) -> DataFrame:
     """(rel_path, content, modified) of the files whose path starts with the prefix."""
     rel_path = F.substr("path", F.lit(len(prefix) + 1)).alias("rel_path")
@@ -24,7 +39,8 @@ def files_under(files: DataFrame, prefix: str) -> DataFrame:
 
 def listing(files: DataFrame) -> DataFrame:
     """(rel_path, size_bytes, sha256). Files are hashed where they are read, so a comparison shuffles no content."""
-    return files.select("rel_path", F.length("content").cast("bigint").alias("size_bytes"), F.sha2("content", 256).alias("sha256"))
+    size = F.length("content").cast("bigint")
+    return files.select("rel_path", size.alias("size_bytes"), F.sha2("content", 256).alias("sha256"))
 
 
 def sync_actions(fresh: DataFrame, stale: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemend.operators.compare import change_counts, diff_rows
-from tablemend.operators.joins import concat_tables
+from tablemend.operators.joins import concat_labelled
 from tablemend.sources.schemas import LINES
 from tablemend.sources.snapshot import Snapshot, Source, load_snapshot
 from tablemend.sources.working_copy import WorkingCopy, editing
@@ -36,6 +36,4 @@ def diff_snapshots(
 
 def summarize_changes(before: Snapshot, after: Snapshot, tables: Sequence[str]) -> DataFrame:
     """(table_name, rows_before, rows_after, inserted, deleted, changed) of tables with a unique id."""
-    return concat_tables(
-        change_counts(before[table], after[table]).select(F.lit(table).alias("table_name"), "*") for table in tables
-    )
+    return concat_labelled("table_name", {table: change_counts(before[table], after[table]) for table in tables})

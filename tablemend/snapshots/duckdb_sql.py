@@ -2,6 +2,7 @@
 
 from tablemend.messages.duckdb_sql import DISTINCT_MESSAGES
 from tablemend.sources.duckdb_sql import FILE_TEXTS
+from tablemend.sources.schemas import DATABASE_TABLES
 
 SANITIZED_RECORDS = f"""
 WITH stubs (model, name, value) AS (
@@ -15,7 +16,8 @@ SELECT 'mail.message' AS model, id AS owner_id, record_name AS name, NULL AS val
 FROM ({DISTINCT_MESSAGES})
 WHERE NOT confidential
 UNION ALL
-SELECT s.model, id, s.name, if(s.model = 'website', 'https://test.invalid', s.value), if(s.model = 'ir.cron', false, s.active)
+SELECT s.model, id, s.name, if(s.model = 'website', 'https://test.invalid', s.value),
+    if(s.model = 'ir.cron', false, s.active)
 FROM (SELECT id, unnest(settings) AS s FROM res_company)
 WHERE s IS NOT NULL
     AND NOT EXISTS (FROM stubs WHERE stubs.model = s.model AND (stubs.value IS NULL OR stubs.name = s.name))
@@ -24,10 +26,12 @@ SELECT model, id, stubs.name, value, true FROM res_company, stubs
 """
 
 SYNC_ACTIONS = """
-SELECT rel_path, CASE WHEN old.content IS NULL THEN 'add' WHEN new.content IS NULL THEN 'delete' ELSE 'replace' END AS action,
+SELECT rel_path,
+    CASE WHEN old.content IS NULL THEN 'add' WHEN new.content IS NULL THEN 'delete' ELSE 'replace' END AS action,
     octet_length(new.content) AS size_bytes, sha256(new.content) AS sha256
 FROM (SELECT path[8:] AS rel_path, content FROM file_store WHERE starts_with(path, 'backup/')) AS new
-FULL JOIN (SELECT path[7:] AS rel_path, content FROM file_store WHERE starts_with(path, 'local/')) AS old USING (rel_path)
+FULL JOIN (SELECT path[7:] AS rel_path, content FROM file_store WHERE starts_with(path, 'local/')) AS old
+    USING (rel_path)
 WHERE new.content IS DISTINCT FROM old.content
 """
 
@@ -73,3 +77,42 @@ FROM (
     GROUP BY list_name, token
 )
 """
+
+REFERENCE_REPAIRS = f"""
+SELECT *,
+    CASE
+        WHEN reference LIKE '%.res_id' THEN 'delete'
+        WHEN reference IN ('account_move_line.move_id', 'account_move_line.account_id') THEN 'keep'
+        WHEN reference = 'account_move.company_id' THEN 'keep'
+        ELSE 'clear'
+    END AS action
+FROM ({DANGLING_REFERENCES})
+"""
+
+TABLE_FIGURES = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, count(*) AS row_count, count(DISTINCT id) AS distinct_ids,
+        min(id) AS min_id, max(id) AS max_id
+    FROM {table}
+    """
+    for table in DATABASE_TABLES
+)
+
+COLUMN_FIGURES = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, column_name, figures[1] AS row_count, figures[1] - figures[2] AS null_count,
+        figures[3] AS text_length
+    FROM (
+        UNPIVOT (
+            SELECT CAST([
+                count(*), count(COLUMNS(*)),
+                CASE typeof(any_value(COLUMNS(*)))
+                    WHEN 'VARCHAR' THEN coalesce(sum(length(CAST(COLUMNS(*) AS VARCHAR))), 0)
+                END
+            ] AS BIGINT[])
+            FROM {table}
+        ) ON COLUMNS(*) INTO NAME column_name VALUE figures
+    )
+    """
+    for table in DATABASE_TABLES
+)

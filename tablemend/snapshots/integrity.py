@@ -2,12 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemend.functions.text import remap_values, utf8_text
-from tablemend.operators.joins import concat_tables, drop_matching, flag_matching
+from tablemend.operators.joins import concat_labelled, concat_tables, drop_matching, flag_matching, literal_rows
+from tablemend.operators.mutate import update_where
 from tablemend.sources import id_lists
 from tablemend.sources.schemas import (
     ACCOUNTS,
@@ -30,14 +33,20 @@ DANGLING_REFERENCES = "dangling_references"
 DANGLING_COUNTS = "dangling_reference_counts"
 UNREADABLE_LISTS = "unreadable_id_lists"
 
+KEEP, CLEAR, DELETE = "keep", "clear", "delete"
+
 
 @dataclass(frozen=True)
 class ForeignKey:
-    """A column that holds ids of the table ``target``, on the rows that meet the SQL condition ``where``."""
+    """A column that holds ids of the table ``target``, on the rows that meet the SQL condition ``where``.
+
+    ``if_missing`` says how a dangling value is repaired: it is kept, it is cleared, or its row is deleted.
+    """
 
     table: str
     column: str
     target: str
+    if_missing: str = KEEP
     where: str = "true"
 
     @property
@@ -50,18 +59,23 @@ class ForeignKey:
         return values.toDF("reference", "id", "target_table", "missing_id")
 
 
-NAMED_MODELS = ("account.account", "res.partner", "mail.template")
+# The models whose records the registry and the translation rows refer to by a pair of model name and id.
+NAMED_TABLES = {model: table_of(model) for model in ("account.account", "res.partner", "mail.template")}
+
 FOREIGN_KEYS = (
     ForeignKey(LINES, "move_id", ENTRIES),
     ForeignKey(LINES, "account_id", ACCOUNTS),
-    ForeignKey(LINES, "partner_id", PARTNERS),
-    ForeignKey(ASSET_LINES, "move_id", ENTRIES),
-    ForeignKey(ENTRIES, "partner_id", PARTNERS),
+    ForeignKey(LINES, "partner_id", PARTNERS, CLEAR),
+    ForeignKey(ASSET_LINES, "move_id", ENTRIES, CLEAR),
+    ForeignKey(ENTRIES, "partner_id", PARTNERS, CLEAR),
     ForeignKey(ENTRIES, "company_id", COMPANIES),
-    ForeignKey(PARTNERS, "account_id", ACCOUNTS),
-    ForeignKey(PARTNERS, "parent_id", PARTNERS),
-    *(ForeignKey(REGISTRY, "res_id", table_of(model), f"model = '{model}'") for model in NAMED_MODELS),
-    *(ForeignKey(TRANSLATIONS, "res_id", table_of(model), f"startswith(name, '{model},')") for model in NAMED_MODELS),
+    ForeignKey(PARTNERS, "account_id", ACCOUNTS, CLEAR),
+    ForeignKey(PARTNERS, "parent_id", PARTNERS, CLEAR),
+    *(ForeignKey(REGISTRY, "res_id", table, DELETE, f"model = '{model}'") for model, table in NAMED_TABLES.items()),
+    *(
+        ForeignKey(TRANSLATIONS, "res_id", table, DELETE, f"startswith(name, '{model},')")
+        for model, table in NAMED_TABLES.items()
+    ),
 )
 
 # Each id list, with the table whose ids it holds.
@@ -88,12 +102,37 @@ def audit_dangling_references(
     with editing(spark, source, target) as db:
         db.warn(DANGLING_REFERENCES, dangling_references(db, keys), "dangling references")
         findings = db.report(DANGLING_REFERENCES)
-        checked = spark.range(1, numPartitions=1).select(F.explode(F.lit([key.name for key in keys])).alias("reference"))
+        checked = literal_rows(spark, "reference", (key.name for key in keys))
         counts = findings.unionByName(checked, allowMissingColumns=True).groupBy("reference")
         db.write_report(DANGLING_COUNTS, counts.agg(F.count("missing_id").alias("findings")))
     return findings
 
 
+def repair_dangling_references(
+    spark: SparkSession, source: Source, target: str | None = None, keys: Sequence[ForeignKey] = FOREIGN_KEYS
+) -> DataFrame:
+    """Do what the database does when a row is deleted: clear optional references and drop the rows that describe it.
+
+    References that the books depend on are kept for an accountant to look at. Returns each finding with its
+    ``action``. Only tables with something to repair are rewritten.
+    """
+    with editing(spark, source, target) as db:
+        audited = audit_dangling_references(spark, db, keys=keys)
+        actions = {f"{key.name}>{key.target}": key.if_missing for key in keys}
+        findings = audited.withColumn("action", remap_values(F.concat_ws(">", "reference", "target_table"), actions))
+        needed = set(map(tuple, findings.select("reference", "action").distinct().collect()))
+        repairs = {(key.table, key.column, key.if_missing) for key in keys if (key.name, key.if_missing) in needed}
+        for table, group in groupby(sorted(repair for repair in repairs if repair[2] != KEEP), key=itemgetter(0)):
+            rows = db[table].withColumns({"cleared": F.lit(False), "deleted": F.lit(False)})
+            for _, column, action in group:
+                listed = findings.filter((F.col("reference") == f"{table}.{column}") & (F.col("action") == action))
+                values = {column: None, "cleared": True} if action == CLEAR else {"deleted": True}
+                rows = flag_matching(rows.drop("listed"), listed, "id", "listed", unique=True)
+                rows = update_where(rows, F.col("listed"), values)
+            db.update(table, rows, cleared=F.col("cleared"), deleted=F.col("deleted"))
+    return findings
+
+
 def check_id_lists(
     spark: SparkSession, source: Source, target: str | None = None, lists: Mapping[str, str] = LISTED_TABLES
 ) -> DataFrame:
@@ -105,8 +144,10 @@ def check_id_lists(
         files = id_lists.list_files(db[FILES], lists)
         readable = utf8_text(F.col("content")).isNotNull()
         db.warn(UNREADABLE_LISTS, files.filter(~readable).select("list_name", "path"), "id lists that are not UTF-8")
-    tokens = id_lists.list_tokens(files.filter(readable)).groupBy("list_name", "token", "id").agg(F.count("*").alias("occurrences"))
-    rows = concat_tables(db[table].select(F.lit(table).alias("table"), "id") for table in sorted(set(lists.values())))
-    asked = tokens.withColumn("table", remap_values(F.col("list_name"), lists))
+    tokens = id_lists.list_tokens(files.filter(readable))
+    counted = tokens.groupBy("list_name", "token", "id").agg(F.count("*").alias("occurrences"))
+    asked = counted.withColumn("table", remap_values(F.col("list_name"), lists))
+    existing = concat_labelled("table", {table: db[table].select("id") for table in lists.values()})
+    checked = flag_matching(asked, existing, ["table", "id"], "found", unique=True)
     status = F.when(F.col("id").isNull(), "bad").when(F.col("found"), "found").otherwise("unknown")
-    return flag_matching(asked, rows, ["table", "id"], "found", unique=True).select(*tokens.columns, status.alias("status"))
+    return checked.select(*counted.columns, status.alias("status"))

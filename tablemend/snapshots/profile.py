@@ -1,24 +1,30 @@
 """Figures by which two copies of a database can be seen to agree."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from tablemend.functions.money import or_zero
-from tablemend.operators.joins import concat_tables
+from tablemend.operators.joins import concat_labelled, literal_rows
+from tablemend.sources.schemas import DATABASE_TABLES
 from tablemend.sources.snapshot import Source, load_snapshot
 
 
 def profile_tables(spark: SparkSession, source: Source) -> DataFrame:
     """Count the rows and distinct ids of every table, and give its lowest and highest id."""
     db = load_snapshot(spark, source)
-    # One uncounted row per table keeps the empty tables in the result.
-    ids = [spark.range(1, numPartitions=1).select(F.explode(F.lit(db.table_names)), F.lit(None), F.lit(False))]
-    for table in db.table_names:
+
+    def ids(table: str) -> DataFrame:
         row_id = F.col("id") if "id" in db.schema(table).names else F.lit(None)
-        ids.append(db[table].select(F.lit(table), row_id.cast("bigint"), F.lit(True)))
+        return db[table].select(row_id.cast("bigint").alias("id"), F.lit(True).alias("counted"))
+
+    # One uncounted row per table keeps the empty tables in the result.
+    names = literal_rows(spark, "table_name", db.table_names)
     return (
-        concat_tables(rows.toDF("table_name", "id", "counted") for rows in ids)
+        concat_labelled("table_name", {table: ids(table) for table in db.table_names})
+        .unionByName(names, allowMissingColumns=True)
         .groupBy("table_name")
         .agg(
             F.count_if("counted").alias("row_count"),
@@ -44,7 +50,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
     return rows.agg(F.array(*map(figures, rows.schema)).alias("columns")).select(F.inline("columns"))
 
 
-def profile_columns(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the nulls of every column of every table, and the characters of the text columns."""
+def profile_columns(spark: SparkSession, source: Source, tables: Sequence[str] = DATABASE_TABLES) -> DataFrame:
+    """Count the nulls of every column of the tables, and the characters of their text columns."""
     db = load_snapshot(spark, source)
-    return concat_tables(column_profile(db[table]).select(F.lit(table).alias("table_name"), "*") for table in db.table_names)
+    return concat_labelled("table_name", {table: column_profile(db[table]) for table in tables})

@@ -4,10 +4,9 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablemend.errors import DataError
-from tablemend.operators.joins import concat_tables
+from tablemend.operators.joins import concat_labelled
 from tablemend.snapshots.profile import profile_tables
 from tablemend.sources import folders
 from tablemend.sources.schemas import DATABASE_TABLES
@@ -23,7 +22,7 @@ def copy_tables(db: Snapshot, folder: str, tables: Sequence[str] | None = None,
 
 def verify_export(export: Snapshot) -> None:
     """Fail unless every table can be read and has the number of rows that the manifest lists."""
-    names = concat_tables(export[table].select(F.lit(table).alias("table_name")) for table in export.table_names)
+    names = concat_labelled("table_name", {table: export[table].select() for table in export.table_names})
     found = dict(names.groupBy("table_name").count().collect())
     wrong = [table for table in export.table_names if found.get(table, 0) != export.dataset(table).rows]
     if wrong:
@@ -61,7 +60,7 @@ def publish_snapshot(
     export: str | None = None,
     tables: Sequence[str] = DATABASE_TABLES,
 ) -> DataFrame:
-    """Export the tables to the folder ``export`` and deploy them over the target. Returns what the target then holds."""
+    """Export the tables to ``export`` and deploy them over the target. Returns what the target then holds."""
     db = load_snapshot(spark, source)
     target, export = target or scratch_folder(spark, "deployed"), export or scratch_folder(spark, "export")
     for folder in (target, export):

@@ -1,4 +1,4 @@
-"""Loading a text dump into a fresh, typed working copy."""
+"""Dumping a database as text, and loading such a dump into a fresh, typed working copy."""
 
 from collections.abc import Sequence
 
@@ -12,13 +12,23 @@ from tablemend.snapshots.profile import profile_columns
 from tablemend.sources import folders
 from tablemend.sources.schemas import DATABASE_TABLES, REDELIVERED_TABLES, declared_schema
 from tablemend.sources.scratch import scratch_folder
-from tablemend.sources.snapshot import Snapshot
-from tablemend.sources.text_dump import UNREADABLE, dump_name, read_text_dump
+from tablemend.sources.snapshot import Snapshot, Source, load_snapshot
+from tablemend.sources.text_dump import UNREADABLE, dump_name, read_text_dump, write_text_dump
 from tablemend.sources.working_copy import WorkingCopy
 
 UNREADABLE_RECORDS = "unreadable_records"
 
 
+def dump_snapshot(
+    spark: SparkSession, source: Source, target: str, tables: Sequence[str] = DATABASE_TABLES
+) -> DataFrame:
+    """Dump the tables as text to a new folder. Returns the column profile that a restore of the dump must show."""
+    db = load_snapshot(spark, source)
+    folders.require_apart(spark, db.folder, target)
+    write_text_dump({table: db[table] for table in tables}, target)
+    return profile_columns(spark, db, tables)
+
+
 def key_violations(db: Snapshot, tables: Sequence[str]) -> DataFrame:
     """The keys, a table's first column, that are null or come twice in a table that is not delivered twice."""
     keys = []
@@ -61,4 +71,4 @@ def restore_snapshot(
             quarantine = concat_tables(_unreadable_records(records[table], table) for table in damaged)
             db.warn(UNREADABLE_RECORDS, quarantine, "unreadable records")
         require_no_rows(key_violations(db, tables), "ids are null or come twice")
-    return profile_columns(spark, db)
+    return profile_columns(spark, db, tables)

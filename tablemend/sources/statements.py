@@ -4,7 +4,6 @@ Spark's CSV reader needs one layout for all files and cannot skip a footer, so t
 column expressions instead.
 """
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablemend.functions.money import AMOUNT, or_zero
-from tablemend.functions.text import replace_literal, utf8_text
-from tablemend.operators.joins import concat_tables
+from tablemend.functions.predicates import any_of
+from tablemend.functions.text import remap_values, replace_literal, utf8_text
 
 STATEMENT_COLUMNS = ("path", "record_no", "bank", "date", "amount", "description", "notes", "reference")
 QUARANTINE_COLUMNS = ("path", "record_no", "bank", "raw_text", "reason")
@@ -21,6 +20,8 @@ QUARANTINE_COLUMNS = ("path", "record_no", "bank", "raw_text", "reason")
 # The inside of a double-quoted value, in which a quote is written twice.
 QUOTED = '(?:[^"]++|"")*+'
 
+FIELDS = ("date", "debit", "credit", "description", "notes", "reference")
+
 
 @dataclass(frozen=True)
 class BankMapping:
@@ -41,12 +42,15 @@ class BankMapping:
     notes: str | None = None
     reference: str | None = None
 
-    def owns(self, path: Column) -> Column:
-        return path.startswith(f"statements/{self.bank}/")
+    @property
+    def headings(self) -> Column:
+        return F.lit([getattr(self, field) for field in FIELDS])
 
     @property
-    def headings(self) -> dict[str, str | None]:
-        return {field: getattr(self, field) for field in ("date", "debit", "credit", "description", "notes", "reference")}
+    def field_pattern(self) -> str:
+        """A delimiter and the field behind it, which may start with a quoted part."""
+        mark = rf"\x{{{ord(self.delimiter):x}}}"
+        return f'{mark}((?:"{QUOTED}"?)?[^{mark}]*+)'
 
 
 BANKS = (
@@ -55,17 +59,17 @@ BANKS = (
 )
 
 
-def split_fields(line: Column, delimiter: str) -> Column:
-    """The fields of a CSV line as they are written, quotes included."""
-    mark = re.escape(delimiter)
-    return F.regexp_extract_all(F.concat(F.lit(delimiter), line), F.lit(f'{mark}((?:"{QUOTED}"?)?[^{mark}]*+)'))
+def statement_files(files: DataFrame, banks: Sequence[BankMapping] = BANKS) -> DataFrame:
+    """(path, bank, content) of the files that belong to one of the banks."""
+    owned = any_of(F.col("path").startswith(f"statements/{mapping.bank}/") for mapping in banks)
+    return files.filter(owned).select("path", F.split_part("path", F.lit("/"), F.lit(2)).alias("bank"), "content")
 
 
 def field_value(field: Column) -> Column:
     """The value of a field without its quotes and outer spaces; null if nothing is left."""
     inside, rest = (F.regexp_extract(field, f'(?s)\\A"({QUOTED})"?(.*)', group) for group in (1, 2))
     unquoted = F.when(field.startswith('"'), F.concat(replace_literal(inside, '""', '"'), rest)).otherwise(field)
-    return F.nullif(F.trim(unquoted), F.lit(""))
+    return F.when(F.trim(unquoted) != "", F.trim(unquoted))
 
 
 def parse_day_first(text: Column) -> Column:
@@ -76,58 +80,64 @@ def parse_day_first(text: Column) -> Column:
 
 def parse_decimal_comma(text: Column) -> Column:
     """An amount with up to twelve digits before the comma and two after it, else null."""
-    return F.when(text.rlike(r"\A-?[0-9]{1,12}(,[0-9]{1,2})?\z"), replace_literal(text, ",", ".").try_cast(AMOUNT))
+    valid = text.rlike(r"\A-?[0-9]{1,12}(,[0-9]{1,2})?\z")
+    return F.when(valid, replace_literal(text, ",", ".").try_cast(AMOUNT))
+
+
+def _setting(banks: Sequence[BankMapping], name: str) -> Column:
+    """An attribute of the mapping of the row's bank."""
+    return remap_values(F.col("bank"), {mapping.bank: getattr(mapping, name) for mapping in banks})
+
 
+def _split_fields(line: Column, banks: Sequence[BankMapping]) -> Column:
+    return F.regexp_extract_all(F.concat(_setting(banks, "delimiter"), line), _setting(banks, "field_pattern"))
 
-def _records(files: DataFrame, mapping: BankMapping) -> DataFrame:
-    """(path, places, record_no, raw_text) of every record. A file that is not UTF-8 gives one row without a text."""
+
+def _records(statements: DataFrame, banks: Sequence[BankMapping]) -> DataFrame:
+    """One row per record, with the ``places`` of the fields in its file. A file that is not UTF-8 gives one row."""
     text = F.regexp_replace(utf8_text(F.col("content")), "\\A\ufeff", "")
-    lines = F.col("lines")
-    headings = F.transform(split_fields(F.get(lines, mapping.header_lines - 1), mapping.delimiter), field_value)
-    places = (
-        (F.array_position("headings", F.lit(heading).cast("string")) - 1).cast("int").alias(field)
-        for field, heading in mapping.headings.items()
-    )
-    count = F.greatest(F.size(lines) - mapping.header_lines - mapping.footer_lines, F.lit(0))
-    body = F.coalesce(F.slice(lines, mapping.header_lines + 1, count), F.array(F.lit(None)))
+    lines, header = F.col("lines"), _setting(banks, "header_lines")
+    places = F.transform(_setting(banks, "headings"), lambda heading: F.array_position("headings", heading) - 1)
+    count = F.greatest(F.size(lines) - header - _setting(banks, "footer_lines"), F.lit(0))
+    body = F.coalesce(F.slice(lines, header + 1, count), F.array(F.lit(None)))
     return (
-        files.filter(mapping.owns(F.col("path")))
-        .select("path", F.array_remove(F.split(text, r"\r?\n"), "").alias("lines"))
-        .withColumn("headings", headings)
-        .select("path", "lines", F.struct(*places).alias("places"))
-        .select("path", "places", F.posexplode(body).alias("index", "raw_text"))
-        .select("path", "places", F.when(F.col("raw_text").isNotNull(), F.col("index") + 1).alias("record_no"), "raw_text")
+        statements.withColumn("lines", F.array_remove(F.split(text, r"\r?\n"), ""))
+        .withColumn("headings", F.transform(_split_fields(F.get(lines, header - 1), banks), field_value))
+        .withColumn("places", places.cast("array<int>"))
+        .select("path", "bank", "places", F.posexplode(body).alias("index", "raw_text"))
     )
 
 
-def _parse(records: DataFrame, mapping: BankMapping) -> DataFrame:
+def parse_statements(statements: DataFrame, banks: Sequence[BankMapping] = BANKS) -> DataFrame:
+    """One row per record of the ``statement_files``, and one per unreadable file. Invalid ones have a ``reason``.
+
+    The records are spread over the cluster before they are parsed, so one very long statement delays no task.
+    """
+
     def is_bad(side: str) -> Column:
         return F.col(side).isNotNull() & F.col(f"{side}_amount").isNull()
 
-    reason = (
-        F.when(F.col("raw_text").isNull(), "not_utf8")
+    raw_text = F.col("raw_text")
+    wanted = F.array(*(F.get("fields", F.col("places")[place]) for place in range(len(FIELDS))))
+    typed = {f"{side}_amount": parse_decimal_comma(F.col(side)) for side in ("debit", "credit")}
+    amount = or_zero("credit_amount") - or_zero("debit_amount")
+    outcome = {
+        "record_no": F.when(raw_text.isNotNull(), F.col("index") + 1),
+        "amount": F.when(_setting(banks, "inverse_sign"), -amount).otherwise(amount).cast(AMOUNT),
+        "reason": F.when(raw_text.isNull(), "not_utf8")
         .when(F.col("date").isNull(), "bad_date")
         .when(is_bad("debit") | is_bad("credit"), "bad_number")
-        .when(F.col("debit").isNull() & F.col("credit").isNull(), "no_amount")
-    )
-    amount = or_zero("credit_amount") - or_zero("debit_amount")
+        .when(F.coalesce("debit", "credit").isNull(), "no_amount"),
+    }
     return (
-        records.withColumn("fields", split_fields(F.col("raw_text"), mapping.delimiter))
-        .withColumns({field: field_value(F.get("fields", F.col("places")[field])) for field in mapping.headings})
-        .withColumns({f"{side}_amount": parse_decimal_comma(F.col(side)) for side in ("debit", "credit")})
-        .withColumns({"date": parse_day_first(F.col("date")), "bank": F.lit(mapping.bank)})
-        .withColumns({"amount": (-amount if mapping.inverse_sign else amount).cast(AMOUNT), "reason": reason})
-        .select(*STATEMENT_COLUMNS, F.when(F.col("reason").isNotNull(), F.col("raw_text")).alias("raw_text"), "reason")
-    )
-
-
-def parse_statements(files: DataFrame, banks: Sequence[BankMapping] = BANKS) -> DataFrame:
-    """One row per record of the (path, content) files, and one per unreadable file. Invalid ones have a ``reason``.
-
-    The records are spread over the cluster before they are parsed, so one very long statement delays no task.
-    """
-    return concat_tables(
-        _parse(_records(files, mapping).repartition("path", "record_no"), mapping) for mapping in banks
+        _records(statements, banks)
+        .repartition("path", "index")
+        .withColumn("fields", _split_fields(raw_text, banks))
+        .withColumn("values", F.transform(wanted, field_value))
+        .withColumns({field: F.col("values")[place] for place, field in enumerate(FIELDS)})
+        .withColumns({"date": parse_day_first(F.col("date")), **typed})
+        .withColumns(outcome)
+        .select(*STATEMENT_COLUMNS, F.when(F.col("reason").isNotNull(), raw_text).alias("raw_text"), "reason")
     )
 
 

@@ -1,9 +1,14 @@
 """Text dumps: one folder of JSON lines per table. The format keeps null, empty text and empty list apart."""
 
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tablemend.sources.schemas import declared_schema
+from tablemend.sources.working_copy import CONCURRENT_WRITES
 
 UNREADABLE = "_unreadable"
 
@@ -15,12 +20,20 @@ def dump_name(table: str) -> str:
     return f"{table}.jsonl"
 
 
-def write_text_dump(rows: DataFrame, folder: str, table: str) -> None:
-    """Dump one table. The folder must not hold a dump of it yet."""
-    rows.write.option("timestampNTZFormat", TIMESTAMP_FORMAT).json(f"{folder}/{dump_name(table)}")
+def write_text_dump(tables: Mapping[str, DataFrame], folder: str) -> None:
+    """Dump the tables side by side. The folder must not hold a dump of any of them yet."""
+    with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
+        writes = []
+        for table, rows in tables.items():
+            write = rows.write.option("timestampNTZFormat", TIMESTAMP_FORMAT).json
+            with_job_group = inheritable_thread_target(rows.sparkSession)(write)
+            writes.append(pool.submit(with_job_group, f"{folder}/{dump_name(table)}"))
+        for write in writes:
+            write.result()
 
 
 def read_text_dump(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read one table with its declared schema. A record that does not fit has its raw text in ``_unreadable``."""
     schema = StructType([*declared_schema(table), StructField(UNREADABLE, StringType())])
-    return spark.read.json(f"{folder}/{dump_name(table)}", schema, mode="PERMISSIVE", columnNameOfCorruptRecord=UNREADABLE)
+    reader = spark.read.schema(schema).options(mode="PERMISSIVE", columnNameOfCorruptRecord=UNREADABLE)
+    return reader.json(f"{folder}/{dump_name(table)}")

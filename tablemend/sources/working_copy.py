@@ -8,21 +8,13 @@ from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablemend.operators.checks import require_no_rows
+from tablemend.operators.joins import literal_rows
 from tablemend.operators.mutate import delete_where
 from tablemend.sources import folders
 from tablemend.sources.scratch import counting, scratch_folder
-from tablemend.sources.snapshot import (
-    Dataset,
-    Snapshot,
-    Source,
-    latest_version,
-    load_snapshot,
-    version_numbers,
-    write_manifest,
-)
+from tablemend.sources.snapshot import Dataset, Snapshot, Source, load_snapshot, version_numbers, write_manifest
 
 log = logging.getLogger(__name__)
 
@@ -113,8 +105,7 @@ class WorkingCopy(Snapshot):
         """Like ``warn``, for configured values that the data lacks. Without any, there is no report."""
         self._reports.pop(name, None)
         if values:
-            findings = self.spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias("value"))
-            self.warn(name, findings, problem, strict)
+            self.warn(name, literal_rows(self.spark, "value", values), problem, strict)
 
     def finish_writes(self) -> list[dict]:
         """Wait for all writes so far, raising the first error. Returns the job, name and counts of each."""
@@ -180,11 +171,6 @@ def editing(spark: SparkSession, source: Source, target: str | None = None) -> I
         yield copy
 
 
-def continuing(spark: SparkSession, folder: str) -> WorkingCopy:
-    """The next version of a folder, starting from its current content, or from nothing if it is new."""
-    return WorkingCopy(spark, folder, latest_version(spark, folder))
-
-
 def write_snapshot(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str, **properties) -> Snapshot:
     """Make exactly these tables the content of a folder, replacing what it showed before as a whole."""
     with WorkingCopy(spark, folder) as copy:

@@ -13,7 +13,6 @@ from tablemend.sources.scratch import scratch_folder
 from tablemend.sources.snapshot import Snapshot
 
 MAX_BATCH_BYTES = 256 * 2**30
-REHEARSAL_DELIVERIES = 3
 
 # Starts a query that processes a stream into a target folder.
 Follower = Callable[[DataFrame, str], StreamingQuery]
@@ -43,7 +42,7 @@ def catch_up(db: Snapshot, table: str, inbox: str | None, target: str | None, fo
     return target
 
 
-def rehearse(rows: DataFrame, table: str, target: str, follow: Follower, deliveries: int = REHEARSAL_DELIVERIES) -> None:
+def rehearse(rows: DataFrame, table: str, target: str, follow: Follower, deliveries: int = 3) -> None:
     """Deal all rows out into several deliveries, and stop and restart the query for each of them."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "deliveries")

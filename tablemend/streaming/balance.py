@@ -25,7 +25,9 @@ def follow_balances(lines: DataFrame, target: str, precision: DataFrame, every:
     totals that changed, and only those that are not exactly zero are joined to the entries.
     """
     totals = lines.groupBy("move_id").agg(
-        F.count("*").alias("line_count"), F.sum(or_zero("balance")).alias("balance"), F.max("write_date").alias("last_write")
+        F.count("*").alias("line_count"),
+        F.sum(or_zero("balance")).alias("balance"),
+        F.max("write_date").alias("last_write"),
     )
 
     def update_audit(db: WorkingCopy, batch: DataFrame) -> None:

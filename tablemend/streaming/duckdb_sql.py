@@ -21,7 +21,8 @@ SAFE_MESSAGES = f"SELECT id, date, model, body FROM ({DISTINCT_MESSAGES}) WHERE
 MONTHLY_NPS = f"""
 SELECT
     CAST(date_trunc('month', date) AS DATE) AS month, rating.operator AS operator,
-    count(*) FILTER (rating.score >= 9) AS promoters, count(*) FILTER (rating.score > 6 AND rating.score < 9) AS neutrals,
+    count(*) FILTER (rating.score >= 9) AS promoters,
+    count(*) FILTER (rating.score > 6 AND rating.score < 9) AS neutrals,
     count(*) FILTER (rating.score <= 6) AS detractors, 100 * (promoters - detractors) / count(*) AS nps
 FROM ({DISTINCT_MESSAGES})
 WHERE date IS NOT NULL AND rating.score BETWEEN 0 AND 10

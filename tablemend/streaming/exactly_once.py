@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tablemend.sources import folders
 from tablemend.sources.snapshot import latest_version
 from tablemend.sources.working_copy import WorkingCopy
 
@@ -21,6 +22,13 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On a local or mounted file system, Spark's default way of renaming a checkpoint file starts several processes.
+MOUNTED_FOLDER_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def first_deliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keep the first row of each key, however much later its copies come.
@@ -33,15 +41,17 @@ def first_deliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, target: str, every: str | None = None) -> StreamingQuery:
-    """Start a query with its checkpoint in the target. It stops once it has caught up, unless it runs ``every`` so often.
+    """Start a query with its checkpoint in the target. It runs ``every`` so often, or else until it has caught up.
 
     State goes to RocksDB unless the session says otherwise. A query copies the settings when it starts, so they are
     taken back at once.
     """
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    mounted = folders.qualified(spark, target).startswith("file:")
+    settings = STATE_SETTINGS | (MOUNTED_FOLDER_SETTINGS if mounted else {})
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     trigger = {"processingTime": every} if every else {"availableNow": True}
     for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         return writer.option("checkpointLocation", f"{target}/_stream").trigger(**trigger).start()
     finally:

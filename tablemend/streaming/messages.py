@@ -55,12 +55,15 @@ def follow_scores(messages: DataFrame, target: str, every: str | None = None) ->
         counts = batch.unionByName(db[MONTHLY_NPS].drop("nps")) if MONTHLY_NPS in db else batch
         totals = counts.groupBy("month", "operator").agg(*(F.sum(column).alias(column) for column in BUCKETS))
         promoters, neutrals, detractors = map(F.col, BUCKETS)
-        db.write(MONTHLY_NPS, totals.withColumn("nps", 100 * (promoters - detractors) / (promoters + neutrals + detractors)))
+        nps = 100 * (promoters - detractors) / (promoters + neutrals + detractors)
+        db.write(MONTHLY_NPS, totals.withColumn("nps", nps))
 
     return commit_batches(first_deliveries(ratings, ["id"]).drop("id"), target, add_ratings, every)
 
 
-def stream_monthly_nps(spark: SparkSession, source: Source, target: str | None = None, inbox: str | None = None) -> DataFrame:
+def stream_monthly_nps(
+    spark: SparkSession, source: Source, target: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Keep the monthly net promoter score of each support operator current as ratings arrive."""
     target = catch_up(load_snapshot(spark, source), MESSAGES, inbox, target, follow_scores)
     return load_snapshot(spark, target)[MONTHLY_NPS]

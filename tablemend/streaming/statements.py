@@ -10,9 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tablemend.functions.money import debit_and_credit
 from tablemend.payments.bank import STATEMENT_LINES, append_statements
 from tablemend.sources.schemas import FILES
-from tablemend.sources.scratch import materialize
 from tablemend.sources.snapshot import Source, load_snapshot
-from tablemend.sources.statements import BANKS, BankMapping
+from tablemend.sources.statements import BANKS, BankMapping, statement_files
 from tablemend.streaming.arrivals import catch_up
 from tablemend.streaming.exactly_once import commit_batches, first_deliveries
 
@@ -21,10 +20,9 @@ def follow_statements(
     files: DataFrame, target: str, banks: Sequence[BankMapping] = BANKS, every: str | None = None
 ) -> StreamingQuery:
     """Append the records of new files to the tables in ``target``. A bank's files with the same bytes count once."""
-    bank = F.coalesce(*(F.when(mapping.owns(F.col("path")), mapping.bank) for mapping in banks))
-    statements = files.filter(bank.isNotNull()).withColumns({"bank": bank, "digest": F.sha2("content", 256)})
-    new = first_deliveries(statements, ["bank", "digest"]).select("path", "content")
-    return commit_batches(new, target, lambda db, batch: append_statements(db, materialize(batch), banks), every)
+    statements = statement_files(files, banks).withColumn("digest", F.sha2("content", 256))
+    new = first_deliveries(statements, ["bank", "digest"])
+    return commit_batches(new, target, lambda db, batch: append_statements(db, batch, banks), every)
 
 
 def monthly_cash_flow(statement_lines: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablemend.operators.joins import all_set, concat_tables, last_per_key
+from tablemend.functions.predicates import all_set
+from tablemend.operators.joins import concat_tables, last_per_key
 from tablemend.sources.schemas import TRANSLATIONS
 from tablemend.sources.snapshot import Snapshot, Source, load_snapshot
 from tablemend.sources.working_copy import WorkingCopy

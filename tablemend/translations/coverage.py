@@ -20,7 +20,8 @@ def audit_translation_coverage(
     A text is translated, a mere copy of the English one, shown in English for want of a translation, or missing.
     """
     templates = load_snapshot(spark, source)[TEMPLATES].filter(is_live())
-    maps = templates.unpivot("model", [NAME, BODY], "field", "stored").withColumn("texts", parse_language_map(F.col("stored")))
+    fields = templates.unpivot("model", [NAME, BODY], "field", "stored")
+    maps = fields.withColumn("texts", parse_language_map(F.col("stored")))
     text, base = (translation_get(F.col("texts"), lang) for lang in (F.col("lang"), BASE_LANGUAGE))
     return (
         maps.withColumn("lang", F.explode(F.lit(list(languages))))

@@ -33,7 +33,8 @@ TRANSLATION_STATES = f"""
 SELECT id, if(changed, 'translated', state) AS state, changed
 FROM (
     SELECT id, state, coalesce(
-        name = 'mail.template,body_html' AND state = 'to_translate' AND res_id IN (SELECT template_id FROM ({SAVED_BODIES})),
+        name = 'mail.template,body_html' AND state = 'to_translate'
+        AND res_id IN (SELECT template_id FROM ({SAVED_BODIES})),
         false
     ) AS changed
     FROM ir_translation
@@ -100,14 +101,17 @@ FULL JOIN (
 REWRITTEN_BODIES = f"""
 SELECT template_id, lang, array_to_string(pieces, 'object.user_ids and object.user_ids[0]') AS text,
     CAST(len(pieces) - 1 AS INTEGER) AS replacements
-FROM (SELECT *, if(lang IN ('en_US', 'de_DE'), string_split(text, 'object.user_id'), [text]) AS pieces FROM ({BODY_TEXTS}))
+FROM (
+    SELECT *, if(lang IN ('en_US', 'de_DE'), string_split(text, 'object.user_id'), [text]) AS pieces FROM ({BODY_TEXTS})
+)
 """
 
 TAGGED_NAMES = f"""
 SELECT id, english || coalesce(tag, '') AS name_en, name_fr, english || tag IS NOT NULL AS tagged
 FROM (
     SELECT id, {_text("name", "en_US")} AS english, {_text("name", "fr_FR")} AS name_fr,
-        CASE model WHEN 'project.task' THEN ' [after-sale: pending]' WHEN 'crm.lead' THEN ' [after-sale: manual]' END AS tag
+        CASE model WHEN 'project.task' THEN ' [after-sale: pending]' WHEN 'crm.lead' THEN ' [after-sale: manual]'
+        END AS tag
     FROM mail_template AS m
 )
 """
