@@ -1,9 +1,9 @@
 """The files beside the database: loading them as a table, and bringing a stale copy in line with the backup."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemend.functions.text import remap_values
+from tablemend.functions.text import remap_values, replace_in_order
 from tablemend.operators.checks import require_no_rows
 from tablemend.operators.compare import diff_rows
 from tablemend.operators.joins import drop_matching, keep_matching
@@ -20,14 +20,22 @@ SYNC_ACTIONS = "sync_actions"
 def ingest_files(spark: SparkSession, source: Source, target: str | None = None, *, folder: str) -> DataFrame:
     """Make the files in and below a folder the file store of a snapshot. Returns their paths, sizes and times.
 
-    Spark's file listing leaves out empty files and names that start with a dot or an underscore.
+    Spark's file listing leaves out names that start with a dot or an underscore. Its scan also skips empty files,
+    so these are taken from the listing and get the current time.
     """
     root = folders.qualified(spark, folder)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    path = F.substr("path", F.lit(len(root) + 2)).alias("path")
-    modified = F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz"))
+
+    def relative(uri: str) -> Column:
+        location = F.url_decode(replace_in_order(F.col(uri), [("+", "%2B"), (":///", ":/")]))
+        return F.substr(location, F.lit(len(root) + 2)).alias("path")
+
+    modified = F.col("modificationTime").cast("timestamp_ntz").alias("modified")
+    read = files.select(relative("_metadata.file_path"), "content", modified)
+    listed = spark.createDataFrame(zip(files.inputFiles()), "uri string").select(relative("uri"))
+    empty = listed.join(read, "path", "anti").select("path", F.lit(b""), F.localtimestamp())
     with editing(spark, source, target) as db:
-        db.write(FILES, files.select(path, "content", modified.alias("modified")))
+        db.write(FILES, read.union(empty))
     return db[FILES].select("path", F.length("content").alias("size_bytes"), "modified")
 
 

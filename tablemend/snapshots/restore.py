@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablemend.errors import SnapshotError
 from tablemend.operators.checks import require_no_rows
-from tablemend.operators.joins import concat_tables
+from tablemend.operators.joins import concat_labelled, concat_tables
 from tablemend.snapshots.profile import profile_columns
 from tablemend.sources import folders
 from tablemend.sources.schemas import DATABASE_TABLES, REDELIVERED_TABLES, declared_schema
@@ -39,15 +39,6 @@ def key_violations(db: Snapshot, tables: Sequence[str]) -> DataFrame:
     return concat_tables(keys).groupBy("table_name", "key").count().filter(F.col("key").isNull() | (F.col("count") > 1))
 
 
-def _unreadable_records(records: DataFrame, table: str) -> DataFrame:
-    """Spark checks only the fields that a query reads, so keeping the readable part also makes it check them all."""
-    return records.filter(F.col(UNREADABLE).isNotNull()).select(
-        F.lit(table).alias("table_name"),
-        F.col(UNREADABLE).alias("raw_text"),
-        F.to_json(F.struct(*declared_schema(table).names)).alias("readable_part"),
-    )
-
-
 def restore_snapshot(
     spark: SparkSession, source: str, target: str | None = None, tables: Sequence[str] = DATABASE_TABLES
 ) -> DataFrame:
@@ -68,7 +59,7 @@ def restore_snapshot(
             db.write(table, rows, declared_schema(table).names, deleted=F.col(UNREADABLE).isNotNull())
         damaged = sorted(write["name"] for write in db.finish_writes() if write["deleted"])
         if damaged:
-            quarantine = concat_tables(_unreadable_records(records[table], table) for table in damaged)
-            db.warn(UNREADABLE_RECORDS, quarantine, "unreadable records")
+            texts = {table: records[table].select(F.col(UNREADABLE).alias("raw_text")).dropna() for table in damaged}
+            db.warn(UNREADABLE_RECORDS, concat_labelled("table_name", texts), "unreadable records")
         require_no_rows(key_violations(db, tables), "ids are null or come twice")
     return profile_columns(spark, db, tables)

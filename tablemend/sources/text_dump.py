@@ -5,8 +5,10 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tablemend.functions.predicates import is_true
 from tablemend.sources.schemas import declared_schema
 from tablemend.sources.working_copy import CONCURRENT_WRITES
 
@@ -33,7 +35,20 @@ def write_text_dump(tables: Mapping[str, DataFrame], folder: str) -> None:
 
 
 def read_text_dump(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read one table with its declared schema. A record that does not fit has its raw text in ``_unreadable``."""
-    schema = StructType([*declared_schema(table), StructField(UNREADABLE, StringType())])
-    reader = spark.read.schema(schema).options(mode="PERMISSIVE", columnNameOfCorruptRecord=UNREADABLE)
-    return reader.json(f"{folder}/{dump_name(table)}")
+    """Read one table with its declared schema. A record that does not fit has its raw text in ``_unreadable``.
+
+    Spark's JSON reader silently drops undeclared columns and whatever follows the first record of a line. A restore
+    must lose nothing, so each line is wrapped in an object whose end has to be reached, and its keys are checked.
+    """
+    columns = declared_schema(table)
+    wrapper = StructType().add("record", columns).add("complete", "boolean").add("_corrupt_record", "string")
+    line, parsed = F.col("value"), F.col("parsed")
+    wrapped = F.concat(F.lit('{"record":'), line, F.lit(',"complete":true}'))
+    undeclared = F.array_except(F.json_object_keys(line), F.lit(columns.names))
+    readable = parsed["complete"] & parsed["_corrupt_record"].isNull() & (F.size(undeclared) == 0)
+    return (
+        spark.read.text(f"{folder}/{dump_name(table)}")
+        .filter(line != "")
+        .withColumn("parsed", F.from_json(wrapped, wrapper, {"columnNameOfCorruptRecord": "_corrupt_record"}))
+        .select("parsed.record.*", F.when(~is_true(readable), line).alias(UNREADABLE))
+    )

@@ -88,9 +88,14 @@ class WorkingCopy(Snapshot):
         self._reports[name] = self._submit(self._prepare(f"reports/{name}", rows, partition_by=partition_by))
 
     def warn(self, name: str, findings: DataFrame, problem: str, strict: bool = False) -> None:
-        """Store findings as a report and log a warning if there are any. With ``strict``, fail at once instead."""
+        """Store findings as a report and log a warning if there are any.
+
+        With ``strict``, nothing is stored and any finding is an error.
+        """
         if strict:
             require_no_rows(findings, problem)
+            self._reports.pop(name, None)
+            return
         store = self._prepare(f"reports/{name}", findings)
 
         def store_and_warn() -> Dataset:

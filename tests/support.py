@@ -2,13 +2,14 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tablemend.sources.schemas import ALL_TABLES, declared_schema
@@ -72,3 +73,20 @@ def content_of(table: DataFrame) -> list[str]:
 def files_in(folder: str | Path) -> dict[str, int]:
     """Every file below a folder with its modification time, to show that nothing was touched."""
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    earlier = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
+
+
+def stored_file(path: str, content: str | bytes) -> dict:
+    """A row of the file store."""
+    return {"path": path, "content": content.encode() if isinstance(content, str) else content}
