@@ -41,13 +41,8 @@ def audit_repeated_lines(spark: SparkSession, source: Source) -> DataFrame:
     """
     lines = load_snapshot(spark, source)[LINES].filter(F.col("move_id").isNotNull())
     content = [column for column in lines.columns if column not in ("id", "write_date")]
-    # A digest stands in for the content, so that long labels are not shuffled.
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*content)), 256))
-    groups = lines.groupBy("move_id", digest).agg(
-        F.min("id").alias("first_id"),
-        F.count("*").alias("copies"),
-        or_zero(F.sum("balance") - F.min("balance")).cast(TOTAL).alias("excess"),
-    )
+    groups = lines.groupBy(content).agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
+    groups = groups.withColumn("excess", (or_zero("balance") * (F.col("copies") - 1)).cast(TOTAL))
     totals = lines.groupBy("move_id").agg(or_zero(F.sum("balance")).alias("total"))
     explains = (F.col("excess") != 0) & (F.col("excess") == F.col("total"))
     return lookup(groups.filter(F.col("copies") > 1), totals, "move_id", "inner").select(

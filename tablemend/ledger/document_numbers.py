@@ -33,9 +33,11 @@ def split_document_numbers(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def used_numbers(entries: DataFrame) -> DataFrame:
-    """(journal_id, prefix, number) of every entry that has a place in a series."""
+    """(journal_id, prefix, number, count) of the numbers that entries have in a series."""
     parts = split_document_number(F.col("name"))
-    return entries.select("journal_id", parts.prefix, parts.number).toDF(*SERIES, "number").dropna()
+    numbers = entries.select("journal_id", parts.prefix, parts.number).toDF(*SERIES, "number")
+    counted = numbers.groupBy(*SERIES, "number").agg(F.count_if(all_set(["journal_id", "number"])).alias("count"))
+    return counted.filter(F.col("count") > 0)
 
 
 def number_gaps(entries: DataFrame) -> DataFrame:
@@ -43,8 +45,7 @@ def number_gaps(entries: DataFrame) -> DataFrame:
 
     Neighbours are found in one order over all series, so a series with most of the entries is spread over many tasks.
     """
-    key = [*SERIES, "number"]
-    used = with_successor(used_numbers(entries).groupBy(key).count(), key, "next")
+    used = with_successor(used_numbers(entries), [*SERIES, "number"], "next")
 
     number, following = F.col("number"), F.col("next.number")
     same_series = (F.col("next.journal_id") == F.col("journal_id")) & (F.col("next.prefix") == F.col("prefix"))

@@ -16,6 +16,7 @@ from tablemend.functions.predicates import is_true
 from tablemend.ledger.terms import LOCK_DATE, is_customer_entry, is_product_line
 from tablemend.operators.joins import last_per_key, lookup
 from tablemend.sources.schemas import ENTRIES, LINES
+from tablemend.sources.scratch import materialize
 from tablemend.sources.snapshot import Source
 from tablemend.sources.working_copy import editing
 
@@ -91,11 +92,12 @@ def suggest_missing_products(
     with editing(spark, source, target) as db:
         invoices = db[ENTRIES].filter(is_customer_entry()).select("id", "date")
         lines = lookup(db[LINES].filter(is_product_line()), invoices, {"move_id": "id"}, "inner")
-        known = F.col("product_id").isNotNull()
-        training = known & (F.col("date") <= train_until)
+        known, training = F.col("product_id").isNotNull(), F.col("training")
+        lines = lines.withColumn("training", known & is_true(F.col("date") <= train_until))
+        lines = materialize(lines.select("id", *EVIDENCE, "product_id", training))
         db.write_report(PRODUCT_MODEL, train_product_model(lines.filter(training)))
 
-        scored = predict_products(lines.filter(~is_true(training)), db.report(PRODUCT_MODEL))
+        scored = predict_products(lines.filter(~training), db.report(PRODUCT_MODEL))
         role = F.when(known, "test").otherwise("missing").alias("role")
         scored = scored.select("id", role, "suggested_product_id", "confidence", "product_id")
         db.write_report(PRODUCT_SUGGESTIONS, scored)

@@ -8,23 +8,24 @@ from pyspark.sql import functions as F
 
 from tablemend.functions.money import TOTAL, or_zero, round_to_scale
 from tablemend.ledger.balance import entry_precision
-from tablemend.ledger.repair import RepairRules, mark_emptied, rebalance, with_targets
+from tablemend.ledger.repair import RepairRules, is_repairable, legacy_entries, mark_emptied, rebalance, with_targets
 from tablemend.operators.joins import lookup
 from tablemend.sources.schemas import COMPANIES, ENTRIES, LINES
 from tablemend.sources.snapshot import Source, load_snapshot
 
 
-def before_and_after(lines: DataFrame, entries: DataFrame, rules: RepairRules) -> DataFrame:
-    """All lines with ``old_balance``, their repaired ``balance``, and whether the repair keeps them."""
-    marked = with_targets(lines, entries, rules, "left").withColumn("old_balance", F.col("balance"))
+def _before_and_after(lines: DataFrame, rules: RepairRules) -> DataFrame:
+    """Add ``old_balance`` and ``kept``, and repair ``balance``. A line that is not kept has a balance of zero."""
+    marked = with_targets(lines, rules).withColumn("old_balance", F.col("balance"))
     return mark_emptied(rebalance(marked)).withColumn("kept", ~F.col("deleted"))
 
 
 def compare_trial_balances(spark: SparkSession, source: Source, rules: RepairRules = RepairRules()) -> DataFrame:
     """Show for each company and account how the repair moves the line count and total of the posted entries."""
     db = load_snapshot(spark, source)
-    posted = db[ENTRIES].filter(F.col("state") == "posted").select("id", "company_id")
-    lines = lookup(before_and_after(db[LINES], db[ENTRIES], rules), posted, {"move_id": "id"}, "inner")
+    posted = db[ENTRIES].filter(F.col("state") == "posted").select(F.col("id").alias("move_id"), "company_id")
+    entries = posted.join(legacy_entries(db[LINES], db[ENTRIES], rules), "move_id", "left")
+    lines = _before_and_after(lookup(db[LINES], entries, "move_id", "inner"), rules)
     totals = lines.groupBy("company_id", "account_id").agg(
         F.count("*").alias("lines_before"),
         F.count_if("kept").alias("lines_after"),
@@ -38,8 +39,9 @@ def compare_balance_audits(spark: SparkSession, source: Source, rules: RepairRul
     """Tell which entries the repair balances (fixed), unbalances (broken) or leaves unbalanced (remains)."""
     db = load_snapshot(spark, source)
     ported = F.col("old_invoice_line_id").isNotNull()
+    lines = lookup(db[LINES], legacy_entries(db[LINES], db[ENTRIES], rules), "move_id", where=is_repairable(rules))
     totals = (
-        before_and_after(db[LINES], db[ENTRIES], rules)
+        _before_and_after(lines, rules)
         .groupBy("move_id")
         .agg(
             F.when(F.bool_or(ported), F.sum("old_balance")).alias("before"),

@@ -5,8 +5,6 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablemend.functions.predicates import is_true
-
 # An earlier upgrade ported invoice lines into the ledger and left the lines they replace behind under this marker.
 GROUPED_MARKER = "(OLD GROUPED ITEM)"
 
@@ -26,4 +24,4 @@ def is_product_line() -> Column:
 
 
 def is_grouped_line(marker: str = GROUPED_MARKER) -> Column:
-    return is_true(F.col("name").contains(marker))
+    return F.col("name").isNotNull() & F.col("name").contains(marker)

@@ -16,6 +16,11 @@ from tablemend.sources.scratch import materialize
 from tablemend.sources.snapshot import Source
 from tablemend.sources.working_copy import editing
 
+MESSAGE_TEMPLATES = "message_templates"
+UNRESOLVED_IDS = "unresolved_external_ids"
+RENAME_COLLISIONS = "rename_collisions"
+REPEATED_IDS = "repeated_external_ids"
+
 PAIR = ["module", "name"]
 
 
@@ -79,57 +84,63 @@ def resolve_external_ids(
     """Find the record behind the template name of each message. Other names are reported, or fail a strict run."""
     with editing(spark, source, target) as db:
         names = db[MESSAGES].filter(F.col("template_xmlid").isNotNull()).select("id", "template_xmlid").distinct()
-        db.write_report("message_templates", resolve(names, "template_xmlid", db[REGISTRY]))
-        resolved = db.report("message_templates")
+        db.write_report(MESSAGE_TEMPLATES, resolve(names, "template_xmlid", db[REGISTRY]))
+        resolved = db.report(MESSAGE_TEMPLATES)
         failures = resolved.filter(F.col("status") != "resolved").groupBy("template_xmlid", "status").count()
-        db.warn("unresolved_external_ids", failures, "unknown or malformed external ids", strict)
+        db.warn(UNRESOLVED_IDS, failures, "unknown or malformed external ids", strict)
     return resolved
 
 
-def rename(registry: DataFrame, rules: Sequence[Rename]) -> DataFrame:
-    """Apply the first matching rule to each row, and add ``status``: kept, renamed or collision.
+def planned_renames(registry: DataFrame, rules: Sequence[Rename]) -> DataFrame:
+    """(id, module, name, status) of the rows that match a rule, with the pair that the first such rule gives them.
 
-    All rules read the registry as it was. A row collides, and stays as it is, if its new pair was already in use or
-    goes to an external id that sorts before its own. Only rows that match a rule are shuffled.
+    All rules read the registry as it was. ``status`` is renamed, or collision if the new pair was already in use or
+    goes to an external id that sorts before the row's own.
     """
-    new, old = F.col("new"), F.struct(*PAIR)
-    proposed = registry.withColumn("new", F.coalesce(*(rule.new_pair() for rule in rules)))
-    claims = proposed.filter(new.isNotNull()).groupBy("new").agg(F.min(old).alias("winner"))
+    old = F.struct(*PAIR)
+    new = F.coalesce(*(rule.new_pair() for rule in rules))
+    proposals = registry.select("id", old.alias("old"), new.alias("new")).filter(F.col("new").isNotNull())
     new_modules = {rule.new_module or rule.module for rule in rules}
     in_use = registry.filter(F.col("module").isin(new_modules)).select(old.alias("new"))
-    decided = lookup(proposed, drop_matching(claims, in_use, "new"), "new", where=new.isNotNull())
-    renamed = update_where(decided, F.col("winner") == old, {part: new[part] for part in PAIR}, "renamed")
-    status = F.when(new.isNull(), "kept").when(F.col("renamed"), "renamed").otherwise("collision")
-    return renamed.select(*registry.columns, status.alias("status"), new.alias("proposed"))
+    claims = proposals.unionByName(in_use, allowMissingColumns=True).groupBy("new")
+    winners = claims.agg(F.when(F.count("old") == F.count("*"), F.min("old")).alias("winner")).dropna()
+    status = F.when(F.col("winner") == F.col("old"), "renamed").otherwise("collision")
+    return lookup(proposals, winners, "new").select("id", "new.*", status.alias("status"))
 
 
 def rename_external_ids(
     spark: SparkSession, source: Source, target: str | None = None, rules: Sequence[Rename] = RENAMES
 ) -> DataFrame:
-    """Rename external ids or move them to other modules, and report those whose new name is taken."""
+    """Rename external ids or move them to other modules. Those whose new name is taken are reported and stay."""
     with editing(spark, source, target) as db:
-        registry = rename(db[REGISTRY], rules)
-        db.warn("rename_collisions", registry.filter(F.col("status") == "collision"), "new external ids already in use")
-        db.update(REGISTRY, registry, renamed=F.col("status") == "renamed")
-    return registry.select("id", *PAIR, "model", "res_id", "status")
+        planned = materialize(planned_renames(db[REGISTRY], rules))
+        renamed = F.col("status") == "renamed"
+        db.warn(RENAME_COLLISIONS, planned.filter(~renamed), "new external ids already in use")
+        registry = lookup(db[REGISTRY], planned.toDF("id", "new_module", "new_name", "status"), "id")
+        registry = update_where(registry, renamed, {part: F.col(f"new_{part}") for part in PAIR})
+        db.update(REGISTRY, registry, renamed=renamed)
+    return registry.select("id", *PAIR, "model", "res_id", "status").fillna("kept", "status")
 
 
 def register_partner_ids(
     spark: SparkSession, source: Source, target: str | None = None, module: str = "__export__"
 ) -> DataFrame:
-    """Name every partner that has no external id ``<module>.res_partner_<id>``, unless that name is taken."""
+    """Name every partner that has no external id ``<module>.res_partner_<id>``, unless that name is taken.
+
+    The written registry is checked for repeated names. Those that it had before only cause a warning.
+    """
     model = "res.partner"
     with editing(spark, source, target) as db:
         registry = db[REGISTRY]
         unnamed = drop_matching(db[table_of(model)], registry.filter(F.col("model") == model), {"id": "res_id"})
         names = unnamed.select(build_label(f"{table_of(model)}_", F.col("id")), "id").toDF("name", "res_id")
-        in_module = F.col("module") == module
-        proposals = materialize(flag_matching(names, registry.filter(in_module), "name", "taken"))
+        proposals = materialize(flag_matching(names, registry.filter(F.col("module") == module), "name", "taken"))
         free = proposals.filter(~F.col("taken")).withColumns({"module": F.lit(module), "model": F.lit(model)})
         extended = insert_with_ids(registry, free, ["res_id"])
         db.update(REGISTRY, extended, inserted=F.col("inserted"))
-        added_twice = repeated_keys(db[REGISTRY].filter(in_module), ["name"]).join(free, "name")
-        require_no_rows(added_twice, "external ids come twice")
+        db.warn(REPEATED_IDS, repeated_keys(db[REGISTRY], PAIR), "external ids that come twice")
+        if db.report_dataset(REPEATED_IDS).rows:
+            require_no_rows(db.report(REPEATED_IDS).join(free, PAIR), "added external ids come twice")
     outcomes = extended.filter("inserted").unionByName(proposals.filter("taken"), allowMissingColumns=True)
     status = F.when(F.col("taken"), "conflict").otherwise("added")
     return outcomes.select("res_id", "name", status, "id").toDF("partner_id", "name", "status", "registry_id")

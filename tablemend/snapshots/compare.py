@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemend.operators.compare import change_counts, diff_rows
+from tablemend.operators.compare import change_counts, diff_rows, with_values_hashed
 from tablemend.operators.joins import concat_labelled
 from tablemend.sources.schemas import LINES
 from tablemend.sources.snapshot import Snapshot, Source, load_snapshot
@@ -16,7 +16,7 @@ def report_differences(db: WorkingCopy, table: str, earlier: DataFrame) -> DataF
     """Write the ids at which a table differs from an earlier version. Returns the row count of each kind of change."""
     kind = ["change", "changed_columns"]
     report = f"{table}_differences"
-    compared = diff_rows(earlier, db[table]).select("id", *kind)
+    compared = diff_rows(with_values_hashed(earlier), with_values_hashed(db[table])).select("id", *kind)
     db.write_report(report, compared.filter(F.col("change") != "unchanged"))
 
     # The unchanged rows are those of the table that the report does not list, which saves a second comparison.

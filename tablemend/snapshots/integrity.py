@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemend.functions.text import remap_values, utf8_text
-from tablemend.operators.joins import concat_labelled, concat_tables, drop_matching, flag_matching, literal_rows
+from tablemend.operators.joins import concat_labelled, concat_tables, flag_matching, keep_matching, literal_rows
 from tablemend.operators.mutate import update_where
 from tablemend.sources import id_lists
 from tablemend.sources.schemas import (
@@ -26,6 +26,7 @@ from tablemend.sources.schemas import (
     TRANSLATIONS,
     table_of,
 )
+from tablemend.sources.scratch import materialize
 from tablemend.sources.snapshot import Snapshot, Source
 from tablemend.sources.working_copy import editing
 
@@ -87,12 +88,17 @@ LISTED_TABLES = {
 
 
 def dangling_references(db: Snapshot, keys: Sequence[ForeignKey] = FOREIGN_KEYS) -> DataFrame:
-    """(reference, id, target_table, missing_id). All references to one table are checked in a single join."""
-    findings = []
-    for target in sorted({key.target for key in keys}):
-        values = concat_tables(key.values(db) for key in keys if key.target == target)
-        findings.append(drop_matching(values, db[target], {"missing_id": "id"}, unique=True))
-    return concat_tables(findings)
+    """(reference, id, target_table, missing_id) of the references without a target.
+
+    The distinct values are checked first. The few that are missing are stored, so that Spark knows their size and
+    can look for the referring rows without shuffling any table.
+    """
+    target = ["target_table", "missing_id"]
+    values = concat_tables(key.values(db) for key in keys)
+    existing = concat_labelled("target_table", {key.target: db[key.target].select("id") for key in keys})
+    both = values.select(*target, F.lit(False).alias("exists")).union(existing.withColumn("exists", F.lit(True)))
+    missing = materialize(both.groupBy(target).agg(F.bool_or("exists").alias("exists")).filter(~F.col("exists")))
+    return keep_matching(values, missing, target, unique=True)
 
 
 def audit_dangling_references(

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablemend.errors import SnapshotError
+from tablemend.session import session_settings
 from tablemend.sources import folders
 from tablemend.sources.schemas import declared_schema
-from tablemend.sources.scratch import scratch_folder
+from tablemend.sources.scratch import materialize, scratch_folder
 from tablemend.sources.snapshot import Snapshot
 
 MAX_BATCH_BYTES = 256 * 2**30
+PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Starts a query that processes a stream into a target folder.
 Follower = Callable[[DataFrame, str], StreamingQuery]
@@ -43,14 +45,21 @@ def catch_up(db: Snapshot, table: str, inbox: str | None, target: str | None, fo
 
 
 def rehearse(rows: DataFrame, table: str, target: str, follow: Follower, deliveries: int = 3) -> None:
-    """Deal all rows out into several deliveries, and stop and restart the query for each of them."""
+    """Deal all rows out into several deliveries, and stop and restart the query for each of them.
+
+    Spark never adapts the partitions of a query's state. Here the amount of data is known, so a small table
+    gets no more of them than it has files.
+    """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "deliveries")
-    dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
-    dealt.write.partitionBy("delivery").parquet(f"{folder}/waiting")
-    waiting = [name for name in folders.list_names(spark, f"{folder}/waiting") if name.startswith("delivery=")]
-    if not waiting:
-        rows.write.parquet(f"{folder}/waiting/empty")
-    for number, name in enumerate(waiting or ["empty"]):
-        folders.move(spark, f"{folder}/waiting/{name}", f"{folder}/inbox/{number}")
-        follow(read_arrivals(spark, f"{folder}/inbox", table), target).awaitTermination()
+    waiting, inbox = scratch_folder(spark, "deliveries"), scratch_folder(spark, "inbox")
+    numbered = rows.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
+    dealt = materialize(numbered, waiting, partition_by=["delivery"])
+    names = [name for name in folders.list_names(spark, waiting) if name.startswith("delivery=")]
+    if not names:
+        rows.write.parquet(f"{waiting}/empty")
+    partitions = min(int(spark.conf.get(PARTITIONS)), len(dealt.inputFiles()) or 1)
+    for number, name in enumerate(names or ["empty"]):
+        folders.move(spark, f"{waiting}/{name}", f"{inbox}/{number}")
+        with session_settings(spark, {PARTITIONS: partitions}):
+            query = follow(read_arrivals(spark, inbox, table), target)
+        query.awaitTermination()

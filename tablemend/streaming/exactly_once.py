@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tablemend.session import session_settings
 from tablemend.sources import folders
 from tablemend.sources.snapshot import latest_version
 from tablemend.sources.working_copy import WorkingCopy
@@ -48,15 +49,9 @@ def start(spark: SparkSession, writer: DataStreamWriter, target: str, every: str
     """
     mounted = folders.qualified(spark, target).startswith("file:")
     settings = STATE_SETTINGS | (MOUNTED_FOLDER_SETTINGS if mounted else {})
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
+    with session_settings(spark, {name: spark.conf.get(name, value) for name, value in settings.items()}):
         return writer.option("checkpointLocation", f"{target}/_stream").trigger(**trigger).start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
 
 
 def commit_batches(

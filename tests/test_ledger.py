@@ -104,7 +104,8 @@ def test_new_numbers_continue_their_series_without_gaps(spark, database, target)
         ],
     )
     number_posted_entries(spark, source, target)
-    assert by_id(load_snapshot(spark, target)[ENTRIES], "name") == {0: names[0], 1: "INV/2024/00009", 2: "INV/2024/00008"}
+    entries = load_snapshot(spark, target)[ENTRIES]
+    assert by_id(entries, "name") == {0: names[0], 1: "INV/2024/00009", 2: "INV/2024/00008"}
     assert audit_number_gaps(spark, target).isEmpty()
 
 
@@ -170,5 +171,6 @@ def test_suggestions_are_accurate_on_held_out_lines_and_blind_to_their_products(
 
 
 def test_without_training_lines_nothing_is_suggested(spark, database):
-    source = database(account_move=[{"id": 1, "move_type": "out_invoice"}], account_move_line=[product_line(1, 1, 1, 1)])
+    undated = {"id": 1, "move_type": "out_invoice"}
+    source = database(account_move=[undated], account_move_line=[product_line(1, 1, 1, 1)])
     assert rows_of(products.suggest_missing_products(spark, source)) == [(1, "test", None, None)]

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tablemend.errors import DataError
 from tablemend.operators import compare, joins, mutate, numbering
 from tablemend.operators.hierarchy import nearest_marked_ancestor, subtree_sizes
-from tests.support import bag, by_id, rows_of, session_settings
+from tablemend.session import session_settings
+from tests.support import bag, by_id, rows_of
 
 TABLE = "VALUES (1, 7, 'a', 'x'), (2, 7, 'b', NULL), (3, NULL, NULL, 'z'), (4, 8, 'a', NULL), (5, 9, '', 'y')"
 SOURCE = "VALUES (7, 'seven'), (9, NULL), (NULL, 'none'), (10, 'ten')"

@@ -54,6 +54,7 @@ def test_registering_again_leaves_only_the_conflicts(spark, database, target):
 
 
 def test_an_unknown_name_fails_a_strict_run(spark, database, target):
+    source = database(mail_message=[{"id": 1, "template_xmlid": "no.such"}])
     with pytest.raises(DataError, match="no.such"):
-        resolve_external_ids(spark, database(mail_message=[{"id": 1, "template_xmlid": "no.such"}]), target, strict=True)
+        resolve_external_ids(spark, source, target, strict=True)
     assert latest_version(spark, target) is None

@@ -7,10 +7,10 @@ from tablemend.ledger.balance import unbalanced_entries
 from tablemend.ledger.search import search_entries
 from tablemend.operators.joins import lookup
 from tablemend.operators.numbering import number_rows
+from tablemend.session import session_settings
 from tablemend.sources.schemas import COMPANIES, ENTRIES, FILES, LINES
 from tablemend.sources.snapshot import load_snapshot
 from tablemend.sources.statements import statement_files
-from tests.support import session_settings
 
 ROWS = 120_000
 

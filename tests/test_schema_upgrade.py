@@ -46,8 +46,8 @@ def test_split_tables_can_be_joined_back_together(spark, odd_tables, upgrade):
 def test_converted_columns_match_sql(odd_tables, upgrade):
     new = upgrade[1]
     members = """
-        FROM (SELECT id AS partner_id, generate_subscripts(channel_ids, 1) AS position, unnest(channel_ids) AS channel_id
-            FROM res_partner)
+        FROM (SELECT id, generate_subscripts(channel_ids, 1), unnest(channel_ids) FROM res_partner)
+            AS members (partner_id, "position", channel_id)
         WHERE channel_id IS NOT NULL
     """
     states = "SELECT l.id, state AS parent_state FROM account_move_line l LEFT JOIN account_move m ON m.id = l.move_id"

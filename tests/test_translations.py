@@ -26,8 +26,8 @@ def test_translations_survive_an_upgrade_that_drops_them(spark, database, target
         db.update(TEMPLATES, db[TEMPLATES].withColumn(BODY, F.lit('{"en_US": "changed", "it_IT": "new"}')))
     restored = by_id(backup.import_translations(spark, target, target), "restored", key="lang")
     assert restored == {"en_US": True, "fr_FR": True, "de_DE": True, "it_IT": False}
-    english = TEXTS["en_US"]
-    assert json.loads(stored_bodies(spark, target)[1]) == {"en_US": english, "fr_FR": "", "de_DE": english, "it_IT": "new"}
+    english, stored = TEXTS["en_US"], json.loads(stored_bodies(spark, target)[1])
+    assert stored == {"en_US": english, "fr_FR": "", "de_DE": english, "it_IT": "new"}
 
 
 def test_a_new_export_shows_nothing_of_the_earlier_one_and_an_incomplete_one_is_refused(spark, database, target):
