@@ -22,10 +22,20 @@ SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
 }
 
+# In a single JVM, start-up costs dominate: collect for throughput, and allocate hash tables in small pages.
+LOCAL_SETTINGS = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+    ),
+    "spark.buffer.pageSize": "4m",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or return the running one. Without ``master``, the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("tablemend").config(map={**SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if (master or "").startswith("local") else {}
+    builder = SparkSession.builder.appName("tablemend").config(map={**SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

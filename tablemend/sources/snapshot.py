@@ -49,6 +49,7 @@ class Snapshot:
         self.properties = dict(properties or {})
         self._tables = dict(tables or {})
         self._reports = dict(reports or {})
+        self._opened: dict[tuple[str, ...], DataFrame] = {}
 
     @property
     def table_names(self) -> list[str]:
@@ -103,8 +104,11 @@ class Snapshot:
             raise SnapshotError(f"{self.folder} has no {kind} {name}")
         return datasets[name]
 
-    def _read(self, paths: Iterable[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*paths)
+    def _read(self, paths: tuple[str, ...], schema: StructType) -> DataFrame:
+        """Data folders never change, so their files need to be listed only once."""
+        if paths not in self._opened:
+            self._opened[paths] = self.spark.read.schema(schema).parquet(*paths)
+        return self._opened[paths]
 
 
 Source = str | Snapshot

@@ -1,6 +1,7 @@
 """Changing a snapshot: jobs write whole tables to new folders, and one manifest then shows them all at once."""
 
 import logging
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -20,6 +21,10 @@ log = logging.getLogger(__name__)
 
 CONCURRENT_WRITES = 8
 
+REPORTS = "reports"
+# The name of one write's folder: the version that it was made for, and a random part.
+DATA_FOLDER = re.compile(r"v\d+-[0-9a-f]{12}")
+
 
 class WorkingCopy(Snapshot):
     """The next version of a folder. Use it in a ``with`` block, which commits unless an error is raised.
@@ -85,7 +90,7 @@ class WorkingCopy(Snapshot):
 
     def write_report(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Store rows beside the tables, replacing an earlier report of that name."""
-        self._reports[name] = self._submit(self._prepare(f"reports/{name}", rows, partition_by=partition_by))
+        self._reports[name] = self._submit(self._prepare(f"{REPORTS}/{name}", rows, partition_by=partition_by))
 
     def warn(self, name: str, findings: DataFrame, problem: str, strict: bool = False) -> None:
         """Store findings as a report and log a warning if there are any.
@@ -96,7 +101,7 @@ class WorkingCopy(Snapshot):
             require_no_rows(findings, problem)
             self._reports.pop(name, None)
             return
-        store = self._prepare(f"reports/{name}", findings)
+        store = self._prepare(f"{REPORTS}/{name}", findings)
 
         def store_and_warn() -> Dataset:
             stored = store()

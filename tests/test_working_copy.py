@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tablemend.errors import DataError, SnapshotError
 from tablemend.ledger.accounts import normalize_account_codes
+from tablemend.snapshots.housekeeping import list_unused_folders
 from tablemend.sources.schemas import ACCOUNTS
 from tablemend.sources.scratch import materialize
 from tablemend.sources.snapshot import load_snapshot, versions
@@ -87,6 +88,15 @@ def test_a_missing_column_is_an_error_and_an_extra_one_survives(spark, tmp_path,
     assert rows_of(load_snapshot(spark, target)[ACCOUNTS]) == [(1, ".", "", 1, "kept")]
 
 
+def test_folders_that_no_kept_version_needs_are_listed(spark, target):
+    first = write_snapshot(spark, {"a": spark.range(1), "b": spark.range(1)}, target)
+    with editing(spark, target, target) as db:
+        db.write("a", spark.range(2))
+        db.write_report("a", spark.range(2))
+    assert rows_of(list_unused_folders(spark, target)) == [first.dataset("a").paths]
+    assert list_unused_folders(spark, target, keep_versions=2).isEmpty()
+
+
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert all(shared.removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
