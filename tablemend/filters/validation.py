@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from tablemend.filters.repair import repaired_filters
 from tablemend.filters.rules import ACTION_SUCCESSORS, DOMAIN_REWRITES, Actions, Rewrites
+from tablemend.functions.money import or_zero
 from tablemend.functions.predicates import is_filled, is_true
 from tablemend.functions.text import remap_values
-from tablemend.operators.joins import concat_tables, drop_matching
+from tablemend.operators.joins import concat_labelled, lookup
 from tablemend.operators.mutate import delete_where
 from tablemend.sources.schemas import table_of
 from tablemend.sources.scratch import materialize
@@ -23,6 +24,7 @@ from tablemend.sources.snapshot import Snapshot, Source
 from tablemend.sources.working_copy import editing
 
 FILTER_PROBLEMS = "filter_problems"
+RECORD_COUNTS = ("records_before", "records_after")
 
 # Problems with which a filter still runs, but does not find what its author meant. All others stop it.
 SELECTS_OTHER_RECORDS = ("rewritten_value", "unused_value", "missing_record")
@@ -49,6 +51,10 @@ class SearchedModel:
     further_fields: tuple[str, ...] = ()
     choices: tuple[str, ...] = ()
 
+    @property
+    def counted_fields(self) -> tuple[str, ...]:
+        return ("id", *self.choices)
+
 
 SEARCHED_MODELS = (
     SearchedModel(
@@ -71,10 +77,20 @@ def is_well_formed(domain: Column) -> Column:
     return outline.rlike(OUTLINE) & (F.aggregate(symbols, F.lit(0), operands_needed) == 0)
 
 
+def whole_filter_problems(filters: DataFrame) -> DataFrame:
+    """(id, problem, detail) for the syntax and for the action of each filter; ``problem`` is null where all is well."""
+    domain = F.col("domain")
+    syntax = F.when(~is_filled(domain), "no_domain").when(~is_well_formed(domain), "malformed_domain")
+    action = F.when(F.col("status") == "unresolved", "outdated_action")
+    checks = F.stack(F.lit(2), syntax, domain, action, F.col("action_id").cast("string"))
+    return filters.select("id", checks.alias("problem", "detail"))
+
+
 def filter_conditions(filters: DataFrame) -> DataFrame:
-    """One row per filter and distinct condition, split into its parts, beside the same parts before the repair."""
-    found = (F.regexp_extract_all(domain, F.lit(CONDITION), 0) for domain in ("domain", "old_domain"))
-    pairs = filters.select("id", "model_id", F.inline(F.array_distinct(F.arrays_zip(*found))).alias("detail", "old"))
+    """One row per filter and condition, split into its parts, beside the same parts before the repair."""
+    found = (F.regexp_extract_all(domain, F.lit(CONDITION), 0).alias(domain) for domain in ("domain", "old_domain"))
+    listed = filters.select("id", "model_id", F.posexplode(F.arrays_zip(*found)).alias("place", "pair"))
+    pairs = listed.select("id", "model_id", "place", "pair.*").toDF("id", "model_id", "place", "detail", "old")
 
     def part(condition: str, group: int) -> Column:
         return F.trim(F.regexp_extract(condition, CONDITION, group))
@@ -89,7 +105,7 @@ def _is_listed(field: Column, by_model: Mapping[str, Sequence[str]]) -> Column:
 
 
 def condition_problem(rewrites: Rewrites, known_fields: Mapping[str, Sequence[str]]) -> Column:
-    """What is wrong with a condition by its text alone, or null."""
+    """The gravest thing that is wrong with a condition, or null."""
     renamed = {model: [old for old, _ in pairs if old.isidentifier()] for model, pairs in rewrites.items()}
     head, old_head = (F.substring_index(path, ".", 1) for path in ("field", "old_field"))
     placeholder = r"""\A["']TODAY["']\z"""
@@ -102,25 +118,46 @@ def condition_problem(rewrites: Rewrites, known_fields: Mapping[str, Sequence[st
         .when(~F.col("operator").isin(*OPERATORS), "unknown_operator")
         .when(F.col("value").rlike(placeholder), "date_placeholder")
         .when((F.col("value") != F.col("old_value")) & ~F.col("old_value").rlike(placeholder), "rewritten_value")
+        .when(F.col("unmatched") & (F.col("field") == "id"), "missing_record")
+        .when(F.col("unmatched"), "unused_value")
     )
 
 
-def unmatched_values(conditions: DataFrame, db: Snapshot, models: Sequence[SearchedModel]) -> DataFrame:
-    """The conditions that ask for a choice that no record has, or for a record that does not exist."""
-    checked = {model.name: ("id", *model.choices) for model in models}
-    exact = F.col("operator").isin("=", "!=", "in", "not in", "child_of", "parent_of")
-    literals = F.regexp_extract_all("value", F.lit(rf"{TEXT}|\b[0-9]++\b"), 0)
-    asked = conditions.filter(exact & _is_listed(F.col("field"), checked)).withColumn("literal", F.explode(literals))
-    held = concat_tables(
-        db[table_of(model)]
-        .select(*(F.col(field).cast("string") for field in fields))
-        .unpivot([], list(fields), "field", "literal")
-        .withColumn("model_id", F.lit(model))
-        for model, fields in checked.items()
+def value_counts(db: Snapshot, models: Sequence[SearchedModel]) -> DataFrame:
+    """(model_id, field, literal, records): how many records have each id and each choice."""
+    values = {
+        model.name: db[table_of(model.name)]
+        .select(*(F.col(field).cast("string") for field in model.counted_fields))
+        .unpivot([], list(model.counted_fields), "field", "literal")
+        for model in models
+    }
+    grouped = concat_labelled("model_id", values).groupBy("model_id", "field", "literal")
+    return grouped.agg(F.count("*").alias("records"))
+
+
+def with_record_counts(conditions: DataFrame, db: Snapshot, models: Sequence[SearchedModel]) -> DataFrame:
+    """Count the records that have the ids or choices which a condition names, before and after the repair.
+
+    Adds ``records_before``, ``records_after``, and ``unmatched`` if the repaired condition names a value that no
+    record has. The tables are grouped once, so the work does not multiply filters by records.
+    """
+    counted = {model.name: model.counted_fields for model in models}
+    exact = conditions.filter(F.col("operator").isin("=", "!=", "in", "not in", "child_of", "parent_of"))
+
+    def named_values(field: str, value: str) -> DataFrame:
+        literals = F.regexp_extract_all(value, F.lit(rf"{TEXT}|\b[0-9]++\b"), 0)
+        unquoted = F.array_distinct(F.transform(literals, lambda literal: F.btrim(literal, F.lit("\"'"))))
+        asking = exact.filter(_is_listed(F.col(field), counted)).withColumn("literal", F.explode(unquoted))
+        return asking.select("id", "place", "model_id", F.col(field).alias("field"), "literal")
+
+    versions = {"before": named_values("old_field", "old_value"), "after": named_values("field", "value")}
+    found = lookup(concat_labelled("version", versions), value_counts(db, models), ["model_id", "field", "literal"])
+    records = {version: F.when(F.col("version") == version, or_zero("records")) for version in versions}
+    counts = found.groupBy("id", "place").agg(
+        *(F.sum(count).alias(f"records_{version}") for version, count in records.items()),
+        (F.min(records["after"]) == 0).alias("unmatched"),
     )
-    unquoted = asked.withColumn("literal", F.btrim("literal", F.lit("\"'")))
-    unmatched = drop_matching(unquoted, held, ["model_id", "field", "literal"])
-    return unmatched.withColumn("problem", F.when(F.col("field") == "id", "missing_record").otherwise("unused_value"))
+    return conditions.join(counts, ["id", "place"], "left")
 
 
 def validate_saved_filters(
@@ -133,31 +170,25 @@ def validate_saved_filters(
 ) -> DataFrame:
     """Rehearse the filter repair and list the filters that then cannot run, or that select other records.
 
-    The filter table is not changed. Every finding is written to a report with the condition that causes it; the
-    result has one row per filter, with its ``verdict``, its ``problems`` and one such condition as ``example``.
+    The filter table is not changed. Every finding is written to a report with the condition that causes it. The
+    result has one row per filter, with its ``verdict``, its ``problems``, and the gravest finding as ``example``,
+    followed where they can be counted by the records that have its values before and after the repair.
     """
     with editing(spark, source, target) as db:
-        repaired = delete_where(repaired_filters(db, rewrites, actions, strict=False), F.col("obsolete"))
-        filters = materialize(repaired)
-        conditions = materialize(filter_conditions(filters))
+        filters = materialize(delete_where(repaired_filters(db, rewrites, actions, strict=False), F.col("obsolete")))
         known_fields = {model.name: (*db.schema(table_of(model.name)).names, *model.further_fields) for model in models}
-
-        domain = F.col("domain")
-        syntax = F.when(~is_filled(domain), "no_domain").when(~is_well_formed(domain), "malformed_domain")
-        unresolved = F.when(F.col("status") == "unresolved", "outdated_action")
-        findings = (
-            filters.withColumns({"problem": syntax, "detail": domain}),
-            filters.withColumns({"problem": unresolved, "detail": F.col("action_id").cast("string")}),
-            conditions.withColumn("problem", condition_problem(rewrites, known_fields)),
-            unmatched_values(conditions, db, models),
-        )
-        problems = concat_tables(rows.select("id", "problem", "detail") for rows in findings)
-        db.warn(FILTER_PROBLEMS, problems.dropna(subset="problem").distinct(), "problems in saved filters")
+        conditions = with_record_counts(materialize(filter_conditions(filters)), db, models)
+        problem = condition_problem(rewrites, known_fields).alias("problem")
+        findings = conditions.select("id", problem, "detail", *RECORD_COUNTS)
+        findings = findings.unionByName(whole_filter_problems(filters), allowMissingColumns=True)
+        db.warn(FILTER_PROBLEMS, findings.dropna(subset="problem").distinct(), "problems in saved filters")
 
     runs = F.col("problem").isin(*SELECTS_OTHER_RECORDS)
-    verdicts = db.report(FILTER_PROBLEMS).groupBy("id").agg(
+    example = F.struct(F.col("detail").alias("example"), *RECORD_COUNTS)
+    by_filter = db.report(FILTER_PROBLEMS).groupBy("id")
+    verdicts = by_filter.agg(
         F.when(F.bool_and(runs), "selects_other_records").otherwise("cannot_run").alias("verdict"),
         F.array_join(F.sort_array(F.collect_set("problem")), ",").alias("problems"),
-        F.min_by("detail", F.struct(runs, "problem", "detail")).alias("example"),
+        F.min_by(example, F.struct(runs, "problem", example)).alias("gravest"),
     )
-    return filters.select("id", "model_id", "active").join(verdicts, "id")
+    return filters.join(verdicts, "id").select("id", "model_id", "active", "verdict", "problems", "gravest.*")

@@ -45,9 +45,13 @@ def is_archived() -> Column:
 
 
 def matches_pattern(text: Column, pattern: str, anchored: bool = True) -> Column:
-    """Match a pattern in which ``%`` is any run of characters and ``_`` exactly one; nothing else is special."""
-    pattern = pattern.replace("\\", "\\\\")
-    return is_true(text.like(pattern if anchored else f"%{pattern}%"))
+    """Match a pattern in which ``%`` is any run of characters and ``_`` exactly one; nothing else is special.
+
+    Looking for the literal pieces first spares nearly all rows the much slower match.
+    """
+    escaped = pattern.replace("\\", "\\\\")
+    tests = [text.contains(piece) for piece in re.findall("[^%_]+", pattern)]
+    return is_true(reduce(operator.and_, [*tests, text.like(escaped if anchored else f"%{escaped}%")]))
 
 
 def contains_any_case(text: Column, words: Iterable[str]) -> Column:

@@ -74,11 +74,11 @@ def train_product_model(lines: DataFrame) -> DataFrame:
 
 def predict_products(lines: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``suggested_product_id`` and ``confidence``. Lines with the same evidence are scored only once."""
-    lines = lines.withColumn("evidence", F.struct(*EVIDENCE))
-    clues = with_clues(lines.select("evidence").distinct().select("evidence", "evidence.*")).select("evidence", "clue")
+    lines = lines.withColumn("digest", F.unhex(F.sha2(F.to_json(F.struct(*EVIDENCE)), 256)))
+    clues = with_clues(lines.select("digest", *EVIDENCE).distinct()).select("digest", "clue")
     votes = lookup(clues, model, "clue", "inner").drop("clue")
-    best = last_per_key(votes, "evidence", ["confidence", "product_id"])
-    return lookup(lines, best.withColumnRenamed("product_id", "suggested_product_id"), "evidence").drop("evidence")
+    best = last_per_key(votes, "digest", ["confidence", "product_id"])
+    return lookup(lines, best.withColumnRenamed("product_id", "suggested_product_id"), "digest").drop("digest")
 
 
 def suggest_missing_products(

@@ -102,25 +102,26 @@ lines AS (
 ),
 cells AS (
     SELECT *, [
-        nullif(trim(if(
+        if(
             starts_with(cell, '"'),
             replace(regexp_extract(cell, '^"((?:[^"]|"")*)', 1), '""', '"')
                 || regexp_replace(cell, '^"(?:[^"]|"")*"?', ''),
             cell
-        ), ' '), '')
+        )
         FOR cell IN regexp_extract_all(';' || line, ';("(?:[^"]|"")*"?[^;]*|[^;]*)', 1)
-    ] AS cells
+    ] AS names,
+    [nullif(trim(name, ' '), '') FOR name IN names] AS cells
     FROM lines
 ),
 named AS (
     SELECT
         r.path, CAST(r.record_no AS INTEGER) AS record_no, r.bank,
-        r.cells[list_position(h.cells, 'Date')] AS day,
-        r.cells[list_position(h.cells, 'Débit')] AS debit,
-        r.cells[list_position(h.cells, 'Crédit')] AS credit,
-        r.cells[list_position(h.cells, if(r.bank = 'bank_a', 'Libellé', 'Libellé de la dépense'))] AS description,
-        if(r.bank = 'bank_b', r.cells[list_position(h.cells, 'Type de dépense')], NULL) AS notes,
-        if(r.bank = 'bank_a', r.cells[list_position(h.cells, 'Référence')], NULL) AS reference
+        r.cells[list_position(h.names, 'Date')] AS day,
+        r.cells[list_position(h.names, 'Débit')] AS debit,
+        r.cells[list_position(h.names, 'Crédit')] AS credit,
+        r.cells[list_position(h.names, if(r.bank = 'bank_a', 'Libellé', 'Libellé de la dépense'))] AS description,
+        if(r.bank = 'bank_b', r.cells[list_position(h.names, 'Type de dépense')], NULL) AS notes,
+        if(r.bank = 'bank_a', r.cells[list_position(h.names, 'Référence')], NULL) AS reference
     FROM cells AS r JOIN cells AS h ON h.path = r.path AND h.record_no = 0
     WHERE r.record_no BETWEEN 1 AND r.records
 )

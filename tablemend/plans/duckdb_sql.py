@@ -49,16 +49,21 @@ SELECT a.* REPLACE (replace(a.code, '-', '.') AS code, t.name AS name)
 FROM account_account AS a JOIN ({TRANSLATED_ACCOUNT_NAMES}) AS t ON t.id = a.id
 """
 
+_REGISTRY_BEFORE_LAST_STEP = f"""
+SELECT * EXCLUDE (status)
+FROM ({RENAMED_EXTERNAL_IDS})
+WHERE id NOT IN (SELECT id FROM ({RETIRED_ROWS}) WHERE table_name = 'ir_model_data')
+"""
+
 MIGRATED_FILTERS = f"""
+WITH registry AS ({_REGISTRY_BEFORE_LAST_STEP})
 SELECT f.* REPLACE (r.domain AS domain, r.action_id AS action_id, r.active AS active)
-FROM ir_filters AS f JOIN ({REPAIRED_FILTERS}) AS r ON r.id = f.id
+FROM ir_filters AS f JOIN (WITH ir_model_data AS (FROM registry) FROM ({REPAIRED_FILTERS})) AS r ON r.id = f.id
 """
 
 MIGRATED_REGISTRY = f"""
-SELECT * EXCLUDE (status)
-FROM ({RENAMED_EXTERNAL_IDS})
+FROM ({_REGISTRY_BEFORE_LAST_STEP})
 WHERE module NOT IN ('account_invoice_view_payment', 'crm_phone', 'mass_operation_abstract')
-    AND id NOT IN (SELECT id FROM ({RETIRED_ROWS}) WHERE table_name = 'ir_model_data')
 """
 
 MIGRATED_TRANSLATIONS = f"""

@@ -1,16 +1,15 @@
 """References that point to no row: foreign keys, polymorphic references and hand-made id lists."""
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablemend.functions.predicates import any_of, is_true
 from tablemend.functions.text import remap_values, utf8_text
-from tablemend.operators.joins import concat_labelled, concat_tables, flag_matching, keep_matching, literal_rows
-from tablemend.operators.mutate import update_where
+from tablemend.operators.joins import concat_labelled, concat_tables, flag_matching, keep_matching, literal_rows, lookup
 from tablemend.sources import id_lists
 from tablemend.sources.schemas import (
     ACCOUNTS,
@@ -54,10 +53,15 @@ class ForeignKey:
     def name(self) -> str:
         return f"{self.table}.{self.column}"
 
-    def values(self, db: Snapshot) -> DataFrame:
-        rows = db[self.table].filter(F.expr(self.where) & F.col(self.column).isNotNull())
-        values = rows.select(F.lit(self.name), "id", F.lit(self.target), self.column)
-        return values.toDF("reference", "id", "target_table", "missing_id")
+    @property
+    def value(self) -> Column:
+        """The reference that a row makes through this key, with a null id if it makes none."""
+        named = F.when(F.expr(self.where), F.col(self.column)).alias("missing_id")
+        return F.struct(F.lit(self.name).alias("reference"), "id", F.lit(self.target).alias("target_table"), named)
+
+    def reported(self) -> Column:
+        """Whether a finding concerns this key."""
+        return (F.col("reference") == self.name) & (F.col("target_table") == self.target)
 
 
 # The models whose records the registry and the translation rows refer to by a pair of model name and id.
@@ -87,6 +91,13 @@ LISTED_TABLES = {
 }
 
 
+def _by_table(keys: Iterable[ForeignKey]) -> dict[str, list[ForeignKey]]:
+    grouped = defaultdict(list)
+    for key in keys:
+        grouped[key.table].append(key)
+    return grouped
+
+
 def dangling_references(db: Snapshot, keys: Sequence[ForeignKey] = FOREIGN_KEYS) -> DataFrame:
     """(reference, id, target_table, missing_id) of the references without a target.
 
@@ -94,7 +105,9 @@ def dangling_references(db: Snapshot, keys: Sequence[ForeignKey] = FOREIGN_KEYS)
     can look for the referring rows without shuffling any table.
     """
     target = ["target_table", "missing_id"]
-    values = concat_tables(key.values(db) for key in keys)
+    values = concat_tables(
+        db[table].select(F.inline(F.array(*(key.value for key in own)))) for table, own in _by_table(keys).items()
+    ).dropna(subset="missing_id")
     existing = concat_labelled("target_table", {key.target: db[key.target].select("id") for key in keys})
     both = values.select(*target, F.lit(False).alias("exists")).union(existing.withColumn("exists", F.lit(True)))
     missing = materialize(both.groupBy(target).agg(F.bool_or("exists").alias("exists")).filter(~F.col("exists")))
@@ -114,6 +127,20 @@ def audit_dangling_references(
     return findings
 
 
+def _repaired(rows: DataFrame, findings: DataFrame, keys: Sequence[ForeignKey]) -> DataFrame:
+    """One table with its dangling values cleared and the flags ``repaired`` and ``deleted``, from a single join."""
+    cleared = {key.column for key in keys if key.if_missing == CLEAR}
+
+    def any_finding(action: str, column: str | None = None) -> Column:
+        concerned = (key for key in keys if key.if_missing == action and column in (None, key.column))
+        return F.bool_or(any_of(key.reported() for key in concerned))
+
+    flags = [any_finding(CLEAR, column).alias(f"clear_{column}") for column in cleared]
+    own = findings.filter(any_of(key.reported() for key in keys)).groupBy("id")
+    marked = lookup(rows, own.agg(F.lit(True).alias("repaired"), any_finding(DELETE).alias("deleted"), *flags), "id")
+    return marked.withColumns({column: F.when(~is_true(f"clear_{column}"), F.col(column)) for column in cleared})
+
+
 def repair_dangling_references(
     spark: SparkSession, source: Source, target: str | None = None, keys: Sequence[ForeignKey] = FOREIGN_KEYS
 ) -> DataFrame:
@@ -123,20 +150,11 @@ def repair_dangling_references(
     ``action``. Only tables with something to repair are rewritten.
     """
     with editing(spark, source, target) as db:
-        audited = audit_dangling_references(spark, db, keys=keys)
-        actions = {f"{key.name}>{key.target}": key.if_missing for key in keys}
-        findings = audited.withColumn("action", remap_values(F.concat_ws(">", "reference", "target_table"), actions))
-        needed = set(map(tuple, findings.select("reference", "action").distinct().collect()))
-        repairs = {(key.table, key.column, key.if_missing) for key in keys if (key.name, key.if_missing) in needed}
-        for table, group in groupby(sorted(repair for repair in repairs if repair[2] != KEEP), key=itemgetter(0)):
-            rows = db[table].withColumns({"cleared": F.lit(False), "deleted": F.lit(False)})
-            for _, column, action in group:
-                listed = findings.filter((F.col("reference") == f"{table}.{column}") & (F.col("action") == action))
-                values = {column: None, "cleared": True} if action == CLEAR else {"deleted": True}
-                rows = flag_matching(rows.drop("listed"), listed, "id", "listed", unique=True)
-                rows = update_where(rows, F.col("listed"), values)
-            db.update(table, rows, cleared=F.col("cleared"), deleted=F.col("deleted"))
-    return findings
+        findings = audit_dangling_references(spark, db, keys=keys)
+        counts = dict(db.report(DANGLING_COUNTS).collect())
+        for table, own in _by_table(key for key in keys if key.if_missing != KEEP and counts[key.name]).items():
+            db.update(table, _repaired(db[table], findings, own), repaired=F.col("repaired"), deleted=F.col("deleted"))
+    return findings.withColumn("action", F.coalesce(*(F.when(key.reported(), key.if_missing) for key in keys)))
 
 
 def check_id_lists(

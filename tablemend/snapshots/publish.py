@@ -36,7 +36,7 @@ def under_maintenance(spark: SparkSession, folder: str) -> Iterator[None]:
 
     def announce(maintenance: bool) -> None:
         with WorkingCopy(spark, folder, before) as notice:
-            notice.properties[MAINTENANCE] = maintenance
+            notice.properties = before.properties | {MAINTENANCE: maintenance}
 
     announce(True)
     try:

@@ -1,6 +1,7 @@
 """Small file operations on any file system that Spark can reach (local, HDFS, object stores)."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +27,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(path))
 
 
+def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names that match a glob pattern, last first. They are fetched from the JVM only as they are needed."""
+    system, path = _locate(spark, pattern)
+    return (status.getPath().getName() for status in reversed(system.globStatus(path) or []))
+
+
 def modified_at(spark: SparkSession, location: str) -> int:
     """When a file or folder last changed, in milliseconds since the epoch."""
     system, path = _locate(spark, location)

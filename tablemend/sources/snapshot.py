@@ -6,7 +6,6 @@ so a run that stopped half-way is invisible and nothing ever has to be overwritt
 """
 
 import json
-import re
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import lru_cache
@@ -143,7 +142,7 @@ def latest_version(spark: SparkSession, folder: str) -> Snapshot | None:
 def versions(spark: SparkSession, folder: str) -> Iterator[Snapshot]:
     """The committed versions of a folder, newest first."""
     folder = folders.qualified(spark, folder)
-    for version in sorted(version_numbers(spark, folder), reverse=True):
+    for version in version_numbers(spark, folder):
         manifest = json.loads(folders.read_text(spark, _manifest_path(folder, version)))
         tables, reports = (
             {name: _dataset_from_json(folder, entry) for name, entry in manifest[kind].items()}
@@ -152,9 +151,9 @@ def versions(spark: SparkSession, folder: str) -> Iterator[Snapshot]:
         yield Snapshot(spark, folder, tables, reports, manifest["properties"], version)
 
 
-def version_numbers(spark: SparkSession, folder: str) -> list[int]:
-    names = folders.list_names(spark, f"{folder}/_manifests")
-    return [int(name.removesuffix(".json")) for name in names if re.fullmatch(r"\d+\.json", name)]
+def version_numbers(spark: SparkSession, folder: str) -> Iterator[int]:
+    """The numbers of the committed versions of a folder, newest first."""
+    return (int(name.removesuffix(".json")) for name in folders.names_descending(spark, f"{folder}/_manifests/*.json"))
 
 
 def write_manifest(snapshot: Snapshot, version: int) -> None:

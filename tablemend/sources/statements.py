@@ -65,11 +65,10 @@ def statement_files(files: DataFrame, banks: Sequence[BankMapping] = BANKS) -> D
     return files.filter(owned).select("path", F.split_part("path", F.lit("/"), F.lit(2)).alias("bank"), "content")
 
 
-def field_value(field: Column) -> Column:
-    """The value of a field without its quotes and outer spaces; null if nothing is left."""
+def unquoted(field: Column) -> Column:
+    """A field without its CSV quoting."""
     inside, rest = (F.regexp_extract(field, f'(?s)\\A"({QUOTED})"?(.*)', group) for group in (1, 2))
-    unquoted = F.when(field.startswith('"'), F.concat(replace_literal(inside, '""', '"'), rest)).otherwise(field)
-    return F.when(F.trim(unquoted) != "", F.trim(unquoted))
+    return F.when(field.startswith('"'), F.concat(replace_literal(inside, '""', '"'), rest)).otherwise(field)
 
 
 def parse_day_first(text: Column) -> Column:
@@ -102,7 +101,7 @@ def _records(statements: DataFrame, banks: Sequence[BankMapping]) -> DataFrame:
     body = F.coalesce(F.slice(lines, header + 1, count), F.array(F.lit(None)))
     return (
         statements.withColumn("lines", F.array_remove(F.split(text, r"\r?\n"), ""))
-        .withColumn("headings", F.transform(_split_fields(F.get(lines, header - 1), banks), field_value))
+        .withColumn("headings", F.transform(_split_fields(F.get(lines, header - 1), banks), unquoted))
         .withColumn("places", places.cast("array<int>"))
         .select("path", "bank", "places", F.posexplode(body).alias("index", "raw_text"))
     )
@@ -133,8 +132,8 @@ def parse_statements(statements: DataFrame, banks: Sequence[BankMapping] = BANKS
         _records(statements, banks)
         .repartition("path", "index")
         .withColumn("fields", _split_fields(raw_text, banks))
-        .withColumn("values", F.transform(wanted, field_value))
-        .withColumns({field: F.col("values")[place] for place, field in enumerate(FIELDS)})
+        .withColumn("values", F.transform(wanted, lambda field: F.trim(unquoted(field))))
+        .withColumns({field: F.nullif(F.col("values")[place], F.lit("")) for place, field in enumerate(FIELDS)})
         .withColumns({"date": parse_day_first(F.col("date")), **typed})
         .withColumns(outcome)
         .select(*STATEMENT_COLUMNS, F.when(F.col("reason").isNotNull(), raw_text).alias("raw_text"), "reason")

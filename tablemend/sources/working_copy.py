@@ -35,7 +35,7 @@ class WorkingCopy(Snapshot):
 
     def __init__(self, spark: SparkSession, folder: str, base: Snapshot | None = None):
         folder = folders.qualified(spark, folder)
-        super().__init__(spark, folder, version=max(version_numbers(spark, folder), default=0))
+        super().__init__(spark, folder, version=next(version_numbers(spark, folder), 0))
         self.job: str | None = None
         self._writes: list[Future] = []
         self._journal: list[dict] = []

@@ -46,18 +46,20 @@ def test_validation_names_what_is_wrong_with_each_filter(spark, database):
         ("res.partner", '[("comment", "ilike", "old customer")]', "rewritten_value"),
         ("account.move", '[("state","=","paid")]', "unused_value"),
         ("res.partner", '[("id", "child_of", 2)]', "missing_record"),
+        ("account.move", "[('state', 'in', ['open', 'draft'])]", "rewritten_value"),
     ]
     filters = [{"id": row_id, "model_id": model, "domain": domain} for row_id, (model, domain, _) in enumerate(cases)]
     active = {"id": 99, "model_id": "res.users", "domain": '[("customer", "=", 1)]', "active": True, "action_id": 210}
     source = database(
         ir_filters=[*filters, active],
-        account_move=[{"id": 1, "state": "posted", "payment_state": "paid"}],
+        account_move=[{"id": 1, "state": "posted", "payment_state": "paid"}, {"id": 2, "state": "draft"}],
         res_partner=[{"id": 1}],
     )
     found = validate_saved_filters(spark, source)
     expected = {row_id: problems for row_id, (_, _, problems) in enumerate(cases) if problems}
     assert by_id(found, "problems") == expected | {99: "obsolete_field,outdated_action"}
-    assert rows_of(found.filter("verdict = 'selects_other_records'"), "id") == [(11,), (12,), (13,)]
+    running = rows_of(found.filter("verdict = 'selects_other_records'"), "id", "records_before", "records_after")
+    assert running == [(11, None, None), (12, 0, 0), (13, 0, 0), (14, 1, 2)]
 
 
 def is_domain(text: str) -> bool:

@@ -8,7 +8,7 @@ from tablemend.sources.statements import BankMapping
 from tests.support import rows_of, stored_file
 
 # Made up for the tests, with one record for each way of being invalid.
-STATEMENT = "﻿Crédit;Date;Débit\r\n1,5;01/02/2024;4\r\n\r\n1;31/02/2024;\r\n1.5;01/02/2024;\r\n;01/02/2024; \r\n"
+STATEMENT = "\ufeffCrédit;Date;Débit\r\n1,5;01/02/2024;4\r\n\r\n1;31/02/2024;\r\n1.5;01/02/2024;\r\n;01/02/2024; \r\n"
 
 
 def test_invalid_records_and_files_are_quarantined_with_their_reason(spark, database, target):
