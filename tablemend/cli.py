@@ -73,6 +73,7 @@ def build_parser() -> argparse.ArgumentParser:
         for name, parameter in inspect.signature(job).parameters.items():
             if name not in ("source", *PYTHON_ONLY):
                 _add_option(command, parameter)
+        command.add_argument("--master", metavar="URL", help="the Spark master, such as local[8]")
         command.add_argument("--result", metavar="FOLDER", help="write the whole result to this new folder")
         command.add_argument("--show", type=int, default=20, metavar="N", help="otherwise print N rows (default: 20)")
     return parser
@@ -80,11 +81,11 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: abc.Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(arguments))
-    job, folder, shown = options.pop("job"), options.pop("result"), options.pop("show")
+    job, master, folder, shown = (options.pop(name) for name in ("job", "master", "result", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tablemend").setLevel(logging.INFO)
     try:
-        result = job(create_session(), **options)
+        result = job(create_session(master), **options)
     except TablemendError as error:
         print(f"tablemend: {error}", file=sys.stderr)
         return 1

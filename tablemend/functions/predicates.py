@@ -36,7 +36,7 @@ def differs(left: Column, right: Column) -> Column:
 
 def is_live() -> Column:
     """Whether a row is in use. No job hides archived rows unless it says so."""
-    return is_true("active")
+    return F.col("active").eqNullSafe(True)
 
 
 def is_archived() -> Column:

@@ -103,14 +103,16 @@ def _records(statements: DataFrame, banks: Sequence[BankMapping]) -> DataFrame:
         statements.withColumn("lines", F.array_remove(F.split(text, r"\r?\n"), ""))
         .withColumn("headings", F.transform(_split_fields(F.get(lines, header - 1), banks), unquoted))
         .withColumn("places", places.cast("array<int>"))
-        .select("path", "bank", "places", F.posexplode(body).alias("index", "raw_text"))
+        .select("*", F.posexplode(body).alias("index", "raw_text"))
+        .drop("content", "lines", "headings")
     )
 
 
-def parse_statements(statements: DataFrame, banks: Sequence[BankMapping] = BANKS) -> DataFrame:
+def parse_statements(statements: DataFrame, banks: Sequence[BankMapping] = BANKS, file_key: str = "path") -> DataFrame:
     """One row per record of the ``statement_files``, and one per unreadable file. Invalid ones have a ``reason``.
 
     The records are spread over the cluster before they are parsed, so one very long statement delays no task.
+    They are spread by ``file_key``, which must be the same for a file whenever a lost task is computed again.
     """
 
     def is_bad(side: str) -> Column:
@@ -130,7 +132,7 @@ def parse_statements(statements: DataFrame, banks: Sequence[BankMapping] = BANKS
     }
     return (
         _records(statements, banks)
-        .repartition("path", "index")
+        .repartition(file_key, "index")
         .withColumn("fields", _split_fields(raw_text, banks))
         .withColumn("values", F.transform(wanted, lambda field: F.trim(unquoted(field))))
         .withColumns({field: F.nullif(F.col("values")[place], F.lit("")) for place, field in enumerate(FIELDS)})

@@ -22,7 +22,7 @@ def follow_statements(
     """Append the records of new files to the tables in ``target``. A bank's files with the same bytes count once."""
     statements = statement_files(files, banks).withColumn("digest", F.sha2("content", 256))
     new = first_deliveries(statements, ["bank", "digest"])
-    return commit_batches(new, target, lambda db, batch: append_statements(db, batch, banks), every)
+    return commit_batches(new, target, lambda db, batch: append_statements(db, batch, banks, "digest"), every)
 
 
 def monthly_cash_flow(statement_lines: DataFrame) -> DataFrame:
