@@ -6,7 +6,7 @@ import json
 import logging
 import sys
 from collections import abc
-from dataclasses import is_dataclass
+from dataclasses import asdict, is_dataclass
 from datetime import date
 from types import UnionType
 from typing import Any, get_args, get_origin, get_type_hints
@@ -18,6 +18,12 @@ from tablemend.session import create_session
 # Parameters that hold functions, and so can only be set from Python.
 PYTHON_ONLY = ("spark", "steps", "changes", "before", "after")
 
+COMMON_OPTIONS = {
+    "target": "the folder to write to",
+    "inbox": "the folder in which Parquet files arrive; without it, the stream is rehearsed on the source",
+    "strict": "fail on findings instead of reporting them",
+}
+
 SCALARS = {str: str, int: int, float: float, date: date.fromisoformat}
 
 
@@ -43,10 +49,18 @@ def from_json(value: Any, annotation: Any) -> Any:
     return SCALARS[annotation](value)
 
 
+def _help(parameter: inspect.Parameter) -> str | None:
+    default = parameter.default
+    if parameter.name in COMMON_OPTIONS or default in (None, parameter.empty):
+        return COMMON_OPTIONS.get(parameter.name)
+    shown = default if type(default) in SCALARS else json.dumps(default, default=asdict, ensure_ascii=False)
+    return f"default: {shown}".replace("%", "%%")
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind = _without_none(parameter.annotation)
     required = parameter.default is parameter.empty
-    settings = {"required": required, "default": argparse.SUPPRESS}
+    settings = {"required": required, "default": argparse.SUPPRESS, "help": _help(parameter)}
 
     def structured(text: str) -> Any:
         return from_json(json.loads(text), kind)
@@ -55,8 +69,6 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         settings["action"] = "store_true"
     elif kind in SCALARS:
         settings["type"] = SCALARS[kind]
-        if not required and parameter.default is not None:
-            settings["help"] = f"default: {parameter.default}".replace("%", "%%")
     else:
         settings.update(type=structured, metavar="JSON")
     command.add_argument(f"--{parameter.name.replace('_', '-')}", **settings)

@@ -63,7 +63,7 @@ def convert_tables(db: WorkingCopy, changes: Sequence[change.SchemaChange]) -> D
     All changes are checked against the schemas before the first write, and each table is written once, however many
     changes it has.
     """
-    old = Snapshot(db.spark, db.folder, {table: db.dataset(table) for table in db.table_names})
+    old = db.restricted_to(db.table_names)
     converted: dict[str, DataFrame] = {}
     made_from: dict[str, str] = {}
     for step in changes:

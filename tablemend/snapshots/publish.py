@@ -9,7 +9,6 @@ from tablemend.errors import DataError
 from tablemend.operators.joins import concat_labelled
 from tablemend.snapshots.profile import profile_tables
 from tablemend.sources import folders
-from tablemend.sources.schemas import DATABASE_TABLES
 from tablemend.sources.scratch import scratch_folder
 from tablemend.sources.snapshot import MAINTENANCE, Snapshot, Source, latest_version, load_snapshot
 from tablemend.sources.working_copy import WorkingCopy, write_snapshot
@@ -58,9 +57,9 @@ def publish_snapshot(
     source: Source,
     target: str | None = None,
     export: str | None = None,
-    tables: Sequence[str] = DATABASE_TABLES,
+    tables: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Export the tables to ``export`` and deploy them over the target. Returns what the target then holds."""
+    """Export all or some tables to ``export`` and deploy them over the target. Returns what the target then holds."""
     db = load_snapshot(spark, source)
     target, export = target or scratch_folder(spark, "deployed"), export or scratch_folder(spark, "export")
     for folder in (target, export):

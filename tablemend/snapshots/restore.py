@@ -59,7 +59,9 @@ def restore_snapshot(
             db.write(table, rows, declared_schema(table).names, deleted=F.col(UNREADABLE).isNotNull())
         damaged = sorted(write["name"] for write in db.finish_writes() if write["deleted"])
         if damaged:
-            texts = {table: records[table].select(F.col(UNREADABLE).alias("raw_text")).dropna() for table in damaged}
+            # A filter would be pushed below the parser and make it run several times per line.
+            raw_text = F.explode(F.array_compact(F.array(UNREADABLE))).alias("raw_text")
+            texts = {table: records[table].select(raw_text) for table in damaged}
             db.warn(UNREADABLE_RECORDS, concat_labelled("table_name", texts), "unreadable records")
         require_no_rows(key_violations(db, tables), "ids are null or come twice")
     return profile_columns(spark, db, tables)

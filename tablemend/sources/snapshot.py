@@ -87,6 +87,11 @@ class Snapshot:
         declared = declared_schema(table)
         return StructType([*declared, *(column for column in found if column.name not in declared.names)])
 
+    def restricted_to(self, tables: Iterable[str]) -> "Snapshot":
+        """These tables as they are now, with the reports. Later changes to a working copy do not show in it."""
+        reports = {name: self.report_dataset(name) for name in self.report_names}
+        return Snapshot(self.spark, self.folder, {name: self.dataset(name) for name in tables}, reports)
+
     def require(self, tables: Iterable[str]) -> None:
         """Fail unless the tables exist with all their declared columns."""
         for table in tables:

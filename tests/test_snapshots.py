@@ -8,7 +8,7 @@ from tablemend.ledger.accounts import backfill_account_roots
 from tablemend.snapshots import attachments, integrity, publish, restore, sanitize
 from tablemend.snapshots.compare import diff_snapshots
 from tablemend.snapshots.duckdb_sql import TABLE_FIGURES
-from tablemend.sources.schemas import ACCOUNTS, COMPANIES, DATABASE_TABLES, FILES, LINES, MESSAGES
+from tablemend.sources.schemas import ACCOUNTS, ALL_TABLES, COMPANIES, DATABASE_TABLES, FILES, LINES, MESSAGES
 from tablemend.sources.snapshot import latest_version, load_snapshot
 from tablemend.sources.working_copy import write_snapshot
 from tests.support import assert_matches_sql, by_id, content_of, rows_of
@@ -55,7 +55,9 @@ def test_a_faulty_dump_leaves_the_working_copy_as_it_was(spark, text_dump, targe
 
 def test_publishing_replaces_the_whole_target(spark, odd_tables, target):
     write_snapshot(spark, {"leftover": spark.range(1), ACCOUNTS: spark.range(1)}, target)
-    assert_matches_sql(publish.publish_snapshot(spark, odd_tables, target), odd_tables, TABLE_FIGURES)
+    published = publish.publish_snapshot(spark, odd_tables, target)
+    assert sorted(load_snapshot(spark, target).table_names) == sorted(ALL_TABLES)
+    assert_matches_sql(published.filter(f"table_name <> '{FILES}'"), odd_tables, TABLE_FIGURES)
     with pytest.raises(SnapshotError, match="outside the input"):
         publish.publish_snapshot(spark, target, target)
 
