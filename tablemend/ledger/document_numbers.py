@@ -12,6 +12,7 @@ from tablemend.operators.joins import lookup
 from tablemend.operators.mutate import update_from, update_where
 from tablemend.operators.numbering import number_within, with_successor
 from tablemend.sources.schemas import COMPANIES, ENTRIES
+from tablemend.sources.scratch import materialize
 from tablemend.sources.snapshot import Source, load_snapshot
 from tablemend.sources.working_copy import editing
 
@@ -79,7 +80,7 @@ def number_posted_entries(spark: SparkSession, source: Source, target: str | Non
             .filter(all_set(["code", "date"]))
             .select("id", "date", "journal_id", build_label(F.col("code"), "/", F.year("date"), "/").alias("prefix"))
         )
-        highest = used_numbers(entries).groupBy(SERIES).agg(F.max("number").alias("highest"))
+        highest = materialize(used_numbers(entries).groupBy(SERIES).agg(F.max("number").alias("highest")))
         number = or_zero("highest") + F.col("place")
         numbers = lookup(number_within(waiting, SERIES, ["date", "id"], "place"), highest, SERIES).select(
             "id",

@@ -8,22 +8,17 @@ from pyspark.sql import functions as F
 from tablemend.operators.compare import change_counts, diff_rows, with_values_hashed
 from tablemend.operators.joins import concat_labelled
 from tablemend.sources.schemas import LINES
+from tablemend.sources.scratch import materialize
 from tablemend.sources.snapshot import Snapshot, Source, load_snapshot
 from tablemend.sources.working_copy import WorkingCopy, editing
 
 
-def report_differences(db: WorkingCopy, table: str, earlier: DataFrame) -> DataFrame:
-    """Write the ids at which a table differs from an earlier version. Returns the row count of each kind of change."""
+def report_differences(db: WorkingCopy, report: str, old: DataFrame, new: DataFrame) -> DataFrame:
+    """Write the ids at which two versions of a table differ. Returns the row count of each kind of change."""
     kind = ["change", "changed_columns"]
-    report = f"{table}_differences"
-    compared = diff_rows(with_values_hashed(earlier), with_values_hashed(db[table])).select("id", *kind)
+    compared = materialize(diff_rows(with_values_hashed(old), with_values_hashed(new)).select("id", *kind))
     db.write_report(report, compared.filter(F.col("change") != "unchanged"))
-
-    # The unchanged rows are those of the table that the report does not list, which saves a second comparison.
-    counts = db.report(report).groupBy(kind).count()
-    listed = counts.filter(F.col("change") != "deleted").select(-F.col("count"))
-    unchanged = db[table].groupBy().count().union(listed).agg(F.lit("unchanged"), F.lit(""), F.sum("count"))
-    return counts.union(unchanged).toDF(*kind, "row_count").filter(F.col("row_count") > 0)
+    return compared.groupBy(kind).agg(F.count("*").alias("row_count"))
 
 
 def diff_snapshots(
@@ -31,7 +26,7 @@ def diff_snapshots(
 ) -> DataFrame:
     """Compare a table by id with its version in the folder ``earlier``, counting rows by the columns that differ."""
     with editing(spark, source, target) as db:
-        return report_differences(db, table, load_snapshot(spark, earlier)[table])
+        return report_differences(db, f"{table}_differences", load_snapshot(spark, earlier)[table], db[table])
 
 
 def summarize_changes(before: Snapshot, after: Snapshot, tables: Sequence[str]) -> DataFrame:

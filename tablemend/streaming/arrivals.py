@@ -1,6 +1,6 @@
 """Reading a folder into which Parquet files keep being delivered, and rehearsing such a feed from a snapshot."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,9 @@ from tablemend.sources.snapshot import Snapshot
 MAX_BATCH_BYTES = 256 * 2**30
 PARTITIONS = "spark.sql.shuffle.partitions"
 
+# A rehearsal deals rows out in runs of this many, so that neighbours often arrive together, but not always.
+RUN_LENGTH = 16
+
 # Starts a query that processes a stream into a target folder.
 Follower = Callable[[DataFrame, str], StreamingQuery]
 
@@ -26,10 +29,13 @@ def read_arrivals(spark: SparkSession, inbox: str, table: str, max_batch_bytes:
     return spark.readStream.schema(declared_schema(table)).options(**options).parquet(inbox)
 
 
-def catch_up(db: Snapshot, table: str, inbox: str | None, target: str | None, follow: Follower) -> str:
+def catch_up(
+    db: Snapshot, table: str, inbox: str | None, target: str | None, follow: Follower, columns: Sequence[str] = ("*",)
+) -> str:
     """Process what has arrived in ``inbox`` since the last run, or without an inbox rehearse on the snapshot's table.
 
-    Returns the target, which is a new scratch folder unless one is given.
+    A rehearsal delivers only the ``columns`` that the query reads. Returns the target, which is a new scratch folder
+    unless one is given.
     """
     spark = db.spark
     target = target or scratch_folder(spark, "stream")
@@ -40,7 +46,7 @@ def catch_up(db: Snapshot, table: str, inbox: str | None, target: str | None, fo
     elif folders.list_names(spark, target):
         raise SnapshotError(f"a rehearsal delivers every row again, so it needs a new target rather than {target}")
     else:
-        rehearse(db[table], table, target, follow)
+        rehearse(db[table].select(*columns), table, target, follow)
     return target
 
 
@@ -52,7 +58,7 @@ def rehearse(rows: DataFrame, table: str, target: str, follow: Follower, deliver
     """
     spark = rows.sparkSession
     waiting, inbox = scratch_folder(spark, "deliveries"), scratch_folder(spark, "inbox")
-    numbered = rows.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
+    numbered = rows.withColumn("delivery", F.floor(F.monotonically_increasing_id() / RUN_LENGTH) % deliveries)
     dealt = materialize(numbered, waiting, partition_by=["delivery"])
     names = [name for name in folders.list_names(spark, waiting) if name.startswith("delivery=")]
     if not names:

@@ -48,5 +48,6 @@ def stream_balance_audit(
     """Audit ledger lines as they arrive, against the entries of the source. Returns the entries now unbalanced."""
     db = load_snapshot(spark, source)
     precision = materialize(entry_precision(db[ENTRIES], db[COMPANIES]).drop("company_id"))
-    target = catch_up(db, LINES, inbox, target, partial(follow_balances, precision=precision))
+    follow = partial(follow_balances, precision=precision)
+    target = catch_up(db, LINES, inbox, target, follow, ["move_id", "balance", "write_date"])
     return load_snapshot(spark, target)[BALANCE_AUDIT]

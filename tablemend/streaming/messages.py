@@ -65,5 +65,5 @@ def stream_monthly_nps(
     spark: SparkSession, source: Source, target: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Keep the monthly net promoter score of each support operator current as ratings arrive."""
-    target = catch_up(load_snapshot(spark, source), MESSAGES, inbox, target, follow_scores)
+    target = catch_up(load_snapshot(spark, source), MESSAGES, inbox, target, follow_scores, ["id", "date", "rating"])
     return load_snapshot(spark, target)[MONTHLY_NPS]
