@@ -21,7 +21,7 @@ from tablemend.payments import bank, methods, notices
 from tablemend.plans import migration, schema_upgrade
 from tablemend.registry import external_ids, removal
 from tablemend.reporting import kpis
-from tablemend.snapshots import attachments, compare, housekeeping, integrity, publish, restore, sanitize
+from tablemend.snapshots import attachments, compare, edits, housekeeping, integrity, publish, restore, sanitize
 from tablemend.snapshots import profile as snapshot_profile
 from tablemend.streaming import balance as balance_stream
 from tablemend.streaming import messages, statements, translations
@@ -39,6 +39,9 @@ JOBS = (
     attachments.ingest_files,
     attachments.sync_file_store,
     compare.diff_snapshots,
+    edits.update_rows,
+    edits.delete_rows,
+    edits.patch_named_records,
     snapshot_profile.profile_tables,
     snapshot_profile.profile_columns,
     integrity.audit_dangling_references,

@@ -5,10 +5,10 @@ import pytest
 
 from tablemend.errors import DataError, SnapshotError
 from tablemend.ledger.accounts import backfill_account_roots
-from tablemend.snapshots import attachments, integrity, publish, restore, sanitize
+from tablemend.snapshots import attachments, edits, integrity, publish, restore, sanitize
 from tablemend.snapshots.compare import diff_snapshots
 from tablemend.snapshots.duckdb_sql import TABLE_FIGURES
-from tablemend.sources.schemas import ACCOUNTS, ALL_TABLES, COMPANIES, DATABASE_TABLES, FILES, LINES, MESSAGES
+from tablemend.sources.schemas import ACCOUNTS, ALL_TABLES, COMPANIES, DATABASE_TABLES, FILES, LINES, MESSAGES, PARTNERS
 from tablemend.sources.snapshot import latest_version, load_snapshot
 from tablemend.sources.working_copy import write_snapshot
 from tests.support import assert_matches_sql, by_id, content_of, rows_of
@@ -129,3 +129,17 @@ def test_differences_between_two_folders_are_counted_and_listed(spark, database,
     counts = diff_snapshots(spark, target, target, earlier=source)
     assert rows_of(counts) == [("changed", "account_root_id", 1), ("unchanged", "", 2)]
     assert rows_of(load_snapshot(spark, target).report(f"{LINES}_differences"), "id") == [(1,)]
+
+
+def test_one_off_corrections_need_no_code(spark, database, target):
+    source = database(
+        res_partner=[{"id": 1, "name": " a ", "lang": "fr_FR"}, {"id": 2, "name": "gone"}, {"id": 3}],
+        ir_model_data=[{"id": 1, "module": "base", "name": "main", "model": "res.partner", "res_id": 1}],
+    )
+    edits.update_rows(spark, source, target, table=PARTNERS, values={"name": "trim(name)"})
+    assert rows_of(edits.delete_rows(spark, target, target, table=PARTNERS, where="name <> 'a'"), "id") == [(2,)]
+    patches = {"base.main": {"active": "false", "lang": None}, "base.other": {"name": "never"}}
+    edits.patch_named_records(spark, target, target, model="res.partner", patches=patches)
+    db = load_snapshot(spark, target)
+    assert rows_of(db[PARTNERS], "id", "name", "lang", "active") == [(1, "a", None, False), (3, None, None, None)]
+    assert rows_of(db.report(edits.UNKNOWN_RECORDS)) == [("base.other",)]

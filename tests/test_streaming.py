@@ -12,8 +12,9 @@ from tablemend.sources import working_copy
 from tablemend.sources.schemas import FILES, LINES, MESSAGES, TRANSLATIONS
 from tablemend.sources.snapshot import load_snapshot
 from tablemend.streaming import duckdb_sql as sql
+from tablemend.streaming.arrivals import read_arrivals
 from tablemend.streaming.balance import stream_balance_audit
-from tablemend.streaming.messages import stream_monthly_nps, stream_sanitize_messages
+from tablemend.streaming.messages import MONTHLY_NPS, follow_scores, stream_monthly_nps, stream_sanitize_messages
 from tablemend.streaming.statements import stream_bank_statements
 from tablemend.streaming.translations import REJECTED_EDITS, stream_translation_upserts
 from tests.support import assert_matches_sql, rows_of, write_table
@@ -67,5 +68,21 @@ def test_a_late_edit_does_not_revive_a_deleted_key(spark, database, tmp_path, ta
     assert rows_of(load_snapshot(spark, target)[REJECTED_EDITS], "id") == [(3,)]
 
 
+def test_a_running_query_counts_a_redelivered_rating_once_and_leaves_the_session_as_it_was(spark, tmp_path, target):
+    inbox, settings = tmp_path / "inbox", spark.conf.getAll
+    inbox.mkdir()
+    query = follow_scores(read_arrivals(spark, str(inbox), MESSAGES), target, every="100 milliseconds")
+    try:
+        for number, (scores, expected) in enumerate([({1: 10.0}, 100), ({1: 10.0, 2: 3.0}, 0)]):
+            rows = [{"id": n, "date": datetime(2025, 1, 1), "rating": {"score": score}} for n, score in scores.items()]
+            write_table(tmp_path / "draft", MESSAGES, rows)
+            (tmp_path / "draft").rename(inbox / f"{number}.parquet")
+            query.processAllAvailable()
+            assert rows_of(load_snapshot(spark, target)[MONTHLY_NPS], "nps") == [(expected,)]
+    finally:
+        query.stop()
+    assert spark.conf.getAll == settings
+
+
 def test_an_empty_table_gives_an_empty_result(spark, database):
     assert stream_translation_upserts(spark, database()).isEmpty()
