@@ -75,6 +75,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A command for each job of the catalog, described by the job's own docstring and signature."""
     parser = argparse.ArgumentParser(prog="tablemend", description="Migrate, repair and audit an ERP database.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in JOBS:
@@ -92,6 +93,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: abc.Sequence[str] | None = None) -> int:
+    """Run one job and return the exit status."""
     options = vars(build_parser().parse_args(arguments))
     job, master, folder, shown = (options.pop(name) for name in ("job", "master", "result", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

@@ -16,12 +16,15 @@ LOCK_DATE = date(2025, 8, 31)
 
 
 def is_customer_entry() -> Column:
+    """An invoice or a refund to a customer."""
     return F.col("move_type").isin("out_invoice", "out_refund")
 
 
 def is_product_line() -> Column:
+    """A line for something sold or bought, as opposed to a tax, a payment term or a note."""
     return F.col("display_type") == "product"
 
 
 def is_grouped_line(marker: str = GROUPED_MARKER) -> Column:
+    """A line with the marker anywhere in its label, in exactly that case."""
     return F.col("name").isNotNull() & F.col("name").contains(marker)

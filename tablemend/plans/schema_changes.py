@@ -23,6 +23,8 @@ Tables = dict[str, DataFrame]
 
 
 class SchemaChange(Protocol):
+    """What a change of your own has to offer."""
+
     table: str
 
     def __call__(self, rows: DataFrame, old: Snapshot) -> Tables: ...

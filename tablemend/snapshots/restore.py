@@ -20,12 +20,12 @@ UNREADABLE_RECORDS = "unreadable_records"
 
 
 def dump_snapshot(
-    spark: SparkSession, source: Source, target: str, tables: Sequence[str] = DATABASE_TABLES
+    spark: SparkSession, source: Source, target: str, tables: Sequence[str] = DATABASE_TABLES, compression: str = "gzip"
 ) -> DataFrame:
     """Dump the tables as text to a new folder. Returns the column profile that a restore of the dump must show."""
     db = load_snapshot(spark, source)
     folders.require_apart(spark, db.folder, target)
-    write_text_dump({table: db[table] for table in tables}, target)
+    write_text_dump({table: db[table] for table in tables}, target, compression)
     return profile_columns(spark, db, tables)
 
 

@@ -143,8 +143,10 @@ def parse_statements(statements: DataFrame, banks: Sequence[BankMapping] = BANKS
 
 
 def valid_records(parsed: DataFrame) -> DataFrame:
+    """The typed statement lines among the parsed records."""
     return parsed.filter(F.col("reason").isNull()).select(*STATEMENT_COLUMNS)
 
 
 def invalid_records(parsed: DataFrame) -> DataFrame:
+    """The records and files to quarantine, with their raw text and the reason."""
     return parsed.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)

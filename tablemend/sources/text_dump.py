@@ -19,15 +19,16 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def dump_name(table: str) -> str:
+    """The file or folder that holds a table within a dump."""
     return f"{table}.jsonl"
 
 
-def write_text_dump(tables: Mapping[str, DataFrame], folder: str) -> None:
+def write_text_dump(tables: Mapping[str, DataFrame], folder: str, compression: str = "none") -> None:
     """Dump the tables side by side. The folder must not hold a dump of any of them yet."""
     with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
         writes = []
         for table, rows in tables.items():
-            write = rows.write.option("timestampNTZFormat", TIMESTAMP_FORMAT).json
+            write = rows.write.options(timestampNTZFormat=TIMESTAMP_FORMAT, compression=compression).json
             with_job_group = inheritable_thread_target(rows.sparkSession)(write)
             writes.append(pool.submit(with_job_group, f"{folder}/{dump_name(table)}"))
         for write in writes:

@@ -139,9 +139,11 @@ def test_quantiles_are_amounts_of_nearly_the_right_rank(spark, request, tables):
             assert any(abs(rank - share * size) <= 0.005 * size + 1 for rank in ranks)
 
 
-def test_the_sample_holds_a_tenth_of_the_entries_each_of_them_whole(spark, medium_tables, target):
-    drawn = rows_of(profile.sample_rehearsal_ledger(spark, medium_tables, target))
-    everything = connect(medium_tables).sql("""
+@pytest.mark.parametrize("tables", ["medium_tables", "odd_tables"])
+def test_the_sample_holds_a_tenth_of_the_entries_each_of_them_whole(spark, request, tables, target):
+    folder = request.getfixturevalue(tables)
+    drawn = rows_of(profile.sample_rehearsal_ledger(spark, folder, target))
+    everything = connect(folder).sql("""
         SELECT id, move_type, (SELECT count(*) FROM account_move_line WHERE move_id = m.id),
             (SELECT count(*) FROM account_asset_line WHERE move_id = m.id)
         FROM account_move AS m
@@ -170,6 +172,19 @@ def test_suggestions_are_accurate_on_held_out_lines_and_blind_to_their_products(
     assert rows_of(products.suggest_missing_products(spark, altered)) == rows
 
 
+def test_whatever_evidence_a_line_has_is_used(spark, database):
+    known = [("Rent phone", 10, 1)] * 3 + [("Rent laptop", 30, 2)] * 2
+    unknown = [("LAPTOP, month 3", None, None), (None, -30, None), ("never seen", 7, None), (None, None, None)]
+    source = database(
+        account_move=[{"id": 1, "move_type": "out_invoice", "date": date(2024, 1, 1)}],
+        account_move_line=[
+            product_line(row_id, 1, price, 0, name=name, product_id=product)
+            for row_id, (name, price, product) in enumerate(known + unknown)
+        ],
+    )
+    assert by_id(products.suggest_missing_products(spark, source), "suggested_product_id") == {5: 2, 6: 2, 7: 1, 8: 1}
+
+
 def test_without_training_lines_nothing_is_suggested(spark, database):
     undated = {"id": 1, "move_type": "out_invoice"}
     source = database(account_move=[undated], account_move_line=[product_line(1, 1, 1, 1)])
