@@ -41,7 +41,8 @@ def edit_field(rows: DataFrame, field: str, edit: Callable[[Column], Column], wh
 
 def by_language(templates: DataFrame, texts: Column | str, **columns: Column) -> DataFrame:
     """One row (template_id, lang, text) per language in ``texts``, followed by further ``columns``."""
-    exploded = templates.drop("lang").select("*", F.explode(texts).alias("lang", "text"))
+    # Exploding the column itself would make Spark add an emptiness filter that parses every map several times over.
+    exploded = templates.drop("lang").select("*", F.inline(F.map_entries(texts)).alias("lang", "text"))
     return exploded.withColumns(columns).select(F.col("id").alias("template_id"), "lang", "text", *columns)
 
 

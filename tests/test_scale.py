@@ -11,6 +11,7 @@ from tablemend.session import session_settings
 from tablemend.sources.schemas import COMPANIES, ENTRIES, FILES, LINES
 from tablemend.sources.snapshot import load_snapshot
 from tablemend.sources.statements import statement_files
+from tablemend.translations.templates import copy_template_language
 
 ROWS = 120_000
 
@@ -60,6 +61,10 @@ def test_numbering_spreads_a_hot_group_over_many_files(skewed):
     assert max(by_file["count"] for by_file in numbered.groupBy(F.input_file_name()).count().collect()) < ROWS / 10
 
 
+def test_a_language_map_is_parsed_once_per_row(spark, small_tables, capsys):
+    assert executed_plan(copy_template_language(spark, small_tables), capsys).count("from_json(") == 1
+
+
 def test_filters_and_columns_are_pushed_to_the_scan(spark, small_tables, capsys):
     db = load_snapshot(spark, small_tables)
     assert "GreaterThan(date,2025-08-31)" in executed_plan(search_entries(spark, db), capsys)
