@@ -3,11 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablemend.functions.text import replace_literal
+from tablemend.functions.text import WHOLE_JSON_STRINGS, replace_literal
 
 BASE_LANGUAGE = "en_US"
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **WHOLE_JSON_STRINGS}
 
 
 def parse_language_map(stored: Column) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablemend.functions.predicates import is_true
+from tablemend.functions.text import WHOLE_JSON_STRINGS
 from tablemend.sources.schemas import declared_schema
 from tablemend.sources.working_copy import CONCURRENT_WRITES
 
@@ -45,11 +46,12 @@ def read_text_dump(spark: SparkSession, folder: str, table: str) -> DataFrame:
     wrapper = StructType().add("record", columns).add("complete", "boolean").add("_corrupt_record", "string")
     line, parsed = F.col("value"), F.col("parsed")
     wrapped = F.concat(F.lit('{"record":'), line, F.lit(',"complete":true}'))
+    options = {"columnNameOfCorruptRecord": "_corrupt_record", **WHOLE_JSON_STRINGS}
     undeclared = F.array_except(F.json_object_keys(line), F.lit(columns.names))
     readable = parsed["complete"] & parsed["_corrupt_record"].isNull() & (F.size(undeclared) == 0)
     return (
         spark.read.text(f"{folder}/{dump_name(table)}")
         .filter(line != "")
-        .withColumn("parsed", F.from_json(wrapped, wrapper, {"columnNameOfCorruptRecord": "_corrupt_record"}))
+        .withColumn("parsed", F.from_json(wrapped, wrapper, options))
         .select("parsed.record.*", F.when(~is_true(readable), line).alias(UNREADABLE))
     )

@@ -96,6 +96,11 @@ def test_a_language_map_is_the_string_members_of_one_json_object(spark):
     check(spark, "value string", maps.parse_language_map(F.col(VALUE)), cases)
 
 
+def test_a_very_long_text_is_read_whole(spark):
+    stored = build_label('{"a": "', F.repeat(F.lit("x"), F.col("id").cast("int")), '"}')
+    assert spark.range(21_000_000, 21_000_001).select(F.length(maps.parse_language_map(stored)["a"])).first()[0] == 21e6
+
+
 def test_language_edits_leave_other_languages_alone(spark):
     texts = F.col(VALUE)
     edits = F.array(
