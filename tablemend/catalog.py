@@ -25,7 +25,7 @@ from tablemend.snapshots import attachments, compare, edits, housekeeping, integ
 from tablemend.snapshots import profile as snapshot_profile
 from tablemend.streaming import balance as balance_stream
 from tablemend.streaming import messages, statements, translations
-from tablemend.translations import approved, backup, coverage, rows, templates
+from tablemend.translations import approved, audits, backup, rows, templates
 
 JOBS = (
     migration.migrate_database,
@@ -54,6 +54,7 @@ JOBS = (
     repair.purge_grouped_lines,
     repair_preview.compare_trial_balances,
     repair_preview.compare_balance_audits,
+    repair_preview.audit_locked_changes,
     balance.audit_unbalanced_entries,
     balance.round_to_currency,
     consistency.audit_stored_values,
@@ -102,7 +103,9 @@ JOBS = (
     templates.delete_superseded_templates,
     approved.detect_content_drift,
     approved.load_template_files,
-    coverage.audit_translation_coverage,
+    audits.audit_translation_coverage,
+    audits.audit_template_fields,
+    audits.audit_translation_conflicts,
     filter_repair.repair_saved_filters,
     filter_repair.remap_filter_actions,
     filter_repair.audit_rewrite_reruns,

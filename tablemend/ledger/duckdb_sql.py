@@ -269,3 +269,16 @@ FROM (SELECT * EXCLUDE (id, write_date), min(id) AS first_id, count(*) AS copies
 JOIN (SELECT move_id, coalesce(sum(balance), 0) AS total FROM account_move_line GROUP BY ALL) USING (move_id)
 WHERE copies > 1
 """
+
+LOCKED_CHANGES = f"""
+SELECT
+    company_id, CAST(year(date) + if(month(date) >= 9, 1, 0) AS INTEGER) AS fiscal_year,
+    count(DISTINCT move_id) AS entries, count(*) FILTER (missed) AS rebalanced, count(*) - count(a.id) AS deleted,
+    CAST(coalesce(sum(a.balance), 0) - coalesce(sum(b.balance), 0) AS DECIMAL(30, 6)) AS difference
+FROM (SELECT id, move_id, balance FROM account_move_line) AS b
+JOIN account_move AS m ON m.id = b.move_id AND state = 'posted' AND date <= DATE '2025-08-31'
+JOIN (SELECT id, missed FROM ({_rebalanced("account_move_line")})) AS r ON r.id = b.id
+LEFT JOIN (SELECT id, balance FROM {_REPAIRED}) AS a ON a.id = b.id
+WHERE missed OR a.id IS NULL
+GROUP BY ALL
+"""

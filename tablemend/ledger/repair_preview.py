@@ -3,12 +3,15 @@
 Both versions of a line are carried on one row, so the ledger is aggregated once rather than before and after.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemend.functions.money import TOTAL, or_zero, round_to_scale
 from tablemend.ledger.balance import entry_precision
 from tablemend.ledger.repair import RepairRules, is_repairable, legacy_entries, mark_emptied, rebalance, with_targets
+from tablemend.ledger.terms import LOCK_DATE
 from tablemend.operators.joins import lookup
 from tablemend.sources.schemas import COMPANIES, ENTRIES, LINES
 from tablemend.sources.snapshot import Source, load_snapshot
@@ -62,3 +65,29 @@ def compare_balance_audits(spark: SparkSession, source: Source, rules: RepairRul
         .filter(before.isNotNull() | after.isNotNull())
         .select("move_id", outcome.alias("outcome"), before, after)
     )
+
+
+def audit_locked_changes(
+    spark: SparkSession, source: Source, rules: RepairRules = RepairRules(), lock_date: date = LOCK_DATE
+) -> DataFrame:
+    """Show how the repair would alter posted entries of closed fiscal years, for an auditor to sign off.
+
+    The repair goes around the application's lock. Returns for each company and fiscal year, named after the year in
+    which it ends, the entries and lines that it touches and the amount by which their total moves.
+    """
+    db = load_snapshot(spark, source)
+    fiscal_year = F.year(F.add_months("date", 12 - lock_date.month)).alias("fiscal_year")
+    locked = db[ENTRIES].filter((F.col("state") == "posted") & (F.col("date") <= lock_date))
+    entries = locked.select(F.col("id").alias("move_id"), "company_id", fiscal_year)
+    entries = entries.join(legacy_entries(db[LINES], locked, rules), "move_id")
+    lines = _before_and_after(lookup(db[LINES].filter(is_repairable(rules)), entries, "move_id", "inner"), rules)
+    return (
+        lines.filter(F.col("rebalanced") | F.col("deleted"))
+        .groupBy("company_id", "fiscal_year")
+        .agg(
+            F.count_distinct("move_id").alias("entries"),
+            F.count_if("rebalanced").alias("rebalanced"),
+            F.count_if("deleted").alias("deleted"),
+            F.sum(or_zero("balance") - or_zero("old_balance")).cast(TOTAL).alias("difference"),
+        )
+    )

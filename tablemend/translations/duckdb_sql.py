@@ -177,3 +177,29 @@ SELECT
 FROM ({_TEXT_PAIRS})
 GROUP BY ALL
 """
+
+MISMATCHED_FIELDS = rf"""
+WITH printed AS (
+    SELECT template_id, lang, list_sort(list_distinct(regexp_extract_all(text, '(?:^|[^\w.])(object(?:\.\w+)+)', 1)))
+        AS paths
+    FROM ({BODY_TEXTS})
+    WHERE template_id IN (SELECT id FROM mail_template WHERE active)
+)
+SELECT
+    own.template_id, own.lang,
+    coalesce(array_to_string([path FOR path IN base.paths IF NOT list_contains(own.paths, path)], ','), '') AS lacking,
+    coalesce(array_to_string([path FOR path IN own.paths IF NOT list_contains(base.paths, path)], ','), '') AS extra
+FROM printed AS own JOIN printed AS base ON base.template_id = own.template_id AND base.lang = 'en_US'
+WHERE own.paths <> base.paths
+"""
+
+TRANSLATION_CONFLICTS = """
+SELECT
+    name, res_id, lang, count(DISTINCT value) AS texts, min(id) AS kept_id,
+    first(id ORDER BY write_date DESC NULLS LAST, id DESC) AS latest_id,
+    first(value ORDER BY write_date DESC NULLS LAST, id DESC) <> first(value ORDER BY id) AS loses_latest
+FROM ir_translation
+WHERE state = 'translated' AND value <> '' AND name IS NOT NULL AND res_id IS NOT NULL AND lang IS NOT NULL
+GROUP BY name, res_id, lang
+HAVING texts > 1
+"""
