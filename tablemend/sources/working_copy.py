@@ -168,8 +168,8 @@ def editing(spark: SparkSession, source: Source, target: str | None = None) -> I
     """Open ``source`` for a job whose changes become the next version of ``target``.
 
     Without a target, a new folder under the shared checkpoint folder is taken. A folder that jobs have written may
-    be its own target; a plain dump is never written to. If ``source`` is an open working copy, as in a migration
-    step, the job joins it and the commit is left to its owner.
+    be its own target, and then keeps its properties; a plain dump is never written to. If ``source`` is an open
+    working copy, as in a migration step, the job joins it and the commit is left to its owner.
     """
     if isinstance(source, WorkingCopy) and target is None:
         yield source
@@ -178,6 +178,8 @@ def editing(spark: SparkSession, source: Source, target: str | None = None) -> I
     if target is not None and not base.version:
         folders.require_apart(spark, base.folder, target)
     with WorkingCopy(spark, target or scratch_folder(spark, "output"), base) as copy:
+        if copy.folder == base.folder:
+            copy.properties.update(base.properties)
         yield copy
 
 
