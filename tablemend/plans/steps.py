@@ -75,6 +75,7 @@ STEPS = (
         "make the copy safe",
         jobs=(sanitize_snapshot,),
         tables=(MESSAGES, COMPANIES),
+        logged={COMPANIES: ("settings",)},
     ),
     Step(
         1,
@@ -142,6 +143,7 @@ STEPS = (
             ENTRIES: ("journal_id", "name", "ref", "sequence_prefix", "sequence_number"),
             FILTERS: ("domain", "action_id", "active"),
             LINES: ("journal_id", "date_maturity", *AMOUNT_COLUMNS),
+            MESSAGES: ("rating",),
             PARTNERS: ("users", "channel_ids", "follows"),
             TEMPLATES: ("name", "body_html", "partner_to", "lang", "active"),
         },
