@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tablemend.errors import DataError
 from tablemend.functions.predicates import all_set, is_true
+from tablemend.operators.skew import detached, join_splitting_hot_keys
 
 # One shared column name, several, or a mapping from columns of the left table to those of the right one.
 Keys = str | Sequence[str] | Mapping[str, str]
@@ -23,10 +24,8 @@ def key_pairs(on: Keys) -> dict[str, str]:
 def lookup(rows: DataFrame, other: DataFrame, on: Keys, how: str = "left", where: Column | None = None) -> DataFrame:
     """Give ``rows`` the columns of ``other``, which has one row per key. Null keys match nothing.
 
-    A hot key in ``rows`` is split over several tasks by adaptive execution. Spark does that only if both inputs come
-    straight from a shuffle of their own and no later operator relies on the join's partitioning, which fails as soon
-    as either side is also grouped by the key. Joining on a computed copy of the key guarantees both conditions.
-    Nothing is broadcast by force; Spark does so when it finds ``other`` small enough.
+    A hot key in ``rows`` is split over many tasks, as described in ``operators.skew``. Nothing is broadcast by force;
+    Spark does so when it finds ``other`` small enough.
 
     In a left join, ``where`` names the rows that need the lookup. The rest get nulls without being shuffled.
     """
@@ -39,11 +38,11 @@ def lookup(rows: DataFrame, other: DataFrame, on: Keys, how: str = "left", where
     copies = [f"_key_{place}" for place in range(len(pairs))]
 
     def with_copies(table: DataFrame, keys: Iterable[str]) -> DataFrame:
-        return table.withColumns({copy: F.greatest(key, key) for copy, key in zip(copies, keys)})
+        return table.withColumns({copy: detached(key) for copy, key in zip(copies, keys)})
 
-    left = rows.filter(all_set(pairs)) if how in ("inner", "semi") else rows
+    left = with_copies(rows.filter(all_set(pairs)) if how in ("inner", "semi") else rows, pairs)
     right = with_copies(other.filter(all_set(pairs.values())), pairs.values()).drop(*pairs.values())
-    return with_copies(left, pairs).join(right, copies, how).drop(*copies)
+    return join_splitting_hot_keys(left, right, copies, how).drop(*copies)
 
 
 def _distinct_keys(other: DataFrame, on: Keys, unique: bool) -> DataFrame:

@@ -12,6 +12,7 @@ from tablemend.sources.schemas import COMPANIES, ENTRIES, FILES, LINES
 from tablemend.sources.snapshot import load_snapshot
 from tablemend.sources.statements import statement_files
 from tablemend.translations.templates import copy_template_language
+from tests.support import bag
 
 ROWS = 120_000
 
@@ -56,6 +57,16 @@ def test_a_hot_key_is_split_even_when_the_result_is_grouped_by_it(skewed, capsys
     assert "skew=true" in executed_plan(distances.filter("total > 0"), capsys)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_without_adaptive_execution_hot_and_null_keys_are_salted(spark, skewed, how):
+    rows = skewed.withColumn("key", F.when(F.col("id") % 3 != 1, F.col("key")))
+    other = spark.range(0, ROWS, 2).select(F.col("id").cast("int").alias("key"), F.col("id").alias("value"))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        salted, plain = lookup(rows, other, "key", how), rows.join(other, "key", how)
+        assert largest_task(salted) < ROWS / 6
+        assert bag(salted.collect()) == bag(plain.select(salted.columns).collect())
+
+
 def test_numbering_spreads_a_hot_group_over_many_files(skewed):
     numbered = number_rows(skewed, ["key", "id"], "number")
     assert max(by_file["count"] for by_file in numbered.groupBy(F.input_file_name()).count().collect()) < ROWS / 10
