@@ -37,11 +37,13 @@ def salted_join(many: DataFrame, one: DataFrame, keys: Sequence[str], how: str,
     """Spread the rows of each hot key over ``salts`` groups, and give every group a copy of the key's row of ``one``.
 
     A key is hot if it would fill half a task by itself. One pass without a shuffle finds these keys, and possibly some
-    harmless others. All remaining keys are joined as usual.
+    harmless others. All remaining keys are joined as usual. The salt comes from a row's first column, usually its id,
+    and its partition. Unlike a random one, it is the same when a lost task is computed again.
     """
     key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
     share = max(0.5 / salts, SMALLEST_HOT_SHARE)
     hot = key_hash.isin(many.select(key_hash.alias("hash")).freqItems(["hash"], share).first()[0])
-    spread = many.withColumn("_salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))
+    salt = F.pmod(F.hash(F.col(many.columns[0]).cast("string"), F.spark_partition_id()), F.lit(salts))
+    spread = many.withColumn("_salt", F.when(hot, salt).otherwise(0))
     copied = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -59,11 +59,11 @@ def test_a_hot_key_is_split_even_when_the_result_is_grouped_by_it(skewed, capsys
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_without_adaptive_execution_hot_and_null_keys_are_salted(spark, skewed, how):
-    rows = skewed.withColumn("key", F.when(F.col("id") % 3 != 1, F.col("key")))
+    rows = skewed.withColumn("key", F.when(F.col("id") % 3 != 1, F.col("key"))).coalesce(2)
     other = spark.range(0, ROWS, 2).select(F.col("id").cast("int").alias("key"), F.col("id").alias("value"))
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         salted, plain = lookup(rows, other, "key", how), rows.join(other, "key", how)
-        assert largest_task(salted) < ROWS / 6
+        assert largest_task(salted) < ROWS / 8
         assert bag(salted.collect()) == bag(plain.select(salted.columns).collect())
 
 
