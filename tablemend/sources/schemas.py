@@ -17,6 +17,9 @@ REGISTRY = "ir_model_data"
 FILTERS = "ir_filters"
 FILES = "file_store"
 
+# The name under which the registry and the translation rows refer to templates.
+TEMPLATE_MODEL = "mail.template"
+
 COLUMNS = {
     LINES: """
         id bigint, move_id bigint, journal_id bigint, account_id bigint, account_root_id bigint, partner_id bigint,

@@ -16,12 +16,12 @@ from tablemend.sources.snapshot import Snapshot, Source, load_snapshot
 from tablemend.sources.working_copy import WorkingCopy
 from tablemend.streaming.arrivals import catch_up
 from tablemend.streaming.exactly_once import commit_batches
+from tablemend.translations.rows import TRANSLATION_KEY
 
 MERGED_EDITS = "translation_text"
 RECENT_EDITS = "translation_text_recent"
 REJECTED_EDITS = "translation_edit_quarantine"
 
-KEY = ["name", "res_id", "lang"]
 RECENCY = ["write_date", "id"]
 MAX_RECENT_BATCHES = 100
 
@@ -30,18 +30,19 @@ def winning_edits(db: Snapshot) -> DataFrame:
     """The latest edit of every key, deletions included."""
     if RECENT_EDITS not in db:
         return db[MERGED_EDITS]
-    return last_per_key(concat_tables(db[table] for table in (MERGED_EDITS, RECENT_EDITS) if table in db), KEY, RECENCY)
+    edits = concat_tables(db[table] for table in (MERGED_EDITS, RECENT_EDITS) if table in db)
+    return last_per_key(edits, TRANSLATION_KEY, RECENCY)
 
 
 def current_texts(db: Snapshot) -> DataFrame:
     """(name, res_id, lang, id, value, state) of every key that is not deleted."""
-    return winning_edits(db).filter(F.col("value").isNotNull()).select(*KEY, "id", "value", "state")
+    return winning_edits(db).filter(F.col("value").isNotNull()).select(*TRANSLATION_KEY, "id", "value", "state")
 
 
 def merge_edits(db: WorkingCopy, edits: DataFrame) -> None:
     """Merge one batch. Edits without a complete key are quarantined."""
-    db.append(REJECTED_EDITS, edits.filter(~all_set(KEY)))
-    db.append(RECENT_EDITS, last_per_key(edits.filter(all_set(KEY)), KEY, RECENCY))
+    db.append(REJECTED_EDITS, edits.filter(~all_set(TRANSLATION_KEY)))
+    db.append(RECENT_EDITS, last_per_key(edits.filter(all_set(TRANSLATION_KEY)), TRANSLATION_KEY, RECENCY))
     recent = db.dataset(RECENT_EDITS)
     merged_rows = db.dataset(MERGED_EDITS).rows if MERGED_EDITS in db else 0
     if recent.rows >= merged_rows or len(recent.paths) >= MAX_RECENT_BATCHES:

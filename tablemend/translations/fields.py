@@ -13,13 +13,14 @@ from tablemend.functions.language_maps import (
     translation_get,
 )
 from tablemend.operators.mutate import update_where
+from tablemend.sources.schemas import TEMPLATE_MODEL
 
 NAME, BODY = "name", "body_html"
 
 
 def row_name(field: str) -> str:
     """The ``name`` under which the translation table stores a field of the templates."""
-    return f"mail.template,{field}"
+    return f"{TEMPLATE_MODEL},{field}"
 
 
 def base_text(field: str) -> Column:
