@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tablemend.errors import DataError
 from tablemend.functions.predicates import all_set, is_true
+from tablemend.operators.names import free_name
 from tablemend.operators.skew import detached, join_splitting_hot_keys
 
 # One shared column name, several, or a mapping from columns of the left table to those of the right one.
@@ -35,7 +36,7 @@ def lookup(rows: DataFrame, other: DataFrame, on: Keys, how: str = "left", where
         passing = rows.filter(~is_true(where))
         return lookup(rows.filter(where), other, on).unionByName(passing, allowMissingColumns=True)
     pairs = key_pairs(on)
-    copies = [f"_key_{place}" for place in range(len(pairs))]
+    copies = [free_name(f"key_{place}", rows, other) for place in range(len(pairs))]
 
     def with_copies(table: DataFrame, keys: Iterable[str]) -> DataFrame:
         return table.withColumns({copy: detached(key) for copy, key in zip(copies, keys)})

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablemend.operators.names import free_name
+
 ADAPTIVE_SPLITTING = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
 
 # No key with a smaller share of the rows counts as hot, so there are at most a thousand hot keys.
@@ -44,6 +46,7 @@ def salted_join(many: DataFrame, one: DataFrame, keys: Sequence[str], how: str,
     share = max(0.5 / salts, SMALLEST_HOT_SHARE)
     hot = key_hash.isin(many.select(key_hash.alias("hash")).freqItems(["hash"], share).first()[0])
     salt = F.pmod(F.hash(F.col(many.columns[0]).cast("string"), F.spark_partition_id()), F.lit(salts))
-    spread = many.withColumn("_salt", F.when(hot, salt).otherwise(0))
-    copied = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+    group = free_name("salt", many, one)
+    spread = many.withColumn(group, F.when(hot, salt).otherwise(0))
+    copied = one.withColumn(group, F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
+    return spread.join(copied, [*keys, group], how).drop(group)
