@@ -1,6 +1,7 @@
 """Names for working columns that leave a table's own columns alone."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def free_name(stem: str, *tables: DataFrame) -> str:
@@ -10,3 +11,8 @@ def free_name(stem: str, *tables: DataFrame) -> str:
     while name.lower() in taken:
         name = f"_{name}"
     return name
+
+
+def column_named(name: str) -> Column:
+    """The column with exactly this name, even if it has dots or backticks in it."""
+    return F.col(f"`{name.replace('`', '``')}`")
