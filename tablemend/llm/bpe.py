@@ -109,7 +109,8 @@ def merge_pairs(piece: bytes, ranks: Ranks) -> list[int]:
     return ids
 
 
-def _encode_chunks(ranks: Ranks, chunks: list[bytes]) -> Iterator[bytes]:
+def encode_chunks(ranks: Ranks, chunks: list[bytes]) -> Iterator[bytes]:
+    """The ids of each chunk of text, as packed int32."""
     for chunk in chunks:
         ids = array("i")
         for piece in _split(chunk.decode()):
@@ -125,7 +126,7 @@ def encode_texts(documents: DataFrame, ranks: Ranks, text: str = "text", output:
     """
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise PlanError("a byte-level vocabulary needs a token for each of the 256 bytes")
-    encoder = ChunkEncoder(partial(_encode_chunks, dict(ranks)))
+    encoder = ChunkEncoder(partial(encode_chunks, dict(ranks)))
     return documents.withColumn(output, map_texts(documents.sparkSession, text, encoder, "array<int>"))
 
 

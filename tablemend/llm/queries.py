@@ -5,6 +5,7 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 outputs are summarised by digests, by which two runs can be compared.
 """
 
+import logging
 import zlib
 
 import pyarrow as pa
@@ -14,19 +15,28 @@ from pyspark.sql import functions as F
 from tablemend.llm.batches import flat_values, map_lists
 from tablemend.llm.bpe import decode_ids, encode_texts, read_ranks
 from tablemend.llm.decontamination import find_benchmark_passages
+from tablemend.llm.embedding_dedup import group_similar_vectors
 from tablemend.llm.language_id import fit_language_model, identify_languages
 from tablemend.llm.pretokens import tokenizer_file
+from tablemend.llm.pseudonyms import pseudonymize
 from tablemend.llm.sampling import is_held_out
 from tablemend.llm.secret_scan import BASE_RULES, find_secrets
 from tablemend.llm.simhash import group_near_duplicates
 from tablemend.llm.token_files import read_token_files, write_token_files
+from tablemend.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
 from tablemend.llm.url_filter import UrlRule, judge_urls
 from tablemend.sources.scratch import scratch_folder
 
+log = logging.getLogger(__name__)
+
 RANK_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 
+# Spark hides settings with "secret" in their name from its logs.
+PSEUDONYM_KEY_SETTING = "spark.tablemend.pseudonym.secret"
+REHEARSAL_KEY = "a public key, fit only for rehearsals"
+
 URL_RULES = (
     UrlRule("block", "net", "/"),
     UrlRule("allow", "example.net", "/en/"),
@@ -71,9 +81,8 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = No
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document repeats benchmark items, and where: ``start:end`` in code points, comma-joined."""
+    """How many words of each document repeat benchmark items, and a digest of those items' ids."""
     scanned = find_benchmark_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
-    places = F.transform("overlap.passages", lambda passage: F.concat_ws(":", passage["start"], passage["end"]))
     return scanned.select(
         "doc_id",
         "overlap.n_words",
@@ -81,7 +90,6 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         F.size("overlap.items").cast("bigint").alias("n_items"),
         F.sha2(F.array_join("overlap.items", ","), 256).alias("items_sha256"),
         (F.col("overlap.n_hit") > 0).alias("contaminated"),
-        F.array_join(places, ",").alias("passages"),
     )
 
 
@@ -127,3 +135,37 @@ def document_secrets(spark: SparkSession, folder: str, ledger: str | None = None
         F.sha2(_listed(base), 256).alias("base_sha256"),
         _listed(F.col("secrets")).alias("spans"),
     )
+
+
+def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
+    """For every vector, how many others lie within cosine 0.9 of it, and the first vector of its group."""
+    return group_similar_vectors(read_table(spark, folder, "embeddings"))
+
+
+def corpus_toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """The network fitted on the folder's labelled documents that are not held out."""
+    labels = read_table(spark, folder, "labels").filter(~is_held_out())
+    return fit_toxicity_model(read_table(spark, folder, "documents"), labels)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score, and the label that it predicts."""
+    scored = score_toxicity(read_table(spark, folder, "documents"), corpus_toxicity_model(spark, folder), output="score")
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
+def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with pseudonyms for its personal data, and where they stand as ``kind:start:end``.
+
+    The key is the session's ``spark.tablemend.pseudonym.secret``. Without it, this is a rehearsal that anyone can undo.
+    """
+    key = spark.conf.get(PSEUDONYM_KEY_SETTING, REHEARSAL_KEY)
+    if key == REHEARSAL_KEY:
+        log.warning("%s is not set: these pseudonyms use a public key and protect nothing", PSEUDONYM_KEY_SETTING)
+    return pseudonymize(read_table(spark, folder, "documents"), key.encode()).select(
+        "doc_id",
+        "pseudonymized.text",
+        F.size("pseudonymized.spans").cast("bigint").alias("n_pii"),
+        _listed(F.col("pseudonymized.spans")).alias("spans"),
+    )

@@ -174,8 +174,17 @@ def without_spans(text: Column, spans: Column, marker: str) -> Column:
     return F.when(F.size(spans) > 0, F.aggregate(spans, nothing, cut, finish)).otherwise(text)
 
 
-def redact_secrets(history: DataFrame, marker: str = "[REDACTED]", text: str = "text", **options) -> DataFrame:
-    """Replace all that ``find_secrets`` finds by ``marker``. All rows stay, and other texts, null too, are unchanged."""
+def redact_secrets(
+    history: DataFrame, marker: str = "[REDACTED]", text: str = "text", length: str | None = None, **options
+) -> DataFrame:
+    """Replace all that ``find_secrets`` finds by ``marker``, and correct the column ``length`` where a text changes.
+
+    All rows stay. Those without a secret, null and empty texts among them, are unchanged.
+    """
     spans = free_name("secrets", history)
     found = find_secrets(history, text=text, output=spans, **options)
-    return found.withColumn(text, without_spans(F.col(text), F.col(spans), marker)).drop(spans)
+    redacted = found.withColumn(text, without_spans(F.col(text), F.col(spans), marker))
+    if length in history.columns:
+        measured = F.length(text).cast(history.schema[length].dataType)
+        redacted = redacted.withColumn(length, F.when(F.size(spans) > 0, measured).otherwise(F.col(length)))
+    return redacted.drop(spans)

@@ -22,6 +22,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from tablemend.llm.batches import flat_values, let_workers_import, list_array, text_slices, valid_text
 from tablemend.llm.pretokens import ChunkEncoder
+from tablemend.operators.names import column_named
 
 _OWN_COLUMNS = "shard int, offset bigint, n_tokens bigint, tokens array<int>"
 _OWN_NAMES = ("shard", "offset", "n_tokens", "tokens")
@@ -131,7 +132,7 @@ def write_token_files(
     spark, columns = documents.sparkSession, [key, *metadata]
     let_workers_import(spark)
     encoder = spark.sparkContext.broadcast(_Encoder(Path(tokenizer_path).read_text(encoding="utf-8")))
-    kept = [F.col(column).alias(_stored_name(column, columns)) for column in columns]
+    kept = [column_named(column).alias(_stored_name(column, columns)) for column in columns]
     rows = documents.select(F.col(key).alias("key"), F.struct(*kept).alias("kept"), valid_text(text).alias("text"))
     schema = StructType([*rows.schema["kept"].dataType, *StructType.fromDDL(_OWN_COLUMNS)])
 
@@ -165,6 +166,6 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     shards = spark.read.parquet(f"{folder}/shards")
     index = spark.read.parquet(f"{folder}/index").select("shard", "start")
-    given = [column for column in shards.columns if column not in _OWN_NAMES]
+    given = [column_named(column) for column in shards.columns if column not in _OWN_NAMES]
     start = (F.col("start") + F.col("offset")).alias("start")
     return shards.join(F.broadcast(index), "shard").select(*given, start, "n_tokens", "tokens")
