@@ -15,10 +15,15 @@ ArrayFunction = Callable[[pa.Array], pa.Array]
 SLICE_BYTES = 4 << 20
 SLICE_ELEMENTS = 1 << 18
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-def let_workers_import(spark: SparkSession) -> None:
-    """Put the library's folder on the workers' path, for sessions that run it without having installed it."""
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers find the library even if it is not installed, and keep them small unless told otherwise."""
+    spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, str(SLICE_BYTES * 9 // 10)))
     environment, folder = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
+    # Arrow's own allocator would hold on to the peak of every operator that a reused worker has ever run.
+    environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
     known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if folder not in known:
         environment["PYTHONPATH"] = os.pathsep.join([*known, folder])
@@ -30,7 +35,7 @@ def valid_text(text: Column | str) -> Column:
 
 
 def _sliced_udf(spark: SparkSession, function: ArrayFunction, slices: Callable, returns: str) -> Callable[..., Column]:
-    let_workers_import(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(function)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -64,7 +69,7 @@ def map_groups(
 
     Keys are non-null integers, and the caller bounds the size of a group.
     """
-    let_workers_import(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = []

@@ -1,23 +1,24 @@
 """Byte-level BPE encoding and decoding with a hierarchical-bitmap rank queue.
 
-Both directions are one pass over the rows, without a shuffle.
+Both directions are one pass over the rows, without a shuffle. Decoding needs no Python.
 """
 
 import base64
+import json
 from array import array
 from collections.abc import Iterator, Mapping
 from functools import partial
 from heapq import heappop, heappush
 from pathlib import Path
 
-import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablemend.errors import PlanError
-from tablemend.llm.batches import binary_array, flat_bytes, list_offsets, map_lists, map_texts
+from tablemend.llm.batches import map_texts
 from tablemend.llm.pretokens import SPLIT_PATTERN, ChunkEncoder
+from tablemend.operators.names import free_name
 
 Ranks = Mapping[bytes, int]
 
@@ -130,21 +131,16 @@ def encode_texts(documents: DataFrame, ranks: Ranks, text: str = "text", output:
     return documents.withColumn(output, map_texts(documents.sparkSession, text, encoder, "array<int>"))
 
 
-def _decode(tokens: pa.Array, lists: pa.Array) -> pa.Array:
-    ids, offsets = lists.flatten(), list_offsets(lists)
-    in_range = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
-    pieces = tokens.take(pc.if_else(in_range, ids, None))
-    data, piece_offsets = flat_bytes(pieces)
-    unreadable = lists.is_null().to_numpy(zero_copy_only=False, writable=True)
-    unreadable[offsets.searchsorted(pc.indices_nonzero(pieces.is_null()).to_numpy(), "right") - 1] = True
-    return pc.if_else(unreadable, None, binary_array(data, piece_offsets[offsets])).cast(pa.binary())
-
-
 def decode_ids(documents: DataFrame, ranks: Ranks, ids: str = "ids", output: str = "decoded") -> DataFrame:
     """Add the bytes that each list of ids stands for. They need not be valid UTF-8 if the list was cut.
 
     An empty list gives no bytes. A null list, or one with a null or unknown id, gives null.
     """
-    by_id = {rank: token for token, rank in ranks.items()}
-    tokens = pa.array([by_id.get(rank) for rank in range(max(by_id, default=0) + 1)], pa.large_binary())
-    return documents.withColumn(output, map_lists(documents.sparkSession, ids, partial(_decode, tokens), "binary"))
+    by_id = {rank: base64.b64encode(token).decode() for token, rank in ranks.items()}
+    table = json.dumps([by_id.get(rank) for rank in range(max(by_id, default=0) + 1)])
+    # Spark's strings are plain bytes, so joining tokens as strings is exact even where they split a character.
+    tokens = F.from_json(F.lit(table), "array<binary>").cast("array<string>")
+    pieces = free_name("pieces", documents)
+    joined = F.array_join(pieces, "").cast("binary")
+    looked_up = documents.withColumn(pieces, F.transform(ids, lambda token_id: F.get(tokens, token_id)))
+    return looked_up.withColumn(output, F.when(F.forall(pieces, F.isnotnull), joined)).drop(pieces)

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablemend.llm.batches import let_workers_import, map_texts
+from tablemend.llm.batches import map_texts, prepare_workers
 
 ROUNDS = 10
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
@@ -246,7 +246,7 @@ def restore_originals(
     documents: DataFrame, key: bytes, month_first: bool = False, result: str = "pseudonymized", output: str = "original"
 ) -> DataFrame:
     """Add the text from which ``pseudonymize`` made the struct ``result``, given the same key. Null stays null."""
-    let_workers_import(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     rewriter = _Rewriter(Feistel(key, inverse=True), month_first)
 
     def restore(results: pa.Array) -> pa.Array:

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemend.llm.batches import let_workers_import, valid_text
+from tablemend.llm.batches import prepare_workers, valid_text
 from tablemend.operators.joins import lookup
 from tablemend.operators.names import free_name
 from tablemend.sources.folders import list_names
@@ -113,7 +113,7 @@ def update_ledger(
     leaves a valid ledger, and the next one goes on from there.
     """
     spark, rules = history.sparkSession, list(dict.fromkeys(rules))
-    let_workers_import(spark)
+    prepare_workers(spark)
     current = F.lit([rule.version for rule in rules]).cast("array<string>")
     rows = history.select(_blob(text).alias("blob"), F.xxhash64(*keys).alias("place"), valid_text(text).alias("text"))
     seen = read_ledger(spark, ledger).select("blob", F.array_intersect("versions", current).alias("seen"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer, pre_tokenizers
 
-from tablemend.llm.batches import flat_values, let_workers_import, list_array, text_slices, valid_text
+from tablemend.llm.batches import flat_values, list_array, prepare_workers, text_slices, valid_text
 from tablemend.llm.pretokens import ChunkEncoder
 from tablemend.operators.names import column_named
 
@@ -130,7 +130,7 @@ def write_token_files(
     folder that has one is complete.
     """
     spark, columns = documents.sparkSession, [key, *metadata]
-    let_workers_import(spark)
+    prepare_workers(spark)
     encoder = spark.sparkContext.broadcast(_Encoder(Path(tokenizer_path).read_text(encoding="utf-8")))
     kept = [column_named(column).alias(_stored_name(column, columns)) for column in columns]
     rows = documents.select(F.col(key).alias("key"), F.struct(*kept).alias("kept"), valid_text(text).alias("text"))

@@ -111,4 +111,5 @@ def test_query_digests(spark, medium_tables, expected_ids):
     result = bpe_round_trip(spark, medium_tables)
     expected = [(row["doc_id"], *digests(row["text"])) for row in stored_rows(medium_tables, "documents")]
     assert sorted(map(tuple, result.collect())) == sorted(expected)
-    assert "Exchange" not in final_plan(result)
+    # The plan quotes the vocabulary, which has the bare word as a token.
+    assert "- Exchange " not in final_plan(result)
