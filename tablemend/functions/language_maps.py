@@ -9,14 +9,20 @@ BASE_LANGUAGE = "en_US"
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **WHOLE_JSON_STRINGS}
 
+# A string of a JSON text, all but its opening quote as a group. Accepting a cut-off one keeps the search linear.
+JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+STRING_MARK = "s"
+
 
 def parse_language_map(stored: Column) -> Column:
-    """The string members of a JSON object as a map; an empty map for null and for any other text.
+    """The string members of a JSON object of any size as a map; an empty map for null and for any other text.
 
-    Of a language that is written twice, the last member counts. Spark's parser stops after the first value and
-    would accept anything behind it, so the text is parsed as the first element of a list whose end must be reached.
+    Of a language that is written twice, the last member counts. Spark's parser reads the number 1 and the string "1"
+    alike, so every string is first given a mark. The parser also stops after the first value and would accept anything
+    behind it, so the text is parsed as the first element of a list whose end must be reached.
     """
-    listed = F.from_json(F.concat(F.lit("["), stored, F.lit(",null]")), "array<map<string,variant>>", STRICT_JSON)
+    marked = F.regexp_replace(stored, JSON_STRING, f'"{STRING_MARK}$1')
+    listed = F.from_json(F.concat(F.lit("["), marked, F.lit(",null]")), "array<map<string,string>>", STRICT_JSON)
     # Passing the list through a one-element transform names it, so that the text is parsed only once.
     texts = F.transform(F.array(listed), lambda values: F.when(F.size(values) == 2, _string_members(values[0])))[0]
     return F.coalesce(texts, F.create_map().cast("map<string,string>"))
@@ -25,9 +31,12 @@ def parse_language_map(stored: Column) -> Column:
 def _string_members(members: Column) -> Column:
     def counts(member: Column, place: Column) -> Column:
         later = F.slice(F.map_keys(members), place + 2, F.size(members))
-        return (F.schema_of_variant(member["value"]) == "STRING") & ~F.array_contains(later, member["key"])
+        return member["value"].startswith(STRING_MARK) & ~F.array_contains(later, member["key"])
+
+    def unmarked(member: Column) -> Column:
+        return F.struct(*(F.substr(member[part], F.lit(len(STRING_MARK) + 1)) for part in ("key", "value")))
 
-    return F.map_from_entries(F.filter(F.map_entries(members), counts)).cast("map<string,string>")
+    return F.map_from_entries(F.transform(F.filter(F.map_entries(members), counts), unmarked))
 
 
 def format_language_map(texts: Column) -> Column:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 # The characters that HTML text and attribute values must not contain, with their entities. The ampersand is first.
 HTML_ENTITIES = (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&#x27;"))
 
-# By default, Spark's JSON parser treats a text of more than 20 million characters as malformed.
-WHOLE_JSON_STRINGS = {"maxStringLen": str(2**31 - 1)}
+# By default, Spark's JSON parser treats very long strings and numbers and very deep nesting as malformed.
+WHOLE_JSON_STRINGS = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1))
 
 
 def build_label(*parts: Column | str) -> Column:

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemend.functions.language_maps import BASE_LANGUAGE, parse_language_map, translation_get
+from tablemend.functions.language_maps import BASE_LANGUAGE, translation_get
 from tablemend.functions.predicates import differs, is_live
 from tablemend.sources.schemas import TEMPLATES, TRANSLATIONS
-from tablemend.sources.snapshot import Source, load_snapshot
-from tablemend.translations.fields import BODY, NAME, by_language
+from tablemend.sources.snapshot import Source, reading
+from tablemend.translations.fields import BODY, NAME, by_language, texts_of
 from tablemend.translations.rows import TRANSLATION_KEY, is_finished
 
 # A field of the record that a template prints, such as object.partner_id.name.
@@ -23,9 +23,9 @@ def audit_translation_coverage(
 
     A text is translated, a mere copy of the English one, shown in English for want of a translation, or missing.
     """
-    templates = load_snapshot(spark, source)[TEMPLATES].filter(is_live())
-    fields = templates.unpivot("model", [NAME, BODY], "field", "stored")
-    maps = fields.withColumn("texts", parse_language_map(F.col("stored")))
+    templates = reading(spark, source)[TEMPLATES].filter(is_live())
+    parsed = templates.withColumns({field: texts_of(templates, field) for field in (NAME, BODY)})
+    maps = parsed.unpivot("model", [NAME, BODY], "field", "texts")
     text, base = (translation_get(F.col("texts"), lang) for lang in (F.col("lang"), BASE_LANGUAGE))
     return (
         maps.withColumn("lang", F.explode(F.lit(list(languages))))
@@ -52,8 +52,8 @@ def audit_template_fields(spark: SparkSession, source: Source) -> DataFrame:
     def listed(some: str, without: str) -> Column:
         return F.array_join(F.sort_array(F.array_except(some, without)), ",")
 
-    templates = load_snapshot(spark, source)[TEMPLATES].filter(is_live())
-    bodies = templates.withColumn("texts", parse_language_map(F.col(BODY)))
+    templates = reading(spark, source)[TEMPLATES].filter(is_live())
+    bodies = templates.withColumn("texts", texts_of(templates, BODY))
     bodies = bodies.withColumn("expected", fields(translation_get(F.col("texts"), BASE_LANGUAGE)))
     return (
         by_language(bodies, "texts", expected=F.col("expected"), found=fields(F.col("text")))
@@ -69,7 +69,7 @@ def audit_translation_conflicts(spark: SparkSession, source: Source) -> DataFram
     A language map holds only one of them. Returns the id of the row that folding keeps and of the one edited last;
     ``loses_latest`` tells that their texts differ, so that a translator's last word would be dropped.
     """
-    by_text = load_snapshot(spark, source)[TRANSLATIONS].filter(is_finished()).groupBy(*TRANSLATION_KEY, "value")
+    by_text = reading(spark, source)[TRANSLATIONS].filter(is_finished()).groupBy(*TRANSLATION_KEY, "value")
     variants = by_text.agg(F.min("id").alias("first_id"), F.max(F.struct("write_date", "id")).alias("latest"))
     return (
         variants.groupBy(TRANSLATION_KEY)

@@ -1,9 +1,10 @@
-"""Reading and editing a translated field of a table. Each stored map is parsed once per row."""
+"""Reading and editing a translated field. A stored map is parsed once per row, however many edits follow."""
 
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from tablemend.functions.language_maps import (
     BASE_LANGUAGE,
@@ -14,6 +15,7 @@ from tablemend.functions.language_maps import (
 )
 from tablemend.operators.mutate import update_where
 from tablemend.sources.schemas import TEMPLATE_MODEL
+from tablemend.sources.working_copy import CARRIED
 
 NAME, BODY = "name", "body_html"
 
@@ -23,9 +25,32 @@ def row_name(field: str) -> str:
     return f"{TEMPLATE_MODEL},{field}"
 
 
-def base_text(field: str) -> Column:
+def _is_typed(rows: DataFrame, field: str) -> bool:
+    return isinstance(rows.schema[field].dataType, MapType)
+
+
+def texts_of(rows: DataFrame, field: str) -> Column:
+    """The language map of a field, which is stored as JSON or, after the schema upgrade, as a map.
+
+    The map that an earlier edit left on the rows is used again, as long as the field still has the text of that edit.
+    """
+    if _is_typed(rows, field):
+        return F.coalesce(field, F.create_map())
+    parsed, last_edit = parse_language_map(F.col(field)), F.col(CARRIED + field)
+    if CARRIED + field not in rows.columns:
+        return parsed
+    return F.when(last_edit["stored"].eqNullSafe(F.col(field)), last_edit["texts"]).otherwise(parsed)
+
+
+def base_text(rows: DataFrame, field: str) -> Column:
     """The English text of a field, or null."""
-    return translation_get(parse_language_map(F.col(field)), BASE_LANGUAGE)
+    return translation_get(texts_of(rows, field), BASE_LANGUAGE)
+
+
+def store_texts(rows: DataFrame, field: str, before: Column, after: Column, flag: str) -> DataFrame:
+    """Put the map ``after`` into a field, in the field's own form, where it differs from the map ``before``."""
+    stored = after if _is_typed(rows, field) else format_language_map(after)
+    return update_where(rows, ~same_texts(before, after), {field: stored}, flag)
 
 
 def edit_field(rows: DataFrame, field: str, edit: Callable[[Column], Column], where: Column | None = None) -> DataFrame:
@@ -36,8 +61,9 @@ def edit_field(rows: DataFrame, field: str, edit: Callable[[Column], Column], wh
     """
     before, after = F.col("before"), F.col("after")
     edited = edit(before) if where is None else F.when(where, edit(before)).otherwise(before)
-    both = rows.withColumn("before", parse_language_map(F.col(field))).withColumn("after", edited)
-    return update_where(both, ~same_texts(before, after), {field: format_language_map(after)}, "edited")
+    both = rows.withColumn("before", texts_of(rows, field)).withColumn("after", edited)
+    updated = store_texts(both, field, before, after, "edited")
+    return updated.withColumn(CARRIED + field, F.struct(F.col(field).alias("stored"), after.alias("texts")))
 
 
 def by_language(templates: DataFrame, texts: Column | str, **columns: Column) -> DataFrame:
@@ -49,4 +75,4 @@ def by_language(templates: DataFrame, texts: Column | str, **columns: Column) ->
 
 def stored_texts(templates: DataFrame, field: str) -> DataFrame:
     """(template_id, lang, text) for every language that a field has."""
-    return by_language(templates, parse_language_map(F.col(field)))
+    return by_language(templates, texts_of(templates, field))
