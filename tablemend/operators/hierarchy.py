@@ -1,32 +1,36 @@
 """Walks over parent links of any depth, cycles included.
 
-Both operators use pointer jumping: each pass lets a node point several times as far up as before, so the number of
+The operators use pointer jumping: each pass lets a node point several times as far up as before, so the number of
 passes grows with the logarithm of the depth. A pass keeps one row per node, never all ancestor pairs, and is stored
 before the next one starts. Nodes that are finished drop out.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablemend.functions.money import or_zero
 from tablemend.operators.joins import concat_tables, lookup
+from tablemend.operators.numbering import total_before
 from tablemend.sources.scratch import counting, materialize
 
 # Jumps through the same table share its shuffle, so three of them quadruple the reach for the price of one write.
 JUMPS_PER_PASS = 3
 
 
-def nearest_marked_ancestor(nodes: DataFrame) -> DataFrame:
+def nearest_marked_ancestor(nodes: DataFrame, step: Column | int = 1) -> DataFrame:
     """Walk up from each node (id, parent_id, mark) to the first one whose ``mark`` is set, possibly itself.
 
     Returns (id, ancestor_id, depth, mark). Walks that meet a null or unknown parent, or never end, give no row.
+    ``depth`` adds up the length of each ``step`` from a node to its parent.
     """
     arrived = F.col("mark").isNotNull()
     walks = materialize(
         nodes.filter(arrived | F.col("parent_id").isNotNull()).select(
             "id",
             F.when(arrived, F.col("id")).otherwise(F.col("parent_id")).alias("ancestor_id"),
-            F.when(arrived, 0).otherwise(1).cast("bigint").alias("depth"),
+            F.when(arrived, 0).otherwise(step).cast("bigint").alias("depth"),
             "mark",
         )
     )
@@ -70,6 +74,23 @@ def subtree_sizes(nodes: DataFrame) -> DataFrame:
     return sizes.select("id", F.coalesce("cycle_size", or_zero("below") + 1).alias("size"))
 
 
+def preorder_positions(nodes: DataFrame, sibling_order: Sequence[Column | str]) -> DataFrame:
+    """(id, root_id, position) of the nodes (id, parent_id) that lie under a root: their places, from 1, depth first.
+
+    A node comes one place after its parent, plus the sizes of its earlier siblings' subtrees. These distances are
+    added up on the way to the root, so no path is ever stored and no tree has to fit into one task.
+    """
+    is_root = F.col("parent_id").isNull()
+    roots = nodes.filter(is_root).select("id", "parent_id", F.lit(True).alias("mark"))
+    children = nodes.filter(~is_root)
+    rooted = nearest_marked_ancestor(roots.unionByName(children, allowMissingColumns=True))
+    children = materialize(children.join(rooted, "id", "semi"))
+    sized = materialize(children.join(subtree_sizes(children), "id"))
+    placed = total_before(sized, "parent_id", sibling_order, "size", "earlier")
+    walks = nearest_marked_ancestor(roots.unionByName(placed, allowMissingColumns=True), F.col("earlier") + 1)
+    return walks.select("id", F.col("ancestor_id").alias("root_id"), (F.col("depth") + 1).alias("position"))
+
+
 def _double_reach(senders: DataFrame) -> DataFrame:
     """One pass. ``lowest`` is the lowest id passed on the way up, which comes to name the cycle of a node on one."""
     received = senders.groupBy(F.col("up").alias("id")).agg(F.try_sum("size").alias("received"))

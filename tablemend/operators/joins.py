@@ -14,6 +14,10 @@ from tablemend.operators.skew import detached, join_splitting_hot_keys
 # One shared column name, several, or a mapping from columns of the left table to those of the right one.
 Keys = str | Sequence[str] | Mapping[str, str]
 
+# The bit array of ``flag_possible_matches`` has so many words, which bounds its broadcast. With 64 million bits it lets
+# one row in 65 through for a million keys.
+FILTER_WORDS = 1 << 20
+
 
 def key_pairs(on: Keys) -> dict[str, str]:
     """Any form of join keys as a mapping from left to right column."""
@@ -22,11 +26,19 @@ def key_pairs(on: Keys) -> dict[str, str]:
     return dict(on) if isinstance(on, Mapping) else {key: key for key in on}
 
 
-def lookup(rows: DataFrame, other: DataFrame, on: Keys, how: str = "left", where: Column | None = None) -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    other: DataFrame,
+    on: Keys,
+    how: str = "left",
+    where: Column | None = None,
+    one_to_one: bool = False,
+) -> DataFrame:
     """Give ``rows`` the columns of ``other``, which has one row per key. Null keys match nothing.
 
     A hot key in ``rows`` is split over many tasks, as described in ``operators.skew``. Nothing is broadcast by force;
-    Spark does so when it finds ``other`` small enough.
+    Spark does so when it finds ``other`` small enough. With ``one_to_one`` the key is unique in ``rows`` too, so no
+    key is hot, and a side that has just been grouped by it is not shuffled again.
 
     In a left join, ``where`` names the rows that need the lookup. The rest get nulls without being shuffled.
     """
@@ -34,16 +46,19 @@ def lookup(rows: DataFrame, other: DataFrame, on: Keys, how: str = "left", where
         if how != "left":
             raise ValueError("only a left join can let rows pass")
         passing = rows.filter(~is_true(where))
-        return lookup(rows.filter(where), other, on).unionByName(passing, allowMissingColumns=True)
+        joined = lookup(rows.filter(where), other, on, one_to_one=one_to_one)
+        added = joined.schema.fields[len(rows.columns) :]
+        return joined.union(passing.select("*", *(F.lit(None).cast(column.dataType) for column in added)))
     pairs = key_pairs(on)
     copies = [free_name(f"key_{place}", rows, other) for place in range(len(pairs))]
 
     def with_copies(table: DataFrame, keys: Iterable[str]) -> DataFrame:
-        return table.withColumns({copy: detached(key) for copy, key in zip(copies, keys)})
+        return table.withColumns({copy: F.col(key) if one_to_one else detached(key) for copy, key in zip(copies, keys)})
 
     left = with_copies(rows.filter(all_set(pairs)) if how in ("inner", "semi") else rows, pairs)
     right = with_copies(other.filter(all_set(pairs.values())), pairs.values()).drop(*pairs.values())
-    return join_splitting_hot_keys(left, right, copies, how).drop(*copies)
+    joined = left.join(right, copies, how) if one_to_one else join_splitting_hot_keys(left, right, copies, how)
+    return joined.drop(*copies)
 
 
 def _distinct_keys(other: DataFrame, on: Keys, unique: bool) -> DataFrame:
@@ -72,6 +87,26 @@ def flag_matching(
     return lookup(rows, keys, on, where=where).withColumn(flag, is_true(flag))
 
 
+def flag_possible_matches(rows: DataFrame, other: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add a flag that is true for all rows whose key occurs in ``other``, and for few others, without a shuffle.
+
+    Heavy rows can then be kept out of the exact join. The keys are hashed into a bit array of fixed size.
+    """
+    word, bits = free_name("word", rows), free_name("bits", rows)
+    place = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(FILTER_WORDS)).alias(word)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.xxhash64(key).bitwiseAND(63).cast("int"))
+    words = other.groupBy(place).agg(F.bit_or(bit).alias(bits))
+    joined = rows.select("*", place).join(F.broadcast(words), word, "left")
+    return joined.withColumn(flag, is_true(F.col(bits).bitwiseAND(bit) != 0)).drop(word, bits)
+
+
+def sparse_lookup(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """A left ``lookup`` for heavy rows of which few match. They are read twice, but only possible matches shuffled."""
+    possible = free_name("possible", rows, other)
+    flagged = flag_possible_matches(rows, other, key, possible)
+    return lookup(flagged, other, key, where=F.col(possible)).drop(possible)
+
+
 def _one_per_key(rows: DataFrame, key: Keys, order: Sequence[str], choose) -> DataFrame:
     keys = list(key_pairs(key))
     others = [column for column in rows.columns if column not in keys]

@@ -1,6 +1,7 @@
 """UPDATE, DELETE and MERGE as functions that return the whole new table.
 
-A ``flag`` argument names an extra true-or-false column that marks the affected rows.
+A ``flag`` argument names an extra true-or-false column that marks the affected rows. It replaces a column of
+that name, so take it from ``free_name`` for a table whose columns are not known.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tablemend.functions.predicates import all_set, is_true
 from tablemend.operators.joins import Keys, drop_matching, flag_matching, key_pairs, lookup
+from tablemend.operators.names import free_name
 
 
 def update_where(rows: DataFrame, condition: Column, values: Mapping[str, Any], flag: str = "updated") -> DataFrame:
@@ -34,7 +36,8 @@ def update_from(
     ``source`` has one row per key. Its other columns are added to the result.
     """
     keys = list(key_pairs(on).values())
-    shared = {column: f"_new_{column}" for column in source.columns if column in rows.columns and column not in keys}
+    overwritten = [column for column in source.columns if column in rows.columns and column not in keys]
+    shared = {column: free_name(f"new_{column}", rows, source) for column in overwritten}
     joined = lookup(rows, source.withColumnsRenamed(shared).withColumn(flag, F.lit(True)), on, where=where)
     values = {column: F.col(new) for column, new in shared.items()}
     return update_where(joined, F.col(flag), values, flag).drop(*shared.values())
@@ -46,23 +49,26 @@ def backfill_nulls(rows: DataFrame, column: str, source: DataFrame, on: Keys, fl
     return update_from(rows, source.filter(F.col(column).isNotNull()), on, flag, where=needy)
 
 
-def with_patches(rows: DataFrame, patches: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
-    """Add ``patch``, a map from field to new value, out of one row (``key``, field, value) per record and field."""
+def with_patches(
+    rows: DataFrame, patches: DataFrame, key: str, fields: Sequence[str], name: str = "patch"
+) -> DataFrame:
+    """Add ``name``, a map from field to new value, out of one row (``key``, field, value) per record and field."""
     entries = F.collect_list(F.struct("field", "value"))
-    per_record = patches.filter(F.col("field").isin(*fields)).groupBy(key).agg(entries.alias("patch"))
-    return lookup(rows, per_record, key).withColumn("patch", F.map_from_entries(F.coalesce("patch", F.array())))
+    per_record = patches.filter(F.col("field").isin(*fields)).groupBy(key).agg(entries.alias(name))
+    return lookup(rows, per_record, key).withColumn(name, F.map_from_entries(F.coalesce(name, F.array())))
 
 
 def patch_by_key(rows: DataFrame, patches: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
     """Give each record its own partial patch. A null value clears the field, and fields without a patch stay."""
-    patch = F.col("patch")
+    name = free_name("patch", rows)
+    patch = F.col(name)
 
     def patched(field: str) -> Column:
         value = patch[field].cast(rows.schema[field].dataType)
         return F.when(F.map_contains_key(patch, field), value).otherwise(F.col(field))
 
     values = {field: patched(field) for field in fields}
-    return with_patches(rows, patches, key, fields).withColumns(values).drop("patch")
+    return with_patches(rows, patches, key, fields, name).withColumns(values).drop(name)
 
 
 def set_active(rows: DataFrame, ids: DataFrame, active: bool, flag: str = "listed") -> DataFrame:

@@ -2,11 +2,12 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
-def free_name(stem: str, *tables: DataFrame) -> str:
+def free_name(stem: str, *tables: DataFrame | StructType) -> str:
     """A column name made from ``stem`` that none of the tables uses, in any letter case."""
-    taken = {column.lower() for table in tables for column in table.columns}
+    taken = {column.lower() for table in tables for column in getattr(table, "schema", table).names}
     name = f"_{stem}"
     while name.lower() in taken:
         name = f"_{name}"

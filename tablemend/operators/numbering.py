@@ -4,7 +4,7 @@ import json
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablemend.operators.joins import lookup
@@ -13,6 +13,8 @@ from tablemend.sources.scratch import materialize
 # monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
 PLACE_MASK = (1 << 33) - 1
 
+RUN_LENGTH = 1 << 18
+
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], column: str, start: int = 1) -> DataFrame:
     """Number all rows consecutively in a total order.
@@ -39,6 +41,19 @@ def number_within(rows: DataFrame, group: Sequence[str], order: Sequence[Column
     return joined.withColumn(column, F.col(column) - F.col("_first") + 1).drop("_group", "_first")
 
 
+def total_before(rows: DataFrame, group: str, order: Sequence[Column | str], value: str, column: str) -> DataFrame:
+    """Add the sum of ``value`` over the earlier rows of the same non-null group.
+
+    A group is summed in runs of bounded length, and only the totals of its runs meet in one task.
+    """
+    numbered = number_rows(rows, [group, *order], "_rank").withColumn("_run", F.floor(F.col("_rank") / RUN_LENGTH))
+    runs = numbered.groupBy(group, "_run").agg(F.sum(value).alias("_sum"))
+    before_run = F.sum("_sum").over(Window.partitionBy(group).orderBy("_run")) - F.col("_sum")
+    within_run = F.sum(value).over(Window.partitionBy(group, "_run").orderBy("_rank")) - F.col(value)
+    joined = numbered.join(runs.withColumn("_sum", before_run), [group, "_run"])
+    return joined.withColumn(column, F.col("_sum") + within_run).drop("_rank", "_run", "_sum")
+
+
 def with_successor(rows: DataFrame, order: Sequence[str], column: str) -> DataFrame:
     """Add the ``order`` columns of the following row as a struct, like ``lead`` over the whole table."""
     numbered = number_rows(rows, order, "_position")

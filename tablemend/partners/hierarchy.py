@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablemend.operators.hierarchy import nearest_marked_ancestor, subtree_sizes
 from tablemend.operators.joins import flag_matching
 from tablemend.sources.schemas import PARTNERS
-from tablemend.sources.snapshot import Source, load_snapshot
+from tablemend.sources.snapshot import Source, reading
 
 
 def partner_hierarchy_roots(spark: SparkSession, source: Source) -> DataFrame:
@@ -14,7 +14,7 @@ def partner_hierarchy_roots(spark: SparkSession, source: Source) -> DataFrame:
 
     ``status`` is ok, orphan if the top parent names a partner that does not exist, or cycle if there is no top.
     """
-    partners = load_snapshot(spark, source)[PARTNERS].select("id", "parent_id")
+    partners = reading(spark, source)[PARTNERS].select("id", "parent_id")
     linked = flag_matching(partners, partners, {"parent_id": "id"}, "has_parent", unique=True)
     status = F.when(F.col("parent_id").isNull(), "ok").when(~F.col("has_parent"), "orphan")
     roots = nearest_marked_ancestor(linked.withColumn("mark", status))
@@ -28,7 +28,7 @@ def partner_hierarchy_roots(spark: SparkSession, source: Source) -> DataFrame:
 
 def access_rule_impact(spark: SparkSession, source: Source) -> DataFrame:
     """Count what each firm stops seeing when its access rule narrows from its whole tree to its direct children."""
-    partners = load_snapshot(spark, source)[PARTNERS]
+    partners = reading(spark, source)[PARTNERS]
     descendants = subtree_sizes(partners.select("id", "parent_id")).toDF("partner_id", "visible_before")
     children = partners.groupBy("parent_id").count().toDF("partner_id", "visible_after")
     return (

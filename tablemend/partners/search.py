@@ -7,12 +7,12 @@ from tablemend.functions.predicates import is_archived, is_live, is_true
 from tablemend.ledger.terms import is_grouped_line
 from tablemend.operators.joins import concat_labelled, keep_matching
 from tablemend.sources.schemas import ENTRIES, LINES, PARTNERS
-from tablemend.sources.snapshot import Source, load_snapshot
+from tablemend.sources.snapshot import Source, reading
 
 
 def search_partners(spark: SparkSession, source: Source) -> DataFrame:
     """List the archived partners, the live ones without a user, and those with an entry that holds a grouped line."""
-    db = load_snapshot(spark, source)
+    db = reading(spark, source)
     partners = db[PARTNERS]
     has_user = is_true(F.exists("users", lambda user: user.isNotNull()))
     grouped_entries = keep_matching(db[ENTRIES], db[LINES].filter(is_grouped_line()), {"id": "move_id"})

@@ -26,7 +26,7 @@ def diff_snapshots(
 ) -> DataFrame:
     """Compare a table by id with its version in the folder ``earlier``, counting rows by the columns that differ."""
     with editing(spark, source, target) as db:
-        return report_differences(db, f"{table}_differences", load_snapshot(spark, earlier)[table], db[table])
+        return report_differences(db, f"{table}_differences", load_snapshot(spark, earlier)[table], db.stored(table))
 
 
 def summarize_changes(before: Snapshot, after: Snapshot, tables: Sequence[str]) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemend.operators.mutate import patch_by_key, update_where
+from tablemend.operators.names import free_name
 from tablemend.registry.external_ids import find_external_ids
 from tablemend.sources.schemas import REGISTRY, table_of
 from tablemend.sources.snapshot import Source
@@ -30,17 +31,19 @@ def update_rows(
     """Set columns on the matching rows of any table, reading only their old values. Returns the updated rows."""
     with editing(spark, source, target) as db:
         assignments = {column: F.expr(value) for column, value in values.items()}
-        rows = update_where(db[table], F.expr(where), assignments, "_updated")
-        db.update(table, rows, updated=F.col("_updated"))
-    return rows.filter("_updated").drop("_updated")
+        updated = free_name("updated", db.schema(table))
+        rows = update_where(db.stored(table), F.expr(where), assignments, updated)
+        db.update(table, rows, updated=F.col(updated))
+    return rows.filter(updated).drop(updated)
 
 
 def delete_rows(spark: SparkSession, source: Source, target: str | None = None, *, table: str, where: str) -> DataFrame:
     """Delete the matching rows of any table; rows where the condition is unknown stay. Returns the deleted rows."""
     with editing(spark, source, target) as db:
-        rows = db[table].withColumn("_deleted", F.expr(where))
-        db.update(table, rows, deleted=F.col("_deleted"))
-    return rows.filter("_deleted").drop("_deleted")
+        deleted = free_name("deleted", db.schema(table))
+        rows = db.stored(table).withColumn(deleted, F.expr(where))
+        db.update(table, rows, deleted=F.col(deleted))
+    return rows.filter(deleted).drop(deleted)
 
 
 def patch_named_records(
@@ -64,7 +67,7 @@ def patch_named_records(
         values = {(ids[name], field): value for name in ids for field, value in patches[name].items()}
         rows = [(*key, value) for key, value in values.items()]
         fields = sorted({field for _, field in values})
-        patched = patch_by_key(db[table], spark.createDataFrame(rows, PATCH_COLUMNS), "id", fields)
+        patched = patch_by_key(db.stored(table), spark.createDataFrame(rows, PATCH_COLUMNS), "id", fields)
         named = F.col("id").isin(list(ids.values()))
         db.update(table, patched, patched=named)
-    return db[table].filter(named)
+    return db.stored(table).filter(named)

@@ -8,7 +8,8 @@ from pyspark.sql.types import StringType, StructField
 
 from tablemend.functions.money import or_zero
 from tablemend.operators.joins import concat_labelled, literal_rows
-from tablemend.sources.schemas import DATABASE_TABLES
+from tablemend.operators.names import column_named
+from tablemend.sources.schemas import CORE_TABLES
 from tablemend.sources.snapshot import Source, load_snapshot
 
 
@@ -39,18 +40,19 @@ def column_profile(rows: DataFrame) -> DataFrame:
     """(column_name, row_count, null_count, text_length) of every column, from one pass over the rows."""
 
     def figures(column: StructField) -> Column:
-        length = or_zero(F.sum(F.length(column.name))) if column.dataType == StringType() else F.lit(None)
+        value = column_named(column.name)
+        length = or_zero(F.sum(F.length(value))) if column.dataType == StringType() else F.lit(None)
         return F.struct(
             F.lit(column.name).alias("column_name"),
             F.count("*").alias("row_count"),
-            (F.count("*") - F.count(column.name)).alias("null_count"),
+            (F.count("*") - F.count(value)).alias("null_count"),
             length.cast("bigint").alias("text_length"),
         )
 
     return rows.agg(F.array(*map(figures, rows.schema)).alias("columns")).select(F.inline("columns"))
 
 
-def profile_columns(spark: SparkSession, source: Source, tables: Sequence[str] = DATABASE_TABLES) -> DataFrame:
+def profile_columns(spark: SparkSession, source: Source, tables: Sequence[str] = CORE_TABLES) -> DataFrame:
     """Count the nulls of every column of the tables, and the characters of their text columns."""
     db = load_snapshot(spark, source)
-    return concat_labelled("table_name", {table: column_profile(db[table]) for table in tables})
+    return concat_labelled("table_name", {table: column_profile(db.stored(table)) for table in tables})

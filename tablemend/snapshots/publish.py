@@ -16,7 +16,8 @@ from tablemend.sources.working_copy import WorkingCopy, write_snapshot
 
 def copy_tables(db: Snapshot, folder: str, tables: Sequence[str] | None = None, **properties) -> Snapshot:
     """Write a self-contained copy of all or some tables, whose manifest lists them with their row counts."""
-    return write_snapshot(db.spark, {table: db[table] for table in tables or db.table_names}, folder, **properties)
+    copied = {table: db.stored(table) for table in tables or db.table_names}
+    return write_snapshot(db.spark, copied, folder, **properties)
 
 
 def verify_export(export: Snapshot) -> None:

@@ -1,6 +1,6 @@
 """Dumping a database as text, and loading such a dump into a fresh, typed working copy."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,24 +8,30 @@ from pyspark.sql import functions as F
 from tablemend.errors import SnapshotError
 from tablemend.operators.checks import require_no_rows
 from tablemend.operators.joins import concat_labelled, concat_tables
+from tablemend.operators.names import column_named
 from tablemend.snapshots.profile import profile_columns
 from tablemend.sources import folders
-from tablemend.sources.schemas import DATABASE_TABLES, REDELIVERED_TABLES, declared_schema
+from tablemend.sources.schemas import CORE_TABLES, OPTIONAL_TABLES, REDELIVERED_TABLES, declared_schema
 from tablemend.sources.scratch import scratch_folder
 from tablemend.sources.snapshot import Snapshot, Source, load_snapshot
-from tablemend.sources.text_dump import UNREADABLE, dump_name, read_text_dump, write_text_dump
+from tablemend.sources.text_dump import dump_name, read_text_dump, write_text_dump
 from tablemend.sources.working_copy import WorkingCopy
 
 UNREADABLE_RECORDS = "unreadable_records"
 
 
+def _database_tables(is_present: Callable[[str], bool]) -> list[str]:
+    return [*CORE_TABLES, *filter(is_present, OPTIONAL_TABLES)]
+
+
 def dump_snapshot(
-    spark: SparkSession, source: Source, target: str, tables: Sequence[str] = DATABASE_TABLES, compression: str = "gzip"
+    spark: SparkSession, source: Source, target: str, tables: Sequence[str] | None = None, compression: str = "gzip"
 ) -> DataFrame:
     """Dump the tables as text to a new folder. Returns the column profile that a restore of the dump must show."""
     db = load_snapshot(spark, source)
     folders.require_apart(spark, db.folder, target)
-    write_text_dump({table: db[table] for table in tables}, target, compression)
+    tables = tables or _database_tables(lambda table: table in db)
+    write_text_dump({table: db.stored(table) for table in tables}, target, compression)
     return profile_columns(spark, db, tables)
 
 
@@ -40,13 +46,14 @@ def key_violations(db: Snapshot, tables: Sequence[str]) -> DataFrame:
 
 
 def restore_snapshot(
-    spark: SparkSession, source: str, target: str | None = None, tables: Sequence[str] = DATABASE_TABLES
+    spark: SparkSession, source: str, target: str | None = None, tables: Sequence[str] | None = None
 ) -> DataFrame:
     """Load a text dump in place of whatever the target held. Returns a profile of the restored columns.
 
     Unreadable records are quarantined. A missing table, or a null or repeated id, leaves the target as it was.
     """
     present = folders.list_names(spark, source)
+    tables = tables or _database_tables(lambda table: dump_name(table) in present)
     missing = [table for table in tables if dump_name(table) not in present]
     if missing:
         raise SnapshotError(f"the dump in {source} lacks the tables {', '.join(missing)}")
@@ -56,12 +63,12 @@ def restore_snapshot(
     with WorkingCopy(spark, target) as db:
         records = {table: read_text_dump(spark, source, table) for table in tables}
         for table, rows in records.items():
-            db.write(table, rows, declared_schema(table).names, deleted=F.col(UNREADABLE).isNotNull())
+            db.write(table, rows, list(map(column_named, rows.columns[:-1])), deleted=rows[-1].isNotNull())
         damaged = sorted(write["name"] for write in db.finish_writes() if write["deleted"])
         if damaged:
             # A filter would be pushed below the parser and make it run several times per line.
-            raw_text = F.explode(F.array_compact(F.array(UNREADABLE))).alias("raw_text")
-            texts = {table: records[table].select(raw_text) for table in damaged}
+            raw_texts = {table: F.explode(F.array_compact(F.array(records[table][-1]))) for table in damaged}
+            texts = {table: records[table].select(text.alias("raw_text")) for table, text in raw_texts.items()}
             db.warn(UNREADABLE_RECORDS, concat_labelled("table_name", texts), "unreadable records")
         require_no_rows(key_violations(db, tables), "ids are null or come twice")
     return profile_columns(spark, db, tables)

@@ -15,10 +15,19 @@ TEMPLATES = "mail_template"
 TRANSLATIONS = "ir_translation"
 REGISTRY = "ir_model_data"
 FILTERS = "ir_filters"
+FIELDS = "ir_model_fields"
+VIEWS = "ir_ui_view"
+ACCESS_RULES = "ir_rule"
+ASSET_PROFILES = "account_asset_profile"
 FILES = "file_store"
 
-# The name under which the registry and the translation rows refer to templates.
+# Tables that jobs or the schema upgrade make out of columns of the ones above.
+ASSETS = "account_asset"
+MEMBERSHIPS = "mail_channel_member"
+
+# The names under which the registry and the translation rows refer to templates and views.
 TEMPLATE_MODEL = "mail.template"
+VIEW_MODEL = "ir.ui.view"
 
 COLUMNS = {
     LINES: """
@@ -53,12 +62,22 @@ COLUMNS = {
         id bigint, name string, res_id bigint, lang string, value string, state string, write_date timestamp_ntz""",
     REGISTRY: "id bigint, module string, name string, model string, res_id bigint",
     FILTERS: "id bigint, name string, model_id string, domain string, action_id bigint, active boolean",
+    FIELDS: """
+        id bigint, model string, name string, type string, relation string, selection array<string>, store boolean,
+        translate boolean""",
+    VIEWS: "id bigint, name string, model string, inherit_id bigint, priority int, active boolean",
+    ACCESS_RULES: "id bigint, name string, model string, domain string, active boolean",
+    ASSET_PROFILES: "id bigint, name string, journal_id bigint, active boolean",
     FILES: "path string, content binary, modified timestamp_ntz",
 }
 
 ALL_TABLES = tuple(COLUMNS)
 DATABASE_TABLES = tuple(name for name in COLUMNS if name != FILES)
 
+# A dump may leave these out. The migration carries them along if it finds them.
+OPTIONAL_TABLES = (FIELDS, VIEWS, ACCESS_RULES, ASSET_PROFILES)
+CORE_TABLES = tuple(name for name in DATABASE_TABLES if name not in OPTIONAL_TABLES)
+
 # Tables in which a row may be delivered more than once, so that ``id`` identifies it without being unique.
 REDELIVERED_TABLES = (MESSAGES,)
 

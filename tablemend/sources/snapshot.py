@@ -11,10 +11,12 @@ from dataclasses import dataclass
 from functools import lru_cache
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablemend.errors import SnapshotError
+from tablemend.operators.names import column_named, free_name
 from tablemend.sources import folders
 from tablemend.sources.schemas import COLUMNS, declared_schema
 
@@ -23,11 +25,15 @@ MAINTENANCE = "maintenance"
 
 @dataclass(frozen=True)
 class Dataset:
-    """Where a table or report is stored. Schema and row count are unknown for the tables of a plain dump."""
+    """Where a table or report is stored. Schema and row count are unknown for the tables of a plain dump.
+
+    A table that is divided into ``buckets`` has one path for each of them that holds rows.
+    """
 
     paths: tuple[str, ...]
     schema: StructType | None = None
     rows: int | None = None
+    buckets: int | None = None
 
 
 class Snapshot:
@@ -62,6 +68,10 @@ class Snapshot:
         return table in self._tables
 
     def __getitem__(self, table: str) -> DataFrame:
+        return self.stored(table)
+
+    def stored(self, table: str) -> DataFrame:
+        """A table with all its columns under their own names."""
         return self._read(self.dataset(table).paths, self.schema(table))
 
     def report(self, name: str) -> DataFrame:
@@ -115,6 +125,31 @@ class Snapshot:
         return self._opened[paths]
 
 
+class JobView(Snapshot):
+    """A snapshot as jobs see it: the columns beyond a table's declared ones are packed into one struct.
+
+    Whatever they are called, they then cannot collide with a job's working columns or with those of a joined table.
+    """
+
+    def __getitem__(self, table: str) -> DataFrame:
+        rows, (packed, further) = self.stored(table), self._packing(table)
+        if not further:
+            return rows
+        return rows.withColumn(packed, F.struct(*map(column_named, further))).drop(*further)
+
+    def own_columns(self, table: str, rows: DataFrame) -> list[Column]:
+        """The columns that give rows made from a table its stored shape again."""
+        packed, further = self._packing(table)
+        hidden = further if packed in rows.columns else []
+        names = self.schema(table).names
+        return [F.col(packed)[name].alias(name) if name in hidden else column_named(name) for name in names]
+
+    def _packing(self, table: str) -> tuple[str, list[str]]:
+        schema = self.schema(table)
+        declared = declared_schema(table).names if table in COLUMNS else schema.names
+        return free_name("further", schema), [name for name in schema.names if name not in declared]
+
+
 Source = str | Snapshot
 
 
@@ -139,6 +174,14 @@ def load_snapshot(spark: SparkSession, source: Source) -> Snapshot:
     return current
 
 
+def reading(spark: SparkSession, source: Source) -> JobView:
+    """Open ``source`` for a job that changes nothing."""
+    db = load_snapshot(spark, source)
+    if isinstance(db, JobView):
+        return db
+    return JobView(spark, db.folder, db._tables, db._reports, db.properties, db.version)
+
+
 def latest_version(spark: SparkSession, folder: str) -> Snapshot | None:
     """The last version that was committed to a folder, if there is one."""
     return next(versions(spark, folder), None)
@@ -180,6 +223,7 @@ def _dataset_to_json(folder: str, stored: Dataset) -> dict[str, Any]:
     """Paths inside the folder are kept relative, so that the folder can be moved as a whole."""
     return {
         "rows": stored.rows,
+        "buckets": stored.buckets,
         "paths": [path.replace(f"{folder}/", "./", 1) for path in stored.paths],
         "schema": stored.schema.json() if stored.schema is not None else None,
     }
@@ -188,4 +232,4 @@ def _dataset_to_json(folder: str, stored: Dataset) -> dict[str, Any]:
 def _dataset_from_json(folder: str, entry: Mapping[str, Any]) -> Dataset:
     paths = tuple(folder + path[1:] if path.startswith("./") else path for path in entry["paths"])
     schema = StructType.fromJson(json.loads(entry["schema"])) if entry["schema"] else None
-    return Dataset(paths, schema, entry["rows"])
+    return Dataset(paths, schema, entry["rows"], entry.get("buckets"))

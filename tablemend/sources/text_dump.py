@@ -1,5 +1,6 @@
 """Text dumps: one folder of JSON lines per table. The format keeps null, empty text and empty list apart."""
 
+import json
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -10,10 +11,12 @@ from pyspark.sql.types import StructType
 
 from tablemend.functions.predicates import is_true
 from tablemend.functions.text import WHOLE_JSON_STRINGS
+from tablemend.operators.names import free_name
+from tablemend.sources import folders
 from tablemend.sources.schemas import declared_schema
 from tablemend.sources.working_copy import CONCURRENT_WRITES
 
-UNREADABLE = "_unreadable"
+COLUMN_LIST = "_columns.json"
 
 # Spark's default would cut timestamps to milliseconds.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -34,15 +37,26 @@ def write_text_dump(tables: Mapping[str, DataFrame], folder: str, compression: s
             writes.append(pool.submit(with_job_group, f"{folder}/{dump_name(table)}"))
         for write in writes:
             write.result()
+    for table, rows in tables.items():
+        folders.create_text(rows.sparkSession, f"{folder}/{dump_name(table)}/{COLUMN_LIST}", rows.schema.json())
+
+
+def dumped_schema(spark: SparkSession, folder: str, table: str) -> StructType:
+    """The declared columns of a table, and any further ones that its dump declares. Nothing is inferred."""
+    declared, location = declared_schema(table), f"{folder}/{dump_name(table)}"
+    if COLUMN_LIST not in folders.list_names(spark, location):
+        return declared
+    listed = StructType.fromJson(json.loads(folders.read_text(spark, f"{location}/{COLUMN_LIST}")))
+    return StructType([*declared, *(column for column in listed if column.name not in declared.names)])
 
 
 def read_text_dump(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read one table with its declared schema. A record that does not fit has its raw text in ``_unreadable``.
+    """Read one table with its ``dumped_schema``. A record that does not fit has its raw text in a last column.
 
     Spark's JSON reader silently drops undeclared columns and whatever follows the first record of a line. A restore
     must lose nothing, so each line is wrapped in an object whose end has to be reached, and its keys are checked.
     """
-    columns = declared_schema(table)
+    columns = dumped_schema(spark, folder, table)
     wrapper = StructType().add("record", columns).add("complete", "boolean").add("_corrupt_record", "string")
     line, parsed = F.col("value"), F.col("parsed")
     wrapped = F.concat(F.lit('{"record":'), line, F.lit(',"complete":true}'))
@@ -53,5 +67,5 @@ def read_text_dump(spark: SparkSession, folder: str, table: str) -> DataFrame:
         spark.read.text(f"{folder}/{dump_name(table)}")
         .filter(line != "")
         .withColumn("parsed", F.from_json(wrapped, wrapper, options))
-        .select("parsed.record.*", F.when(~is_true(readable), line).alias(UNREADABLE))
+        .select("parsed.record.*", F.when(~is_true(readable), line).alias(free_name("unreadable", columns)))
     )

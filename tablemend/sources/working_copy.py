@@ -3,19 +3,30 @@
 import logging
 import re
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import dataclass, field
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablemend.operators.checks import require_no_rows
 from tablemend.operators.joins import literal_rows
 from tablemend.operators.mutate import delete_where
 from tablemend.sources import folders
 from tablemend.sources.scratch import counting, scratch_folder
-from tablemend.sources.snapshot import Dataset, Snapshot, Source, load_snapshot, version_numbers, write_manifest
+from tablemend.sources.snapshot import (
+    Dataset,
+    JobView,
+    Snapshot,
+    Source,
+    load_snapshot,
+    version_numbers,
+    write_manifest,
+)
 
 log = logging.getLogger(__name__)
 
@@ -24,19 +35,36 @@ CONCURRENT_WRITES = 8
 REPORTS = "reports"
 # The name of one write's folder: the version that it was made for, and a random part.
 DATA_FOLDER = re.compile(r"v\d+-[0-9a-f]{12}")
+BUCKET = "bucket"
 
+# Working columns with this prefix stay on the rows of a held table, for the jobs that follow.
+CARRIED = "_carried_"
 
-class WorkingCopy(Snapshot):
+
+@dataclass
+class _HeldUpdates:
+    """A table with unwritten updates. Their kinds of change are flags on its rows, or have been counted already."""
+
+    rows: DataFrame
+    schema: StructType
+    flags: dict[str, str] = field(default_factory=dict)
+    counts: dict[str, int] = field(default_factory=dict)
+
+
+class WorkingCopy(JobView):
     """The next version of a folder. Use it in a ``with`` block, which commits unless an error is raised.
 
     Tables that are not written stay where they are and are only referred to. Writes are submitted to Spark side by
-    side, so that a small report does not keep the cluster idle; reading a table waits for its write.
+    side, so that a small report does not keep the cluster idle; reading a table waits for its write. Updates of the
+    tables in ``held`` are only planned, and are written together with the first update that is not held.
     """
 
     def __init__(self, spark: SparkSession, folder: str, base: Snapshot | None = None):
         folder = folders.qualified(spark, folder)
         super().__init__(spark, folder, version=next(version_numbers(spark, folder), 0))
         self.job: str | None = None
+        self.held: Collection[str] = ()
+        self._unwritten: dict[str, _HeldUpdates] = {}
         self._writes: list[Future] = []
         self._journal: list[dict] = []
         self._pool = ThreadPoolExecutor(CONCURRENT_WRITES, thread_name_prefix="tablemend-write")
@@ -53,22 +81,45 @@ class WorkingCopy(Snapshot):
         finally:
             self._pool.shutdown(cancel_futures=True)
 
+    def __getitem__(self, table: str) -> DataFrame:
+        return self._unwritten[table].rows if table in self._unwritten else super().__getitem__(table)
+
+    def schema(self, table: str) -> StructType:
+        return self._unwritten[table].schema if table in self._unwritten else super().schema(table)
+
+    def dataset(self, table: str) -> Dataset:
+        if table in self._unwritten:
+            self._write_update(table, self[table], {})
+        return super().dataset(table)
+
     def adopt(self, other: Snapshot, tables: Iterable[str] = (), reports: Iterable[str] = ()) -> None:
         """Take over tables and reports of another snapshot without copying them."""
         self._tables.update({name: other.dataset(name) for name in tables})
         self._reports.update({name: other.report_dataset(name) for name in reports})
 
-    def write(self, table: str, rows: DataFrame, columns: Sequence[str] = ("*",), **changes: Column) -> None:
+    def write(self, table: str, rows: DataFrame, columns: Sequence[Column | str] = ("*",), **changes: Column) -> None:
         """Add a table with the given ``columns`` of ``rows``, or replace it entirely, whatever its earlier columns.
 
         Each keyword names a kind of change and gives the condition that marks it; the counts are logged and recorded
         in the manifest. The rows marked as ``deleted`` are left out.
         """
+        self._unwritten.pop(table, None)
         self._tables[table] = self._submit(self._prepare(table, rows, columns, changes))
 
     def update(self, table: str, rows: DataFrame, **changes: Column) -> None:
         """Like ``write``, for an existing table that keeps its columns. ``rows`` may carry further ones."""
-        self.write(table, rows, self.schema(table).names, **changes)
+        (self._hold_update if table in self.held else self._write_update)(table, rows, changes)
+
+    def write_buckets(self, table: str, rows: DataFrame, buckets: int, kept: Sequence[str] = ()) -> None:
+        """Make a table of ``rows``, divided by their column ``bucket``, and the ``kept`` folders of other buckets."""
+        store = self._prepare(table, rows, partition_by=[BUCKET])
+
+        def store_and_list() -> Dataset:
+            (folder,) = store().paths
+            new = [f"{folder}/{name}" for name in folders.list_names(self.spark, folder) if name.startswith(BUCKET)]
+            return Dataset((*kept, *new), rows.drop(BUCKET).schema, buckets=buckets)
+
+        self._tables[table] = self._submit(store_and_list)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a table, creating it if necessary. Only the new rows are written."""
@@ -84,9 +135,9 @@ class WorkingCopy(Snapshot):
 
         self._tables[table] = self._submit(extend)
 
-    def drop(self, table: str) -> None:
-        """Leave a table out of this version. Its files stay, for the versions that name them."""
-        self._tables.pop(table, None)
+    def drop_reports(self) -> None:
+        """Leave all reports so far out of this version. Their files stay, for the versions that name them."""
+        self._reports.clear()
 
     def write_report(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Store rows beside the tables, replacing an earlier report of that name."""
@@ -123,24 +174,44 @@ class WorkingCopy(Snapshot):
             write.result()
         return list(self._journal)
 
+    def _hold_update(self, table: str, rows: DataFrame, changes: Mapping[str, Column]) -> None:
+        columns = [name for name in self[table].columns if not name.startswith(CARRIED)]
+        held = self._unwritten.setdefault(table, _HeldUpdates(rows, self.schema(table)))
+        for kind, condition in changes.items():
+            flag = held.flags.setdefault(f"{kind} by {self.job}", f"{CARRIED}{len(held.flags)}")
+            rows = rows.withColumn(flag, condition)
+        if "deleted" in changes:
+            # Deleted rows will not reach the write, so they have to be counted now.
+            counts = (F.count_if(flag).alias(kind) for kind, flag in held.flags.items())
+            held.counts |= rows.agg(*counts).first().asDict()
+            rows, held.flags = delete_where(rows, changes["deleted"]).drop(*held.flags.values()), {}
+        held.rows = rows.select(*columns, *(name for name in rows.columns if name.startswith(CARRIED)))
+
+    def _write_update(self, table: str, rows: DataFrame, changes: Mapping[str, Column]) -> None:
+        columns = self.own_columns(table, rows)
+        held = self._unwritten.pop(table, None) or _HeldUpdates(rows, rows.schema)
+        earlier = {kind: F.col(flag) for kind, flag in held.flags.items()}
+        self._tables[table] = self._submit(self._prepare(table, rows, columns, earlier | changes, counted=held.counts))
+
     def _prepare(
         self,
         name: str,
         rows: DataFrame,
-        columns: Sequence[str] = ("*",),
+        columns: Sequence[Column | str] = ("*",),
         changes: Mapping[str, Column] | None = None,
         partition_by: Sequence[str] = (),
+        counted: Mapping[str, int] | None = None,
     ) -> Callable[[], Dataset]:
         """Plan a write to a folder of its own and return the function that runs it."""
         changes = changes or {}
-        counted, counts = counting(rows, **changes)
-        kept = (delete_where(counted, changes["deleted"]) if "deleted" in changes else counted).select(*columns)
+        observed, counts = counting(rows, **changes)
+        kept = (delete_where(observed, changes["deleted"]) if "deleted" in changes else observed).select(*columns)
         path = f"{self.folder}/{name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
         job = self.job
 
         def store() -> Dataset:
             kept.write.partitionBy(*partition_by).parquet(path)
-            figures = counts.get
+            figures = counts.get | dict(counted or {})
             figures["rows"] -= figures.get("deleted", 0)
             self._journal.append({"job": job, "name": name, **figures})
             log.info("%s wrote %s: %s", job or "job", name, ", ".join(f"{n} {kind}" for kind, n in figures.items()))
@@ -157,6 +228,8 @@ class WorkingCopy(Snapshot):
         return stored.result() if isinstance(stored, Future) else stored
 
     def _commit(self) -> None:
+        for table in list(self._unwritten):
+            self._write_update(table, self[table], {})
         self.properties["writes"] = self.finish_writes()
         write_manifest(self, self.version + 1)
         self.version += 1

@@ -30,8 +30,8 @@ def write_database(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> str
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each table of a plain dump."""
     connection = duckdb.connect()
-    for table in ALL_TABLES:
-        connection.sql(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+    for path in Path(folder).glob("*.parquet"):
+        connection.sql(f"CREATE VIEW {path.stem} AS FROM '{path}'")
     return connection
 
 
@@ -77,3 +77,31 @@ def files_in(folder: str | Path) -> dict[str, int]:
 def stored_file(path: str, content: str | bytes) -> dict:
     """A row of the file store."""
     return {"path": path, "content": content.encode() if isinstance(content, str) else content}
+
+
+def records(columns: str, *rows: tuple, **shared) -> list[dict]:
+    """Rows given as tuples under space-separated column names, with values that all of them share."""
+    return [dict(zip(columns.split(), row, strict=True)) | shared for row in rows]
+
+
+def registry(*names: tuple) -> list[dict]:
+    """Registry rows from (external id, model, res_id), numbered from 1."""
+    rows = [(row_id, *name.split(".", 1), *record) for row_id, (name, *record) in enumerate(names, start=1)]
+    return records("id module name model res_id", *rows)
+
+
+def shuffled_rows(result: DataFrame, column: str) -> int:
+    """Compute a result, and count the rows that its shuffles wrote together with the given column."""
+
+    def written(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return written(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return written(node.plan())
+        counts = kind == "ShuffleExchangeExec" and column in node.schema().fieldNames()
+        own = node.metrics().apply("shuffleRecordsWritten").value() if counts else 0
+        return own + sum(written(node.children().apply(place)) for place in range(node.children().size()))
+
+    result.collect()
+    return written(result._jdf.queryExecution().executedPlan())
