@@ -1,7 +1,8 @@
-from tablemend.partners import channels, users
-from tablemend.sources.schemas import PARTNERS
+from tablemend.partners import channels, hierarchy, search, users
+from tablemend.plans.conversion import convert_schema
+from tablemend.sources.schemas import MEMBERSHIPS, PARTNERS
 from tablemend.sources.snapshot import load_snapshot
-from tests.support import rows_of
+from tests.support import records, rows_of
 
 
 def test_granted_groups_are_stored_and_not_granted_again(spark, odd_tables, target):
@@ -10,25 +11,62 @@ def test_granted_groups_are_stored_and_not_granted_again(spark, odd_tables, targ
     assert rows_of(users.grant_groups(spark, target, target)) == [(*key, False) for *key, _ in first]
 
 
-def test_the_written_partners_have_the_returned_links(spark, odd_tables, target):
-    links = channels.prune_channel_members(spark, odd_tables, target)
-    assert rows_of(channels.channel_links(load_snapshot(spark, target)[PARTNERS])) == rows_of(links)
+def stored_links(spark, folder):
+    db = load_snapshot(spark, folder)
+    return rows_of(channels.channel_links(db[MEMBERSHIPS], db[PARTNERS]))
 
 
-def test_follows_of_other_models_stay_and_the_support_contact_is_staff(spark, database, target):
+def test_the_target_and_its_schema_upgrade_have_the_returned_links(spark, odd_tables, target):
+    links = rows_of(channels.prune_channel_members(spark, odd_tables, target))
+    assert stored_links(spark, target) == links
+    convert_schema(spark, target, target)
+    assert stored_links(spark, target) == links
+
+
+def test_memberships_become_link_rows_and_follows_of_other_models_stay(spark, database, target):
     follows = [{"res_model": model, "res_id": 289} for model in ("mail.channel", "project.task")]
-    channels.prune_channel_members(spark, database(res_partner=[{"id": 4, "follows": follows}]), target)
-    partners = load_snapshot(spark, target)[PARTNERS].withColumn("staff", users.is_staff())
-    assert rows_of(partners, "id", "active", "staff", "channel_ids", "follows.res_model") == [
-        (4, None, False, None, ["project.task"]),
-        (5, True, True, [289], None),
+    archived = {"id": 4, "follows": follows, "channel_ids": [7, 8, 8, None]}
+    firm = {"id": 3, "active": True, "mail_channel_id": 7, "channel_ids": [7]}
+    channels.prune_channel_members(spark, database(res_partner=[archived, firm]), target)
+    db = load_snapshot(spark, target)
+    assert rows_of(db[MEMBERSHIPS]) == [(7, 3), (7, 5), (8, 4), (289, 5)]
+    assert rows_of(db[PARTNERS].withColumn("staff", users.is_staff()), "id", "staff", "channel_ids", "follows") == [
+        (3, False, None, None),
+        (4, False, None, [("project.task", 289)]),
+        (5, True, None, None),
     ]
+    channels.prune_channel_members(spark, target, target)
+    assert rows_of(load_snapshot(spark, target)[MEMBERSHIPS]) == [(7, 3), (7, 6), (8, 4), (289, 6)]
 
 
-def test_memberships_too_many_for_one_row_are_all_kept_in_their_table(spark, database, target, monkeypatch):
-    monkeypatch.setattr(channels, "MAX_INLINE_CHANNELS", 1)
-    links = channels.prune_channel_members(spark, database(res_partner=[{"id": 1, "mail_channel_id": 7}]), target)
+def test_users_and_role_lines_are_numbered_by_partner_and_place(spark, database, target):
+    partners = [
+        {"id": 9, "users": [{"login": "b", "group_names": ["x", None, "x"]}]},
+        {"id": 2, "users": [None, {}, {"login": "b", "group_names": ["y"]}]},
+    ]
+    result = users.create_user_tables(spark, database(res_partner=partners), target)
+    assert rows_of(result) == [(1, None, 2, None, None), (2, 1, 2, "b", "y"), (3, 2, 9, "b", "x"), (3, 3, 9, "b", "x")]
     db = load_snapshot(spark, target)
-    assert rows_of(links) == [("member", 7, 2), ("member", 289, 2)]
-    assert rows_of(db[channels.SUPPORT_MEMBERSHIPS]) == [(7, 2), (289, 2)]
-    assert db[PARTNERS].filter("id = 2").first().channel_ids == []
+    assert rows_of(db[users.USERS]) == [(1, 2, None), (2, 2, "b"), (3, 9, "b")]
+    assert rows_of(db[users.ROLE_LINES]) == [(1, 2, "y"), (2, 3, "x"), (3, 3, "x")]
+
+
+def test_roots_and_lost_contacts_in_chains_and_cycles(spark, database):
+    partners = [(1, None, True), (2, 1, False), (3, 2, True), (4, 99, None), (5, 5, True), (6, 5, False)]
+    source = database(res_partner=records("id parent_id is_company", *partners))
+    assert rows_of(hierarchy.partner_hierarchy_roots(spark, source)) == [
+        *((row_id, 1, row_id - 1, "ok") for row_id in (1, 2, 3)),
+        (4, 4, 0, "orphan"),
+        *((row_id, None, None, "cycle") for row_id in (5, 6)),
+    ]
+    assert rows_of(hierarchy.access_rule_impact(spark, source)) == [(1, 3, 1, 2), (3, 1, 0, 1), (5, 2, 2, 0)]
+
+
+def test_a_partner_appears_once_in_each_selection(spark, database):
+    source = database(
+        res_partner=records("id name active users", (1, "a", None, None), (2, "b", True, [None]), (3, "c", True, [{}])),
+        account_move=records("id partner_id", (1, 1), (2, 99)),
+        account_move_line=records("id move_id", (1, 1), (2, 1), (3, 2), name="(OLD GROUPED ITEM)", partner_id=3),
+    )
+    expected = [("archived", 1, "a"), ("live_without_user", 2, "b"), ("with_grouped_line", 1, "a")]
+    assert rows_of(search.search_partners(spark, source)) == expected
