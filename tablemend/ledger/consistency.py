@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemend.functions.money import TOTAL, or_zero
+from tablemend.functions.money import MAX_PLACES, TOTAL, or_zero, round_to_scale
+from tablemend.ledger.balance import entry_precision
 from tablemend.operators.joins import concat_labelled, lookup
-from tablemend.sources.schemas import ACCOUNTS, ENTRIES, LINES
-from tablemend.sources.snapshot import Source, load_snapshot
+from tablemend.sources.schemas import ACCOUNTS, COMPANIES, ENTRIES, LINES, declared_schema
+from tablemend.sources.scratch import materialize
+from tablemend.sources.snapshot import Source, reading
 
 
 def audit_stored_values(spark: SparkSession, source: Source) -> DataFrame:
@@ -15,7 +17,7 @@ def audit_stored_values(spark: SparkSession, source: Source) -> DataFrame:
     The application keeps a line's balance, account root and journal in step with its debit and credit, its account
     and its entry; a raw update does not. A value that is unset on either side is no finding.
     """
-    db = load_snapshot(spark, source)
+    db = reading(spark, source)
 
     def disagreeing(lines: DataFrame, column: str, expected: Column) -> DataFrame:
         values = F.col(column).cast("string").alias("stored"), expected.cast("string").alias("expected")
@@ -37,14 +39,22 @@ def audit_repeated_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Find the lines of an entry that are equal in everything but id and write time, as after a repeated import.
 
     Returns one row per group with its lowest id and the balance that its further copies add. ``explains_imbalance``
-    tells that the entry is off by exactly that amount, which sets a real repeat apart from two equal purchases.
+    tells that the entry does not balance in its currency, but would without the further copies of all its groups.
+    That sets a real repeat apart from two equal purchases. Where the currency is unknown, nothing is rounded.
     """
-    lines = load_snapshot(spark, source)[LINES].filter(F.col("move_id").isNotNull())
-    content = [column for column in lines.columns if column not in ("id", "write_date")]
+    db = reading(spark, source)
+    lines = db[LINES].filter(F.col("move_id").isNotNull())
+    content = [column for column in declared_schema(LINES).names if column not in ("id", "write_date")]
     groups = lines.groupBy(content).agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
-    groups = groups.withColumn("excess", (or_zero("balance") * (F.col("copies") - 1)).cast(TOTAL))
-    totals = lines.groupBy("move_id").agg(or_zero(F.sum("balance")).alias("total"))
-    explains = (F.col("excess") != 0) & (F.col("excess") == F.col("total"))
-    return lookup(groups.filter(F.col("copies") > 1), totals, "move_id", "inner").select(
-        "move_id", "first_id", "copies", "excess", explains.alias("explains_imbalance")
-    )
+    excess = (or_zero("balance") * (F.col("copies") - 1)).cast(TOTAL).alias("excess")
+    repeats = materialize(groups.filter(F.col("copies") > 1).select("move_id", "first_id", "copies", excess))
+
+    amounts = lines.select("move_id", "balance").unionByName(repeats, allowMissingColumns=True).groupBy("move_id")
+    totals = amounts.agg(or_zero(F.sum("balance")).alias("total"), F.sum("excess").cast(TOTAL).alias("repeated"))
+    totals = totals.dropna().join(entry_precision(db[ENTRIES], db[COMPANIES]), "move_id", "left")
+
+    def balances(total: Column) -> Column:
+        return round_to_scale(total, F.coalesce("decimal_places", F.lit(MAX_PLACES))) == 0
+
+    explained = ~balances(F.col("total")) & balances(F.col("total") - F.col("repeated"))
+    return lookup(repeats, totals.select("move_id", explained.alias("explains_imbalance")), "move_id", "inner")

@@ -5,26 +5,32 @@ from pyspark.sql import functions as F
 
 from tablemend.functions.money import or_zero
 from tablemend.functions.predicates import all_set
-from tablemend.functions.sequences import split_document_number, zero_padded
+from tablemend.functions.sequences import DocumentNumber, split_document_number, zero_padded
 from tablemend.functions.text import build_label
 from tablemend.ledger.terms import UNNUMBERED
-from tablemend.operators.joins import lookup
+from tablemend.operators.joins import last_per_key, lookup
 from tablemend.operators.mutate import update_from, update_where
 from tablemend.operators.numbering import number_within, with_successor
-from tablemend.sources.schemas import COMPANIES, ENTRIES
+from tablemend.sources.schemas import ENTRIES
 from tablemend.sources.scratch import materialize
-from tablemend.sources.snapshot import Source, load_snapshot
+from tablemend.sources.snapshot import Source, reading
 from tablemend.sources.working_copy import editing
 
 NEW_NUMBERS = "new_document_numbers"
+LEFT_UNNUMBERED = "unnumbered_entries"
 
 SERIES = ["journal_id", "prefix"]
+KIND = ["journal_id", "move_type"]
+
+# A prefix that ends in a year, or in a year and a month. The groups are the text before the year, the text after it,
+# the month and the text after that.
+PERIODIC_PREFIX = r"(?s)\A(.*?)(?:19|20)[0-9]{2}([^0-9]*)(?:(0[1-9]|1[0-2])([^0-9]*))?\z"
 
 
 def split_document_numbers(spark: SparkSession, source: Source) -> DataFrame:
     """Split the name of each entry into prefix, number and suffix, and form the name that would follow it."""
     parts = split_document_number(F.col("name"))
-    return load_snapshot(spark, source)[ENTRIES].select(
+    return reading(spark, source)[ENTRIES].select(
         "id",
         parts.prefix.alias("prefix"),
         parts.number.alias("number"),
@@ -62,31 +68,57 @@ def number_gaps(entries: DataFrame) -> DataFrame:
 
 def audit_number_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """List the missing ranges and the repeated numbers of every series of document numbers."""
-    return number_gaps(load_snapshot(spark, source)[ENTRIES])
+    return number_gaps(reading(spark, source)[ENTRIES])
 
 
-def number_posted_entries(spark: SparkSession, source: Source, target: str | None = None, width: int = 5) -> DataFrame:
-    """Give the posted entries without a number the next ones of the series ``CODE/YYYY/`` of their journal.
+def numbering_styles(entries: DataFrame) -> DataFrame:
+    """(journal_id, move_type, style): how most entries of a journal and type are numbered; of several, the latest.
 
-    They follow the highest number in use, in the order of date and id. Entries without a date, or whose journal has
-    no code, stay unnumbered. Returns the new numbers.
+    A style has the ``width`` of the counter and the texts around the period in its prefix: ``head``, ``after_year``
+    (null if the series never restarts) and ``after_month`` (null unless it restarts every month).
+    """
+    parts = split_document_number(F.col("name"))
+    named = entries.select(*KIND, "date", parts.prefix.alias("prefix"), parts.width.alias("width"))
+    periodic = F.col("prefix").rlike(PERIODIC_PREFIX)
+    head, after_year, month, after_month = (F.regexp_extract("prefix", PERIODIC_PREFIX, group) for group in range(1, 5))
+    style = F.struct(
+        F.when(periodic, head).otherwise(F.col("prefix")).alias("head"),
+        F.when(periodic, after_year).alias("after_year"),
+        F.when(month != "", after_month).alias("after_month"),
+        "width",
+    )
+    uses = named.groupBy(*KIND, style.alias("style")).agg(F.count("prefix").alias("uses"), F.max("date").alias("last"))
+    return last_per_key(uses.filter(F.col("uses") > 0), KIND, ["uses", "last", "style"]).select(*KIND, "style")
+
+
+def _prefix_of(style: Column, day: Column) -> Column:
+    year = F.concat(zero_padded(F.year(day), 4), style["after_year"])
+    return F.concat_ws("", style["head"], year, F.concat(zero_padded(F.month(day), 2), style["after_month"]))
+
+
+def number_posted_entries(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Give the posted entries without a number the next ones of the series that their journal and type really use.
+
+    Prefix, period and width are those of ``numbering_styles``. New numbers follow the highest in use in the entry's
+    period, in the order of date and id. Entries without a date, or whose journal has never numbered an entry of their
+    type, stay as they are and are reported. Returns the new numbers.
     """
     unnumbered = (F.col("state") == "posted") & (F.coalesce("name", F.lit(UNNUMBERED)) == UNNUMBERED)
     with editing(spark, source, target) as db:
         entries = db[ENTRIES]
-        journals = db[COMPANIES].select(F.inline("journals")).groupBy("id").agg(F.min("code").alias("code"))
-        waiting = (
-            lookup(entries.filter(unnumbered), journals, {"journal_id": "id"}, "inner")
-            .filter(all_set(["code", "date"]))
-            .select("id", "date", "journal_id", build_label(F.col("code"), "/", F.year("date"), "/").alias("prefix"))
-        )
+        styled = lookup(entries.filter(unnumbered).select("id", "date", *KIND), numbering_styles(entries), KIND)
+        styled, numberable = materialize(styled), all_set(["style", "date"])
+        db.warn(LEFT_UNNUMBERED, styled.filter(~numberable).drop("style"), "posted entries without a date or a series")
+
+        waiting = styled.filter(numberable).withColumn("prefix", _prefix_of(F.col("style"), F.col("date")))
         highest = materialize(used_numbers(entries).groupBy(SERIES).agg(F.max("number").alias("highest")))
-        number = or_zero("highest") + F.col("place")
+        series = DocumentNumber(F.col("prefix"), or_zero("highest"), F.col("style.width"), F.lit(""))
+        number = series.number + F.col("place")
         numbers = lookup(number_within(waiting, SERIES, ["date", "id"], "place"), highest, SERIES).select(
             "id",
-            F.col("prefix").alias("sequence_prefix"),
+            series.prefix.alias("sequence_prefix"),
             number.alias("sequence_number"),
-            F.concat("prefix", zero_padded(number, width)).alias("name"),
+            series.name_for(number).alias("name"),
         )
         db.write_report(NEW_NUMBERS, numbers)
         numbered = update_from(entries, db.report(NEW_NUMBERS), "id", where=unnumbered)

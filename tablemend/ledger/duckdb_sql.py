@@ -131,6 +131,8 @@ UNION ALL
 SELECT 'line', id, move_id, journal_id, if(journal_id IN (2, 3, 900), 900, journal_id), name
 FROM account_move_line
 WHERE move_id IN ({DEPRECIATION_IDS})
+UNION ALL
+SELECT 'profile', id, NULL, journal_id, 900, name FROM account_asset_profile
 """
 
 DEPRECIATION_NUMBERS = f"""
@@ -229,11 +231,31 @@ SELECT id, row_number() OVER (ORDER BY date NULLS LAST, coalesce(ref, ''), id) A
 """
 
 NEW_DOCUMENT_NUMBERS = f"""
-WITH codes AS (SELECT j.id, min(j.code) AS code FROM (SELECT unnest(journals) AS j FROM res_company) GROUP BY ALL),
+WITH named AS (
+    SELECT journal_id, move_type, date, prefix, length(name) - length(prefix) - length(suffix) AS width,
+        regexp_extract(
+            prefix, '(?s)^(.*?)((?:19|20)[0-9][0-9])([^0-9]*)(?:(0[1-9]|1[0-2])([^0-9]*))?$',
+            ['head', 'year', 'after_year', 'month', 'after_month']
+        ) AS p
+    FROM ({DOCUMENT_NUMBER_PARTS}) JOIN account_move USING (id)
+    WHERE number IS NOT NULL
+),
+uses AS (
+    SELECT journal_id, move_type, if(p.year = '', prefix, p.head) AS head, width,
+        if(p.year = '', NULL, p.after_year) AS after_year, if(p.month = '', NULL, p.after_month) AS after_month,
+        count(*) AS uses, max(date) AS last_use
+    FROM named
+    GROUP BY ALL
+),
+styles AS (
+    SELECT DISTINCT ON (journal_id, move_type) * FROM uses
+    ORDER BY uses DESC, last_use DESC, head DESC, after_year DESC, after_month DESC, width DESC
+),
 waiting AS (
-    SELECT m.id, m.date, m.journal_id, code || '/' || year(date) || '/' AS prefix
-    FROM account_move AS m JOIN codes ON codes.id = m.journal_id
-    WHERE state = 'posted' AND (name IS NULL OR name = '/') AND prefix IS NOT NULL
+    SELECT id, date, journal_id, width,
+        concat(head, strftime(date, '%Y') || after_year, strftime(date, '%m') || after_month) AS prefix
+    FROM account_move JOIN styles USING (journal_id, move_type)
+    WHERE state = 'posted' AND (name IS NULL OR name = '/') AND date IS NOT NULL
 ),
 used AS (
     SELECT journal_id, prefix, max(number) AS highest
@@ -242,7 +264,7 @@ used AS (
 )
 SELECT id, prefix AS sequence_prefix,
     coalesce(highest, 0) + row_number() OVER (PARTITION BY journal_id, prefix ORDER BY date, id) AS sequence_number,
-    prefix || printf('%05d', sequence_number) AS name
+    prefix || printf('%0' || width || 'd', sequence_number) AS name
 FROM waiting LEFT JOIN used USING (journal_id, prefix)
 """
 
@@ -262,23 +284,34 @@ STALE_STORED_VALUES = " UNION ALL ".join(
     )
 )
 
-REPEATED_LINES = """
-SELECT move_id, first_id, copies, CAST((copies - 1) * coalesce(balance, 0) AS DECIMAL(30, 6)) AS excess,
-    excess <> 0 AND excess = total AS explains_imbalance
-FROM (SELECT * EXCLUDE (id, write_date), min(id) AS first_id, count(*) AS copies FROM account_move_line GROUP BY ALL)
-JOIN (SELECT move_id, coalesce(sum(balance), 0) AS total FROM account_move_line GROUP BY ALL) USING (move_id)
-WHERE copies > 1
+REPEATED_LINES = f"""
+WITH repeats AS (
+    SELECT move_id, first_id, copies, CAST((copies - 1) * coalesce(balance, 0) AS DECIMAL(30, 6)) AS excess
+    FROM (
+        SELECT * EXCLUDE (id, write_date), min(id) AS first_id, count(*) AS copies FROM account_move_line GROUP BY ALL
+    )
+    WHERE copies > 1
+),
+entries AS (
+    SELECT move_id, total, total - repeated AS rest, coalesce(places, 6) AS places
+    FROM (SELECT move_id, coalesce(sum(balance), 0) AS total FROM account_move_line GROUP BY ALL)
+    JOIN (SELECT move_id, sum(excess) AS repeated FROM repeats GROUP BY ALL) USING (move_id)
+    LEFT JOIN ({ENTRY_PLACES}) USING (move_id)
+)
+SELECT repeats.*, {rounded("total")} <> 0 AND {rounded("rest")} = 0 AS explains_imbalance
+FROM repeats JOIN entries USING (move_id)
 """
 
 LOCKED_CHANGES = f"""
 SELECT
     company_id, CAST(year(date) + if(month(date) >= 9, 1, 0) AS INTEGER) AS fiscal_year,
-    count(DISTINCT move_id) AS entries, count(*) FILTER (missed) AS rebalanced, count(*) - count(a.id) AS deleted,
+    count(DISTINCT move_id) AS entries, count(*) AS lines, count(a.id) FILTER (missed) AS rebalanced,
+    count(a.id) FILTER (a.date_maturity IS DISTINCT FROM b.date_maturity) AS dated, count(*) - count(a.id) AS deleted,
     CAST(coalesce(sum(a.balance), 0) - coalesce(sum(b.balance), 0) AS DECIMAL(30, 6)) AS difference
-FROM (SELECT id, move_id, balance FROM account_move_line) AS b
+FROM (SELECT id, move_id, balance, date_maturity FROM account_move_line) AS b
 JOIN account_move AS m ON m.id = b.move_id AND state = 'posted' AND date <= DATE '2025-08-31'
 JOIN (SELECT id, missed FROM ({_rebalanced("account_move_line")})) AS r ON r.id = b.id
-LEFT JOIN (SELECT id, balance FROM {_REPAIRED}) AS a ON a.id = b.id
-WHERE missed OR a.id IS NULL
+LEFT JOIN (SELECT id, balance, date_maturity FROM {_REPAIRED}) AS a ON a.id = b.id
+WHERE missed OR a.id IS NULL OR a.date_maturity IS DISTINCT FROM b.date_maturity
 GROUP BY ALL
 """

@@ -7,7 +7,7 @@ from tablemend.functions.money import AMOUNT, or_zero
 from tablemend.operators.joins import keep_matching, lookup
 from tablemend.sources.schemas import ASSET_LINES, ENTRIES, LINES
 from tablemend.sources.scratch import materialize
-from tablemend.sources.snapshot import Source, load_snapshot
+from tablemend.sources.snapshot import Source, reading
 from tablemend.sources.working_copy import editing
 
 # 2^14 registers give a HyperLogLog sketch a standard error of 0.8% in at most 16 KB.
@@ -29,7 +29,7 @@ def approx_ledger_profile(spark: SparkSession, source: Source) -> DataFrame:
     label = F.when(F.col("name").isNotNull(), F.xxhash64("name"))
     measured = {"entries": "move_id", "partners": "partner_id", "accounts": "account_id", "labels": label}
     sketches = (F.hll_sketch_agg(value, SKETCH_BITS).alias(name) for name, value in measured.items())
-    lines = load_snapshot(spark, source)[LINES]
+    lines = reading(spark, source)[LINES]
     journals = lines.groupBy("journal_id").agg(F.count("*").alias("line_count"), *sketches)
     overall = journals.agg(
         or_zero(F.sum("line_count")).alias("line_count"), *(F.hll_union_agg(name).alias(name) for name in measured)
@@ -47,7 +47,7 @@ def approx_amount_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     Every estimate is an amount that occurs. The sketch works on doubles, so the rare amounts that are too long for
     one are looked up again; Parquet statistics let that second scan skip almost every file.
     """
-    db = load_snapshot(spark, source)
+    db = reading(spark, source)
     groups = db[ENTRIES].select("id", F.struct("company_id", "move_type").alias("group"))
     balance = F.col("balance")
 
@@ -90,10 +90,10 @@ def sample_rehearsal_ledger(
     """
     with editing(spark, source, target) as db:
         entries = db[ENTRIES].filter(is_drawn(F.col("id"), fraction, seed))
-        db.write(ENTRIES, entries)
+        db.update(ENTRIES, entries)
         for table in (LINES, ASSET_LINES):
             drawn = db[table].filter(is_drawn(F.col("move_id"), fraction, seed))
-            db.write(table, keep_matching(drawn, entries, {"move_id": "id"}, unique=True))
+            db.update(table, keep_matching(drawn, entries, {"move_id": "id"}, unique=True))
     summary = db[ENTRIES].select(F.col("id").alias("move_id"), "move_type")
     for table, column in ((LINES, "line_count"), (ASSET_LINES, "asset_line_count")):
         counts = db[table].groupBy("move_id").agg(F.count("*").alias(column))

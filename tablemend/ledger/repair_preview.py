@@ -1,4 +1,4 @@
-"""What the ledger repair would do to the books, without writing anything.
+"""What the ledger repair would do to the books, without changing anything.
 
 Both versions of a line are carried on one row, so the ledger is aggregated once rather than before and after.
 """
@@ -10,11 +10,20 @@ from pyspark.sql import functions as F
 
 from tablemend.functions.money import TOTAL, or_zero, round_to_scale
 from tablemend.ledger.balance import entry_precision
-from tablemend.ledger.repair import RepairRules, is_repairable, legacy_entries, mark_emptied, rebalance, with_targets
+from tablemend.ledger.repair import (
+    RepairRules,
+    is_repairable,
+    ledger_corrections,
+    legacy_entries,
+    mark_emptied,
+    rebalance,
+    with_targets,
+)
 from tablemend.ledger.terms import LOCK_DATE
 from tablemend.operators.joins import lookup
 from tablemend.sources.schemas import COMPANIES, ENTRIES, LINES
-from tablemend.sources.snapshot import Source, load_snapshot
+from tablemend.sources.scratch import materialize
+from tablemend.sources.snapshot import Source, reading
 
 
 def _before_and_after(lines: DataFrame, rules: RepairRules) -> DataFrame:
@@ -25,7 +34,7 @@ def _before_and_after(lines: DataFrame, rules: RepairRules) -> DataFrame:
 
 def compare_trial_balances(spark: SparkSession, source: Source, rules: RepairRules = RepairRules()) -> DataFrame:
     """Show for each company and account how the repair moves the line count and total of the posted entries."""
-    db = load_snapshot(spark, source)
+    db = reading(spark, source)
     posted = db[ENTRIES].filter(F.col("state") == "posted").select(F.col("id").alias("move_id"), "company_id")
     entries = posted.join(legacy_entries(db[LINES], db[ENTRIES], rules), "move_id", "left")
     lines = _before_and_after(lookup(db[LINES], entries, "move_id", "inner"), rules)
@@ -40,9 +49,10 @@ def compare_trial_balances(spark: SparkSession, source: Source, rules: RepairRul
 
 def compare_balance_audits(spark: SparkSession, source: Source, rules: RepairRules = RepairRules()) -> DataFrame:
     """Tell which entries the repair balances (fixed), unbalances (broken) or leaves unbalanced (remains)."""
-    db = load_snapshot(spark, source)
+    db = reading(spark, source)
     ported = F.col("old_invoice_line_id").isNotNull()
-    lines = lookup(db[LINES], legacy_entries(db[LINES], db[ENTRIES], rules), "move_id", where=is_repairable(rules))
+    legacy = materialize(legacy_entries(db[LINES], db[ENTRIES], rules))
+    lines = lookup(db[LINES], legacy, "move_id", where=is_repairable(rules))
     totals = (
         _before_and_after(lines, rules)
         .groupBy("move_id")
@@ -73,20 +83,21 @@ def audit_locked_changes(
     """Show how the repair would alter posted entries of closed fiscal years, for an auditor to sign off.
 
     The repair goes around the application's lock. Returns for each company and fiscal year, named after the year in
-    which it ends, the entries and lines that it touches and the amount by which their total moves.
+    which it ends, the ``entries`` and ``lines`` that it alters and the ``difference`` in their total. Of those lines,
+    some are ``deleted``; the others are ``rebalanced``, ``dated``, or both.
     """
-    db = load_snapshot(spark, source)
+    db = reading(spark, source)
     fiscal_year = F.year(F.add_months("date", 12 - lock_date.month)).alias("fiscal_year")
     locked = db[ENTRIES].filter((F.col("state") == "posted") & (F.col("date") <= lock_date))
     entries = locked.select(F.col("id").alias("move_id"), "company_id", fiscal_year)
-    entries = entries.join(legacy_entries(db[LINES], locked, rules), "move_id")
-    lines = _before_and_after(lookup(db[LINES].filter(is_repairable(rules)), entries, "move_id", "inner"), rules)
+    survives = ~F.col("deleted")
     return (
-        lines.filter(F.col("rebalanced") | F.col("deleted"))
+        lookup(ledger_corrections(db[LINES], locked, rules), entries, "move_id", "inner")
         .groupBy("company_id", "fiscal_year")
         .agg(
             F.count_distinct("move_id").alias("entries"),
-            F.count_if("rebalanced").alias("rebalanced"),
+            F.count("*").alias("lines"),
+            *(F.count_if(F.col(stage) & survives).alias(stage) for stage in ("rebalanced", "dated")),
             F.count_if("deleted").alias("deleted"),
             F.sum(or_zero("balance") - or_zero("old_balance")).cast(TOTAL).alias("difference"),
         )

@@ -9,7 +9,7 @@ from tablemend.functions.predicates import contains_any_case, is_true, matches_p
 from tablemend.ledger.terms import LOCK_DATE, is_customer_entry, is_product_line
 from tablemend.operators.numbering import number_rows
 from tablemend.sources.schemas import ENTRIES, LINES
-from tablemend.sources.snapshot import Source, load_snapshot
+from tablemend.sources.snapshot import Source, reading
 
 
 def search_entries(
@@ -33,7 +33,7 @@ def search_entries(
         & (day > lock_date)
         & (F.col("ref").isNull() | (F.col("journal_id") < journals_below))
     )
-    entries = load_snapshot(spark, source)[ENTRIES]
+    entries = reading(spark, source)[ENTRIES]
     return entries.filter(unsettled | unposted).select("id", "move_type", "state", "payment_state", "date", "ref")
 
 
@@ -57,12 +57,12 @@ def search_line_labels(
         "any_case": contains_any_case(label, [any_case]),
         "literal": is_true(is_product_line() & label.contains(literal)),
     }
-    return load_snapshot(spark, source)[LINES].withColumns(tests).filter(F.greatest(*tests)).select("id", *tests)
+    return reading(spark, source)[LINES].withColumns(tests).filter(F.greatest(*tests)).select("id", *tests)
 
 
 def group_entries_by_month(spark: SparkSession, source: Source) -> DataFrame:
     """Count the entries and journals of each calendar month. Undated entries form a group of their own."""
-    months = load_snapshot(spark, source)[ENTRIES].groupBy(F.trunc("date", "month").alias("month_start"))
+    months = reading(spark, source)[ENTRIES].groupBy(F.trunc("date", "month").alias("month_start"))
     return months.agg(
         F.add_months(F.trunc(F.min("date"), "month"), 1).alias("next_month"),
         F.count("*").alias("entries"),
@@ -74,6 +74,6 @@ def group_entries_by_month(spark: SparkSession, source: Source) -> DataFrame:
 
 def sort_entries(spark: SparkSession, source: Source) -> DataFrame:
     """Give each entry its position in the order of date (undated last), reference (none as empty) and id."""
-    entries = load_snapshot(spark, source)[ENTRIES].select("id", "date", "ref")
+    entries = reading(spark, source)[ENTRIES].select("id", "date", "ref")
     order = [F.col("date").asc_nulls_last(), F.coalesce("ref", F.lit("")), "id"]
     return number_rows(entries, order, "position").select("id", "position", "date", "ref")

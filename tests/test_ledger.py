@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablemend.ledger import depreciation, products, profile, repair
 from tablemend.ledger.balance import UNBALANCED_ENTRIES, audit_unbalanced_entries
 from tablemend.ledger.document_numbers import audit_number_gaps, number_posted_entries
-from tablemend.sources.schemas import ASSET_LINES, ENTRIES, LINES
+from tablemend.sources.schemas import ASSET_LINES, ASSET_PROFILES, ENTRIES, LINES
 from tablemend.sources.snapshot import load_snapshot
 from tablemend.sources.working_copy import editing
 from tests.support import by_id, connect, content_of, rows_of
@@ -80,6 +80,8 @@ def test_depreciation_entries_are_moved_and_renumbered_in_the_tables(spark, data
         ],
         account_move_line=[{"id": 1, "move_id": 1, "journal_id": 2}, {"id": 2, "move_id": 2, "journal_id": 5}],
         account_asset_line=[{"id": 9 - n, "move_id": n % 3 + 1, "asset_name": "Van", "name": str(n)} for n in range(4)],
+        account_asset_profile=[{"id": 1, "journal_id": 5, "active": False}, {"id": 2}],
+        res_company=[{"id": 2, "journals": [{"id": 2}]}, {"id": 1}],
     )
     depreciation.move_depreciation_entries(spark, source, target)
     depreciation.move_depreciation_entries(spark, target, target)
@@ -91,15 +93,17 @@ def test_depreciation_entries_are_moved_and_renumbered_in_the_tables(spark, data
         (3, 2, "old", None, ""),
     ]
     assert by_id(db[LINES], "journal_id") == {1: 900, 2: 5}
-    assert rows_of(db[depreciation.SHARED_JOURNALS], "id", "code", "type") == [(900, "AMOR", "general")]
+    assert by_id(db[ASSET_PROFILES], "journal_id") == {1: 900, 2: 900}
+    journals = {1: [(900, "AMOR", "Amortissements", "general")], 2: [(2, None, None, None)]}
+    assert by_id(db["res_company"], "journals") == journals
 
 
 def test_new_numbers_continue_their_series_without_gaps(spark, database, target):
     names = ["INV/2024/00007", "/", None]
     source = database(
-        res_company=[{"id": 1, "journals": [{"id": 1, "code": "INV"}]}],
         account_move=[
             {"id": row_id, "journal_id": 1, "state": "posted", "date": date(2024, 5, 9 - row_id), "name": name}
+            | {"move_type": "out_invoice"}
             for row_id, name in enumerate(names)
         ],
     )

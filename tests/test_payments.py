@@ -1,11 +1,11 @@
 from datetime import date
 from decimal import Decimal
 
-from tablemend.payments import bank, methods
+from tablemend.payments import bank, methods, notices
 from tablemend.sources.schemas import COMPANIES
 from tablemend.sources.snapshot import load_snapshot
 from tablemend.sources.statements import BankMapping
-from tests.support import rows_of, stored_file
+from tests.support import records, rows_of, stored_file
 
 # Made up for the tests, with one record for each way of being invalid.
 STATEMENT = "\ufeffCrédit;Date;Débit\r\n1,5;01/02/2024;4\r\n\r\n1;31/02/2024;\r\n1.5;01/02/2024;\r\n;01/02/2024; \r\n"
@@ -57,3 +57,38 @@ def test_a_provider_name_without_a_record_does_not_fall_back_to_the_old_name(spa
     assert rows_of(methods.migrate_payment_methods(spark, source, target)) == [(1, 2, 5, "gateway", None, None, None)]
     stored = load_snapshot(spark, target)[COMPANIES].first().method_lines
     assert stored[0] is None and stored[1].code == "gateway"
+
+
+def test_each_payment_gets_its_first_problem(spark, database):
+    payments = records(
+        "id journal_id payment_method_id", (1, None, None), (2, None, 5), (3, 1, 6), (4, 1, 5), payment_id=1
+    )
+    offered = [{"id": 1, "method_lines": records("id", (1,), (2,), journal_id=1, payment_method_id=5)}]
+    found = methods.audit_unsupported_payments(
+        spark, database(account_move=[*payments, {"id": 5}], res_company=offered)
+    )
+    assert rows_of(found, "move_id", "problem") == [(1, "no_method"), (2, "no_journal"), (3, "not_offered")]
+
+
+def test_opposite_residuals_do_not_reconcile_a_bank_line(spark, database, target):
+    source = database(
+        account_move=records(
+            "id statement_line_id is_reconciled", (1, 7, True), (2, 8, None), (3, 9, True), (4, None, None)
+        ),
+        account_move_line=records("id move_id amount_residual", (1, 1, 5), (2, 1, -5), (3, 3, 0), (4, 3, None)),
+    )
+    expected = [(1, 7, 2, False, True), (2, 8, 0, True, True), (3, 9, 0, True, False)]
+    assert rows_of(bank.recompute_reconciled(spark, source, target)) == expected
+    stored = rows_of(load_snapshot(spark, target)["account_move"], "id", "is_reconciled")
+    assert stored == [(1, False), (2, True), (3, True), (4, None)]
+
+
+def test_a_second_unpaid_invoice_turns_the_notice_into_a_reminder(spark, database, target):
+    rejected = [(1, 1), (2, 1), (3, 2), (4, 99)]
+    invoices = [(5, 1, "partial"), (6, 1, "paid"), (7, 2, "not_paid"), (8, 2, "partial")]
+    entries = records("id partner_id", *rejected, payment_id=1, payment_type="inbound", state="cancel")
+    entries += records("id partner_id payment_state", *invoices, move_type="out_invoice", state="posted")
+    notices.render_payment_notices(spark, database(account_move=entries, res_partner=[{"id": 1}, {"id": 2}]), target)
+    first, reminder = rows_of(load_snapshot(spark, target)[notices.NOTICE_OUTBOX])
+    assert (first[:4], reminder[:4]) == ((1, 2, 1, "first"), (2, 1, 2, "reminder"))
+    assert first[4] and reminder[4] and first[4] != reminder[4]
