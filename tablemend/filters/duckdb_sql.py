@@ -72,3 +72,17 @@ SELECT model_id, count(*) AS filters, count(*) FILTER (once <> domain) AS change
 FROM (SELECT model_id, domain, {_rewritten("domain")} AS once FROM ir_filters)
 GROUP BY model_id
 """
+
+NARROWED_RULES = """
+SELECT id, xmlid, narrowed AS domain,
+    CAST(coalesce(if(chosen, len(string_split(domain, $$'id', 'child_of'$$)) - 1, 0), 0) AS INTEGER) AS replacements,
+    coalesce(chosen AND contains(narrowed, 'child_of'), false) AS needs_review
+FROM (
+    SELECT *, model = 'res.partner' AS chosen,
+        if(chosen, replace(domain, $$'id', 'child_of'$$, $$'parent_id', '='$$), domain) AS narrowed
+    FROM ir_rule
+)
+LEFT JOIN (
+    SELECT res_id, arg_min(module || '.' || name, id) AS xmlid FROM ir_model_data WHERE model = 'ir.rule' GROUP BY ALL
+) ON res_id = id
+"""

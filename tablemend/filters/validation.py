@@ -2,19 +2,20 @@
 
 The repair replaces plain text, so it misses some spellings and damages some words. This check cuts each domain
 into its conditions ``(field, operator, value)`` and compares them with the conditions before the repair, with the
-columns of the model's table, and with the values and ids that the table really holds. No domain is ever executed.
+fields of the models, and with the values and ids that the tables really hold. No domain is ever executed, and a
+condition on a model whose fields are not known is marked as unchecked.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablemend.filters.field_paths import SEARCHED_MODELS, SearchedModel, follow_paths
 from tablemend.filters.repair import repaired_filters
 from tablemend.filters.rules import ACTION_SUCCESSORS, DOMAIN_REWRITES, Actions, Rewrites
 from tablemend.functions.money import or_zero
-from tablemend.functions.predicates import is_filled, is_true
+from tablemend.functions.predicates import is_filled
 from tablemend.functions.text import remap_values
 from tablemend.operators.joins import concat_labelled, lookup
 from tablemend.operators.mutate import delete_where
@@ -26,8 +27,14 @@ from tablemend.sources.working_copy import editing
 FILTER_PROBLEMS = "filter_problems"
 RECORD_COUNTS = ("records_before", "records_after")
 
-# Problems with which a filter still runs, but does not find what its author meant. All others stop it.
-SELECTS_OTHER_RECORDS = ("rewritten_value", "unused_value", "missing_record")
+# Problems with which a filter still runs, but does not find what its author meant.
+SELECTS_OTHER_RECORDS = ("rewritten_value", "unknown_choice", "unused_value", "missing_record")
+# Conditions that may or may not work. All remaining problems stop a filter.
+UNCHECKED = ("unchecked_field", "computed_field")
+VERDICTS = ("cannot_run", "selects_other_records", "unchecked")
+
+# Operators that name the values to find, those that name the values to leave out, and those that name a hierarchy.
+EQUAL, UNEQUAL, RELATED = ("=", "in"), ("!=", "<>", "not in"), ("child_of", "parent_of")
 
 # The comparison operators that a condition may use.
 OPERATORS = (
@@ -43,29 +50,6 @@ CONDITION = rf"""[(\[]\s*+["']([\w.]++)["']\s*+,\s*+["']([^"']*+)["']\s*+,\s*+({
 OUTLINE = r"""\A\s*+\[\s*+(?:(?:\x00|"[|&!]"|'[|&!]')\s*+(?:,\s*+|(?=\])))*+\]\s*+\z"""
 
 
-@dataclass(frozen=True)
-class SearchedModel:
-    """A model whose table is at hand: its fields beyond the table's columns, and the columns with fixed choices."""
-
-    name: str
-    further_fields: tuple[str, ...] = ()
-    choices: tuple[str, ...] = ()
-
-    @property
-    def counted_fields(self) -> tuple[str, ...]:
-        return ("id", *self.choices)
-
-
-SEARCHED_MODELS = (
-    SearchedModel(
-        "account.move",
-        further_fields=("invoice_line_ids", "line_ids", "payment_reference", "user_id"),
-        choices=("move_type", "payment_state", "payment_type", "state"),
-    ),
-    SearchedModel("res.partner", further_fields=("comment", "customer_rank"), choices=("lang",)),
-)
-
-
 def is_well_formed(domain: Column) -> Column:
     """Whether a domain is a list of conditions and prefix operators in which every operator has its operands."""
     outline = F.regexp_replace(domain, CONDITION, "\x00")
@@ -104,22 +88,37 @@ def _is_listed(field: Column, by_model: Mapping[str, Sequence[str]]) -> Column:
     return remap_values(F.col("model_id"), {model: field.isin(*fields) for model, fields in by_model.items()})
 
 
-def condition_problem(rewrites: Rewrites, known_fields: Mapping[str, Sequence[str]]) -> Column:
-    """The gravest thing that is wrong with a condition, or null."""
+def _literals(value: str) -> Column:
+    found = F.regexp_extract_all(value, F.lit(rf"{TEXT}|\b[0-9]++\b"), 0)
+    return F.array_distinct(F.transform(found, lambda literal: F.btrim(literal, F.lit("\"'"))))
+
+
+def _is_constant(value: str) -> Column:
+    """Whether a value is nothing but literals, so that they are all that it stands for."""
+    return F.regexp_replace(value, TEXT, "").rlike(r"\A[0-9\s,()\[\]]*+\z")
+
+
+def condition_problem(rewrites: Rewrites) -> Column:
+    """The gravest thing that is wrong with a condition, or null. It needs its path followed and its records counted."""
     renamed = {model: [old for old, _ in pairs if old.isidentifier()] for model, pairs in rewrites.items()}
     head, old_head = (F.substring_index(path, ".", 1) for path in ("field", "old_field"))
     placeholder = r"""\A["']TODAY["']\z"""
-    known = _is_listed(head, known_fields)
+    path, operator = F.col("path"), F.col("operator")
+    exists = path.isin("stored", "computed")
     hit_by_accident = (F.col("field") != F.col("old_field")) & ~_is_listed(old_head, renamed)
+    other_choices = F.size(F.array_except(_literals("value"), "selection")) > 0
     return (
-        F.when(hit_by_accident & ~is_true(known), "damaged_field")
-        .when(_is_listed(head, renamed), "obsolete_field")
-        .when(~known, "unknown_field")
-        .when(~F.col("operator").isin(*OPERATORS), "unknown_operator")
+        F.when(hit_by_accident & ~exists, "damaged_field")
+        .when(_is_listed(head, renamed) & ~exists, "obsolete_field")
+        .when(path == "unknown", "unknown_field")
+        .when(~operator.isin(*OPERATORS), "unknown_operator")
         .when(F.col("value").rlike(placeholder), "date_placeholder")
         .when((F.col("value") != F.col("old_value")) & ~F.col("old_value").rlike(placeholder), "rewritten_value")
+        .when(operator.isin(*EQUAL) & _is_constant("value") & other_choices, "unknown_choice")
         .when(F.col("unmatched") & (F.col("field") == "id"), "missing_record")
-        .when(F.col("unmatched"), "unused_value")
+        .when(F.col("unmatched") & F.col("selection").isNull(), "unused_value")
+        .when(path == "computed", "computed_field")
+        .when(path == "unchecked", "unchecked_field")
     )
 
 
@@ -136,19 +135,19 @@ def value_counts(db: Snapshot, models: Sequence[SearchedModel]) -> DataFrame:
 
 
 def with_record_counts(conditions: DataFrame, db: Snapshot, models: Sequence[SearchedModel]) -> DataFrame:
-    """Count the records that have the ids or choices which a condition names, before and after the repair.
+    """Count the records that a condition on ids or choices selects, before and after the repair.
 
-    Adds ``records_before``, ``records_after``, and ``unmatched`` if the repaired condition names a value that no
-    record has. The tables are grouped once, so the work does not multiply filters by records.
+    Adds ``records_before`` and ``records_after``, which are null for hierarchies and computed values, and ``unmatched``
+    if the repaired condition looks for a value that no record has. Leaving such a value out is no fault. The tables
+    are grouped once, so the work does not multiply filters by records.
     """
-    counted = {model.name: model.counted_fields for model in models}
-    exact = conditions.filter(F.col("operator").isin("=", "!=", "in", "not in", "child_of", "parent_of"))
+    counted, operator = {model.name: model.counted_fields for model in models}, F.col("operator")
+    exact = conditions.filter(operator.isin(*EQUAL, *UNEQUAL, *RELATED))
 
     def named_values(field: str, value: str) -> DataFrame:
-        literals = F.regexp_extract_all(value, F.lit(rf"{TEXT}|\b[0-9]++\b"), 0)
-        unquoted = F.array_distinct(F.transform(literals, lambda literal: F.btrim(literal, F.lit("\"'"))))
-        asking = exact.filter(_is_listed(F.col(field), counted)).withColumn("literal", F.explode(unquoted))
-        return asking.select("id", "place", "model_id", F.col(field).alias("field"), "literal")
+        asking = exact.filter(_is_listed(F.col(field), counted) & _is_constant(value))
+        literal = F.explode(_literals(value)).alias("literal")
+        return asking.select("id", "place", "model_id", F.col(field).alias("field"), literal)
 
     versions = {"before": named_values("old_field", "old_value"), "after": named_values("field", "value")}
     found = lookup(concat_labelled("version", versions), value_counts(db, models), ["model_id", "field", "literal"])
@@ -157,7 +156,13 @@ def with_record_counts(conditions: DataFrame, db: Snapshot, models: Sequence[Sea
         *(F.sum(count).alias(f"records_{version}") for version, count in records.items()),
         (F.min(records["after"]) == 0).alias("unmatched"),
     )
-    return conditions.join(counts, ["id", "place"], "left")
+    total = remap_values(F.col("model_id"), {model.name: db[table_of(model.name)].count() for model in models})
+    selected = {
+        count: F.when(operator.isin(*EQUAL), F.col(count)).when(operator.isin(*UNEQUAL), total - F.col(count))
+        for count in RECORD_COUNTS
+    }
+    unmatched = F.col("unmatched") & ~operator.isin(*UNEQUAL)
+    return conditions.join(counts, ["id", "place"], "left").withColumns({**selected, "unmatched": unmatched})
 
 
 def validate_saved_filters(
@@ -172,23 +177,26 @@ def validate_saved_filters(
 
     The filter table is not changed. Every finding is written to a report with the condition that causes it. The
     result has one row per filter, with its ``verdict``, its ``problems``, and the gravest finding as ``example``,
-    followed where they can be counted by the records that have its values before and after the repair.
+    followed where they can be counted by the records that it selects before and after the repair. A filter with
+    no finding but a condition that could not be checked has the verdict ``unchecked``; only sound filters have no row.
     """
     with editing(spark, source, target) as db:
         filters = materialize(delete_where(repaired_filters(db, rewrites, actions, strict=False), F.col("obsolete")))
-        known_fields = {model.name: (*db.schema(table_of(model.name)).names, *model.further_fields) for model in models}
-        conditions = with_record_counts(materialize(filter_conditions(filters)), db, models)
-        problem = condition_problem(rewrites, known_fields).alias("problem")
+        conditions = materialize(filter_conditions(filters))
+        paths = follow_paths(conditions, db, models)
+        conditions = lookup(with_record_counts(conditions, db, models), paths, ["model_id", "field"])
+        conditions = conditions.fillna("unchecked", "path")
+        problem = condition_problem(rewrites).alias("problem")
         findings = conditions.select("id", problem, "detail", *RECORD_COUNTS)
         findings = findings.unionByName(whole_filter_problems(filters), allowMissingColumns=True)
         db.warn(FILTER_PROBLEMS, findings.dropna(subset="problem").distinct(), "problems in saved filters")
 
-    runs = F.col("problem").isin(*SELECTS_OTHER_RECORDS)
+    mildness = remap_values(F.col("problem"), dict.fromkeys(SELECTS_OTHER_RECORDS, 1) | dict.fromkeys(UNCHECKED, 2), 0)
     example = F.struct(F.col("detail").alias("example"), *RECORD_COUNTS)
     by_filter = db.report(FILTER_PROBLEMS).groupBy("id")
     verdicts = by_filter.agg(
-        F.when(F.bool_and(runs), "selects_other_records").otherwise("cannot_run").alias("verdict"),
+        F.lit(list(VERDICTS))[F.min(mildness)].alias("verdict"),
         F.array_join(F.sort_array(F.collect_set("problem")), ",").alias("problems"),
-        F.min_by(example, F.struct(runs, "problem", example)).alias("gravest"),
+        F.min_by(example, F.struct(mildness, "problem", example)).alias("gravest"),
     )
     return filters.join(verdicts, "id").select("id", "model_id", "active", "verdict", "problems", "gravest.*")

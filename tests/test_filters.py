@@ -5,11 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablemend.errors import DataError
+from tablemend.filters.access_rules import UNKNOWN_RULES, rewrite_access_rules
 from tablemend.filters.repair import UNKNOWN_ACTIONS, remap_filter_actions, repair_saved_filters
 from tablemend.filters.validation import is_well_formed, validate_saved_filters
-from tablemend.sources.schemas import FILTERS
+from tablemend.sources.schemas import ACCESS_RULES, FILTERS
 from tablemend.sources.snapshot import load_snapshot
-from tests.support import by_id, rows_of, stored_file
+from tests.support import by_id, records, registry, rows_of, stored_file
 
 
 def test_actions_are_remapped_once_and_unknown_ones_reported(spark, database, target):
@@ -54,12 +55,77 @@ def test_validation_names_what_is_wrong_with_each_filter(spark, database):
         ir_filters=[*filters, active],
         account_move=[{"id": 1, "state": "posted", "payment_state": "paid"}, {"id": 2, "state": "draft"}],
         res_partner=[{"id": 1}],
+        ir_model_fields=records(
+            "id model name",
+            (1, "project.task", "user_ids"),
+            (2, "project.task", "stage_id"),
+            (3, "contract.contract", "date_end"),
+        ),
     )
     found = validate_saved_filters(spark, source)
     expected = {row_id: problems for row_id, (_, _, problems) in enumerate(cases) if problems}
     assert by_id(found, "problems") == expected | {99: "obsolete_field,outdated_action"}
     running = rows_of(found.filter("verdict = 'selects_other_records'"), "id", "records_before", "records_after")
-    assert running == [(11, None, None), (12, 0, 0), (13, 0, 0), (14, 1, 2)]
+    assert running == [(11, None, None), (12, 0, 0), (13, None, None), (14, 1, 2)]
+
+
+def verdicts(spark, database, cases, **tables):
+    filters = records("id model_id domain", *((row_id, *case) for row_id, case in enumerate(cases)))
+    found = validate_saved_filters(spark, database(ir_filters=filters, **tables))
+    return {row.id: (row.verdict, row.problems, row.records_before, row.records_after) for row in found.collect()}
+
+
+def test_validation_says_only_what_it_knows_and_honours_negation(spark, database):
+    cases = [
+        ("crm.lead", '[("no_such","=",1)]'),
+        ("account.move", '[("partner_id.no_such","=",1)]'),
+        ("res.partner", '[("lang","!=","it_IT")]'),
+        ("account.move", '[("partner_id.parent_id.name","=","a")]'),
+        ("account.move", '[("journal_id.code","=","a")]'),
+        ("account.move", "[('state', 'not in', ['open', 'draft'])]"),
+        ("res.partner", '[("id","=",ids[0])]'),
+    ]
+    entries = records("id state", (1, "posted"), (2, "posted"), (3, "draft"), (4, None))
+    assert verdicts(spark, database, cases, account_move=entries, res_partner=[{"id": 1, "lang": "fr_FR"}]) == {
+        0: ("unchecked", "unchecked_field", None, None),
+        1: ("cannot_run", "unknown_field", None, None),
+        4: ("unchecked", "unchecked_field", None, None),
+        5: ("selects_other_records", "rewritten_value", 3, 1),
+    }
+
+
+def test_the_field_table_makes_further_models_checkable(spark, database):
+    fields = records(
+        "id name type relation selection store",
+        (1, "partner_id", "many2one", "res.partner", None, True),
+        (2, "stage", "selection", None, ["new", "won"], True),
+        (3, "score", "integer", None, [], False),
+        (4, "stage", "many2one", "res.partner", None, True),
+        model="crm.lead",
+    )
+    paths = ["no_such", "partner_id.lang", "stage.name", "stage", "score"]
+    cases = [("crm.lead", f'[("{path}", "=", "lost")]') for path in paths] + [("crm.lead", '[("stage", "=", "won")]')]
+    problems = {row_id: found[1] for row_id, found in verdicts(spark, database, cases, ir_model_fields=fields).items()}
+    assert problems == {0: "unknown_field", 2: "unknown_field", 3: "unknown_choice", 4: "computed_field"}
+
+
+def test_access_rules_are_chosen_by_model_or_by_external_id(spark, database, target):
+    old, new, unreached = "('id', 'child_of', 1)", "('parent_id', '=', 1)", "('id','child_of', 1)"
+    rules = [
+        (1, "res.partner", old * 2), (2, "res.partner", unreached), (3, "sale.order", old), (4, "res.partner", None),
+    ]
+    names = registry(("a.x", "ir.rule", 3), ("b.x", "ir.rule", 3), ("c.x", "ir.ui.view", 1))
+    source = database(ir_rule=records("id model domain", *rules), ir_model_data=names)
+    assert rows_of(rewrite_access_rules(spark, source)) == [
+        (1, None, new * 2, 2, False),
+        (2, None, unreached, 0, True),
+        (3, "a.x", old, 0, False),
+        (4, None, None, 0, False),
+    ]
+    rewrite_access_rules(spark, source, target, external_ids=["b.x", "c.x"])
+    db = load_snapshot(spark, target)
+    assert by_id(db[ACCESS_RULES], "domain") == {1: old * 2, 2: unreached, 3: new, 4: None}
+    assert rows_of(db.report(UNKNOWN_RULES)) == [("c.x",)]
 
 
 def is_domain(text: str) -> bool:
