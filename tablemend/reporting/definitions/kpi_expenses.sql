@@ -1,21 +1,12 @@
 -- Expenses (accounts of class 6) on posted entries by company, fiscal year and two-character account group, with
 -- each group's share of its year. The fiscal year ends on 31 August. The window runs over the groups' totals.
-WITH spent AS (
-    SELECT line.move_id, left(account.code, 2) AS account_group, sum(line.balance) AS balance
-    FROM {account_move_line} AS line
-    JOIN {account_account} AS account ON account.id = line.account_id
-    WHERE startswith(account.code, '6')
-    GROUP BY ALL
-),
-yearly AS (
+WITH yearly AS (
     SELECT
-        entry.company_id,
-        year(add_months(entry.date, 4)) AS fiscal_year,
-        spent.account_group,
-        CAST(coalesce(sum(spent.balance), 0) AS DECIMAL(30, 6)) AS expenses
-    FROM spent
-    JOIN {account_move} AS entry ON entry.id = spent.move_id
-    WHERE entry.state = 'posted' AND entry.date IS NOT NULL AND entry.company_id IS NOT NULL
+        company_id,
+        year(add_months(date, 4)) AS fiscal_year,
+        account_group,
+        CAST(coalesce(sum(balance), 0) AS DECIMAL(30, 6)) AS expenses
+    FROM {entry_expenses}
     GROUP BY ALL
 )
 SELECT *, try_divide(double(expenses), double(sum(expenses) OVER (PARTITION BY company_id, fiscal_year))) AS share

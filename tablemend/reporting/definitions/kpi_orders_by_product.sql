@@ -5,21 +5,14 @@ WITH sold AS (
     FROM {account_move_line}
     WHERE display_type = 'product' AND product_id IS NOT NULL AND price_subtotal IS NOT NULL
     GROUP BY ALL
-),
-customers AS (
-    SELECT partner.id, if(partner.is_company OR firm.id IS NOT NULL, 'b2b', 'b2c') AS market
-    FROM {res_partner} AS partner
-    LEFT JOIN {res_partner} AS firm ON firm.id = partner.parent_id AND firm.is_company
 )
 SELECT
     entry.company_id,
     sold.product_id,
-    coalesce(customers.market, 'unknown') AS market,
+    entry.market,
     count_if(entry.move_type = 'out_invoice') AS orders,
     count_if(entry.move_type = 'out_refund') AS refunds,
     CAST(sum(if(entry.move_type = 'out_refund', -sold.amount, sold.amount)) AS DECIMAL(30, 6)) AS net_amount
-FROM {account_move} AS entry
-LEFT JOIN customers ON customers.id = entry.partner_id
+FROM {customer_entries} AS entry
 JOIN sold ON sold.move_id = entry.id
-WHERE entry.state = 'posted' AND entry.move_type IN ('out_invoice', 'out_refund')
 GROUP BY ALL

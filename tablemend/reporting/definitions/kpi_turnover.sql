@@ -1,18 +1,3 @@
 -- Monthly turnover of each company: the credit balance of revenue accounts (class 7) on posted entries.
--- Lines are summed per entry first, so that the join to the entries is one to one.
-WITH revenue AS (
-    SELECT line.move_id, sum(line.balance) AS balance
-    FROM {account_move_line} AS line
-    LEFT SEMI JOIN {account_account} AS account ON account.id = line.account_id AND startswith(account.code, '7')
-    GROUP BY line.move_id
-)
-SELECT
-    entry.company_id,
-    trunc(entry.date, 'month') AS month,
-    CAST(-coalesce(sum(revenue.balance), 0) AS DECIMAL(30, 6)) AS turnover,
-    count(*) AS entries,
-    count(DISTINCT entry.partner_id) AS customers
-FROM revenue
-JOIN {account_move} AS entry ON entry.id = revenue.move_id
-WHERE entry.state = 'posted' AND entry.date IS NOT NULL AND entry.company_id IS NOT NULL
-GROUP BY ALL
+SELECT company_id, month, CAST(coalesce(turnover, 0) AS DECIMAL(30, 6)) AS turnover, entries, customers
+FROM {monthly_revenue}

@@ -1,17 +1,8 @@
 -- Turnover cumulated over the fiscal year, which ends on 31 August, for every month from a company's first to its
 -- last revenue. The windows run over monthly totals, not over lines.
-WITH revenue AS (
-    SELECT line.move_id, sum(line.balance) AS balance
-    FROM {account_move_line} AS line
-    LEFT SEMI JOIN {account_account} AS account ON account.id = line.account_id AND startswith(account.code, '7')
-    GROUP BY line.move_id
-),
-booked AS (
-    SELECT entry.company_id, trunc(entry.date, 'month') AS booked_month, -coalesce(sum(revenue.balance), 0) AS amount
-    FROM revenue
-    JOIN {account_move} AS entry ON entry.id = revenue.move_id
-    WHERE entry.state = 'posted' AND entry.date IS NOT NULL AND entry.company_id IS NOT NULL
-    GROUP BY ALL
+WITH booked AS (
+    SELECT company_id, month AS booked_month, coalesce(turnover, 0) AS amount
+    FROM {monthly_revenue}
 ),
 stretches AS (
     SELECT *, add_months(lead(booked_month) OVER (PARTITION BY company_id ORDER BY booked_month), -1) AS last_month
