@@ -54,7 +54,7 @@ def rehearse(rows: DataFrame, table: str, target: str, follow: Follower, deliver
     """Deal all rows out into several deliveries, and stop and restart the query for each of them.
 
     Spark never adapts the partitions of a query's state. Here the amount of data is known, so a small table
-    gets no more of them than it has files.
+    gets no more of them than it takes tasks to read it.
     """
     spark = rows.sparkSession
     waiting, inbox = scratch_folder(spark, "deliveries"), scratch_folder(spark, "inbox")
@@ -63,7 +63,7 @@ def rehearse(rows: DataFrame, table: str, target: str, follow: Follower, deliver
     names = [name for name in folders.list_names(spark, waiting) if name.startswith("delivery=")]
     if not names:
         rows.write.parquet(f"{waiting}/empty")
-    partitions = min(int(spark.conf.get(PARTITIONS)), len(dealt.inputFiles()) or 1)
+    partitions = min(int(spark.conf.get(PARTITIONS)), dealt.rdd.getNumPartitions() or 1)
     for number, name in enumerate(names or ["empty"]):
         folders.move(spark, f"{waiting}/{name}", f"{inbox}/{number}")
         with session_settings(spark, {PARTITIONS: partitions}):

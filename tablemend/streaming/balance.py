@@ -8,22 +8,42 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablemend.functions.money import or_zero, round_to_scale
 from tablemend.ledger.balance import entry_precision
+from tablemend.sources import folders
+from tablemend.sources.buckets import BucketedTable
 from tablemend.sources.schemas import COMPANIES, ENTRIES, LINES
 from tablemend.sources.scratch import materialize
-from tablemend.sources.snapshot import Source, load_snapshot
-from tablemend.sources.working_copy import WorkingCopy
+from tablemend.sources.snapshot import Snapshot, Source, load_snapshot, reading
+from tablemend.sources.working_copy import BUCKET, WorkingCopy
 from tablemend.streaming.arrivals import catch_up
 from tablemend.streaming.exactly_once import commit_batches
 
 BALANCE_AUDIT = "balance_audit"
+ENTRY_PRECISION = "entry_precision"
 
+# Entries that are loaded together have neighbouring ids, so ranges of so many ids share a bucket.
+RANGE_WIDTH = 1 << 16
 
-def follow_balances(lines: DataFrame, target: str, precision: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep the table of unbalanced entries in ``target`` current. ``precision`` comes from ``entry_precision``.
 
-    The running totals of all entries are the query's state; the table holds only the findings. A batch brings the
-    totals that changed, and only those that are not exactly zero are joined to the entries.
+def _by_range(db: WorkingCopy, table: str, buckets: int | None) -> BucketedTable:
+    return BucketedTable(db, table, F.floor(F.col("move_id") / RANGE_WIDTH), buckets)
+
+
+def _origin(books: Snapshot) -> list[str]:
+    """Changes whenever the entries or companies do."""
+    paths = [path for table in (ENTRIES, COMPANIES) for path in books.dataset(table).paths]
+    return [f"{path}@{folders.modified_at(books.spark, path)}" for path in paths]
+
+
+def follow_balances(
+    lines: DataFrame, target: str, books: Snapshot, every: str | None = None, buckets: int | None = None
+) -> StreamingQuery:
+    """Keep the table of unbalanced entries in ``target`` current, for the entries and companies of ``books``.
+
+    The running totals of all entries are the query's state; the table holds only the findings. It and the entries'
+    decimal places, which are stored once for each state of the books, are divided into ``buckets`` by ranges of the
+    entry's id. A batch brings the totals that changed, and reads and writes only their buckets.
     """
+    origin = _origin(books)
     totals = lines.groupBy("move_id").agg(
         F.count("*").alias("line_count"),
         F.sum(or_zero("balance")).alias("balance"),
@@ -31,23 +51,29 @@ def follow_balances(lines: DataFrame, target: str, precision: DataFrame, every:
     )
 
     def update_audit(db: WorkingCopy, batch: DataFrame) -> None:
-        changed = materialize(batch)
+        audit = _by_range(db, BALANCE_AUDIT, buckets)
+        if db.properties.get(ENTRY_PRECISION) != origin or db.dataset(ENTRY_PRECISION).buckets != audit.buckets:
+            places = entry_precision(books[ENTRIES], books[COMPANIES]).withColumn(BUCKET, audit.bucket)
+            db.write_buckets(ENTRY_PRECISION, places.drop("company_id").repartition(BUCKET), audit.buckets)
+            db.properties[ENTRY_PRECISION] = origin
+        changed = materialize(batch).dropna(subset="move_id")
+        touched = audit.touched_by(changed)
+        precision = _by_range(db, ENTRY_PRECISION, buckets).read(touched)
         imbalance = round_to_scale(F.col("balance"), F.col("decimal_places")).alias("imbalance")
         suspects = changed.filter(F.col("balance") != 0).join(precision, "move_id")
         findings = suspects.select("move_id", "line_count", imbalance, "last_write").filter(F.col("imbalance") != 0)
         if BALANCE_AUDIT in db:
-            findings = findings.unionByName(db[BALANCE_AUDIT].join(changed, "move_id", "anti"))
-        db.write(BALANCE_AUDIT, findings)
+            findings = findings.unionByName(audit.read(touched).join(changed, "move_id", "anti"))
+        audit.replace(touched, findings.repartition(audit.bucket))
 
     return commit_batches(totals, target, update_audit, every)
 
 
 def stream_balance_audit(
-    spark: SparkSession, source: Source, target: str | None = None, inbox: str | None = None
+    spark: SparkSession, source: Source, target: str | None = None, inbox: str | None = None, buckets: int | None = None
 ) -> DataFrame:
     """Audit ledger lines as they arrive, against the entries of the source. Returns the entries now unbalanced."""
-    db = load_snapshot(spark, source)
-    precision = materialize(entry_precision(db[ENTRIES], db[COMPANIES]).drop("company_id"))
-    follow = partial(follow_balances, precision=precision)
+    db = reading(spark, source)
+    follow = partial(follow_balances, books=db, buckets=buckets)
     target = catch_up(db, LINES, inbox, target, follow, ["move_id", "balance", "write_date"])
     return load_snapshot(spark, target)[BALANCE_AUDIT]

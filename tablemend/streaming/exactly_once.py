@@ -67,7 +67,7 @@ def commit_batches(
             batch.write.format("noop").mode("append").save()
             return
         with WorkingCopy(batch.sparkSession, target, current) as db:
-            db.properties[LAST_BATCH] = number
+            db.properties.update(current.properties if current else {}, **{LAST_BATCH: number})
             apply(db, batch)
 
     return start(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(commit), target, every)

@@ -8,12 +8,38 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablemend.functions.money import debit_and_credit
+from tablemend.operators.joins import first_per_key, keep_matching
 from tablemend.payments.bank import STATEMENT_LINES, append_statements
 from tablemend.sources.schemas import FILES
+from tablemend.sources.scratch import materialize
 from tablemend.sources.snapshot import Source, load_snapshot
 from tablemend.sources.statements import BANKS, BankMapping, statement_files
+from tablemend.sources.working_copy import WorkingCopy
 from tablemend.streaming.arrivals import catch_up
-from tablemend.streaming.exactly_once import commit_batches, first_deliveries
+from tablemend.streaming.exactly_once import commit_batches
+
+STATEMENT_DIGESTS = "bank_statement_digest"
+
+CONTENT = ["bank", "digest"]
+
+
+def import_new_contents(db: WorkingCopy, files: DataFrame, banks: Sequence[BankMapping]) -> None:
+    """Import one file of each bank and digest that the target has not seen.
+
+    The files are chosen by digests and paths alone, and only the chosen ones are parsed. The digests of earlier
+    batches are only scanned for those of this one.
+    """
+    arrived = files.groupBy(*CONTENT, "path").agg(F.count("*").alias("deliveries"))
+    arrived = materialize(first_per_key(arrived, CONTENT, ["path"]))
+    if STATEMENT_DIGESTS in db:
+        arrived = materialize(arrived.join(db[STATEMENT_DIGESTS].join(arrived, CONTENT, "semi"), CONTENT, "anti"))
+    db.append(STATEMENT_DIGESTS, arrived.drop("deliveries"))
+
+    chosen = keep_matching(files, arrived.filter("deliveries = 1"), [*CONTENT, "path"], unique=True)
+    repeated = arrived.filter("deliveries > 1")
+    if not repeated.isEmpty():
+        chosen = chosen.union(keep_matching(files, repeated, [*CONTENT, "path"], unique=True).dropDuplicates(CONTENT))
+    append_statements(db, chosen, banks, "digest")
 
 
 def follow_statements(
@@ -21,8 +47,7 @@ def follow_statements(
 ) -> StreamingQuery:
     """Append the records of new files to the tables in ``target``. A bank's files with the same bytes count once."""
     statements = statement_files(files, banks).withColumn("digest", F.sha2("content", 256))
-    new = first_deliveries(statements, ["bank", "digest"])
-    return commit_batches(new, target, lambda db, batch: append_statements(db, batch, banks, "digest"), every)
+    return commit_batches(statements, target, partial(import_new_contents, banks=banks), every)
 
 
 def monthly_cash_flow(statement_lines: DataFrame) -> DataFrame:

@@ -1,63 +1,56 @@
 """A table of current texts that follows a stream of translation edits. The latest edit of a key wins.
 
-Rewriting a large table for every small batch would cost more than the stream itself. The winners of a batch are
-therefore appended to a list of recent edits, which is folded into the table once it has grown as large. A deletion
-is kept as a row with a null value, so that an older edit cannot bring its key back.
+The table is divided into buckets by a hash of the key, and each batch is merged into the buckets that it touches. A
+deletion is kept as a row with a null value, so that an older edit cannot bring its key back.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablemend.functions.predicates import all_set
-from tablemend.operators.joins import concat_tables, last_per_key
+from tablemend.operators.joins import last_per_key
+from tablemend.sources.buckets import BucketedTable
 from tablemend.sources.schemas import TRANSLATIONS
 from tablemend.sources.snapshot import Snapshot, Source, load_snapshot
-from tablemend.sources.working_copy import WorkingCopy
+from tablemend.sources.working_copy import BUCKET, WorkingCopy
 from tablemend.streaming.arrivals import catch_up
 from tablemend.streaming.exactly_once import commit_batches
 from tablemend.translations.rows import TRANSLATION_KEY
 
 MERGED_EDITS = "translation_text"
-RECENT_EDITS = "translation_text_recent"
 REJECTED_EDITS = "translation_edit_quarantine"
 
 RECENCY = ["write_date", "id"]
-MAX_RECENT_BATCHES = 100
-
-
-def winning_edits(db: Snapshot) -> DataFrame:
-    """The latest edit of every key, deletions included."""
-    if RECENT_EDITS not in db:
-        return db[MERGED_EDITS]
-    edits = concat_tables(db[table] for table in (MERGED_EDITS, RECENT_EDITS) if table in db)
-    return last_per_key(edits, TRANSLATION_KEY, RECENCY)
 
 
 def current_texts(db: Snapshot) -> DataFrame:
     """(name, res_id, lang, id, value, state) of every key that is not deleted."""
-    return winning_edits(db).filter(F.col("value").isNotNull()).select(*TRANSLATION_KEY, "id", "value", "state")
+    return db[MERGED_EDITS].filter(F.col("value").isNotNull()).select(*TRANSLATION_KEY, "id", "value", "state")
 
 
-def merge_edits(db: WorkingCopy, edits: DataFrame) -> None:
+def merge_edits(db: WorkingCopy, edits: DataFrame, buckets: int | None = None) -> None:
     """Merge one batch. Edits without a complete key are quarantined."""
     db.append(REJECTED_EDITS, edits.filter(~all_set(TRANSLATION_KEY)))
-    db.append(RECENT_EDITS, last_per_key(edits.filter(all_set(TRANSLATION_KEY)), TRANSLATION_KEY, RECENCY))
-    recent = db.dataset(RECENT_EDITS)
-    merged_rows = db.dataset(MERGED_EDITS).rows if MERGED_EDITS in db else 0
-    if recent.rows >= merged_rows or len(recent.paths) >= MAX_RECENT_BATCHES:
-        db.write(MERGED_EDITS, winning_edits(db))
-        db.drop(RECENT_EDITS)
+    table = BucketedTable(db, MERGED_EDITS, F.xxhash64(*TRANSLATION_KEY), buckets)
+    edits = edits.filter(all_set(TRANSLATION_KEY))
+    touched, candidates = table.touched_by(edits), last_per_key(edits, TRANSLATION_KEY, RECENCY)
+    if MERGED_EDITS in db:
+        candidates = candidates.unionByName(table.read(touched))
+    by_bucket = candidates.withColumn(BUCKET, table.bucket).repartition(BUCKET)
+    table.replace(touched, last_per_key(by_bucket, [BUCKET, *TRANSLATION_KEY], RECENCY))
 
 
-def follow_edits(edits: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
+def follow_edits(edits: DataFrame, target: str, every: str | None = None, buckets: int | None = None) -> StreamingQuery:
     """Merge a stream of edits into the tables in ``target``; read them with ``current_texts``."""
-    return commit_batches(edits, target, merge_edits, every)
+    return commit_batches(edits, target, partial(merge_edits, buckets=buckets), every)
 
 
 def stream_translation_upserts(
-    spark: SparkSession, source: Source, target: str | None = None, inbox: str | None = None
+    spark: SparkSession, source: Source, target: str | None = None, inbox: str | None = None, buckets: int | None = None
 ) -> DataFrame:
     """Apply translation edits as they arrive, in any order. Returns the current text of every key."""
-    target = catch_up(load_snapshot(spark, source), TRANSLATIONS, inbox, target, follow_edits)
+    target = catch_up(load_snapshot(spark, source), TRANSLATIONS, inbox, target, partial(follow_edits, buckets=buckets))
     return current_texts(load_snapshot(spark, target))

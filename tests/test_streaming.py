@@ -13,11 +13,11 @@ from tablemend.sources.schemas import FILES, LINES, MESSAGES, TRANSLATIONS
 from tablemend.sources.snapshot import load_snapshot
 from tablemend.streaming import duckdb_sql as sql
 from tablemend.streaming.arrivals import read_arrivals
-from tablemend.streaming.balance import stream_balance_audit
+from tablemend.streaming.balance import BALANCE_AUDIT, ENTRY_PRECISION, RANGE_WIDTH, stream_balance_audit
 from tablemend.streaming.messages import MONTHLY_NPS, follow_scores, stream_monthly_nps, stream_sanitize_messages
 from tablemend.streaming.statements import stream_bank_statements
-from tablemend.streaming.translations import REJECTED_EDITS, stream_translation_upserts
-from tests.support import assert_matches_sql, rows_of, write_table
+from tablemend.streaming.translations import MERGED_EDITS, REJECTED_EDITS, stream_translation_upserts
+from tests.support import assert_matches_sql, by_id, records, rows_of, stored_file, write_table
 
 STREAMS = {
     stream_balance_audit: (LINES, sql.ENTRY_IMBALANCES),
@@ -86,3 +86,44 @@ def test_a_running_query_counts_a_redelivered_rating_once_and_leaves_the_session
 
 def test_an_empty_table_gives_an_empty_result(spark, database):
     assert stream_translation_upserts(spark, database()).isEmpty()
+
+
+def after_each(spark, job, source, table, deliveries, tmp_path, **options):
+    """The target of a streaming job after each delivery."""
+    for number, rows in enumerate(deliveries):
+        write_table(tmp_path / "inbox" / f"{number}.parquet", table, rows)
+        job(spark, source, str(tmp_path / "target"), str(tmp_path / "inbox"), **options)
+        yield load_snapshot(spark, str(tmp_path / "target"))
+
+
+def test_a_small_batch_is_in_the_stored_table_at_once_and_rewrites_one_bucket(spark, database, tmp_path):
+    old = records("id res_id", *((n, n) for n in range(40)), name="n", lang="fr_FR", value="old")
+    deliveries = [old, [old[7] | {"id": 99, "value": "new"}]]
+    first, second = after_each(
+        spark, stream_translation_upserts, database(), TRANSLATIONS, deliveries, tmp_path, buckets=4
+    )
+    assert by_id(second[MERGED_EDITS], "value", "res_id") == dict.fromkeys(range(40), "old") | {7: "new"}
+    assert len(set(first.dataset(MERGED_EDITS).paths) & set(second.dataset(MERGED_EDITS).paths)) == 3
+
+
+def test_a_batch_of_lines_touches_only_its_ranges_and_a_restart_rebuilds_nothing(spark, database, tmp_path):
+    far = RANGE_WIDTH + 1
+    source = database(
+        account_move=records("id", (1,), (far,), company_id=1),
+        res_company=[{"id": 1, "currency": {"decimal_places": 2}}],
+    )
+    deliveries = [records("id move_id balance", (1, 1, 5), (2, far, 7)), records("id move_id balance", (3, far, -7))]
+    first, second = after_each(spark, stream_balance_audit, source, LINES, deliveries, tmp_path, buckets=2)
+    assert [by_id(db[BALANCE_AUDIT], "imbalance", "move_id") for db in (first, second)] == [{1: 5, far: 7}, {1: 5}]
+    assert second.dataset(BALANCE_AUDIT).paths == first.dataset(BALANCE_AUDIT).paths[:1]
+    assert second.dataset(ENTRY_PRECISION) == first.dataset(ENTRY_PRECISION)
+
+
+def test_a_statement_counts_once_even_if_a_batch_has_it_twice_under_one_path(spark, database, odd_tables, tmp_path):
+    files = {row["path"]: row["content"] for row in pq.read_table(f"{odd_tables}/{FILES}.parquet").to_pylist()}
+    content = max((files[path] for path in files if path.startswith("statements/bank_b/")), key=len)
+    one, other = (stored_file(f"statements/bank_b/{name}", content) for name in "ab")
+    (once,) = after_each(spark, stream_bank_statements, database(), FILES, [[one]], tmp_path / "once")
+    *_, repeated = after_each(spark, stream_bank_statements, database(), FILES, [[other, one, one], [other]], tmp_path)
+    assert all(rows_of(repeated[table]) == rows_of(once[table]) for table in once.table_names)
+    assert sum(once[table].count() for table in once.table_names) > 1
