@@ -1,13 +1,14 @@
 """The files beside the database: loading them as a table, and bringing a stale copy in line with the backup."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemend.functions.text import remap_values, replace_in_order
+from tablemend.functions.text import remap_values
 from tablemend.operators.checks import require_no_rows
 from tablemend.operators.compare import diff_rows
-from tablemend.operators.joins import drop_matching, keep_matching
-from tablemend.sources import folders
+from tablemend.operators.joins import flag_matching, flag_possible_matches, keep_matching
+from tablemend.sources.buckets import BucketedTable
+from tablemend.sources.file_tree import read_file_tree
 from tablemend.sources.schemas import FILES
 from tablemend.sources.snapshot import Source
 from tablemend.sources.working_copy import editing
@@ -18,24 +19,9 @@ SYNC_ACTIONS = "sync_actions"
 
 
 def ingest_files(spark: SparkSession, source: Source, target: str | None = None, *, folder: str) -> DataFrame:
-    """Make the files in and below a folder the file store of a snapshot. Returns their paths, sizes and times.
-
-    Spark's file listing leaves out names that start with a dot or an underscore. Its scan also skips empty files,
-    so these are taken from the listing and get the current time.
-    """
-    root = folders.qualified(spark, folder)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-
-    def relative(uri: str) -> Column:
-        location = F.url_decode(replace_in_order(F.col(uri), [("+", "%2B"), (":///", ":/")]))
-        return F.substr(location, F.lit(len(root) + 2)).alias("path")
-
-    modified = F.col("modificationTime").cast("timestamp_ntz").alias("modified")
-    read = files.select(relative("_metadata.file_path"), "content", modified)
-    listed = spark.createDataFrame(zip(files.inputFiles()), "uri string").select(relative("uri"))
-    empty = listed.join(read, "path", "anti").select("path", F.lit(b""), F.localtimestamp())
+    """Make all files in and below a folder the file store of a snapshot. Returns their paths, sizes and times."""
     with editing(spark, source, target) as db:
-        db.write(FILES, read.union(empty))
+        db.write(FILES, read_file_tree(spark, folder))
     return db[FILES].select("path", F.length("content").alias("size_bytes"), "modified")
 
 
@@ -58,21 +44,38 @@ def sync_actions(fresh: DataFrame, stale: DataFrame) -> DataFrame:
     return differing.select("rel_path", action.alias("action"), "new.size_bytes", "new.sha256")
 
 
+def with_actions_applied(stale: DataFrame, fresh: DataFrame, actions: DataFrame) -> DataFrame:
+    """The files of ``stale`` without an action and those of ``fresh`` with one. Others' contents enter no shuffle."""
+    old, new = (flag_possible_matches(files, actions, "rel_path", "possible") for files in (stale, fresh))
+    old = flag_matching(old, actions, "rel_path", "outdated", unique=True, where=F.col("possible"))
+    new = keep_matching(new.filter("possible"), actions, "rel_path", unique=True)
+    return old.filter(~F.col("outdated")).select(stale.columns).union(new.select(stale.columns))
+
+
 def sync_file_store(
-    spark: SparkSession, source: Source, target: str | None = None, backup: str = "backup/", local: str = "local/"
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    backup: str = "backup/",
+    local: str = "local/",
+    buckets: int | None = None,
 ) -> DataFrame:
     """Make a working copy of the local attachments that mirrors the backup, and verify it. Returns the actions taken.
 
-    If the source already has such a working copy, that is brought up to date instead.
+    The copy is divided into ``buckets`` by a hash of the path. If the source already has one, only the buckets with an
+    action are written again and verified, so a run that finds no difference writes no file.
     """
     with editing(spark, source, target) as db:
-        fresh = files_under(db[FILES], backup)
-        stale = db[ATTACHMENTS] if ATTACHMENTS in db else files_under(db[FILES], local)
+        fresh, exists = files_under(db[FILES], backup), ATTACHMENTS in db
+        stale = db[ATTACHMENTS] if exists else files_under(db[FILES], local)
         db.write_report(BACKUP_LISTING, listing(fresh))
         db.write_report(SYNC_ACTIONS, sync_actions(db.report(BACKUP_LISTING), listing(stale)))
         actions = db.report(SYNC_ACTIONS)
 
-        untouched = drop_matching(stale, actions, "rel_path", unique=True)
-        db.write(ATTACHMENTS, untouched.unionByName(keep_matching(fresh, actions, "rel_path", unique=True)))
-        require_no_rows(sync_actions(db.report(BACKUP_LISTING), listing(db[ATTACHMENTS])), "files still differ")
+        store = BucketedTable(db, ATTACHMENTS, F.xxhash64("rel_path"), buckets)
+        touched = store.touched_by(actions) if exists else set(range(store.buckets))
+        if touched:
+            store.replace(touched, with_actions_applied(store.read(touched) if exists else stale, fresh, actions))
+            expected = db.report(BACKUP_LISTING).filter(store.bucket.isin(touched))
+            require_no_rows(sync_actions(expected, listing(store.read(touched))), "files still differ")
     return actions

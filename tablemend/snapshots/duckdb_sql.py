@@ -2,7 +2,7 @@
 
 from tablemend.messages.duckdb_sql import DISTINCT_MESSAGES
 from tablemend.sources.duckdb_sql import FILE_TEXTS
-from tablemend.sources.schemas import DATABASE_TABLES
+from tablemend.sources.schemas import CORE_TABLES, DATABASE_TABLES
 
 SANITIZED_RECORDS = f"""
 WITH stubs (model, name, value) AS (
@@ -114,5 +114,30 @@ COLUMN_FIGURES = " UNION ALL ".join(
         ) ON COLUMNS(*) INTO NAME column_name VALUE figures
     )
     """
-    for table in DATABASE_TABLES
+    for table in CORE_TABLES
+)
+
+PATCHED_CONFIGURATION = """
+WITH gateway AS (
+    SELECT name, CAST(arg_min_null(res_id, id) AS VARCHAR) AS res_id FROM ir_model_data WHERE module = 'gateway'
+    GROUP BY ALL
+),
+parameters (name, value) AS (
+    SELECT 'support.subscribed_roles', 'role.support'
+    UNION ALL SELECT 'payment.provider_id', (SELECT res_id FROM gateway WHERE name = 'payment_acquirer')
+    UNION ALL SELECT 'payment.redirect_form_view_id', (SELECT res_id FROM gateway WHERE name = 'redirect_form')
 )
+SELECT 'res_partner' AS table_name, coalesce(max(id), 0) + 1 AS id, 'parent_id' AS name,
+    CAST(min(id) FILTER (active AND is_company) AS VARCHAR) AS value
+FROM res_partner
+UNION ALL
+SELECT 'res_company', id, s.name, 'https://' || s.name || '.test.invalid'
+FROM (SELECT id, unnest(settings) AS s FROM res_company)
+WHERE s.model = 'website' AND s.name IN ('shop', 'pro')
+UNION ALL
+SELECT 'res_company', id, parameters.* FROM res_company, parameters
+UNION ALL
+SELECT 'ir_model_fields', id, 'translate', 'true'
+FROM ir_model_fields
+WHERE model = 'product.template' AND name = 'sale_line_warn_msg' OR model = 'website' AND name = 'name'
+"""

@@ -7,12 +7,14 @@ from tablemend.ledger.balance import unbalanced_entries
 from tablemend.ledger.search import search_entries
 from tablemend.operators.joins import lookup
 from tablemend.operators.numbering import number_rows
+from tablemend.reporting.inputs import customer_entries, lines_of_class
 from tablemend.session import session_settings
-from tablemend.sources.schemas import COMPANIES, ENTRIES, FILES, LINES
+from tablemend.snapshots.attachments import with_actions_applied
+from tablemend.sources.schemas import COMPANIES, ENTRIES, FILES, LINES, PARTNERS
 from tablemend.sources.snapshot import load_snapshot
 from tablemend.sources.statements import statement_files
 from tablemend.translations.templates import copy_template_language
-from tests.support import bag
+from tests.support import bag, shuffled_rows
 
 ROWS = 120_000
 
@@ -82,3 +84,26 @@ def test_filters_and_columns_are_pushed_to_the_scan(spark, small_tables, capsys)
     assert "StringStartsWith(path,statements/bank_a/)" in executed_plan(statement_files(db[FILES]), capsys)
     audit = executed_plan(unbalanced_entries(db[LINES], db[ENTRIES], db[COMPANIES]), capsys)
     assert "struct<id:bigint,company_id:bigint>" in audit and "name:string" not in audit
+
+
+def test_lines_are_not_shuffled_by_account_when_only_the_whole_chart_is_too_large_to_broadcast(spark, medium_tables):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        assert shuffled_rows(lines_of_class(load_snapshot(spark, medium_tables), "7"), "balance") == 0
+
+
+def test_partners_without_a_parent_are_not_shuffled_by_it(spark, medium_tables):
+    db = load_snapshot(spark, medium_tables)
+    with session_settings(spark, LARGE_TABLES):
+        assert shuffled_rows(customer_entries(db), "is_company") == db[PARTNERS].dropna(subset="parent_id").count()
+
+
+def test_only_the_contents_of_files_with_an_action_are_shuffled(skewed):
+    files = skewed.select(F.col("id").cast("string").alias("rel_path"), F.col("key").alias("content"))
+    actions = files.filter("rel_path IN ('1', '2', '3')").select("rel_path")
+    assert shuffled_rows(with_actions_applied(files, files, actions), "content") <= 6
+
+
+def test_a_one_to_one_lookup_reuses_the_shuffle_of_a_grouped_side(skewed):
+    totals = skewed.groupBy("key").agg(F.max("id").alias("last"))
+    assert shuffled_rows(lookup(skewed.select("id"), totals, {"id": "key"}), "last") > 0
+    assert shuffled_rows(lookup(skewed.select("id"), totals, {"id": "key"}, one_to_one=True), "last") == 0

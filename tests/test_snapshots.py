@@ -5,13 +5,14 @@ import pytest
 
 from tablemend.errors import DataError, SnapshotError
 from tablemend.ledger.accounts import backfill_account_roots
-from tablemend.snapshots import attachments, edits, integrity, publish, restore, sanitize
+from tablemend.snapshots import attachments, edits, integrity, profile, publish, restore, sanitize
 from tablemend.snapshots.compare import diff_snapshots
 from tablemend.snapshots.duckdb_sql import TABLE_FIGURES
+from tablemend.snapshots.housekeeping import list_unused_folders
 from tablemend.sources.schemas import ACCOUNTS, ALL_TABLES, COMPANIES, DATABASE_TABLES, FILES, LINES, MESSAGES, PARTNERS
 from tablemend.sources.snapshot import latest_version, load_snapshot
 from tablemend.sources.working_copy import write_snapshot
-from tests.support import assert_matches_sql, by_id, content_of, rows_of
+from tests.support import assert_matches_sql, by_id, content_of, files_in, records, rows_of, stored_file
 
 
 @pytest.fixture
@@ -103,8 +104,63 @@ def test_a_synced_store_mirrors_the_backup(spark, odd_tables, target):
     assert attachments.sync_file_store(spark, target, target).isEmpty()
 
 
+def test_a_sync_rewrites_only_the_buckets_with_an_action(spark, database, target):
+    source = database(
+        file_store=[stored_file(f"{side}/{n}", "same") for side in ("backup", "local") for n in range(40)]
+    )
+    attachments.sync_file_store(spark, source, target, buckets=4)
+    first = load_snapshot(spark, target).dataset(attachments.ATTACHMENTS)
+    written = files_in(Path(target, attachments.ATTACHMENTS))
+    attachments.sync_file_store(spark, target, target)
+    assert files_in(Path(target, attachments.ATTACHMENTS)) == written
+
+    edits.update_rows(spark, target, target, table=FILES, where="path = 'backup/7'", values={"content": "X'00'"})
+    assert rows_of(attachments.sync_file_store(spark, target, target), "rel_path", "action") == [("7", "replace")]
+    db = load_snapshot(spark, target)
+    kept = set(first.paths) & set(db.dataset(attachments.ATTACHMENTS).paths)
+    assert (len(first.paths), len(kept)) == (4, 3)
+    contents = by_id(db[attachments.ATTACHMENTS], "content", "rel_path")
+    assert contents == {str(n): b"same" for n in range(40)} | {"7": b"\x00"}
+    assert not any(
+        path.startswith(unused) for path in kept for (unused,) in rows_of(list_unused_folders(spark, target))
+    )
+
+
+def test_a_sanitised_target_needs_nothing_of_its_source_and_can_address_each_website(spark, database, target):
+    websites = records("name", ("shop",), ("pro",), model="website", value="https://real.example")
+    source = database(res_company=[{"id": 1, "settings": websites}], res_partner=[{"id": 1}])
+    sanitize.sanitize_snapshot(
+        spark, source, target, sanitize.SanitizePolicy(websites=(("pro", "https://pro.invalid"),))
+    )
+    db = load_snapshot(spark, target)
+    assert sorted(db.table_names) == sorted(ALL_TABLES) and db[PARTNERS].count() == 1
+    assert all(path.startswith(db.folder) for table in ALL_TABLES for path in db.dataset(table).paths)
+    addresses = [setting.value for setting in db[COMPANIES].first().settings[:2]]
+    assert addresses == ["https://test.invalid", "https://pro.invalid"]
+
+
+def test_list_tokens_are_found_unknown_or_bad(spark, database):
+    lists = {
+        "outdated_filters/a": "1 01\r\n2", "outdated_filters/b": "1\t-1\n", "outdated_templates/a": "1", "x/a": "3",
+    }
+    files = [stored_file(f"lists/{name}", tokens) for name, tokens in lists.items()]
+    assert rows_of(integrity.check_id_lists(spark, database(file_store=files, ir_filters=[{"id": 1}]))) == [
+        ("outdated_filters", "-1", None, 1, "bad"),
+        ("outdated_filters", "01", 1, 1, "found"),
+        ("outdated_filters", "1", 1, 2, "found"),
+        ("outdated_filters", "2", 2, 1, "unknown"),
+        ("outdated_templates", "1", 1, 1, "unknown"),
+    ]
+
+
+def test_a_profile_counts_nulls_and_code_points(spark, database):
+    source = database(account_account=records("id name", (1, "é😀"), (2, ""), (3, None)))
+    figures = rows_of(profile.profile_columns(spark, source, [ACCOUNTS]), "column_name", "null_count", "text_length")
+    assert figures == [("code", 3, 0), ("id", 0, None), ("name", 1, 2), ("root_id", 3, None)]
+
+
 def test_a_folder_of_files_becomes_the_file_store(spark, database, tmp_path, target):
-    contents = {"backup/é 100%.bin": b"\x00\xff", "local/a/empty": b"", "top.txt": b"text"}
+    contents = {"backup/é 100%.bin": b"\x00\xff", "local/a/empty": b"", ".hidden": b"1", "_dir/_a[*]": b"2"}
     for name, content in contents.items():
         (tmp_path / "my files" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "my files" / name).write_bytes(content)
