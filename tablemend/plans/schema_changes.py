@@ -8,14 +8,16 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablemend.functions.language_maps import BASE_LANGUAGE, parse_language_map, translation_merge
 from tablemend.functions.predicates import any_of, differs
 from tablemend.operators.joins import first_per_key, lookup
-from tablemend.sources.schemas import TRANSLATIONS
+from tablemend.operators.names import free_name
+from tablemend.partners.channels import memberships
+from tablemend.sources.schemas import MEMBERSHIPS, PARTNERS, TRANSLATIONS
 from tablemend.sources.snapshot import Snapshot
 from tablemend.translations.rows import language_maps
 
@@ -34,6 +36,11 @@ def _flattened(rows: DataFrame, columns: Sequence[str]) -> list[str]:
     return [f"{name}.*" if isinstance(rows.schema[name].dataType, StructType) else name for name in columns]
 
 
+def _with_new_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Unlike ``withColumns``, this never replaces a column; a name that is taken makes the conversion fail."""
+    return rows.select("*", *(value.alias(name) for name, value in columns.items()))
+
+
 @dataclass(frozen=True)
 class RenameColumn:
     """Give a column another name. Unlike Spark's own rename, this fails if the column does not exist."""
@@ -55,7 +62,7 @@ class AddColumn:
     expression: str
 
     def __call__(self, rows: DataFrame, old: Snapshot) -> Tables:
-        return {self.table: rows.withColumn(self.column, F.expr(self.expression))}
+        return {self.table: _with_new_columns(rows, {self.column: F.expr(self.expression)})}
 
 
 @dataclass(frozen=True)
@@ -99,7 +106,10 @@ class SplitOff:
 
 @dataclass(frozen=True)
 class Unnest:
-    """Turn a list into a table with one row per non-null element, with its ``owner`` and its ``position`` from 1."""
+    """Turn a list into a table with one row per non-null element, with its ``owner`` and its ``position`` from 1.
+
+    The owner keeps the length as ``<column>_count``, which is null for a null list. A position without a row was null.
+    """
 
     table: str
     column: str
@@ -112,14 +122,29 @@ class Unnest:
         children = elements.filter(F.col(self.element).isNotNull()).select(
             self.owner, (F.col("index") + 1).alias("position"), *_flattened(elements, [self.element])
         )
-        return {self.table: rows.drop(self.column), self.new_table: children}
+        counted = _with_new_columns(rows, {f"{self.column}_count": F.array_size(self.column)})
+        return {self.table: counted.drop(self.column), self.new_table: children}
+
+
+@dataclass(frozen=True)
+class LinkMemberships:
+    """Drop the partners' lists of channels in favour of the link table, which may hold memberships already.
+
+    Such a list is a set: its order, repeats and null elements mean nothing and are not kept.
+    """
+
+    table: str = PARTNERS
+
+    def __call__(self, rows: DataFrame, old: Snapshot) -> Tables:
+        return {self.table: rows.drop("channel_ids"), MEMBERSHIPS: memberships(old)}
 
 
 @dataclass(frozen=True)
 class ExtractParent:
     """Move a value that is repeated on all rows of a ``key`` to a table (id, name) with one row per key.
 
-    The row with the lowest id decides. Rows that disagree keep their own value in ``legacy_<column>``.
+    The row with the lowest id decides. Rows that disagree are flagged in ``has_legacy_<column>``, and keep their own
+    value, which may be null, in ``legacy_<column>``.
     """
 
     table: str
@@ -128,11 +153,13 @@ class ExtractParent:
     new_table: str
 
     def __call__(self, rows: DataFrame, old: Snapshot) -> Tables:
-        keyed = rows.filter(F.col(self.key).isNotNull()).select(self.key, "id", F.col(self.column).alias("_agreed"))
+        agreed = free_name("agreed", rows)
+        keyed = rows.filter(F.col(self.key).isNotNull()).select(self.key, "id", F.col(self.column).alias(agreed))
         parents = first_per_key(keyed, self.key).drop("id")
-        deviating = F.when(differs(F.col(self.column), F.col("_agreed")), F.col(self.column))
-        remaining = lookup(rows, parents, self.key).withColumn(f"legacy_{self.column}", deviating)
-        return {self.table: remaining.drop(self.column, "_agreed"), self.new_table: parents.toDF("id", "name")}
+        deviates = differs(F.col(self.column), F.col(agreed))
+        legacy = {f"has_legacy_{self.column}": deviates, f"legacy_{self.column}": F.when(deviates, F.col(self.column))}
+        remaining = _with_new_columns(lookup(rows, parents, self.key), legacy)
+        return {self.table: remaining.drop(self.column, agreed), self.new_table: parents.toDF("id", "name")}
 
 
 @dataclass(frozen=True)
@@ -144,13 +171,14 @@ class ParseLanguageMap:
 
     def __call__(self, rows: DataFrame, old: Snapshot) -> Tables:
         legacy = f"legacy_{self.column}"
-        parsed = rows.withColumns({legacy: F.col(self.column), self.column: parse_language_map(F.col(self.column))})
+        parsed = _with_new_columns(rows, {legacy: F.col(self.column)})
+        parsed = parsed.withColumn(self.column, parse_language_map(F.col(self.column)))
         return {self.table: parsed.withColumn(legacy, F.when(F.size(self.column) == 0, F.col(legacy)))}
 
 
 @dataclass(frozen=True)
 class MakeTranslatable:
-    """Turn a plain text into a language map: its value is the English text, its translation rows give the others."""
+    """Give a plain text the language map ``<column>_texts``, of itself in English and of its translation rows."""
 
     table: str
     column: str
@@ -158,7 +186,8 @@ class MakeTranslatable:
 
     def __call__(self, rows: DataFrame, old: Snapshot) -> Tables:
         maps = language_maps(old[TRANSLATIONS].filter(F.col("name") == f"{self.model},{self.column}"))
-        joined = lookup(rows, maps.select("res_id", F.col("texts").alias("_texts")), {"id": "res_id"})
+        added = f"{self.column}_texts"
+        joined = lookup(rows, maps.select("res_id", F.col("texts").alias(added)), {"id": "res_id"})
         english = F.when(F.col(self.column).isNotNull(), F.create_map(F.lit(BASE_LANGUAGE), self.column))
-        texts = F.coalesce(translation_merge(F.col("_texts"), english), english)
-        return {self.table: joined.withColumn(self.column, texts).drop("_texts")}
+        texts = F.coalesce(translation_merge(F.col(added), english), english)
+        return {self.table: joined.withColumn(added, texts)}

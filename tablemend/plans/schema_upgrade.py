@@ -1,123 +1,27 @@
-"""Converting the tables from one version's schema to the next, with jobs before and after the conversion."""
+"""One version upgrade on its own: the jobs for the old schema, the conversion, and the jobs for the new schema."""
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tablemend.errors import PlanError
+from tablemend.filters.repair import repair_saved_filters
 from tablemend.ledger.accounts import normalize_account_codes
-from tablemend.operators.checks import require_no_rows
-from tablemend.operators.joins import concat_tables
-from tablemend.plans import schema_changes as change
+from tablemend.ledger.repair import repair_ledger
+from tablemend.plans.conversion import NEXT_VERSION, convert_tables
+from tablemend.plans.schema_changes import SchemaChange
 from tablemend.plans.steps import Job, run_jobs
 from tablemend.registry.external_ids import rename_external_ids
-from tablemend.sources.schemas import (
-    ACCOUNTS,
-    ASSET_LINES,
-    COMPANIES,
-    ENTRIES,
-    FILTERS,
-    LINES,
-    MESSAGES,
-    PARTNERS,
-    REGISTRY,
-    TEMPLATES,
-    TRANSLATIONS,
-)
-from tablemend.sources.snapshot import Snapshot, Source
-from tablemend.sources.working_copy import WorkingCopy, editing
-
-ENTRY_COLUMNS_ON_LINES = {"company_id": "company_id", "date": "date", "state": "parent_state"}
-PAYMENT_COLUMNS = ("payment_id", "payment_type", "payment_method_id", "payment_method_line_id")
-
-# The next version keeps one kind of record per table, and translated texts as typed maps.
-NEXT_VERSION = (
-    change.CopyFromParent(LINES, "move_id", ENTRIES, ENTRY_COLUMNS_ON_LINES),
-    change.SplitOff(ENTRIES, PAYMENT_COLUMNS, "account_payment", "move_id"),
-    change.SplitOff(ENTRIES, ("statement_line_id", "is_reconciled"), "account_bank_statement_line", "move_id"),
-    change.ExtractParent(ASSET_LINES, "asset_id", "asset_name", "account_asset"),
-    change.MakeTranslatable(ACCOUNTS, "name", "account.account"),
-    change.SplitOff(COMPANIES, ("currency",), "res_company_currency", "company_id"),
-    change.Unnest(COMPANIES, "journals", "res_company_journal", "company_id"),
-    change.Unnest(COMPANIES, "method_lines", "account_payment_method_line", "company_id"),
-    change.Unnest(COMPANIES, "settings", "res_company_setting", "company_id"),
-    change.Unnest(PARTNERS, "users", "res_partner_user", "partner_id"),
-    change.Unnest(PARTNERS, "channel_ids", "mail_channel_member", "partner_id", "channel_id"),
-    change.Unnest(PARTNERS, "follows", "mail_followers", "partner_id"),
-    change.MakeIdUnique(MESSAGES),
-    change.SplitOff(MESSAGES, ("rating",), "rating_rating", "message_id"),
-    change.ParseLanguageMap(TEMPLATES, "name"),
-    change.ParseLanguageMap(TEMPLATES, "body_html"),
-    change.AddColumn(TRANSLATIONS, "model", "if(contains(name, ','), substring_index(name, ',', 1), null)"),
-    change.AddColumn(REGISTRY, "complete_name", "concat(module, '.', name)"),
-    change.RenameColumn(FILTERS, "model_id", "model"),
-)
-
-
-def convert_tables(db: WorkingCopy, changes: Sequence[change.SchemaChange]) -> DataFrame:
-    """Apply the changes and verify that every converted table has the ids it had. Returns a summary per table.
-
-    All changes are checked against the schemas before the first write, and each table is written once, however many
-    changes it has.
-    """
-    old = db.restricted_to(db.table_names)
-    converted: dict[str, DataFrame] = {}
-    made_from: dict[str, str] = {}
-    for step in changes:
-        try:
-            tables = step(converted[step.table] if step.table in converted else old[step.table], old)
-        except AnalysisException as error:
-            raise PlanError(f"{step} does not fit the tables: {error}") from error
-        for table in tables:
-            if table != step.table and (table in old or table in converted):
-                raise PlanError(f"{step} would replace the table {table}")
-            made_from.setdefault(table, step.table)
-        converted.update(tables)
-
-    for table, rows in converted.items():
-        db.write(table, rows)
-    require_no_rows(_unmatched_ids(old, db, [table for table in converted if table in old]), "ids were lost or added")
-    return concat_tables(_summary(old, db, table, origin) for table, origin in made_from.items())
-
-
-def _unmatched_ids(old: Snapshot, new: Snapshot, tables: Sequence[str]) -> DataFrame:
-    sides = concat_tables(
-        version[table].select(F.lit(table).alias("table_name"), "id", F.lit(version is new).alias("converted"))
-        for version in (old, new)
-        for table in tables
-    )
-    counts = sides.groupBy("table_name", "id").agg(F.count("*").alias("rows"), F.count_if("converted").alias("after"))
-    return counts.filter((F.col("after") != 1) | (F.col("rows") == F.col("after")))
-
-
-def _summary(old: Snapshot, new: Snapshot, table: str, origin: str) -> DataFrame:
-    before, after = (
-        {column.name: column.dataType.simpleString() for column in schema}
-        for schema in (old.schema(table) if table in old else StructType(), new.schema(table))
-    )
-    columns = {
-        "added_columns": [name for name in after if name not in before],
-        "removed_columns": [name for name in before if name not in after],
-        "retyped_columns": [name for name in after if name in before and before[name] != after[name]],
-    }
-    return new[table].agg(
-        F.lit(table).alias("table_name"),
-        F.lit(origin).alias("made_from"),
-        F.count("*").alias("row_count"),
-        *(F.lit(",".join(names)).alias(kind) for kind, names in columns.items()),
-    )
+from tablemend.sources.snapshot import Source
+from tablemend.sources.working_copy import editing
 
 
 def upgrade_schema_version(
     spark: SparkSession,
     source: Source,
     target: str | None = None,
-    changes: Sequence[change.SchemaChange] = NEXT_VERSION,
-    before: Sequence[Job] = (rename_external_ids,),
-    after: Sequence[Job] = (normalize_account_codes,),
+    changes: Sequence[SchemaChange] = NEXT_VERSION,
+    before: Sequence[Job] = (rename_external_ids, normalize_account_codes),
+    after: Sequence[Job] = (repair_saved_filters, repair_ledger),
 ) -> DataFrame:
     """Convert all tables to the next version's schema. Returns each new table's origin, size and changed columns.
 
@@ -125,6 +29,6 @@ def upgrade_schema_version(
     """
     with editing(spark, source, target) as db:
         run_jobs(db, before)
-        summary = convert_tables(db, changes)
+        conversion = convert_tables(db, changes)
         run_jobs(db, after)
-    return summary
+    return conversion.summary(db)

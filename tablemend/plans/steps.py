@@ -1,7 +1,7 @@
 """The steps of the migration. Each is a list of ordinary jobs that are committed together."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import SparkSession
 
@@ -14,14 +14,16 @@ from tablemend.partners.channels import prune_channel_members
 from tablemend.partners.users import grant_groups
 from tablemend.payments.bank import recompute_reconciled
 from tablemend.payments.methods import assign_payment_method_lines, link_used_payment_methods, migrate_payment_methods
+from tablemend.plans.conversion import convert_schema
 from tablemend.registry.external_ids import rename_external_ids
 from tablemend.registry.removal import delete_retired_templates, purge_module_records
 from tablemend.reporting.kpis import refresh_kpi_tables
 from tablemend.snapshots.sanitize import sanitize_snapshot
 from tablemend.sources.schemas import (
     ACCOUNTS,
-    ALL_TABLES,
+    ASSET_PROFILES,
     COMPANIES,
+    CORE_TABLES,
     ENTRIES,
     FILES,
     FILTERS,
@@ -51,7 +53,11 @@ Job = Callable[[SparkSession, WorkingCopy], object]
 
 @dataclass(frozen=True)
 class Step:
-    """Jobs to run in order, the tables and reports that they need, and the columns in which they change values."""
+    """Jobs to run in order, the tables and reports that they need, and the columns in which they change values.
+
+    For a table that several jobs update, ``written_by`` names the last of them. The earlier updates are held back and
+    go into its write.
+    """
 
     number: int
     purpose: str
@@ -59,14 +65,17 @@ class Step:
     tables: Sequence[str]
     reports: Sequence[str] = ()
     logged: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    written_by: Mapping[str, Job] = field(default_factory=dict)
 
 
-def run_jobs(db: WorkingCopy, jobs: Sequence[Job]) -> None:
+def run_jobs(db: WorkingCopy, jobs: Sequence[Job], written_by: Mapping[str, Job] | None = None) -> None:
     """Run jobs on an open working copy, each on the tables as the earlier ones left them."""
+    held = dict(written_by or {})
     for job in jobs:
+        db.held = held = {table: writer for table, writer in held.items() if writer is not job}
         db.job = getattr(job, "func", job).__name__
         job(db.spark, db)
-    db.job = None
+    db.job, db.held = None, ()
 
 
 STEPS = (
@@ -136,10 +145,11 @@ STEPS = (
             repair_ledger,
             purge_module_records,
         ),
-        tables=ALL_TABLES,
+        tables=(*CORE_TABLES, FILES),
         logged={
             ACCOUNTS: ("code", "name"),
-            COMPANIES: ("method_lines",),
+            ASSET_PROFILES: ("journal_id",),
+            COMPANIES: ("method_lines", "journals"),
             ENTRIES: ("journal_id", "name", "ref", "sequence_prefix", "sequence_number"),
             FILTERS: ("domain", "action_id", "active"),
             LINES: ("journal_id", "date_maturity", *AMOUNT_COLUMNS),
@@ -147,5 +157,24 @@ STEPS = (
             PARTNERS: ("users", "channel_ids", "follows"),
             TEMPLATES: ("name", "body_html", "partner_to", "lang", "active"),
         },
+        written_by={
+            ACCOUNTS: apply_translations,
+            COMPANIES: move_depreciation_entries,
+            ENTRIES: renumber_depreciation_entries,
+            LINES: repair_ledger,
+            PARTNERS: prune_channel_members,
+            TEMPLATES: purge_module_records,
+        },
     ),
 )
+
+
+def with_conversion(step: Step, after: Job) -> Step:
+    """The step with the conversion to the next schema behind one of its jobs. It logs the columns that stay alike."""
+    place = step.jobs.index(after) + 1
+    logged = {**step.logged, PARTNERS: ("users", "follows"), TEMPLATES: ("partner_to", "lang", "active")}
+    return replace(step, jobs=(*step.jobs[:place], convert_schema, *step.jobs[place:]), logged=logged)
+
+
+# The same migration, ending in the next version's schema.
+CONVERTING_STEPS = (*STEPS[:-1], with_conversion(STEPS[-1], after=apply_translations))

@@ -2,13 +2,18 @@ from dataclasses import dataclass
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from tablemend.errors import DataError, PlanError
+from tablemend.filters.duckdb_sql import REPAIRED_FILTERS
+from tablemend.ledger.depreciation import named_asset_lines
+from tablemend.ledger.duckdb_sql import REPAIRED_LINES
+from tablemend.ledger.repair import AMOUNT_COLUMNS
 from tablemend.plans.schema_changes import RenameColumn, SplitOff
 from tablemend.plans.schema_upgrade import upgrade_schema_version
-from tablemend.sources.schemas import ACCOUNTS, ASSET_LINES, DATABASE_TABLES, ENTRIES, LINES, MESSAGES, TEMPLATES
+from tablemend.plans.steps import STEPS, run_jobs
+from tablemend.sources.schemas import ACCOUNTS, ASSET_LINES, CORE_TABLES, ENTRIES, FILTERS, LINES, MESSAGES, TEMPLATES
 from tablemend.sources.snapshot import latest_version, load_snapshot
+from tablemend.sources.working_copy import editing
 from tablemend.translations.duckdb_sql import BODY_TEXTS
 from tablemend.translations.fields import by_language
 from tests.support import assert_matches_sql, by_id, content_of
@@ -23,7 +28,7 @@ def upgrade(spark, odd_tables, tmp_path_factory):
 def test_the_summary_describes_every_table(upgrade):
     summary, new = upgrade
     rows = {row.table_name: row for row in summary.collect()}
-    assert {row.made_from for row in rows.values()} == set(DATABASE_TABLES)
+    assert {row.made_from for row in rows.values()} == set(CORE_TABLES)
     assert all(row.row_count == new.dataset(table).rows > 0 for table, row in rows.items())
     assert tuple(rows[TEMPLATES])[3:] == ("legacy_name,legacy_body_html", "", "name,body_html")
 
@@ -35,26 +40,39 @@ def test_split_tables_can_be_joined_back_together(spark, odd_tables, upgrade):
         entries = entries.join(new[table].withColumnRenamed("move_id", "id"), "id", "left")
     assert content_of(entries.select(old[ENTRIES].columns)) == content_of(old[ENTRIES])
 
-    ratings = new["rating_rating"].selectExpr("message_id AS id", "struct(* EXCEPT (message_id)) AS rating")
-    assert content_of(new[MESSAGES].join(ratings, "id", "left")) == content_of(old[MESSAGES].dropDuplicates(["id"]))
+    names = {(row.message_id, row.position): row.channel_name for row in new["mail_message_channel"].collect()}
+    lists = {
+        row_id: count if count is None else [names.get((row_id, place + 1)) for place in range(count)]
+        for row_id, count in by_id(new[MESSAGES], "channel_names_count").items()
+    }
+    assert lists == by_id(old[MESSAGES], "channel_names")
+    assert by_id(named_asset_lines(new), "asset_name") == by_id(old[ASSET_LINES], "asset_name")
 
-    assets = new[ASSET_LINES].join(new["account_asset"].toDF("asset_id", "agreed"), "asset_id", "left")
-    names = by_id(assets.withColumn("asset_name", F.coalesce("legacy_asset_name", "agreed")), "asset_name")
-    assert by_id(old[ASSET_LINES].dropna(subset="asset_name"), "asset_name").items() <= names.items()
+
+def test_the_later_jobs_repair_the_converted_ledger_and_filters(odd_tables, upgrade):
+    new = upgrade[1]
+    assert_matches_sql(new[LINES].select("id", "move_id", "date_maturity", *AMOUNT_COLUMNS), odd_tables, REPAIRED_LINES)
+    assert_matches_sql(new[FILTERS].select("id", "domain"), odd_tables, f"SELECT id, domain FROM ({REPAIRED_FILTERS})")
+
+
+def test_every_job_of_the_last_step_runs_on_the_new_version(spark, upgrade):
+    with editing(spark, upgrade[1]) as db:
+        run_jobs(db, STEPS[-1].jobs, STEPS[-1].written_by)
 
 
 def test_converted_columns_match_sql(odd_tables, upgrade):
     new = upgrade[1]
     members = """
-        FROM (SELECT id, generate_subscripts(channel_ids, 1), unnest(channel_ids) FROM res_partner)
-            AS members (partner_id, "position", channel_id)
+        SELECT DISTINCT * FROM (SELECT unnest(channel_ids) AS channel_id, id AS partner_id FROM res_partner)
         WHERE channel_id IS NOT NULL
     """
-    states = "SELECT l.id, state AS parent_state FROM account_move_line l LEFT JOIN account_move m ON m.id = l.move_id"
+    states = f"""
+        SELECT l.id, state AS parent_state FROM ({REPAIRED_LINES}) l LEFT JOIN account_move m ON m.id = l.move_id
+    """
     accounts = "SELECT id, replace(code, '-', '.') AS code, name AS en_US FROM account_account"
     assert_matches_sql(new["mail_channel_member"], odd_tables, members)
     assert_matches_sql(new[LINES].select("id", "parent_state"), odd_tables, states)
-    assert_matches_sql(new[ACCOUNTS].select("id", "code", "name.en_US"), odd_tables, accounts)
+    assert_matches_sql(new[ACCOUNTS].select("id", "code", "name_texts.en_US"), odd_tables, accounts)
     assert_matches_sql(by_language(new[TEMPLATES], "body_html"), odd_tables, BODY_TEXTS)
 
 
