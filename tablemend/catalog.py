@@ -1,7 +1,7 @@
 """The jobs that the command line offers."""
 
+from tablemend.filters import access_rules, validation
 from tablemend.filters import repair as filter_repair
-from tablemend.filters import validation
 from tablemend.ledger import (
     accounts,
     balance,
@@ -21,11 +21,23 @@ from tablemend.payments import bank, methods, notices
 from tablemend.plans import migration, schema_upgrade
 from tablemend.registry import external_ids, removal
 from tablemend.reporting import kpis
-from tablemend.snapshots import attachments, compare, edits, housekeeping, integrity, publish, restore, sanitize
+from tablemend.snapshots import (
+    attachments,
+    compare,
+    configuration,
+    edits,
+    housekeeping,
+    integrity,
+    publish,
+    restore,
+    sanitize,
+)
 from tablemend.snapshots import profile as snapshot_profile
 from tablemend.streaming import balance as balance_stream
 from tablemend.streaming import messages, statements, translations
-from tablemend.translations import approved, audits, backup, rows, templates
+from tablemend.translations import approved, audits, backup, preserve, rows, templates
+from tablemend.translations import edits as language_edits
+from tablemend.views import orphans, priorities
 
 JOBS = (
     migration.migrate_database,
@@ -42,6 +54,8 @@ JOBS = (
     edits.update_rows,
     edits.delete_rows,
     edits.patch_named_records,
+    configuration.apply_patches,
+    configuration.apply_configuration_patches,
     snapshot_profile.profile_tables,
     snapshot_profile.profile_columns,
     integrity.audit_dangling_references,
@@ -88,9 +102,15 @@ JOBS = (
     external_ids.register_partner_ids,
     removal.delete_retired_templates,
     removal.purge_module_records,
+    removal.delete_named_records,
+    orphans.delete_orphaned_views,
+    priorities.reprioritize_views,
     backup.export_translations,
     backup.import_translations,
     backup.mark_translated,
+    preserve.save_translated_fields,
+    preserve.restore_translated_fields,
+    language_edits.apply_language_edits,
     rows.apply_translations,
     rows.fold_translations,
     rows.patch_template_texts,
@@ -110,6 +130,7 @@ JOBS = (
     filter_repair.remap_filter_actions,
     filter_repair.audit_rewrite_reruns,
     validation.validate_saved_filters,
+    access_rules.rewrite_access_rules,
     users.grant_groups,
     users.create_user_tables,
     channels.prune_channel_members,

@@ -69,13 +69,13 @@ def find_external_id(registry: DataFrame, *alternatives: str) -> int | None:
 
 
 def resolve(rows: DataFrame, column: str, registry: DataFrame) -> DataFrame:
-    """Add ``status`` (resolved, unknown or malformed), ``model`` and ``res_id`` for a column of external ids."""
+    """Add ``status`` (resolved, unknown or malformed), ``model``, ``res_id`` and ``registry_id`` for external ids."""
     module, name = split_once(F.col(column), ".")
-    targets = first_per_key(registry.select(*PAIR, "id", "model", "res_id"), PAIR).drop("id")
+    targets = first_per_key(registry.selectExpr(*PAIR, "id AS registry_id", "model", "res_id"), PAIR, ["registry_id"])
     split = rows.withColumns({"_module": module, "_name": name})
     joined = lookup(split, targets, {"_module": "module", "_name": "name"})
     status = F.when(module.isNull(), "malformed").when(F.col("model").isNull(), "unknown").otherwise("resolved")
-    return joined.select(*rows.columns, status.alias("status"), "model", "res_id")
+    return joined.select(*rows.columns, status.alias("status"), "model", "res_id", "registry_id")
 
 
 def resolve_external_ids(
@@ -84,7 +84,7 @@ def resolve_external_ids(
     """Find the record behind the template name of each message. Other names are reported, or fail a strict run."""
     with editing(spark, source, target) as db:
         names = db[MESSAGES].filter(F.col("template_xmlid").isNotNull()).select("id", "template_xmlid").distinct()
-        db.write_report(MESSAGE_TEMPLATES, resolve(names, "template_xmlid", db[REGISTRY]))
+        db.write_report(MESSAGE_TEMPLATES, resolve(names, "template_xmlid", db[REGISTRY]).drop("registry_id"))
         resolved = db.report(MESSAGE_TEMPLATES)
         failures = resolved.filter(F.col("status") != "resolved").groupBy("template_xmlid", "status").count()
         db.warn(UNRESOLVED_IDS, failures, "unknown or malformed external ids", strict)

@@ -20,6 +20,7 @@ def _text(field: str, lang: str, template: str = "m") -> str:
 
 
 BODY_TEXTS = f"FROM {_texts('body_html')}"
+NAME_TEXTS = f"FROM {_texts('name')}"
 
 SAVED_BODIES = f"""
 SELECT m.id AS template_id, wanted.lang, coalesce(own.text, base.text) AS text, own.text IS NULL AS fallback
@@ -203,3 +204,27 @@ WHERE state = 'translated' AND value <> '' AND name IS NOT NULL AND res_id IS NO
 GROUP BY name, res_id, lang
 HAVING texts > 1
 """
+
+EDITED_TEXTS = f"""
+WITH named AS (SELECT module, res_id FROM ir_model_data WHERE model = 'mail.template'),
+old AS (SELECT 'body_html' AS field, * {BODY_TEXTS} UNION ALL SELECT 'name', * {NAME_TEXTS}),
+copies AS (
+    SELECT * REPLACE ('en_US' AS lang) FROM old
+    WHERE field = 'body_html' AND lang = 'fr_FR'
+        AND (template_id IN (278, 340) OR template_id IN (SELECT res_id FROM named WHERE module = 'support'))
+),
+edited AS (
+    SELECT template_id, field, lang, CASE
+        WHEN field = 'body_html' AND lang IN ('en_US', 'de_DE')
+            AND (template_id = 406 OR template_id IN (SELECT res_id FROM named WHERE module IN ('account', 'core')))
+            THEN replace(text, 'object.user_id', 'object.user_ids and object.user_ids[0]')
+        WHEN field = 'name' AND lang = 'en_US' AND template_id IN (SELECT res_id FROM named WHERE module = 'survey')
+            THEN text || ' [after-sale: pending]'
+        ELSE text
+    END AS text
+    FROM (FROM copies UNION ALL FROM old ANTI JOIN copies USING (field, template_id, lang))
+)
+SELECT template_id, field, lang, old.text AS old_text, edited.text
+FROM edited LEFT JOIN old USING (template_id, field, lang)
+WHERE edited.text IS DISTINCT FROM old.text
+"""

@@ -3,17 +3,9 @@ import pytest
 from tablemend.errors import DataError
 from tablemend.registry import removal
 from tablemend.registry.external_ids import Rename, register_partner_ids, rename_external_ids, resolve_external_ids
-from tablemend.sources.schemas import REGISTRY, TEMPLATES
+from tablemend.sources.schemas import ACCESS_RULES, PARTNERS, REGISTRY, TEMPLATES
 from tablemend.sources.snapshot import latest_version, load_snapshot
-from tests.support import rows_of
-
-
-def registry(*names):
-    """Rows from (external id, model, res_id), numbered from 1."""
-    return [
-        {"id": row_id, "module": name.split(".")[0], "name": name.split(".")[1], "model": model, "res_id": res_id}
-        for row_id, (name, model, res_id) in enumerate(names, start=1)
-    ]
+from tests.support import registry, rows_of
 
 
 def test_rules_that_lead_to_the_same_name_or_to_each_other_break_no_uniqueness(spark, database, target):
@@ -58,3 +50,35 @@ def test_an_unknown_name_fails_a_strict_run(spark, database, target):
     with pytest.raises(DataError, match="no.such"):
         resolve_external_ids(spark, source, target, strict=True)
     assert latest_version(spark, target) is None
+
+
+@pytest.fixture
+def named_records(database):
+    names = [
+        ("a.rule", "ir.rule", 1), ("b.rule", "ir.rule", 1), ("a.gone", "ir.ui.view", 1), ("a.null", "ir.rule", None),
+    ]
+    names += [("b.null", "ir.rule", None), ("a.partner", "res.partner", 1)]
+    return database(ir_model_data=registry(*names), ir_rule=[{"id": 1}, {"id": 2}], res_partner=[{"id": 1}])
+
+
+def test_named_records_go_with_their_aliases(spark, named_records, target):
+    names = ["a.rule", "a.rule", "a.gone", "a.null", "a.partner", "nodot"]
+    with pytest.raises(DataError, match="unknown or unsupported"):
+        removal.delete_named_records(spark, named_records, target, external_ids=names, strict=True)
+    assert latest_version(spark, target) is None
+    assert rows_of(removal.delete_named_records(spark, named_records, target, external_ids=names)) == [
+        ("a.gone", "missing", "ir.ui.view", 1, 1),
+        ("a.null", "missing", "ir.rule", None, 0),
+        ("a.partner", "unsupported", "res.partner", 1, 1),
+        ("a.rule", "deleted", "ir.rule", 1, 2),
+        ("nodot", "unknown", None, None, 0),
+    ]
+    db = load_snapshot(spark, target)
+    assert [rows_of(db[table], "id") for table in (REGISTRY, ACCESS_RULES, PARTNERS)] == [[(5,), (6,)], [(2,)], [(1,)]]
+
+
+def test_any_table_can_be_allowed_and_other_aliases_can_stay(spark, named_records, target):
+    options = {"external_ids": ["a.rule", "a.partner"], "tables": [ACCESS_RULES, PARTNERS], "keep_aliases": True}
+    removal.delete_named_records(spark, named_records, target, **options)
+    db = load_snapshot(spark, target)
+    assert (rows_of(db[REGISTRY], "id"), db[PARTNERS].count()) == ([(2,), (3,), (4,), (5,)], 0)

@@ -1,16 +1,18 @@
 import json
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tablemend.errors import DataError
-from tablemend.sources.schemas import TEMPLATES
+from tablemend.functions.language_maps import translation_set
+from tablemend.sources.schemas import FILTERS, TEMPLATES, TRANSLATIONS
 from tablemend.sources.snapshot import load_snapshot
 from tablemend.sources.working_copy import editing
-from tablemend.translations import approved, backup, rows, templates
-from tablemend.translations.fields import BODY, stored_texts
-from tests.support import by_id, files_in, rows_of, stored_file
+from tablemend.translations import approved, audits, backup, edits, preserve, rows, templates
+from tablemend.translations.fields import BODY, edit_field, stored_texts
+from tests.support import by_id, files_in, records, registry, rows_of, stored_file
 
 TEXTS = {"en_US": ' "a"\n😀 ', "fr_FR": "", "es_ES": "c"}
 TEMPLATE = {"id": 1, "active": True, "model": "crm.lead", "body_html": json.dumps(TEXTS)}
@@ -94,3 +96,122 @@ def test_a_strict_run_fails_before_writing_and_another_reports(spark, database,
     assert not Path(target).exists()
     job(spark, source, target)
     assert load_snapshot(spark, target).report(report).count() == 1
+
+
+def bodies(*texts, **shared):
+    return records("id body_html", *enumerate(map(json.dumps, texts), start=1), **shared)
+
+
+def test_a_text_of_135_megabytes_survives_an_edit_with_its_other_languages(spark):
+    size = 135 * 2**20
+    body = F.concat(F.lit('{"fr_FR": "salut", "en_US": "'), F.repeat(F.lit("x"), F.col("id").cast("int")), F.lit('"}'))
+    template = spark.range(size, size + 1, numPartitions=1).withColumn(BODY, body)
+    edited = edit_field(template, BODY, lambda texts: translation_set(texts, "de_DE", F.lit("neu"))).select("id", BODY)
+    lengths = stored_texts(edited, BODY).select("lang", F.length("text"))
+    assert dict(lengths.collect()) == {"fr_FR": 5, "en_US": size, "de_DE": 3}
+
+
+def test_drift_is_exact_and_names_the_missing_side(spark, database, target):
+    copies = {"1_en_US": "é\n", "1_fr_FR": "same", "9_de_DE": "gone", "01_de_DE": "ignored"}
+    source = database(
+        mail_template=bodies({"en_US": "é", "fr_FR": "same", "de_DE": ""}),
+        file_store=[stored_file(f"approved/{name}.txt", text) for name, text in copies.items()],
+    )
+    approved.detect_content_drift(spark, source, target)
+    assert rows_of(load_snapshot(spark, target).report(approved.CONTENT_DRIFT)) == [
+        (1, "de_DE", "unapproved", 0, None),
+        (1, "en_US", "changed", 1, 2),
+        (9, "de_DE", "missing", None, 4),
+    ]
+
+
+def test_the_oldest_row_wins_when_rows_are_applied_or_folded_even_against_a_later_edit(spark, database, target):
+    translations = records(
+        "id res_id lang value state write_date",
+        (1, 1, "fr_FR", "", "to_translate", None),
+        (2, 1, "fr_FR", "vieux", "translated", datetime(2024, 1, 1)),
+        (3, 1, "fr_FR", "neuf", "translated", datetime(2025, 1, 1)),
+        (4, 2, "fr_fr", "autre", "translated", None),
+        (5, 2, "en_US", "other", "translated", None),
+        name="account.account,name",
+    )
+    source = database(ir_translation=translations, account_account=records("id name", (1, "one"), (2, "two")))
+    assert rows_of(rows.apply_translations(spark, source)) == [(1, "", 1), (2, "two", None)]
+    rows.fold_translations(spark, source, target)
+    assert rows_of(load_snapshot(spark, target)[rows.LANGUAGE_MAPS]) == [
+        ("account.account", "name", 1, "fr_FR", "vieux", '{"fr_FR":"vieux"}'),
+        ("account.account", "name", 2, "en_US,fr_fr", "other", '{"en_US":"other","fr_fr":"autre"}'),
+    ]
+    conflicts = rows_of(audits.audit_translation_conflicts(spark, source))
+    assert conflicts == [("account.account,name", 1, "fr_FR", 2, 2, 3, True)]
+
+
+def test_only_pending_rows_of_saved_bodies_are_marked(spark, database, target):
+    pending = [(1, 1, "to_translate"), (2, 1, "inprogress"), (3, 2, "to_translate"), (4, 1, None)]
+    source = database(
+        mail_template=bodies({"en_US": ""}, {"fr_FR": "a"}, active=True),
+        ir_translation=records("id res_id state", *pending, name="mail.template,body_html"),
+    )
+    assert by_id(backup.mark_translated(spark, source, target), "changed") == {1: True, 2: False, 3: False, 4: False}
+    states = by_id(load_snapshot(spark, target)[TRANSLATIONS], "state")
+    assert states == {1: "translated", 2: "inprogress", 3: "to_translate", 4: None}
+
+
+def test_a_template_without_an_english_name_is_never_superseded(spark, database):
+    names = records("id name", (1, '{"en_US": "x"}'), (2, '{"fr_FR": "x"}'), (3, None), (4, '{"en_US": "X"}'))
+    survivors = templates.delete_superseded_templates(spark, database(mail_template=names), name="x")
+    assert by_id(survivors, "name_en") == {2: None, 3: None, 4: "X"}
+
+
+def test_coverage_and_mismatched_fields(spark, database):
+    texts = {"en_US": "object.a", "fr_FR": "object.b", "de_DE": "object.a"}, {"en_US": ""}
+    source = database(mail_template=bodies(*texts, active=True))
+    assert rows_of(audits.audit_translation_coverage(spark, source)) == [
+        (None, "body_html", "de_DE", 0, 1, 1, 0),
+        (None, "body_html", "fr_FR", 1, 0, 1, 0),
+        (None, "name", "de_DE", 0, 0, 0, 2),
+        (None, "name", "fr_FR", 0, 0, 0, 2),
+    ]
+    assert rows_of(audits.audit_template_fields(spark, source)) == [(1, "fr_FR", "object.a", "object.b")]
+
+
+def test_edits_apply_in_order_to_chosen_templates_and_only_once(spark, database, target):
+    plan = [
+        edits.LanguageEdit("copy", ids=(1, 99), copy_from="fr_FR"),
+        edits.LanguageEdit("double", ids=(1,), external_ids=("m.one", "m.two", "m.none"), replace=("a", "aa")),
+        edits.LanguageEdit("tag", languages=("de_DE",), modules=("m",), append="!"),
+    ]
+    source = database(
+        mail_template=bodies({"fr_FR": "a"}, {"en_US": "ba", "de_DE": ""}, {"en_US": "a"}),
+        ir_model_data=registry(("m.one", "mail.template", 1), ("m.two", "mail.template", 2), ("m.x", "ir.rule", 3)),
+    )
+    expected = [(1, BODY, "en_US", None, "aa"), (2, BODY, "de_DE", "", "!"), (2, BODY, "en_US", "ba", "baa")]
+    assert rows_of(edits.apply_language_edits(spark, source, target, plan)) == expected
+    db, once = load_snapshot(spark, target), stored_bodies(spark, target)
+    assert json.loads(once[1]) == {"fr_FR": "a", "en_US": "aa"}
+    assert rows_of(db.report(edits.UNKNOWN_TEMPLATES)) == [(99, "copy")]
+    assert rows_of(db.report(edits.UNKNOWN_NAMES)) == [("m.none",)]
+    assert edits.apply_language_edits(spark, target, target, plan).isEmpty()
+    assert stored_bodies(spark, target) == once
+
+
+def test_fields_of_any_table_are_preserved_as_maps_or_as_rows(spark, database, target):
+    fields = [preserve.TranslatedField("ir.filters", "name"), preserve.TranslatedField("res.partner", "name", True)]
+    options = {"fields": fields, "languages": ["es_ES", "it_IT"]}
+    source = database(
+        ir_filters=records("id name", (1, '{"en_US": "one", "es_ES": "uno"}'), (2, "no map")),
+        res_partner=records("id name", (1, "Ann"), (2, None)),
+        ir_translation=records(
+            "id value", (1, ""), (2, "Ana"), (3, "late"), name="res.partner,name", res_id=1, lang="es_ES"
+        ),
+    )
+    preserve.save_translated_fields(spark, source, target, **options)
+    with editing(spark, target, target) as db:
+        db.update(FILTERS, db[FILTERS].replace('{"en_US": "one", "es_ES": "uno"}', '{"en_US": "one"}'))
+    with pytest.raises(DataError, match="missing"):
+        preserve.restore_translated_fields(spark, target, target, fields, ["fr_FR"])
+    preserve.restore_translated_fields(spark, target, target, **options)
+    db = load_snapshot(spark, target)
+    assert by_id(db[FILTERS], "name") == {1: '{"en_US":"one","es_ES":"uno","it_IT":"one"}', 2: "no map"}
+    restored = rows_of(db[TRANSLATIONS], "id", "lang", "value", "state")
+    assert restored == [(4, "es_ES", "Ana", "translated"), (5, "it_IT", "Ann", "translated")]
