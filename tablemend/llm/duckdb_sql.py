@@ -36,7 +36,8 @@ passages AS (
 hits AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
            string_agg(DISTINCT item, ',' ORDER BY item) AS items
-    FROM (SELECT doc_id, item, unnest(range(place, place + size)) AS word FROM passages JOIN windows USING (size, passage))
+    FROM (SELECT doc_id, item, unnest(range(place, place + size)) AS word
+          FROM passages JOIN windows USING (size, passage))
     GROUP BY doc_id)
 SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
        sha256(coalesce(items, '')) AS items_sha256, hits.n_hit IS NOT NULL AS contaminated

@@ -90,7 +90,7 @@ class CrossPolytopeIndex:
 
     @classmethod
     def for_recall(cls, vectors: int, threshold: float, recall: float, probes: int = 3) -> "CrossPolytopeIndex":
-        """Enough hashes to keep buckets small, and enough tables to find a pair at ``threshold`` with chance ``recall``.
+        """Enough hashes for small buckets, and enough tables to find a pair at ``threshold`` with chance ``recall``.
 
         A random rotation makes all pairs at one angle alike, so the chance per table is measured on random pairs.
         """
@@ -196,7 +196,8 @@ def group_similar_vectors(
         raise ValueError("the threshold must lie in (0, 1] and the recall in (0, 1)")
     rows = embeddings.select(F.col(key).alias("id"), F.when(_has_direction(vector), F.col(vector)).alias("vector"))
     index = index or CrossPolytopeIndex.for_recall(rows.count(), threshold, recall)
-    distinct = rows.dropna(subset="vector").groupBy("vector").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+    by_vector = rows.dropna(subset="vector").groupBy("vector")
+    distinct = by_vector.agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     buckets = map_lists(embeddings.sparkSession, "vector", index, "array<bigint>")
     distinct = materialize(distinct.withColumn("buckets", buckets).withColumn("node", F.monotonically_increasing_id()))
 

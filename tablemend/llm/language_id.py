@@ -14,7 +14,6 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tablemend.errors import DataError
 from tablemend.llm.batches import map_texts, offsets_of

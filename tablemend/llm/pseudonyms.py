@@ -169,8 +169,8 @@ class _Rewriter:
     def __init__(self, cipher: Feistel, month_first: bool, kinds: Sequence[str] = tuple(SHAPES)):
         if not cipher.key:
             raise ValueError("pseudonyms need a secret key")
-        formats = {"email": _email, "iban": _iban, "phone": _phone, "ssn": _social_security, "ipv4": _ipv4, "card": _card}
-        formats["date"] = partial(_date, month_first=month_first)
+        formats = {"email": _email, "iban": _iban, "phone": _phone, "ssn": _social_security}
+        formats |= {"date": partial(_date, month_first=month_first), "ipv4": _ipv4, "card": _card}
         chosen = {kind: partial(formats[kind], cipher) for kind in kinds}
         self._formats: dict[str, Callable[[str], str]] = {kind: chosen[kind] for kind in SHAPES if kind in chosen}
 

@@ -150,7 +150,8 @@ def corpus_toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity score, and the label that it predicts."""
-    scored = score_toxicity(read_table(spark, folder, "documents"), corpus_toxicity_model(spark, folder), output="score")
+    model = corpus_toxicity_model(spark, folder)
+    scored = score_toxicity(read_table(spark, folder, "documents"), model, output="score")
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
 

@@ -20,7 +20,7 @@ class SampleBound:
 
 
 def is_held_out(key: str = "doc_id", folds: int = 5) -> Column:
-    """Whether a row is kept from training: one in ``folds``, by the CRC-32 of its key as text, and any without a key."""
+    """Whether a row is kept from training: one in ``folds``, by the CRC-32 of its key as text, and any with none."""
     return F.coalesce(F.crc32(F.col(key).cast("string")) % folds == 0, F.lit(True))
 
 

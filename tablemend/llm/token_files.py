@@ -74,7 +74,7 @@ class _Encoder:
 
     @cached_property
     def _by_chunks(self) -> ChunkEncoder | None:
-        """A plain byte-level tokenizer treats each word on its own, so that it need see each distinct word only once."""
+        """A plain byte-level tokenizer treats each word on its own, so it need see each distinct word only once."""
         tokenizer, split = self._tokenizer, self._tokenizer.pre_tokenizer
         plain = (
             isinstance(split, pre_tokenizers.ByteLevel)

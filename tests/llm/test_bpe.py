@@ -23,7 +23,9 @@ from tests.llm.support import (
     with_clashing_columns,
 )
 
-AWKWARD = st.lists(st.sampled_from([*"aZé東5 ,.\n\t\r\x0b\x1c\x85\xa0\u2003\u3000\u200b🙂’", "  ", "'s", "'", "ll", "the"]))
+AWKWARD = st.lists(
+    st.sampled_from([*"aZé東5 ,.\n\t\r\x0b\x1c\x85\xa0\u2003\u3000\u200b🙂’", "  ", "'s", "'", "ll", "the"])
+)
 
 
 def library_encoding(ranks) -> tiktoken.Encoding:

@@ -15,7 +15,9 @@ from tablemend.llm.tiling import compare_within_buckets
 from tablemend.session import session_settings
 from tests.llm.support import documents_of, smallest_reachable
 
-SCATTERED = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": 7}
+SCATTERED = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
+}
 
 
 def test_slices_hold_whole_texts_in_order():
@@ -56,7 +58,9 @@ def test_tiles_show_every_pair_once_and_split_a_hot_bucket(spark):
     rows = [(bucket, member) for bucket, members in buckets.items() for member in members]
     postings = spark.createDataFrame(rows, "bucket bigint, member bigint")
     with session_settings(spark, SCATTERED):
-        found = compare_within_buckets(postings, "member", 10, list_pairs, "one long, other long, tile_size long").collect()
+        found = compare_within_buckets(
+            postings, "member", 10, list_pairs, "one long, other long, tile_size long"
+        ).collect()
     expected = Counter(pair for members in buckets.values() for pair in combinations(members, 2))
     assert Counter(tuple(sorted(row[:2])) for row in found) == expected
     assert max(row.tile_size for row in found) < 50

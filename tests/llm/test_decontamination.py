@@ -43,13 +43,17 @@ def test_one_or_several_automata_match_brute_force(spark, automaton_bytes):
     chance = random.Random(1)
 
     def text(size):
-        return "".join(chance.choice(["a", "B", "é", "É", "7"]) + chance.choice([" ", ", ", "_", "\n"]) for _ in range(size))
+        return "".join(
+            chance.choice(["a", "B", "é", "É", "7"]) + chance.choice([" ", ", ", "_", "\n"]) for _ in range(size)
+        )
 
     items = [(n, text(chance.randint(3, 12))) for n in range(5, 20)]
     items += [(1, None), (2, "?!"), (None, "x"), (3, "seven eight"), items[0], (100, items[1][1])]
     texts = [*ODD_TEXTS, *(text(chance.randint(1, 150)) for _ in range(60))]
     options = {"window": 4, "automaton_bytes": automaton_bytes}
-    found = column_of(find_benchmark_passages(documents_of(spark, texts), benchmark_of(spark, items), **options), "overlap")
+    found = column_of(
+        find_benchmark_passages(documents_of(spark, texts), benchmark_of(spark, items), **options), "overlap"
+    )
     assert [(row.n_words, row.n_hit, row["items"]) for row in found] == [brute_force(text, items, 4) for text in texts]
     for text, row in zip(texts, found):
         assert all(one.end_word < other.first_word for one, other in zip(row.passages, row.passages[1:]))
@@ -58,7 +62,9 @@ def test_one_or_several_automata_match_brute_force(spark, automaton_bytes):
 
 
 def test_questions_and_answers_are_located_at_the_end_of_a_very_long_text(spark):
-    exam = spark.createDataFrame([("q1", "Où est la gare?", "Near the river")], "name string, question string, answer string")
+    exam = spark.createDataFrame(
+        [("q1", "Où est la gare?", "Near the river")], "name string, question string, answer string"
+    )
     text = f"🙂 {prose(random.Random(2), 300_000)} -- Où EST,\nla gare! No: near the_river."
     scanned = find_benchmark_passages(documents_of(spark, [text]), exam, fields=["question", "answer"], item="name")
     (overlap,) = column_of(scanned, "overlap")

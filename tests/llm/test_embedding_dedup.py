@@ -22,7 +22,9 @@ def unit(vectors):
 def at_cosine(chance, vectors, cosine):
     """For each unit vector, a random one at exactly the given cosine."""
     noise = chance.standard_normal(vectors.shape)
-    return cosine * vectors + math.sqrt(1 - cosine**2) * unit(noise - vectors * (noise * vectors).sum(-1, keepdims=True))
+    return cosine * vectors + math.sqrt(1 - cosine**2) * unit(
+        noise - vectors * (noise * vectors).sum(-1, keepdims=True)
+    )
 
 
 def brute_force(ids, vectors):

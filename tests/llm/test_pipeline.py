@@ -16,11 +16,20 @@ from tests.llm.support import CLASHING, assert_clashing_columns_intact, prose
 def write_corpus(folder, documents, labels, benchmark) -> str:
     def write(name, rows, **types):
         schema = pa.schema(types)
-        pq.write_table(pa.Table.from_pylist([dict(zip(types, row)) for row in rows], schema), folder / f"{name}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist([dict(zip(types, row)) for row in rows], schema), folder / f"{name}.parquet"
+        )
 
     extra = [f"own {name}" for name in CLASHING]
     rows = [(key, text, text and len(text) or None, *extra) for key, text in documents]
-    write("documents", rows, doc_id=pa.int64(), text=pa.string(), n_chars=pa.int64(), **dict.fromkeys(CLASHING, pa.string()))
+    write(
+        "documents",
+        rows,
+        doc_id=pa.int64(),
+        text=pa.string(),
+        n_chars=pa.int64(),
+        **dict.fromkeys(CLASHING, pa.string()),
+    )
     write("labels", labels, doc_id=pa.int64(), toxic=pa.int32())
     write("benchmark", benchmark, item_id=pa.int64(), text=pa.string())
     return str(folder)

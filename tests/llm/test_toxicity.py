@@ -73,7 +73,13 @@ def test_windows_overlap_and_cover_every_word_of_every_text(texts):
 
 def test_abuse_is_found_anywhere_in_a_very_long_text_and_in_unseen_forms(spark, model):
     clean = prose(random.Random(3), 50_000)
-    texts = [clean, f"zgrux zgruxa {clean}", f"{clean} zgruxen, zgrux {clean}", f"{clean} “ZGRUX” Zgruxig!", "ka zgruxumi lo"]
+    texts = [
+        clean,
+        f"zgrux zgruxa {clean}",
+        f"{clean} zgruxen, zgrux {clean}",
+        f"{clean} “ZGRUX” Zgruxig!",
+        "ka zgruxumi lo",
+    ]
     scores = column_of(score_toxicity(documents_of(spark, texts), model), "toxicity")
     assert [score >= 0.5 for score in scores] == [False, True, True, True, True]
 
@@ -82,7 +88,9 @@ def test_odd_rows_are_scored_and_the_filter_keeps_their_columns(spark, model):
     scores = column_of(score_toxicity(documents_of(spark, ODD_TEXTS), model), "toxicity")
     assert scores[:3] == [0, 0, 0] and all(0 <= score <= 1 for score in scores)
     assert scores[-1] == pytest.approx(scores[-2])
-    documents = with_clashing_columns(documents_of(spark, [None, "", "kalo", "kalo", "zgrux zgruxa"], [None, 1, 2, 2, 3]))
+    documents = with_clashing_columns(
+        documents_of(spark, [None, "", "kalo", "kalo", "zgrux zgruxa"], [None, 1, 2, 2, 3])
+    )
     kept = drop_toxic(documents, model)
     assert kept.columns == documents.columns
     assert [row.text for row in kept.collect()] == [None, "", "kalo", "kalo"]
