@@ -11,7 +11,7 @@ import hashlib
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import astuple, dataclass
 from functools import partial
 
@@ -22,12 +22,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemend.llm.batches import prepare_workers, valid_text
-from tablemend.operators.joins import lookup
+from tablemend.operators.joins import lookup, sparse_lookup
 from tablemend.operators.names import free_name
 from tablemend.sources.folders import list_names
 from tablemend.sources.scratch import materialize, scratch_folder
 
 LEDGER = "blob binary, versions array<string>, findings array<struct<version: string, start: bigint, end: bigint>>"
+SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 _FINDING_TYPE = pa.struct({"version": pa.string(), "start": pa.int64(), "end": pa.int64()})
 
 
@@ -63,7 +64,12 @@ def _entropy(value: str) -> float:
 
 # Assigned credentials, cloud access key ids and long hexadecimal strings.
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=12,
+    ),
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
@@ -74,11 +80,15 @@ RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\r\n]*(?:-----END [A-Z ]{1,32}-----)?"),
     Rule("web_token", r"\beyJ[\w-]{8,500}\.eyJ[\w-]{8,}\.[\w-]*"),
     Rule("vendor_token", r"\b(?:gh[pousr]_|glpat-|xox[abprs]-|[rs]k_live_|AIza)[\w-]{20,}", min_entropy=3.0),
-    Rule("bearer", r"(?i)\bbearer\x20+([\w+/.=~-]{20,})", 1, min_entropy=3.5),
-    Rule("url_password", r"://[^\s/:@]{1,256}:([^\s/@]{1,256})@", 1, 4),
+    Rule("bearer", r"(?i)\bbearer\x20+([\w+/.=~-]{20,})", group=1, min_entropy=3.5),
+    Rule("url_password", r"://[^\s/:@]{1,256}:([^\s/@]{1,256})@", group=1, min_length=4),
 )
 
 
+def _texts(values: Iterable[str]) -> Column:
+    return F.lit(list(values)).cast("array<string>")
+
+
 def _blob(text: str) -> Column:
     return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
 
@@ -104,7 +114,9 @@ def _scan(rules: Sequence[Rule], batches: Iterator[pa.RecordBatch]) -> Iterator[
 
 
 def update_ledger(
-    history: DataFrame, ledger: str, rules: Sequence[Rule] = RULES, keys: Sequence[str] = ("doc_id",), text: str = "text"
+    history: DataFrame, ledger: str, rules: Sequence[Rule] = RULES, keys: Sequence[str] = (
+        "doc_id",
+    ), text: str = "text"
 ) -> int:
     """Scan the pairs of blob and rule version that the ledger lacks, and return how many blobs that took.
 
@@ -114,7 +126,7 @@ def update_ledger(
     """
     spark, rules = history.sparkSession, list(dict.fromkeys(rules))
     prepare_workers(spark)
-    current = F.lit([rule.version for rule in rules]).cast("array<string>")
+    current = _texts(rule.version for rule in rules)
     rows = history.select(_blob(text).alias("blob"), F.xxhash64(*keys).alias("place"), valid_text(text).alias("text"))
     seen = read_ledger(spark, ledger).select("blob", F.array_intersect("versions", current).alias("seen"))
     lacking = F.array_except(current, F.flatten(F.collect_set("seen"))).alias("versions")
@@ -127,6 +139,24 @@ def update_ledger(
     return count
 
 
+def _with_findings(
+    history: DataFrame, ledger: str | None, rules: Sequence[Rule], keys: Sequence[str], text: str, output: str, join
+) -> DataFrame:
+    spark, rules = history.sparkSession, list(dict.fromkeys(rules))
+    ledger = ledger or scratch_folder(spark, "ledger")
+    update_ledger(history, ledger, rules, keys, text)
+
+    versions, kinds = _texts(rule.version for rule in rules), _texts(rule.kind for rule in rules)
+    found = read_ledger(spark, ledger).select("blob", F.inline("findings"))
+    found = found.withColumn("rule", F.array_position(versions, F.col("version")) - 1).filter("rule >= 0")
+    ordered = F.sort_array(F.collect_set(F.struct("start", "rule", "end")))
+    spans = F.transform(ordered, lambda span: F.struct(kinds[span.rule], span.start, span.end)).cast(SPANS)
+    blob, listed = free_name("blob", history), free_name("spans", history)
+    by_blob = materialize(found.groupBy(F.col("blob").alias(blob)).agg(spans.alias(listed)))
+    joined = join(history.withColumn(blob, _blob(text)), by_blob, blob)
+    return joined.withColumn(output, F.coalesce(listed, F.array())).drop(blob, listed)
+
+
 def find_secrets(
     history: DataFrame,
     ledger: str | None = None,
@@ -142,21 +172,7 @@ def find_secrets(
     text. Null and repeated keys do no harm; a row repeated in both keys and text may be scanned twice, but is reported
     once. Findings of other rule versions are ignored. Without ``ledger``, a new one is begun in the checkpoint folder.
     """
-    spark, rules = history.sparkSession, list(dict.fromkeys(rules))
-    ledger = ledger or scratch_folder(spark, "ledger")
-    update_ledger(history, ledger, rules, keys, text)
-
-    versions, kinds = (F.lit([getattr(rule, what) for rule in rules]).cast("array<string>") for what in ("version", "kind"))
-    found = read_ledger(spark, ledger).select("blob", F.inline("findings"))
-    found = found.withColumn("rule", F.array_position(versions, F.col("version")) - 1).filter("rule >= 0")
-    ordered = F.sort_array(F.collect_set(F.struct("start", "rule", "end")))
-    spans = F.transform(
-        ordered, lambda span: F.struct(kinds[span.rule].alias("kind"), span.start.alias("start"), span.end.alias("end"))
-    )
-    blob, listed = free_name("blob", history), free_name("spans", history)
-    by_blob = materialize(found.groupBy(F.col("blob").alias(blob)).agg(spans.alias(listed)))
-    joined = lookup(history.withColumn(blob, _blob(text)), by_blob, blob)
-    return joined.withColumn(output, F.coalesce(listed, F.array())).drop(blob, listed)
+    return _with_findings(history, ledger, rules, keys, text, output, lookup)
 
 
 def without_spans(text: Column, spans: Column, marker: str) -> Column:
@@ -175,14 +191,20 @@ def without_spans(text: Column, spans: Column, marker: str) -> Column:
 
 
 def redact_secrets(
-    history: DataFrame, marker: str = "[REDACTED]", text: str = "text", length: str | None = None, **options
+    history: DataFrame,
+    marker: str = "[REDACTED]",
+    ledger: str | None = None,
+    rules: Sequence[Rule] = RULES,
+    keys: Sequence[str] = ("doc_id",),
+    text: str = "text",
+    length: str | None = None,
 ) -> DataFrame:
     """Replace all that ``find_secrets`` finds by ``marker``, and correct the column ``length`` where a text changes.
 
     All rows stay. Those without a secret, null and empty texts among them, are unchanged.
     """
     spans = free_name("secrets", history)
-    found = find_secrets(history, text=text, output=spans, **options)
+    found = _with_findings(history, ledger, rules, keys, text, spans, sparse_lookup)
     redacted = found.withColumn(text, without_spans(F.col(text), F.col(spans), marker))
     if length in history.columns:
         measured = F.length(text).cast(history.schema[length].dataType)

@@ -22,7 +22,7 @@ from xxhash import xxh64_intdigest
 from tablemend.llm.batches import as_bytes, bounded_ranges, concatenated_ranges, map_texts, offsets_of
 from tablemend.llm.components import LINKS, connected_components, spanning_links
 from tablemend.llm.tiling import Tiles, compare_within_buckets
-from tablemend.operators.joins import drop_matching, keep_matching, lookup
+from tablemend.operators.joins import lookup, sparse_lookup
 from tablemend.operators.names import free_name
 from tablemend.sources.scratch import materialize
 
@@ -145,11 +145,11 @@ def drop_near_duplicates(
     members = _grouped(documents, identity, text, shingle_words, max_distance).groupBy("root", "id").count()
     firsts = members.groupBy("root").agg(F.min("id").alias("first"), F.sum("count").alias("size")).filter("size > 1")
     judged = lookup(members, firsts, "root", "inner").withColumn("stays", F.col("id") == F.col("first"))
-    surplus = materialize(judged.filter(~F.col("stays") | (F.col("count") > 1)).select("id", "stays"))
-
-    name = free_name("id", documents)
-    rows = documents.withColumn(name, identity)
-    kept, repeated = drop_matching(rows, surplus, {name: "id"}, unique=True), surplus.filter("stays")
-    if not repeated.isEmpty():
-        kept = kept.union(keep_matching(rows, repeated, {name: "id"}, unique=True).dropDuplicates([name]))
-    return kept.drop(name)
+    name, stays = free_name("id", documents), free_name("stays", documents)
+    surplus = materialize(judged.filter(~F.col("stays") | (F.col("count") > 1)).select("id", "stays").toDF(name, stays))
+
+    rows = sparse_lookup(documents.withColumn(name, identity), surplus, name)
+    kept = rows.filter(F.isnull(stays))
+    if not surplus.filter(stays).isEmpty():
+        kept = kept.union(rows.filter(stays).dropDuplicates([name]))
+    return kept.drop(name, stays)
