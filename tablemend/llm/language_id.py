@@ -8,21 +8,24 @@ training texts of that language do. Prediction is one pass over the rows, withou
 
 import sys
 import unicodedata
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablemend.errors import DataError
-from tablemend.llm.batches import map_texts, offsets_of
+from tablemend.llm.batches import map_texts, offsets_of, prepare_workers, valid_text
 from tablemend.llm.sampling import SampleBound, training_sample
 
 UNDETERMINED = "und"
 FEATURE_BITS = 15
 FEATURES = 1 << FEATURE_BITS
 LONGEST_GRAM = 3
+DISTANCE_STEPS = 1000
 
 # A centroid takes 128 KB, so this bounds what is broadcast to 256 MB.
 MAX_CENTROIDS = 2048
@@ -43,7 +46,7 @@ def _folded_characters() -> np.ndarray:
 
 
 def _term_frequencies(text: str) -> SparseVector:
-    """The features of a text that has a letter, and 1 + the logarithm of their counts."""
+    """The features of a text that has a letter, and the square roots of their counts."""
     characters = _folded_characters()[np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4")]
     visible = characters != _SPACE
     kept = np.r_[True, visible[1:] | visible[:-1]]
@@ -55,7 +58,7 @@ def _term_frequencies(text: str) -> SparseVector:
         grams.append(hashes)
     counts = np.bincount(np.concatenate(grams) >> 32 - FEATURE_BITS)
     features = np.flatnonzero(counts > 0)
-    return features, 1 + np.log(counts[features], dtype=np.float32)
+    return features, np.sqrt(counts[features], dtype=np.float32)
 
 
 def _has_letter(text: str) -> bool:
@@ -68,8 +71,8 @@ def _unit_vector(frequencies: SparseVector, idf: np.ndarray) -> SparseVector:
     return features, weights / np.linalg.norm(weights)
 
 
-def _cluster(vectors: list[SparseVector], count: int, rounds: int = 8) -> tuple[np.ndarray, np.ndarray]:
-    """Spherical k-means: at most ``count`` unit centroids, and each vector's cosine with the nearest."""
+def _cluster(vectors: list[SparseVector], count: int, rounds: int = 8) -> np.ndarray:
+    """Spherical k-means: at most ``count`` unit centroids."""
     features, weights = map(np.concatenate, zip(*vectors))
     sizes = np.array([len(own) for own, _ in vectors])
     starts = offsets_of(sizes)[:-1]
@@ -89,17 +92,17 @@ def _cluster(vectors: list[SparseVector], count: int, rounds: int = 8) -> tuple[
     for _ in range(rounds):
         nearest = cosines(centroids).argmax(axis=0)
         centroids = [centroid(nearest == cluster) for cluster in np.unique(nearest)]
-    return np.array(centroids), cosines(centroids).max(axis=0)
+    return np.array(centroids)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Inverse document frequencies, and for each centroid (a column) its language and the distance it accepts."""
+    """Inverse document frequencies, the centroids (columns) with their languages, and each language's reach."""
 
     idf: np.ndarray
     centroids: np.ndarray
     languages: tuple[str, ...]
-    radii: tuple[float, ...]
+    radii: dict[str, float]
 
     def guess(self, text: str) -> tuple[str, float, bool, str]:
         if not self.languages or not _has_letter(text):
@@ -108,13 +111,42 @@ class LanguageModel:
         cosines = weights @ self.centroids.take(features, axis=0)
         best = int(cosines.argmax())
         nearest, score = self.languages[best], min(float(cosines[best]), 1.0)
-        rejected = 1 - score > self.radii[best]
+        rejected = 1 - score > self.radii.get(nearest, 0)
         return nearest, score, rejected, UNDETERMINED if rejected else nearest
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         return pa.array([self.guess(text) for text in texts.to_pylist()], _GUESS_TYPE)
 
 
+def _count_features(weights: dict[str, int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The weight of a task's texts that have each feature. The feature after the last stands for all texts."""
+    counts = np.zeros(FEATURES + 1, np.int64)
+    for batch in batches:
+        for text, language in zip(batch["text"].to_pylist(), batch["label"].to_pylist()):
+            if _has_letter(text):
+                counts[np.r_[_term_frequencies(text)[0], FEATURES]] += weights[language]
+    yield pa.record_batch({"feature": np.flatnonzero(counts), "texts": counts[counts > 0]})
+
+
+def _inverse_document_frequencies(labelled: DataFrame, sizes: dict[str, int]) -> np.ndarray:
+    """Every language counts about equally. Otherwise the largest one's own n-grams would get the least weight."""
+    prepare_workers(labelled.sparkSession)
+    count = partial(_count_features, {language: round(max(sizes.values()) / size) for language, size in sizes.items()})
+    totals = labelled.mapInArrow(count, "feature bigint, texts bigint").groupBy("feature").sum("texts").toArrow()
+    counts = np.ones(FEATURES + 1)
+    counts[totals[0].to_numpy()] += totals[1].to_numpy()
+    return (1 + np.log(counts[FEATURES] / counts[:FEATURES])).astype(np.float32)
+
+
+def _covering_distances(labelled: DataFrame, model: LanguageModel, coverage: float) -> dict[str, float]:
+    """For each language, the distance within which that share of its rightly classified texts lie."""
+    guessed = identify_languages(labelled, model).select("label", "language.nearest", "language.score")
+    step = F.ceil((1 - F.col("score")) * DISTANCE_STEPS).alias("step")
+    histogram = guessed.groupBy("nearest", step).agg(F.count_if(F.col("label") == F.col("nearest")).alias("texts"))
+    covering = F.percentile("step", coverage, F.col("texts")) / DISTANCE_STEPS
+    return dict(histogram.groupBy("nearest").agg(covering.alias("distance")).dropna().collect())
+
+
 def fit_language_model(
     documents: DataFrame,
     centroids_per_language: int = 4,
@@ -124,32 +156,30 @@ def fit_language_model(
     label: str = "lang",
     text: str = "text",
 ) -> LanguageModel:
-    """Fit the classifier on a sample of at most ``bound``, balanced over the languages.
+    """Fit the centroids on a sample of at most ``bound``, balanced over the languages, and all else on all rows.
 
-    A language accepts the cosine distance within which the share ``coverage`` of its training texts lie, widened by
-    ``margin`` of the way from there to 1. Rows with a null label or without a letter teach nothing, and copies count
-    once. If none are left, the model knows no language and calls every text ``und``.
+    One pass counts the document frequencies. Another finds the cosine distance within which the share ``coverage`` of
+    each language's texts lie; the language accepts that distance, widened by ``margin`` of the way from there to 1.
+    Rows with a null label or without a letter teach nothing. If none are left, the model calls every text ``und``.
     """
-    texts, labels = training_sample(documents, label, bound, text=text)
+    labelled = documents.select(valid_text(text).alias("text"), F.col(label).cast("string").alias("label"))
+    labelled = labelled.filter(F.col("label").isNotNull())
+    sizes = dict(labelled.groupBy("label").count().take(MAX_CENTROIDS + 1))
+    if len(sizes) * centroids_per_language > MAX_CENTROIDS:
+        raise DataError(f"so many languages would need more than {MAX_CENTROIDS} centroids")
+    idf = _inverse_document_frequencies(labelled, sizes)
     by_language: dict[str, list[SparseVector]] = {}
-    occurrences = np.zeros(FEATURES)
-    for value, language in zip(texts, labels):
+    for value, language in zip(*training_sample(labelled, "label", bound)):
         if _has_letter(sample := value.as_py()):
-            features, weights = _term_frequencies(sample)
-            by_language.setdefault(str(language), []).append((features.astype(np.int32), weights))
-            occurrences[features] += 1
-    if len(by_language) * centroids_per_language > MAX_CENTROIDS:
-        raise DataError(f"{len(by_language)} languages would need more than {MAX_CENTROIDS} centroids")
-    idf = (1 + np.log((1 + sum(map(len, by_language.values()))) / (1 + occurrences))).astype(np.float32)
-
-    centroids, languages, radii = [np.empty((0, FEATURES), np.float32)], [], []
-    for language, frequencies in sorted(by_language.items()):
-        own, cosines = _cluster([_unit_vector(vector, idf) for vector in frequencies], centroids_per_language)
-        radius = float(np.quantile(1 - cosines, coverage))
-        centroids.append(own)
-        languages += [language] * len(own)
-        radii += [radius + margin * (1 - radius)] * len(own)
-    return LanguageModel(idf, np.ascontiguousarray(np.concatenate(centroids).T), tuple(languages), tuple(radii))
+            features, weights = _unit_vector(_term_frequencies(sample), idf)
+            by_language.setdefault(language, []).append((features.astype(np.int32), weights))
+
+    clusters = {language: _cluster(by_language[language], centroids_per_language) for language in sorted(by_language)}
+    centroids = np.concatenate([np.empty((0, FEATURES), np.float32), *clusters.values()])
+    languages = tuple(language for language, own in clusters.items() for _ in own)
+    model = LanguageModel(idf, np.ascontiguousarray(centroids.T), languages, {})
+    distances = _covering_distances(labelled, model, coverage)
+    return replace(model, radii={language: radius + margin * (1 - radius) for language, radius in distances.items()})
 
 
 def identify_languages(
