@@ -18,14 +18,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def given_tables(scale: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
