@@ -3,10 +3,11 @@
 After Andoni et al., "Practical and Optimal LSH for Angular Distance" (2015). A vector is rotated by three rounds of
 random signs and a fast Hadamard transform; its hash is the nearest signed axis. A table joins several hashes into a
 bucket, and a vector probes its few likeliest buckets in each table. Vectors that share a bucket are candidates, and
-every candidate pair is verified by its cosine in double precision.
+a candidate pair links only once its cosine has been verified in double precision.
 
-Identical vectors are hashed once. A pair counts only in the first bucket that it shares, so that tasks can return
-link counts and spanning links instead of pairs.
+Identical vectors are hashed once. A vector is not copied into all its buckets: a sketch of 256 signs goes first, and
+the vector follows only where that meets a similar one. A pair counts only in the first bucket that it shares, so that
+tasks can return link counts and spanning links instead of pairs.
 """
 
 import math
@@ -19,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablemend.llm.batches import flat_values, list_array, map_lists
+from tablemend.llm.batches import binary_array, flat_bytes, flat_values, list_array, map_lists
 from tablemend.llm.components import connected_components, local_components
-from tablemend.llm.tiling import Tiles, compare_within_buckets
+from tablemend.llm.tiling import PAIRS_AT_ONCE, Tiles, compare_within_buckets
 from tablemend.operators.joins import lookup
 from tablemend.sources.scratch import materialize
 
@@ -30,9 +31,12 @@ AXES = 64
 HASH_BITS = 7
 MAX_HASHES = 5
 
+SKETCH_BITS = 4 * AXES
+# The share of the pairs at the threshold that their sketches may keep apart.
+SKETCH_LOSS = 1e-5
+
 USUAL_BUCKET_SIZE = 256
 BLOCK_SIZE = 1024
-PAIRS_AT_ONCE = 1 << 18
 
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
@@ -69,6 +73,22 @@ def _share_any(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return (one[:, :, None] == other[:, None, :]).any(axis=(1, 2))
 
 
+def _sketch_radius(threshold: float) -> int:
+    """The most signs in which a pair at the threshold is taken to differ. Each does with the chance angle / pi."""
+    chance, within = math.acos(threshold) / math.pi, 0.0
+    for radius in range(SKETCH_BITS):
+        within += math.comb(SKETCH_BITS, radius) * chance**radius * (1 - chance) ** (SKETCH_BITS - radius)
+        if within >= 1 - SKETCH_LOSS:
+            return radius
+    return SKETCH_BITS
+
+
+def _padded_columns(matrix: np.ndarray) -> np.ndarray:
+    padded = np.zeros((max(AXES, 1 << (matrix.shape[1] - 1).bit_length()), len(matrix)), np.float32)
+    padded[: matrix.shape[1]] = matrix.T
+    return padded
+
+
 def _by_dimension(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The row numbers and the matrix of the vectors of each length, scaled so that nothing overflows."""
     values, offsets = flat_values(vectors)
@@ -110,23 +130,42 @@ class CrossPolytopeIndex:
         """
         buckets = np.empty((len(vectors), self.tables, self.probes), np.int64)
         for rows, matrix in _by_dimension(vectors):
-            dimension = matrix.shape[1]
-            padded = np.zeros((max(AXES, 1 << (dimension - 1).bit_length()), len(rows)), np.float32)
-            padded[:dimension] = matrix.T
+            dimension, columns = matrix.shape[1], _padded_columns(matrix)
             for table in range(self.tables):
-                codes = _likeliest_buckets(self._rotations(padded, table), self.probes)
-                buckets[rows, table] = dimension * self.tables + table << HASH_BITS * self.hashes | codes
+                codes = _likeliest_buckets(self._rotations(columns, table, self.hashes), self.probes)
+                buckets[rows, table] = (dimension * self.tables + table) << (HASH_BITS * self.hashes) | codes
         return buckets
 
-    def _rotations(self, columns: np.ndarray, table: int) -> Iterator[np.ndarray]:
-        for number in range(self.hashes):
+    def sketches(self, vectors: pa.Array) -> np.ndarray:
+        """For each vector, the signs of further rotations of it, packed into bytes."""
+        sketches = np.empty((len(vectors), SKETCH_BITS // 8), np.uint8)
+        for rows, matrix in _by_dimension(vectors):
+            rotations = self._rotations(_padded_columns(matrix), self.tables, SKETCH_BITS // AXES)
+            sketches[rows] = np.packbits(np.hstack(list(rotations)) < 0, axis=1)
+        return sketches
+
+    def _rotations(self, columns: np.ndarray, table: int, count: int) -> Iterator[np.ndarray]:
+        for number in range(count):
             rotated = columns
             for signs in _signs(self.seed, table, number, len(columns)):
                 rotated = hadamard(rotated * signs)
             yield rotated[:AXES].T
 
     def __call__(self, vectors: pa.Array) -> pa.Array:
-        return list_array(self.buckets(vectors).ravel(), np.arange(len(vectors) + 1) * self.tables * self.probes)
+        rows = np.arange(len(vectors) + 1)
+        buckets = list_array(self.buckets(vectors).ravel(), rows * self.tables * self.probes)
+        sketches = binary_array(self.sketches(vectors).ravel(), rows * SKETCH_BITS // 8).cast(pa.binary())
+        return pa.StructArray.from_arrays([buckets, sketches], ["buckets", "sketch"])
+
+
+def _promising_postings(radius: int, tiles: Tiles) -> Iterator[pa.RecordBatch]:
+    """The rows that share their tile with a similar sketch."""
+    words = flat_bytes(tiles.rows["sketch"])[0].view(np.uint64).reshape(len(tiles.rows), -1).T.copy()
+    promising = np.zeros(len(tiles.rows), bool)
+    for one, other in tiles.pairs():
+        close = sum(np.bitwise_count(word[one] ^ word[other]).astype(np.uint16) for word in words) <= radius
+        promising[one[close]] = promising[other[close]] = True
+    yield tiles.rows.select(["bucket", "node"]).filter(promising)
 
 
 def _close_pairs(tiles: Tiles, threshold: float) -> Iterator[np.ndarray]:
@@ -198,10 +237,15 @@ def group_similar_vectors(
     index = index or CrossPolytopeIndex.for_recall(rows.count(), threshold, recall)
     by_vector = rows.dropna(subset="vector").groupBy("vector")
     distinct = by_vector.agg(F.min("id").alias("first"), F.count("*").alias("copies"))
-    buckets = map_lists(embeddings.sparkSession, "vector", index, "array<bigint>")
-    distinct = materialize(distinct.withColumn("buckets", buckets).withColumn("node", F.monotonically_increasing_id()))
-
-    postings = distinct.select("node", "copies", "vector", F.explode("buckets").alias("bucket"))
+    hashed = map_lists(embeddings.sparkSession, "vector", index, "struct<buckets: array<bigint>, sketch: binary>")
+    distinct = materialize(distinct.withColumn("hashed", hashed).withColumn("node", F.monotonically_increasing_id()))
+
+    sketched = distinct.select("node", "hashed.sketch", F.explode("hashed.buckets").alias("bucket"))
+    sift = partial(_promising_postings, _sketch_radius(threshold))
+    promising = compare_within_buckets(sketched, "node", block_size, sift, "bucket bigint, node bigint")
+    wanted = materialize(promising.groupBy("node").agg(F.collect_set("bucket").alias("buckets")))
+    candidates = materialize(distinct.select("node", "copies", "vector").join(wanted, "node"))
+    postings = candidates.withColumn("bucket", F.explode("buckets")).drop("buckets")
     verify, verified = partial(_verified_links, index, threshold), "node bigint, parent bigint, links bigint"
     links = materialize(compare_within_buckets(postings, "node", block_size, verify, verified))
     roots = connected_components(links.filter(F.col("node") != F.col("parent")).select("node", "parent").distinct())

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tablemend.llm.batches import as_bytes, bounded_ranges, concatenated_ranges, map_texts, offsets_of
+from tablemend.llm.batches import as_bytes, map_texts
 from tablemend.llm.components import LINKS, connected_components, spanning_links
 from tablemend.llm.tiling import Tiles, compare_within_buckets
 from tablemend.operators.joins import lookup, sparse_lookup
@@ -32,7 +32,6 @@ BYTES = 8
 # These shape the work, never the result.
 USUAL_LIST_LENGTH = 16
 BLOCK_SIZE = 1024
-PAIRS_AT_ONCE = 1 << 19
 SHINGLES_AT_ONCE = 1 << 15
 
 
@@ -81,11 +80,8 @@ def _postings(fingerprints: DataFrame, max_distance: int, key_bytes: int) -> Dat
 
 
 def _verified_links(max_distance: int, tiles: Tiles) -> Iterator[pa.RecordBatch]:
-    prints, counts = tiles.rows["fingerprint"].to_numpy(), tiles.partner_counts
-    positions = tiles.rows["bucket"].to_numpy() & 255
-    for first, last in bounded_ranges(offsets_of(counts), PAIRS_AT_ONCE):
-        one = np.repeat(np.arange(first, last), counts[first:last])
-        other = concatenated_ranges(tiles.first_partner[first:last], counts[first:last])
+    prints, positions = tiles.rows["fingerprint"].to_numpy(), tiles.rows["bucket"].to_numpy() & 255
+    for one, other in tiles.pairs():
         difference = (prints[one] ^ prints[other]).astype("<u8")
         shared = np.packbits(difference.view(np.uint8) == 0, bitorder="little")
         retained = np.flatnonzero(np.bitwise_count(shared) >= BYTES - max_distance)

@@ -1,6 +1,6 @@
 """Comparing all members of a bucket with each other, however large the bucket, in tasks of bounded size."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -9,10 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablemend.llm.batches import map_groups
+from tablemend.llm.batches import bounded_ranges, concatenated_ranges, map_groups, offsets_of
 from tablemend.operators.joins import lookup
 from tablemend.sources.scratch import materialize
 
+PAIRS_AT_ONCE = 1 << 18
+
 
 @dataclass(frozen=True)
 class Tiles:
@@ -22,9 +24,12 @@ class Tiles:
     bounds: np.ndarray
     first_partner: np.ndarray
 
-    @property
-    def partner_counts(self) -> np.ndarray:
-        return np.repeat(self.bounds[1:], np.diff(self.bounds)) - self.first_partner
+    def pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The row numbers of the pairs to compare, a bounded number at a time."""
+        counts = np.repeat(self.bounds[1:], np.diff(self.bounds)) - self.first_partner
+        for first, last in bounded_ranges(offsets_of(counts), PAIRS_AT_ONCE):
+            partners = concatenated_ranges(self.first_partner[first:last], counts[first:last])
+            yield np.repeat(np.arange(first, last), counts[first:last]), partners
 
 
 Compare = Callable[[Tiles], Iterable[pa.RecordBatch]]

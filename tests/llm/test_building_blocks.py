@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tablemend.llm.batches import concatenated_ranges, map_texts, text_slices
+from tablemend.llm.batches import map_texts, text_slices
 from tablemend.llm.components import LINKS, connected_components, local_components
 from tablemend.llm.sampling import SampleBound, training_sample
 from tablemend.llm.tiling import compare_within_buckets
@@ -49,10 +49,10 @@ def test_components_of_chains_and_a_hub_spread_over_many_batches(spark):
 
 def test_tiles_show_every_pair_once_and_split_a_hot_bucket(spark):
     def list_pairs(tiles):
-        members, counts, sizes = tiles.rows["member"].to_numpy(), tiles.partner_counts, np.diff(tiles.bounds)
-        partners = members[concatenated_ranges(tiles.first_partner, counts)]
-        columns = [np.repeat(members, counts), partners, np.repeat(np.repeat(sizes, sizes), counts)]
-        yield pa.record_batch(columns, ["one", "other", "tile_size"])
+        members, sizes = tiles.rows["member"].to_numpy(), np.diff(tiles.bounds)
+        for one, other in tiles.pairs():
+            columns = [members[one], members[other], np.repeat(sizes, sizes)[one]]
+            yield pa.record_batch(columns, ["one", "other", "tile_size"])
 
     buckets = {0: range(150), 1: range(5), 2: [7], 3: range(100, 111)}
     rows = [(bucket, member) for bucket, members in buckets.items() for member in members]
