@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tablemend.errors import PlanError
 from tablemend.llm.batches import as_bytes, binary_array, flat_bytes, list_array
@@ -13,9 +14,8 @@ from tablemend.llm.batches import as_bytes, binary_array, flat_bytes, list_array
 # The usual split pattern of byte-level vocabularies: contractions, letters, digits, signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A worker remembers so many chunks of at most so many bytes: about 100 MB for ordinary words.
-CACHE_ENTRIES = 690_000
-CACHED_CHUNK_BYTES = 32
+# What a worker remembers of chunks and their ids: over a million ordinary words.
+CACHE_BYTES = 56 << 20
 
 # The bytes with which a white-space character can begin in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -51,23 +51,26 @@ class ChunkEncoder:
 
     def __init__(self, encode_chunks: Callable[[list[bytes]], Iterable[bytes]]):
         self._encode_chunks = encode_chunks
-        self._cache: dict[bytes, bytes] = {}
+        self._chunks = self._ids = pa.array([], pa.large_binary())
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         chunks, text_offsets = cut_into_chunks(texts)
         distinct = chunks.dictionary_encode()
-        packed = pa.array(self._packed_ids(as_bytes(distinct.dictionary)), pa.large_binary())
-        ids, chunk_offsets = flat_bytes(packed.take(distinct.indices))
+        ids, chunk_offsets = flat_bytes(self._packed_ids(distinct.dictionary).take(distinct.indices))
         return list_array(ids.view(np.int32), chunk_offsets[text_offsets] // 4)
 
-    def _packed_ids(self, chunks: list[bytes]) -> list[bytes]:
-        packed = list(map(self._cache.get, chunks))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        new = [chunks[place] for place in missing]
-        if len(self._cache) + len(new) > CACHE_ENTRIES:
-            self._cache = {chunk: ids for chunk, ids in zip(chunks, packed) if ids is not None}
-        for place, chunk, ids in zip(missing, new, self._encode_chunks(new)):
-            packed[place] = ids
-            if len(chunk) <= CACHED_CHUNK_BYTES:
-                self._cache[chunk] = ids
+    def _packed_ids(self, chunks: pa.Array) -> pa.Array:
+        """The ids of distinct chunks. A full cache starts again from these, which include all frequent ones."""
+        places = pc.index_in(self._chunks, value_set=chunks)
+        entries = np.full(len(chunks), -1)
+        entries[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        missing = np.flatnonzero(entries < 0)
+        entries[missing] = len(self._chunks) + np.arange(len(missing))
+        new = chunks.take(missing)
+        new_ids = pa.array(list(self._encode_chunks(as_bytes(new))), pa.large_binary())
+        self._chunks = pa.concat_arrays([self._chunks, new])
+        self._ids = pa.concat_arrays([self._ids, new_ids])
+        packed = self._ids.take(entries)
+        if self._chunks.nbytes + self._ids.nbytes > CACHE_BYTES:
+            self._chunks, self._ids = chunks, packed
         return packed

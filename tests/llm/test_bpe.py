@@ -71,7 +71,7 @@ def test_merges_follow_any_order_of_ranks():
 
 
 def test_a_full_cache_changes_no_ids(ranks, expected_ids, monkeypatch):
-    monkeypatch.setattr("tablemend.llm.pretokens.CACHE_ENTRIES", 50)
+    monkeypatch.setattr("tablemend.llm.pretokens.CACHE_BYTES", 2000)
     encode, chance = ChunkEncoder(partial(encode_chunks, ranks)), random.Random(4)
     for text in (prose(chance, 40) for _ in range(10)):
         assert encode(pa.array([text])).to_pylist() == [expected_ids(text)]
