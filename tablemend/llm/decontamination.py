@@ -1,15 +1,15 @@
 """Finding benchmark passages in a corpus with one Aho-Corasick automaton.
 
 Texts and test items are normalised alike: A-Z is lower-cased, and a word is a run of ASCII letters, digits and
-non-ASCII characters. The automaton's alphabet is the benchmark's words, so that it takes one step per word of a text.
-The corpus is scanned where it lies, without a shuffle.
+non-ASCII characters. The automaton reads each word as a short code, so that its size and speed depend on the number of
+words rather than of characters. The corpus is scanned where it lies, without a shuffle.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import cached_property
-from itertools import repeat
+from itertools import product, repeat
 
 import ahocorasick
 import numpy as np
@@ -28,7 +28,13 @@ _OVERLAP_TYPE = pa.struct({"n_words": pa.int64(), "passages": pa.list_(_PASSAGE_
 
 # Lower-cases A-Z and turns every ASCII character that is no letter or digit into a space.
 _NORMALISE = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)).lower()
-_OTHER_WORD = chr(1)
+
+# A state searches its transitions one by one, so codes are spelled with few different characters at each place.
+_CODE_BASE = 32
+
+
+def _words(text: str) -> list[bytes]:
+    return text.encode().translate(_NORMALISE).split()
 
 
 class _Scanner:
@@ -38,36 +44,45 @@ class _Scanner:
         self._items, self._window = items, window
 
     @cached_property
-    def _automaton(self) -> tuple[dict[bytes, str], ahocorasick.Automaton]:
-        symbols: dict[bytes, str] = {}
+    def _codes(self) -> dict[bytes | None, str]:
+        """Equally long codes for the items' words, and under ``None`` for all others.
+
+        Each place of a code has characters of its own, so that a match can only begin where a word does.
+        """
+        words = dict.fromkeys([None, *(word for _, text in self._items for word in _words(text))])
+        places = range(max(1, math.ceil(math.log(len(words) + 1, _CODE_BASE))))
+        digits = ([chr(1 + place * _CODE_BASE + digit) for digit in range(_CODE_BASE)] for place in places)
+        return dict(zip(words, map("".join, product(*digits))))
+
+    @cached_property
+    def _automaton(self) -> ahocorasick.Automaton:
         owners = defaultdict(set)
         for item, text in self._items:
-            words = text.encode().translate(_NORMALISE).split()
-            spelled = "".join(symbols.setdefault(word, chr(len(symbols) + 2)) for word in words)
-            for start in range(max(len(words) - self._window, 0) + 1 if words else 0):
-                owners[spelled[start : start + self._window]].add(item)
+            codes = [self._codes[word] for word in _words(text)]
+            for start in range(max(len(codes) - self._window, 0) + 1 if codes else 0):
+                owners["".join(codes[start : start + self._window])].add(item)
         automaton = ahocorasick.Automaton()
         for pattern, items in owners.items():
             automaton.add_word(pattern, (len(pattern), tuple(items - {None})))
         automaton.make_automaton()
-        return symbols, automaton
+        return automaton
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         return pa.array(map(self._scan, as_bytes(texts)), _OVERLAP_TYPE, size=len(texts))
 
     def _scan(self, text: bytes) -> tuple[int, list, list[str]]:
-        symbols, automaton = self._automaton
+        codes, automaton, width = self._codes, self._automaton, len(self._codes[None])
         normalised = text.translate(_NORMALISE)
-        spelled = "".join(map(symbols.get, normalised.split(), repeat(_OTHER_WORD)))
+        spelled = "".join(map(codes.get, normalised.split(), repeat(codes[None])))
         runs: list[tuple[int, int]] = []
         items: set[str] = set()
-        for last, (length, owners) in automaton.iter(spelled) if symbols else ():
-            first = last + 1 - length
+        for last, (length, owners) in automaton.iter(spelled) if len(automaton) else ():
+            first, end = (last + 1 - length) // width, (last + 1) // width
             while runs and runs[-1][1] >= first:
                 first = min(first, runs.pop()[0])
-            runs.append((first, last + 1))
+            runs.append((first, end))
             items.update(owners)
-        return len(spelled), _with_offsets(runs, normalised) if runs else [], sorted(items)
+        return len(spelled) // width, _with_offsets(runs, normalised) if runs else [], sorted(items)
 
 
 def _with_offsets(runs: list[tuple[int, int]], normalised: bytes) -> list[tuple[int, int, int, int]]:
@@ -102,7 +117,7 @@ def find_benchmark_passages(
     item: str = "item_id",
     text: str = "text",
     output: str = "overlap",
-    automaton_bytes: int = 4 << 20,
+    automaton_bytes: int = 2 << 20,
 ) -> DataFrame:
     """Add where each whole text repeats ``window`` consecutive words of a test item, or all words of a shorter one.
 
@@ -113,7 +128,7 @@ def find_benchmark_passages(
     Null and empty texts have no words and no hits. Test texts without words are ignored, so an empty benchmark hits
     nothing. Items that share a window are all named; an item without an id hits, but is not named.
 
-    The benchmark is measured before it is broadcast. An automaton takes about a hundred times the memory of its
+    The benchmark is measured before it is broadcast. An automaton takes a few hundred times the memory of its
     text, so beyond ``automaton_bytes`` the items are divided and scanned for in several passes, with the same result.
     """
     if window < 1:
