@@ -26,6 +26,7 @@ FEATURE_BITS = 15
 FEATURES = 1 << FEATURE_BITS
 LONGEST_GRAM = 3
 DISTANCE_STEPS = 1000
+CHARACTERS_AT_ONCE = 1 << 20
 
 # A centroid takes 128 KB, so this bounds what is broadcast to 256 MB.
 MAX_CENTROIDS = 2048
@@ -47,16 +48,19 @@ def _folded_characters() -> np.ndarray:
 
 def _term_frequencies(text: str) -> SparseVector:
     """The features of a text that has a letter, and the square roots of their counts."""
-    characters = _folded_characters()[np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4")]
-    visible = characters != _SPACE
-    kept = np.r_[True, visible[1:] | visible[:-1]]
-    characters, visible = characters[kept], visible[kept]
-    hashes = characters * _MIXER
-    grams = [hashes[visible]]
-    for shift in range(1, LONGEST_GRAM):
-        hashes = ((hashes[:-1] >> 7) + hashes[:-1] + characters[shift:]) * _MIXER
-        grams.append(hashes)
-    counts = np.bincount(np.concatenate(grams) >> 32 - FEATURE_BITS)
+    counts, carried, text = np.zeros(FEATURES, np.int64), np.uint32([_SPACE]), f"{text} "
+    for start in range(0, len(text), CHARACTERS_AT_ONCE):
+        piece = np.frombuffer(text[start : start + CHARACTERS_AT_ONCE].encode("utf-32-le"), "<u4")
+        characters = np.concatenate([carried, _folded_characters()[piece]])
+        visible = characters != _SPACE
+        characters = characters[np.r_[True, visible[1:] | visible[:-1]]]
+        hashes, new = characters * _MIXER, slice(len(carried), None)
+        grams = [hashes[new][characters[new] != _SPACE]]
+        for shift in range(1, LONGEST_GRAM):
+            hashes = ((hashes[:-1] >> 7) + hashes[:-1] + characters[shift:]) * _MIXER
+            grams.append(hashes[max(len(carried) - shift, 0) :])
+        counts += np.bincount(np.concatenate(grams) >> (32 - FEATURE_BITS), minlength=FEATURES)
+        carried = characters[1 - LONGEST_GRAM :]
     features = np.flatnonzero(counts > 0)
     return features, np.sqrt(counts[features], dtype=np.float32)
 

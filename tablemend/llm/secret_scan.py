@@ -175,19 +175,14 @@ def find_secrets(
     return _with_findings(history, ledger, rules, keys, text, output, lookup)
 
 
-def without_spans(text: Column, spans: Column, marker: str) -> Column:
-    """A text with ``marker`` in place of each run of overlapping spans, which are ordered by start. Null stays null."""
-
-    def cut(done: Column, span: Column) -> Column:
-        before = F.substr(text, (done.end + 1).cast("int"), (span.start - done.end).cast("int"))
-        pieces = F.when(span.start >= done.end, F.array_append(done.pieces, before)).otherwise(done.pieces)
-        return F.struct(pieces.alias("pieces"), F.greatest(done.end, span.end).alias("end"))
-
-    def finish(done: Column) -> Column:
-        return F.array_join(F.array_append(done.pieces, F.substr(text, (done.end + 1).cast("int"))), marker)
-
-    nothing = F.struct(F.array().cast("array<string>").alias("pieces"), F.lit(0).cast("bigint").alias("end"))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, nothing, cut, finish)).otherwise(text)
+def _without_spans(text: str, spans: list[dict], marker: str) -> str:
+    """A text with ``marker`` in place of each run of overlapping spans, which are ordered by start."""
+    pieces, done = [], 0
+    for span in spans:
+        if span["start"] >= done:
+            pieces.append(text[done : span["start"]])
+        done = max(done, span["end"])
+    return marker.join([*pieces, text[done:]])
 
 
 def redact_secrets(
@@ -203,10 +198,16 @@ def redact_secrets(
 
     All rows stay. Those without a secret, null and empty texts among them, are unchanged.
     """
+
+    def redact(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        rows = zip(texts.to_pylist(), spans.to_pylist())
+        return pa.array([own and _without_spans(own, found, marker) for own, found in rows], pa.string())
+
     spans = free_name("secrets", history)
-    found = _with_findings(history, ledger, rules, keys, text, spans, sparse_lookup)
-    redacted = found.withColumn(text, without_spans(F.col(text), F.col(spans), marker))
+    found, leaks = _with_findings(history, ledger, rules, keys, text, spans, sparse_lookup), F.size(spans) > 0
+    rewritten = F.arrow_udf(redact, "string")(F.when(leaks, valid_text(text)), spans)
+    redacted = found.withColumn(text, F.coalesce(rewritten, text))
     if length in history.columns:
         measured = F.length(text).cast(history.schema[length].dataType)
-        redacted = redacted.withColumn(length, F.when(F.size(spans) > 0, measured).otherwise(F.col(length)))
+        redacted = redacted.withColumn(length, F.when(leaks, measured).otherwise(F.col(length)))
     return redacted.drop(spans)

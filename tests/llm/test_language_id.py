@@ -54,6 +54,14 @@ def test_odd_rows_and_the_whole_of_a_very_long_text(spark, model):
     assert_clashing_columns_intact(rows)
 
 
+def test_reading_a_text_in_pieces_changes_nothing(model, monkeypatch):
+    text = prose(random.Random(4), 50).replace("a ", "a,  ")
+    whole = model.guess(text)
+    for size in (1, 2, 7):
+        monkeypatch.setattr("tablemend.llm.language_id.CHARACTERS_AT_ONCE", size)
+        assert model.guess(text) == whole
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     assert fit_language_model(labelled(spark, [("same words", "b"), ("Same words!", "a")])).guess("same")[0] == "a"
 
