@@ -106,7 +106,8 @@ def dangling_references(db: Snapshot, keys: Sequence[ForeignKey] = FOREIGN_KEYS)
     """
     target = ["target_table", "missing_id"]
     values = concat_tables(
-        db[table].select(F.inline(F.array(*(key.value for key in own)))) for table, own in _by_table(keys).items()
+        db.stored(table).select(F.inline(F.array(*(key.value for key in own))))
+        for table, own in _by_table(keys).items()
     ).dropna(subset="missing_id")
     existing = concat_labelled("target_table", {key.target: db[key.target].select("id") for key in keys})
     both = values.select(*target, F.lit(False).alias("exists")).union(existing.withColumn("exists", F.lit(True)))

@@ -108,7 +108,10 @@ class WorkingCopy(JobView):
 
     def update(self, table: str, rows: DataFrame, **changes: Column) -> None:
         """Like ``write``, for an existing table that keeps its columns. ``rows`` may carry further ones."""
-        (self._hold_update if table in self.held else self._write_update)(table, rows, changes)
+        if table in self.held and set(self[table].columns) <= set(rows.columns):
+            self._hold_update(table, rows, changes)
+        else:
+            self._write_update(table, rows, changes)
 
     def write_buckets(self, table: str, rows: DataFrame, buckets: int, kept: Sequence[str] = ()) -> None:
         """Make a table of ``rows``, divided by their column ``bucket``, and the ``kept`` folders of other buckets."""
@@ -190,7 +193,7 @@ class WorkingCopy(JobView):
     def _write_update(self, table: str, rows: DataFrame, changes: Mapping[str, Column]) -> None:
         columns = self.own_columns(table, rows)
         held = self._unwritten.pop(table, None) or _HeldUpdates(rows, rows.schema)
-        earlier = {kind: F.col(flag) for kind, flag in held.flags.items()}
+        earlier = {kind: F.col(flag) for kind, flag in held.flags.items() if flag in rows.columns}
         self._tables[table] = self._submit(self._prepare(table, rows, columns, earlier | changes, counted=held.counts))
 
     def _prepare(

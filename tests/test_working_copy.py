@@ -2,6 +2,7 @@
 
 import logging
 import shutil
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,12 +12,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tablemend.errors import DataError, SnapshotError
-from tablemend.ledger.accounts import normalize_account_codes
+from tablemend.ledger.accounts import normalize_account_codes, open_partner_accounts
+from tablemend.plans.steps import run_jobs
+from tablemend.snapshots.edits import update_rows
 from tablemend.snapshots.housekeeping import list_unused_folders
 from tablemend.sources.schemas import ACCOUNTS
 from tablemend.sources.scratch import materialize
 from tablemend.sources.snapshot import load_snapshot, versions
 from tablemend.sources.working_copy import editing, write_snapshot
+from tablemend.translations.rows import apply_translations
 from tests.support import files_in, rows_of
 
 
@@ -100,3 +104,15 @@ def test_folders_that_no_kept_version_needs_are_listed(spark, target):
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert all(shared.removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
+
+
+def test_held_updates_mix_with_jobs_that_edit_a_further_column(spark, database, target):
+    translation = {"id": 1, "name": "account.account,note", "res_id": 1, "lang": "fr_FR", "value": "neuf"}
+    source = database(account_account=[{"id": 1, "code": "a-b"}], ir_translation=[translation])
+    with editing(spark, source, target) as db:
+        db.write(ACCOUNTS, db[ACCOUNTS].withColumns({"note": F.lit("old"), "updated": F.lit("own")}))
+    shout = partial(update_rows, table=ACCOUNTS, values={"note": "upper(note)"})
+    with editing(spark, target, target) as db:
+        jobs = [normalize_account_codes, partial(apply_translations, field="note"), shout]
+        run_jobs(db, jobs, written_by={ACCOUNTS: open_partner_accounts})
+    assert rows_of(load_snapshot(spark, target)[ACCOUNTS], "code", "note", "updated") == [("a.b", "NEUF", "own")]
