@@ -113,10 +113,44 @@ def _scan(rules: Sequence[Rule], batches: Iterator[pa.RecordBatch]) -> Iterator[
         yield pa.record_batch({"blob": batch["blob"], "versions": batch["versions"], "findings": found})
 
 
+def _lacking_versions(rows: DataFrame, ledger: str, rules: Sequence[Rule]) -> DataFrame:
+    """For each blob of ``rows``: the rule versions ``lacking`` in the ledger, its ``copies`` and the ``chosen`` one."""
+    current = _texts(rule.version for rule in rules)
+    seen = read_ledger(rows.sparkSession, ledger).select("blob", F.array_intersect("versions", current).alias("seen"))
+    lacking = F.array_except(current, F.flatten(F.collect_set("seen"))).alias("lacking")
+    blobs = rows.select("blob", "place").unionByName(seen, allowMissingColumns=True).groupBy("blob")
+    return blobs.agg(lacking, F.count("place").alias("copies"), F.min("place").alias("chosen")).filter("copies > 0")
+
+
+def unseen_blobs(
+    history: DataFrame,
+    ledger: str,
+    rules: Sequence[Rule] = RULES,
+    keys: Sequence[str] = ("doc_id",),
+    text: str = "text",
+) -> tuple[DataFrame, int]:
+    """What a scan has to do: rows of ``blob``, the rule ``versions`` it lacks and its ``text``; and how many blobs.
+
+    Most blobs lack the same versions: all in a first scan, one after a rule has changed, none on an ordinary day. Their
+    texts stay where they lie. Only the exceptions, copies among them, are joined to the ledger's account of them.
+    """
+    rows = history.select(_blob(text).alias("blob"), F.xxhash64(*keys).alias("place"), valid_text(text).alias("text"))
+    blobs, pending = materialize(_lacking_versions(rows, ledger, rules)), F.size("lacking") > 0
+    cases = blobs.groupBy("lacking").count()
+    commonest, count = cases.agg(F.max_by("lacking", "count"), F.sum(F.when(pending, F.col("count")))).first()
+    usual = _texts(commonest or ())
+    exceptions = materialize(blobs.filter((F.col("lacking") != usual) | pending & (F.col("copies") > 1)))
+    versions = F.when(F.isnull("chosen"), usual).when(F.col("place") == F.col("chosen"), F.col("lacking"))
+    work = sparse_lookup(rows, exceptions, "blob").select("blob", versions.alias("versions"), "text")
+    return work.filter(F.size("versions") > 0), count or 0
+
+
 def update_ledger(
-    history: DataFrame, ledger: str, rules: Sequence[Rule] = RULES, keys: Sequence[str] = (
-        "doc_id",
-    ), text: str = "text"
+    history: DataFrame,
+    ledger: str,
+    rules: Sequence[Rule] = RULES,
+    keys: Sequence[str] = ("doc_id",),
+    text: str = "text",
 ) -> int:
     """Scan the pairs of blob and rule version that the ledger lacks, and return how many blobs that took.
 
@@ -124,17 +158,10 @@ def update_ledger(
     for a blob, so that many copies never meet in a task. Each ledger row is complete in itself: a run that was stopped
     leaves a valid ledger, and the next one goes on from there.
     """
-    spark, rules = history.sparkSession, list(dict.fromkeys(rules))
-    prepare_workers(spark)
-    current = _texts(rule.version for rule in rules)
-    rows = history.select(_blob(text).alias("blob"), F.xxhash64(*keys).alias("place"), valid_text(text).alias("text"))
-    seen = read_ledger(spark, ledger).select("blob", F.array_intersect("versions", current).alias("seen"))
-    lacking = F.array_except(current, F.flatten(F.collect_set("seen"))).alias("versions")
-    blobs = rows.drop("text").unionByName(seen, allowMissingColumns=True).groupBy("blob")
-    pending = blobs.agg(F.min("place").alias("place"), lacking)
-    pending = materialize(pending.filter(F.col("place").isNotNull() & (F.size("versions") > 0)))
-    if count := pending.count():
-        unseen = rows.join(pending, ["blob", "place"]).select("blob", "versions", "text")
+    rules = list(dict.fromkeys(rules))
+    prepare_workers(history.sparkSession)
+    unseen, count = unseen_blobs(history, ledger, rules, keys, text)
+    if count:
         unseen.mapInArrow(partial(_scan, rules), LEDGER).write.mode("append").parquet(ledger)
     return count
 
