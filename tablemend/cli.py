@@ -14,6 +14,7 @@ from typing import Any, get_args, get_origin, get_type_hints
 from tablemend.catalog import JOBS
 from tablemend.errors import TablemendError
 from tablemend.session import create_session
+from tablemend.sources.scratch import temporary_results
 
 # Parameters that hold functions, and so can only be set from Python.
 PYTHON_ONLY = ("spark", "steps", "changes", "before", "after")
@@ -98,13 +99,15 @@ def main(arguments: abc.Sequence[str] | None = None) -> int:
     job, master, folder, shown = (options.pop(name) for name in ("job", "master", "result", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tablemend").setLevel(logging.INFO)
+    spark = create_session(master)
     try:
-        result = job(create_session(master), **options)
+        with temporary_results(spark):
+            result = job(spark, **options)
+            if folder:
+                result.write.parquet(folder)
+            elif shown:
+                result.show(shown, truncate=60)
     except TablemendError as error:
         print(f"tablemend: {error}", file=sys.stderr)
         return 1
-    if folder:
-        result.write.parquet(folder)
-    elif shown:
-        result.show(shown, truncate=60)
     return 0

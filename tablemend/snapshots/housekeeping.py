@@ -1,4 +1,4 @@
-"""Jobs never delete anything. This tells whoever looks after the storage what may go."""
+"""Jobs never delete a table or a report. This tells whoever looks after the storage what may go."""
 
 import re
 from itertools import islice

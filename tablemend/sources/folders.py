@@ -8,20 +8,21 @@ from pyspark.sql import SparkSession
 from tablemend.errors import SnapshotError
 
 
-def _locate(spark: SparkSession, location: str):
+def locate(spark: SparkSession, location: str):
+    """Hadoop's file system and path for a location."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def qualified(spark: SparkSession, location: str) -> str:
     """The absolute form of a location, with its scheme."""
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     return system.makeQualified(path).toString()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder does not exist."""
-    system, path = _locate(spark, folder)
+    system, path = locate(spark, folder)
     if not system.exists(path):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(path))
@@ -29,19 +30,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The names that match a glob pattern, last first. They are fetched from the JVM only as they are needed."""
-    system, path = _locate(spark, pattern)
+    system, path = locate(spark, pattern)
     return (status.getPath().getName() for status in reversed(system.globStatus(path) or []))
 
 
 def modified_at(spark: SparkSession, location: str) -> int:
     """When a file or folder last changed, in milliseconds since the epoch."""
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     return system.getFileStatus(path).getModificationTime()
 
 
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of one small UTF-8 file, such as a manifest or a query."""
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     stream = system.open(path)
     try:
         return bytes(stream.readAllBytes()).decode("utf-8")
@@ -51,16 +52,16 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 def move(spark: SparkSession, origin: str, destination: str) -> None:
     """Rename a file or folder to a name that is still free."""
-    system, path = _locate(spark, destination)
+    system, path = locate(spark, destination)
     system.mkdirs(path.getParent())
-    if system.exists(path) or not system.rename(_locate(spark, origin)[1], path):
+    if system.exists(path) or not system.rename(locate(spark, origin)[1], path):
         raise SnapshotError(f"cannot create {destination}: is another job writing to the same folder?")
 
 
 def create_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a small file that readers see either whole or not at all. An existing file is never replaced."""
     draft = f"{location}.{uuid.uuid4().hex}.draft"
-    system, path = _locate(spark, draft)
+    system, path = locate(spark, draft)
     stream = system.create(path, False)
     try:
         stream.write(text.encode("utf-8"))

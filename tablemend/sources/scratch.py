@@ -2,12 +2,18 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablemend.errors import SnapshotError
+from tablemend.sources.folders import locate
+
+# The folders that ``materialize`` has named and created in the innermost ``temporary_results`` block of this thread.
+_own_folders: ContextVar[list[str]] = ContextVar("own_folders")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -39,6 +45,26 @@ def materialize(rows: DataFrame, path: str | None = None, partition_by: Sequence
     This cuts the lineage, fixes values that a recomputation could change, and tells the optimizer the true size.
     """
     spark = rows.sparkSession
-    path = path or scratch_folder(spark, "stage")
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = path or scratch_folder(spark, "stage")
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    if not path:
+        _own_folders.get([]).append(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the folders that ``materialize`` has named and created in it, and nothing else.
+
+    DataFrames that read those folders must not be used afterwards. A result stored under a given path always stays,
+    and after an error everything does, to be looked into.
+    """
+    made: list[str] = []
+    outer = _own_folders.set(made)
+    try:
+        yield
+    finally:
+        _own_folders.reset(outer)
+    for folder in made:
+        system, path = locate(spark, folder)
+        system.delete(path, True)

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tablemend.session import session_settings
 from tablemend.sources import folders
+from tablemend.sources.scratch import temporary_results
 from tablemend.sources.snapshot import latest_version
 from tablemend.sources.working_copy import WorkingCopy
 
@@ -66,7 +67,7 @@ def commit_batches(
             # The tables have this batch already, but the query's state only advances if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        with WorkingCopy(batch.sparkSession, target, current) as db:
+        with temporary_results(batch.sparkSession), WorkingCopy(batch.sparkSession, target, current) as db:
             db.properties.update(current.properties if current else {}, **{LAST_BATCH: number})
             apply(db, batch)
 
