@@ -7,7 +7,7 @@ words rather than of characters. The corpus is scanned where it lies, without a
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 from itertools import product, repeat
 
@@ -17,7 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablemend.functions.predicates import is_true
 from tablemend.llm.batches import as_bytes, map_texts
+from tablemend.operators.joins import concat_tables, sparse_lookup
 from tablemend.operators.names import free_name
 from tablemend.sources.scratch import materialize
 
@@ -93,20 +95,41 @@ def _with_offsets(runs: list[tuple[int, int]], normalised: bytes) -> list[tuple[
     return [(first, end, edges[2 * first], edges[2 * end - 1]) for first, end in runs]
 
 
-def _combined(one: Column, other: Column) -> Column:
-    """The overlap of a text with two parts of a benchmark, passages that touch being joined."""
+def _merged(passages: Column) -> Column:
+    """Join the passages that touch. With starts and ends sorted apart, a gap is an end before the next start."""
 
-    def append(done: Column, passage: Column) -> Column:
-        last = F.try_element_at(done, F.lit(-1))
-        joined = last.withField("end_word", F.greatest(last["end_word"], passage["end_word"]))
-        joined = joined.withField("end", F.greatest(last["end"], passage["end"]))
-        touching = F.array_append(F.slice(done, 1, F.size(done) - 1), joined)
-        return F.when(last["end_word"] >= passage["first_word"], touching).otherwise(F.array_append(done, passage))
+    def by_end(passage: Column) -> Column:
+        return F.struct(passage["end_word"], passage["end"])
 
-    passages = F.sort_array(F.concat(one["passages"], other["passages"]))
-    return one.withField("passages", F.aggregate(passages, F.array().cast(_PASSAGES), append)).withField(
-        "items", F.sort_array(F.array_union(one["items"], other["items"]))
-    )
+    def between_gaps(edges: Column) -> Column:
+        starts, ends = edges["starts"], edges["ends"]
+
+        def gap_before(place: Column) -> Column:
+            return ~is_true(F.get(ends, place - 1)["end_word"] >= F.get(starts, place)["first_word"])
+
+        return F.zip_with(
+            F.filter(starts, lambda _, place: gap_before(place)),
+            F.filter(ends, lambda _, place: gap_before(place + 1)),
+            lambda first, last: F.struct(first["first_word"], last["end_word"], first["start"], last["end"]),
+        )
+
+    edges = F.struct(F.sort_array(passages).alias("starts"), F.sort_array(F.transform(passages, by_end)).alias("ends"))
+    # As the argument of a function, the edges are sorted once rather than for each passage.
+    return F.transform(F.array(edges), between_gaps)[0]
+
+
+def _scan_in_passes(documents: DataFrame, scans: Iterator[Column], text: str, output: str) -> DataFrame:
+    """Add the combined overlap of several scans. All but one store what they hit, by the digest of the text."""
+    digest, stored = free_name("digest", documents), free_name("stored", documents)
+    rows, in_place = documents.withColumn(digest, F.unhex(F.sha2(text, 256))), next(scans)
+    scanned = (rows.select(digest, scan.alias(stored)) for scan in scans)
+    hits = concat_tables(materialize(part.filter(F.size(F.col(stored)["passages"]) > 0)) for part in scanned)
+    hits = materialize(hits.groupBy(digest).agg(F.collect_set(stored).alias(stored)))
+    parts = F.array_append(F.coalesce(stored, F.array().cast(f"array<{_OVERLAP}>")), F.col(output))
+    combined = F.col(output).withField("passages", _merged(F.flatten(parts["passages"])))
+    combined = combined.withField("items", F.sort_array(F.array_distinct(F.flatten(parts["items"]))))
+    rows = sparse_lookup(rows, hits, digest).withColumn(output, in_place)
+    return rows.withColumn(output, combined).drop(digest, stored)
 
 
 def find_benchmark_passages(
@@ -130,22 +153,23 @@ def find_benchmark_passages(
 
     The benchmark is measured before it is broadcast. An automaton takes a few hundred times the memory of its
     text, so beyond ``automaton_bytes`` the items are divided and scanned for in several passes, with the same result.
+    A further pass reads the texts again, but stores only its hits.
     """
     if window < 1:
         raise ValueError("a window has at least one word")
     items = benchmark.select(F.col(item).cast("string").alias("item"), F.explode(F.array(*fields)).alias("text"))
     items = items.filter(F.col("text") != "").distinct()
     passes = max(1, math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / automaton_bytes))
-    found, new = free_name("found", documents), free_name("new", documents)
-    rows = documents
-    for part in range(passes):
+
+    def scan(part: int) -> Column:
         share = items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == part).collect()
-        scan = map_texts(documents.sparkSession, text, _Scanner(list(map(tuple, share)), window), _OVERLAP)
-        if part:
-            rows = materialize(rows).withColumn(new, scan)
-            rows = rows.withColumn(found, _combined(F.col(found), F.col(new))).drop(new)
-        else:
-            rows = rows.withColumn(found, scan)
+        return map_texts(documents.sparkSession, text, _Scanner(list(map(tuple, share)), window), _OVERLAP)
+
+    found = free_name("found", documents)
+    if passes == 1:
+        rows = documents.withColumn(found, scan(0))
+    else:
+        rows = _scan_in_passes(documents, map(scan, range(passes)), text, found)
     sizes = F.transform(F.col(found)["passages"], lambda passage: passage["end_word"] - passage["first_word"])
     n_hit = F.aggregate(sizes, F.lit(0).cast("bigint"), lambda total, size: total + size)
     return rows.withColumn(output, F.col(found).withField("n_hit", n_hit)).drop(found)

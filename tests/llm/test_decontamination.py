@@ -3,9 +3,11 @@ import re
 
 import pytest
 
+from tablemend.llm import decontamination
 from tablemend.llm.decontamination import drop_contaminated, find_benchmark_passages
 from tablemend.llm.duckdb_sql import BENCHMARK_OVERLAP
 from tablemend.llm.queries import benchmark_overlap
+from tablemend.sources.scratch import materialize
 from tests.llm.support import (
     ODD_TEXTS,
     assert_clashing_columns_intact,
@@ -80,6 +82,19 @@ def test_filter_keeps_clean_rows_and_their_columns(spark):
     assert_clashing_columns_intact(kept.collect())
 
 
+def test_further_passes_store_only_their_hits_however_many_a_text_has(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(decontamination, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    items = [(n, f"w{n} w{n + 1}") for n in range(12)]
+    crowded = "w0 w1 w2 w3 w4 w5 é w9 w10 w11 w12 é " * 20_000
+    documents = with_clashing_columns(documents_of(spark, [crowded, *["w1 w2 w3"] * 50, *ODD_TEXTS]))
+    rows = find_benchmark_passages(documents, benchmark_of(spark, items), automaton_bytes=25).sort("doc_id").collect()
+    expected = [(40_000, 200_000, 8), *[(1, 3, 2)] * 50, *[(0, 0, 0)] * len(ODD_TEXTS)]
+    assert [(len(row.overlap.passages), row.overlap.n_hit, len(row.overlap["items"])) for row in rows] == expected
+    assert_clashing_columns_intact(rows)
+    assert stored and not any("text" in part.columns for part in stored)
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(documents_of(spark, ODD_TEXTS), benchmark_of(spark, [])).count() == len(ODD_TEXTS)
     assert find_benchmark_passages(documents_of(spark, []), benchmark_of(spark, [(1, "x")])).collect() == []
