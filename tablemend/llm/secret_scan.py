@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemend.llm.batches import prepare_workers, valid_text
-from tablemend.operators.joins import lookup, sparse_lookup
+from tablemend.operators.joins import flag_possible_matches, lookup, sparse_lookup
 from tablemend.operators.names import free_name
 from tablemend.sources.folders import list_names
 from tablemend.sources.scratch import materialize, scratch_folder
@@ -114,12 +114,12 @@ def _scan(rules: Sequence[Rule], batches: Iterator[pa.RecordBatch]) -> Iterator[
 
 
 def _lacking_versions(rows: DataFrame, ledger: str, rules: Sequence[Rule]) -> DataFrame:
-    """For each blob of ``rows``: the rule versions ``lacking`` in the ledger, its ``copies`` and the ``chosen`` one."""
+    """For each blob of ``rows``: the ``versions`` that the ledger lacks, its ``copies``, and the ``place`` of one."""
     current = _texts(rule.version for rule in rules)
     seen = read_ledger(rows.sparkSession, ledger).select("blob", F.array_intersect("versions", current).alias("seen"))
-    lacking = F.array_except(current, F.flatten(F.collect_set("seen"))).alias("lacking")
+    lacking = F.array_except(current, F.flatten(F.collect_set("seen"))).alias("versions")
     blobs = rows.select("blob", "place").unionByName(seen, allowMissingColumns=True).groupBy("blob")
-    return blobs.agg(lacking, F.count("place").alias("copies"), F.min("place").alias("chosen")).filter("copies > 0")
+    return blobs.agg(lacking, F.count("place").alias("copies"), F.min("place").alias("place")).filter("copies > 0")
 
 
 def unseen_blobs(
@@ -132,17 +132,26 @@ def unseen_blobs(
     """What a scan has to do: rows of ``blob``, the rule ``versions`` it lacks and its ``text``; and how many blobs.
 
     Most blobs lack the same versions: all in a first scan, one after a rule has changed, none on an ordinary day. Their
-    texts stay where they lie. Only the exceptions, copies among them, are joined to the ledger's account of them.
+    texts stay where they lie. Of each other blob, and of each new one with copies, a single text is fetched by a join.
     """
     rows = history.select(_blob(text).alias("blob"), F.xxhash64(*keys).alias("place"), valid_text(text).alias("text"))
-    blobs, pending = materialize(_lacking_versions(rows, ledger, rules)), F.size("lacking") > 0
-    cases = blobs.groupBy("lacking").count()
-    commonest, count = cases.agg(F.max_by("lacking", "count"), F.sum(F.when(pending, F.col("count")))).first()
-    usual = _texts(commonest or ())
-    exceptions = materialize(blobs.filter((F.col("lacking") != usual) | pending & (F.col("copies") > 1)))
-    versions = F.when(F.isnull("chosen"), usual).when(F.col("place") == F.col("chosen"), F.col("lacking"))
-    work = sparse_lookup(rows, exceptions, "blob").select("blob", versions.alias("versions"), "text")
-    return work.filter(F.size("versions") > 0), count or 0
+    blobs, pending = materialize(_lacking_versions(rows, ledger, rules)), F.size("versions") > 0
+    cases = blobs.groupBy("versions").count()
+    commonest, count = cases.agg(F.max_by("versions", "count"), F.sum(F.when(pending, F.col("count")))).first()
+
+    def fetched(wanted: DataFrame) -> DataFrame:
+        wanted = materialize(wanted.filter(pending).select("blob", "place", "versions"))
+        possible = flag_possible_matches(rows, wanted, "place", "possible").filter("possible")
+        return possible.join(wanted, ["blob", "place"]).select("blob", "versions", "text")
+
+    if not commonest:
+        return fetched(blobs), count or 0
+    usual = _texts(commonest)
+    exceptions = materialize(blobs.filter((F.col("versions") != usual) | (F.col("copies") > 1)).select("blob"))
+    # The flag also catches a few usual blobs, but the same ones on both sides.
+    flagged = partial(flag_possible_matches, other=exceptions, key="blob", flag="exceptional")
+    in_place = flagged(rows).filter("NOT exceptional").select("blob", usual.alias("versions"), "text")
+    return in_place.union(fetched(flagged(blobs).filter("exceptional"))), count
 
 
 def update_ledger(
