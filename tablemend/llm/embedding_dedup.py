@@ -6,8 +6,9 @@ bucket, and a vector probes its few likeliest buckets in each table. Vectors tha
 a candidate pair links only once its cosine has been verified in double precision.
 
 Identical vectors are hashed once. A vector is not copied into all its buckets: a sketch of 256 signs goes first, and
-the vector follows only where that meets a similar one. A pair counts only in the first bucket that it shares, so that
-tasks can return link counts and spanning links instead of pairs.
+the vector follows only where that meets a similar one. So a vector without copies or neighbours is not shuffled. A
+pair counts only in the first bucket that it shares, so that tasks can return link counts and spanning links instead
+of pairs.
 """
 
 import math
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from tablemend.llm.batches import binary_array, flat_bytes, flat_values, list_array, map_lists
 from tablemend.llm.components import connected_components, local_components
 from tablemend.llm.tiling import PAIRS_AT_ONCE, Tiles, compare_within_buckets
-from tablemend.operators.joins import lookup
+from tablemend.operators.joins import concat_tables, flag_possible_matches, lookup
 from tablemend.sources.scratch import materialize
 
 # A hash looks at so many coordinates of the rotated vector, so that its odds do not depend on the dimension.
@@ -213,6 +214,39 @@ def _has_direction(vector: str) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda value: value != 0), F.lit(False))
 
 
+def _by_repetition(rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The rows without a vector, those whose vector surely occurs once, and the rest. Only hashes are shuffled."""
+    rows = rows.withColumn("digest", F.when(F.isnotnull("vector"), F.xxhash64("vector")))
+    digests = materialize(rows.drop("vector"))
+    shared = materialize(digests.dropna(subset="digest").groupBy("digest").count().filter("count > 1"))
+    flagged = flag_possible_matches(rows.dropna(subset="vector"), shared, "digest", "shared")
+    single, repeated = (flagged.filter(F.col("shared") == flag).select("id", "vector") for flag in (False, True))
+    return digests.filter(F.isnull("digest")), single, repeated
+
+
+def _find_links(distinct: DataFrame, index: CrossPolytopeIndex, threshold: float, block_size: int) -> DataFrame:
+    """Rows of a ``node``, a ``parent`` that it is connected to, and a part of its number of verified ``links``."""
+    sketched = distinct.select("node", "hashed.sketch", F.explode("hashed.buckets").alias("bucket"))
+    sift = partial(_promising_postings, _sketch_radius(threshold))
+    promising = compare_within_buckets(sketched, "node", block_size, sift, "bucket bigint, node bigint")
+    wanted = materialize(promising.groupBy("node").agg(F.collect_set("bucket").alias("buckets")))
+    vectors = flag_possible_matches(distinct.select("node", "copies", "vector"), wanted, "node", "possible")
+    candidates = materialize(vectors.filter("possible").drop("possible").join(wanted, "node"))
+    postings = candidates.withColumn("bucket", F.explode("buckets")).drop("buckets")
+    verify, verified = partial(_verified_links, index, threshold), "node bigint, parent bigint, links bigint"
+    return materialize(compare_within_buckets(postings, "node", block_size, verify, verified))
+
+
+def _linked_nodes(distinct: DataFrame, links: DataFrame) -> DataFrame:
+    """For each ``node`` that has any: its number of ``links``, and the smallest key of its ``component``."""
+    roots = connected_components(links.filter(F.col("node") != F.col("parent")).select("node", "parent").distinct())
+    linked = lookup(links.groupBy("node").agg(F.sum("links").alias("links")), roots, "node", one_to_one=True)
+    linked = lookup(linked, distinct.select("node", "id"), "node", one_to_one=True)
+    linked = materialize(linked.withColumn("root", F.coalesce("root", "node")))
+    firsts = linked.groupBy("root").agg(F.min("id").alias("component"))
+    return materialize(lookup(linked.drop("id"), firsts, "root").drop("root"))
+
+
 def group_similar_vectors(
     embeddings: DataFrame,
     threshold: float = 0.9,
@@ -235,34 +269,20 @@ def group_similar_vectors(
         raise ValueError("the threshold must lie in (0, 1] and the recall in (0, 1)")
     rows = embeddings.select(F.col(key).alias("id"), F.when(_has_direction(vector), F.col(vector)).alias("vector"))
     index = index or CrossPolytopeIndex.for_recall(rows.count(), threshold, recall)
-    by_vector = rows.dropna(subset="vector").groupBy("vector")
-    distinct = by_vector.agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+    unusable, single, repeated = _by_repetition(rows)
+    classes = repeated.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    distinct = classes.unionByName(single.withColumn("copies", F.lit(1)))
     hashed = map_lists(embeddings.sparkSession, "vector", index, "struct<buckets: array<bigint>, sketch: binary>")
     distinct = materialize(distinct.withColumn("hashed", hashed).withColumn("node", F.monotonically_increasing_id()))
-
-    sketched = distinct.select("node", "hashed.sketch", F.explode("hashed.buckets").alias("bucket"))
-    sift = partial(_promising_postings, _sketch_radius(threshold))
-    promising = compare_within_buckets(sketched, "node", block_size, sift, "bucket bigint, node bigint")
-    wanted = materialize(promising.groupBy("node").agg(F.collect_set("bucket").alias("buckets")))
-    candidates = materialize(distinct.select("node", "copies", "vector").join(wanted, "node"))
-    postings = candidates.withColumn("bucket", F.explode("buckets")).drop("buckets")
-    verify, verified = partial(_verified_links, index, threshold), "node bigint, parent bigint, links bigint"
-    links = materialize(compare_within_buckets(postings, "node", block_size, verify, verified))
-    roots = connected_components(links.filter(F.col("node") != F.col("parent")).select("node", "parent").distinct())
-
-    linked = lookup(links.groupBy("node").agg(F.sum("links").alias("links")), roots, "node")
-    linked = lookup(linked, distinct.select("node", "first"), "node").withColumn("root", F.coalesce("root", "node"))
-    linked = materialize(linked)
-    linked = lookup(linked.drop("first"), linked.groupBy("root").agg(F.min("first").alias("component")), "root")
-    grouped = lookup(distinct, linked, "node").select(
-        "vector",
-        (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"),
-        F.coalesce("component", "first").alias("component"),
-    )
-    component = F.coalesce("component", "id")
-    return lookup(rows, materialize(grouped.filter("links > 0")), "vector").select(
-        F.col("id").alias(key),
-        F.coalesce("links", F.lit(0)).alias("n_links"),
-        component.alias("component_id"),
-        component.eqNullSafe(F.col("id")).alias("kept"),
+    linked = _linked_nodes(distinct, _find_links(distinct, index, threshold, block_size))
+
+    n_links = (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
+    outcome = n_links, F.coalesce("component", "id").alias("component_id")
+    of_singles = lookup(distinct.filter("copies = 1"), linked, "node", one_to_one=True).select("id", *outcome)
+    of_classes = lookup(distinct.filter("copies > 1"), linked, "node", one_to_one=True).select("vector", *outcome)
+    of_copies = lookup(repeated, materialize(of_classes), "vector", "inner").drop("vector")
+    of_unusable = unusable.select("id", F.lit(0).alias("n_links"), F.col("id").alias("component_id"))
+    kept = F.col("component_id").eqNullSafe(F.col("id")).alias("kept")
+    return concat_tables([of_singles, of_copies, of_unusable]).select(
+        F.col("id").alias(key), "n_links", "component_id", kept
     )

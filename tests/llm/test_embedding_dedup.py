@@ -4,10 +4,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tablemend.llm import embedding_dedup
 from tablemend.llm.embedding_dedup import CrossPolytopeIndex, group_similar_vectors, hadamard
 from tablemend.llm.queries import embedding_components
+from tablemend.session import session_settings
+from tablemend.sources.scratch import materialize
 from tests.llm.support import smallest_reachable, stored_rows, with_clashing_columns
-from tests.support import rows_of
+from tests.support import rows_of, shuffled_rows
 
 
 def embeddings_of(spark, vectors, ids=None):
@@ -69,6 +72,22 @@ def test_odd_vectors_and_keys(spark):
     assert rows_of(group_similar_vectors(with_clashing_columns(rows))) == expected
 
 
+def test_vectors_without_copies_or_neighbours_are_not_shuffled(spark, monkeypatch):
+    chance, moved = np.random.default_rng(3), []
+
+    def count_and_store(rows):
+        moved.append(shuffled_rows(rows, "vector"))
+        return materialize(rows)
+
+    monkeypatch.setattr(embedding_dedup, "materialize", count_and_store)
+    scattered = unit(chance.standard_normal((1000, 64)))
+    vectors = np.vstack([scattered, scattered[0], at_cosine(chance, scattered[1], 0.97)])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        found = count_and_store(group_similar_vectors(embeddings_of(spark, vectors.tolist())))
+    assert rows_of(found) == brute_force(range(len(vectors)), vectors)
+    assert 0 < sum(moved) < 100
+
+
 def test_empty_table(spark):
     assert group_similar_vectors(embeddings_of(spark, [])).collect() == []
 
