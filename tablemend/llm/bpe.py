@@ -6,9 +6,10 @@ Both directions are one pass over the rows, without a shuffle. Decoding needs no
 import base64
 import json
 from array import array
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from heapq import heappop, heappush
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import regex
@@ -16,12 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemend.errors import PlanError
-from tablemend.llm.batches import map_texts
+from tablemend.llm.batches import bounded_ranges, map_texts, offsets_of
 from tablemend.llm.pretokens import SPLIT_PATTERN, ChunkEncoder
 from tablemend.operators.names import free_name
 
 Ranks = Mapping[bytes, int]
 
+# Pre-tokens of about so many bytes share a queue: enough to fill its buckets, few enough for the processor's cache.
+QUEUE_BYTES = 1 << 13
+
 _split = regex.compile(SPLIT_PATTERN).findall
 
 
@@ -38,18 +42,19 @@ class RankQueue:
     summary stands for each word of 256 such bits. So two find-first-set steps give the lowest rank.
     """
 
-    __slots__ = ("_buckets", "_summary", "_words")
+    __slots__ = ("_buckets", "_least", "_summary", "_words")
 
     def __init__(self) -> None:
         self._buckets: dict[int, list[int]] = {}
         self._words: dict[int, int] = {}
-        self._summary = 0
+        self._summary = self._least = 0
 
     def push(self, rank: int, position: int) -> None:
-        if rank in self._buckets:
-            heappush(self._buckets[rank], position)
+        if (bucket := self._buckets.get(rank)) is not None:
+            heappush(bucket, position)
             return
         self._buckets[rank] = [position]
+        self._least = min(self._least, rank)
         index = rank >> 8
         self._words[index] = self._words.get(index, 0) | 1 << (rank & 255)
         self._summary |= 1 << index
@@ -59,64 +64,72 @@ class RankQueue:
         buckets, words = self._buckets, self._words
         while summary := self._summary:
             index = (summary & -summary).bit_length() - 1
-            word = words[index]
-            bit = word & -word
-            rank = index << 8 | bit.bit_length() - 1
-            position = heappop(buckets[rank])
-            if not buckets[rank]:
+            bit = words[index] & -words[index]
+            self._least = rank = index << 8 | bit.bit_length() - 1
+            bucket = buckets[rank]
+            while bucket and self._least == rank:
+                yield rank, heappop(bucket)
+            if not bucket:
                 del buckets[rank]
-                words[index] = word ^ bit
-                if word == bit:
-                    self._summary = summary & summary - 1
-            yield rank, position
+                words[index] ^= bit
+                if not words[index]:
+                    self._summary ^= 1 << index
 
 
-def merge_pairs(piece: bytes, ranks: Ranks) -> list[int]:
-    """The ids of one pre-token: merge the adjacent parts of lowest rank, leftmost first, until no pair is a token.
+def merge_pairs(pieces: Sequence[bytes], ranks: Ranks) -> Iterator[list[int]]:
+    """The ids of each pre-token: merge the adjacent parts of lowest rank, leftmost first, until no pair is a token.
 
-    The parts form a linked list over their start positions. A merge leaves its neighbours' old entries in the queue;
-    they are skipped when they come up. So a pre-token of n bytes takes about n log n steps, not n².
+    The pre-tokens lie end to end and share one queue, and no pair reaches across their edges. The parts form a linked
+    list over their start positions. A merge leaves its neighbours' old entries in the queue; they are skipped when
+    they come up. So a pre-token of n bytes takes about n log n steps, not n².
     """
-    rank_of, size = ranks.get, len(piece)
-    if (whole := rank_of(piece)) is not None:
-        return [whole]
+    data, bounds = b"".join(pieces), list(accumulate(map(len, pieces), initial=0))
+    rank_of, size, edges = ranks.get, len(data), set(bounds)
     following, preceding = list(range(1, size + 1)), list(range(-1, size - 1))
     pair_ranks: list[int | None] = [None] * size
     queue = RankQueue()
 
     def offer(start: int, end: int) -> None:
-        pair_ranks[start] = rank = rank_of(piece[start:end])
+        pair_ranks[start] = rank = rank_of(data[start:end])
         if rank is not None:
             queue.push(rank, start)
 
-    for start in range(size - 1):
-        offer(start, start + 2)
+    for first, last in pairwise(bounds):
+        if data[first:last] in ranks:
+            following[first] = last
+            continue
+        for start in range(first, last - 1):
+            offer(start, start + 2)
     for rank, start in queue.drain():
         if pair_ranks[start] != rank:
             continue
         absorbed = following[start]
         following[start] = end = following[absorbed]
         pair_ranks[start] = pair_ranks[absorbed] = None
-        if end < size:
+        if end not in edges:
             preceding[end] = start
             offer(start, following[end])
-        if start:
+        if start not in edges:
             offer(preceding[start], end)
 
-    ids, start = [], 0
-    while start < size:
-        ids.append(ranks[piece[start : following[start]]])
-        start = following[start]
-    return ids
+    for start, last in pairwise(bounds):
+        ids = []
+        while start < last:
+            ids.append(ranks[data[start : following[start]]])
+            start = following[start]
+        yield ids
 
 
 def encode_chunks(ranks: Ranks, chunks: list[bytes]) -> Iterator[bytes]:
     """The ids of each chunk of text, as packed int32."""
-    for chunk in chunks:
-        ids = array("i")
-        for piece in _split(chunk.decode()):
-            ids.fromlist(merge_pairs(piece.encode(), ranks))
-        yield ids.tobytes()
+    for first, last in bounded_ranges(offsets_of(list(map(len, chunks))), QUEUE_BYTES):
+        split = [_split(chunk.decode()) for chunk in chunks[first:last]]
+        merged = merge_pairs([piece.encode() for pieces in split for piece in pieces], ranks)
+        for pieces in split:
+            ids = array("i")
+            for _ in pieces:
+                ids.fromlist(next(merged))
+            yield ids.tobytes()
 
 
 def encode_texts(documents: DataFrame, ranks: Ranks, text: str = "text", output: str = "ids") -> DataFrame:
@@ -143,4 +156,5 @@ def decode_ids(documents: DataFrame, ranks: Ranks, ids: str = "ids", output: str
     pieces = free_name("pieces", documents)
     joined = F.array_join(pieces, "").cast("binary")
     looked_up = documents.withColumn(pieces, F.transform(ids, lambda token_id: F.get(tokens, token_id)))
-    return looked_up.withColumn(output, F.when(F.forall(pieces, F.isnotnull), joined)).drop(pieces)
+    # No token is empty, so this search is false for a list of known ids and null for any other.
+    return looked_up.withColumn(output, F.when(~F.array_contains(pieces, ""), joined)).drop(pieces)

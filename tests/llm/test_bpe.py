@@ -66,8 +66,10 @@ def test_merges_follow_any_order_of_ranks():
         ordered = [*(bytes([byte]) for byte in range(256)), *chance.sample(tokens, len(tokens))]
         ranks = {token: rank for rank, token in enumerate(ordered)}
         encoding = library_encoding(ranks)
-        for text in ("".join(chance.choices("ab", k=size)) for size in range(1, 60)):
-            assert merge_pairs(text.encode(), ranks) == encoding.encode_ordinary(text)
+        texts = ["".join(chance.choices("ab", k=size)) for size in range(60)]
+        pieces, expected = list(map(str.encode, texts)), list(map(encoding.encode_ordinary, texts))
+        assert list(merge_pairs(pieces, ranks)) == expected
+        assert [next(merge_pairs([piece], ranks)) for piece in pieces] == expected
 
 
 def test_a_full_cache_changes_no_ids(ranks, expected_ids, monkeypatch):
