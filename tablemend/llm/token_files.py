@@ -17,15 +17,20 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tablemend.llm.batches import flat_values, list_array, prepare_workers, text_slices, valid_text
 from tablemend.llm.pretokens import ChunkEncoder
 from tablemend.operators.names import column_named
 
-_OWN_COLUMNS = "shard int, offset bigint, n_tokens bigint, tokens array<int>"
-_OWN_NAMES = ("shard", "offset", "n_tokens", "tokens")
+_OWN_COLUMNS = (
+    StructField("shard", IntegerType()),
+    StructField("offset", LongType()),
+    StructField("n_tokens", LongType()),
+    StructField("tokens", ArrayType(IntegerType(), containsNull=False), nullable=False),
+)
+_OWN_NAMES = tuple(column.name for column in _OWN_COLUMNS)
 
 # How a byte-level vocabulary spells a space.
 _SPACE = "\N{LATIN CAPITAL LETTER G WITH DOT ABOVE}"
@@ -133,8 +138,8 @@ def write_token_files(
     prepare_workers(spark)
     encoder = spark.sparkContext.broadcast(_Encoder(Path(tokenizer_path).read_text(encoding="utf-8")))
     kept = [column_named(column).alias(_stored_name(column, columns)) for column in columns]
-    rows = documents.select(F.col(key).alias("key"), F.struct(*kept).alias("kept"), valid_text(text).alias("text"))
-    schema = StructType([*rows.schema["kept"].dataType, *StructType.fromDDL(_OWN_COLUMNS)])
+    rows = documents.select(F.col(key).alias("key"), F.struct(*kept).alias("kept"), F.col(text).alias("text"))
+    schema = StructType([*rows.schema["kept"].dataType, *_OWN_COLUMNS])
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, written = TaskContext.get().partitionId(), 0
@@ -150,7 +155,8 @@ def write_token_files(
                 first, written = first + len(texts), written + len(ids)
 
     order = ["key", F.xxhash64("text")]
-    shards = rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(encode_shard, schema)
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    shards = ordered.withColumn("text", valid_text("text")).mapInArrow(encode_shard, schema)
     shards.write.options(**layout.writer_options()).parquet(f"{folder}/shards")
 
     sizes = spark.read.schema(schema).parquet(f"{folder}/shards").groupBy("shard")
