@@ -17,7 +17,7 @@ from tablemend.llm.secret_scan import redact_secrets
 from tablemend.llm.simhash import drop_near_duplicates
 from tablemend.llm.toxicity import drop_toxic
 from tablemend.operators.names import free_name
-from tablemend.sources.scratch import materialize, scratch_folder
+from tablemend.sources.scratch import materialize, scratch_folder, temporary_results
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,10 +65,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
     """Apply all stages to the folder's documents. Each writes Parquet to ``<target>/<stage>``, which the next reads.
 
-    Without ``target``, a new folder in the session's checkpoint folder is used.
+    Without ``target``, a new folder in the session's checkpoint folder is used. A stage's intermediate results are
+    removed as soon as its output is stored.
     """
     target = target or scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), f"{target}/{name}")
+        with temporary_results(spark):
+            docs = materialize(stage(spark, docs, sf_dir), f"{target}/{name}")
     return docs
