@@ -19,6 +19,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
+def all_of(conditions: Iterable[Column]) -> Column:
+    """The conditions joined by AND."""
+    return reduce(operator.and_, conditions, F.lit(True))
+
+
 def all_set(columns: Iterable[str]) -> Column:
     """Whether none of the columns is null."""
     return reduce(operator.and_, (F.col(column).isNotNull() for column in columns))

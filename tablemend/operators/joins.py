@@ -8,16 +8,14 @@ from pyspark.sql import functions as F
 
 from tablemend.errors import DataError
 from tablemend.functions.predicates import all_set, is_true
+from tablemend.operators.bloom import flag_possible_members
 from tablemend.operators.names import free_name
 from tablemend.operators.skew import detached, join_splitting_hot_keys
+from tablemend.sources.scratch import materialize
 
 # One shared column name, several, or a mapping from columns of the left table to those of the right one.
 Keys = str | Sequence[str] | Mapping[str, str]
 
-# The bit array of ``flag_possible_matches`` has so many words, which bounds its broadcast. With 64 million bits it lets
-# one row in 65 through for a million keys.
-FILTER_WORDS = 1 << 20
-
 
 def key_pairs(on: Keys) -> dict[str, str]:
     """Any form of join keys as a mapping from left to right column."""
@@ -26,6 +24,12 @@ def key_pairs(on: Keys) -> dict[str, str]:
     return dict(on) if isinstance(on, Mapping) else {key: key for key in on}
 
 
+def _will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of a table's size is within the session's limit for broadcasts."""
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return limit >= 0 and int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def lookup(
     rows: DataFrame,
     other: DataFrame,
@@ -40,25 +44,66 @@ def lookup(
     Spark does so when it finds ``other`` small enough. With ``one_to_one`` the key is unique in ``rows`` too, so no
     key is hot, and a side that has just been grouped by it is not shuffled again.
 
-    In a left join, ``where`` names the rows that need the lookup. The rest get nulls without being shuffled.
+    In a left join, ``where`` names the rows that need the lookup. The rest get nulls without being shuffled. That takes
+    a second scan of ``rows``, unless ``other`` is broadcast.
     """
-    if where is not None:
-        if how != "left":
-            raise ValueError("only a left join can let rows pass")
-        passing = rows.filter(~is_true(where))
-        joined = lookup(rows.filter(where), other, on, one_to_one=one_to_one)
-        added = joined.schema.fields[len(rows.columns) :]
-        return joined.union(passing.select("*", *(F.lit(None).cast(column.dataType) for column in added)))
+    if where is not None and how != "left":
+        raise ValueError("only a left join can let rows pass")
     pairs = key_pairs(on)
     copies = [free_name(f"key_{place}", rows, other) for place in range(len(pairs))]
 
-    def with_copies(table: DataFrame, keys: Iterable[str]) -> DataFrame:
-        return table.withColumns({copy: F.col(key) if one_to_one else detached(key) for copy, key in zip(copies, keys)})
+    def with_copies(table: DataFrame, keys: Iterable[str], needed: Column | None = None) -> DataFrame:
+        values = (F.col(key) if one_to_one else detached(key) for key in keys)
+        masked = (value if needed is None else F.when(needed, value) for value in values)
+        return table.withColumns(dict(zip(copies, masked)))
+
+    def join(table: DataFrame, needed: Column | None = None) -> DataFrame:
+        left = with_copies(table, pairs, needed)
+        joined = left.join(right, copies, how) if one_to_one else join_splitting_hot_keys(left, right, copies, how)
+        return joined.drop(*copies)
 
-    left = with_copies(rows.filter(all_set(pairs)) if how in ("inner", "semi") else rows, pairs)
     right = with_copies(other.filter(all_set(pairs.values())), pairs.values()).drop(*pairs.values())
-    joined = left.join(right, copies, how) if one_to_one else join_splitting_hot_keys(left, right, copies, how)
-    return joined.drop(*copies)
+    if where is None or _will_be_broadcast(right):
+        return join(rows.filter(all_set(pairs)) if how in ("inner", "semi") else rows, where)
+    matched, passing = join(rows.filter(where)), rows.filter(~is_true(where))
+    added = matched.schema.fields[len(rows.columns) :]
+    return matched.union(passing.select("*", *(F.lit(None).cast(column.dataType) for column in added)))
+
+
+def flag_possible_matches(rows: DataFrame, other: DataFrame, on: Keys, flag: str) -> DataFrame:
+    """Add a flag that is true for all rows whose key occurs in ``other``, and for few others, without a shuffle.
+
+    Heavy rows can then be kept out of the exact join. See ``operators.bloom``; ``other`` should be stored.
+    """
+    pairs = key_pairs(on)
+    common = rows.select(*pairs).union(other.select(*pairs.values())).schema
+    own, others = ([F.col(key).cast(to.dataType) for key, to in zip(keys, common)] for keys in (pairs, pairs.values()))
+    return flag_possible_members(rows, own, other, others, flag)
+
+
+def sparse_lookup(
+    rows: DataFrame, other: DataFrame, on: Keys, how: str = "left", where: Column | None = None
+) -> DataFrame:
+    """A ``lookup`` in a stored table, for heavy rows of which few match. Only possible matches are shuffled.
+
+    A left or anti join reads the rows twice for that, unless ``other`` is small enough to be broadcast as it is.
+    """
+    if _will_be_broadcast(other):
+        return lookup(rows, other, on, how, where)
+    name = free_name("possible", rows, other)
+    flagged, possible = flag_possible_matches(rows, other, on, name), F.col(name)
+    if how == "left":
+        return lookup(flagged, other, on, where=possible if where is None else possible & where).drop(name)
+    joined = lookup(flagged.filter(possible), other, on, how, where)
+    return (joined.union(flagged.filter(~possible)) if how == "anti" else joined).drop(name)
+
+
+def _match(
+    rows: DataFrame, keys: DataFrame, on: Keys, how: str, heavy: bool, where: Column | None = None
+) -> DataFrame:
+    if heavy and not _will_be_broadcast(keys):
+        return sparse_lookup(rows, materialize(keys), on, how, where)
+    return lookup(rows, keys, on, how, where)
 
 
 def _distinct_keys(other: DataFrame, on: Keys, unique: bool) -> DataFrame:
@@ -66,45 +111,32 @@ def _distinct_keys(other: DataFrame, on: Keys, unique: bool) -> DataFrame:
     return keys if unique else keys.distinct()
 
 
-def keep_matching(rows: DataFrame, other: DataFrame, on: Keys, unique: bool = False) -> DataFrame:
+def keep_matching(rows: DataFrame, other: DataFrame, on: Keys, unique: bool = False, heavy: bool = False) -> DataFrame:
     """The rows whose key occurs in ``other``: children of some parents, or parents with any of some children.
 
-    The keys of ``other`` are reduced to one each before the shuffle, unless they are known to be ``unique``.
+    The keys of ``other`` are reduced to one each before the shuffle, unless they are known to be ``unique``. Say that
+    the rows are ``heavy`` if they hold long texts or files and few of them match: see ``sparse_lookup``.
     """
-    return lookup(rows, _distinct_keys(other, on, unique), on, "semi")
+    return _match(rows, _distinct_keys(other, on, unique), on, "semi", heavy)
 
 
-def drop_matching(rows: DataFrame, other: DataFrame, on: Keys, unique: bool = False) -> DataFrame:
+def drop_matching(rows: DataFrame, other: DataFrame, on: Keys, unique: bool = False, heavy: bool = False) -> DataFrame:
     """The rows whose key does not occur in ``other``. Keys of ``other`` without a row are ignored."""
-    return lookup(rows, _distinct_keys(other, on, unique), on, "anti")
+    return _match(rows, _distinct_keys(other, on, unique), on, "anti", heavy)
 
 
 def flag_matching(
-    rows: DataFrame, other: DataFrame, on: Keys, flag: str, unique: bool = False, where: Column | None = None
+    rows: DataFrame,
+    other: DataFrame,
+    on: Keys,
+    flag: str,
+    unique: bool = False,
+    where: Column | None = None,
+    heavy: bool = False,
 ) -> DataFrame:
     """Add a true-or-false column that tells whether the row meets ``where`` and its key occurs in ``other``."""
     keys = _distinct_keys(other, on, unique).withColumn(flag, F.lit(True))
-    return lookup(rows, keys, on, where=where).withColumn(flag, is_true(flag))
-
-
-def flag_possible_matches(rows: DataFrame, other: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add a flag that is true for all rows whose key occurs in ``other``, and for few others, without a shuffle.
-
-    Heavy rows can then be kept out of the exact join. The keys are hashed into a bit array of fixed size.
-    """
-    word, bits = free_name("word", rows), free_name("bits", rows)
-    place = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(FILTER_WORDS)).alias(word)
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.xxhash64(key).bitwiseAND(63).cast("int"))
-    words = other.groupBy(place).agg(F.bit_or(bit).alias(bits))
-    joined = rows.select("*", place).join(F.broadcast(words), word, "left")
-    return joined.withColumn(flag, is_true(F.col(bits).bitwiseAND(bit) != 0)).drop(word, bits)
-
-
-def sparse_lookup(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """A left ``lookup`` for heavy rows of which few match. They are read twice, but only possible matches shuffled."""
-    possible = free_name("possible", rows, other)
-    flagged = flag_possible_matches(rows, other, key, possible)
-    return lookup(flagged, other, key, where=F.col(possible)).drop(possible)
+    return _match(rows, keys, on, "left", heavy, where).withColumn(flag, is_true(flag))
 
 
 def _one_per_key(rows: DataFrame, key: Keys, order: Sequence[str], choose) -> DataFrame:

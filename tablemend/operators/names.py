@@ -14,6 +14,11 @@ def free_name(stem: str, *tables: DataFrame | StructType) -> str:
     return name
 
 
+def quoted(name: str) -> str:
+    """A name as SQL spells it, even if it has dots or backticks in it."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def column_named(name: str) -> Column:
-    """The column with exactly this name, even if it has dots or backticks in it."""
-    return F.col(f"`{name.replace('`', '``')}`")
+    """The column with exactly this name."""
+    return F.col(quoted(name))

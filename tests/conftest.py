@@ -11,6 +11,7 @@ from tests.support import write_database
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {"spark.sql.shuffle.partitions": "3", "spark.driver.memory": "4g"}
+    settings["spark.sql.warehouse.dir"] = str(tmp_path_factory.mktemp("warehouse"))
     session = create_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     if session.conf.get("spark.checkpoint.dir", None) is None:

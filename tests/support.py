@@ -2,17 +2,21 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tablemend.sources.schemas import ALL_TABLES, declared_schema
 
+# Under this setting, small tables get the plans of large ones.
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 def write_table(path: Path, table: str, rows: Iterable[Mapping]) -> None:
     """Write rows as one Parquet file with the declared schema. Omitted columns are null."""
@@ -105,3 +109,22 @@ def shuffled_rows(result: DataFrame, column: str) -> int:
 
     result.collect()
     return written(result._jdf.queryExecution().executedPlan())
+
+
+def shuffled_by_writes(job: Callable[[], object], column: str, folder: str = "") -> int:
+    """Run a job, and count ``shuffled_rows`` for everything that it writes to folders with ``folder`` in their path."""
+    counts, write = [], DataFrameWriter.parquet
+
+    def count_and_write(writer: DataFrameWriter, path: str) -> None:
+        write(writer, path)
+        if folder in path:
+            counts.append(shuffled_rows(writer._df, column))
+
+    with patch.object(DataFrameWriter, "parquet", count_and_write):
+        job()
+    assert counts
+    return sum(counts)
+
+
+def bytes_in(folder: str | Path) -> int:
+    return sum(path.stat().st_size for path in Path(folder).rglob("*.parquet"))
