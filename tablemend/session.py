@@ -1,10 +1,15 @@
 """A Spark session for the command line and the tests. Jobs also run on any session that is handed to them."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+CONCURRENT_QUERIES = 8
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -56,3 +61,10 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str | int]) ->
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def side_by_side(spark: SparkSession, run: Callable, arguments: Iterable) -> list:
+    """``map`` for a function that runs Spark queries, several at a time so that small ones leave no executor idle."""
+    with ThreadPoolExecutor(CONCURRENT_QUERIES) as pool:
+        runs = [pool.submit(copy_context().run, inheritable_thread_target(spark)(run), given) for given in arguments]
+        return [finished.result() for finished in runs]

@@ -1,6 +1,5 @@
 """Jobs never delete a table or a report. This tells whoever looks after the storage what may go."""
 
-import re
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablemend.errors import SnapshotError
 from tablemend.sources import folders
 from tablemend.sources.snapshot import versions
-from tablemend.sources.working_copy import BUCKET, DATA_FOLDER, REPORTS
+from tablemend.sources.working_copy import DATA_FOLDER, REPORTS
 
 
 def list_unused_folders(spark: SparkSession, source: str, keep_versions: int = 1) -> DataFrame:
@@ -21,7 +20,9 @@ def list_unused_folders(spark: SparkSession, source: str, keep_versions: int = 1
         raise SnapshotError(f"{source} has no version to keep")
     datasets = [db.dataset(table) for db in kept for table in db.table_names]
     datasets += [db.report_dataset(report) for db in kept for report in db.report_names]
-    used = {re.sub(rf"/{BUCKET}=\d+$", "", path) for dataset in datasets for path in dataset.paths}
+    used = {path for dataset in datasets for path in dataset.paths}
+    # A table that is divided names the subfolders of a write rather than its folder.
+    used |= {path.rpartition("/")[0] for path in used}
     written = {
         f"{parent}/{name}/{data}"
         for parent in (kept[0].folder, f"{kept[0].folder}/{REPORTS}")

@@ -1,17 +1,31 @@
 """Figures by which two copies of a database can be seen to agree."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DecimalType,
+    IntegralType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+)
 
+from tablemend.errors import SnapshotError
 from tablemend.functions.money import or_zero
 from tablemend.operators.joins import concat_labelled, literal_rows
 from tablemend.operators.names import column_named
-from tablemend.sources.schemas import CORE_TABLES
 from tablemend.sources.snapshot import Source, load_snapshot
 
+CHECKSUM = "decimal(38,6)"
+
+# From this length on, a value is shuffled as its SHA-256.
+LONG_VALUE_BYTES = 32
+
 
 def profile_tables(spark: SparkSession, source: Source) -> DataFrame:
     """Count the rows and distinct ids of every table, and give its lowest and highest id."""
@@ -36,23 +50,86 @@ def profile_tables(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def column_profile(rows: DataFrame) -> DataFrame:
-    """(column_name, row_count, null_count, text_length) of every column, from one pass over the rows."""
+def _text_length(column: StructField) -> Column:
+    length = or_zero(F.sum(F.length(column_named(column.name)))) if column.dataType == StringType() else F.lit(None)
+    return length.cast("bigint").alias("text_length")
+
+
+def _checksum(column: StructField) -> Column:
+    value, kind = column_named(column.name), column.dataType
+    if isinstance(kind, (StringType, BinaryType)):
+        value = F.crc32(value.cast("binary"))
+    elif isinstance(kind, ArrayType):
+        value = F.array_size(value)
+    elif not isinstance(kind, (IntegralType, DecimalType)):
+        return F.lit(None).cast(CHECKSUM).alias("checksum")
+    total = F.try_sum(value if isinstance(kind, DecimalType) else value.cast("decimal(20,0)"))
+    return F.when(F.count(value) > 0, total).otherwise(0).try_cast(CHECKSUM).alias("checksum")
+
+
+def _column_figures(
+    spark: SparkSession, source: Source, tables: Sequence[str] | None, measure: Callable[[StructField], Column]
+) -> DataFrame:
+    """(table_name, column_name, row_count, null_count) and a measure of every column, from one pass over each table."""
+    db = load_snapshot(spark, source)
+    if not db.table_names:
+        raise SnapshotError(f"{db.folder} has no table")
 
     def figures(column: StructField) -> Column:
-        value = column_named(column.name)
-        length = or_zero(F.sum(F.length(value))) if column.dataType == StringType() else F.lit(None)
-        return F.struct(
-            F.lit(column.name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(value)).alias("null_count"),
-            length.cast("bigint").alias("text_length"),
-        )
+        rows, nulls = F.count("*").alias("row_count"), F.count_if(column_named(column.name).isNull())
+        return F.struct(F.lit(column.name).alias("column_name"), rows, nulls.alias("null_count"), measure(column))
+
+    def profile(rows: DataFrame) -> DataFrame:
+        return rows.agg(F.array(*map(figures, rows.schema)).alias("columns")).select(F.inline("columns"))
+
+    return concat_labelled("table_name", {table: profile(db.stored(table)) for table in tables or db.table_names})
+
 
-    return rows.agg(F.array(*map(figures, rows.schema)).alias("columns")).select(F.inline("columns"))
+def profile_columns(spark: SparkSession, source: Source, tables: Sequence[str] | None = None) -> DataFrame:
+    """Count the nulls of every column of all tables, or of some, and the characters of their text columns."""
+    return _column_figures(spark, source, tables, _text_length)
 
 
-def profile_columns(spark: SparkSession, source: Source, tables: Sequence[str] = CORE_TABLES) -> DataFrame:
-    """Count the nulls of every column of the tables, and the characters of their text columns."""
+def checksum_columns(spark: SparkSession, source: Source, tables: Sequence[str] | None = None) -> DataFrame:
+    """Give every column of all tables, or of some, a checksum that other programs can compute too.
+
+    It sums integers and decimals themselves, the CRC-32 of texts and binary values, and the lengths of lists. It is 0
+    without any value, and null for other types and for a sum of more than 32 digits.
+    """
+    return _column_figures(spark, source, tables, _checksum)
+
+
+def _stand_ins(column: StructField) -> Column:
+    """A list of short byte strings, one for a row's value. Those of a map are its values, whatever their keys."""
+
+    def stand_in(value: Column, is_nested: bool) -> Column:
+        data = (F.to_json(value) if is_nested else value.cast("string")).cast("binary")
+        return F.when(F.length(data) >= LONG_VALUE_BYTES, F.unhex(F.sha2(data, 256))).otherwise(data)
+
+    value, kind, nested = column_named(column.name), column.dataType, (ArrayType, MapType, StructType)
+    if isinstance(kind, MapType):
+        return F.transform(F.map_values(value), lambda text: stand_in(text, isinstance(kind.valueType, nested)))
+    return F.array(stand_in(value, isinstance(kind, nested)))
+
+
+def count_distinct_values(spark: SparkSession, source: Source, tables: Sequence[str] | None = None) -> DataFrame:
+    """Count the non-null and the exactly distinct values of every column. Those of a language map are its texts.
+
+    All columns of all tables share one shuffle, before which each task combines equal values.
+    """
     db = load_snapshot(spark, source)
-    return concat_labelled("table_name", {table: column_profile(db.stored(table)) for table in tables})
+
+    def values(rows: DataFrame) -> DataFrame:
+        cells = (F.struct(F.lit(c.name).alias("column_name"), _stand_ins(c).alias("values")) for c in rows.schema)
+        listed = rows.select(F.inline(F.array(*cells))).select("column_name", F.posexplode_outer("values"))
+        # One uncounted row per column keeps the empty tables in the result.
+        names = literal_rows(spark, "column_name", rows.columns)
+        counted = listed.select("column_name", F.col("col").alias("value"), (or_zero("pos") == 0).alias("begins_row"))
+        return counted.unionByName(names, allowMissingColumns=True)
+
+    column = ["table_name", "column_name"]
+    listed = concat_labelled("table_name", {table: values(db.stored(table)) for table in tables or db.table_names})
+    counts = F.count_if("begins_row").alias("rows"), F.count("value").alias("occurrences")
+    distinct = listed.groupBy(*column, "value").agg(*counts)
+    totals = distinct.groupBy(column).agg(F.sum("rows"), F.sum("occurrences"), F.count("value"))
+    return totals.toDF(*column, "row_count", "value_count", "distinct_count")

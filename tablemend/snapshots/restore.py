@@ -1,74 +1,127 @@
-"""Dumping a database as text, and loading such a dump into a fresh, typed working copy."""
+"""Dumping a whole database as text, and loading such a dump into a fresh, typed working copy."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemend.errors import SnapshotError
+from tablemend.errors import DataError, SnapshotError
+from tablemend.functions.predicates import any_of
 from tablemend.operators.checks import require_no_rows
-from tablemend.operators.joins import concat_labelled, concat_tables
+from tablemend.operators.joins import concat_labelled
 from tablemend.operators.names import column_named
 from tablemend.snapshots.profile import profile_columns
 from tablemend.sources import folders
-from tablemend.sources.schemas import CORE_TABLES, OPTIONAL_TABLES, REDELIVERED_TABLES, declared_schema
+from tablemend.sources.schemas import COLUMNS, KEYS, Key, declared_schema
 from tablemend.sources.scratch import scratch_folder
 from tablemend.sources.snapshot import Snapshot, Source, load_snapshot
-from tablemend.sources.text_dump import dump_name, read_text_dump, write_text_dump
+from tablemend.sources.text_dump import (
+    DumpedTable,
+    dump_name,
+    fingerprint,
+    read_contents,
+    read_text_dump,
+    write_text_dump,
+)
 from tablemend.sources.working_copy import WorkingCopy
 
 UNREADABLE_RECORDS = "unreadable_records"
 
 
-def _database_tables(is_present: Callable[[str], bool]) -> list[str]:
-    return [*CORE_TABLES, *filter(is_present, OPTIONAL_TABLES)]
-
-
 def dump_snapshot(
-    spark: SparkSession, source: Source, target: str, tables: Sequence[str] | None = None, compression: str = "gzip"
+    spark: SparkSession,
+    source: Source,
+    target: str,
+    tables: Sequence[str] | None = None,
+    compression: str = "gzip",
+    keys: Mapping[str, Key] | None = None,
 ) -> DataFrame:
-    """Dump the tables as text to a new folder. Returns the column profile that a restore of the dump must show."""
+    """Dump all tables, files and reports as text to a new folder, with a list of their schemas and row counts.
+
+    With ``tables``, only those are dumped. The library knows the keys of its own tables; ``keys`` declares those of
+    others, for a restore to check. Returns the column profile that a restore of the dump must show.
+    """
     db = load_snapshot(spark, source)
     folders.require_apart(spark, db.folder, target)
-    tables = tables or _database_tables(lambda table: table in db)
-    write_text_dump({table: db.stored(table) for table in tables}, target, compression)
-    return profile_columns(spark, db, tables)
+    db = db.restricted_to(tables, reports=()) if tables else db
+    write_text_dump(db, target, compression, keys)
+    return profile_columns(spark, db)
+
 
+def key_violations(db: Snapshot, keys: Mapping[str, Key]) -> DataFrame:
+    """(table_name, key, unset, count) of the keys that hold a null, or come twice although they are unique."""
+    suspects = {}
+    for table, key in keys.items():
+        parts = list(map(column_named, key.columns))
+        value, unset = F.array(*(part.cast("string") for part in parts)), any_of(part.isNull() for part in parts)
+        suspects[table] = db.stored(table).filter(unset | F.lit(key.unique)).select(value, unset).toDF("key", "unset")
+    counted = concat_labelled("table_name", suspects).groupBy("table_name", "key", "unset").count()
+    return counted.filter(F.col("unset") | (F.col("count") > 1))
 
-def key_violations(db: Snapshot, tables: Sequence[str]) -> DataFrame:
-    """The keys, a table's first column, that are null or come twice in a table that is not delivered twice."""
-    keys = []
+
+def _wanted(spark: SparkSession, folder: str, tables: Sequence[str] | None) -> list[DumpedTable]:
+    """What to restore. Fails if anything that the dump lists or the caller names is absent."""
+    contents = read_contents(spark, folder)
+    if contents is None and not tables:
+        raise SnapshotError(f"{folder} has no list of contents: the dump is unfinished, or its tables must be named")
+    if contents is None:
+        contents = [DumpedTable(name, declared_schema(name), KEYS[name]) for name in COLUMNS]
+    wanted = [table for table in contents if not tables or table.label in tables]
+    absent = set(tables or ()) - {table.label for table in wanted}
+    absent |= {table.label for table in wanted if not folders.exists(spark, f"{folder}/{dump_name(table.label)}")}
+    if absent:
+        raise SnapshotError(f"the dump in {folder} lacks the tables {', '.join(sorted(absent))}")
+    return wanted
+
+
+def _load(db: WorkingCopy, folder: str, tables: Sequence[DumpedTable]) -> dict[str, DataFrame]:
+    """Write the readable records. Returns the ``raw_text`` of the others, for the tables that have any."""
+    records = {table.label: read_text_dump(db.spark, folder, table) for table in tables}
     for table in tables:
-        key = F.col(declared_schema(table).names[0])
-        rows = db[table].filter(key.isNull()) if table in REDELIVERED_TABLES else db[table]
-        keys.append(rows.select(F.lit(table).alias("table_name"), key.cast("string").alias("key")))
-    return concat_tables(keys).groupBy("table_name", "key").count().filter(F.col("key").isNull() | (F.col("count") > 1))
+        rows, write = records[table.label], db.write_report if table.is_report else db.write
+        write(table.name, rows, columns=list(map(column_named, table.schema.names)), deleted=rows[-1].isNotNull())
+    damaged = sorted(write["name"] for write in db.finish_writes() if write["deleted"])
+    # A filter would be pushed below the parser and make it run several times per line.
+    raw_texts = {label: F.explode(F.array_compact(F.array(records[label][-1]))) for label in damaged}
+    return {label: records[label].select(text.alias("raw_text")) for label, text in raw_texts.items()}
+
+
+def _losses(db: Snapshot, tables: Sequence[DumpedTable]) -> list[str]:
+    """How the written tables differ from what the dump says about them."""
+    listed = {table.label: table for table in tables if table.rows is not None}
+    written = {label: table.rows_in(db) for label, table in listed.items()}
+    measured = {label: rows.agg(*fingerprint(rows)) for label, rows in written.items()}
+    losses = []
+    for label, rows, digest in concat_labelled("label", measured).collect() if measured else ():
+        if rows != listed[label].rows:
+            losses.append(f"{label} has {rows} readable rows instead of {listed[label].rows}")
+        elif digest != listed[label].digest:
+            losses.append(f"{label} has other values")
+    return losses
 
 
 def restore_snapshot(
     spark: SparkSession, source: str, target: str | None = None, tables: Sequence[str] | None = None
 ) -> DataFrame:
-    """Load a text dump in place of whatever the target held. Returns a profile of the restored columns.
+    """Load everything that a text dump lists in place of whatever the target held. Returns a profile of the columns.
 
-    Unreadable records are quarantined. A missing table, or a null or repeated id, leaves the target as it was.
+    With ``tables``, only those are loaded. A dump that another program has made has no list, so its tables must be
+    named and get their declared schemas. Unreadable records are quarantined. The target stays as it was if a table is
+    absent, comes back with other rows or values than were dumped, or breaks its key.
     """
-    present = folders.list_names(spark, source)
-    tables = tables or _database_tables(lambda table: dump_name(table) in present)
-    missing = [table for table in tables if dump_name(table) not in present]
-    if missing:
-        raise SnapshotError(f"the dump in {source} lacks the tables {', '.join(missing)}")
+    wanted = _wanted(spark, source, tables)
     target = target or scratch_folder(spark, "restored")
     folders.require_apart(spark, source, target)
 
     with WorkingCopy(spark, target) as db:
-        records = {table: read_text_dump(spark, source, table) for table in tables}
-        for table, rows in records.items():
-            db.write(table, rows, list(map(column_named, rows.columns[:-1])), deleted=rows[-1].isNotNull())
-        damaged = sorted(write["name"] for write in db.finish_writes() if write["deleted"])
-        if damaged:
-            # A filter would be pushed below the parser and make it run several times per line.
-            raw_texts = {table: F.explode(F.array_compact(F.array(records[table][-1]))) for table in damaged}
-            texts = {table: records[table].select(text.alias("raw_text")) for table, text in raw_texts.items()}
-            db.warn(UNREADABLE_RECORDS, concat_labelled("table_name", texts), "unreadable records")
-        require_no_rows(key_violations(db, tables), "ids are null or come twice")
-    return profile_columns(spark, db, tables)
+        unreadable = _load(db, source, wanted)
+        losses = _losses(db, wanted)
+        if unreadable:
+            db.warn(UNREADABLE_RECORDS, concat_labelled("table_name", unreadable), "unreadable records")
+            # The warning names the folder of these records, which is of most use if the restore fails.
+            db.finish_writes()
+        if losses:
+            raise DataError(f"the dump in {source} is damaged: {'; '.join(losses)}")
+        if keys := {table.name: table.key for table in wanted if table.key.columns}:
+            require_no_rows(key_violations(db, keys), "keys are null or come twice")
+    return profile_columns(spark, db)

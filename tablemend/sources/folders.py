@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 
 from tablemend.errors import SnapshotError
 
+BYTES_AT_ONCE = 1 << 20
+
 
 def locate(spark: SparkSession, location: str):
     """Hadoop's file system and path for a location."""
@@ -20,6 +22,12 @@ def qualified(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toString()
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is such a file or folder."""
+    system, path = locate(spark, location)
+    return system.exists(path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder does not exist."""
     system, path = locate(spark, folder)
@@ -58,18 +66,24 @@ def move(spark: SparkSession, origin: str, destination: str) -> None:
         raise SnapshotError(f"cannot create {destination}: is another job writing to the same folder?")
 
 
-def create_text(spark: SparkSession, location: str, text: str) -> None:
-    """Create a small file that readers see either whole or not at all. An existing file is never replaced."""
+def create_file(spark: SparkSession, location: str, data: bytes | memoryview) -> None:
+    """Create a file that readers see either whole or not at all. An existing file is never replaced."""
     draft = f"{location}.{uuid.uuid4().hex}.draft"
     system, path = locate(spark, draft)
     stream = system.create(path, False)
     try:
-        stream.write(text.encode("utf-8"))
+        for start in range(0, len(data), BYTES_AT_ONCE):
+            stream.write(bytes(data[start : start + BYTES_AT_ONCE]))
     finally:
         stream.close()
     move(spark, draft, location)
 
 
+def create_text(spark: SparkSession, location: str, text: str) -> None:
+    """``create_file`` for a small text."""
+    create_file(spark, location, text.encode("utf-8"))
+
+
 def require_apart(spark: SparkSession, source: str, target: str) -> None:
     """Refuse a target that is the input folder or lies inside it."""
     if f"{qualified(spark, target)}/".startswith(f"{qualified(spark, source)}/"):

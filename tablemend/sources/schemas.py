@@ -1,5 +1,6 @@
-"""Names and declared schemas of the tables in a database dump."""
+"""Names, keys and declared schemas of the tables in a database dump."""
 
+from dataclasses import dataclass
 from functools import cache
 
 from pyspark.sql.types import StructType
@@ -24,6 +25,12 @@ FILES = "file_store"
 # Tables that jobs or the schema upgrade make out of columns of the ones above.
 ASSETS = "account_asset"
 MEMBERSHIPS = "mail_channel_member"
+PAYMENTS = "account_payment"
+BANK_LINES = "account_bank_statement_line"
+JOURNALS = "account_journal"
+METHOD_LINES = "account_payment_method_line"
+ATTACHMENT_LISTING = "attachment_listing"
+ATTACHMENT_CONTENTS = "attachment_content"
 
 # The names under which the registry and the translation rows refer to templates and views.
 TEMPLATE_MODEL = "mail.template"
@@ -82,6 +89,57 @@ CORE_TABLES = tuple(name for name in DATABASE_TABLES if name not in OPTIONAL_TAB
 REDELIVERED_TABLES = (MESSAGES,)
 
 
+@dataclass(frozen=True)
+class Key:
+    """The columns that identify a row and are never null. Unless they are ``unique``, a row may have copies."""
+
+    columns: tuple[str, ...] = ("id",)
+    unique: bool = True
+
+
+NO_KEY = Key(())
+
+# All tables that the library knows, those that its jobs make included.
+KEYS = {
+    **{table: Key(unique=table not in REDELIVERED_TABLES) for table in DATABASE_TABLES},
+    FILES: Key(("path",)),
+    ASSETS: Key(),
+    MEMBERSHIPS: Key(("partner_id", "channel_id"), unique=False),
+    PAYMENTS: Key(("move_id",)),
+    BANK_LINES: Key(("move_id",)),
+    JOURNALS: NO_KEY,
+    METHOD_LINES: NO_KEY,
+    ATTACHMENT_LISTING: Key(("rel_path",)),
+    ATTACHMENT_CONTENTS: Key(("sha256",)),
+    "account_journal_payment_method": Key(("journal_id", "payment_method_id")),
+    "applied_language_edit": Key(("name",)),
+    "balance_audit": Key(("move_id",)),
+    "bank_statement_digest": NO_KEY,
+    "bank_statement_file": Key(("path",)),
+    "bank_statement_line": NO_KEY,
+    "bank_statement_quarantine": NO_KEY,
+    "entry_precision": Key(("move_id",)),
+    "ir_translation_map": Key(("res_id", "model", "field")),
+    "kpi_customer_fidelity": NO_KEY,
+    "kpi_expenses": NO_KEY,
+    "kpi_orders_by_product": NO_KEY,
+    "kpi_turnover": NO_KEY,
+    "kpi_turnover_cumulated": NO_KEY,
+    "mail_followers": NO_KEY,
+    "mail_message_channel": Key(("message_id", "position")),
+    "mail_template_text": Key(("template_id", "lang")),
+    "monthly_nps": NO_KEY,
+    "payment_notice_outbox": NO_KEY,
+    "rating_rating": Key(("message_id",)),
+    "rating_request_outbox": NO_KEY,
+    "res_company_setting": NO_KEY,
+    "res_users": NO_KEY,
+    "res_users_role_line": Key(),
+    "translation_edit_quarantine": NO_KEY,
+    "translation_text": Key(("res_id", "name", "lang")),
+}
+
+
 @cache
 def declared_schema(table: str) -> StructType:
     """The schema that a dump must give ``table``. Needs a running Spark session."""

@@ -6,8 +6,8 @@ so a run that stopped half-way is invisible and nothing ever has to be overwritt
 """
 
 import json
-from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import lru_cache
 from typing import Any
 
@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from tablemend.errors import SnapshotError
 from tablemend.operators.names import column_named, free_name
 from tablemend.sources import folders
-from tablemend.sources.schemas import COLUMNS, declared_schema
+from tablemend.sources.schemas import COLUMNS, KEYS, declared_schema
 
 MAINTENANCE = "maintenance"
 
@@ -27,13 +27,15 @@ MAINTENANCE = "maintenance"
 class Dataset:
     """Where a table or report is stored. Schema and row count are unknown for the tables of a plain dump.
 
-    A table that is divided into ``buckets`` has one path for each of them that holds rows.
+    A table that is divided into ``buckets`` has one path for each of them that holds rows. ``layout`` describes any
+    other arrangement of the rows, for the readers that can make use of it.
     """
 
     paths: tuple[str, ...]
     schema: StructType | None = None
     rows: int | None = None
     buckets: int | None = None
+    layout: Mapping[str, Any] = field(default_factory=dict)
 
 
 class Snapshot:
@@ -60,6 +62,11 @@ class Snapshot:
     def table_names(self) -> list[str]:
         return list(self._tables)
 
+    @property
+    def database_tables(self) -> list[str]:
+        """All tables of a committed version. A plain dump may lie among other files, so there only the known ones."""
+        return [table for table in self._tables if self.version or table in KEYS]
+
     @property
     def report_names(self) -> list[str]:
         return list(self._reports)
@@ -74,6 +81,10 @@ class Snapshot:
         """A table with all its columns under their own names."""
         return self._read(self.dataset(table).paths, self.schema(table))
 
+    def columns(self, table: str, names: Sequence[str]) -> DataFrame:
+        """Some columns of a table."""
+        return self[table].select(*names)
+
     def report(self, name: str) -> DataFrame:
         """Read a report, such as audit findings or quarantined records."""
         stored = self.report_dataset(name)
@@ -82,6 +93,9 @@ class Snapshot:
     def dataset(self, table: str) -> Dataset:
         return self._find(self._tables, "table", table)
 
+    def layout(self, table: str) -> Mapping[str, Any]:
+        return self.dataset(table).layout
+
     def report_dataset(self, name: str) -> Dataset:
         return self._find(self._reports, "report", name)
 
@@ -97,10 +111,16 @@ class Snapshot:
         declared = declared_schema(table)
         return StructType([*declared, *(column for column in found if column.name not in declared.names)])
 
-    def restricted_to(self, tables: Iterable[str]) -> "Snapshot":
-        """These tables as they are now, with the reports. Later changes to a working copy do not show in it."""
-        reports = {name: self.report_dataset(name) for name in self.report_names}
-        return Snapshot(self.spark, self.folder, {name: self.dataset(name) for name in tables}, reports)
+    def restricted_to(self, tables: Iterable[str], reports: Iterable[str] | None = None) -> "Snapshot":
+        """These tables as they are now, with some or all reports. Later changes to a working copy do not show in it."""
+        kept = {name: self.report_dataset(name) for name in (self.report_names if reports is None else reports)}
+        return Snapshot(self.spark, self.folder, {name: self.dataset(name) for name in tables}, kept)
+
+    def emptied(self) -> "Snapshot":
+        """The same tables and reports with the same columns, but without any rows."""
+        tables = {name: Dataset((), self.schema(name), 0) for name in self.table_names}
+        reports = {name: Dataset((), self.report_dataset(name).schema, 0) for name in self.report_names}
+        return Snapshot(self.spark, self.folder, tables, reports)
 
     def require(self, tables: Iterable[str]) -> None:
         """Fail unless the tables exist with all their declared columns."""
@@ -120,7 +140,7 @@ class Snapshot:
 
     def _read(self, paths: tuple[str, ...], schema: StructType) -> DataFrame:
         """Data folders never change, so their files need to be listed only once."""
-        if paths not in self._opened:
+        if not paths or paths not in self._opened:
             self._opened[paths] = self.spark.read.schema(schema).parquet(*paths)
         return self._opened[paths]
 
@@ -224,6 +244,7 @@ def _dataset_to_json(folder: str, stored: Dataset) -> dict[str, Any]:
     return {
         "rows": stored.rows,
         "buckets": stored.buckets,
+        "layout": stored.layout,
         "paths": [path.replace(f"{folder}/", "./", 1) for path in stored.paths],
         "schema": stored.schema.json() if stored.schema is not None else None,
     }
@@ -232,4 +253,4 @@ def _dataset_to_json(folder: str, stored: Dataset) -> dict[str, Any]:
 def _dataset_from_json(folder: str, entry: Mapping[str, Any]) -> Dataset:
     paths = tuple(folder + path[1:] if path.startswith("./") else path for path in entry["paths"])
     schema = StructType.fromJson(json.loads(entry["schema"])) if entry["schema"] else None
-    return Dataset(paths, schema, entry["rows"], entry.get("buckets"))
+    return Dataset(paths, schema, entry["rows"], entry.get("buckets"), entry.get("layout", {}))

@@ -1,71 +1,142 @@
-"""Text dumps: one folder of JSON lines per table. The format keeps null, empty text and empty list apart."""
+"""Text dumps: one folder of JSON lines per table, and a list of contents that is all a restore needs to know.
+
+The format keeps null, empty text and empty list apart. The list gives each table's columns, key, number of rows and a
+digest of its values. It is written last, so a dump that was stopped has none.
+"""
 
 import json
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
+from dataclasses import asdict, dataclass, replace
+from functools import partial
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablemend.functions.predicates import is_true
+from tablemend.errors import DataError, SnapshotError
+from tablemend.functions.nested import converted, has_invalid_text, json_type
+from tablemend.functions.predicates import any_of, is_true
 from tablemend.functions.text import WHOLE_JSON_STRINGS
-from tablemend.operators.names import free_name
+from tablemend.operators.compare import digest, row_hash
+from tablemend.operators.names import column_named, free_name
+from tablemend.session import side_by_side
 from tablemend.sources import folders
-from tablemend.sources.schemas import declared_schema
-from tablemend.sources.working_copy import CONCURRENT_WRITES
+from tablemend.sources.schemas import KEYS, NO_KEY, Key
+from tablemend.sources.snapshot import Snapshot
+from tablemend.sources.working_copy import REPORTS
+
+CONTENTS = "_contents.json"
+
+# Spark's defaults would cut timestamps to milliseconds.
+EXACT_TIMES = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timeZone": "UTC",
+}
+
+
+@dataclass(frozen=True)
+class DumpedTable:
+    """One entry of a dump's contents. Rows and digest are unknown for a table that another program has dumped."""
+
+    name: str
+    schema: StructType
+    key: Key = NO_KEY
+    is_report: bool = False
+    rows: int | None = None
+    digest: str | None = None
+
+    @property
+    def label(self) -> str:
+        """The name, with reports set apart from tables."""
+        return f"{REPORTS}/{self.name}" if self.is_report else self.name
+
+    def rows_in(self, db: Snapshot) -> DataFrame:
+        """The table's rows in a snapshot, in types that JSON can hold."""
+        rows = db.report(self.name) if self.is_report else db.stored(self.name)
+        values = (converted(column_named(own.name), own.dataType, json_type(own.dataType)) for own in rows.schema)
+        return rows.select(*values).toDF(*rows.columns)
 
-COLUMN_LIST = "_columns.json"
+    def to_json(self) -> dict:
+        return vars(self) | {"schema": self.schema.jsonValue(), "key": asdict(self.key)}
 
-# Spark's default would cut timestamps to milliseconds.
-TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+    @classmethod
+    def from_json(cls, entry: Mapping) -> "DumpedTable":
+        key = Key(tuple(entry["key"]["columns"]), entry["key"]["unique"])
+        return cls(**{**entry, "schema": StructType.fromJson(entry["schema"]), "key": key})
 
 
-def dump_name(table: str) -> str:
+def dump_name(label: str) -> str:
     """The file or folder that holds a table within a dump."""
-    return f"{table}.jsonl"
+    return f"{label}.jsonl"
 
 
-def write_text_dump(tables: Mapping[str, DataFrame], folder: str, compression: str = "none") -> None:
-    """Dump the tables side by side. The folder must not hold a dump of any of them yet."""
-    with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
-        writes = []
-        for table, rows in tables.items():
-            write = rows.write.options(timestampNTZFormat=TIMESTAMP_FORMAT, compression=compression).json
-            with_job_group = inheritable_thread_target(rows.sparkSession)(write)
-            writes.append(pool.submit(with_job_group, f"{folder}/{dump_name(table)}"))
-        for write in writes:
-            write.result()
-    for table, rows in tables.items():
-        folders.create_text(rows.sparkSession, f"{folder}/{dump_name(table)}/{COLUMN_LIST}", rows.schema.json())
+def fingerprint(dumped: DataFrame) -> list[Column]:
+    """The aggregates ``rows`` and ``digest`` of a table."""
+    return [F.count("*").alias("rows"), digest(row_hash(dumped.schema)).cast("string").alias("digest")]
 
 
-def dumped_schema(spark: SparkSession, folder: str, table: str) -> StructType:
-    """The declared columns of a table, and any further ones that its dump declares. Nothing is inferred."""
-    declared, location = declared_schema(table), f"{folder}/{dump_name(table)}"
-    if COLUMN_LIST not in folders.list_names(spark, location):
-        return declared
-    listed = StructType.fromJson(json.loads(folders.read_text(spark, f"{location}/{COLUMN_LIST}")))
-    return StructType([*declared, *(column for column in listed if column.name not in declared.names)])
+def _write_table(db: Snapshot, folder: str, compression: str, table: DumpedTable) -> DumpedTable:
+    dumped, observed = table.rows_in(db), Observation()
+    garbled = any_of(has_invalid_text(column_named(column.name), column.dataType) for column in dumped.schema)
+    measured = dumped.observe(observed, *fingerprint(dumped), F.count_if(garbled).alias("garbled"))
+    measured.write.options(compression=compression, **EXACT_TIMES).json(f"{folder}/{dump_name(table.label)}")
+    figures = observed.get
+    if figures["garbled"]:
+        raise DataError(f"{figures['garbled']} rows of {table.label} hold text that is not UTF-8 and would be altered")
+    return replace(table, rows=figures["rows"], digest=figures["digest"])
 
 
-def read_text_dump(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read one table with its ``dumped_schema``. A record that does not fit has its raw text in a last column.
+def _key_of(table: str, schema: StructType, keys: Mapping[str, Key]) -> Key:
+    key = keys.get(table, KEYS.get(table, NO_KEY))
+    if set(key.columns) <= set(schema.names):
+        return key
+    if table in keys:
+        raise SnapshotError(f"table {table} lacks a column of its key {', '.join(key.columns)}")
+    return NO_KEY
+
+
+def write_text_dump(
+    db: Snapshot, folder: str, compression: str = "none", keys: Mapping[str, Key] | None = None
+) -> list[DumpedTable]:
+    """Dump all tables and reports side by side to a new folder. ``keys`` adds to or overrides the declared keys."""
+    if folders.list_names(db.spark, folder):
+        raise SnapshotError(f"a dump needs a new folder rather than {folder}")
+    schemas = {name: db.stored(name).schema for name in db.table_names}
+    tables = [DumpedTable(name, schema, _key_of(name, schema, keys or {})) for name, schema in schemas.items()]
+    tables += [DumpedTable(name, db.report(name).schema, is_report=True) for name in db.report_names]
+    contents = side_by_side(db.spark, partial(_write_table, db, folder, compression), tables)
+    folders.create_text(db.spark, f"{folder}/{CONTENTS}", json.dumps([table.to_json() for table in contents], indent=1))
+    return contents
+
+
+def read_contents(spark: SparkSession, folder: str) -> list[DumpedTable] | None:
+    """What a dump holds; none if it was never finished, or was made by another program."""
+    if not folders.exists(spark, f"{folder}/{CONTENTS}"):
+        return None
+    return list(map(DumpedTable.from_json, json.loads(folders.read_text(spark, f"{folder}/{CONTENTS}"))))
+
+
+def read_text_dump(spark: SparkSession, folder: str, table: DumpedTable) -> DataFrame:
+    """Read one table, inferring nothing. A record that does not fit has its raw text in a last column.
 
     Spark's JSON reader silently drops undeclared columns and whatever follows the first record of a line. A restore
     must lose nothing, so each line is wrapped in an object whose end has to be reached, and its keys are checked.
     """
-    columns = dumped_schema(spark, folder, table)
+    columns = json_type(table.schema)
     wrapper = StructType().add("record", columns).add("complete", "boolean").add("_corrupt_record", "string")
     line, parsed = F.col("value"), F.col("parsed")
     wrapped = F.concat(F.lit('{"record":'), line, F.lit(',"complete":true}'))
     options = {"columnNameOfCorruptRecord": "_corrupt_record", **WHOLE_JSON_STRINGS}
     undeclared = F.array_except(F.json_object_keys(line), F.lit(columns.names))
     readable = parsed["complete"] & parsed["_corrupt_record"].isNull() & (F.size(undeclared) == 0)
+    values = (
+        converted(parsed["record"][column.name], dumped.dataType, column.dataType).alias(column.name)
+        for column, dumped in zip(table.schema, columns)
+    )
     return (
-        spark.read.text(f"{folder}/{dump_name(table)}")
+        spark.read.text(f"{folder}/{dump_name(table.label)}")
         .filter(line != "")
         .withColumn("parsed", F.from_json(wrapped, wrapper, options))
-        .select("parsed.record.*", F.when(~is_true(readable), line).alias(free_name("unreadable", columns)))
+        .select(*values, F.when(~is_true(readable), line).alias(free_name("unreadable", columns)))
     )

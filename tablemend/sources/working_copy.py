@@ -6,7 +6,9 @@ import uuid
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +18,7 @@ from pyspark.sql.types import StructType
 from tablemend.operators.checks import require_no_rows
 from tablemend.operators.joins import literal_rows
 from tablemend.operators.mutate import delete_where
+from tablemend.session import CONCURRENT_QUERIES
 from tablemend.sources import folders
 from tablemend.sources.scratch import counting, scratch_folder
 from tablemend.sources.snapshot import (
@@ -30,8 +33,6 @@ from tablemend.sources.snapshot import (
 
 log = logging.getLogger(__name__)
 
-CONCURRENT_WRITES = 8
-
 REPORTS = "reports"
 # The name of one write's folder: the version that it was made for, and a random part.
 DATA_FOLDER = re.compile(r"v\d+-[0-9a-f]{12}")
@@ -40,13 +41,25 @@ BUCKET = "bucket"
 # Working columns with this prefix stay on the rows of a held table, for the jobs that follow.
 CARRIED = "_carried_"
 
+# Writes rows as Parquet files in or below a new folder.
+Save = Callable[[DataFrame, str], None]
+
+
+def partitioned_by(*columns: str) -> Save:
+    """Save rows with a subfolder for each value of some columns."""
+    return lambda rows, folder: rows.write.partitionBy(*columns).parquet(folder)
+
 
 @dataclass
 class _HeldUpdates:
-    """A table with unwritten updates. Their kinds of change are flags on its rows, or have been counted already."""
+    """A table with unwritten updates. Their kinds of change are flags on its rows, or have been counted already.
+
+    ``intact`` has the stored table's columns that are known to be the same after the updates.
+    """
 
     rows: DataFrame
     schema: StructType
+    intact: DataFrame | None = None
     flags: dict[str, str] = field(default_factory=dict)
     counts: dict[str, int] = field(default_factory=dict)
 
@@ -67,7 +80,7 @@ class WorkingCopy(JobView):
         self._unwritten: dict[str, _HeldUpdates] = {}
         self._writes: list[Future] = []
         self._journal: list[dict] = []
-        self._pool = ThreadPoolExecutor(CONCURRENT_WRITES, thread_name_prefix="tablemend-write")
+        self._pool = ThreadPoolExecutor(CONCURRENT_QUERIES, thread_name_prefix="tablemend-write")
         if base is not None:
             self.adopt(base, base.table_names, base.report_names)
 
@@ -92,6 +105,15 @@ class WorkingCopy(JobView):
             self._write_update(table, self[table], {})
         return super().dataset(table)
 
+    def columns(self, table: str, names: Sequence[str]) -> DataFrame:
+        held = self._unwritten.get(table)
+        if held is not None and set(names) <= set(held.intact.columns):
+            return held.intact.select(*names)
+        return super().columns(table, names)
+
+    def layout(self, table: str) -> Mapping[str, Any]:
+        return {} if table in self._unwritten else super().layout(table)
+
     def adopt(self, other: Snapshot, tables: Iterable[str] = (), reports: Iterable[str] = ()) -> None:
         """Take over tables and reports of another snapshot without copying them."""
         self._tables.update({name: other.dataset(name) for name in tables})
@@ -106,23 +128,34 @@ class WorkingCopy(JobView):
         self._unwritten.pop(table, None)
         self._tables[table] = self._submit(self._prepare(table, rows, columns, changes))
 
-    def update(self, table: str, rows: DataFrame, **changes: Column) -> None:
-        """Like ``write``, for an existing table that keeps its columns. ``rows`` may carry further ones."""
+    def update(self, table: str, rows: DataFrame, sets: Collection[str] | None = None, **changes: Column) -> None:
+        """Like ``write``, for an existing table that keeps its columns. ``rows`` may carry further ones.
+
+        ``sets`` promises that all rows stay and only these columns change. While the update is held, jobs that need
+        only other columns then read them from the stored table.
+        """
         if table in self.held and set(self[table].columns) <= set(rows.columns):
-            self._hold_update(table, rows, changes)
+            self._hold_update(table, rows, changes, sets)
         else:
             self._write_update(table, rows, changes)
 
+    def write_arranged(
+        self, table: str, rows: DataFrame, save: Save, describe: Callable[[Dataset], Dataset] = lambda stored: stored
+    ) -> None:
+        """Like ``write``, in a layout of the caller's own. ``describe`` turns the new folder into the table's entry."""
+        store = self._prepare(table, rows, save=save)
+        self._unwritten.pop(table, None)
+        self._tables[table] = self._submit(lambda: describe(store()))
+
     def write_buckets(self, table: str, rows: DataFrame, buckets: int, kept: Sequence[str] = ()) -> None:
         """Make a table of ``rows``, divided by their column ``bucket``, and the ``kept`` folders of other buckets."""
-        store = self._prepare(table, rows, partition_by=[BUCKET])
 
-        def store_and_list() -> Dataset:
-            (folder,) = store().paths
+        def describe(stored: Dataset) -> Dataset:
+            (folder,) = stored.paths
             new = [f"{folder}/{name}" for name in folders.list_names(self.spark, folder) if name.startswith(BUCKET)]
             return Dataset((*kept, *new), rows.drop(BUCKET).schema, buckets=buckets)
 
-        self._tables[table] = self._submit(store_and_list)
+        self.write_arranged(table, rows, partitioned_by(BUCKET), describe)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a table, creating it if necessary. Only the new rows are written."""
@@ -142,9 +175,17 @@ class WorkingCopy(JobView):
         """Leave all reports so far out of this version. Their files stay, for the versions that name them."""
         self._reports.clear()
 
-    def write_report(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Store rows beside the tables, replacing an earlier report of that name."""
-        self._reports[name] = self._submit(self._prepare(f"{REPORTS}/{name}", rows, partition_by=partition_by))
+    def write_report(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        columns: Sequence[Column | str] = ("*",),
+        **changes: Column,
+    ) -> None:
+        """Store rows beside the tables, replacing an earlier report of that name. See ``write`` for the options."""
+        store = self._prepare(f"{REPORTS}/{name}", rows, columns, changes, partitioned_by(*partition_by))
+        self._reports[name] = self._submit(store)
 
     def warn(self, name: str, findings: DataFrame, problem: str, strict: bool = False) -> None:
         """Store findings as a report and log a warning if there are any.
@@ -177,9 +218,12 @@ class WorkingCopy(JobView):
             write.result()
         return list(self._journal)
 
-    def _hold_update(self, table: str, rows: DataFrame, changes: Mapping[str, Column]) -> None:
+    def _hold_update(
+        self, table: str, rows: DataFrame, changes: Mapping[str, Column], sets: Collection[str] | None
+    ) -> None:
         columns = [name for name in self[table].columns if not name.startswith(CARRIED)]
-        held = self._unwritten.setdefault(table, _HeldUpdates(rows, self.schema(table)))
+        held = self._unwritten.setdefault(table, _HeldUpdates(rows, self.schema(table), self[table]))
+        held.intact = held.intact.select() if sets is None else held.intact.drop(*sets)
         for kind, condition in changes.items():
             flag = held.flags.setdefault(f"{kind} by {self.job}", f"{CARRIED}{len(held.flags)}")
             rows = rows.withColumn(flag, condition)
@@ -202,7 +246,7 @@ class WorkingCopy(JobView):
         rows: DataFrame,
         columns: Sequence[Column | str] = ("*",),
         changes: Mapping[str, Column] | None = None,
-        partition_by: Sequence[str] = (),
+        save: Save = partitioned_by(),
         counted: Mapping[str, int] | None = None,
     ) -> Callable[[], Dataset]:
         """Plan a write to a folder of its own and return the function that runs it."""
@@ -213,7 +257,7 @@ class WorkingCopy(JobView):
         job = self.job
 
         def store() -> Dataset:
-            kept.write.partitionBy(*partition_by).parquet(path)
+            save(kept, path)
             figures = counts.get | dict(counted or {})
             figures["rows"] -= figures.get("deleted", 0)
             self._journal.append({"job": job, "name": name, **figures})
@@ -223,7 +267,7 @@ class WorkingCopy(JobView):
         return store
 
     def _submit(self, write: Callable[[], Dataset]) -> Future:
-        self._writes.append(self._pool.submit(inheritable_thread_target(self.spark)(write)))
+        self._writes.append(self._pool.submit(copy_context().run, inheritable_thread_target(self.spark)(write)))
         return self._writes[-1]
 
     def _find(self, datasets: Mapping[str, Dataset | Future], kind: str, name: str) -> Dataset:
