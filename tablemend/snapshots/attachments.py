@@ -1,22 +1,38 @@
-"""The files beside the database: loading them as a table, and bringing a stale copy in line with the backup."""
+"""The files beside the database: loading them as a table, and bringing a stale copy in line with the backup.
+
+The working copy of the attachments is two tables. The listing gives each path the size and SHA-256 of its file. The
+contents are stored once for each digest and are only ever added to. A sync therefore compares the backup with the
+listing alone, and writes only contents that the copy has never held: none for a file that was renamed or copied.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablemend.errors import DataError
+from tablemend.functions.predicates import differs
 from tablemend.functions.text import remap_values
 from tablemend.operators.checks import require_no_rows
-from tablemend.operators.compare import diff_rows
-from tablemend.operators.joins import flag_matching, flag_possible_matches, keep_matching
-from tablemend.sources.buckets import BucketedTable
+from tablemend.operators.compare import diff_rows, same_rows
+from tablemend.operators.joins import (
+    concat_labelled,
+    drop_matching,
+    flag_matching,
+    keep_matching,
+    lookup,
+    sparse_lookup,
+)
 from tablemend.sources.file_tree import read_file_tree
-from tablemend.sources.schemas import FILES
-from tablemend.sources.snapshot import Source
-from tablemend.sources.working_copy import editing
+from tablemend.sources.key_ranges import RANGE_ROWS, RangedTable
+from tablemend.sources.schemas import ATTACHMENT_CONTENTS, ATTACHMENT_LISTING, FILES
+from tablemend.sources.scratch import materialize
+from tablemend.sources.snapshot import Snapshot, Source, load_snapshot
+from tablemend.sources.working_copy import WorkingCopy, editing
 
-ATTACHMENTS = "attachment_store"
-BACKUP_LISTING = "backup_listing"
 SYNC_ACTIONS = "sync_actions"
 
+# What makes two files the same. Times play no role, only bytes.
+IDENTITY = ["rel_path", "size_bytes", "sha256"]
+
 
 def ingest_files(spark: SparkSession, source: Source, target: str | None = None, *, folder: str) -> DataFrame:
     """Make all files in and below a folder the file store of a snapshot. Returns their paths, sizes and times."""
@@ -32,24 +48,51 @@ def files_under(files: DataFrame, prefix: str) -> DataFrame:
 
 
 def listing(files: DataFrame) -> DataFrame:
-    """(rel_path, size_bytes, sha256). Files are hashed where they are read, so a comparison shuffles no content."""
+    """(rel_path, size_bytes, sha256, modified). Files are hashed where they are read, so no content is shuffled."""
     size = F.length("content").cast("bigint")
-    return files.select("rel_path", size.alias("size_bytes"), F.sha2("content", 256).alias("sha256"))
+    return files.select("rel_path", size.alias("size_bytes"), F.sha2("content", 256).alias("sha256"), "modified")
 
 
 def sync_actions(fresh: DataFrame, stale: DataFrame) -> DataFrame:
-    """What to add, replace or delete so that one listing becomes the other. Times play no role, only bytes."""
+    """What to add, replace or delete so that one listing becomes the other, with the fresh listing's entries."""
     action = remap_values(F.col("change"), {"inserted": "add", "changed": "replace", "deleted": "delete"})
-    differing = diff_rows(stale, fresh, ["rel_path"]).filter(F.col("change") != "unchanged")
-    return differing.select("rel_path", action.alias("action"), "new.size_bytes", "new.sha256")
+    differing = diff_rows(stale, fresh, ["rel_path"]).filter(differs(F.col("old.sha256"), F.col("new.sha256")))
+    return differing.select("rel_path", action.alias("action"), "new.size_bytes", "new.sha256", "new.modified")
+
+
+def attachment_files(db: Snapshot) -> DataFrame:
+    """(rel_path, content, modified) of the working copy's files."""
+    files = lookup(db[ATTACHMENT_LISTING], db[ATTACHMENT_CONTENTS], "sha256")
+    return files.select("rel_path", "content", "modified")
+
 
+def fetch_contents(files: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(sha256, content) for some stored (path, sha256). The contents of other files enter no shuffle."""
+    return sparse_lookup(files.select("path", "content"), wanted, "path", "inner").select("sha256", "content")
 
-def with_actions_applied(stale: DataFrame, fresh: DataFrame, actions: DataFrame) -> DataFrame:
-    """The files of ``stale`` without an action and those of ``fresh`` with one. Others' contents enter no shuffle."""
-    old, new = (flag_possible_matches(files, actions, "rel_path", "possible") for files in (stale, fresh))
-    old = flag_matching(old, actions, "rel_path", "outdated", unique=True, where=F.col("possible"))
-    new = keep_matching(new.filter("possible"), actions, "rel_path", unique=True)
-    return old.filter(~F.col("outdated")).select(stale.columns).union(new.select(stale.columns))
+
+def _add_contents(db: WorkingCopy, entries: DataFrame) -> None:
+    """Append one file for each new digest of some (path, sha256, is_local), and check what was written."""
+    nearest = F.min_by("path", F.struct(~F.col("is_local"), "path")).alias("path")
+    wanted = entries.groupBy("sha256").agg(nearest)
+    earlier = db.dataset(ATTACHMENT_CONTENTS).paths if ATTACHMENT_CONTENTS in db else ()
+    wanted = materialize(drop_matching(wanted, db[ATTACHMENT_CONTENTS], "sha256", unique=True) if earlier else wanted)
+    if earlier and wanted.isEmpty():
+        return
+    db.append(ATTACHMENT_CONTENTS, fetch_contents(db[FILES], wanted))
+    stored = db.dataset(ATTACHMENT_CONTENTS)
+    added = db.spark.read.schema(stored.schema).parquet(*stored.paths[len(earlier) :])
+    if not same_rows(wanted.select("sha256"), added.select(F.sha2("content", 256).alias("sha256"))):
+        raise DataError("the stored contents are not those that the backup lists")
+
+
+def _drop_contents(db: WorkingCopy, unwanted: DataFrame) -> DataFrame:
+    """Rewrite the contents without some digests, if there are any. Returns those."""
+    digests = materialize(unwanted.select("sha256"))
+    if not digests.isEmpty():
+        marked = flag_matching(db[ATTACHMENT_CONTENTS], digests, "sha256", "unwanted", unique=True, heavy=True)
+        db.update(ATTACHMENT_CONTENTS, marked, deleted=F.col("unwanted"))
+    return digests
 
 
 def sync_file_store(
@@ -58,24 +101,48 @@ def sync_file_store(
     target: str | None = None,
     backup: str = "backup/",
     local: str = "local/",
-    buckets: int | None = None,
+    range_rows: int = RANGE_ROWS,
+    recheck: bool = False,
 ) -> DataFrame:
     """Make a working copy of the local attachments that mirrors the backup, and verify it. Returns the actions taken.
 
-    The copy is divided into ``buckets`` by a hash of the path. If the source already has one, only the buckets with an
-    action are written again and verified, so a run that finds no difference writes no file.
+    The first run takes over the local files that are right. If the source already has a working copy, its contents are
+    neither read nor written again: new ones are added, and the listing is rewritten only in the ranges of
+    ``range_rows`` paths that have an action. Only with ``recheck`` are all contents hashed, and those that are damaged
+    or missing fetched again. Read the copy with ``attachment_files``.
     """
     with editing(spark, source, target) as db:
-        fresh, exists = files_under(db[FILES], backup), ATTACHMENTS in db
-        stale = db[ATTACHMENTS] if exists else files_under(db[FILES], local)
-        db.write_report(BACKUP_LISTING, listing(fresh))
-        db.write_report(SYNC_ACTIONS, sync_actions(db.report(BACKUP_LISTING), listing(stale)))
-        actions = db.report(SYNC_ACTIONS)
-
-        store = BucketedTable(db, ATTACHMENTS, F.xxhash64("rel_path"), buckets)
-        touched = store.touched_by(actions) if exists else set(range(store.buckets))
-        if touched:
-            store.replace(touched, with_actions_applied(store.read(touched) if exists else stale, fresh, actions))
-            expected = db.report(BACKUP_LISTING).filter(store.bucket.isin(touched))
-            require_no_rows(sync_actions(expected, listing(store.read(touched))), "files still differ")
-    return actions
+        is_first = ATTACHMENT_LISTING not in db
+        sides = (backup, local) if is_first else (backup,)
+        hashed = materialize(concat_labelled("side", {side: listing(files_under(db[FILES], side)) for side in sides}))
+        fresh, at_hand = (hashed.filter(F.col("side") == side).drop("side") for side in (backup, local))
+        db.write_report(SYNC_ACTIONS, sync_actions(fresh, at_hand if is_first else db[ATTACHMENT_LISTING]))
+
+        changes = fresh if is_first else db.report(SYNC_ACTIONS)
+        RangedTable(db, ATTACHMENT_LISTING, fresh.schema, ["rel_path"], range_rows).merge(changes, F.isnull("sha256"))
+        if recheck and not is_first:
+            _drop_contents(db, db[ATTACHMENT_CONTENTS].filter(differs(F.col("sha256"), F.sha2("content", 256))))
+        origins = hashed.withColumns({"path": F.concat("side", "rel_path"), "is_local": F.col("side") == local})
+        _add_contents(db, keep_matching(origins, fresh if recheck else changes, "sha256"))
+        if not same_rows(fresh.select(IDENTITY), db[ATTACHMENT_LISTING].select(IDENTITY)):
+            raise DataError("the working copy still differs from the backup")
+    return db.report(SYNC_ACTIONS).drop("modified")
+
+
+def verify_attachments(spark: SparkSession, source: Source, strict: bool = False) -> DataFrame:
+    """Hash all contents of a synced working copy. Returns the files whose content is missing or damaged."""
+    db = load_snapshot(spark, source)
+    contents = db[ATTACHMENT_CONTENTS].select("sha256", F.sha2("content", 256).alias("found"))
+    wrong = lookup(db[ATTACHMENT_LISTING], contents, "sha256").filter(differs(F.col("sha256"), F.col("found")))
+    problem = F.when(F.isnull("found"), "missing").otherwise("damaged")
+    findings = wrong.select("rel_path", "sha256", problem.alias("problem"))
+    if strict:
+        require_no_rows(findings, "attachments are missing or damaged")
+    return findings
+
+
+def purge_unlisted_contents(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Rewrite the contents of a synced working copy without those that no file has any more. Returns their digests."""
+    with editing(spark, source, target) as db:
+        digests = db[ATTACHMENT_CONTENTS].select("sha256")
+        return _drop_contents(db, drop_matching(digests, db[ATTACHMENT_LISTING], "sha256"))

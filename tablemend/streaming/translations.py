@@ -1,7 +1,7 @@
 """A table of current texts that follows a stream of translation edits. The latest edit of a key wins.
 
-The table is divided into buckets by a hash of the key, and each batch is merged into the buckets that it touches. A
-deletion is kept as a row with a null value, so that an older edit cannot bring its key back.
+The query's state holds the winning edit of every key, deletions included, so that an older edit can never bring a key
+back. Only winners that a batch has changed reach the table, where they are merged into the key ranges that they hit.
 """
 
 from functools import partial
@@ -12,10 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablemend.functions.predicates import all_set
 from tablemend.operators.joins import last_per_key
-from tablemend.sources.buckets import BucketedTable
+from tablemend.sources.key_ranges import RANGE_ROWS, RangedTable
 from tablemend.sources.schemas import TRANSLATIONS
+from tablemend.sources.scratch import materialize
 from tablemend.sources.snapshot import Snapshot, Source, load_snapshot
-from tablemend.sources.working_copy import BUCKET, WorkingCopy
+from tablemend.sources.working_copy import WorkingCopy
 from tablemend.streaming.arrivals import catch_up
 from tablemend.streaming.exactly_once import commit_batches
 from tablemend.translations.rows import TRANSLATION_KEY
@@ -28,29 +29,48 @@ RECENCY = ["write_date", "id"]
 
 def current_texts(db: Snapshot) -> DataFrame:
     """(name, res_id, lang, id, value, state) of every key that is not deleted."""
-    return db[MERGED_EDITS].filter(F.col("value").isNotNull()).select(*TRANSLATION_KEY, "id", "value", "state")
+    return db[MERGED_EDITS].select(*TRANSLATION_KEY, "id", "value", "state")
 
 
-def merge_edits(db: WorkingCopy, edits: DataFrame, buckets: int | None = None) -> None:
-    """Merge one batch. Edits without a complete key are quarantined."""
-    db.append(REJECTED_EDITS, edits.filter(~all_set(TRANSLATION_KEY)))
-    table = BucketedTable(db, MERGED_EDITS, F.xxhash64(*TRANSLATION_KEY), buckets)
-    edits = edits.filter(all_set(TRANSLATION_KEY))
-    touched, candidates = table.touched_by(edits), last_per_key(edits, TRANSLATION_KEY, RECENCY)
-    if MERGED_EDITS in db:
-        candidates = candidates.unionByName(table.read(touched))
-    by_bucket = candidates.withColumn(BUCKET, table.bucket).repartition(BUCKET)
-    table.replace(touched, last_per_key(by_bucket, [BUCKET, *TRANSLATION_KEY], RECENCY))
+def changed_winners(edits: DataFrame) -> DataFrame:
+    """Of a stream of edits with a complete key, those that beat all earlier ones of their key; for the update mode.
 
+    That mode gives a key's winner whenever the key gets any edit. So each edit is stamped with the time of its batch,
+    which a replay repeats, and only winners with the current stamp pass. A redelivered edit loses to its first arrival.
+    """
+    seniority = -F.unix_micros(F.current_timestamp())
+    winners = last_per_key(edits.withColumn("seniority", seniority), TRANSLATION_KEY, [*RECENCY, "seniority"])
+    return winners.filter(F.col("seniority") == seniority).select(edits.columns)
 
-def follow_edits(edits: DataFrame, target: str, every: str | None = None, buckets: int | None = None) -> StreamingQuery:
+
+def merge_edits(db: WorkingCopy, edits: DataFrame, range_rows: int = RANGE_ROWS) -> None:
+    """Merge one batch of winning edits; a null value deletes its key. Edits without a complete key are quarantined."""
+    edits, has_key = materialize(edits), all_set(TRANSLATION_KEY)
+    db.append(REJECTED_EDITS, edits.filter(~has_key))
+    table = RangedTable(db, MERGED_EDITS, edits.schema, TRANSLATION_KEY, range_rows)
+    table.merge(edits.filter(has_key), deleted=F.isnull("value"))
+
+
+def follow_edits(
+    edits: DataFrame, target: str, every: str | None = None, range_rows: int = RANGE_ROWS
+) -> StreamingQuery:
     """Merge a stream of edits into the tables in ``target``; read them with ``current_texts``."""
-    return commit_batches(edits, target, partial(merge_edits, buckets=buckets), every)
+    has_key = all_set(TRANSLATION_KEY)
+    news = changed_winners(edits.filter(has_key)).union(edits.filter(~has_key))
+    return commit_batches(news, target, partial(merge_edits, range_rows=range_rows), every)
 
 
 def stream_translation_upserts(
-    spark: SparkSession, source: Source, target: str | None = None, inbox: str | None = None, buckets: int | None = None
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    inbox: str | None = None,
+    range_rows: int = RANGE_ROWS,
 ) -> DataFrame:
-    """Apply translation edits as they arrive, in any order. Returns the current text of every key."""
-    target = catch_up(load_snapshot(spark, source), TRANSLATIONS, inbox, target, partial(follow_edits, buckets=buckets))
+    """Apply translation edits as they arrive, in any order. Returns the current text of every key.
+
+    The table is stored in ranges of at most about ``range_rows`` keys, and a batch rewrites only those that it changes.
+    """
+    follow = partial(follow_edits, range_rows=range_rows)
+    target = catch_up(load_snapshot(spark, source), TRANSLATIONS, inbox, target, follow)
     return current_texts(load_snapshot(spark, target))

@@ -9,7 +9,6 @@ from tablemend.operators.joins import lookup
 from tablemend.operators.numbering import number_rows
 from tablemend.reporting.inputs import customer_entries, lines_of_class
 from tablemend.session import session_settings
-from tablemend.snapshots.attachments import with_actions_applied
 from tablemend.sources.schemas import COMPANIES, ENTRIES, FILES, LINES, PARTNERS
 from tablemend.sources.snapshot import load_snapshot
 from tablemend.sources.statements import statement_files
@@ -97,12 +96,6 @@ def test_partners_without_a_parent_are_not_shuffled_by_it(spark, medium_tables):
         assert shuffled_rows(customer_entries(db), "is_company") == db[PARTNERS].dropna(subset="parent_id").count()
 
 
-def test_only_the_contents_of_files_with_an_action_are_shuffled(skewed):
-    files = skewed.select(F.col("id").cast("string").alias("rel_path"), F.col("key").alias("content"))
-    actions = files.filter("rel_path IN ('1', '2', '3')").select("rel_path")
-    assert shuffled_rows(with_actions_applied(files, files, actions), "content") <= 6
-
-
 def test_a_one_to_one_lookup_reuses_the_shuffle_of_a_grouped_side(skewed):
     totals = skewed.groupBy("key").agg(F.max("id").alias("last"))
     assert shuffled_rows(lookup(skewed.select("id"), totals, {"id": "key"}), "last") > 0

@@ -10,8 +10,10 @@ from pyspark.errors import StreamingQueryException
 from tablemend.errors import SnapshotError
 from tablemend.sources import working_copy
 from tablemend.sources.schemas import FILES, LINES, MESSAGES, TRANSLATIONS
+from tablemend.sources.scratch import materialize
 from tablemend.sources.snapshot import load_snapshot
 from tablemend.streaming import duckdb_sql as sql
+from tablemend.streaming import translations
 from tablemend.streaming.arrivals import read_arrivals
 from tablemend.streaming.balance import BALANCE_AUDIT, ENTRY_PRECISION, RANGE_WIDTH, stream_balance_audit
 from tablemend.streaming.messages import MONTHLY_NPS, follow_scores, stream_monthly_nps, stream_sanitize_messages
@@ -96,14 +98,34 @@ def after_each(spark, job, source, table, deliveries, tmp_path, **options):
         yield load_snapshot(spark, str(tmp_path / "target"))
 
 
-def test_a_small_batch_is_in_the_stored_table_at_once_and_rewrites_one_bucket(spark, database, tmp_path):
-    old = records("id res_id", *((n, n) for n in range(40)), name="n", lang="fr_FR", value="old")
-    deliveries = [old, [old[7] | {"id": 99, "value": "new"}]]
+OLD_TEXTS = records("id res_id", *((n, n) for n in range(400)), name="n", lang="fr_FR", value="old")
+
+
+def test_a_small_batch_is_in_the_stored_table_at_once_and_rewrites_one_range(spark, database, tmp_path):
+    deliveries = [OLD_TEXTS, [OLD_TEXTS[7] | {"id": 999, "value": "new"}]]
     first, second = after_each(
-        spark, stream_translation_upserts, database(), TRANSLATIONS, deliveries, tmp_path, buckets=4
+        spark, stream_translation_upserts, database(), TRANSLATIONS, deliveries, tmp_path, range_rows=100
     )
-    assert by_id(second[MERGED_EDITS], "value", "res_id") == dict.fromkeys(range(40), "old") | {7: "new"}
-    assert len(set(first.dataset(MERGED_EDITS).paths) & set(second.dataset(MERGED_EDITS).paths)) == 3
+    assert by_id(second[MERGED_EDITS], "value", "res_id") == dict.fromkeys(range(400), "old") | {7: "new"}
+    before, after = (set(db.dataset(MERGED_EDITS).paths) for db in (first, second))
+    assert (len(before), len(after), len(before & after)) == (8, 8, 7)
+
+
+def test_only_edits_that_change_a_winner_reach_the_table(spark, database, tmp_path, monkeypatch):
+    batches, merge_edits = [], translations.merge_edits
+
+    def note_and_merge(db, edits, range_rows):
+        edits = materialize(edits)
+        batches.append(rows_of(edits, "id"))
+        merge_edits(db, edits, range_rows)
+
+    monkeypatch.setattr(translations, "merge_edits", note_and_merge)
+    too_old = [row | {"id": -1 - row["id"], "value": "late"} for row in OLD_TEXTS]
+    deliveries = [OLD_TEXTS, OLD_TEXTS + too_old, [*too_old, OLD_TEXTS[7] | {"id": 999, "value": None}]]
+    first, second, third = after_each(spark, stream_translation_upserts, database(), TRANSLATIONS, deliveries, tmp_path)
+    assert batches[1:] == [[], [(999,)]]
+    assert second.dataset(MERGED_EDITS) == first.dataset(MERGED_EDITS)
+    assert third[MERGED_EDITS].count() == 399
 
 
 def test_a_batch_of_lines_touches_only_its_ranges_and_a_restart_rebuilds_nothing(spark, database, tmp_path):
