@@ -315,3 +315,10 @@ LEFT JOIN (SELECT id, balance, date_maturity FROM {_REPAIRED}) AS a ON a.id = b.
 WHERE missed OR a.id IS NULL OR a.date_maturity IS DISTINCT FROM b.date_maturity
 GROUP BY ALL
 """
+
+ENTRY_TOTALS = """
+SELECT m.id AS move_id, m.company_id, count(*) AS line_count, sum(debit) AS debit, sum(credit) AS credit,
+    sum(balance) AS balance
+FROM account_move AS m JOIN account_move_line AS l ON l.move_id = m.id
+GROUP BY ALL
+"""
