@@ -2,23 +2,43 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
-from tablemend.operators.compare import change_counts, diff_rows, with_values_hashed
-from tablemend.operators.joins import concat_labelled
-from tablemend.sources.schemas import LINES
-from tablemend.sources.scratch import materialize
+from tablemend.functions.nested import lists_as_sets
+from tablemend.operators.compare import (
+    RANGE_WIDTH,
+    change_counts,
+    diff_rows,
+    differing_ranges,
+    digest,
+    row_hash,
+    widespread_change_counts,
+    with_values_hashed,
+)
+from tablemend.operators.joins import concat_labelled, lookup
+from tablemend.operators.names import column_named
+from tablemend.partners.channels import memberships
+from tablemend.session import side_by_side
+from tablemend.snapshots.integrity import repair_dangling_references
+from tablemend.sources.schemas import KEYS, LINES, MEMBERSHIPS, NO_KEY, PARTNERS, REDELIVERED_TABLES, TEMPLATES
+from tablemend.sources.scratch import scratch_folder
 from tablemend.sources.snapshot import Snapshot, Source, load_snapshot
 from tablemend.sources.working_copy import WorkingCopy, editing
+from tablemend.translations.fields import BODY, NAME, texts_of
+
+LANGUAGE_MAPS = ((TEMPLATES, NAME), (TEMPLATES, BODY))
 
 
 def report_differences(db: WorkingCopy, report: str, old: DataFrame, new: DataFrame) -> DataFrame:
-    """Write the ids at which two versions of a table differ. Returns the row count of each kind of change."""
-    kind = ["change", "changed_columns"]
-    compared = materialize(diff_rows(with_values_hashed(old), with_values_hashed(new)).select("id", *kind))
-    db.write_report(report, compared.filter(F.col("change") != "unchanged"))
-    return compared.groupBy(kind).agg(F.count("*").alias("row_count"))
+    """Write the ids at which two stored versions of a table differ. Returns the row count of each kind of change."""
+    kind, rest = ["change", "changed_columns"], differing_ranges(with_values_hashed(old), with_values_hashed(new))
+    db.write_report(report, diff_rows(rest.old, rest.new).filter(F.col("change") != "unchanged").select("id", *kind))
+    differences = db.report(report)
+    untouched = F.lit(rest.rows_before) - F.count_if(F.col("change") != "inserted")
+    unchanged = differences.agg(F.lit("unchanged"), F.lit(""), untouched)
+    return differences.groupBy(kind).agg(F.count("*").alias("row_count")).union(unchanged).filter("row_count > 0")
 
 
 def diff_snapshots(
@@ -29,6 +49,79 @@ def diff_snapshots(
         return report_differences(db, f"{table}_differences", load_snapshot(spark, earlier)[table], db.stored(table))
 
 
+def _same_files(before: Snapshot, after: Snapshot, table: str) -> bool:
+    old, new = (db.dataset(table).paths if table in db else None for db in (before, after))
+    return old == new
+
+
+def _table_changes(before: Snapshot, after: Snapshot, table: str, range_width: int) -> DataFrame:
+    if _same_files(before, after, table):
+        counts = after.stored(table).agg(F.count("*"), F.count("*"), F.lit(0), F.lit(0), F.lit(0))
+        return counts.toDF("rows_before", "rows_after", "inserted", "deleted", "changed")
+    no_rows = (after if table in after else before).stored(table).limit(0)
+    old, new = (db.stored(table) if table in db else no_rows for db in (before, after))
+    shared, key = [column for column in old.schema if column.name in new.columns], KEYS.get(table, NO_KEY)
+    if key.columns and set(key.columns) <= {column.name for column in shared}:
+        return change_counts(old, new, key.columns, range_width, key.unique)
+    content = F.hex(row_hash(shared)).alias("content")
+    return change_counts(old.select(content), new.select(content), ["content"], unique=False)
+
+
+def count_changes(spark: SparkSession, source: Source, *, earlier: Source, range_width: int = RANGE_WIDTH) -> DataFrame:
+    """Count the inserted, deleted and changed rows of every table since its version in the folder ``earlier``.
+
+    A table that both versions share the files of is only counted. Of the others, ranges of ``range_width`` ids with
+    equal digests enter no join. In a table without a key, a changed row counts as one deleted and one inserted.
+    """
+    before, after = load_snapshot(spark, earlier), load_snapshot(spark, source)
+    tables = list(dict.fromkeys([*before.table_names, *after.table_names]))
+    counts = side_by_side(spark, lambda table: _table_changes(before, after, table, range_width), tables)
+    return concat_labelled("table_name", dict(zip(tables, counts)))
+
+
+def preview_reference_repair(spark: SparkSession, source: Source) -> DataFrame:
+    """Try ``repair_dangling_references`` on a scratch copy, and count what it deletes and changes in every table."""
+    db, trial = load_snapshot(spark, source), scratch_folder(spark, "trial")
+    before = db.restricted_to(db.database_tables)
+    with WorkingCopy(spark, trial, before) as copy:
+        repair_dangling_references(spark, copy)
+    return count_changes(spark, trial, earlier=before)
+
+
 def summarize_changes(before: Snapshot, after: Snapshot, tables: Sequence[str]) -> DataFrame:
-    """(table_name, rows_before, rows_after, inserted, deleted, changed) of tables with a unique id."""
-    return concat_labelled("table_name", {table: change_counts(before[table], after[table]) for table in tables})
+    """The figures of ``count_changes`` for tables with a unique id that have changed throughout."""
+    counts = {table: widespread_change_counts(before[table], after[table]) for table in tables}
+    return concat_labelled("table_name", counts)
+
+
+def _meanings(db: Snapshot, table: str) -> DataFrame:
+    """One row per id, with a stand-in for each value that ignores how lists and language maps are written down."""
+    rows = db.stored(table)
+    if table == PARTNERS:
+        channels = memberships(db).groupBy("partner_id").agg(digest(F.xxhash64("channel_id")).alias("channel_ids"))
+        rows = lookup(rows.drop("channel_ids"), channels, {"id": "partner_id"}, one_to_one=True)
+
+    def meaning(column: StructField) -> Column:
+        if (table, column.name) in LANGUAGE_MAPS:
+            return F.sort_array(F.map_entries(texts_of(rows, column.name)))
+        return lists_as_sets(column_named(column.name), column.dataType)
+
+    hashed = with_values_hashed(rows.select(*map(meaning, rows.schema)).toDF(*rows.columns))
+    return hashed.dropDuplicates(["id"]) if table in REDELIVERED_TABLES else hashed
+
+
+def changed_records(before: Snapshot, after: Snapshot, tables: Sequence[str]) -> DataFrame:
+    """(table_name, id, change, changed_columns) of every record of some tables that means something else afterwards.
+
+    Language maps are compared by their texts, and lists at any depth as sets of their non-null elements. A partner's
+    ``channel_ids`` are its memberships, wherever they are stored. A table with the same files is not read.
+    """
+
+    def differences(table: str) -> DataFrame:
+        old, new = _meanings(before, table), _meanings(after, table)
+        compared = diff_rows(old, new).select("id", "change", "changed_columns")
+        parts = (table, MEMBERSHIPS) if table == PARTNERS else (table,)
+        untouched = all(_same_files(before, after, part) for part in parts)
+        return compared.limit(0) if untouched else compared.filter(F.col("change") != "unchanged")
+
+    return concat_labelled("table_name", {table: differences(table) for table in tables})

@@ -1,8 +1,10 @@
 """The results of the snapshot jobs with their default options, stated independently in plain DuckDB SQL."""
 
+from collections.abc import Iterable
+
 from tablemend.messages.duckdb_sql import DISTINCT_MESSAGES
 from tablemend.sources.duckdb_sql import FILE_TEXTS
-from tablemend.sources.schemas import CORE_TABLES, DATABASE_TABLES
+from tablemend.sources.schemas import ALL_TABLES, DATABASE_TABLES
 
 SANITIZED_RECORDS = f"""
 WITH stubs (model, name, value) AS (
@@ -78,15 +80,59 @@ FROM (
 )
 """
 
-REFERENCE_REPAIRS = f"""
-SELECT *,
-    CASE
-        WHEN reference LIKE '%.res_id' THEN 'delete'
-        WHEN reference IN ('account_move_line.move_id', 'account_move_line.account_id') THEN 'keep'
-        WHEN reference = 'account_move.company_id' THEN 'keep'
-        ELSE 'clear'
-    END AS action
-FROM ({DANGLING_REFERENCES})
+_JOURNALS, _METHOD_LINES = "res_company.journals", "res_company.method_lines"
+
+_TARGET_IDS = {table: f"SELECT id FROM {table}" for table in DATABASE_TABLES} | {
+    _JOURNALS: "SELECT unnest([j.id FOR j IN journals IF j.id IS NOT NULL]) FROM res_company",
+    _METHOD_LINES: "SELECT unnest([l.id FOR l IN method_lines IF l.id IS NOT NULL]) FROM res_company",
+}
+
+_REPAIRED_KEYS = [
+    ("account_move_line", "move_id", "account_move", "true", "keep"),
+    ("account_move_line", "account_id", "account_account", "true", "keep"),
+    ("account_move_line", "journal_id", _JOURNALS, "true", "keep"),
+    ("account_move_line", "partner_id", "res_partner", "true", "clear"),
+    ("account_move", "company_id", "res_company", "true", "keep"),
+    ("account_move", "journal_id", _JOURNALS, "true", "keep"),
+    ("account_move", "payment_method_line_id", _METHOD_LINES, "true", "keep"),
+    ("account_move", "partner_id", "res_partner", "true", "clear"),
+    ("account_asset_line", "move_id", "account_move", "true", "clear"),
+    ("account_asset_profile", "journal_id", _JOURNALS, "true", "keep"),
+    ("res_partner", "account_id", "account_account", "true", "clear"),
+    ("res_partner", "parent_id", "res_partner", "true", "clear"),
+    ("mail_message", "partner_id", "res_partner", "true", "clear"),
+    ("mail_message", "parent_id", "mail_message", "true", "clear"),
+    ("ir_ui_view", "inherit_id", "ir_ui_view", "true", "keep"),
+] + [
+    (table, "res_id", target, f"replace({model}, '.', '_') = '{target}'", "delete")
+    for table, model in (("ir_model_data", "model"), ("ir_translation", "regexp_extract(name, '^([^,]*),', 1)"))
+    for target in DATABASE_TABLES
+    if target not in ("ir_model_data", "ir_translation")
+]
+
+REFERENCE_REPAIRS = " UNION ALL ".join(
+    f"""
+    SELECT DISTINCT '{table}.{column}' AS reference, id, '{target}' AS target_table, {column} AS missing_id,
+        '{action}' AS action
+    FROM {table}
+    WHERE {condition} AND {column} IS NOT NULL AND {column} NOT IN ({_TARGET_IDS[target]})
+    """
+    for table, column, target, condition, action in _REPAIRED_KEYS
+)
+
+_TABLE_SIZES = " UNION ALL ".join(f"SELECT '{table}' AS table_name, count(*) AS n FROM {table}" for table in ALL_TABLES)
+
+REFERENCE_REPAIR_COUNTS = f"""
+SELECT table_name, n AS rows_before, n - count(*) FILTER (is_deleted) AS rows_after, 0 AS inserted,
+    count(*) FILTER (is_deleted) AS deleted, count(*) FILTER (NOT is_deleted) AS changed
+FROM ({_TABLE_SIZES})
+LEFT JOIN (
+    SELECT split_part(reference, '.', 1) AS table_name, id, bool_or(action = 'delete') AS is_deleted
+    FROM ({REFERENCE_REPAIRS})
+    WHERE action <> 'keep'
+    GROUP BY ALL
+) USING (table_name)
+GROUP BY table_name, n
 """
 
 TABLE_FIGURES = " UNION ALL ".join(
@@ -98,24 +144,27 @@ TABLE_FIGURES = " UNION ALL ".join(
     for table in DATABASE_TABLES
 )
 
-COLUMN_FIGURES = " UNION ALL ".join(
-    f"""
-    SELECT '{table}' AS table_name, column_name, figures[1] AS row_count, figures[1] - figures[2] AS null_count,
+
+def per_column(table: str, rows: str, *aggregates: str) -> str:
+    """(table_name, column_name, figures) with the list of some aggregates of ``COLUMNS(*)`` for every column."""
+    return f"""
+    SELECT '{table}' AS table_name, column_name, figures
+    FROM (UNPIVOT (SELECT [{", ".join(aggregates)}] FROM ({rows})) ON COLUMNS(*) INTO NAME column_name VALUE figures)
+    """
+
+
+def column_figures(tables: Iterable[str]) -> str:
+    """The column profile of some tables."""
+    length = """CASE typeof(any_value(COLUMNS(*)))
+        WHEN 'VARCHAR' THEN CAST(coalesce(sum(length(CAST(COLUMNS(*) AS VARCHAR))), 0) AS BIGINT)
+    END"""
+    figures = (per_column(table, f"FROM {table}", "count(*)", "count(COLUMNS(*))", length) for table in tables)
+    return f"""
+    SELECT table_name, column_name, figures[1] AS row_count, figures[1] - figures[2] AS null_count,
         figures[3] AS text_length
-    FROM (
-        UNPIVOT (
-            SELECT CAST([
-                count(*), count(COLUMNS(*)),
-                CASE typeof(any_value(COLUMNS(*)))
-                    WHEN 'VARCHAR' THEN coalesce(sum(length(CAST(COLUMNS(*) AS VARCHAR))), 0)
-                END
-            ] AS BIGINT[])
-            FROM {table}
-        ) ON COLUMNS(*) INTO NAME column_name VALUE figures
-    )
+    FROM ({" UNION ALL ".join(figures)})
     """
-    for table in CORE_TABLES
-)
+
 
 PATCHED_CONFIGURATION = """
 WITH gateway AS (

@@ -14,15 +14,20 @@ from tablemend.sources import id_lists
 from tablemend.sources.schemas import (
     ACCOUNTS,
     ASSET_LINES,
+    ASSET_PROFILES,
     COMPANIES,
+    DATABASE_TABLES,
     ENTRIES,
     FILES,
     FILTERS,
     LINES,
+    MESSAGES,
     PARTNERS,
+    REDELIVERED_TABLES,
     REGISTRY,
     TEMPLATES,
     TRANSLATIONS,
+    VIEWS,
     table_of,
 )
 from tablemend.sources.scratch import materialize
@@ -40,7 +45,8 @@ KEEP, CLEAR, DELETE = "keep", "clear", "delete"
 class ForeignKey:
     """A column that holds ids of the table ``target``, on the rows that meet the SQL condition ``where``.
 
-    ``if_missing`` says how a dangling value is repaired: it is kept, it is cleared, or its row is deleted.
+    ``if_missing`` says how a dangling value is repaired: it is kept, it is cleared, or its row is deleted. With
+    ``within``, the ids are those of the records in that list column of the target.
     """
 
     table: str
@@ -48,20 +54,33 @@ class ForeignKey:
     target: str
     if_missing: str = KEEP
     where: str = "true"
+    within: str | None = None
 
     @property
     def name(self) -> str:
         return f"{self.table}.{self.column}"
 
+    @property
+    def target_name(self) -> str:
+        return f"{self.target}.{self.within}" if self.within else self.target
+
     @property
     def value(self) -> Column:
         """The reference that a row makes through this key, with a null id if it makes none."""
         named = F.when(F.expr(self.where), F.col(self.column)).alias("missing_id")
-        return F.struct(F.lit(self.name).alias("reference"), "id", F.lit(self.target).alias("target_table"), named)
+        return F.struct(F.lit(self.name).alias("reference"), "id", F.lit(self.target_name).alias("target_table"), named)
 
     def reported(self) -> Column:
         """Whether a finding concerns this key."""
-        return (F.col("reference") == self.name) & (F.col("target_table") == self.target)
+        return (F.col("reference") == self.name) & (F.col("target_table") == self.target_name)
+
+    def exists_in(self, db: Snapshot) -> bool:
+        ends = (self.table, self.column), (self.target, self.within or "id")
+        return all(table in db and column in db.schema(table).names for table, column in ends)
+
+    def target_ids(self, db: Snapshot) -> DataFrame:
+        ids = F.explode(F.col(self.within)["id"]) if self.within else F.col("id")
+        return db[self.target].select(ids.alias("id"))
 
 
 # The models whose records the registry and the translation rows refer to by a pair of model name and id.
@@ -83,6 +102,25 @@ FOREIGN_KEYS = (
     ),
 )
 
+# The tables whose records an external id or a translation row can describe.
+RECORD_TABLES = tuple(table for table in DATABASE_TABLES if table not in (REGISTRY, TRANSLATIONS))
+
+# Every reference between the database's tables. A view without its parent must not become a base view; it is kept for
+# ``delete_orphaned_views``.
+ALL_FOREIGN_KEYS = (
+    *(key for key in FOREIGN_KEYS if key.column != "res_id"),
+    ForeignKey(MESSAGES, "partner_id", PARTNERS, CLEAR),
+    ForeignKey(MESSAGES, "parent_id", MESSAGES, CLEAR),
+    ForeignKey(VIEWS, "inherit_id", VIEWS),
+    *(ForeignKey(table, "journal_id", COMPANIES, within="journals") for table in (LINES, ENTRIES, ASSET_PROFILES)),
+    ForeignKey(ENTRIES, "payment_method_line_id", COMPANIES, within="method_lines"),
+    *(ForeignKey(REGISTRY, "res_id", to, DELETE, f"replace(model, '.', '_') = '{to}'") for to in RECORD_TABLES),
+    *(
+        ForeignKey(TRANSLATIONS, "res_id", to, DELETE, f"startswith(replace(name, '.', '_'), '{to},')")
+        for to in RECORD_TABLES
+    ),
+)
+
 # Each id list, with the table whose ids it holds.
 LISTED_TABLES = {
     id_lists.OUTDATED_FILTERS: FILTERS,
@@ -109,10 +147,11 @@ def dangling_references(db: Snapshot, keys: Sequence[ForeignKey] = FOREIGN_KEYS)
         db.stored(table).select(F.inline(F.array(*(key.value for key in own))))
         for table, own in _by_table(keys).items()
     ).dropna(subset="missing_id")
-    existing = concat_labelled("target_table", {key.target: db[key.target].select("id") for key in keys})
+    existing = concat_labelled("target_table", {key.target_name: key.target_ids(db) for key in keys})
     both = values.select(*target, F.lit(False).alias("exists")).union(existing.withColumn("exists", F.lit(True)))
     missing = materialize(both.groupBy(target).agg(F.bool_or("exists").alias("exists")).filter(~F.col("exists")))
-    return keep_matching(values, missing, target, unique=True)
+    found = keep_matching(values, missing, target, unique=True)
+    return found.distinct() if any(key.table in REDELIVERED_TABLES for key in keys) else found
 
 
 def audit_dangling_references(
@@ -143,14 +182,15 @@ def _repaired(rows: DataFrame, findings: DataFrame, keys: Sequence[ForeignKey])
 
 
 def repair_dangling_references(
-    spark: SparkSession, source: Source, target: str | None = None, keys: Sequence[ForeignKey] = FOREIGN_KEYS
+    spark: SparkSession, source: Source, target: str | None = None, keys: Sequence[ForeignKey] = ALL_FOREIGN_KEYS
 ) -> DataFrame:
     """Do what the database does when a row is deleted: clear optional references and drop the rows that describe it.
 
-    References that the books depend on are kept for an accountant to look at. Returns each finding with its
-    ``action``. Only tables with something to repair are rewritten.
+    References that the books depend on are kept for an accountant to look at. Keys whose table or column the source
+    lacks are skipped. Returns each finding with its ``action``. Only tables with something to repair are rewritten.
     """
     with editing(spark, source, target) as db:
+        keys = [key for key in keys if key.exists_in(db)]
         findings = audit_dangling_references(spark, db, keys=keys)
         counts = dict(db.report(DANGLING_COUNTS).collect())
         for table, own in _by_table(key for key in keys if key.if_missing != KEEP and counts[key.name]).items():

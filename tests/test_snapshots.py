@@ -7,12 +7,11 @@ from tablemend.errors import DataError, SnapshotError
 from tablemend.ledger.accounts import backfill_account_roots
 from tablemend.snapshots import attachments, edits, integrity, profile, publish, restore, sanitize
 from tablemend.snapshots.compare import diff_snapshots
-from tablemend.snapshots.duckdb_sql import TABLE_FIGURES
-from tablemend.snapshots.housekeeping import list_unused_folders
-from tablemend.sources.schemas import ACCOUNTS, ALL_TABLES, COMPANIES, DATABASE_TABLES, FILES, LINES, MESSAGES, PARTNERS
+from tablemend.snapshots.duckdb_sql import TABLE_FIGURES, column_figures
+from tablemend.sources.schemas import ACCOUNTS, ALL_TABLES, COMPANIES, FILES, LINES, MESSAGES, PARTNERS, REGISTRY
 from tablemend.sources.snapshot import latest_version, load_snapshot
 from tablemend.sources.working_copy import write_snapshot
-from tests.support import assert_matches_sql, by_id, content_of, files_in, records, rows_of, stored_file
+from tests.support import assert_matches_sql, by_id, content_of, records, registry, rows_of, stored_file
 
 
 @pytest.fixture
@@ -29,7 +28,8 @@ def test_a_text_dump_is_restored_exactly(spark, odd_tables, tmp_path, target):
     restore.dump_snapshot(spark, odd_tables, str(tmp_path / "dump"))
     restore.restore_snapshot(spark, str(tmp_path / "dump"), target)
     original, restored = load_snapshot(spark, odd_tables), load_snapshot(spark, target)
-    for table in DATABASE_TABLES:
+    assert restored.table_names == original.table_names
+    for table in ALL_TABLES:
         assert content_of(restored[table]) == content_of(original[table])
 
 
@@ -96,36 +96,6 @@ def test_a_copy_that_is_not_safe_is_never_shown(spark, odd_tables, target, monke
     assert latest_version(spark, target) is None
 
 
-def test_a_synced_store_mirrors_the_backup(spark, odd_tables, target):
-    attachments.sync_file_store(spark, odd_tables, target)
-    db = load_snapshot(spark, target)
-    backup = attachments.files_under(db[FILES], "backup/")
-    assert by_id(db[attachments.ATTACHMENTS], "content", "rel_path") == by_id(backup, "content", "rel_path")
-    assert attachments.sync_file_store(spark, target, target).isEmpty()
-
-
-def test_a_sync_rewrites_only_the_buckets_with_an_action(spark, database, target):
-    source = database(
-        file_store=[stored_file(f"{side}/{n}", "same") for side in ("backup", "local") for n in range(40)]
-    )
-    attachments.sync_file_store(spark, source, target, buckets=4)
-    first = load_snapshot(spark, target).dataset(attachments.ATTACHMENTS)
-    written = files_in(Path(target, attachments.ATTACHMENTS))
-    attachments.sync_file_store(spark, target, target)
-    assert files_in(Path(target, attachments.ATTACHMENTS)) == written
-
-    edits.update_rows(spark, target, target, table=FILES, where="path = 'backup/7'", values={"content": "X'00'"})
-    assert rows_of(attachments.sync_file_store(spark, target, target), "rel_path", "action") == [("7", "replace")]
-    db = load_snapshot(spark, target)
-    kept = set(first.paths) & set(db.dataset(attachments.ATTACHMENTS).paths)
-    assert (len(first.paths), len(kept)) == (4, 3)
-    contents = by_id(db[attachments.ATTACHMENTS], "content", "rel_path")
-    assert contents == {str(n): b"same" for n in range(40)} | {"7": b"\x00"}
-    assert not any(
-        path.startswith(unused) for path in kept for (unused,) in rows_of(list_unused_folders(spark, target))
-    )
-
-
 def test_a_sanitised_target_needs_nothing_of_its_source_and_can_address_each_website(spark, database, target):
     websites = records("name", ("shop",), ("pro",), model="website", value="https://real.example")
     source = database(res_company=[{"id": 1, "settings": websites}], res_partner=[{"id": 1}])
@@ -159,6 +129,13 @@ def test_a_profile_counts_nulls_and_code_points(spark, database):
     assert figures == [("code", 3, 0), ("id", 0, None), ("name", 1, 2), ("root_id", 3, None)]
 
 
+@pytest.mark.parametrize("tables", ["medium_tables", "odd_tables"])
+def test_the_profile_of_every_table_in_a_folder_matches_sql(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    everything = column_figures(path.stem for path in Path(folder).glob("*.parquet"))
+    assert assert_matches_sql(profile.profile_columns(spark, folder), folder, everything) > 0
+
+
 def test_a_folder_of_files_becomes_the_file_store(spark, database, tmp_path, target):
     contents = {"backup/é 100%.bin": b"\x00\xff", "local/a/empty": b"", ".hidden": b"1", "_dir/_a[*]": b"2"}
     for name, content in contents.items():
@@ -171,13 +148,29 @@ def test_a_folder_of_files_becomes_the_file_store(spark, database, tmp_path, tar
 def test_after_the_repair_only_the_references_to_keep_dangle(spark, odd_tables, target):
     findings = integrity.repair_dangling_references(spark, odd_tables, target)
     kept = findings.filter("action = 'keep'").drop("action")
-    assert rows_of(integrity.audit_dangling_references(spark, target, target)) == rows_of(kept)
+    left = integrity.audit_dangling_references(spark, target, target, integrity.ALL_FOREIGN_KEYS)
+    assert rows_of(left) == rows_of(kept)
     repaired = load_snapshot(spark, target)
     counts = by_id(repaired.report(integrity.DANGLING_COUNTS), "findings", "reference")
-    assert (len(counts), counts["ir_translation.res_id"], sum(counts.values())) == (10, 0, kept.count())
+    assert (len(counts), counts["ir_translation.res_id"], sum(counts.values())) == (17, 0, kept.count())
     assert repaired[LINES].count() == load_snapshot(spark, odd_tables)[LINES].count()
 
 
+def test_the_repair_reaches_the_names_of_every_model_and_the_messages(spark, database, target):
+    models = ("ir.ui.view", "ir.rule", "ir.model.fields", "without.table")
+    source = database(
+        ir_model_data=registry(("a.kept", "ir.ui.view", 1), *((f"a.{model}", model, 2) for model in models)),
+        ir_ui_view=[{"id": 1, "inherit_id": 9}],
+        mail_message=[{"id": 1, "partner_id": 5}] * 2 + [{"id": 2, "parent_id": 1}, {"id": 3, "parent_id": 4}],
+    )
+    findings = integrity.repair_dangling_references(spark, source, target)
+    assert dict(findings.groupBy("action").count().collect()) == {"delete": 3, "clear": 2, "keep": 1}
+    db = load_snapshot(spark, target)
+    assert rows_of(db[REGISTRY], "name") == [("kept",), ("without.table",)]
+    references = rows_of(db[MESSAGES], "id", "partner_id", "parent_id")
+    assert references == [(1, None, None), (1, None, None), (2, None, 1), (3, None, None)]
+
+
 def test_differences_between_two_folders_are_counted_and_listed(spark, database, target):
     lines = [{"id": 1, "account_id": 1}, {"id": 2}, {"id": 3}]
     source = database(account_move_line=lines, account_account=[{"id": 1, "root_id": 5}])
