@@ -228,3 +228,39 @@ SELECT template_id, field, lang, old.text AS old_text, edited.text
 FROM edited LEFT JOIN old USING (template_id, field, lang)
 WHERE edited.text IS DISTINCT FROM old.text
 """
+
+_PLAIN_NAMES = " UNION ALL ".join(
+    f"SELECT '{model}' AS model, id AS res_id, name FROM {model.replace('.', '_')}"
+    for model in ("account.account", "ir.ui.view", "ir.rule")
+)
+
+EDITED_NAMES = f"""
+WITH translated AS (
+    SELECT name, res_id, arg_min(value, id) FILTER (lang = 'fr_FR') AS fr,
+        arg_min(value, id) FILTER (lang = 'de_DE') AS de
+    FROM ir_translation
+    WHERE value IS NOT NULL
+    GROUP BY ALL
+),
+old AS (
+    SELECT model, r.res_id, r.name AS en, fr, de
+    FROM ({_PLAIN_NAMES}) AS r LEFT JOIN translated AS t ON t.name = r.model || ',name' AND t.res_id = r.res_id
+    UNION ALL
+    SELECT 'mail.template', id, {_text("name", "en_US")}, {_text("name", "fr_FR")}, {_text("name", "de_DE")}
+    FROM mail_template AS m
+),
+edited AS (
+    SELECT *,
+        if(list_has_any(modules, ['l10n_fr', 'account']), coalesce(fr, en), en) AS en_1,
+        if(list_contains(modules, '__import__'), coalesce(en_1, de), de) AS de_2,
+        if(list_has_any(modules, ['__import__', 'l10n_fr']), replace(de_2, 'Account', 'Konto'), de_2) AS de_3,
+        if(list_has_any(modules, ['account', 'self_help']), en_1 || ' [after-sale: manual]', en_1) AS en_4
+    FROM old JOIN (SELECT model, res_id, list(module) AS modules FROM ir_model_data GROUP BY ALL) USING (model, res_id)
+)
+FROM (
+    SELECT model, res_id, 'en_US' AS lang, en AS old_text, en_4 AS text FROM edited
+    UNION ALL
+    SELECT model, res_id, 'de_DE', de, de_3 FROM edited
+)
+WHERE text IS DISTINCT FROM old_text
+"""

@@ -83,19 +83,39 @@ def _choices(db: WorkingCopy, edits: Sequence[LanguageEdit], strict: bool) -> Da
     return choices
 
 
+def edits_due(db: WorkingCopy, edits: Sequence[LanguageEdit]) -> list[LanguageEdit]:
+    """The edits that a snapshot does not have on record."""
+    names = [edit.name for edit in edits]
+    if len(set(names)) < len(names):
+        raise PlanError("every language edit needs a name of its own")
+    recorded = db[APPLIED_EDITS].filter(F.col("name").isin(names)).collect() if APPLIED_EDITS in db else []
+    return [edit for edit in edits if (edit.name,) not in recorded]
+
+
+def record_edits(db: WorkingCopy, edits: Sequence[LanguageEdit]) -> None:
+    """Put edits on record, in the same version as their results."""
+    db.append(APPLIED_EDITS, literal_rows(db.spark, "name", [edit.name for edit in edits]))
+
+
+def edited_in_order(texts: Column, edits: Sequence[LanguageEdit]) -> Column:
+    """A language map after those of the edits that the row's list ``chosen`` names."""
+
+    def step(so_far: Column, name: Column) -> Column:
+        return F.coalesce(*(F.when(name == edit.name, edit.apply(so_far)) for edit in edits))
+
+    return F.aggregate(F.array_intersect(F.lit([edit.name for edit in edits]), "chosen"), texts, step)
+
+
 def with_edits(templates: DataFrame, field: str, edits: Sequence[LanguageEdit]) -> DataFrame:
     """Apply to one field, in order, those edits that a row's list ``chosen`` names, and extend its ``changes``."""
 
-    def step(texts: Column, name: Column) -> Column:
-        return F.coalesce(*(F.when(name == edit.name, edit.apply(texts)) for edit in edits))
-
     def change(entry: Column) -> Column:
         old_text = translation_get(F.col("before"), entry["key"])
         parts = {"field": F.lit(field), "lang": entry["key"], "old_text": old_text, "text": entry["value"]}
         return F.when(differs(old_text, entry["value"]), F.struct(*(part.alias(name) for name, part in parts.items())))
 
-    in_order = F.array_intersect(F.lit([edit.name for edit in edits]), "chosen")
-    edited = edit_field(templates, field, lambda texts: F.aggregate(in_order, texts, step), F.size(in_order) > 0)
+    is_chosen = F.arrays_overlap(F.lit([edit.name for edit in edits]), "chosen")
+    edited = edit_field(templates, field, lambda texts: edited_in_order(texts, edits), is_chosen)
     changes = F.array_compact(F.transform(F.map_entries("after"), change))
     return edited.withColumn("changes", F.concat("changes", changes))
 
@@ -112,12 +132,8 @@ def apply_language_edits(
     An edit acts once on a template, however often it chooses it, and not at all if the source has it on record. Returns
     the texts that are new or differ at the end, beside the old ones.
     """
-    names = [edit.name for edit in edits]
-    if len(set(names)) < len(names):
-        raise PlanError("every language edit needs a name of its own")
     with editing(spark, source, target) as db:
-        recorded = db[APPLIED_EDITS].filter(F.col("name").isin(names)).collect() if APPLIED_EDITS in db else []
-        due = [edit for edit in edits if (edit.name,) not in recorded]
+        due = edits_due(db, edits)
         templates = db[TEMPLATES].withColumn("changes", F.array().cast(CHANGES))
         if due:
             chosen = _choices(db, due, strict).groupBy("id").agg(F.collect_set("edit").alias("chosen"))
@@ -125,6 +141,6 @@ def apply_language_edits(
             for field in dict.fromkeys(edit.field for edit in due):
                 templates = with_edits(templates, field, [edit for edit in due if edit.field == field])
             db.update(TEMPLATES, templates, changed=is_true(F.size("changes") > 0))
-            db.append(APPLIED_EDITS, literal_rows(spark, "name", [edit.name for edit in due]))
+            record_edits(db, due)
     # Exploding the column itself would make Spark add an emptiness filter that parses every map several times over.
     return templates.select(F.col("id").alias("template_id"), F.inline(F.reverse("changes")))
