@@ -16,13 +16,17 @@ from tablemend.sources.schemas import (
     ACCOUNTS,
     ASSET_LINES,
     ASSETS,
+    BANK_LINES,
     COMPANIES,
     ENTRIES,
     FILTERS,
+    JOURNALS,
     LINES,
     MEMBERSHIPS,
     MESSAGES,
+    METHOD_LINES,
     PARTNERS,
+    PAYMENTS,
     REGISTRY,
     TEMPLATES,
     TRANSLATIONS,
@@ -32,13 +36,14 @@ from tablemend.sources.working_copy import WorkingCopy, editing
 
 ENTRY_COLUMNS_ON_LINES = {"company_id": "company_id", "date": "date", "state": "parent_state"}
 PAYMENT_COLUMNS = ("payment_id", "payment_type", "payment_method_id", "payment_method_line_id")
+BANK_COLUMNS = ("statement_line_id", "is_reconciled")
 
 # The next version gives payments, bank lines, assets, settings and channel links tables of their own, and stores
 # translated texts as typed maps. All jobs of the last migration step run on it as well as on the old version.
 NEXT_VERSION = (
     change.CopyFromParent(LINES, "move_id", ENTRIES, ENTRY_COLUMNS_ON_LINES),
-    change.SplitOff(ENTRIES, PAYMENT_COLUMNS, "account_payment", "move_id"),
-    change.SplitOff(ENTRIES, ("statement_line_id", "is_reconciled"), "account_bank_statement_line", "move_id"),
+    change.SplitOff(ENTRIES, PAYMENT_COLUMNS, PAYMENTS, "move_id"),
+    change.SplitOff(ENTRIES, BANK_COLUMNS, BANK_LINES, "move_id"),
     change.ExtractParent(ASSET_LINES, "asset_id", "asset_name", ASSETS),
     change.MakeTranslatable(ACCOUNTS, "name", "account.account"),
     change.Unnest(COMPANIES, "settings", "res_company_setting", "company_id"),
@@ -53,6 +58,20 @@ NEXT_VERSION = (
     change.AddColumn(FILTERS, "table_name", "replace(model_id, '.', '_')"),
 )
 
+# The version in which every nested record has a table of its own, and account names are language maps.
+FLAT_VERSION = (
+    change.SplitOff(ENTRIES, PAYMENT_COLUMNS, PAYMENTS, "move_id", only_with="payment_id"),
+    change.SplitOff(ENTRIES, BANK_COLUMNS, BANK_LINES, "move_id", only_with="statement_line_id"),
+    change.Unnest(COMPANIES, "journals", JOURNALS, "company_id", ordered=False),
+    change.Unnest(COMPANIES, "method_lines", METHOD_LINES, "company_id", ordered=False),
+    change.Unnest(COMPANIES, "settings", "res_company_setting", "company_id", ordered=False),
+    change.Unnest(PARTNERS, "users", "res_users", "partner_id", ordered=False),
+    change.Unnest(PARTNERS, "follows", "mail_followers", "partner_id", ordered=False),
+    change.LinkMemberships(PARTNERS, keep_repeats=True),
+    change.SplitOff(MESSAGES, ("rating",), "rating_rating", "message_id"),
+    change.MakeTranslatable(ACCOUNTS, "name", "account.account", in_place=True),
+)
+
 
 @dataclass(frozen=True)
 class Conversion:
@@ -90,19 +109,20 @@ def convert_tables(db: WorkingCopy, changes: Sequence[change.SchemaChange]) -> C
 
     for table, rows in converted.items():
         db.write(table, rows)
-    changed = [table for table, origin in made_from.items() if table == origin]
-    require_no_rows(_unmatched_ids(old, db, changed), "ids were lost or added")
+    if changed := [table for table, origin in made_from.items() if table == origin]:
+        require_no_rows(_unmatched_ids(old, db, changed), "ids were lost or added")
     return Conversion(old, made_from)
 
 
 def _unmatched_ids(old: Snapshot, new: Snapshot, tables: Sequence[str]) -> DataFrame:
+    """The ids that are new, or that come neither once nor as often as before."""
     sides = concat_tables(
         version[table].select(F.lit(table).alias("table_name"), "id", F.lit(version is new).alias("converted"))
         for version in (old, new)
         for table in tables
     )
-    counts = sides.groupBy("table_name", "id").agg(F.count("*").alias("rows"), F.count_if("converted").alias("after"))
-    return counts.filter((F.col("after") != 1) | (F.col("rows") == F.col("after")))
+    before, after = F.count_if(~F.col("converted")).alias("before"), F.count_if("converted").alias("after")
+    return sides.groupBy("table_name", "id").agg(before, after).filter("before = 0 OR after NOT IN (1, before)")
 
 
 def _summary(old: Snapshot, new: Snapshot, table: str, origin: str) -> DataFrame:
@@ -124,9 +144,10 @@ def _summary(old: Snapshot, new: Snapshot, table: str, origin: str) -> DataFrame
 
 
 def convert_schema(
-    spark: SparkSession, source: Source, target: str | None = None, changes: Sequence[
-        change.SchemaChange
-    ] = NEXT_VERSION
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    changes: Sequence[change.SchemaChange] = NEXT_VERSION,
 ) -> DataFrame:
     """The conversion as a job, to be listed in a step between the jobs for the old and for the new version."""
     with editing(spark, source, target) as db:

@@ -4,6 +4,8 @@ from tablemend.filters.duckdb_sql import REPAIRED_FILTERS
 from tablemend.ledger import duckdb_sql as ledger
 from tablemend.payments.duckdb_sql import ASSIGNED_METHOD_LINES, RECONCILED_FLAGS
 from tablemend.registry.duckdb_sql import RENAMED_EXTERNAL_IDS, RETIRED_ROWS
+from tablemend.snapshots.duckdb_sql import per_column
+from tablemend.sources.schemas import DATABASE_TABLES
 from tablemend.translations.duckdb_sql import TRANSLATED_ACCOUNT_NAMES, TRANSLATION_STATES
 
 CHANGED_VALUES = " UNION ALL ".join(
@@ -87,3 +89,65 @@ MIGRATION_SUMMARY = " UNION ALL ".join(
     """
     for table, migrated in MIGRATED_TABLES.items()
 )
+
+
+def _elements(table: str, column: str, owner: str) -> str:
+    return f"SELECT {owner}, e.* FROM (SELECT id AS {owner}, unnest({column}) AS e FROM {table}) WHERE e IS NOT NULL"
+
+
+# The tables after the upgrade to the flat schema. The accounts' names are stated apart, as one row per text.
+FLAT_TABLES = {table: f"FROM {table}" for table in DATABASE_TABLES} | {
+    "account_move": """
+        SELECT * EXCLUDE (payment_id, payment_type, payment_method_id, payment_method_line_id, statement_line_id,
+                          is_reconciled)
+        FROM account_move
+    """,
+    "account_payment": f"""
+        SELECT a.move_id, a.payment_id, payment_type, payment_method_id, a.payment_method_line_id
+        FROM ({ASSIGNED_METHOD_LINES}) AS a JOIN account_move AS m ON m.id = a.move_id
+    """,
+    "account_bank_statement_line": f"SELECT move_id, statement_line_id, is_reconciled FROM ({RECONCILED_FLAGS})",
+    "res_company": "SELECT id, name, currency FROM res_company",
+    "account_journal": _elements("res_company", "journals", "company_id"),
+    "account_payment_method_line": _elements("res_company", "method_lines", "company_id"),
+    "res_company_setting": _elements("res_company", "settings", "company_id"),
+    "res_partner": "SELECT * EXCLUDE (users, follows, channel_ids) FROM res_partner",
+    "res_users": _elements("res_partner", "users", "partner_id"),
+    "mail_followers": _elements("res_partner", "follows", "partner_id"),
+    "mail_channel_member": """
+        FROM (SELECT id AS partner_id, unnest(channel_ids) AS channel_id FROM res_partner) WHERE channel_id IS NOT NULL
+    """,
+    "mail_message": "SELECT * EXCLUDE (rating) FROM mail_message",
+    "rating_rating": "SELECT DISTINCT id AS message_id, rating.* FROM mail_message WHERE rating IS NOT NULL",
+    "account_account": "SELECT * EXCLUDE (name) FROM account_account",
+    "mail_template": f"""
+        FROM mail_template WHERE id NOT IN (SELECT id FROM ({RETIRED_ROWS}) WHERE table_name = 'mail_template')
+    """,
+    "ir_model_data": _REGISTRY_BEFORE_LAST_STEP,
+    "ir_filters": MIGRATED_FILTERS,
+}
+
+ACCOUNT_NAME_TEXTS = """
+SELECT id, lang, arg_min(text, place) AS text
+FROM (
+    SELECT id, 'en_US' AS lang, name AS text, [0] AS place FROM account_account WHERE name IS NOT NULL
+    UNION ALL
+    SELECT res_id, lang, value, [1, id] FROM ir_translation
+    WHERE name = 'account.account,name' AND state = 'translated' AND lang IS NOT NULL AND value <> ''
+        AND res_id IN (SELECT id FROM account_account)
+)
+GROUP BY ALL
+"""
+
+_FLAT_FIGURES = " UNION ALL ".join(
+    per_column(table, rows, "count(*)", "count(COLUMNS(*))", "count(DISTINCT COLUMNS(*))")
+    for table, rows in FLAT_TABLES.items()
+)
+
+FLAT_COLUMN_COUNTS = f"""
+SELECT table_name, column_name, figures[1] AS row_count, figures[2] AS value_count, figures[3] AS distinct_count
+FROM ({_FLAT_FIGURES})
+UNION ALL
+SELECT 'account_account', 'name', (SELECT count(*) FROM account_account), count(*), count(DISTINCT text)
+FROM ({ACCOUNT_NAME_TEXTS})
+"""

@@ -1,4 +1,4 @@
-"""The kinds of change that lie between two versions of a schema. None of them loses a value.
+"""The kinds of change that lie between two versions of a schema. None loses a value unless it is told to.
 
 Each is called with the ``table`` as earlier changes left it and with the database before the upgrade, and returns
 that table followed by any tables that it splits off.
@@ -17,7 +17,7 @@ from tablemend.functions.predicates import any_of, differs
 from tablemend.operators.joins import first_per_key, lookup
 from tablemend.operators.names import free_name
 from tablemend.partners.channels import memberships
-from tablemend.sources.schemas import MEMBERSHIPS, PARTNERS, TRANSLATIONS
+from tablemend.sources.schemas import MEMBERSHIPS, PARTNERS, REDELIVERED_TABLES, TRANSLATIONS
 from tablemend.sources.snapshot import Snapshot
 from tablemend.translations.rows import language_maps
 
@@ -91,24 +91,30 @@ class MakeIdUnique:
 
 @dataclass(frozen=True)
 class SplitOff:
-    """Move columns that few rows use to a new table, which points back through ``owner``."""
+    """Move columns that few rows use to a new table, which points back through ``owner``, once for each id.
+
+    It takes the rows with any of the columns set or, given ``only_with``, those with that one.
+    """
 
     table: str
     columns: tuple[str, ...]
     new_table: str
     owner: str
+    only_with: str | None = None
 
     def __call__(self, rows: DataFrame, old: Snapshot) -> Tables:
-        used = any_of(F.col(column).isNotNull() for column in self.columns)
+        used = any_of(map(F.isnotnull, [self.only_with] if self.only_with else self.columns))
         moved = rows.filter(used).select(F.col("id").alias(self.owner), *_flattened(rows, self.columns))
-        return {self.table: rows.drop(*self.columns), self.new_table: moved}
+        once = moved.dropDuplicates([self.owner]) if self.table in REDELIVERED_TABLES else moved
+        return {self.table: rows.drop(*self.columns), self.new_table: once}
 
 
 @dataclass(frozen=True)
 class Unnest:
-    """Turn a list into a table with one row per non-null element, with its ``owner`` and its ``position`` from 1.
+    """Turn a list into a table with one row per non-null element, repeats included, and its ``owner``.
 
-    The owner keeps the length as ``<column>_count``, which is null for a null list. A position without a row was null.
+    If the list is ``ordered``, each row also has its ``position`` from 1, and the owner keeps the length as
+    ``<column>_count``, which is null for a null list. A position without a row was null.
     """
 
     table: str
@@ -116,27 +122,34 @@ class Unnest:
     new_table: str
     owner: str
     element: str = "element"
+    ordered: bool = True
 
     def __call__(self, rows: DataFrame, old: Snapshot) -> Tables:
         elements = rows.select(F.col("id").alias(self.owner), F.posexplode(self.column).alias("index", self.element))
-        children = elements.filter(F.col(self.element).isNotNull()).select(
-            self.owner, (F.col("index") + 1).alias("position"), *_flattened(elements, [self.element])
-        )
-        counted = _with_new_columns(rows, {f"{self.column}_count": F.array_size(self.column)})
-        return {self.table: counted.drop(self.column), self.new_table: children}
+        position = [(F.col("index") + 1).alias("position")] if self.ordered else []
+        count = {f"{self.column}_count": F.array_size(self.column)} if self.ordered else {}
+        values = _flattened(elements, [self.element])
+        children = elements.filter(F.col(self.element).isNotNull()).select(self.owner, *position, *values)
+        return {self.table: _with_new_columns(rows, count).drop(self.column), self.new_table: children}
 
 
 @dataclass(frozen=True)
 class LinkMemberships:
     """Drop the partners' lists of channels in favour of the link table, which may hold memberships already.
 
-    Such a list is a set: its order, repeats and null elements mean nothing and are not kept.
+    Such a list is a set: its order and null elements mean nothing and are not kept, nor are its repeats by default.
     """
 
     table: str = PARTNERS
+    keep_repeats: bool = False
 
     def __call__(self, rows: DataFrame, old: Snapshot) -> Tables:
-        return {self.table: rows.drop("channel_ids"), MEMBERSHIPS: memberships(old)}
+        if not self.keep_repeats:
+            return {self.table: rows.drop("channel_ids"), MEMBERSHIPS: memberships(old)}
+        tables = Unnest(self.table, "channel_ids", MEMBERSHIPS, "partner_id", "channel_id", ordered=False)(rows, old)
+        if MEMBERSHIPS in old:
+            tables[MEMBERSHIPS] = tables[MEMBERSHIPS].unionByName(old[MEMBERSHIPS])
+        return tables
 
 
 @dataclass(frozen=True)
@@ -178,16 +191,22 @@ class ParseLanguageMap:
 
 @dataclass(frozen=True)
 class MakeTranslatable:
-    """Give a plain text the language map ``<column>_texts``, of itself in English and of its translation rows."""
+    """Give a plain text the language map ``<column>_texts``, of itself in English and of its translation rows.
+
+    With ``in_place``, the map takes the text's place instead.
+    """
 
     table: str
     column: str
     model: str
+    in_place: bool = False
 
     def __call__(self, rows: DataFrame, old: Snapshot) -> Tables:
         maps = language_maps(old[TRANSLATIONS].filter(F.col("name") == f"{self.model},{self.column}"))
-        added = f"{self.column}_texts"
-        joined = lookup(rows, maps.select("res_id", F.col("texts").alias(added)), {"id": "res_id"})
+        folded = free_name("folded", rows)
+        joined = lookup(rows, maps.select("res_id", F.col("texts").alias(folded)), {"id": "res_id"})
         english = F.when(F.col(self.column).isNotNull(), F.create_map(F.lit(BASE_LANGUAGE), self.column))
-        texts = F.coalesce(translation_merge(F.col(added), english), english)
-        return {self.table: joined.withColumn(added, texts)}
+        texts = F.coalesce(translation_merge(F.col(folded), english), english)
+        if self.in_place:
+            return {self.table: joined.withColumn(self.column, texts).drop(folded)}
+        return {self.table: _with_new_columns(joined, {f"{self.column}_texts": texts}).drop(folded)}

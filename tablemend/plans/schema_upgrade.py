@@ -1,34 +1,73 @@
 """One version upgrade on its own: the jobs for the old schema, the conversion, and the jobs for the new schema."""
 
 from collections.abc import Sequence
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from tablemend.errors import DataError, PlanError
 from tablemend.filters.repair import repair_saved_filters
-from tablemend.ledger.accounts import normalize_account_codes
-from tablemend.ledger.repair import repair_ledger
-from tablemend.plans.conversion import NEXT_VERSION, convert_tables
+from tablemend.payments.bank import recompute_reconciled
+from tablemend.payments.methods import assign_payment_method_lines
+from tablemend.plans.conversion import FLAT_VERSION, Conversion, convert_tables
 from tablemend.plans.schema_changes import SchemaChange
 from tablemend.plans.steps import Job, run_jobs
 from tablemend.registry.external_ids import rename_external_ids
-from tablemend.sources.snapshot import Source
-from tablemend.sources.working_copy import editing
+from tablemend.registry.removal import delete_retired_templates
+from tablemend.snapshots.profile import count_distinct_values
+from tablemend.sources.schemas import FILES
+from tablemend.sources.scratch import scratch_folder, temporary_results
+from tablemend.sources.snapshot import Snapshot, Source, load_snapshot
+from tablemend.sources.working_copy import WorkingCopy, editing
+
+CONVERTED_TABLES = "converted_tables"
+
+
+def _upgrade(
+    db: WorkingCopy, changes: Sequence[SchemaChange], before: Sequence[Job], after: Sequence[Job]
+) -> Conversion:
+    run_jobs(db, before)
+    conversion = convert_tables(db, changes)
+    run_jobs(db, after)
+    return conversion
+
+
+def rehearse_upgrade(
+    source: Snapshot, changes: Sequence[SchemaChange], before: Sequence[Job], after: Sequence[Job]
+) -> None:
+    """Fail if a change or job lacks a table or column, by running them all on empty tables in a scratch folder.
+
+    This takes a few seconds whatever the size of the database. A job that insists on certain rows ends the rehearsal.
+    """
+    spark = source.spark
+    try:
+        with temporary_results(spark), suppress(DataError):
+            with WorkingCopy(spark, scratch_folder(spark, "rehearsal"), source.emptied()) as db:
+                _upgrade(db, changes, before, after)
+    except AnalysisException as error:
+        raise PlanError(f"the job {db.job} does not fit the tables: {error}") from error
 
 
 def upgrade_schema_version(
     spark: SparkSession,
     source: Source,
     target: str | None = None,
-    changes: Sequence[SchemaChange] = NEXT_VERSION,
-    before: Sequence[Job] = (rename_external_ids, normalize_account_codes),
-    after: Sequence[Job] = (repair_saved_filters, repair_ledger),
+    changes: Sequence[SchemaChange] = FLAT_VERSION,
+    before: Sequence[Job] = (rename_external_ids, delete_retired_templates),
+    after: Sequence[Job] = (recompute_reconciled, assign_payment_method_lines, repair_saved_filters),
 ) -> DataFrame:
-    """Convert all tables to the next version's schema. Returns each new table's origin, size and changed columns.
+    """Convert all tables to the next version's schema. Returns the rows, values and distinct values of every column.
 
-    The jobs in ``before`` see the old schema and those in ``after`` the new one. Everything is committed together.
+    The jobs in ``before`` see the old schema and those in ``after`` the new one. Nothing is written unless they and
+    all changes fit the tables, and everything is committed together. A report gives each converted table's origin and
+    changed columns.
     """
+    source = load_snapshot(spark, source)
+    rehearse_upgrade(source, changes, before, after)
+    unmeasured = {FILES, *source.table_names} - (set(source.database_tables) - {FILES})
     with editing(spark, source, target) as db:
-        run_jobs(db, before)
-        conversion = convert_tables(db, changes)
-        run_jobs(db, after)
-    return conversion.summary(db)
+        conversion = _upgrade(db, changes, before, after)
+        if changes:
+            db.write_report(CONVERTED_TABLES, conversion.summary(db))
+    return count_distinct_values(spark, db, [table for table in db.table_names if table not in unmeasured])

@@ -5,13 +5,32 @@ import pytest
 
 from tablemend.errors import DataError, PlanError
 from tablemend.filters.duckdb_sql import REPAIRED_FILTERS
+from tablemend.filters.repair import repair_saved_filters
+from tablemend.ledger.accounts import normalize_account_codes
 from tablemend.ledger.depreciation import named_asset_lines
 from tablemend.ledger.duckdb_sql import REPAIRED_LINES
-from tablemend.ledger.repair import AMOUNT_COLUMNS
+from tablemend.ledger.repair import AMOUNT_COLUMNS, repair_ledger
+from tablemend.partners.users import grant_groups
+from tablemend.plans.conversion import NEXT_VERSION
+from tablemend.plans.duckdb_sql import ACCOUNT_NAME_TEXTS, FLAT_COLUMN_COUNTS, FLAT_TABLES
 from tablemend.plans.schema_changes import RenameColumn, SplitOff
-from tablemend.plans.schema_upgrade import upgrade_schema_version
+from tablemend.plans.schema_upgrade import CONVERTED_TABLES, upgrade_schema_version
 from tablemend.plans.steps import STEPS, run_jobs
-from tablemend.sources.schemas import ACCOUNTS, ASSET_LINES, CORE_TABLES, ENTRIES, FILTERS, LINES, MESSAGES, TEMPLATES
+from tablemend.registry.external_ids import rename_external_ids
+from tablemend.sources.schemas import (
+    ACCOUNTS,
+    ASSET_LINES,
+    BANK_LINES,
+    CORE_TABLES,
+    ENTRIES,
+    FILTERS,
+    LINES,
+    MEMBERSHIPS,
+    MESSAGES,
+    METHOD_LINES,
+    PAYMENTS,
+    TEMPLATES,
+)
 from tablemend.sources.snapshot import latest_version, load_snapshot
 from tablemend.sources.working_copy import editing
 from tablemend.translations.duckdb_sql import BODY_TEXTS
@@ -22,7 +41,26 @@ from tests.support import assert_matches_sql, by_id, content_of
 @pytest.fixture(scope="module")
 def upgrade(spark, odd_tables, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("upgraded"))
-    return upgrade_schema_version(spark, odd_tables, folder), load_snapshot(spark, folder)
+    before, after = (rename_external_ids, normalize_account_codes), (repair_saved_filters, repair_ledger)
+    upgrade_schema_version(spark, odd_tables, folder, NEXT_VERSION, before, after)
+    return load_snapshot(spark, folder).report(CONVERTED_TABLES), load_snapshot(spark, folder)
+
+
+@pytest.mark.parametrize("tables", ["medium_tables", "odd_tables"])
+def test_the_flat_version_and_its_counts_match_sql(spark, request, target, tables):
+    folder = request.getfixturevalue(tables)
+    assert assert_matches_sql(upgrade_schema_version(spark, folder, target), folder, FLAT_COLUMN_COUNTS) > 0
+    new = load_snapshot(spark, target)
+    for table in (ENTRIES, PAYMENTS, BANK_LINES, METHOD_LINES, MEMBERSHIPS, FILTERS, "mail_followers", "rating_rating"):
+        assert assert_matches_sql(new[table], folder, FLAT_TABLES[table]) > 0
+    names = new[ACCOUNTS].selectExpr("id", "explode(name) AS (lang, text)")
+    assert assert_matches_sql(names, folder, ACCOUNT_NAME_TEXTS) > 0
+
+
+def test_a_job_that_lacks_a_column_of_the_new_version_is_rejected_before_any_write(spark, database, target):
+    with pytest.raises(PlanError, match="grant_groups does not fit"):
+        upgrade_schema_version(spark, database(), target, after=[grant_groups])
+    assert not Path(target).exists()
 
 
 def test_the_summary_describes_every_table(upgrade):
