@@ -5,6 +5,7 @@ from tablemend.filters import repair as filter_repair
 from tablemend.ledger import (
     accounts,
     balance,
+    clustering,
     consistency,
     depreciation,
     document_numbers,
@@ -18,7 +19,7 @@ from tablemend.messages import confidential, ratings
 from tablemend.partners import channels, hierarchy, users
 from tablemend.partners import search as partner_search
 from tablemend.payments import bank, methods, notices
-from tablemend.plans import migration, schema_upgrade
+from tablemend.plans import final_step, migration, schema_upgrade
 from tablemend.registry import external_ids, removal
 from tablemend.reporting import kpis
 from tablemend.snapshots import (
@@ -35,7 +36,7 @@ from tablemend.snapshots import (
 from tablemend.snapshots import profile as snapshot_profile
 from tablemend.streaming import balance as balance_stream
 from tablemend.streaming import messages, statements, translations
-from tablemend.translations import approved, audits, backup, preserve, rows, templates
+from tablemend.translations import approved, audits, backup, preserve, record_edits, rows, templates
 from tablemend.translations import edits as language_edits
 from tablemend.views import orphans, priorities
 
@@ -43,6 +44,8 @@ JOBS = (
     migration.migrate_database,
     migration.resume_migration,
     migration.run_upgrade_steps,
+    final_step.run_final_step,
+    final_step.resume_final_step,
     schema_upgrade.upgrade_schema_version,
     restore.dump_snapshot,
     restore.restore_snapshot,
@@ -50,7 +53,11 @@ JOBS = (
     publish.publish_snapshot,
     attachments.ingest_files,
     attachments.sync_file_store,
+    attachments.verify_attachments,
+    attachments.purge_unlisted_contents,
     compare.diff_snapshots,
+    compare.count_changes,
+    compare.preview_reference_repair,
     edits.update_rows,
     edits.delete_rows,
     edits.patch_named_records,
@@ -58,6 +65,8 @@ JOBS = (
     configuration.apply_configuration_patches,
     snapshot_profile.profile_tables,
     snapshot_profile.profile_columns,
+    snapshot_profile.checksum_columns,
+    snapshot_profile.count_distinct_values,
     integrity.audit_dangling_references,
     integrity.repair_dangling_references,
     integrity.check_id_lists,
@@ -69,6 +78,7 @@ JOBS = (
     repair_preview.compare_trial_balances,
     repair_preview.compare_balance_audits,
     repair_preview.audit_locked_changes,
+    clustering.cluster_ledger,
     balance.audit_unbalanced_entries,
     balance.round_to_currency,
     consistency.audit_stored_values,
@@ -111,6 +121,8 @@ JOBS = (
     preserve.save_translated_fields,
     preserve.restore_translated_fields,
     language_edits.apply_language_edits,
+    record_edits.edit_translations,
+    record_edits.edit_record_names,
     rows.apply_translations,
     rows.fold_translations,
     rows.patch_template_texts,

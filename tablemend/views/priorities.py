@@ -13,6 +13,9 @@ from tablemend.sources.schemas import REGISTRY, VIEW_MODEL, VIEWS
 from tablemend.sources.snapshot import Source
 from tablemend.sources.working_copy import editing
 
+LOWERED_MODULES, SWITCHED_OFF_MODULES = ("shop_b2b",), ("self_help",)
+LATE_PRIORITY = 99
+
 
 def extension_order(views: DataFrame) -> DataFrame:
     """(id, base_id, position) of the views that apply: those with only active views between them and a base view.
@@ -23,18 +26,15 @@ def extension_order(views: DataFrame) -> DataFrame:
     return preorder_positions(nodes, [F.asc_nulls_last("priority"), "id"]).withColumnRenamed("root_id", "base_id")
 
 
-def reprioritize_views(
+def set_view_priorities(
     spark: SparkSession,
     source: Source,
     target: str | None = None,
-    lowered: Sequence[str] = ("shop_b2b",),
-    priority: int = 99,
-    switched_off: Sequence[str] = ("self_help",),
+    lowered: Sequence[str] = LOWERED_MODULES,
+    priority: int = LATE_PRIORITY,
+    switched_off: Sequence[str] = SWITCHED_OFF_MODULES,
 ) -> DataFrame:
-    """Give the views of the ``lowered`` modules a late priority, and deactivate those of the ``switched_off`` ones.
-
-    Returns every view with its place in the resulting order, which is null if the view does not apply.
-    """
+    """Make the changes of ``reprioritize_views`` without working out the resulting order. Returns all views."""
     changes = {"lowered": lowered, "switched_off": switched_off}
     with editing(spark, source, target) as db:
         named = db[REGISTRY].filter((F.col("model") == VIEW_MODEL) & F.col("module").isin(*lowered, *switched_off))
@@ -43,4 +43,20 @@ def reprioritize_views(
         views = update_where(views, F.col("lowered"), {"priority": priority})
         views = update_where(views, F.col("switched_off"), {"active": False})
         db.update(VIEWS, views, **{change: is_true(change) for change in changes})
-    return db[VIEWS].select("id", "priority", "active").join(extension_order(db[VIEWS]), "id", "left")
+    return db[VIEWS]
+
+
+def reprioritize_views(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    lowered: Sequence[str] = LOWERED_MODULES,
+    priority: int = LATE_PRIORITY,
+    switched_off: Sequence[str] = SWITCHED_OFF_MODULES,
+) -> DataFrame:
+    """Give the views of the ``lowered`` modules a late priority, and deactivate those of the ``switched_off`` ones.
+
+    Returns every view with its place in the resulting order, which is null if the view does not apply.
+    """
+    views = set_view_priorities(spark, source, target, lowered, priority, switched_off)
+    return views.select("id", "priority", "active").join(extension_order(views), "id", "left")
