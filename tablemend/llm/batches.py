@@ -1,8 +1,6 @@
 """Handing columns to numpy inside tasks, in pieces of bounded size."""
 
-import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,18 +13,16 @@ ArrayFunction = Callable[[pa.Array], pa.Array]
 SLICE_BYTES = 4 << 20
 SLICE_ELEMENTS = 1 << 18
 
-BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+def with_output(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add an operator's result. A given column of that name, in any letter case, stays with the prefix ``input_``."""
+    taken = {column.lower() for column in rows.columns}
 
-def prepare_workers(spark: SparkSession) -> None:
-    """Let Python workers find the library even if it is not installed, and keep them small unless told otherwise."""
-    spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, str(SLICE_BYTES * 9 // 10)))
-    environment, folder = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
-    # Arrow's own allocator would hold on to the peak of every operator that a reused worker has ever run.
-    environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
-    known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    if folder not in known:
-        environment["PYTHONPATH"] = os.pathsep.join([*known, folder])
+    def set_aside(column: str) -> str:
+        return set_aside(f"input_{column}") if column.lower() in taken else column
+
+    given = (set_aside(column) if column.lower() == name.lower() else column for column in rows.columns)
+    return rows.select("*", value).toDF(*given, name)
 
 
 def valid_text(text: Column | str) -> Column:
@@ -35,7 +31,6 @@ def valid_text(text: Column | str) -> Column:
 
 
 def _sliced_udf(spark: SparkSession, function: ArrayFunction, slices: Callable, returns: str) -> Callable[..., Column]:
-    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(function)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -69,7 +64,6 @@ def map_groups(
 
     Keys are non-null integers, and the caller bounds the size of a group.
     """
-    prepare_workers(rows.sparkSession)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = []
@@ -123,7 +117,7 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+def binary_array(data: np.ndarray | bytes, offsets: np.ndarray) -> pa.Array:
     """The inverse of ``flat_bytes``."""
     buffers = [None, pa.py_buffer(np.ascontiguousarray(offsets, np.int64)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemend.errors import PlanError
-from tablemend.llm.batches import bounded_ranges, map_texts, offsets_of
+from tablemend.llm.batches import bounded_ranges, map_texts, offsets_of, with_output
 from tablemend.llm.pretokens import SPLIT_PATTERN, ChunkEncoder
 from tablemend.operators.names import free_name
 
@@ -136,18 +136,20 @@ def encode_texts(documents: DataFrame, ranks: Ranks, text: str = "text", output:
     """Add the token ids of every whole text, each match of the split pattern being merged on its own.
 
     Null and empty texts get an empty list. There are no special tokens: their spellings are ordinary text. The
-    vocabulary must hold all 256 single bytes, so that every text can be encoded.
+    vocabulary must hold all 256 single bytes, so that every text can be encoded. Repeated rows get equal results, an
+    empty table stays empty, and a given column named like ``output`` stays as ``input_<output>``.
     """
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise PlanError("a byte-level vocabulary needs a token for each of the 256 bytes")
     encoder = ChunkEncoder(partial(encode_chunks, dict(ranks)))
-    return documents.withColumn(output, map_texts(documents.sparkSession, text, encoder, "array<int>"))
+    return with_output(documents, output, map_texts(documents.sparkSession, text, encoder, "array<int>"))
 
 
 def decode_ids(documents: DataFrame, ranks: Ranks, ids: str = "ids", output: str = "decoded") -> DataFrame:
     """Add the bytes that each list of ids stands for. They need not be valid UTF-8 if the list was cut.
 
-    An empty list gives no bytes. A null list, or one with a null or unknown id, gives null.
+    An empty list gives no bytes. A null list, or one with a null or unknown id, gives null. Repeated rows, empty tables
+    and a column named like ``output`` are treated as in ``encode_texts``.
     """
     by_id = {rank: base64.b64encode(token).decode() for token, rank in ranks.items()}
     table = json.dumps([by_id.get(rank) for rank in range(max(by_id, default=0) + 1)])
@@ -157,4 +159,4 @@ def decode_ids(documents: DataFrame, ranks: Ranks, ids: str = "ids", output: str
     joined = F.array_join(pieces, "").cast("binary")
     looked_up = documents.withColumn(pieces, F.transform(ids, lambda token_id: F.get(tokens, token_id)))
     # No token is empty, so this search is false for a list of known ids and null for any other.
-    return looked_up.withColumn(output, F.when(~F.array_contains(pieces, ""), joined)).drop(pieces)
+    return with_output(looked_up, output, F.when(~F.array_contains(pieces, ""), joined)).drop(pieces)

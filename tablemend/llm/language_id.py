@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemend.errors import DataError
-from tablemend.llm.batches import map_texts, offsets_of, prepare_workers, valid_text
+from tablemend.llm.batches import map_texts, offsets_of, valid_text, with_output
 from tablemend.llm.sampling import SampleBound, training_sample
 
 UNDETERMINED = "und"
@@ -28,7 +28,6 @@ LONGEST_GRAM = 3
 DISTANCE_STEPS = 1000
 CHARACTERS_AT_ONCE = 1 << 20
 
-# A centroid takes 128 KB, so this bounds what is broadcast to 256 MB.
 MAX_CENTROIDS = 2048
 
 _GUESS = "struct<nearest: string, score: double, rejected: boolean, lang: string>"
@@ -134,7 +133,6 @@ def _count_features(weights: dict[str, int], batches: Iterator[pa.RecordBatch])
 
 def _inverse_document_frequencies(labelled: DataFrame, sizes: dict[str, int]) -> np.ndarray:
     """Every language counts about equally. Otherwise the largest one's own n-grams would get the least weight."""
-    prepare_workers(labelled.sparkSession)
     count = partial(_count_features, {language: round(max(sizes.values()) / size) for language, size in sizes.items()})
     totals = labelled.mapInArrow(count, "feature bigint, texts bigint").groupBy("feature").sum("texts").toArrow()
     counts = np.ones(FEATURES + 1)
@@ -159,18 +157,22 @@ def fit_language_model(
     bound: SampleBound = SampleBound(),
     label: str = "lang",
     text: str = "text",
+    max_centroids: int = MAX_CENTROIDS,
 ) -> LanguageModel:
     """Fit the centroids on a sample of at most ``bound``, balanced over the languages, and all else on all rows.
 
     One pass counts the document frequencies. Another finds the cosine distance within which the share ``coverage`` of
     each language's texts lie; the language accepts that distance, widened by ``margin`` of the way from there to 1.
     Rows with a null label or without a letter teach nothing. If none are left, the model calls every text ``und``.
+
+    Every worker gets the model, at 128 KB per centroid. Languages that would need more than ``max_centroids`` are
+    refused; the default allows 256 MB.
     """
     labelled = documents.select(valid_text(text).alias("text"), F.col(label).cast("string").alias("label"))
     labelled = labelled.filter(F.col("label").isNotNull())
-    sizes = dict(labelled.groupBy("label").count().take(MAX_CENTROIDS + 1))
-    if len(sizes) * centroids_per_language > MAX_CENTROIDS:
-        raise DataError(f"so many languages would need more than {MAX_CENTROIDS} centroids")
+    sizes = dict(labelled.groupBy("label").count().take(max_centroids + 1))
+    if len(sizes) * centroids_per_language > max_centroids:
+        raise DataError(f"so many languages would need more centroids than max_centroids={max_centroids}")
     idf = _inverse_document_frequencies(labelled, sizes)
     by_language: dict[str, list[SparseVector]] = {}
     for value, language in zip(*training_sample(labelled, "label", bound)):
@@ -194,5 +196,7 @@ def identify_languages(
     It has the ``nearest`` language, the cosine with its centroid as a ``score`` from 0 to 1, whether that is too far
     and so ``rejected``, and ``lang``: the nearest language unless rejected, else ``und``. A text that is null or has no
     letter is rejected, with ``und`` as its nearest language and the score 0. Ties go to the first language by name.
+    Repeated rows get equal results, an empty table stays empty, and a given column named like ``output`` stays as
+    ``input_<output>``.
     """
-    return documents.withColumn(output, map_texts(documents.sparkSession, text, model, _GUESS))
+    return with_output(documents, output, map_texts(documents.sparkSession, text, model, _GUESS))

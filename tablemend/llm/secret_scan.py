@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemend.llm.batches import prepare_workers, valid_text
+from tablemend.llm.batches import valid_text, with_output
 from tablemend.operators.joins import flag_possible_matches, lookup, sparse_lookup
 from tablemend.operators.names import free_name
 from tablemend.sources.folders import list_names
@@ -149,7 +149,7 @@ def unseen_blobs(
     usual = _texts(commonest)
     exceptions = materialize(blobs.filter((F.col("versions") != usual) | (F.col("copies") > 1)).select("blob"))
     # The flag also catches a few usual blobs, but the same ones on both sides.
-    flagged = partial(flag_possible_matches, other=exceptions, key="blob", flag="exceptional")
+    flagged = partial(flag_possible_matches, other=exceptions, on="blob", flag="exceptional")
     in_place = flagged(rows).filter("NOT exceptional").select("blob", usual.alias("versions"), "text")
     return in_place.union(fetched(flagged(blobs).filter("exceptional"))), count
 
@@ -168,7 +168,6 @@ def update_ledger(
     leaves a valid ledger, and the next one goes on from there.
     """
     rules = list(dict.fromkeys(rules))
-    prepare_workers(history.sparkSession)
     unseen, count = unseen_blobs(history, ledger, rules, keys, text)
     if count:
         unseen.mapInArrow(partial(_scan, rules), LEDGER).write.mode("append").parquet(ledger)
@@ -190,7 +189,7 @@ def _with_findings(
     blob, listed = free_name("blob", history), free_name("spans", history)
     by_blob = materialize(found.groupBy(F.col("blob").alias(blob)).agg(spans.alias(listed)))
     joined = join(history.withColumn(blob, _blob(text)), by_blob, blob)
-    return joined.withColumn(output, F.coalesce(listed, F.array())).drop(blob, listed)
+    return with_output(joined, output, F.coalesce(listed, F.array())).drop(blob, listed)
 
 
 def find_secrets(
@@ -207,6 +206,7 @@ def find_secrets(
     those of different rules may overlap. Null and empty texts are one blob, and get an empty list like any clean
     text. Null and repeated keys do no harm; a row repeated in both keys and text may be scanned twice, but is reported
     once. Findings of other rule versions are ignored. Without ``ledger``, a new one is begun in the checkpoint folder.
+    An empty table stays empty, and a given column named like ``output`` stays as ``input_<output>``.
     """
     return _with_findings(history, ledger, rules, keys, text, output, lookup)
 

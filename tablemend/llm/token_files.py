@@ -6,6 +6,7 @@ before it. Row groups and pages are small and indexed, so a filter on the key re
 a query on metadata or lengths reads no ids at all.
 """
 
+import math
 from array import array
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -20,10 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 from tokenizers import Tokenizer, pre_tokenizers
 
-from tablemend.llm.batches import flat_values, list_array, prepare_workers, text_slices, valid_text
+from tablemend.llm.batches import flat_values, list_array, text_slices, valid_text
 from tablemend.llm.pretokens import ChunkEncoder
 from tablemend.operators.names import column_named
 
+SHARDS_PER_CORE = 4
+
 _OWN_COLUMNS = (
     StructField("shard", IntegerType()),
     StructField("offset", LongType()),
@@ -38,13 +41,17 @@ _SPACE = "\N{LATIN CAPITAL LETTER G WITH DOT ABOVE}"
 
 @dataclass(frozen=True)
 class Layout:
-    """How ids are stored. ``dictionary`` suits natural text; ``delta`` needs no dictionary page to read one page."""
+    """How ids are stored. ``dictionary`` suits natural text; ``delta`` needs no dictionary page to read one page.
+
+    There are enough shards for each to get about ``shard_text_bytes`` of text or less.
+    """
 
     encoding: str = "dictionary"
     row_group_bytes: int = 32 << 20
     page_bytes: int = 256 << 10
     page_rows: int = 256
     compression: str = "zstd"
+    shard_text_bytes: int = 256 << 20
 
     def writer_options(self) -> dict[str, str | int | bool]:
         if self.encoding not in ("dictionary", "delta"):
@@ -131,11 +138,10 @@ def write_token_files(
     the ``metadata`` columns are kept; one that has a name of the format's own gets the prefix ``meta_``. An empty
     table gives a readable, empty folder.
 
-    The texts are shuffled once, into key ranges, and encoded as they are written. The index is written last, so a
-    folder that has one is complete.
+    The texts are measured, shuffled once into key ranges, and encoded as they are written. The index is written last,
+    so a folder that has one is complete.
     """
     spark, columns = documents.sparkSession, [key, *metadata]
-    prepare_workers(spark)
     encoder = spark.sparkContext.broadcast(_Encoder(Path(tokenizer_path).read_text(encoding="utf-8")))
     kept = [column_named(column).alias(_stored_name(column, columns)) for column in columns]
     rows = documents.select(F.col(key).alias("key"), F.struct(*kept).alias("kept"), F.col(text).alias("text"))
@@ -155,7 +161,10 @@ def write_token_files(
                 first, written = first + len(texts), written + len(ids)
 
     order = ["key", F.xxhash64("text")]
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    needed = math.ceil((rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / layout.shard_text_bytes)
+    # A small table still gets several shards for each core, so that none waits long for the last.
+    shard_count = max(needed, SHARDS_PER_CORE * spark.sparkContext.defaultParallelism)
+    ordered = rows.repartitionByRange(shard_count, *order).sortWithinPartitions(*order)
     shards = ordered.withColumn("text", valid_text("text")).mapInArrow(encode_shard, schema)
     shards.write.options(**layout.writer_options()).parquet(f"{folder}/shards")
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablemend.llm.batches import map_texts, offsets_of
+from tablemend.llm.batches import map_texts, offsets_of, with_output
 from tablemend.llm.recurrent import Adam, Trace, Weights, backward, forward, initial_weights, sigmoid
 from tablemend.llm.sampling import SampleBound, training_sample
 from tablemend.llm.words import Words
@@ -243,8 +243,12 @@ def fit_toxicity_model(
 def score_toxicity(
     documents: DataFrame, model: ToxicityModel, text: str = "text", output: str = "toxicity"
 ) -> DataFrame:
-    """Add a score from 0 to 1, the highest over all windows of the whole text. Null and wordless texts score 0."""
-    return documents.withColumn(output, map_texts(documents.sparkSession, text, model, "double"))
+    """Add a score from 0 to 1, the highest over all windows of the whole text. Null and wordless texts score 0.
+
+    Repeated rows get equal results, an empty table stays empty, and a given column named like ``output`` stays as
+    ``input_<output>``.
+    """
+    return with_output(documents, output, map_texts(documents.sparkSession, text, model, "double"))
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5, text: str = "text") -> DataFrame:

@@ -7,6 +7,7 @@ judged where they lie, without a shuffle.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -15,14 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemend.errors import PlanError
-from tablemend.llm.batches import flat_bytes, map_texts
+from tablemend.llm.batches import flat_bytes, map_texts, with_output
 
 VERDICTS = ("block", "allow")
 
-# The masks take 64 bytes per state, so this bounds what is broadcast to 128 MB.
 MAX_STATES = 2_000_000
 WORDS_AT_ONCE = 1 << 16
 
+# A numpy step pays off only for several URLs. So many of the longest finish one by one, on Python's long integers.
+STRAGGLERS = 8
+
 # Stands between host and path in a canonical URL. Neither can contain it.
 _SEPARATOR = "#"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -56,13 +59,17 @@ class UrlRule:
         yield b"*." + own
 
 
+def _as_integer(words: np.ndarray) -> int:
+    return int.from_bytes(words.astype("<u8").tobytes(), "little")
+
+
 class GlobAutomaton:
     """Matches whole texts against many glob patterns at once."""
 
-    def __init__(self, patterns: Sequence[bytes]):
+    def __init__(self, patterns: Sequence[bytes], max_states: int = MAX_STATES):
         states = sum(1 + len(pattern) - pattern.count(b"*") for pattern in patterns)
-        if states > MAX_STATES:
-            raise PlanError(f"the rules need {states} states, more than {MAX_STATES}; join plain hosts as a table")
+        if states > max_states:
+            raise PlanError(f"the rules need {states} states, more than max_states={max_states}")
         words = states // 64 + 1
         self._enter, self._stay = np.zeros((2, 256, words), np.uint64)
         self._initial, self._final = np.zeros((2, words), np.uint64)
@@ -101,14 +108,26 @@ class GlobAutomaton:
 
     def _run(self, data: np.ndarray, starts: np.ndarray, descending_sizes: np.ndarray) -> np.ndarray:
         states = np.tile(self._initial, (len(starts), 1))
-        unfinished = np.searchsorted(-descending_sizes, -np.arange(descending_sizes[0]))
-        for place, count in enumerate(unfinished):
+        in_step = descending_sizes[min(STRAGGLERS, len(starts) // 2)] if len(starts) > STRAGGLERS else 0
+        for place, count in enumerate(np.searchsorted(-descending_sizes, -np.arange(in_step))):
             active, read = states[:count], data[starts[:count] + place]
             shifted = active << _ONE
             shifted[:, 1:] |= active[:, :-1] >> _TOP
             active[:] = shifted & self._enter[read] | active & self._stay[read]
+        for row in np.flatnonzero(descending_sizes > in_step):
+            states[row] = self._finish(states[row], data[starts[row] + in_step : starts[row] + descending_sizes[row]])
         return states
 
+    def _finish(self, state: np.ndarray, rest: np.ndarray) -> np.ndarray:
+        @cache
+        def masks(byte: int) -> tuple[int, int]:
+            return _as_integer(self._enter[byte]), _as_integer(self._stay[byte])
+
+        active = _as_integer(state)
+        for enter, stay in map(masks, rest.tobytes()):
+            active = active << 1 & enter | active & stay
+        return np.frombuffer(active.to_bytes(state.nbytes, "little"), "<u8")
+
     def _first_accepted(self, states: np.ndarray) -> np.ndarray:
         accepted = states & self._final
         index = (accepted != 0).argmax(axis=1)
@@ -118,10 +137,10 @@ class GlobAutomaton:
 
 
 class _Judge:
-    def __init__(self, rules: Sequence[UrlRule]):
+    def __init__(self, rules: Sequence[UrlRule], max_states: int):
         ranked = sorted(set(rules), key=lambda rule: (-len(rule.name), VERDICTS.index(rule.verdict), rule.name))
         owners = [(rule, pattern) for rule in ranked for pattern in rule.patterns()]
-        self._automaton = GlobAutomaton([pattern for _, pattern in owners])
+        self._automaton = GlobAutomaton([pattern for _, pattern in owners], max_states)
         outcome = pa.struct({"rule": pa.string(), "verdict": pa.string()})
         self._outcomes = pa.array([(None, None), *((rule.name, rule.verdict) for rule, _ in owners)], outcome)
 
@@ -130,22 +149,31 @@ class _Judge:
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[UrlRule], default: str = "allow", url: str = "url", output: str = "judgement"
+    pages: DataFrame,
+    rules: Sequence[UrlRule],
+    default: str = "allow",
+    url: str = "url",
+    output: str = "judgement",
+    max_states: int = MAX_STATES,
 ) -> DataFrame:
     """Add a struct with each URL's ``host`` and ``path``, the longest ``rule`` that fits, and the ``verdict``.
 
     The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased; the path goes on to ``?`` or
     ``#``. Nothing else is rewritten: a port stays in the host, and a rule can allow for it with ``:*``. Both are empty
     for a null URL or one without ``://``. Among rules of equal length, block wins, then the first by name. Where none
-    fits, the rule is null and the verdict is ``default``. URLs of any length are read whole.
+    fits, the rule is null and the verdict is ``default``. URLs of any length are read whole. Repeated rows get equal
+    results, an empty table stays empty, and a given column named like ``output`` stays as ``input_<output>``.
+
+    A rule needs about two states per character, and every worker gets 64 bytes of masks per state. Rules that need
+    more than ``max_states`` are refused; the default allows 128 MB, or some 40,000 hosts.
     """
     if default not in VERDICTS:
         raise PlanError("the default verdict is block or allow")
     address = F.coalesce(url, F.lit(""))
     host = F.translate(F.regexp_extract(address, _HOST_AND_PATH, 1), ascii_uppercase, ascii_lowercase)
     path = F.regexp_extract(address, _HOST_AND_PATH, 2)
-    canonical = F.concat(host, F.lit(_SEPARATOR), path)
-    outcome = map_texts(pages.sparkSession, canonical, _Judge(rules), "struct<rule: string, verdict: string>")
+    canonical, judge = F.concat(host, F.lit(_SEPARATOR), path), _Judge(rules, max_states)
+    outcome = map_texts(pages.sparkSession, canonical, judge, "struct<rule: string, verdict: string>")
     verdict = F.coalesce(outcome["verdict"], F.lit(default))
     parts = {"host": host, "path": path, "rule": outcome["rule"], "verdict": verdict}
-    return pages.withColumn(output, F.struct(*(value.alias(name) for name, value in parts.items())))
+    return with_output(pages, output, F.struct(*(value.alias(name) for name, value in parts.items())))

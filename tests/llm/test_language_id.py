@@ -1,10 +1,16 @@
+import math
 import random
+import re
 import zlib
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from tablemend.errors import DataError
 from tablemend.llm.language_id import fit_language_model, identify_languages
 from tablemend.llm.queries import document_languages
+from tablemend.llm.sampling import is_held_out
 from tests.llm.support import (
     assert_clashing_columns_intact,
     column_of,
@@ -13,6 +19,7 @@ from tests.llm.support import (
     stored_rows,
     with_clashing_columns,
 )
+from tests.support import rows_of
 
 # Made-up languages. The last is written in two scripts.
 STYLES = [("ka", "ka lo mi ne su"), ("zh", "zhu wen xia qo yü"), ("sr", "dra vić pro gje"), ("sr", "дра вић про гје")]
@@ -62,6 +69,52 @@ def test_reading_a_text_in_pieces_changes_nothing(model, monkeypatch):
         assert model.guess(text) == whole
 
 
+def plain_features(text: str) -> Counter:
+    """The hashed 1-, 2- and 3-grams of a text's lower-cased words between single spaces."""
+
+    def feature(gram: str) -> int:
+        value = 0
+        for sign in gram:
+            value = (value // 128 + value + ord(sign)) * 0x9E3779B1 % 2**32
+        return value >> 17
+
+    spaced = " ".join(["", *re.findall(r"[^\W\d_]+", text.lower()), ""])
+    grams = (spaced[start : start + size] for size in (1, 2, 3) for start in range(len(spaced) - size + 1))
+    return Counter(feature(gram) for gram in grams if gram != " ")
+
+
+def test_scores_are_the_plain_cosines_of_tf_idf_vectors(spark):
+    chance = random.Random(5)
+    rows = [(prose(chance, 20, syllables), lang) for lang, syllables in STYLES[:3] * 8]
+    holders = Counter(feature for text, _ in rows for feature in plain_features(text))
+
+    def unit(weights: dict) -> Counter:
+        return Counter({feature: weight / math.hypot(*weights.values()) for feature, weight in weights.items()})
+
+    def vector(text: str) -> Counter:
+        counts = plain_features(text).items()
+        return unit({f: math.sqrt(n) * (1 + math.log((len(rows) + 1) / (holders[f] + 1))) for f, n in counts})
+
+    members = {lang: [vector(text) for text, own in rows if own == lang] for lang, _ in STYLES[:3]}
+    centroids = {lang: unit(sum(vectors, Counter())) for lang, vectors in members.items()}
+    model = fit_language_model(labelled(spark, rows), centroids_per_language=1)
+    for text in ("Kalo, 12 zhuwen!", "a", *(prose(chance, 9, "ka lo zhu yü dra vić") for _ in range(20))):
+        cosines = {lang: sum(own[f] * weight for f, weight in vector(text).items()) for lang, own in centroids.items()}
+        assert model.guess(text)[:2] == (max(cosines, key=cosines.get), pytest.approx(max(cosines.values()), abs=1e-5))
+
+
+def test_the_size_of_the_model_is_limited_by_a_parameter(spark):
+    with pytest.raises(DataError, match="max_centroids=7"):
+        fit_language_model(labelled(spark, [("one", "a"), ("other", "b")]), max_centroids=7)
+
+
+def test_held_out_labels_change_no_result(spark, small_tables, tmp_path):
+    documents = spark.read.parquet(f"{small_tables}/documents.parquet")
+    relabelled = documents.withColumn("lang", F.when(is_held_out(), "wrong").otherwise(F.col("lang")))
+    relabelled.drop("source").write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows_of(document_languages(spark, str(tmp_path))) == rows_of(document_languages(spark, small_tables))
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     assert fit_language_model(labelled(spark, [("same words", "b"), ("Same words!", "a")])).guess("same")[0] == "a"
 

@@ -70,6 +70,13 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path, target
     assert_clashing_columns_intact(rows)
 
 
+def test_tokenising_keeps_columns_with_the_names_of_its_results(spark):
+    documents = spark.sql("SELECT 'a' AS text, 'x' AS token_ids, 'y' AS n_tokens, 'z' AS round_trip")
+    row = corpus_pipeline.tokenize(spark, documents, "unused").first()
+    assert (row.input_token_ids, row.input_n_tokens, row.input_round_trip) == ("x", "y", "z")
+    assert (len(row.token_ids), row.n_tokens, row.round_trip) == (1, 1, True)
+
+
 @pytest.mark.parametrize("documents, kept", [([], 0), ([(None, None)] * 3, 1)])
 def test_empty_and_all_null_tables(spark, tmp_path, documents, kept):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, documents, [], [])).count() == kept

@@ -63,6 +63,13 @@ def test_layout_allows_selective_reads(spark, target, encoding, stored_as):
     assert "tokens:array" not in final_plan(stored.select("doc_id", "start", "n_tokens"))
 
 
+def test_the_number_of_shards_follows_the_size_of_the_texts(spark, target):
+    wanted = 5 * spark.sparkContext.defaultParallelism
+    documents = documents_of(spark, ["x" * 10] * 10 * wanted)
+    write_token_files(documents, target, tokenizer_file(TOKENIZER_FILE), layout=Layout(shard_text_bytes=100))
+    assert pq.read_table(Path(target, "index"))["n_documents"].to_pylist() == [10] * wanted
+
+
 def test_an_empty_table_gives_an_empty_folder_that_is_never_overwritten(spark, target):
     write_token_files(documents_of(spark, []), target, tokenizer_file(TOKENIZER_FILE))
     stored = read_token_files(spark, target)

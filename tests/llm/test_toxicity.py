@@ -1,5 +1,6 @@
 """The "abusive" words in this file are made up for the tests."""
 
+import math
 import random
 import re
 
@@ -8,11 +9,14 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tablemend.llm.queries import document_toxicity
 from tablemend.llm.recurrent import backward, forward, initial_weights
+from tablemend.llm.sampling import is_held_out
 from tablemend.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
 from tablemend.llm.words import Words
+from tests.conftest import given_tables
 from tests.llm.support import (
     ODD_TEXTS,
     assert_clashing_columns_intact,
@@ -22,6 +26,7 @@ from tests.llm.support import (
     stored_rows,
     with_clashing_columns,
 )
+from tests.support import rows_of
 
 
 def labels_of(spark, labels):
@@ -71,6 +76,59 @@ def test_windows_overlap_and_cover_every_word_of_every_text(texts):
         assert windows[start:end].tolist() == expected
 
 
+def dot(one, other) -> float:
+    return sum(a * b for a, b in zip(one, other, strict=True))
+
+
+def logistic(value: float) -> float:
+    return 1 / (1 + math.exp(-value))
+
+
+def plain_states(weights: dict, direction: int, inputs: list) -> list:
+    """The states of one direction of the network, computed one number at a time."""
+    size = len(weights["state"][direction][0])
+    states = [[0.0] * size]
+    for word in inputs:
+        given = [dot(row, word) + bias for row, (bias,) in zip(weights["input"][direction], weights["bias"][direction])]
+        recalled, state = [dot(row, states[-1]) for row in weights["state"][direction]], []
+        for unit, before in enumerate(states[-1]):
+            reset, update = (logistic(given[row] + recalled[row]) for row in (unit, size + unit))
+            candidate = math.tanh(given[2 * size + unit] + reset * recalled[2 * size + unit])
+            state.append(update * before + (1 - update) * candidate)
+        states.append(state)
+    return states[1:]
+
+
+def plain_score(model, text: str) -> float:
+    weights, size = {name: value.tolist() for name, value in model.weights.items()}, model.settings.window
+    words = [model.inputs(Words.of(pa.array([word])), np.arange(1))[0].tolist() for word in text.split()]
+    last, logits = max(len(words) - size, 0), []
+    for window in (words[first : first + size] for first in [*range(0, last, model.settings.stride), last]):
+        padded = window + [[0.0] * len(window[0])] * (size - len(window))
+        both = zip(plain_states(weights, 0, window), reversed(plain_states(weights, 1, padded[::-1])))
+        outputs = [ahead + back for ahead, back in both]
+        attention = [math.exp(dot(weights["attention"], output)) for output in outputs]
+        votes = [dot(weights["output"], output) for output in outputs]
+        logits.append(dot(attention, votes) / sum(attention) + weights["intercept"][0])
+    return logistic(max(logits))
+
+
+def test_scores_equal_those_of_a_scalar_network_over_all_windows(spark, model):
+    chance = random.Random(4)
+    texts = [f"{prose(chance, size)} {word}" for size in (1, 63, 64, 170) for word in ("kalo", "zgru", "zgruxost")]
+    scores = column_of(score_toxicity(documents_of(spark, texts), model), "toxicity")
+    assert scores == pytest.approx([plain_score(model, text) for text in texts], rel=1e-3)
+
+
+def test_held_out_labels_change_no_result(spark, small_tables, tmp_path):
+    documents, labels = (spark.read.parquet(f"{small_tables}/{name}.parquet") for name in ("documents", "labels"))
+    flipped = labels.withColumn("toxic", F.when(is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic")))
+    flipped.write.parquet(str(tmp_path / "labels.parquet"))
+    documents.select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    found = rows_of(document_toxicity(spark, str(tmp_path)))
+    assert found == rows_of(document_toxicity(spark, small_tables)) and any(predicted for *_, predicted in found)
+
+
 def test_abuse_is_found_anywhere_in_a_very_long_text_and_in_unseen_forms(spark, model):
     clean = prose(random.Random(3), 50_000)
     texts = [
@@ -110,10 +168,12 @@ def test_empty_table_and_only_empty_texts(spark, model):
     assert column_of(score_toxicity(documents_of(spark, [None, ""]), model), "toxicity") == [0, 0]
 
 
-def test_held_out_accuracy(spark, medium_tables):
-    truth = {row["doc_id"]: row["toxic"] for row in stored_rows(medium_tables, "labels")}
-    rows = document_toxicity(spark, medium_tables).collect()
-    assert len(rows) == len(stored_rows(medium_tables, "documents"))
+@pytest.mark.parametrize(("scale", "recall"), [("sf0.01", 0.5), ("sf0.1", 0.9)])
+def test_held_out_accuracy(spark, scale, recall):
+    folder = given_tables(scale)
+    truth = {row["doc_id"]: row["toxic"] for row in stored_rows(folder, "labels")}
+    rows = document_toxicity(spark, folder).collect()
+    assert len(rows) == len(stored_rows(folder, "documents"))
     outcomes = [(truth[row.doc_id], row.predicted) for row in rows if row.held_out and row.doc_id in truth]
     assert outcomes.count((0, 1)) <= 0.03 * len(outcomes)
-    assert outcomes.count((1, 1)) > outcomes.count((1, 0))
+    assert outcomes.count((1, 1)) > recall * (outcomes.count((1, 1)) + outcomes.count((1, 0)))

@@ -36,7 +36,7 @@ def test_automaton_agrees_with_regular_expressions_across_word_boundaries(patter
 
 
 def test_hosts_paths_and_the_longest_rule(spark):
-    long = "x" * 20_000
+    long = "x" * 500_000
     cases = {
         "https://WWW.Example.NET/en/1?q=/de/#top": ("www.example.net", "/en/1", "example.net/en/", "allow"),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
@@ -72,6 +72,8 @@ def test_repeated_rows_other_columns_and_empty_inputs(spark):
     assert judgements(spark, ["http://a.net/"], []) == [("a.net", "/", None, "allow")]
     with pytest.raises(PlanError):
         UrlRule("deny", "a.net")
+    with pytest.raises(PlanError, match="max_states=10"):
+        judge_urls(pages, URL_RULES, max_states=10)
 
 
 def test_query_matches_sql_in_one_scan(spark, medium_tables):
