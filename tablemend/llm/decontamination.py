@@ -1,135 +1,99 @@
 """Finding benchmark passages in a corpus with one Aho-Corasick automaton.
 
-Texts and test items are normalised alike: A-Z is lower-cased, and a word is a run of ASCII letters, digits and
-non-ASCII characters. The automaton reads each word as a short code, so that its size and speed depend on the number of
-words rather than of characters. The corpus is scanned where it lies, without a shuffle.
+Texts and test items are normalised alike, as described in ``terms``. The automaton reads numbered words and lies in
+flat arrays, which the workers of an executor share. However large the benchmark, the corpus is scanned once and where
+it lies, without a shuffle.
 """
 
-import math
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import cached_property
-from itertools import product, repeat
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablemend.functions.predicates import is_true
-from tablemend.llm.batches import as_bytes, map_texts
-from tablemend.operators.joins import concat_tables, sparse_lookup
+from tablemend.errors import DataError
+from tablemend.llm.aho_corasick import Matches, WindowAutomaton
+from tablemend.llm.batches import flat_bytes, list_array, map_texts, offsets_of, valid_text, with_output
+from tablemend.llm.terms import UNKNOWN, Terms, number_terms
+from tablemend.llm.workers import SharedArrays
 from tablemend.operators.names import free_name
-from tablemend.sources.scratch import materialize
 
+MAX_BENCHMARK_BYTES = 256 << 20
+
+_PASSAGE = ("first_word", "end_word", "start", "end")
 _PASSAGES = "array<struct<first_word: bigint, end_word: bigint, start: bigint, end: bigint>>"
-_OVERLAP = f"struct<n_words: bigint, passages: {_PASSAGES}, items: array<string>>"
-_PASSAGE_TYPE = pa.struct([(name, pa.int64()) for name in ("first_word", "end_word", "start", "end")])
-_OVERLAP_TYPE = pa.struct({"n_words": pa.int64(), "passages": pa.list_(_PASSAGE_TYPE), "items": pa.list_(pa.string())})
+_OVERLAP = f"struct<n_words: bigint, passages: {_PASSAGES}, items: array<string>, n_hit: bigint>"
 
-# Lower-cases A-Z and turns every ASCII character that is no letter or digit into a space.
-_NORMALISE = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)).lower()
 
-# A state searches its transitions one by one, so codes are spelled with few different characters at each place.
-_CODE_BASE = 32
+def _runs(flags: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the runs of flagged words. None crosses from one text into the next."""
+    joined = np.r_[False, flags] & np.r_[flags, False]
+    joined[offsets] = False
+    return np.flatnonzero(flags & ~joined[:-1]), np.flatnonzero(flags & ~joined[1:]) + 1
 
 
-def _words(text: str) -> list[bytes]:
-    return text.encode().translate(_NORMALISE).split()
+def _by_text(values: pa.Array, owners: np.ndarray, texts: int) -> pa.Array:
+    return list_array(values, offsets_of(np.bincount(owners, minlength=texts)))
 
 
-class _Scanner:
-    """Holds test items; each worker builds their automaton once."""
+def _distinct_pairs(owners: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    span = values.max(initial=0) + 1
+    return np.divmod(np.unique(owners * span + values), span)
 
-    def __init__(self, items: list[tuple[str | None, str]], window: int):
-        self._items, self._window = items, window
 
-    @cached_property
-    def _codes(self) -> dict[bytes | None, str]:
-        """Equally long codes for the items' words, and under ``None`` for all others.
+def _passages(texts: pa.Array, words: Terms, matches: Matches) -> tuple[pa.Array, np.ndarray]:
+    """For each text the maximal runs of hit words, with their code points in the original, and their total length."""
+    opened, closed = (np.bincount(edge, minlength=len(words.terms) + 1) for edge in (matches.first, matches.last + 1))
+    first, end = _runs(np.cumsum(opened - closed)[:-1] > 0, words.offsets)
+    (data, text_starts), owners = flat_bytes(texts), words.text_of(first)
+    continuations = np.flatnonzero(data & 0xC0 == 0x80)
+
+    def code_point(byte: np.ndarray) -> np.ndarray:
+        origin = text_starts[owners]
+        return byte - origin - (continuations.searchsorted(byte) - continuations.searchsorted(origin))
+
+    end_byte = words.starts[end - 1] + pc.binary_length(words.terms.take(end - 1)).to_numpy()
+    in_words = first - words.offsets[owners], end - words.offsets[owners]
+    spans = pa.StructArray.from_arrays([*in_words, code_point(words.starts[first]), code_point(end_byte)], _PASSAGE)
+    return _by_text(spans, owners, len(texts)), np.bincount(owners, end - first, len(texts)).astype(np.int64)
+
+
+class _Scanner:
+    """The automaton of a benchmark, with its vocabulary, the sorted item ids and the place of each text's id."""
 
-        Each place of a code has characters of its own, so that a match can only begin where a word does.
-        """
-        words = dict.fromkeys([None, *(word for _, text in self._items for word in _words(text))])
-        places = range(max(1, math.ceil(math.log(len(words) + 1, _CODE_BASE))))
-        digits = ([chr(1 + place * _CODE_BASE + digit) for digit in range(_CODE_BASE)] for place in places)
-        return dict(zip(words, map("".join, product(*digits))))
+    def __init__(self, items: DataFrame, window: int):
+        table = items.toArrow().sort_by([("item", "ascending"), ("text", "ascending")])
+        ids = pc.unique(table["item"].drop_null()).cast(pa.string())
+        id_places = pc.index_in(table["item"], ids).fill_null(UNKNOWN).to_numpy()
+        vocabulary, words, offsets = number_terms(table["text"].combine_chunks())
+        del table
+        arrays = vars(WindowAutomaton.build(words, offsets, window))
+        self._shared = SharedArrays(items.sparkSession, dict(arrays, vocabulary=vocabulary, ids=ids, places=id_places))
 
     @cached_property
-    def _automaton(self) -> ahocorasick.Automaton:
-        owners = defaultdict(set)
-        for item, text in self._items:
-            codes = [self._codes[word] for word in _words(text)]
-            for start in range(max(len(codes) - self._window, 0) + 1 if codes else 0):
-                owners["".join(codes[start : start + self._window])].add(item)
-        automaton = ahocorasick.Automaton()
-        for pattern, items in owners.items():
-            automaton.add_word(pattern, (len(pattern), tuple(items - {None})))
-        automaton.make_automaton()
-        return automaton
+    def _parts(self) -> tuple[pa.Array, pa.Array, np.ndarray, WindowAutomaton]:
+        arrays = self._shared.open()
+        names = arrays.pop("vocabulary"), arrays.pop("ids"), arrays.pop("places").to_numpy()
+        return *names, WindowAutomaton(**{name: values.to_numpy() for name, values in arrays.items()})
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        return pa.array(map(self._scan, as_bytes(texts)), _OVERLAP_TYPE, size=len(texts))
-
-    def _scan(self, text: bytes) -> tuple[int, list, list[str]]:
-        codes, automaton, width = self._codes, self._automaton, len(self._codes[None])
-        normalised = text.translate(_NORMALISE)
-        spelled = "".join(map(codes.get, normalised.split(), repeat(codes[None])))
-        runs: list[tuple[int, int]] = []
-        items: set[str] = set()
-        for last, (length, owners) in automaton.iter(spelled) if len(automaton) else ():
-            first, end = (last + 1 - length) // width, (last + 1) // width
-            while runs and runs[-1][1] >= first:
-                first = min(first, runs.pop()[0])
-            runs.append((first, end))
-            items.update(owners)
-        return len(spelled) // width, _with_offsets(runs, normalised) if runs else [], sorted(items)
-
-
-def _with_offsets(runs: list[tuple[int, int]], normalised: bytes) -> list[tuple[int, int, int, int]]:
-    """Give runs of words their place in the original text, in code points. Normalising moves no byte."""
-    data = np.frombuffer(normalised, np.uint8)
-    characters = data[data & 0xC0 != 0x80]
-    edges = np.flatnonzero(np.diff(characters != 0x20, prepend=False, append=False))
-    return [(first, end, edges[2 * first], edges[2 * end - 1]) for first, end in runs]
-
-
-def _merged(passages: Column) -> Column:
-    """Join the passages that touch. With starts and ends sorted apart, a gap is an end before the next start."""
-
-    def by_end(passage: Column) -> Column:
-        return F.struct(passage["end_word"], passage["end"])
-
-    def between_gaps(edges: Column) -> Column:
-        starts, ends = edges["starts"], edges["ends"]
-
-        def gap_before(place: Column) -> Column:
-            return ~is_true(F.get(ends, place - 1)["end_word"] >= F.get(starts, place)["first_word"])
-
-        return F.zip_with(
-            F.filter(starts, lambda _, place: gap_before(place)),
-            F.filter(ends, lambda _, place: gap_before(place + 1)),
-            lambda first, last: F.struct(first["first_word"], last["end_word"], first["start"], last["end"]),
-        )
-
-    edges = F.struct(F.sort_array(passages).alias("starts"), F.sort_array(F.transform(passages, by_end)).alias("ends"))
-    # As the argument of a function, the edges are sorted once rather than for each passage.
-    return F.transform(F.array(edges), between_gaps)[0]
-
-
-def _scan_in_passes(documents: DataFrame, scans: Iterator[Column], text: str, output: str) -> DataFrame:
-    """Add the combined overlap of several scans. All but one store what they hit, by the digest of the text."""
-    digest, stored = free_name("digest", documents), free_name("stored", documents)
-    rows, in_place = documents.withColumn(digest, F.unhex(F.sha2(text, 256))), next(scans)
-    scanned = (rows.select(digest, scan.alias(stored)) for scan in scans)
-    hits = concat_tables(materialize(part.filter(F.size(F.col(stored)["passages"]) > 0)) for part in scanned)
-    hits = materialize(hits.groupBy(digest).agg(F.collect_set(stored).alias(stored)))
-    parts = F.array_append(F.coalesce(stored, F.array().cast(f"array<{_OVERLAP}>")), F.col(output))
-    combined = F.col(output).withField("passages", _merged(F.flatten(parts["passages"])))
-    combined = combined.withField("items", F.sort_array(F.array_distinct(F.flatten(parts["items"]))))
-    rows = sparse_lookup(rows, hits, digest).withColumn(output, in_place)
-    return rows.withColumn(output, combined).drop(digest, stored)
+        vocabulary, ids, id_places, automaton = self._parts
+        words = Terms.of(texts)
+        numbers = words.numbers_in(vocabulary)
+        # A word that the benchmark lacks leads back to the root, so the runs between such words are independent.
+        starts, ends = _runs(numbers != UNKNOWN, words.offsets)
+        matches = automaton.scan(numbers, starts, ends - starts)
+
+        owners, patterns = _distinct_pairs(words.text_of(matches.last), matches.pattern)
+        found, sources = automaton.texts_with(patterns)
+        named = id_places[sources] != UNKNOWN
+        owners, items = _distinct_pairs(owners[found[named]], id_places[sources[named]])
+        passages, n_hit = _passages(texts, words, matches)
+        columns = [np.diff(words.offsets), passages, _by_text(ids.take(items), owners, len(texts)), n_hit]
+        return pa.StructArray.from_arrays(columns, ["n_words", "passages", "items", "n_hit"])
 
 
 def find_benchmark_passages(
@@ -140,7 +104,7 @@ def find_benchmark_passages(
     item: str = "item_id",
     text: str = "text",
     output: str = "overlap",
-    automaton_bytes: int = 2 << 20,
+    max_benchmark_bytes: int = MAX_BENCHMARK_BYTES,
 ) -> DataFrame:
     """Add where each whole text repeats ``window`` consecutive words of a test item, or all words of a shorter one.
 
@@ -149,34 +113,22 @@ def find_benchmark_passages(
     exclusive); the distinct ids of the ``items`` found, as sorted strings; and ``n_hit``, the number of hit words.
 
     Null and empty texts have no words and no hits. Test texts without words are ignored, so an empty benchmark hits
-    nothing. Items that share a window are all named; an item without an id hits, but is not named.
+    nothing. Items that share a window are all named; an item without an id hits, but is not named. Repeated rows get
+    equal results, an empty table stays empty, and a given column named like ``output`` stays as ``input_<output>``.
 
-    The benchmark is measured before it is broadcast. An automaton takes a few hundred times the memory of its
-    text, so beyond ``automaton_bytes`` the items are divided and scanned for in several passes, with the same result.
-    A further pass reads the texts again, but stores only its hits.
+    The automaton is built in this process, which takes about 15 times the memory of the benchmark's text; an executor
+    then holds 3 to 4 times. So the benchmark is measured first, and refused beyond ``max_benchmark_bytes``.
     """
-    if window < 1:
-        raise ValueError("a window has at least one word")
-    items = benchmark.select(F.col(item).cast("string").alias("item"), F.explode(F.array(*fields)).alias("text"))
-    items = items.filter(F.col("text") != "").distinct()
-    passes = max(1, math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / automaton_bytes))
-
-    def scan(part: int) -> Column:
-        share = items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == part).collect()
-        return map_texts(documents.sparkSession, text, _Scanner(list(map(tuple, share)), window), _OVERLAP)
-
-    found = free_name("found", documents)
-    if passes == 1:
-        rows = documents.withColumn(found, scan(0))
-    else:
-        rows = _scan_in_passes(documents, map(scan, range(passes)), text, found)
-    sizes = F.transform(F.col(found)["passages"], lambda passage: passage["end_word"] - passage["first_word"])
-    n_hit = F.aggregate(sizes, F.lit(0).cast("bigint"), lambda total, size: total + size)
-    return rows.withColumn(output, F.col(found).withField("n_hit", n_hit)).drop(found)
+    item_id, texts = F.make_valid_utf8(F.col(item).cast("string")), F.array(*map(valid_text, fields))
+    items = benchmark.select(item_id, F.explode(texts)).toDF("item", "text").filter(F.col("text") != "").distinct()
+    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item", "text")))).first()[0] or 0
+    if size > max_benchmark_bytes:
+        raise DataError(f"the benchmark has {size} bytes, more than max_benchmark_bytes={max_benchmark_bytes}")
+    return with_output(documents, output, map_texts(documents.sparkSession, text, _Scanner(items, window), _OVERLAP))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows, unchanged, in which ``find_benchmark_passages`` finds nothing. Null and empty texts stay."""
     overlap = free_name("overlap", documents)
     scanned = find_benchmark_passages(documents, benchmark, output=overlap, **options)
-    return scanned.filter(F.size(F.col(overlap)["passages"]) == 0).drop(overlap)
+    return scanned.filter(F.col(overlap)["n_hit"] == 0).drop(overlap)

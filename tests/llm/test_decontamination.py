@@ -1,13 +1,17 @@
 import random
 import re
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from tablemend.llm import decontamination
+from tablemend.errors import DataError
+from tablemend.llm.aho_corasick import WindowAutomaton
+from tablemend.llm.batches import offsets_of
 from tablemend.llm.decontamination import drop_contaminated, find_benchmark_passages
 from tablemend.llm.duckdb_sql import BENCHMARK_OVERLAP
 from tablemend.llm.queries import benchmark_overlap
-from tablemend.sources.scratch import materialize
 from tests.llm.support import (
     ODD_TEXTS,
     assert_clashing_columns_intact,
@@ -40,8 +44,25 @@ def brute_force(text, items, window):
     return len(words), len(hit), sorted(map(str, found - {None}))
 
 
-@pytest.mark.parametrize("automaton_bytes", [1 << 20, 150])
-def test_one_or_several_automata_match_brute_force(spark, automaton_bytes):
+@settings(deadline=None, database=None, max_examples=150)
+@given(st.lists(st.lists(st.integers(0, 2), max_size=12), max_size=8), st.integers(1, 6), st.integers(0, 99))
+def test_the_automaton_reports_every_occurrence_with_all_its_texts(texts, window, seed):
+    words = np.array([word for text in texts for word in text], np.int32)
+    automaton = WindowAutomaton.build(words, offsets_of(list(map(len, texts))), window)
+    read = random.Random(seed).choices(words.tolist(), k=150 if len(words) else 0)
+    matches = automaton.scan(np.array(read, np.int32), np.array([0]), np.array([len(read)]))
+    which, owners = automaton.texts_with(matches.pattern)
+    assert set(zip(matches.first[which], matches.last[which], owners)) == {
+        (first, first + size - 1, number)
+        for number, text in enumerate(texts)
+        if (size := min(window, len(text)))
+        for start in range(len(text) - size + 1)
+        for first in range(len(read))
+        if read[first : first + size] == text[start : start + size]
+    }
+
+
+def test_hits_and_passages_match_brute_force(spark):
     chance = random.Random(1)
 
     def text(size):
@@ -52,10 +73,7 @@ def test_one_or_several_automata_match_brute_force(spark, automaton_bytes):
     items = [(n, text(chance.randint(3, 12))) for n in range(5, 20)]
     items += [(1, None), (2, "?!"), (None, "x"), (3, "seven eight"), items[0], (100, items[1][1])]
     texts = [*ODD_TEXTS, *(text(chance.randint(1, 150)) for _ in range(60))]
-    options = {"window": 4, "automaton_bytes": automaton_bytes}
-    found = column_of(
-        find_benchmark_passages(documents_of(spark, texts), benchmark_of(spark, items), **options), "overlap"
-    )
+    found = column_of(find_benchmark_passages(documents_of(spark, texts), benchmark_of(spark, items), 4), "overlap")
     assert [(row.n_words, row.n_hit, row["items"]) for row in found] == [brute_force(text, items, 4) for text in texts]
     for text, row in zip(texts, found):
         assert all(one.end_word < other.first_word for one, other in zip(row.passages, row.passages[1:]))
@@ -82,17 +100,27 @@ def test_filter_keeps_clean_rows_and_their_columns(spark):
     assert_clashing_columns_intact(kept.collect())
 
 
-def test_further_passes_store_only_their_hits_however_many_a_text_has(spark, monkeypatch):
-    stored = []
-    monkeypatch.setattr(decontamination, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+def test_a_benchmark_of_many_megabytes_takes_one_scan_and_is_refused_only_beyond_the_limit(spark):
+    chance = np.random.default_rng(3)
+    items = [(n, " ".join(f"word{number}" for number in row)) for n, row in enumerate(chance.zipf(1.2, (20_000, 40)))]
+    copied = [items[n][1].split() for n in (0, 9_999, 19_999)]
+    texts = [" ".join(copied[0][:9] + ["x"] + copied[1][5:20] + ["x"] + copied[2][-10:]), " ".join(copied[0][::-1])]
+    documents, benchmark = documents_of(spark, texts), benchmark_of(spark, items)
+    scanned = find_benchmark_passages(documents, benchmark)
+    assert [(row.n_hit, row["items"]) for row in column_of(scanned, "overlap")] == [(25, ["19999", "9999"]), (0, [])]
+    assert final_plan(scanned).count("ArrowEvalPython") == 1 and "Exchange" not in final_plan(scanned)
+    with pytest.raises(DataError, match="more than max_benchmark_bytes"):
+        find_benchmark_passages(documents, benchmark, max_benchmark_bytes=5 << 20)
+
+
+def test_a_text_can_have_any_number_of_passages(spark):
     items = [(n, f"w{n} w{n + 1}") for n in range(12)]
     crowded = "w0 w1 w2 w3 w4 w5 é w9 w10 w11 w12 é " * 20_000
     documents = with_clashing_columns(documents_of(spark, [crowded, *["w1 w2 w3"] * 50, *ODD_TEXTS]))
-    rows = find_benchmark_passages(documents, benchmark_of(spark, items), automaton_bytes=25).sort("doc_id").collect()
+    rows = find_benchmark_passages(documents, benchmark_of(spark, items)).sort("doc_id").collect()
     expected = [(40_000, 200_000, 8), *[(1, 3, 2)] * 50, *[(0, 0, 0)] * len(ODD_TEXTS)]
     assert [(len(row.overlap.passages), row.overlap.n_hit, len(row.overlap["items"])) for row in rows] == expected
     assert_clashing_columns_intact(rows)
-    assert stored and not any("text" in part.columns for part in stored)
 
 
 def test_empty_tables(spark):
