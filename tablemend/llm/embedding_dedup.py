@@ -9,6 +9,10 @@ Identical vectors are hashed once. A vector is not copied into all its buckets:
 the vector follows only where that meets a similar one. So a vector without copies or neighbours is not shuffled. A
 pair counts only in the first bucket that it shares, so that tasks can return link counts and spanning links instead
 of pairs.
+
+A tight cluster would crowd its buckets, and comparing all its members would take quadratic time. But vectors within
+half the threshold's angle of one pivot are within that angle of each other. So the vectors of crowded buckets are first
+gathered into such cliques. A clique's links are counted from its size, and its members only meet outsiders.
 """
 
 import math
@@ -18,13 +22,14 @@ from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablemend.llm.batches import binary_array, flat_bytes, flat_values, list_array, map_lists
+from tablemend.llm.batches import binary_array, flat_bytes, flat_values, list_array, map_groups, map_lists
 from tablemend.llm.components import connected_components, local_components
-from tablemend.llm.tiling import PAIRS_AT_ONCE, Tiles, compare_within_buckets
-from tablemend.operators.joins import concat_tables, flag_possible_matches, lookup
+from tablemend.llm.tiling import PAIRS_AT_ONCE, Tiles, compare_within_buckets, crowded_buckets
+from tablemend.operators.joins import concat_tables, flag_possible_matches, lookup, sparse_lookup
 from tablemend.sources.scratch import materialize
 
 # A hash looks at so many coordinates of the rotated vector, so that its odds do not depend on the dimension.
@@ -39,6 +44,12 @@ SKETCH_LOSS = 1e-5
 USUAL_BUCKET_SIZE = 256
 BLOCK_SIZE = 1024
 
+PIVOTS_PER_BUCKET = 8
+# Keeps the pairs of a clique clear of the threshold, whatever the rounding.
+ANGLE_MARGIN = 1e-6
+
+_PIVOTS = "bucket bigint, cliques array<bigint>, pivots array<array<double>>"
+
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
     """The orthonormal Walsh-Hadamard transform of each column. The number of rows is a power of two."""
@@ -159,19 +170,78 @@ class CrossPolytopeIndex:
         return pa.StructArray.from_arrays([buckets, sketches], ["buckets", "sketch"])
 
 
+def _unit_rows(vectors: pa.Array) -> np.ndarray:
+    ((_, matrix),) = _by_dimension(vectors)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def _pivots(threshold: float, sample: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """For each bucket, the mean directions of the densest places in a sample of it, each with a clique number."""
+    for start, end in zip(bounds, bounds[1:]):
+        units, nodes = _unit_rows(sample["vector"][start:end]), sample["node"][start:end].to_numpy()
+        close, cliques, pivots = units @ units.T >= threshold, [], []
+        while len(pivots) < PIVOTS_PER_BUCKET and close.sum(axis=1).max() > 1:
+            densest = close.sum(axis=1).argmax()
+            mean = units[close[densest]].mean(axis=0)
+            cliques.append(-1 - nodes[densest])
+            pivots.append(mean / np.linalg.norm(mean))
+            close &= ~close[densest]
+        if pivots:
+            bucket = sample["bucket"][start : start + 1]
+            yield pa.record_batch({"bucket": bucket, "cliques": [cliques], "pivots": [pivots]})
+
+
+def _join_cliques(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each vector the first pivot of its bucket that lies within half the threshold's angle, if any does."""
+    radius = math.acos(threshold) / 2 - ANGLE_MARGIN
+    for batch in batches:
+        for bucket in pc.unique(batch["bucket"]):
+            rows = batch.filter(pc.equal(batch["bucket"], bucket))
+            cosines = _unit_rows(rows["vector"]) @ np.array(rows["pivots"][0].as_py()).T
+            inside = np.arccos(cosines.clip(-1, 1)) <= radius
+            cliques = rows["cliques"][0].values.take(inside.argmax(axis=1))
+            yield rows.select(["node", "copies"]).append_column("clique", cliques).filter(inside.any(axis=1))
+
+
+def _cliques(distinct: DataFrame, crowded: DataFrame, threshold: float) -> DataFrame:
+    """(node, copies, clique) of the vectors near a pivot of their most crowded bucket. Clique numbers are negative.
+
+    Pivots come from one block of each bucket. They only decide how much work is saved, not which vectors link.
+    """
+    postings = lookup(distinct.select("node", F.explode("hashed.buckets").alias("bucket")), crowded, "bucket", "inner")
+    homes = postings.groupBy("node").agg(F.max(F.struct("size", "bucket", "blocks")).alias("home"))
+    homes = materialize(homes.select("node", "home.bucket", "home.blocks"))
+    members = materialize(sparse_lookup(distinct.select("node", "copies", "vector"), homes, "node", "inner"))
+    sample = members.filter(F.hash("node") % F.col("blocks") == 0)
+    pivots = materialize(map_groups(sample, ["bucket"], partial(_pivots, threshold), _PIVOTS, ["node"]))
+    offered = lookup(members, pivots, "bucket", "inner")
+    return materialize(offered.mapInArrow(partial(_join_cliques, threshold), "node long, copies long, clique long"))
+
+
+def _links_within(cliques: DataFrame) -> DataFrame:
+    totals = cliques.groupBy("clique").agg(F.min("node").alias("parent"), F.sum("copies").alias("size"))
+    return lookup(cliques, totals, "clique").select("node", "parent", (F.col("size") - F.col("copies")).alias("links"))
+
+
+def _groups(tiles: Tiles) -> np.ndarray:
+    """Numbers that two rows share only if they are in one clique."""
+    return pc.coalesce(tiles.rows["clique"], tiles.rows["node"]).to_numpy()
+
+
 def _promising_postings(radius: int, tiles: Tiles) -> Iterator[pa.RecordBatch]:
-    """The rows that share their tile with a similar sketch."""
+    """The rows that share their tile with a similar sketch from outside their clique."""
     words = flat_bytes(tiles.rows["sketch"])[0].view(np.uint64).reshape(len(tiles.rows), -1).T.copy()
-    promising = np.zeros(len(tiles.rows), bool)
+    promising, groups = np.zeros(len(tiles.rows), bool), _groups(tiles)
     for one, other in tiles.pairs():
         close = sum(np.bitwise_count(word[one] ^ word[other]).astype(np.uint16) for word in words) <= radius
+        close &= groups[one] != groups[other]
         promising[one[close]] = promising[other[close]] = True
-    yield tiles.rows.select(["bucket", "node"]).filter(promising)
+    yield tiles.rows.select(["bucket", "node", "clique"]).filter(promising)
 
 
 def _close_pairs(tiles: Tiles, threshold: float) -> Iterator[np.ndarray]:
     """The row numbers of the pairs in the tiles whose cosine reaches the threshold, a bounded number at a time."""
-    found, count = [], 0
+    found, count, groups = [], 0, _groups(tiles)
     for rows, matrix in _by_dimension(tiles.rows["vector"]):
         # Buckets are sorted by dimension, so the rows of one dimension are consecutive.
         units, base = matrix / np.linalg.norm(matrix, axis=1, keepdims=True), rows[0]
@@ -183,6 +253,7 @@ def _close_pairs(tiles: Tiles, threshold: float) -> Iterator[np.ndarray]:
             last = partner if first_partner[partner] == end else end
             one, other = np.nonzero(units[start:last] @ units[partner:end].T >= threshold)
             wanted = other + partner >= first_partner[one + start]
+            wanted &= groups[one + start + base] != groups[other + partner + base]
             if wanted.any():
                 found.append(np.stack([one[wanted] + start, other[wanted] + partner]) + base)
                 count += found[-1].shape[1]
@@ -226,15 +297,23 @@ def _by_repetition(rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 def _find_links(distinct: DataFrame, index: CrossPolytopeIndex, threshold: float, block_size: int) -> DataFrame:
     """Rows of a ``node``, a ``parent`` that it is connected to, and a part of its number of verified ``links``."""
-    sketched = distinct.select("node", "hashed.sketch", F.explode("hashed.buckets").alias("bucket"))
+    bucket = F.explode("hashed.buckets").alias("bucket")
+    crowded, counted = crowded_buckets(distinct.select(bucket), block_size), []
+    if crowded.isEmpty():
+        labelled = distinct.withColumn("clique", F.lit(None).cast("bigint"))
+    else:
+        cliques, crowded = _cliques(distinct, crowded, threshold), None
+        labelled, counted = lookup(distinct, cliques.drop("copies"), "node", one_to_one=True), [_links_within(cliques)]
+
+    sketched, sifted = labelled.select("node", "clique", "hashed.sketch", bucket), "bucket long, node long, clique long"
     sift = partial(_promising_postings, _sketch_radius(threshold))
-    promising = compare_within_buckets(sketched, "node", block_size, sift, "bucket bigint, node bigint")
-    wanted = materialize(promising.groupBy("node").agg(F.collect_set("bucket").alias("buckets")))
-    vectors = flag_possible_matches(distinct.select("node", "copies", "vector"), wanted, "node", "possible")
-    candidates = materialize(vectors.filter("possible").drop("possible").join(wanted, "node"))
+    promising = compare_within_buckets(sketched, "node", block_size, sift, sifted, "clique", crowded)
+    wanted = materialize(promising.groupBy("node", "clique").agg(F.collect_set("bucket").alias("buckets")))
+    candidates = materialize(sparse_lookup(distinct.select("node", "copies", "vector"), wanted, "node", "inner"))
     postings = candidates.withColumn("bucket", F.explode("buckets")).drop("buckets")
     verify, verified = partial(_verified_links, index, threshold), "node bigint, parent bigint, links bigint"
-    return materialize(compare_within_buckets(postings, "node", block_size, verify, verified))
+    compared = compare_within_buckets(postings, "node", block_size, verify, verified, "clique")
+    return materialize(concat_tables([compared, *counted]))
 
 
 def _linked_nodes(distinct: DataFrame, links: DataFrame) -> DataFrame:

@@ -7,6 +7,9 @@ bytes are tallied; pairs that reach 8 - k are verified by their bit distance. No
 A list for one byte would hold a 256th of the corpus. But a pair with 8 - k shared bytes has m of them among its first
 k + m positions. So the index keeps the intersections of m lists for those positions, and m grows with the corpus to
 keep them short. Equal fingerprints are indexed once, and tasks emit only enough links to connect what they found.
+
+A cluster of near copies fills its lists. Those are first compared in random blocks, which is enough to connect most
+of the cluster. Then a list's largest component only meets the fingerprints that are not part of it yet.
 """
 
 from collections.abc import Iterator
@@ -19,10 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tablemend.llm.batches import as_bytes, map_texts
+from tablemend.llm.batches import as_bytes, map_texts, with_output
 from tablemend.llm.components import LINKS, connected_components, spanning_links
-from tablemend.llm.tiling import Tiles, compare_within_buckets
-from tablemend.operators.joins import lookup, sparse_lookup
+from tablemend.llm.tiling import Tiles, compare_within_blocks, compare_within_buckets, crowded_buckets
+from tablemend.operators.joins import keep_matching, lookup, sparse_lookup
 from tablemend.operators.names import free_name
 from tablemend.sources.scratch import materialize
 
@@ -58,12 +61,13 @@ def add_fingerprints(
 
     A-Z is lower-cased and words end at ASCII white space. Every shingle votes with its XXH64, repeats included, and a
     bit is set if more than half of them have it; a tie gives 0. A text with fewer words than a shingle is one shingle.
-    Null, empty and blank texts have the fingerprint 0.
+    Null, empty and blank texts have the fingerprint 0. Repeated rows get equal results, an empty table stays empty, and
+    a given column named like ``output`` stays as ``input_<output>``.
     """
     if shingle_words < 1:
         raise ValueError("a shingle has at least one word")
     prints = map_texts(documents.sparkSession, text, partial(_fingerprints, shingle_words), "bigint")
-    return documents.withColumn(output, prints)
+    return with_output(documents, output, prints)
 
 
 def _postings(fingerprints: DataFrame, max_distance: int, key_bytes: int) -> DataFrame:
@@ -79,7 +83,9 @@ def _postings(fingerprints: DataFrame, max_distance: int, key_bytes: int) -> Dat
     return fingerprints.select("fingerprint", F.explode(F.array(*buckets)).alias("bucket"))
 
 
-def _verified_links(max_distance: int, tiles: Tiles) -> Iterator[pa.RecordBatch]:
+def _verified_links(max_distance: int, node: str, tiles: Tiles) -> Iterator[pa.RecordBatch]:
+    """Links between the values of the column ``node``, for the rows whose fingerprints are close."""
+    nodes = tiles.rows[node].to_numpy()
     prints, positions = tiles.rows["fingerprint"].to_numpy(), tiles.rows["bucket"].to_numpy() & 255
     for one, other in tiles.pairs():
         difference = (prints[one] ^ prints[other]).astype("<u8")
@@ -89,7 +95,7 @@ def _verified_links(max_distance: int, tiles: Tiles) -> Iterator[pa.RecordBatch]
         further = shared[retained] ^ positions[one[retained]]
         retained = retained[(further == 0) | (further & -further > positions[one[retained]])]
         linked = retained[np.bitwise_count(difference[retained]) <= max_distance]
-        yield spanning_links(prints[one[linked]], prints[other[linked]])
+        yield spanning_links(nodes[one[linked]], nodes[other[linked]])
 
 
 def link_fingerprints(
@@ -102,8 +108,17 @@ def link_fingerprints(
     if key_bytes is None:
         key_bytes = max(2, -(-(distinct.count() // USUAL_LIST_LENGTH).bit_length() // 8))
     postings = _postings(distinct, max_distance, min(key_bytes, BYTES - max_distance, BYTES - 1))
-    verify = partial(_verified_links, max_distance)
-    return connected_components(compare_within_buckets(postings, "fingerprint", block_size, verify, LINKS))
+    crowded, verify = crowded_buckets(postings, block_size), partial(_verified_links, max_distance)
+    in_blocks = compare_within_blocks(postings, "fingerprint", crowded, partial(verify, "fingerprint"), LINKS)
+    roots = connected_components(in_blocks)
+    if crowded.isEmpty():
+        return roots
+
+    members = lookup(keep_matching(postings, crowded, "bucket", unique=True), roots, {"fingerprint": "node"})
+    members = materialize(members.withColumn("root", F.coalesce("root", "fingerprint")))
+    across = compare_within_buckets(members, "fingerprint", block_size, partial(verify, "root"), LINKS, settled="root")
+    across = materialize(across.distinct())
+    return roots if across.isEmpty() else connected_components(across.union(roots))
 
 
 def _grouped(documents: DataFrame, identity: Column, text: str, shingle_words: int, max_distance: int) -> DataFrame:

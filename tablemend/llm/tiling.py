@@ -43,23 +43,62 @@ def _compare_tiles(compare: Compare, rows: pa.RecordBatch, bounds: np.ndarray) -
     return compare(Tiles(rows, bounds, np.where(low == high, np.arange(len(rows)) + 1, across)))
 
 
+def crowded_buckets(postings: DataFrame, block_size: int, settled: str | None = None) -> DataFrame:
+    """The buckets of more than ``block_size`` rows, stored with their ``size`` and their numbers of blocks.
+
+    The rows with a bucket's commonest value of the column ``settled``, its ``major``, fill ``major_blocks`` blocks of
+    their own. All other rows fill ``blocks`` blocks.
+    """
+    if settled is None:
+        sizes = postings.groupBy("bucket").agg(F.count("*"), F.lit(None).cast("bigint"), F.lit(0))
+    else:
+        major = F.max(F.when(F.isnotnull(settled), F.struct("count", settled)))
+        groups = postings.groupBy("bucket", settled).count().groupBy("bucket")
+        sizes = groups.agg(F.sum("count"), major[settled], F.coalesce(major["count"], F.lit(0)))
+    crowded = sizes.toDF("bucket", "size", "major", "major_size").filter(F.col("size") > block_size)
+    rows = {"blocks": F.col("size") - F.col("major_size"), "major_blocks": F.col("major_size")}
+    blocks = {name: F.ceil(count / block_size).cast("int") for name, count in rows.items()}
+    return materialize(crowded.withColumns(blocks).drop("major_size"))
+
+
+def _compared(placed: DataFrame, compare: Compare, returns: str) -> DataFrame:
+    tiles = placed.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+    keys = ["bucket", "low", "high"]
+    return map_groups(tiles.drop("partner"), keys, partial(_compare_tiles, compare), returns, order=["block"])
+
+
+def compare_within_blocks(
+    postings: DataFrame, member: str, crowded: DataFrame, compare: Compare, returns: str
+) -> DataFrame:
+    """Like ``compare_within_buckets``, but in a crowded bucket only within each block. Every row is shuffled once."""
+    block = F.pmod(F.hash(member, "bucket"), F.coalesce("blocks", F.lit(1)))
+    placed = lookup(postings, crowded, "bucket").select(*postings.columns, block.alias("block"), block.alias("partner"))
+    return _compared(placed, compare, returns)
+
+
 def compare_within_buckets(
-    postings: DataFrame, member: str, block_size: int, compare: Compare, returns: str
+    postings: DataFrame,
+    member: str,
+    block_size: int,
+    compare: Compare,
+    returns: str,
+    settled: str | None = None,
+    crowded: DataFrame | None = None,
 ) -> DataFrame:
     """Let ``compare`` see every pair of rows with the same ``bucket`` exactly once. No pairs are shuffled.
 
     A bucket of more than ``block_size`` rows is cut into blocks of about that size, by a hash of the column
     ``member``, which is unique within a bucket. Each pair of blocks is a tile, and tiles are spread over all tasks.
-    A smaller bucket is a single tile.
+    A smaller bucket is a single tile. ``crowded`` can pass on the ``crowded_buckets`` if they are known.
+
+    Rows with the same non-null value in the column ``settled`` need no comparison. The largest such group of a crowded
+    bucket only meets the bucket's other rows, so its cost grows with its size rather than with the square of it.
     """
-    sizes = postings.groupBy("bucket").count().filter(F.col("count") > block_size)
-    crowded = materialize(sizes.select("bucket", F.ceil(F.col("count") / block_size).cast("int").alias("blocks")))
-    blocks = F.coalesce("blocks", F.lit(1))
-    placed = lookup(postings, crowded, "bucket").select(
-        *postings.columns,
-        F.pmod(F.hash(member), blocks).alias("block"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("partner"),
-    )
-    tiles = placed.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-    keys = ["bucket", "low", "high"]
-    return map_groups(tiles.drop("partner"), keys, partial(_compare_tiles, compare), returns, order=["block"])
+    crowded = crowded_buckets(postings, block_size, settled) if crowded is None else crowded
+    blocks, major_blocks = F.coalesce("blocks", F.lit(1)), F.coalesce("major_blocks", F.lit(0))
+    is_major, spread = F.col(settled) == F.col("major") if settled else F.lit(False), F.hash(member, "bucket")
+    block = F.when(is_major, blocks + F.pmod(spread, major_blocks)).otherwise(F.pmod(spread, blocks))
+    partners = F.when(is_major, blocks).otherwise(blocks + major_blocks)
+    partner = F.explode(F.when(partners > 0, F.sequence(F.lit(0), partners - 1))).alias("partner")
+    placed = lookup(postings, crowded, "bucket").select(*postings.columns, block.alias("block"), partner)
+    return _compared(placed, compare, returns)

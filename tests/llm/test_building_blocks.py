@@ -12,6 +12,7 @@ from tablemend.llm.batches import map_texts, text_slices
 from tablemend.llm.components import LINKS, connected_components, local_components
 from tablemend.llm.sampling import SampleBound, training_sample
 from tablemend.llm.tiling import compare_within_buckets
+from tablemend.llm.workers import SharedArrays
 from tablemend.session import session_settings
 from tests.llm.support import documents_of, smallest_reachable
 
@@ -47,6 +48,32 @@ def test_components_of_chains_and_a_hub_spread_over_many_batches(spark):
     assert sorted(map(tuple, found)) == sorted(pair for pair in expected.items() if pair[0] != pair[1])
 
 
+def test_tiles_skip_the_pairs_within_a_large_settled_group(spark):
+    def list_pairs(tiles):
+        members = tiles.rows["member"].to_numpy()
+        yield from (pa.record_batch([members[a], members[b]], ["one", "other"]) for a, b in tiles.pairs())
+
+    rows = [(0, member, 1 if member < 100 else 2 if member < 110 else None) for member in range(125)]
+    postings = spark.createDataFrame(rows + [(1, *row[1:]) for row in rows[:50]], "bucket long, member long, kin long")
+    found = compare_within_buckets(postings, "member", 10, list_pairs, "one long, other long", settled="kin").collect()
+    expected = [pair for pair in combinations(range(125), 2) if pair[1] >= 100]
+    assert sorted(tuple(sorted(row)) for row in found) == expected
+
+
+def test_workers_read_shared_arrays_and_operators_leave_the_session_alone(spark):
+    shared = SharedArrays(spark, {"numbers": np.arange(5), "names": pa.array(["a", "b"]), "none": np.zeros(0)})
+
+    @F.udf("string")
+    def describe():
+        return repr({name: values.to_pylist() for name, values in shared.open().items()})
+
+    before = spark.conf.getAll, dict(spark.sparkContext.environment)
+    upper = map_texts(spark, "text", pa.compute.utf8_upper, "string")
+    found, _ = documents_of(spark, ["x"]).select(describe(), upper).first()
+    assert found == repr({"numbers": [0, 1, 2, 3, 4], "names": ["a", "b"], "none": []})
+    assert (spark.conf.getAll, spark.sparkContext.environment) == before
+
+
 def test_tiles_show_every_pair_once_and_split_a_hot_bucket(spark):
     def list_pairs(tiles):
         members, sizes = tiles.rows["member"].to_numpy(), np.diff(tiles.bounds)

@@ -10,7 +10,7 @@ from tablemend.llm.queries import embedding_components
 from tablemend.session import session_settings
 from tablemend.sources.scratch import materialize
 from tests.llm.support import smallest_reachable, stored_rows, with_clashing_columns
-from tests.support import rows_of, shuffled_rows
+from tests.support import rows_of, shuffled_by_writes, shuffled_rows
 
 
 def embeddings_of(spark, vectors, ids=None):
@@ -63,6 +63,25 @@ def test_links_match_brute_force_with_a_third_of_all_rows_in_one_cluster(spark):
     assert rows_of(found) == brute_force(ids, vectors)
 
 
+def test_twice_the_near_copies_shuffle_about_twice_the_rows(spark):
+    def shuffled(size):
+        chance, found = np.random.default_rng(4), []
+        scattered = unit(chance.standard_normal((20, 48)))
+        # Some vectors lie at the edge of a cluster, and link with only a part of it.
+        edge = at_cosine(chance, np.tile(scattered[0], (3, 1)), 0.91)
+        vectors = np.vstack([scattered, edge, at_cosine(chance, np.tile(scattered[:2], (size // 2, 1)), 0.99)])
+        rows, index = embeddings_of(spark, vectors.tolist()), CrossPolytopeIndex(tables=16)
+
+        def group():
+            found.extend(rows_of(group_similar_vectors(rows, index=index, block_size=64)))
+
+        moved = shuffled_by_writes(group, "block")
+        assert found == brute_force(range(len(vectors)), vectors)
+        return moved
+
+    assert shuffled(2000) < 2.3 * shuffled(1000)
+
+
 def test_odd_vectors_and_keys(spark):
     unusable = [None, None, [], [0.0, -0.0], [0.0, 0.0], [1.0, None], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     usable = {10: [1e300, 1e300], 11: [1e-300, 1.1e-300], 12: [1.0, 1.0, 0.0], None: [2.0, 2.0], 13: [-1.0, -1.0]}
