@@ -8,12 +8,14 @@ one pass over the rows, without a shuffle.
 """
 
 import hmac
+import ipaddress
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import cache, partial
 from string import ascii_lowercase, digits
 
 import pyarrow as pa
@@ -21,11 +23,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablemend.llm.batches import map_texts, prepare_workers
+from tablemend.llm.batches import map_texts, with_output
+from tablemend.llm.phone_numbers import PHONE_SHAPE, is_north_american, split_number, whole_number
 
 ROUNDS = 10
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
+# The code points of accented Latin, further Latin, Greek and Cyrillic letters. A letter stays within its script.
+SCRIPTS = (range(0xE0, 0x100), range(0x100, 0x250), range(0x370, 0x400), range(0x400, 0x530), range(0x1E00, 0x1F00))
+
+# The lengths of European IBANs by country.
+IBAN_LENGTHS = dict(
+    AD=24, AT=20, BE=16, BG=22, CH=21, CY=28, CZ=24, DE=22, DK=18, EE=20, ES=24, FI=18, FR=27, GB=22, GI=23, GR=27,
+    HR=21, HU=28, IE=22, IS=26, IT=27, LI=21, LT=20, LU=20, LV=21, MC=27, MT=31, NL=18, NO=15, PL=28, PT=25, RO=24,
+    SE=24, SI=19, SK=24, SM=27, TR=26, UA=29, VA=22,
+)
+
 _RESULT = "struct<text: string, spans: array<struct<kind: string, start: bigint, end: bigint>>>"
 _SPAN_TYPE = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _RESULT_TYPE = pa.struct({"text": pa.string(), "spans": pa.list_(_SPAN_TYPE)})
@@ -70,12 +83,19 @@ class Feistel:
             fields.append(domain[place])
         return fields[::-1]
 
-    def permute_characters(self, label: str, value: str) -> str:
-        """Digits stay digits, and letters stay letters of their case. Other characters do not change."""
-        lower = value.lower()
-        domains = [digits if sign.isdigit() else ascii_lowercase if sign.isalpha() else sign for sign in lower]
-        permuted = self.permute_fields(label, lower, domains)
-        return "".join(new.upper() if old.isupper() else new for old, new in zip(value, permuted))
+    def permute_characters(self, label: str, value: str, domains: Sequence[str] | None = None) -> str:
+        """By default, digits stay digits and letters stay letters of their script and case. Nothing else changes."""
+        domains = domains or [_alphabets().get(sign, sign) for sign in value]
+        folded = [sign if sign in domain else sign.lower() for sign, domain in zip(value, domains)]
+        permuted = self.permute_fields(label, folded, domains)
+        return "".join(new if old == low else new.upper() for old, low, new in zip(value, folded, permuted))
+
+
+@cache
+def _alphabets() -> dict[str, str]:
+    """For each digit, and each letter with exactly one upper and lower case, the characters that can stand for it."""
+    cased = ("".join(c for c in map(chr, script) if c.upper() != c == c.upper().lower()) for script in SCRIPTS)
+    return {sign: own for own in (digits, ascii_lowercase, *cased) for sign in own + own.upper()}
 
 
 def _bare(value: str) -> str:
@@ -105,11 +125,14 @@ def _iban_check(country: str, account: str) -> str:
 
 
 def _iban(cipher: Feistel, value: str) -> str:
-    country, account = value[:2], _bare(value)[4:]
+    country, account = value[:2].upper(), _bare(value)[4:]
+    # Digests and identifiers look much like a lower-case IBAN, so that needs a known country.
+    if len(account) + 4 != IBAN_LENGTHS.get(country, len(account) + 4 if value.isupper() else None):
+        raise ValueError("wrong length")
     if _iban_check(country, account) != value[2:4]:
         raise ValueError("wrong check digits")
     new = cipher.permute_characters(f"iban {country}", account)
-    return _punctuated_like(value, country + _iban_check(country, new) + new)
+    return _punctuated_like(value, value[:2] + _iban_check(country, new) + new)
 
 
 def _social_security(cipher: Feistel, value: str) -> str:
@@ -123,23 +146,48 @@ def _ipv4(cipher: Feistel, value: str) -> str:
     return ".".join(map(str, cipher.permute_fields("ipv4", list(map(int, octets)), domains)))
 
 
+def _ipv6(cipher: Feistel, value: str) -> str:
+    """Only the significant digits are permuted, so every way to write an address gives the same other address."""
+    groups = [group.lstrip("0") for group in ipaddress.IPv6Address(value).exploded.split(":")]
+    if sum(map(bool, groups)) < 2 or not any(len(group) == 4 and not group.isalpha() for group in groups):
+        raise ValueError("more like a slice or a scope in program code")
+    places = [(run.start(), place) for run in re.finditer("[^0:][^:]*", value) for place in range(*run.span())]
+    domains = ["abcdef" if value[place].isalpha() else digits[place == first :] for first, place in places]
+    new = cipher.permute_characters("ipv6", "".join(value[place] for _, place in places), domains)
+    return _overwritten(value, [(place, sign) for (_, place), sign in zip(places, new)])
+
+
 def _phone(cipher: Feistel, value: str) -> str:
-    number = _bare(value)
-    if value.startswith("+") and not (number[0] == "1" and len(number) == 11):
-        return _punctuated_like(value, number[:2] + cipher.permute_characters(f"phone {number[:2]}", number[2:]))
-    # North American area codes and exchanges begin with 2 to 9; one that does not stays among those that do not.
-    domains = [digits] * 10
-    domains[0], domains[3] = (digits[:2] if first < "2" else digits[2:] for first in (number[-10], number[-7]))
-    return _punctuated_like(value, number[:-10] + "".join(cipher.permute_fields("phone", number[-10:], domains)))
+    """The calling code plays no part, so that a number's national notation stays linked with its international one."""
+    prefix, number = split_number(value)
+    domains = [digits[1:], *[digits] * (len(number) - 1)]
+    if is_north_american(prefix):
+        # Area codes and exchanges begin with 2 to 9 there. One that does not keeps its first digit.
+        domains[0], domains[3] = (first if first < "2" else digits[2:] for first in (number[0], number[3]))
+    return _punctuated_like(value, prefix + cipher.permute_characters("phone", number, domains))
+
+
+def _date_class(day: date) -> tuple[bool, bool, bool]:
+    return day.month < 10, day.day < 10, day.day <= 12
+
+
+@cache
+def _days_like(date_class: tuple[bool, bool, bool]) -> list[int]:
+    return [day for day in range(FIRST_DAY, LAST_DAY + 1) if _date_class(date.fromordinal(day)) == date_class]
 
 
 def _date(cipher: Feistel, value: str, month_first: bool) -> str:
-    order = "ymd" if value[:4].isdigit() else "mdy" if month_first and "/" in value else "dmy"
-    given = dict(zip(order, map(int, re.split(r"\D", value))))
-    day = date(given["y"], given["m"], given["d"]).toordinal()
-    new = date.fromordinal(*cipher.permute_fields("date", [day], [range(FIRST_DAY, LAST_DAY + 1)]))
-    fields = {"y": f"{new.year}", "m": f"{new.month:02}", "d": f"{new.day:02}"}
-    return _punctuated_like(value, "".join(fields[part] for part in order))
+    """A day keeps the widths of its numbers, and whether its day could be a month. So it fits every notation."""
+    parts = re.split(r"\D", value)
+    is_month_first = "/" in value and int(parts[0]) <= 12 and (month_first or int(parts[1]) > 12)
+    order = "ymd" if len(parts[0]) == 4 else "mdy" if is_month_first else "dmy"
+    given = date(*(int(parts[order.index(part)]) for part in "ymd"))
+    if not FIRST_DAY <= given.toordinal() <= LAST_DAY:
+        raise ValueError("outside the range of days")
+    days = _days_like(_date_class(given))
+    new = date.fromordinal(days[cipher.permute("date", bisect_left(days, given.toordinal()), len(days))])
+    fields = {"y": new.year, "m": new.month, "d": new.day}
+    return _punctuated_like(value, "".join(f"{fields[part]:0{len(old)}}" for part, old in zip(order, parts)))
 
 
 def _email(cipher: Feistel, value: str) -> str:
@@ -147,13 +195,18 @@ def _email(cipher: Feistel, value: str) -> str:
     return f"{cipher.permute_characters(f'email {domain.lower()}', mailbox)}@{domain}"
 
 
+_LETTERS = r"A-Za-zÀ-ÖØ-öø-\u024f\u0300-\u052f\u1e00-\u1eff"
+_HEX_GROUP = "[0-9A-Fa-f]{1,4}"
+_IBAN = r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)"
+
 # The shapes of personal data, in the order in which they are tried at a place.
 SHAPES = {
-    "email": r"[A-Za-z0-9][\w.%+-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
-    "iban": r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)",
-    "phone": r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+[1-9](?:[ .-]?\d){7,14}(?![.-]\d)",
+    "email": rf"[{_LETTERS}\d][{_LETTERS}\w.%+'-]{{0,63}}@(?:[{_LETTERS}\d-]{{1,63}}\.){{1,8}}[{_LETTERS}]{{2,24}}",
+    "iban": f"{_IBAN}|{_IBAN.replace('A-Z', 'a-z')}",
+    "ipv6": r"G(?:(?::G){7}|(?::G){0,6}::(?:G(?::G){0,6})?)(?![:.]\w)".replace("G", _HEX_GROUP),
     "ssn": r"\d{3}-\d\d-\d{4}",
-    "date": r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4}|\d\d-\d\d-\d{4}",
+    "date": r"\d{4}-\d\d-\d\d|\d{4}/\d\d?/\d\d?|\d\d?/\d\d?/\d{4}|(?<!\d\.)\d\d?\.\d\d?\.\d{4}|\d\d?-\d\d?-\d{4}",
+    "phone": PHONE_SHAPE,
     "ipv4": r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)",
     "card": r"(?<!\d\.)[2-6](?:\d{12,18}|\d{3}(?:[ -]\d{4}){3}|\d{3}[ -]\d{6}[ -]\d{4,5})",
 }
@@ -162,14 +215,14 @@ SHAPES = {
 _BEFORE, _AFTER = r"(?<![A-Za-z\d])", r"(?:(?![A-Za-z\d])|(?=T\d\d:))"
 _PATTERNS = {kind: re.compile(f"{_BEFORE}(?:{shape}){_AFTER}", re.ASCII) for kind, shape in SHAPES.items()}
 _ANY_SHAPE = re.compile(f"{_BEFORE}(?:{'|'.join(SHAPES.values())}){_AFTER}", re.ASCII)
-_MAY_HOLD_VALUES = r"@|\d[ .-]?\d"
+_MAY_HOLD_VALUES = r"@|::|\d[ .-]?\d"
 
 
 class _Rewriter:
     def __init__(self, cipher: Feistel, month_first: bool, kinds: Sequence[str] = tuple(SHAPES)):
         if not cipher.key:
             raise ValueError("pseudonyms need a secret key")
-        formats = {"email": _email, "iban": _iban, "phone": _phone, "ssn": _social_security}
+        formats = {"email": _email, "iban": _iban, "ipv6": _ipv6, "phone": _phone, "ssn": _social_security}
         formats |= {"date": partial(_date, month_first=month_first), "ipv4": _ipv4, "card": _card}
         chosen = {kind: partial(formats[kind], cipher) for kind in kinds}
         self._formats: dict[str, Callable[[str], str]] = {kind: chosen[kind] for kind in SHAPES if kind in chosen}
@@ -180,7 +233,7 @@ class _Rewriter:
             end = len(text)
             while match := _PATTERNS[kind].match(text, start, end):
                 try:
-                    return kind, replace(match[0])
+                    return kind, replace(whole_number(match[0]) if kind == "phone" else match[0])
                 except ValueError:
                     # The last group may be the next word rather than a part of the value.
                     end = start + match[0].rfind(" ")
@@ -230,26 +283,30 @@ def pseudonymize(
     """Add a struct with each whole ``text`` after the replacement, and its ``spans`` (kind, start, end) in code points.
 
     Cards (Luhn) keep their first digit, IBANs (modulo 97) their country, phone numbers their calling code and e-mail
-    addresses their domain. Social security numbers and IPv4 addresses stay in their valid ranges. Dates from 1900 to
-    2099 are permuted among those days, alike in every notation; those with slashes are read day first unless
+    addresses their domain. Social security numbers and IP addresses stay in their valid ranges. Dates from 1900 to
+    2099 are permuted among those days, alike in every notation; where slashes leave it open, the day is first unless
     ``month_first``. What fails validation is left alone. As with any permutation, one value in a format's whole range
     is expected to be its own pseudonym.
 
+    Too ambiguous to be replaced are dates with a two-digit year or a month's name, and phone numbers with neither a
+    calling code nor separators. A version number that is also a valid date is taken for one. ``phone_numbers`` tells
+    where a phone number ends when other numbers follow it.
+
     Where values overlap, the leftmost wins, then the first kind in ``SHAPES``. A null text stays null and an empty one
-    empty, both without spans.
+    empty, both without spans. Repeated rows get equal results, an empty table stays empty, and a given column named
+    like ``output`` stays as ``input_<output>``.
     """
     result = map_texts(documents.sparkSession, text, _Rewriter(Feistel(key), month_first, kinds).replace_all, _RESULT)
-    return documents.withColumn(output, result.withField("text", F.coalesce(result["text"], F.col(text))))
+    return with_output(documents, output, result.withField("text", F.coalesce(result["text"], F.col(text))))
 
 
 def restore_originals(
     documents: DataFrame, key: bytes, month_first: bool = False, result: str = "pseudonymized", output: str = "original"
 ) -> DataFrame:
     """Add the text from which ``pseudonymize`` made the struct ``result``, given the same key. Null stays null."""
-    prepare_workers(documents.sparkSession)
     rewriter = _Rewriter(Feistel(key, inverse=True), month_first)
 
     def restore(results: pa.Array) -> pa.Array:
         return rewriter.replace_spans(results)
 
-    return documents.withColumn(output, F.arrow_udf(restore, "string")(result))
+    return with_output(documents, output, F.arrow_udf(restore, "string")(result))

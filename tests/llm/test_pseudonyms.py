@@ -1,6 +1,8 @@
 """All personal data and keys in this file are made up for the tests."""
 
+import hmac
 import ipaddress
+import math
 import random
 import re
 from datetime import date, datetime, timedelta
@@ -36,6 +38,24 @@ VALUES = {
     "29.02.1984": "date",
     "Jo.Doe+7@example.com": "email",
     "jo.doe+7@EXAMPLE.com": "email",
+    "josé.garcia@example.com": "email",
+    "Müller@example.com": "email",
+    "anna@münchen.example": "email",
+    "иван.o'neil@example.com": "email",
+    "3/7/1984": "date",
+    "03.07.1984": "date",
+    "1.2.1984": "date",
+    "12/25/1984": "date",
+    "06 12 34 56 78": "phone",
+    "+33 6 12 34 56 78": "phone",
+    "0033 6.12.34.56.78": "phone",
+    "+44 (0)20 7946 0123": "phone",
+    "+49 30 123456": "phone",
+    "(030) 123456": "phone",
+    "de89 3704 0044 0532 0130 00": "iban",
+    "gb82west12345698765432": "iban",
+    "2001:db8::ff00:42:8329": "ipv6",
+    "2001:0DB8:0000:0000:0000:FF00:0042:8329": "ipv6",
 }
 
 
@@ -44,7 +64,7 @@ def results(spark, texts, key=KEY, **options):
 
 
 def shape(value):
-    return re.sub(r"\d", "9", re.sub("[a-z]", "a", re.sub("[A-Z]", "A", value)))
+    return [(sign.isdigit(), sign.isupper(), sign.isascii()) if sign.isalnum() else sign for sign in value]
 
 
 def passes_luhn(number):
@@ -67,6 +87,37 @@ def test_the_network_permutes_any_range(size):
     assert KEY.decode() not in repr(Feistel(KEY))
 
 
+def plain_feistel(label: str, number: int, size: int) -> int:
+    """Ten rounds on the two digits of a number in the base whose square holds ``size``, until the result fits."""
+    base = math.ceil(math.sqrt(size))
+    halves = [number // base, number % base]
+    for round_ in range(10):
+        mask = hmac.new(KEY, f"{label}|{size}|{round_}|{halves[-1]}".encode(), "sha256").hexdigest()
+        halves.append((halves[-2] + int(mask, 16)) % base)
+    image = halves[-2] * base + halves[-1]
+    return image if image < size else plain_feistel(label, image, size)
+
+
+def test_pseudonyms_equal_those_of_a_plain_network(pseudonyms):
+    assert pseudonyms["4111111111111111"][1:-1] == f"{plain_feistel('card 4', 11111111111111, 10**14):014}"
+    assert pseudonyms["+49 30 123456"].replace(" ", "") == f"+49{10**7 + plain_feistel('phone', 20123456, 9 * 10**7)}"
+    days = [(day, month, year) for year in range(1900, 2100) for month in range(1, 10) for day in range(1, 10)]
+    assert pseudonyms["3/7/1984"] == "%d/%d/%d" % days[plain_feistel("date", days.index((3, 7, 1984)), len(days))]
+
+
+def test_a_mailbox_with_accents_is_replaced_whole(pseudonyms):
+    assert not pseudonyms["josé.garcia@example.com"].startswith("jos")
+    assert not pseudonyms["Müller@example.com"].startswith("Mü")
+    assert not pseudonyms["anna@münchen.example"].startswith("anna")
+
+
+@pytest.mark.parametrize("after", [" 2024", " 7", " 12:30", " 99.50", " (2024)", " 10115 Berlin"])
+def test_a_phone_number_keeps_its_pseudonym_before_another_number(spark, pseudonyms, after):
+    phones = [value for value, kind in VALUES.items() if kind == "phone"]
+    found = results(spark, (phone + after for phone in phones))
+    assert [row.text for row in found] == [pseudonyms[phone] + after for phone in phones]
+
+
 def test_pseudonyms_differ_but_keep_format_and_validity(pseudonyms):
     for value, new in pseudonyms.items():
         assert new != value and shape(new) == shape(value)
@@ -82,6 +133,11 @@ def test_equal_values_stay_linked_across_notations(pseudonyms):
     assert re.sub(r"\D", "", pseudonyms["+1 (316) 555-0121"]) == "1" + pseudonyms["316.555.0121"].replace(".", "")
     assert datetime.strptime(pseudonyms["29.02.1984"], "%d.%m.%Y") == datetime.fromisoformat(pseudonyms["1984-02-29"])
     assert pseudonyms["Jo.Doe+7@example.com"].lower() == pseudonyms["jo.doe+7@EXAMPLE.com"].lower()
+    assert pseudonyms["gb82west12345698765432"].upper() == pseudonyms["GB82WEST12345698765432"]
+    assert "0{}.0{}.{}".format(*pseudonyms["3/7/1984"].split("/")) == pseudonyms["03.07.1984"]
+    assert pseudonyms["+33 6 12 34 56 78"].replace("+33 ", "0") == pseudonyms["06 12 34 56 78"]
+    assert pseudonyms["+44 (0)20 7946 0123"].replace("(0)", "") == pseudonyms["+44 20 7946 0123"]
+    assert len({ipaddress.IPv6Address(new) for value, new in pseudonyms.items() if VALUES[value] == "ipv6"}) == 1
 
 
 def test_neighbouring_values_and_the_end_of_a_very_long_text(spark, pseudonyms):
@@ -102,6 +158,7 @@ def test_different_values_never_collide_and_keys_matter(spark):
 
 def test_what_fails_validation_is_left_alone(spark):
     invalid = ["4111111111111112", "2023-02-30", "1850-01-01", "256.1.1.1", "01.2.3.4", "1.2.3.4.5", "666-12-3456"]
+    invalid += ["+33 6 12 34 56", "0.123456789", "01 02 03", "x[10::20] face::add", "12:30:45", "1:2:3:4:5:6:7:8::9"]
     texts = [*ODD_TEXTS, *invalid, "DE00370400440532013000", "f4111111111111111", "version 4.0, 12 @ 3"]
     assert [(row.text, row.spans) for row in results(spark, texts)] == [(text, []) for text in texts]
 
@@ -134,4 +191,8 @@ def test_query_leaves_no_personal_value_and_changes_nothing_else(spark, medium_t
         new = found[row["doc_id"]]
         assert new.n_pii == len(values) and not any(value in new.text for value in values)
         assert personal.sub("", new.text) == personal.sub("", row["text"])
-    assert any(row.n_pii for row in found.values())
+    assert any(row.n_pii for row in found.values()) and not any(row.rehearsal_key for row in found.values())
+
+
+def test_pseudonyms_under_the_public_key_are_marked(spark, small_tables):
+    assert pseudonymized_documents(spark, small_tables).select("rehearsal_key").distinct().collect() == [(True,)]
