@@ -44,3 +44,31 @@ SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_it
 FROM split LEFT JOIN hits USING (doc_id)
 WHERE doc_id IS NOT NULL
 """
+
+CLOSEST_DOCUMENTS = r"""
+WITH texts AS (
+    SELECT doc_id, NULL AS item_id, text FROM documents
+    UNION ALL SELECT NULL, item_id, text FROM benchmark),
+terms AS (
+    SELECT doc_id, item_id, term, count(*) AS tf
+    FROM (SELECT doc_id, item_id, unnest(regexp_extract_all(
+              translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+              '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+          FROM texts)
+    GROUP BY ALL),
+postings AS (
+    SELECT doc_id, term, tf, sum(tf) OVER (PARTITION BY doc_id) AS length, count(*) OVER (PARTITION BY term) AS df
+    FROM terms WHERE doc_id IS NOT NULL),
+corpus AS (SELECT count(DISTINCT doc_id) AS size, sum(tf) AS total FROM postings),
+impacts AS (
+    SELECT doc_id, term, floor(1000 * ln((2 * size + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * tf // (1000 * tf + 8 * (10 + 90 * length * size // total))) AS impact
+    FROM postings, corpus),
+scores AS (
+    SELECT item_id, impacts.doc_id, sum(impact)::BIGINT AS score
+    FROM terms JOIN impacts USING (term) WHERE terms.doc_id IS NULL
+    GROUP BY ALL)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INTEGER AS rank, doc_id, score
+FROM scores WHERE score > 0
+QUALIFY rank <= 10
+"""

@@ -1,8 +1,8 @@
 """Each operator applied, with production settings, to a whole table of a corpus folder.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, toxic), ``benchmark``
-(item_id, text), ``pages`` (page_id, url) and ``embeddings`` (vec_id, embedding), each as ``<table>.parquet``. Long
-outputs are summarised by digests, by which two runs can be compared.
+(item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding), each as ``<table>.parquet``.
+Long outputs are summarised by digests, by which two runs can be compared.
 """
 
 import logging
@@ -16,15 +16,19 @@ from tablemend.llm.batches import flat_values, map_lists
 from tablemend.llm.bpe import decode_ids, encode_texts, read_ranks
 from tablemend.llm.decontamination import find_benchmark_passages
 from tablemend.llm.embedding_dedup import group_similar_vectors
+from tablemend.llm.html_extraction import extract_main_text
 from tablemend.llm.language_id import fit_language_model, identify_languages
+from tablemend.llm.lexical_search import rank_documents
 from tablemend.llm.pretokens import tokenizer_file
 from tablemend.llm.pseudonyms import pseudonymize
 from tablemend.llm.sampling import is_held_out
 from tablemend.llm.secret_scan import BASE_RULES, find_secrets
 from tablemend.llm.simhash import group_near_duplicates
+from tablemend.llm.spelling import group_spelling_variants, word_occurrences
 from tablemend.llm.token_files import read_token_files, write_token_files
 from tablemend.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
 from tablemend.llm.url_filter import UrlRule, judge_urls
+from tablemend.llm.workers import prepare_session
 from tablemend.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -46,8 +50,8 @@ URL_RULES = (
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table of a corpus folder."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    """One table of a corpus folder. Every job here begins with this, so it also sets the session up."""
+    return prepare_session(spark).read.parquet(f"{folder}/{name}.parquet")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,7 +163,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with pseudonyms for its personal data, and where they stand as ``kind:start:end``.
 
-    The key is the session's ``spark.tablemend.pseudonym.secret``. Without it, this is a rehearsal that anyone can undo.
+    The key is the session's ``spark.tablemend.pseudonym.secret``. Without it, this is a rehearsal that anyone can undo,
+    and ``rehearsal_key`` is true on every row.
     """
     key = spark.conf.get(PSEUDONYM_KEY_SETTING, REHEARSAL_KEY)
     if key == REHEARSAL_KEY:
@@ -169,4 +174,21 @@ def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
         "pseudonymized.text",
         F.size("pseudonymized.spans").cast("bigint").alias("n_pii"),
         _listed(F.col("pseudonymized.spans")).alias("spans"),
+        F.lit(key == REHEARSAL_KEY).alias("rehearsal_key"),
     )
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every frequent word of the documents, with the much more frequent spelling that it is a variant of."""
+    return group_spelling_variants(word_occurrences(read_table(spark, folder, "documents")))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page, and its length in code points."""
+    extracted = extract_main_text(read_table(spark, folder, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def closest_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """For every benchmark item, the ten documents that match its terms best."""
+    return rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

@@ -1,7 +1,7 @@
 """Small corpora with awkward rows."""
 
 import random
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
@@ -79,3 +79,21 @@ def smallest_reachable(nodes: Iterable, edges: Iterable[tuple]) -> dict:
             groups.update(dict.fromkeys(small, large))
     least = {id(group): min(group) for group in {id(group): group for group in groups.values()}.values()}
     return {node: least[id(group)] for node, group in groups.items()}
+
+
+def plain_variants(counts: Mapping[str, int]) -> list[tuple]:
+    """The spelling variants of counted words by brute force: every possible edit of every word is looked up."""
+    words = {word: count for word, count in counts.items() if len(word) >= 6 and count >= 5}
+    signs, near, forms = {"", *"".join(words)}, {}, {}
+    for word in words:
+        places = range(len(word) + 1)
+        edits = {word[:place] + sign + word[place + gone :] for place in places for gone in (0, 1) for sign in signs}
+        near[word] = (edits & words.keys()) - {word}
+        dominant = (other for other in near[word] if words[other] >= 5 * words[word])
+        forms[word] = min(dominant, key=lambda other: (-words[other], other), default=None)
+
+    def root(word: str) -> str:
+        return root(forms[word]) if forms[word] else word
+
+    figures = {word: (count, len(near[word]), words.get(forms[word])) for word, count in words.items()}
+    return sorted((word, forms[word], root(word), *figures[word]) for word in words)
