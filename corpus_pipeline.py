@@ -8,7 +8,7 @@ neither toxic nor leaks, but they are copies of each other, so one of them stays
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemend.llm.batches import valid_text
+from tablemend.llm.batches import valid_text, with_output
 from tablemend.llm.bpe import decode_ids, encode_texts, read_ranks
 from tablemend.llm.decontamination import drop_contaminated
 from tablemend.llm.pretokens import tokenizer_file
@@ -16,6 +16,7 @@ from tablemend.llm.queries import RANK_FILE, corpus_toxicity_model, read_table
 from tablemend.llm.secret_scan import redact_secrets
 from tablemend.llm.simhash import drop_near_duplicates
 from tablemend.llm.toxicity import drop_toxic
+from tablemend.llm.workers import prepare_session
 from tablemend.operators.names import free_name
 from tablemend.sources.scratch import materialize, scratch_folder, temporary_results
 
@@ -27,6 +28,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group whose fingerprints link at 4 bits; of repeated rows, one."""
+    prepare_session(spark)
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
@@ -37,20 +39,22 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep all documents, with their secrets replaced by a marker and ``n_chars`` corrected."""
+    prepare_session(spark)
     return redact_secrets(docs, length="n_chars")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace ``text`` by ``token_ids``, ``n_tokens`` and ``round_trip``: whether the ids decode to the text.
 
-    These three take the place of any given columns of the same names.
+    A given column with one of these three names stays, with the prefix ``input_``.
     """
+    prepare_session(spark)
     ranks = read_ranks(tokenizer_file(RANK_FILE))
     decoded = free_name("decoded", docs)
     encoded = decode_ids(encode_texts(docs, ranks, output="token_ids"), ranks, "token_ids", decoded)
     round_trip = F.col(decoded) == valid_text("text").cast("binary")
-    counted = encoded.withColumns({"n_tokens": F.size("token_ids").cast("bigint"), "round_trip": round_trip})
-    return counted.drop("text", decoded)
+    counted = with_output(encoded, "n_tokens", F.size("token_ids").cast("bigint"))
+    return with_output(counted, "round_trip", round_trip).drop("text", decoded)
 
 
 STAGES = [
