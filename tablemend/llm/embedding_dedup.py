@@ -10,9 +10,10 @@ the vector follows only where that meets a similar one. So a vector without copi
 pair counts only in the first bucket that it shares, so that tasks can return link counts and spanning links instead
 of pairs.
 
-A tight cluster would crowd its buckets, and comparing all its members would take quadratic time. But vectors within
-half the threshold's angle of one pivot are within that angle of each other. So the vectors of crowded buckets are first
-gathered into such cliques. A clique's links are counted from its size, and its members only meet outsiders.
+A cluster of near copies would crowd all its buckets, and be compared pair by pair in each. So the vectors of crowded
+buckets are first gathered around pivots, and in the buckets they only meet outsiders. Vectors within half the
+threshold's angle of a pivot are within that angle of each other: the links of this core are counted from its size.
+Only the pairs that the angles leave undecided, those with a member outside the core, are compared, and only once.
 """
 
 import math
@@ -45,10 +46,11 @@ USUAL_BUCKET_SIZE = 256
 BLOCK_SIZE = 1024
 
 PIVOTS_PER_BUCKET = 8
-# Keeps the pairs of a clique clear of the threshold, whatever the rounding.
+# Keeps the pairs of a core clear of the threshold, whatever the rounding.
 ANGLE_MARGIN = 1e-6
 
-_PIVOTS = "bucket bigint, cliques array<bigint>, pivots array<array<double>>"
+_PIVOTS = "bucket bigint, pivots array<array<double>>"
+_COUNTED_LINKS = "node bigint, parent bigint, links bigint"
 
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
@@ -176,72 +178,89 @@ def _unit_rows(vectors: pa.Array) -> np.ndarray:
 
 
 def _pivots(threshold: float, sample: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """For each bucket, the mean directions of the densest places in a sample of it, each with a clique number."""
+    """For each bucket, the mean directions of the densest places in a sample of it."""
     for start, end in zip(bounds, bounds[1:]):
-        units, nodes = _unit_rows(sample["vector"][start:end]), sample["node"][start:end].to_numpy()
-        close, cliques, pivots = units @ units.T >= threshold, [], []
+        units = _unit_rows(sample["vector"][start:end])
+        close, pivots = units @ units.T >= threshold, []
         while len(pivots) < PIVOTS_PER_BUCKET and close.sum(axis=1).max() > 1:
-            densest = close.sum(axis=1).argmax()
-            mean = units[close[densest]].mean(axis=0)
-            cliques.append(-1 - nodes[densest])
+            neighbours = close[close.sum(axis=1).argmax()]
+            mean = units[neighbours].mean(axis=0)
             pivots.append(mean / np.linalg.norm(mean))
-            close &= ~close[densest]
+            close &= ~neighbours & (units @ pivots[-1] < threshold)
         if pivots:
-            bucket = sample["bucket"][start : start + 1]
-            yield pa.record_batch({"bucket": bucket, "cliques": [cliques], "pivots": [pivots]})
+            yield pa.record_batch({"bucket": sample["bucket"][start : start + 1], "pivots": [pivots]})
 
 
-def _join_cliques(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each vector the first pivot of its bucket that lies within half the threshold's angle, if any does."""
-    radius = math.acos(threshold) / 2 - ANGLE_MARGIN
+def _join_clusters(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each vector the ``cluster`` of its bucket's nearest pivot, if that is within the threshold's angle."""
     for batch in batches:
-        for bucket in pc.unique(batch["bucket"]):
+        for bucket in pc.unique(batch["bucket"]).to_pylist():
             rows = batch.filter(pc.equal(batch["bucket"], bucket))
             cosines = _unit_rows(rows["vector"]) @ np.array(rows["pivots"][0].as_py()).T
-            inside = np.arccos(cosines.clip(-1, 1)) <= radius
-            cliques = rows["cliques"][0].values.take(inside.argmax(axis=1))
-            yield rows.select(["node", "copies"]).append_column("clique", cliques).filter(inside.any(axis=1))
+            angles = np.arccos(cosines.max(axis=1).clip(-1, 1))
+            # Negative numbers cannot be taken for nodes. Like buckets, they are sorted by dimension.
+            clusters = -1 - PIVOTS_PER_BUCKET * bucket - cosines.argmax(axis=1)
+            cores = pa.array(clusters, mask=angles > math.acos(threshold) / 2 - ANGLE_MARGIN)
+            placed = rows.select(["node", "copies", "vector"]).append_column("cluster", pa.array(clusters))
+            yield placed.append_column("core", cores).filter(angles <= math.acos(threshold))
 
 
-def _cliques(distinct: DataFrame, crowded: DataFrame, threshold: float) -> DataFrame:
-    """(node, copies, clique) of the vectors near a pivot of their most crowded bucket. Clique numbers are negative.
+def _homes(distinct: DataFrame, crowded: DataFrame, block_size: int) -> DataFrame:
+    """(node, bucket, blocks): one bucket for each vector in a crowded one, as far as possible the same for a cluster.
 
-    Pivots come from one block of each bucket. They only decide how much work is saved, not which vectors link.
+    A vector chooses its most crowded bucket, and then follows the commonest choice among that bucket's vectors.
     """
     postings = lookup(distinct.select("node", F.explode("hashed.buckets").alias("bucket")), crowded, "bucket", "inner")
-    homes = postings.groupBy("node").agg(F.max(F.struct("size", "bucket", "blocks")).alias("home"))
-    homes = materialize(homes.select("node", "home.bucket", "home.blocks"))
-    members = materialize(sparse_lookup(distinct.select("node", "copies", "vector"), homes, "node", "inner"))
+    fullest = F.max(F.struct("size", "bucket"))["bucket"].alias("choice")
+    choices = materialize(postings.groupBy("node").agg(fullest, F.collect_list("bucket").alias("buckets")))
+    votes = choices.select(F.explode("buckets").alias("voter"), "choice").groupBy("voter", "choice").count()
+    leaders = votes.groupBy("voter").agg(F.max(F.struct("count", "choice"))["choice"].alias("bucket"))
+    homes = materialize(lookup(choices, leaders, {"choice": "voter"}).select("node", "bucket"))
+    sizes = homes.groupBy("bucket").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    return materialize(lookup(homes, sizes, "bucket"))
+
+
+def _clustered(distinct: DataFrame, homes: DataFrame, threshold: float) -> DataFrame:
+    """The vectors near a pivot of their home bucket. Those of a core have their ``cluster`` as ``core`` too.
+
+    Pivots come from one block of each home. They only decide how much work is saved, never whether a pair links.
+    """
+    vectors = distinct.select("node", "copies", "vector")
+    members = materialize(sparse_lookup(vectors, homes, "node", "inner"))
     sample = members.filter(F.hash("node") % F.col("blocks") == 0)
     pivots = materialize(map_groups(sample, ["bucket"], partial(_pivots, threshold), _PIVOTS, ["node"]))
-    offered = lookup(members, pivots, "bucket", "inner")
-    return materialize(offered.mapInArrow(partial(_join_cliques, threshold), "node long, copies long, clique long"))
+    offered, returns = lookup(members, pivots, "bucket", "inner"), f"{vectors.schema.toDDL()}, cluster long, core long"
+    return materialize(offered.mapInArrow(partial(_join_clusters, threshold), returns))
 
 
-def _links_within(cliques: DataFrame) -> DataFrame:
-    totals = cliques.groupBy("clique").agg(F.min("node").alias("parent"), F.sum("copies").alias("size"))
-    return lookup(cliques, totals, "clique").select("node", "parent", (F.col("size") - F.col("copies")).alias("links"))
+def _links_within(clustered: DataFrame, threshold: float, block_size: int) -> DataFrame:
+    """The links between members of one cluster: counted within its core, and verified for all other pairs."""
+    cores = clustered.dropna(subset="core").drop("vector")
+    totals = cores.groupBy("core").agg(F.min("node").alias("parent"), F.sum("copies").alias("size"))
+    counted = lookup(cores, totals, "core").select("node", "parent", F.col("size") - F.col("copies"))
+    members, verify = clustered.withColumnRenamed("cluster", "bucket"), partial(_links_beyond_cores, threshold)
+    return compare_within_buckets(members, "node", block_size, verify, _COUNTED_LINKS, "core").union(counted)
 
 
-def _groups(tiles: Tiles) -> np.ndarray:
-    """Numbers that two rows share only if they are in one clique."""
-    return pc.coalesce(tiles.rows["clique"], tiles.rows["node"]).to_numpy()
+def _groups(tiles: Tiles, settled: str) -> np.ndarray:
+    """Numbers that two rows share only if they have the same value in the column ``settled``."""
+    return pc.coalesce(tiles.rows[settled], tiles.rows["node"]).to_numpy()
 
 
 def _promising_postings(radius: int, tiles: Tiles) -> Iterator[pa.RecordBatch]:
-    """The rows that share their tile with a similar sketch from outside their clique."""
+    """The rows that share their tile with a similar sketch from outside their cluster."""
     words = flat_bytes(tiles.rows["sketch"])[0].view(np.uint64).reshape(len(tiles.rows), -1).T.copy()
-    promising, groups = np.zeros(len(tiles.rows), bool), _groups(tiles)
+    promising, groups = np.zeros(len(tiles.rows), bool), _groups(tiles, "cluster")
     for one, other in tiles.pairs():
         close = sum(np.bitwise_count(word[one] ^ word[other]).astype(np.uint16) for word in words) <= radius
         close &= groups[one] != groups[other]
         promising[one[close]] = promising[other[close]] = True
-    yield tiles.rows.select(["bucket", "node", "clique"]).filter(promising)
+    yield tiles.rows.select(["bucket", "node", "cluster"]).filter(promising)
 
 
-def _close_pairs(tiles: Tiles, threshold: float) -> Iterator[np.ndarray]:
-    """The row numbers of the pairs in the tiles whose cosine reaches the threshold, a bounded number at a time."""
-    found, count, groups = [], 0, _groups(tiles)
+def _close_pairs(tiles: Tiles, threshold: float, settled: str) -> Iterator[np.ndarray]:
+    """The row numbers of the unsettled pairs whose cosine reaches the threshold, a bounded number at a time."""
+    found, count, groups = [], 0, _groups(tiles, settled)
     for rows, matrix in _by_dimension(tiles.rows["vector"]):
         # Buckets are sorted by dimension, so the rows of one dimension are consecutive.
         units, base = matrix / np.linalg.norm(matrix, axis=1, keepdims=True), rows[0]
@@ -264,20 +283,28 @@ def _close_pairs(tiles: Tiles, threshold: float) -> Iterator[np.ndarray]:
         yield np.concatenate(found, axis=1)
 
 
+def _counted_links(tiles: Tiles, one: np.ndarray, other: np.ndarray) -> pa.RecordBatch:
+    node, copies = tiles.rows["node"].to_numpy(), tiles.rows["copies"].to_numpy()
+    nodes, roots = local_components(node[one], node[other])
+    links = np.zeros(len(nodes), np.int64)
+    np.add.at(links, nodes.searchsorted(node[np.r_[one, other]]), copies[np.r_[other, one]])
+    return pa.record_batch({"node": nodes, "parent": roots, "links": links})
+
+
+def _links_beyond_cores(threshold: float, tiles: Tiles) -> Iterator[pa.RecordBatch]:
+    return (_counted_links(tiles, *pairs) for pairs in _close_pairs(tiles, threshold, "core"))
+
+
 def _verified_links(index: CrossPolytopeIndex, threshold: float, tiles: Tiles) -> Iterator[pa.RecordBatch]:
-    node, copies, bucket = (tiles.rows[column].to_numpy() for column in ("node", "copies", "bucket"))
-    for pairs in _close_pairs(tiles, threshold):
+    bucket = tiles.rows["bucket"].to_numpy()
+    for pairs in _close_pairs(tiles, threshold, "cluster"):
         rows, (one, other) = np.unique(pairs, return_inverse=True)
         probed = index.buckets(tiles.rows["vector"].take(rows))
         earlier = np.where(probed < bucket[rows, None, None], probed, -1)
         for table in range(index.tables):
             new = ~_share_any(earlier[one, table], probed[other, table])
             one, other = one[new], other[new]
-        one, other = rows[one], rows[other]
-        nodes, roots = local_components(node[one], node[other])
-        links = np.zeros(len(nodes), np.int64)
-        np.add.at(links, nodes.searchsorted(node[np.r_[one, other]]), copies[np.r_[other, one]])
-        yield pa.record_batch({"node": nodes, "parent": roots, "links": links})
+        yield _counted_links(tiles, rows[one], rows[other])
 
 
 def _has_direction(vector: str) -> Column:
@@ -298,22 +325,23 @@ def _by_repetition(rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 def _find_links(distinct: DataFrame, index: CrossPolytopeIndex, threshold: float, block_size: int) -> DataFrame:
     """Rows of a ``node``, a ``parent`` that it is connected to, and a part of its number of verified ``links``."""
     bucket = F.explode("hashed.buckets").alias("bucket")
-    crowded, counted = crowded_buckets(distinct.select(bucket), block_size), []
+    crowded, within_clusters = crowded_buckets(distinct.select(bucket), block_size), []
     if crowded.isEmpty():
-        labelled = distinct.withColumn("clique", F.lit(None).cast("bigint"))
+        labelled = distinct.withColumn("cluster", F.lit(None).cast("bigint"))
     else:
-        cliques, crowded = _cliques(distinct, crowded, threshold), None
-        labelled, counted = lookup(distinct, cliques.drop("copies"), "node", one_to_one=True), [_links_within(cliques)]
-
-    sketched, sifted = labelled.select("node", "clique", "hashed.sketch", bucket), "bucket long, node long, clique long"
-    sift = partial(_promising_postings, _sketch_radius(threshold))
-    promising = compare_within_buckets(sketched, "node", block_size, sift, sifted, "clique", crowded)
-    wanted = materialize(promising.groupBy("node", "clique").agg(F.collect_set("bucket").alias("buckets")))
+        clustered, crowded = _clustered(distinct, _homes(distinct, crowded, block_size), threshold), None
+        labelled = lookup(distinct, clustered.select("node", "cluster"), "node", one_to_one=True)
+        within_clusters.append(_links_within(clustered, threshold, block_size))
+
+    sketched = labelled.select("node", "cluster", "hashed.sketch", bucket)
+    sift, sifted = partial(_promising_postings, _sketch_radius(threshold)), "bucket bigint, node bigint, cluster bigint"
+    promising = compare_within_buckets(sketched, "node", block_size, sift, sifted, "cluster", crowded)
+    wanted = materialize(promising.groupBy("node", "cluster").agg(F.collect_set("bucket").alias("buckets")))
     candidates = materialize(sparse_lookup(distinct.select("node", "copies", "vector"), wanted, "node", "inner"))
     postings = candidates.withColumn("bucket", F.explode("buckets")).drop("buckets")
-    verify, verified = partial(_verified_links, index, threshold), "node bigint, parent bigint, links bigint"
-    compared = compare_within_buckets(postings, "node", block_size, verify, verified, "clique")
-    return materialize(concat_tables([compared, *counted]))
+    verify = partial(_verified_links, index, threshold)
+    compared = compare_within_buckets(postings, "node", block_size, verify, _COUNTED_LINKS, "cluster")
+    return materialize(concat_tables([compared, *within_clusters]))
 
 
 def _linked_nodes(distinct: DataFrame, links: DataFrame) -> DataFrame:

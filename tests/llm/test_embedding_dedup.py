@@ -82,6 +82,17 @@ def test_twice_the_near_copies_shuffle_about_twice_the_rows(spark):
     assert shuffled(2000) < 2.3 * shuffled(1000)
 
 
+def test_loose_clusters_of_two_dimensions_link_only_their_close_pairs(spark):
+    chance, expected, vectors = np.random.default_rng(5), [], []
+    for dimension in (16, 48):
+        centres = np.tile(unit(chance.standard_normal(dimension)), (60, 1))
+        own = np.vstack([at_cosine(chance, centres, cosine) for cosine in (0.99, 0.97, 0.95)])
+        expected += brute_force(range(len(vectors), len(vectors) + len(own)), own)
+        vectors += own.tolist()
+    assert rows_of(group_similar_vectors(embeddings_of(spark, vectors), block_size=64)) == expected
+    assert min(links for _, links, *_ in expected) < 170
+
+
 def test_odd_vectors_and_keys(spark):
     unusable = [None, None, [], [0.0, -0.0], [0.0, 0.0], [1.0, None], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     usable = {10: [1e300, 1e300], 11: [1e-300, 1.1e-300], 12: [1.0, 1.0, 0.0], None: [2.0, 2.0], 13: [-1.0, -1.0]}
