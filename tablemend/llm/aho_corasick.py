@@ -14,15 +14,17 @@ Everything is a flat array, and a scan advances many stretches of its input in s
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import starmap
 
 import numpy as np
 
-from tablemend.llm.batches import concatenated_ranges
+from tablemend.llm.batches import bounded_ranges, concatenated_ranges, offsets_of
 
 LONGEST_WINDOW = 254
 
 # Longer runs of words are scanned as several lanes, each of which first catches up on one window.
-LANE_WORDS = 128
+LANE_WORDS = 48
+PAIRS_AT_ONCE = 1 << 19
 
 _NONE = -1
 _MIXERS = np.uint64([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F])
@@ -33,21 +35,25 @@ def _code(place: np.ndarray, depth: np.ndarray | int) -> np.ndarray:
     return place.astype(np.int64) << 8 | depth
 
 
-def _first_slot(state: np.ndarray, word: np.ndarray, slots: int) -> np.ndarray:
+def _hashed(state: np.ndarray, word: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first slot of a transition, and a tag from 1 to 255 by which most others in its way are told apart."""
     mixed = state.astype(np.uint64) * _MIXERS[0] + word.astype(np.uint64) * _MIXERS[1]
-    return ((mixed ^ mixed >> 29) * _MIXERS[0] >> 32).astype(np.int64) * slots >> 32
+    mixed ^= mixed >> 29
+    mixed *= _MIXERS[0]
+    return ((mixed >> 32) * slots >> 32).view(np.int64), np.maximum((mixed >> 24).astype(np.uint8), 1)
 
 
-def _hash_table(places: np.ndarray, states: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Each place under its state and word, with linear probing in a table that is at most half full."""
-    table = np.full(2 * len(places) + 1, _NONE, np.int32)
-    slots = _first_slot(states, words, len(table))
+def _hash_table(places: np.ndarray, states: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each place and its tag under its state and word, with linear probing in a table that is at most half full."""
+    table, tags = np.zeros(2 * len(places) + 1, np.int32), np.zeros(2 * len(places) + 1, np.uint8)
+    slots, own_tags = _hashed(states, words, len(table))
     while len(places):
-        free = table[slots] == _NONE
+        free = tags[slots] == 0
         table[slots[free]] = places[free]
-        waiting = table[slots] != places
-        places, slots = places[waiting], (slots[waiting] + 1) % len(table)
-    return table
+        placed = table[slots] == places
+        tags[slots[placed]] = own_tags[placed]
+        places, own_tags, slots = places[~placed], own_tags[~placed], (slots[~placed] + 1) % len(table)
+    return table, tags
 
 
 def _grouped(places: np.ndarray, states: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -76,8 +82,8 @@ class WindowAutomaton:
 
     ``words`` has the texts end to end, each from its entry in ``text_starts`` and followed by a gap. The first
     ``shared`` words from a place also stand at an earlier place, first at its ``parent``. ``branches`` is the hash
-    table of transitions. ``shortest`` is the length of the shortest whole text that ends at a place. ``patterns`` and
-    ``owners`` pair accepting states with their texts, except that a window's first text follows from its place.
+    table of transitions, with its ``tags``. ``shortest`` is the length of the shortest whole text that ends at a place.
+    ``patterns`` and ``owners`` pair accepting states with their texts; a window's first text follows from its place.
     """
 
     lengths: np.ndarray
@@ -86,6 +92,7 @@ class WindowAutomaton:
     shared: np.ndarray
     parent: np.ndarray
     branches: np.ndarray
+    tags: np.ndarray
     shortest: np.ndarray
     patterns: np.ndarray
     owners: np.ndarray
@@ -124,7 +131,7 @@ class WindowAutomaton:
         branches = _hash_table(forks, _code(parent[forks], shared[forks]), words[forks + shared[forks]])
         patterns, owners = np.concatenate(accepted, axis=1)
         order, lengths = np.argsort(patterns, kind="stable"), np.unique(np.r_[sizes[sizes > 0], window].clip(1, window))
-        return cls(lengths, words, starts, shared, parent.copy(), branches, shortest, patterns[order], owners[order])
+        return cls(lengths, words, starts, shared, parent.copy(), *branches, shortest, patterns[order], owners[order])
 
     def scan(self, words: np.ndarray, run_starts: np.ndarray, run_sizes: np.ndarray) -> Matches:
         """All matches within some runs of ``words``, which hold only words that occur in the automaton's texts."""
@@ -140,13 +147,14 @@ class WindowAutomaton:
         outputs = [np.zeros((2, 0), np.int64), *self._outputs(*np.concatenate(found, axis=1))]
         return Matches(*np.concatenate(outputs, axis=1))
 
-    def texts_with(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a pattern's place in the argument and a text that has the pattern."""
-        first, end = (np.searchsorted(self.patterns, patterns, side) for side in ("left", "right"))
+    def texts_with(self, patterns: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of a pattern's place in the argument and a text that has the pattern, a bounded number at a time."""
         windows = np.flatnonzero(patterns & 255 == self.window)
-        first_texts = np.searchsorted(self.text_starts, patterns[windows] >> 8, "right") - 1
-        listed = np.repeat(np.arange(len(patterns)), end - first)
-        return np.r_[windows, listed], np.r_[first_texts, self.owners[concatenated_ranges(first, end - first)]]
+        yield windows, np.searchsorted(self.text_starts, patterns[windows] >> 8, "right") - 1
+        first, end = (np.searchsorted(self.patterns, patterns, side) for side in ("left", "right"))
+        for some in starmap(np.arange, bounded_ranges(offsets_of(end - first), PAIRS_AT_ONCE)):
+            counts = end[some] - first[some]
+            yield np.repeat(some, counts), self.owners[concatenated_ranges(first[some], counts)]
 
     def _lanes(self, run_starts: np.ndarray, run_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The starts and sizes of the lanes, longest first."""
@@ -162,23 +170,27 @@ class WindowAutomaton:
         lanes = np.arange(len(word))
         while len(lanes):
             reached = self._transition(place[lanes], depth[lanes], word[lanes])
-            moved, lanes = lanes[reached != _NONE], lanes[reached == _NONE]
-            place[moved], depth[moved] = reached[reached != _NONE], depth[moved] + 1
+            moved, failed = np.flatnonzero(reached != _NONE), np.flatnonzero(reached == _NONE)
+            place[lanes[moved]] = reached[moved]
+            depth[lanes[moved]] += 1
+            lanes = lanes[failed]
             place[lanes], depth[lanes] = self._failure(place[lanes], depth[lanes])
 
     def _transition(self, place: np.ndarray, depth: np.ndarray, word: np.ndarray) -> np.ndarray:
         reached = np.where((depth < self.window) & (self.words[place + depth] == word), place, _NONE)
         asking = np.flatnonzero(reached == _NONE)
-        slots = _first_slot(_code(place[asking], depth[asking]), word[asking], len(self.branches))
+        slots, tag = _hashed(_code(place[asking], depth[asking]), word[asking], len(self.tags))
         while len(asking):
-            fork = self.branches[slots]
-            taken = np.flatnonzero(fork != _NONE)
-            asking, slots, fork = asking[taken], slots[taken], fork[taken]
-            shared = self.shared[fork]
-            fits = (self.parent[fork] == place[asking]) & (shared == depth[asking])
-            fits &= self.words[fork + shared] == word[asking]
-            reached[asking[fits]] = fork[fits]
-            asking, slots = asking[~fits], (slots[~fits] + 1) % len(self.branches)
+            found = self.tags.take(slots, mode="wrap")
+            likely, goes_on = np.flatnonzero(found == tag), found != 0
+            if len(likely):
+                own, fork = asking[likely], self.branches.take(slots[likely], mode="wrap")
+                shared = self.shared.take(fork)
+                fits = (self.parent.take(fork) == place[own]) & (shared == depth[own])
+                fits &= self.words.take(fork + shared) == word[own]
+                reached[own[fits]], goes_on[likely] = fork[fits], ~fits
+            rest = np.flatnonzero(goes_on)
+            asking, slots, tag = asking[rest], slots[rest] + 1, tag[rest]
         return reached
 
     def _failure(self, place: np.ndarray, depth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

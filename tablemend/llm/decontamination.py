@@ -39,9 +39,10 @@ def _by_text(values: pa.Array, owners: np.ndarray, texts: int) -> pa.Array:
     return list_array(values, offsets_of(np.bincount(owners, minlength=texts)))
 
 
-def _distinct_pairs(owners: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _distinct_pairs(owners: np.ndarray, values: np.ndarray) -> np.ndarray:
     span = values.max(initial=0) + 1
-    return np.divmod(np.unique(owners * span + values), span)
+    codes = np.sort(owners * span + values)
+    return np.stack(np.divmod(codes[np.diff(codes, prepend=-1) != 0], span))
 
 
 def _passages(texts: pa.Array, words: Terms, matches: Matches) -> tuple[pa.Array, np.ndarray]:
@@ -88,9 +89,9 @@ class _Scanner:
         matches = automaton.scan(numbers, starts, ends - starts)
 
         owners, patterns = _distinct_pairs(words.text_of(matches.last), matches.pattern)
-        found, sources = automaton.texts_with(patterns)
-        named = id_places[sources] != UNKNOWN
-        owners, items = _distinct_pairs(owners[found[named]], id_places[sources[named]])
+        hits = ((owners[found], id_places[sources]) for found, sources in automaton.texts_with(patterns))
+        named = [_distinct_pairs(hit[items != UNKNOWN], items[items != UNKNOWN]) for hit, items in hits]
+        owners, items = _distinct_pairs(*np.hstack(named))
         passages, n_hit = _passages(texts, words, matches)
         columns = [np.diff(words.offsets), passages, _by_text(ids.take(items), owners, len(texts)), n_hit]
         return pa.StructArray.from_arrays(columns, ["n_words", "passages", "items", "n_hit"])

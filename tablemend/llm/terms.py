@@ -10,6 +10,9 @@ from tablemend.llm.batches import binary_array, flat_bytes, offsets_of, text_sli
 
 UNKNOWN = -1
 
+# A few megabytes of text have about so many terms for each distinct one.
+USUAL_REPEATS = 10
+
 _SPACE = ord(" ")
 # Lower-cases A-Z and turns every ASCII character that is no letter or digit into a space. No byte moves.
 _NORMALISE = bytes(byte if byte > 0x7F or chr(byte).isalnum() else _SPACE for byte in range(256)).lower()
@@ -36,8 +39,13 @@ class Terms:
         return cls(terms, np.searchsorted(starts, text_starts), starts)
 
     def numbers_in(self, vocabulary: pa.Array) -> np.ndarray:
-        """Each term's place in a vocabulary, or ``UNKNOWN``."""
-        return pc.index_in(self.terms, vocabulary).fill_null(UNKNOWN).to_numpy()
+        """Each term's place in a vocabulary, or ``UNKNOWN``. The smaller of the two sides is put in a hash table."""
+        if len(vocabulary) * USUAL_REPEATS < len(self.terms):
+            return pc.index_in(self.terms, vocabulary).fill_null(UNKNOWN).to_numpy()
+        encoded = self.terms.dictionary_encode()
+        numbers = np.full(len(encoded.dictionary) + 1, UNKNOWN, np.int32)
+        numbers[pc.index_in(vocabulary, encoded.dictionary).fill_null(-1).to_numpy()] = np.arange(len(vocabulary))
+        return numbers[encoded.indices.to_numpy()]
 
     def text_of(self, places: np.ndarray) -> np.ndarray:
         """The text that each of some terms belongs to."""

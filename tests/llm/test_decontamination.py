@@ -51,7 +51,7 @@ def test_the_automaton_reports_every_occurrence_with_all_its_texts(texts, window
     automaton = WindowAutomaton.build(words, offsets_of(list(map(len, texts))), window)
     read = random.Random(seed).choices(words.tolist(), k=150 if len(words) else 0)
     matches = automaton.scan(np.array(read, np.int32), np.array([0]), np.array([len(read)]))
-    which, owners = automaton.texts_with(matches.pattern)
+    which, owners = np.hstack(list(automaton.texts_with(matches.pattern)))
     assert set(zip(matches.first[which], matches.last[which], owners)) == {
         (first, first + size - 1, number)
         for number, text in enumerate(texts)
