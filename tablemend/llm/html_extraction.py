@@ -7,6 +7,7 @@ menus and lists of teasers are dives too. Pages are read where they lie, without
 """
 
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, dropwhile, groupby
@@ -120,12 +121,19 @@ class LineBlocks:
         return "h1" in line.element.within
 
     def _weight(self, lines: Sequence[Line], stretch: _Stretch) -> tuple[bool, int]:
-        """A stretch in an article with the page's headline comes first, however short. Ties go to the earlier one."""
+        """A stretch that the page's headline belongs to comes first. Ties go to the earlier one.
+
+        Only the fullest box counts, so that a long thread of comments cannot outweigh the article.
+        """
         own, first = [lines[number] for number in stretch.numbers], stretch.numbers[0]
         article, is_main = own[0].element.article, "main" in own[0].element.within
-        has_headline = any(map(self._is_headline, lines[max(first - 1, 0) : first + len(own)]))
-        emphasis = EMPHASIS ** (bool(article or is_main) + has_headline)
-        return bool(article and "h1" in article.landmarks), emphasis * sum(line.plain for line in own)
+        boxes = Counter()
+        for line in own:
+            boxes[_pattern(line) if line.element.block is line.element.box else line.element.box] += line.plain
+        body = sum(line.plain for line in own if not self._is_headline(line))
+        has_headline = "h1" in article.landmarks if article else self.surge <= body < boxes.total()
+        is_led = any(map(self._is_headline, lines[max(first - 1, 0) : first + len(own)]))
+        return has_headline, EMPHASIS ** (bool(article or is_main) + is_led) * max(boxes.values())
 
     def __call__(self, pages: pa.Array) -> pa.Array:
         return pa.array(map(self.main_text, pages.to_pylist()), pa.string(), size=len(pages))

@@ -39,8 +39,10 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-# A word within a name such as ``siteFooter`` or ``ad-slot``. What follows "has", "with" or "no" is not the element.
-_NAME_WORD = re.compile(r"(?<![a-z])(?:has|with|no)[-_]\S*|([A-Z]?[a-z]+|[A-Z]+)")
+# The parts of a name such as ``siteFooter`` or ``ad-slot2``, but not of a generated one such as ``x4ad9f``. What
+# follows "has", "with" or "no" is not about the element itself.
+_NAME_PART = re.compile(r"(?<![^\W_])(?:(?:has|with|no)[-_]\S*|([A-Za-z]+)\d*(?![^\W_]))")
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read numbers of thousands of digits. Eight are beyond all characters already.
 _LONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*", re.ASCII)
@@ -96,7 +98,7 @@ def _opened(tag: str, attributes: str, parent: Element, number: int) -> Element:
     new.article = new if kind == "article" else parent.article
 
     names = "" if parent.within & {"pre", "code"} else f"{new.classes} {values.get('id', '')} {role or ''}"
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
+    words = {word.lower() for part in _NAME_PART.findall(names) for word in _WORD.findall(part)}
     marks = (words & FURNITURE_WORDS) | ({tag} if tag in FURNITURE_TAGS or tag == "form" else set())
     is_headline = marks == {"header"} and bool(new.article or words & ARTICLE_WORDS)
     is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))

@@ -25,9 +25,9 @@ LAYOUTS = {
         <div class="post"><h1>{title}</h1>{first}<div class="ad_slot">{advert}</div>{rest}</div>
         <div class="comment-list">{comment}{comment}{comment}</div><div id=sidebar>{sidebar}</div>
         <div class=siteFooter>{footer}</div></div>""",
-    "no hints": """<div class=a1>{menu}</div><div class=b2>{notice}</div><div class=c3><div class=d4><h1>{title}</h1>
-        {first}<div class=e5>{menu}</div>{rest}</div><div class=f6>{sidebar}{menu}</div>
-        <div class=g7><div class=h8>{comment}</div></div></div><div class=i9>{footer}</div>""",
+    "no hints": """<div class=a1>{menu}</div><div class=b2>{notice}</div><div class=c3><div class=x4ad9>
+        <h1>{title}</h1>{first}<div class=e5>{menu}</div>{rest}</div><div class=f6>{sidebar}{menu}</div>
+        <div class=g7>{thread}</div></div><div class=i9>{footer}</div>""",
     "table in a form": """<form><table><tr><td colspan=3>{site}<tr><td>{menu}<td><h1>{title}</h1>{first}{rest}
         <td>{advert}<tr><td>{footer}</table></form>""",
     "split article": """<div>{menu}</div><div class=t><h1>{title}</h1></div><div class=x>{first}</div>
@@ -45,6 +45,7 @@ def test_exactly_the_article_is_kept_in_every_layout(layout):
         blocks = [f"<p>{text}</p>" for text in paragraphs]
         parts = {name: prose(chance, chance.randint(2, 25)) for name in ("site", "notice", "advert", "footer")}
         parts |= {name: f"<p>{prose(chance, chance.randint(5, 80))}</p>" for name in ("comment", "sidebar")}
+        parts["thread"] = f"<div class=h8>{parts['comment']}</div>" * chance.randint(0, 60)
         menu = "<ul>" + "".join(f'<li><a href="/">{prose(chance, 6)}</a>' for _ in range(12)) + "</ul>"
         parts |= {"title": title, "first": "".join(blocks[:2]), "rest": "\n".join(blocks[2:]), "menu": menu}
         assert main_text(LAYOUTS[layout].format(**parts)) == " ".join([title, *paragraphs])
