@@ -3,6 +3,7 @@
 No range outgrows a set number of rows, so a table gets more ranges as it grows, and one change never rewrites more.
 """
 
+import json
 import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
@@ -100,7 +101,8 @@ class RangedTable:
     def _merged(self, places: Collection[int], changes: DataFrame, deleted: Column) -> tuple[DataFrame, DataFrame]:
         """The stored rows that stay in some ranges, and the new rows for them."""
         staying = drop_matching(self._read(places), changes, self._key, unique=True, heavy=True)
-        return staying, delete_where(changes.filter(self._place.isin(*places)), deleted).select(self._schema.names)
+        chosen = F.from_json(F.lit(json.dumps([own in places for own in range(len(self._ranges))])), "array<boolean>")
+        return staying, delete_where(changes.filter(chosen[self._place]), deleted).select(self._schema.names)
 
     def _described(self, kept: dict[int, _Range], written: Dataset) -> Dataset:
         """The kept and the written ranges in the order of their numbers, which is that of their keys."""
