@@ -21,7 +21,7 @@ def spark(tmp_path_factory):
 
 def given_tables(scale: str) -> str:
     if not os.environ.get("TEST_DATA_DIR"):
-        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
