@@ -26,6 +26,7 @@ from tablemend.sources.text_dump import (
 from tablemend.sources.working_copy import WorkingCopy
 
 UNREADABLE_RECORDS = "unreadable_records"
+DAMAGED_TABLES = "damaged_tables"
 
 
 def dump_snapshot(
@@ -101,13 +102,18 @@ def _losses(db: Snapshot, tables: Sequence[DumpedTable]) -> list[str]:
 
 
 def restore_snapshot(
-    spark: SparkSession, source: str, target: str | None = None, tables: Sequence[str] | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    tables: Sequence[str] | None = None,
+    salvage: bool = False,
 ) -> DataFrame:
     """Load everything that a text dump lists in place of whatever the target held. Returns a profile of the columns.
 
     With ``tables``, only those are loaded. A dump that another program has made has no list, so its tables must be
     named and get their declared schemas. Unreadable records are quarantined. The target stays as it was if a table is
-    absent, comes back with other rows or values than were dumped, or breaks its key.
+    absent, comes back with other rows or values than were dumped, or breaks its key. To ``salvage`` a damaged dump,
+    other rows and values are only reported.
     """
     wanted = _wanted(spark, source, tables)
     target = target or scratch_folder(spark, "restored")
@@ -120,8 +126,10 @@ def restore_snapshot(
             db.warn(UNREADABLE_RECORDS, concat_labelled("table_name", unreadable), "unreadable records")
             # The warning names the folder of these records, which is of most use if the restore fails.
             db.finish_writes()
-        if losses:
+        if losses and not salvage:
             raise DataError(f"the dump in {source} is damaged: {'; '.join(losses)}")
+        if losses:
+            db.warn_about(DAMAGED_TABLES, losses, "tables that differ from what was dumped")
         if keys := {table.name: table.key for table in wanted if table.key.columns}:
             require_no_rows(key_violations(db, keys), "keys are null or come twice")
     return profile_columns(spark, db)

@@ -8,7 +8,7 @@ import pytest
 from tablemend.errors import DataError, SnapshotError
 from tablemend.partners.channels import prune_channel_members
 from tablemend.snapshots.profile import checksum_columns
-from tablemend.snapshots.restore import UNREADABLE_RECORDS, dump_snapshot, restore_snapshot
+from tablemend.snapshots.restore import DAMAGED_TABLES, UNREADABLE_RECORDS, dump_snapshot, restore_snapshot
 from tablemend.sources import folders
 from tablemend.sources.schemas import MEMBERSHIPS, PARTNERS, REGISTRY, TEMPLATES, Key
 from tablemend.sources.snapshot import latest_version, load_snapshot
@@ -112,6 +112,13 @@ def test_a_dump_that_differs_from_its_contents_is_not_restored(spark, dump, targ
     assert latest_version(spark, target) is None
 
 
+def test_a_damaged_dump_is_salvaged_on_request_and_its_losses_are_reported(spark, dump, target):
+    restore_snapshot(spark, changed_copy(dump, links="\n".join(LINKS)[:-3]), target, salvage=True)
+    db = load_snapshot(spark, target)
+    assert (db["links"].count(), db.report(UNREADABLE_RECORDS).count()) == (2, 1)
+    assert rows_of(db.report(DAMAGED_TABLES)) == [("links has 2 readable rows instead of 3",)]
+
+
 def test_a_stray_record_is_quarantined_when_all_listed_rows_are_there(spark, dump, target):
     restore_snapshot(spark, changed_copy(dump, links="\n".join([*LINKS, '{"id": 9, "oth'])), target, ["links"])
     db = load_snapshot(spark, target)
