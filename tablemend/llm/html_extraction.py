@@ -40,9 +40,13 @@ def _around(box: Element) -> Element | None:
 
 
 def _pattern(line: Line) -> tuple:
-    """What the lines in a series of like boxes have in common, as in an article with a box for each paragraph."""
+    """What the lines in a series of like boxes have in common, as in an article with a box for each paragraph.
+
+    Nameless boxes of several lines are the areas of a layout rather than a series.
+    """
     box = line.element.box
-    return _around(box), box.tag.replace("th", "td"), box.classes, line.element.block is box
+    name = box.label if box.label or box.lines == 1 or box.tag == "section" else box.number
+    return _around(box), box.tag.replace("th", "td"), name, line.element.block is box
 
 
 def _frame(lines: Sequence[Line]) -> Element:
@@ -55,6 +59,12 @@ def _frame(lines: Sequence[Line]) -> Element:
     return middle.article or box
 
 
+def _is_beside(box: Element, frame: Element) -> bool:
+    """Whether a box is the frame, or shares with it a box smaller than the page."""
+    outer = _around(frame)
+    return box is frame or bool(outer and outer.parent and outer.holds(box))
+
+
 def _without_menus(lines: Sequence[Line]) -> Iterator[Line]:
     """Drop the runs of lines that are little but several links. A single link may well be a paragraph or headline."""
     for is_linked, run in groupby(lines, lambda line: line.links > 0 and 4 * line.plain < len(line.text)):
@@ -85,15 +95,14 @@ class LineBlocks:
 
         # Pictures and adverts make the curve dive within an article. It goes on at later surges in boxes of the same
         # class, and everywhere within its frame, where short lines count too.
-        patterns = {_pattern(lines[number]) for number in kept if lines[number].element.box.classes}
+        patterns = {_pattern(lines[number]) for number in kept if lines[number].element.box.label}
         for stretch in () if frame.article else stretches:
             kept.update(number for number in stretch.from_surge(self.surge) if _pattern(lines[number]) in patterns)
-        if frame.parent:
-            kept.update(number for number, line in enumerate(lines) if frame.holds(line.element))
-        else:
-            kept.update(number for number in main.numbers if lines[number].element.box is frame)
-        if min(kept) and self._is_headline(lines[min(kept) - 1]) and not self._is_headline(lines[min(kept)]):
-            kept.add(min(kept) - 1)
+        kept.update(number for number in main.numbers if _is_beside(lines[number].element.box, frame))
+        kept.update(number for number, line in enumerate(lines) if frame.parent and frame.holds(line.element))
+        first = min(kept)
+        if first and self._is_headline(lines[first - 1]) and lines[first].element.block.tag not in ("h1", "h2"):
+            kept.add(first - 1)
         return " ".join(line.text for line in _without_menus([lines[number] for number in sorted(kept)]))
 
     def _blank_lines(self, one: Line, other: Line) -> int:

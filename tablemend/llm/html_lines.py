@@ -8,6 +8,7 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from string import digits
 
 # Elements that divide a page into areas, and those that only begin a new line within one.
 BOXES = frozenset("article aside center dialog div footer form header main nav section td th".split())
@@ -25,9 +26,9 @@ ENDS |= dict.fromkeys(("td", "th"), ("td", "th"))
 FURNITURE_TAGS = frozenset("aside audio button dialog footer header label menu nav object select svg video".split())
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright disclaimer footer gdpr header masthead menu modal nav "
-    "navbar navigation newsletter notice pager pagination popup promo related replies reply share sharing sidebar "
-    "signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "complementary consent contentinfo cookie cookies copyright disclaimer discussion footer gdpr header masthead menu "
+    "modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply respond "
+    "responses share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 ARTICLE_WORDS = frozenset(("article", "entry", "post", "story"))
 
@@ -50,15 +51,19 @@ _LONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*", re.ASCII)
 
 @dataclass(eq=False, repr=False, slots=True)
 class Element:
-    """An element, numbered in page order up to its ``last`` descendant. ``box`` is the nearest one, itself included."""
+    """An element, numbered in page order up to its ``last`` descendant. ``box`` is the nearest one, itself included.
+
+    ``label`` has its classes and its id without digits. Of a box, ``lines`` counts those that begin in no inner box.
+    """
 
     tag: str
     number: int
     parent: "Element | None" = None
-    classes: str = ""
+    label: str = ""
     is_furniture: bool = False
     last: int = 0
     characters: int = 0
+    lines: int = 0
     landmarks: set[str] = field(default_factory=set)
     within: frozenset[str] = frozenset()
     box: "Element | None" = None
@@ -91,13 +96,14 @@ def _opened(tag: str, attributes: str, parent: Element, number: int) -> Element:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     role = "article" if values.get("itemprop") == "articleBody" else values.get("role")
     kind = role if role in ("article", "main") else tag
-    new = Element(tag, number, parent, values.get("class", ""), landmarks={kind} & {"h1", "article", "main"})
+    label = f"{values.get('class', '')} {values.get('id', '').rstrip(digits)}".strip()
+    new = Element(tag, number, parent, label, landmarks={kind} & {"h1", "article", "main"})
     is_context = kind in ("h1", "main", "pre", "code") or (tag == "a" and "href" in values)
     new.within = parent.within | {kind} if is_context else parent.within
     new.box, new.block = new if tag in BOXES else parent.box, new if tag in BLOCKS else parent.block
     new.article = new if kind == "article" else parent.article
 
-    names = "" if parent.within & {"pre", "code"} else f"{new.classes} {values.get('id', '')} {role or ''}"
+    names = "" if parent.within & {"pre", "code"} else f"{label} {role or ''}"
     words = {word.lower() for part in _NAME_PART.findall(names) for word in _WORD.findall(part)}
     marks = (words & FURNITURE_WORDS) | ({tag} if tag in FURNITURE_TAGS or tag == "form" else set())
     is_headline = marks == {"header"} and bool(new.article or words & ARTICLE_WORDS)
@@ -174,4 +180,5 @@ def text_lines(markup: str) -> list[Line]:
             visible = [(len(" ".join(text.split())), element) for text, element in pieces if not text.isspace()]
             plain = [size for size, element in visible if "a" not in element.within]
             lines.append(Line(" ".join(words), len(visible) - len(plain), sum(plain), visible[0][1]))
+            lines[-1].element.box.lines += 1
     return lines

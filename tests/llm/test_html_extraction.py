@@ -30,6 +30,10 @@ LAYOUTS = {
         <div class=g7>{thread}</div></div><div class=i9>{footer}</div>""",
     "table in a form": """<form><table><tr><td colspan=3>{site}<tr><td>{menu}<td><h1>{title}</h1>{first}{rest}
         <td>{advert}<tr><td>{footer}</table></form>""",
+    "ids": """<div id=top><h1>{site}</h1></div><div id=left><h2>{title}</h2>{first}{rest}</div>
+        <div id=right>{sidebar}</div><div id=bottom>{footer}</div>""",
+    "nameless": """<div>{menu}</div><div>{notice}</div><div><h1>{title}</h1>{first}{rest}</div>
+        <div><h3>{site}</h3>{sidebar}</div><div><p>{footer}</div>""",
     "split article": """<div>{menu}</div><div class=t><h1>{title}</h1></div><div class=x>{first}</div>
         <div>{advert}</div><div class=x>{rest}</div><div>{footer}</div>""",
 }
