@@ -7,6 +7,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh32_intdigest
 
 from tablemend.errors import PlanError
 from tablemend.llm.batches import as_bytes, binary_array, flat_bytes, list_array
@@ -46,12 +47,36 @@ def cut_into_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return binary_array(data, bounds), np.searchsorted(bounds, offsets)
 
 
+class _Cache:
+    """Chunks and their packed ids, found through the sorted hashes of the chunks and then compared."""
+
+    def __init__(self):
+        # The empty chunk has no ids. Under the highest hash, it also ends every search.
+        self.chunks = self.ids = pa.array([b""], pa.large_binary())
+        self._hashes, self._entries = np.uint32([2**32 - 1]), np.int32([0])
+
+    def find(self, chunks: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """The entry of each chunk, or -1. Of two chunks with one hash, only the later one is found."""
+        order, entries = np.argsort(hashes), np.empty(len(hashes), np.int64)
+        entries[order] = self._entries[self._hashes.searchsorted(hashes[order])]
+        return np.where(pc.equal(self.chunks.take(entries), chunks), entries, -1)
+
+    def add(self, chunks: pa.Array, hashes: np.ndarray, ids: pa.Array) -> np.ndarray:
+        """Returns the new entries."""
+        order, entries = np.argsort(hashes), len(self.chunks) + np.arange(len(chunks))
+        places = self._hashes.searchsorted(hashes[order])
+        self._hashes = np.insert(self._hashes, places, hashes[order])
+        self._entries = np.insert(self._entries, places, entries[order])
+        self.chunks = pa.concat_arrays([self.chunks, chunks])
+        self.ids = pa.concat_arrays([self.ids, ids])
+        return entries
+
+
 class ChunkEncoder:
     """Encodes texts by way of their distinct chunks. ``encode_chunks`` gives each chunk's ids as packed int32."""
 
     def __init__(self, encode_chunks: Callable[[list[bytes]], Iterable[bytes]]):
-        self._encode_chunks = encode_chunks
-        self._chunks = self._ids = pa.array([], pa.large_binary())
+        self._encode_chunks, self._cache = encode_chunks, _Cache()
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         chunks, text_offsets = cut_into_chunks(texts)
@@ -61,16 +86,14 @@ class ChunkEncoder:
 
     def _packed_ids(self, chunks: pa.Array) -> pa.Array:
         """The ids of distinct chunks. A full cache starts again from these, which include all frequent ones."""
-        places = pc.index_in(self._chunks, value_set=chunks)
-        entries = np.full(len(chunks), -1)
-        entries[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        hashes = np.fromiter(map(xxh32_intdigest, as_bytes(chunks)), np.uint32)
+        entries = self._cache.find(chunks, hashes)
         missing = np.flatnonzero(entries < 0)
-        entries[missing] = len(self._chunks) + np.arange(len(missing))
         new = chunks.take(missing)
         new_ids = pa.array(list(self._encode_chunks(as_bytes(new))), pa.large_binary())
-        self._chunks = pa.concat_arrays([self._chunks, new])
-        self._ids = pa.concat_arrays([self._ids, new_ids])
-        packed = self._ids.take(entries)
-        if self._chunks.nbytes + self._ids.nbytes > CACHE_BYTES:
-            self._chunks, self._ids = chunks, packed
+        entries[missing] = self._cache.add(new, hashes[missing], new_ids)
+        packed = self._cache.ids.take(entries)
+        if self._cache.chunks.nbytes + self._cache.ids.nbytes > CACHE_BYTES:
+            self._cache = _Cache()
+            self._cache.add(chunks, hashes, packed)
         return packed

@@ -6,7 +6,9 @@ before it. Row groups and pages are small and indexed, so a filter on the key re
 a query on metadata or lengths reads no ids at all.
 """
 
+import codecs
 import math
+import re
 from array import array
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -35,8 +37,12 @@ _OWN_COLUMNS = (
 )
 _OWN_NAMES = tuple(column.name for column in _OWN_COLUMNS)
 
-# How a byte-level vocabulary spells a space.
-_SPACE = "\N{LATIN CAPITAL LETTER G WITH DOT ABOVE}"
+# How a byte-level vocabulary spells the bytes: visible ones as themselves, and the others in order from U+0100.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SPELLING = "".join(chr(256 + _INVISIBLE_BYTES.index(n)) if n in _INVISIBLE_BYTES else chr(n) for n in range(256))
+
+# In UTF-8, a word of Latin letters up to U+01FF, which the split pattern leaves in one piece.
+_LATIN_WORD = re.compile(rb" ?(?:[A-Za-z]|\xc3[^\x97\xb7]|[\xc4-\xc7].)+")
 
 
 @dataclass(frozen=True)
@@ -100,8 +106,8 @@ class _Encoder:
     def _encode_chunks(self, chunks: list[bytes]) -> Iterator[bytes]:
         split, tokenize = self._tokenizer.pre_tokenizer.pre_tokenize_str, self._tokenizer.model.tokenize
         for chunk in chunks:
-            if chunk[0] == ord(" ") and chunk[1:].isalpha():
-                tokens = tokenize(_SPACE + chunk[1:].decode())
+            if chunk.removeprefix(b" ").isalpha() or _LATIN_WORD.fullmatch(chunk):
+                tokens = tokenize(codecs.charmap_decode(chunk, "strict", _SPELLING)[0])
             else:
                 tokens = [token for piece, _ in split(chunk.decode()) for token in tokenize(piece)]
             yield array("i", [token.id for token in tokens]).tobytes()

@@ -4,12 +4,14 @@ from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tablemend.llm import pretokens, token_files
 from tablemend.llm.pretokens import tokenizer_file
 from tablemend.llm.queries import TOKENIZER_FILE, stored_tokens
 from tablemend.llm.token_files import Layout, read_token_files, write_token_files
@@ -63,6 +65,15 @@ def test_layout_allows_selective_reads(spark, target, encoding, stored_as):
     assert "tokens:array" not in final_plan(stored.select("doc_id", "start", "n_tokens"))
 
 
+@pytest.mark.parametrize("hashes", [3, 2**32])
+def test_cached_words_and_accented_ones_get_the_librarys_ids_even_if_hashes_collide(monkeypatch, hashes):
+    monkeypatch.setattr(pretokens, "xxh32_intdigest", lambda chunk: zlib.crc32(chunk) % hashes)
+    encoder = token_files._Encoder(Path(tokenizer_file(TOKENIZER_FILE)).read_text(encoding="utf-8"))
+    texts = [f"{sign}{sign} é{sign}é {sign}s'{sign}" for sign in map(chr, range(0x250))]
+    for some in (texts[:300], texts, texts[::-1]):
+        assert [[*ids, 2] for ids in encoder(pa.array(some)).to_pylist()] == library_ids(some)
+
+
 def test_the_number_of_shards_follows_the_size_of_the_texts(spark, target):
     wanted = 5 * spark.sparkContext.defaultParallelism
     documents = documents_of(spark, ["x" * 10] * 10 * wanted)
