@@ -9,15 +9,22 @@ from tablemend.errors import DataError
 from tablemend.operators.joins import concat_labelled
 from tablemend.snapshots.profile import profile_tables
 from tablemend.sources import folders
+from tablemend.sources.layouts import arrangement_of, write_like
 from tablemend.sources.scratch import scratch_folder
 from tablemend.sources.snapshot import MAINTENANCE, Snapshot, Source, latest_version, load_snapshot
-from tablemend.sources.working_copy import WorkingCopy, write_snapshot
+from tablemend.sources.working_copy import WorkingCopy
 
 
 def copy_tables(db: Snapshot, folder: str, tables: Sequence[str] | None = None, **properties) -> Snapshot:
-    """Write a self-contained copy of all or some tables, whose manifest lists them with their row counts."""
-    copied = {table: db.stored(table) for table in tables or db.table_names}
-    return write_snapshot(db.spark, copied, folder, **properties)
+    """Write a self-contained copy of all or some tables, whose manifest lists them with their row counts.
+
+    Sorted and clustered tables stay so.
+    """
+    with WorkingCopy(db.spark, folder) as copy:
+        copy.properties.update(properties)
+        for table in tables or db.table_names:
+            write_like(copy, table, db.stored(table), arrangement_of(db, table))
+    return load_snapshot(db.spark, folder)
 
 
 def verify_export(export: Snapshot) -> None:

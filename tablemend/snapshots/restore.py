@@ -12,6 +12,7 @@ from tablemend.operators.joins import concat_labelled
 from tablemend.operators.names import column_named
 from tablemend.snapshots.profile import profile_columns
 from tablemend.sources import folders
+from tablemend.sources.layouts import write_like
 from tablemend.sources.schemas import COLUMNS, KEYS, Key, declared_schema
 from tablemend.sources.scratch import scratch_folder
 from tablemend.sources.snapshot import Snapshot, Source, load_snapshot
@@ -113,7 +114,7 @@ def restore_snapshot(
     With ``tables``, only those are loaded. A dump that another program has made has no list, so its tables must be
     named and get their declared schemas. Unreadable records are quarantined. The target stays as it was if a table is
     absent, comes back with other rows or values than were dumped, or breaks its key. To ``salvage`` a damaged dump,
-    other rows and values are only reported.
+    other rows and values are only reported. Tables that were sorted or clustered are arranged again once loaded.
     """
     wanted = _wanted(spark, source, tables)
     target = target or scratch_folder(spark, "restored")
@@ -121,6 +122,9 @@ def restore_snapshot(
 
     with WorkingCopy(spark, target) as db:
         unreadable = _load(db, source, wanted)
+        for table in wanted:
+            if table.arrangement:
+                write_like(db, table.name, db.stored(table.name), table.arrangement)
         losses = _losses(db, wanted)
         if unreadable:
             db.warn(UNREADABLE_RECORDS, concat_labelled("table_name", unreadable), "unreadable records")

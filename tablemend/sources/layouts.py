@@ -1,9 +1,9 @@
 """Ways to arrange a stored table for the queries that will read it. To every other reader it stays plain Parquet."""
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +18,12 @@ from tablemend.sources.working_copy import WorkingCopy
 
 ROW_GROUP_ROWS = 1 << 16
 
-CLUSTERING = "clustering"
+SORTING, CLUSTERING = "sorting", "clustering"
 BUCKETED, HOT = "bucketed", "hot"
 
+# The settings of a table's sorting or clustering, under that name. Empty for a table that has neither.
+Arrangement = Mapping[str, Mapping]
+
 
 def write_sorted(
     db: WorkingCopy, table: str, rows: DataFrame, columns: Sequence[str], row_group_rows: int = ROW_GROUP_ROWS
@@ -34,7 +37,8 @@ def write_sorted(
     def save(arranged: DataFrame, folder: str) -> None:
         arranged.write.option("parquet.block.row.count.limit", row_group_rows).parquet(folder)
 
-    db.write_arranged(table, rows.sortWithinPartitions(*map(column_named, columns)), save)
+    describe = partial(replace, layout={SORTING: {"columns": list(columns), "row_group_rows": row_group_rows}})
+    db.write_arranged(table, rows.sortWithinPartitions(*map(column_named, columns)), save, describe)
 
 
 @contextmanager
@@ -100,9 +104,9 @@ def materialize_clustered(rows: DataFrame, folder: str, clustering: Clustering)
     return clustering.read(rows.sparkSession, clustering.paths(rows.sparkSession, folder), rows.schema)
 
 
-def write_clustered(db: WorkingCopy, table: str, clustering: Clustering) -> None:
-    """Store a table again, clustered by a key. It stays so until a job changes it."""
-    rows = db.stored(table)
+def write_clustered(db: WorkingCopy, table: str, clustering: Clustering, rows: DataFrame | None = None) -> None:
+    """Store a table again, or ``rows`` in its place, clustered by a key. It stays so until a job changes it."""
+    rows = db.stored(table) if rows is None else rows
     usual_rows, hot_rows = clustering.split(rows)
 
     def describe(stored: Dataset) -> Dataset:
@@ -112,6 +116,21 @@ def write_clustered(db: WorkingCopy, table: str, clustering: Clustering) -> None
     db.write_arranged(table, usual_rows, partial(clustering.save, hot_rows=hot_rows), describe)
 
 
+def arrangement_of(db: Snapshot, table: str) -> Arrangement:
+    """What a copy has to know of a table's layout. Key ranges are left out: the next merge cuts them again."""
+    return {kind: settings for kind, settings in db.layout(table).items() if kind in (SORTING, CLUSTERING)}
+
+
+def write_like(db: WorkingCopy, table: str, rows: DataFrame, arrangement: Arrangement) -> None:
+    """Store the rows of a copied table so that queries on it are as cheap as those on the original."""
+    if CLUSTERING in arrangement:
+        write_clustered(db, table, Clustering(**arrangement[CLUSTERING]), rows)
+    elif SORTING in arrangement:
+        write_sorted(db, table, rows, **arrangement[SORTING])
+    else:
+        db.write(table, rows)
+
+
 def parts_by_key(db: Snapshot, table: str, key: str) -> list[DataFrame]:
     """A table as parts of which no two share a key. Of one clustered by that key, Spark knows the first's buckets."""
     clustering = db.layout(table).get(CLUSTERING)

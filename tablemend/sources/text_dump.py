@@ -6,7 +6,7 @@ digest of its values. It is written last, so a dump that was stopped has none.
 
 import json
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -21,6 +21,7 @@ from tablemend.operators.compare import digest, row_hash
 from tablemend.operators.names import column_named, free_name
 from tablemend.session import side_by_side
 from tablemend.sources import folders
+from tablemend.sources.layouts import Arrangement, arrangement_of
 from tablemend.sources.schemas import KEYS, NO_KEY, Key
 from tablemend.sources.snapshot import Snapshot
 from tablemend.sources.working_copy import REPORTS
@@ -45,6 +46,7 @@ class DumpedTable:
     is_report: bool = False
     rows: int | None = None
     digest: str | None = None
+    arrangement: Arrangement = field(default_factory=dict)
 
     @property
     def label(self) -> str:
@@ -103,7 +105,10 @@ def write_text_dump(
     if folders.list_names(db.spark, folder):
         raise SnapshotError(f"a dump needs a new folder rather than {folder}")
     schemas = {name: db.stored(name).schema for name in db.table_names}
-    tables = [DumpedTable(name, schema, _key_of(name, schema, keys or {})) for name, schema in schemas.items()]
+    tables = [
+        DumpedTable(name, schema, _key_of(name, schema, keys or {}), arrangement=arrangement_of(db, name))
+        for name, schema in schemas.items()
+    ]
     tables += [DumpedTable(name, db.report(name).schema, is_report=True) for name in db.report_names]
     contents = side_by_side(db.spark, partial(_write_table, db, folder, compression), tables)
     folders.create_text(db.spark, f"{folder}/{CONTENTS}", json.dumps([table.to_json() for table in contents], indent=1))
