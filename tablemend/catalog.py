@@ -26,6 +26,7 @@ from tablemend.snapshots import (
     attachments,
     compare,
     configuration,
+    dump_audit,
     edits,
     housekeeping,
     integrity,
@@ -48,6 +49,7 @@ JOBS = (
     final_step.resume_final_step,
     schema_upgrade.upgrade_schema_version,
     restore.dump_snapshot,
+    dump_audit.verify_dump,
     restore.restore_snapshot,
     sanitize.sanitize_snapshot,
     publish.publish_snapshot,

@@ -18,8 +18,8 @@ from tablemend.sources.scratch import scratch_folder
 from tablemend.sources.snapshot import Snapshot, Source, load_snapshot
 from tablemend.sources.text_dump import (
     DumpedTable,
-    dump_name,
     fingerprint,
+    is_unfinished,
     read_contents,
     read_text_dump,
     write_text_dump,
@@ -37,16 +37,18 @@ def dump_snapshot(
     tables: Sequence[str] | None = None,
     compression: str = "gzip",
     keys: Mapping[str, Key] | None = None,
+    resume: bool = False,
 ) -> DataFrame:
     """Dump all tables, files and reports as text to a new folder, with a list of their schemas and row counts.
 
     With ``tables``, only those are dumped. The library knows the keys of its own tables; ``keys`` declares those of
-    others, for a restore to check. Returns the column profile that a restore of the dump must show.
+    others, for a restore to check. To ``resume`` a stopped dump, only the tables that it had not finished or that have
+    changed since are written. Returns the column profile that a restore of the dump must show.
     """
     db = load_snapshot(spark, source)
     folders.require_apart(spark, db.folder, target)
     db = db.restricted_to(tables, reports=()) if tables else db
-    write_text_dump(db, target, compression, keys)
+    write_text_dump(db, target, compression, keys, resume)
     return profile_columns(spark, db)
 
 
@@ -64,13 +66,15 @@ def key_violations(db: Snapshot, keys: Mapping[str, Key]) -> DataFrame:
 def _wanted(spark: SparkSession, folder: str, tables: Sequence[str] | None) -> list[DumpedTable]:
     """What to restore. Fails if anything that the dump lists or the caller names is absent."""
     contents = read_contents(spark, folder)
+    if contents is None and is_unfinished(spark, folder):
+        raise SnapshotError(f"{folder} has no list of contents: the dump is unfinished")
     if contents is None and not tables:
-        raise SnapshotError(f"{folder} has no list of contents: the dump is unfinished, or its tables must be named")
+        raise SnapshotError(f"{folder} has no list of contents, so its tables must be named")
     if contents is None:
         contents = [DumpedTable(name, declared_schema(name), KEYS[name]) for name in COLUMNS]
     wanted = [table for table in contents if not tables or table.label in tables]
     absent = set(tables or ()) - {table.label for table in wanted}
-    absent |= {table.label for table in wanted if not folders.exists(spark, f"{folder}/{dump_name(table.label)}")}
+    absent |= {table.label for table in wanted if not folders.exists(spark, f"{folder}/{table.location}")}
     if absent:
         raise SnapshotError(f"the dump in {folder} lacks the tables {', '.join(sorted(absent))}")
     return wanted

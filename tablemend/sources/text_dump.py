@@ -1,7 +1,8 @@
 """Text dumps: one folder of JSON lines per table, and a list of contents that is all a restore needs to know.
 
 The format keeps null, empty text and empty list apart. The list gives each table's columns, key, number of rows and a
-digest of its values. It is written last, so a dump that was stopped has none.
+digest of its values. It is written last, so a dump that was stopped has none. Each table gets a receipt as soon as it
+is complete, by which a stopped dump can be resumed.
 """
 
 import json
@@ -26,7 +27,7 @@ from tablemend.sources.schemas import KEYS, NO_KEY, Key
 from tablemend.sources.snapshot import Snapshot
 from tablemend.sources.working_copy import REPORTS
 
-CONTENTS = "_contents.json"
+CONTENTS, STARTED, RECEIPT = "_contents.json", "_started", "_receipt.json"
 
 # Spark's defaults would cut timestamps to milliseconds.
 EXACT_TIMES = {
@@ -38,7 +39,10 @@ EXACT_TIMES = {
 
 @dataclass(frozen=True)
 class DumpedTable:
-    """One entry of a dump's contents. Rows and digest are unknown for a table that another program has dumped."""
+    """One entry of a dump's contents. Rows and digest are unknown for a table that another program has dumped.
+
+    Nothing is overwritten, so every ``attempt`` at a table has a folder of its own.
+    """
 
     name: str
     schema: StructType
@@ -47,17 +51,21 @@ class DumpedTable:
     rows: int | None = None
     digest: str | None = None
     arrangement: Arrangement = field(default_factory=dict)
+    attempt: int = 1
 
     @property
     def label(self) -> str:
         """The name, with reports set apart from tables."""
         return f"{REPORTS}/{self.name}" if self.is_report else self.name
 
+    @property
+    def location(self) -> str:
+        """Where the table lies within its dump."""
+        return dump_name(self.label) if self.attempt == 1 else f"{dump_name(self.label)}-{self.attempt}"
+
     def rows_in(self, db: Snapshot) -> DataFrame:
         """The table's rows in a snapshot, in types that JSON can hold."""
-        rows = db.report(self.name) if self.is_report else db.stored(self.name)
-        values = (converted(column_named(own.name), own.dataType, json_type(own.dataType)) for own in rows.schema)
-        return rows.select(*values).toDF(*rows.columns)
+        return in_json_types(db.report(self.name) if self.is_report else db.stored(self.name))
 
     def to_json(self) -> dict:
         return vars(self) | {"schema": self.schema.jsonValue(), "key": asdict(self.key)}
@@ -73,6 +81,12 @@ def dump_name(label: str) -> str:
     return f"{label}.jsonl"
 
 
+def in_json_types(rows: DataFrame) -> DataFrame:
+    """The same columns in types that JSON can hold, which is how their digest is taken."""
+    values = (converted(column_named(own.name), own.dataType, json_type(own.dataType)) for own in rows.schema)
+    return rows.select(*values).toDF(*rows.columns)
+
+
 def fingerprint(dumped: DataFrame) -> list[Column]:
     """The aggregates ``rows`` and ``digest`` of a table."""
     return [F.count("*").alias("rows"), digest(row_hash(dumped.schema)).cast("string").alias("digest")]
@@ -82,11 +96,29 @@ def _write_table(db: Snapshot, folder: str, compression: str, table: DumpedTable
     dumped, observed = table.rows_in(db), Observation()
     garbled = any_of(has_invalid_text(column_named(column.name), column.dataType) for column in dumped.schema)
     measured = dumped.observe(observed, *fingerprint(dumped), F.count_if(garbled).alias("garbled"))
-    measured.write.options(compression=compression, **EXACT_TIMES).json(f"{folder}/{dump_name(table.label)}")
+    measured.write.options(compression=compression, **EXACT_TIMES).json(f"{folder}/{table.location}")
     figures = observed.get
     if figures["garbled"]:
         raise DataError(f"{figures['garbled']} rows of {table.label} hold text that is not UTF-8 and would be altered")
-    return replace(table, rows=figures["rows"], digest=figures["digest"])
+    written = replace(table, rows=figures["rows"], digest=figures["digest"])
+    folders.create_text(db.spark, f"{folder}/{table.location}/{RECEIPT}", json.dumps(written.to_json()))
+    return written
+
+
+def _dump_table(db: Snapshot, folder: str, compression: str, table: DumpedTable) -> DumpedTable:
+    """Write a table, unless an earlier attempt has a receipt for exactly what the table holds now."""
+    receipts = []
+    while folders.exists(db.spark, f"{folder}/{table.location}"):
+        if folders.exists(db.spark, receipt := f"{folder}/{table.location}/{RECEIPT}"):
+            receipts.append(DumpedTable.from_json(json.loads(folders.read_text(db.spark, receipt))))
+        table = replace(table, attempt=table.attempt + 1)
+    if receipts:
+        rows = table.rows_in(db)
+        current = replace(table, **rows.agg(*fingerprint(rows)).first().asDict())
+        for earlier in receipts:
+            if earlier == replace(current, attempt=earlier.attempt):
+                return earlier
+    return _write_table(db, folder, compression, table)
 
 
 def _key_of(table: str, schema: StructType, keys: Mapping[str, Key]) -> Key:
@@ -99,22 +131,34 @@ def _key_of(table: str, schema: StructType, keys: Mapping[str, Key]) -> Key:
 
 
 def write_text_dump(
-    db: Snapshot, folder: str, compression: str = "none", keys: Mapping[str, Key] | None = None
+    db: Snapshot, folder: str, compression: str = "none", keys: Mapping[str, Key] | None = None, resume: bool = False
 ) -> list[DumpedTable]:
-    """Dump all tables and reports side by side to a new folder. ``keys`` adds to or overrides the declared keys."""
-    if folders.list_names(db.spark, folder):
+    """Dump all tables and reports side by side to a new folder. ``keys`` adds to or overrides the declared keys.
+
+    With ``resume``, the folder may hold a dump that was stopped, whose finished tables are kept if they are unchanged.
+    """
+    if not folders.list_names(db.spark, folder):
+        folders.create_text(db.spark, f"{folder}/{STARTED}", "")
+    elif not is_unfinished(db.spark, folder):
         raise SnapshotError(f"a dump needs a new folder rather than {folder}")
+    elif not resume:
+        raise SnapshotError(f"{folder} holds a dump that was stopped: resume it, or take a new folder")
     schemas = {name: db.stored(name).schema for name in db.table_names}
     tables = [
         DumpedTable(name, schema, _key_of(name, schema, keys or {}), arrangement=arrangement_of(db, name))
         for name, schema in schemas.items()
     ]
     tables += [DumpedTable(name, db.report(name).schema, is_report=True) for name in db.report_names]
-    contents = side_by_side(db.spark, partial(_write_table, db, folder, compression), tables)
+    contents = side_by_side(db.spark, partial(_dump_table, db, folder, compression), tables)
     folders.create_text(db.spark, f"{folder}/{CONTENTS}", json.dumps([table.to_json() for table in contents], indent=1))
     return contents
 
 
+def is_unfinished(spark: SparkSession, folder: str) -> bool:
+    """Whether a dump was begun in a folder, and is still running or was stopped."""
+    return folders.exists(spark, f"{folder}/{STARTED}") and not folders.exists(spark, f"{folder}/{CONTENTS}")
+
+
 def read_contents(spark: SparkSession, folder: str) -> list[DumpedTable] | None:
     """What a dump holds; none if it was never finished, or was made by another program."""
     if not folders.exists(spark, f"{folder}/{CONTENTS}"):
@@ -140,7 +184,7 @@ def read_text_dump(spark: SparkSession, folder: str, table: DumpedTable) -> Data
         for column, dumped in zip(table.schema, columns)
     )
     return (
-        spark.read.text(f"{folder}/{dump_name(table.label)}")
+        spark.read.text(f"{folder}/{table.location}")
         .filter(line != "")
         .withColumn("parsed", F.from_json(wrapped, wrapper, options))
         .select(*values, F.when(~is_true(readable), line).alias(free_name("unreadable", columns)))

@@ -7,16 +7,17 @@ import pytest
 
 from tablemend.errors import DataError, SnapshotError
 from tablemend.partners.channels import prune_channel_members
+from tablemend.snapshots.dump_audit import verify_dump
 from tablemend.snapshots.profile import checksum_columns
 from tablemend.snapshots.restore import DAMAGED_TABLES, UNREADABLE_RECORDS, dump_snapshot, restore_snapshot
 from tablemend.sources import folders
 from tablemend.sources.schemas import MEMBERSHIPS, PARTNERS, REGISTRY, TEMPLATES, Key
 from tablemend.sources.snapshot import latest_version, load_snapshot
-from tablemend.sources.text_dump import CONTENTS, read_contents
+from tablemend.sources.text_dump import CONTENTS, RECEIPT, read_contents
 from tablemend.sources.working_copy import write_snapshot
 from tablemend.translations.backup import SAVED_TRANSLATIONS, export_translations
 from tablemend.translations.edits import APPLIED_EDITS, apply_language_edits
-from tests.support import by_id, content_of, rows_of
+from tests.support import by_id, content_of, files_in, rows_of
 
 # Four values for each column, of types that no declared table has.
 AWKWARD_VALUES = {
@@ -60,6 +61,7 @@ def test_values_of_any_type_come_back_without_being_told_a_name_or_schema(spark,
     tables = {"odd": spark.range(9).selectExpr(*columns), "no_rows": spark.range(0)}
     source = write_snapshot(spark, tables, str(tmp_path / "source"))
     expected = dump_snapshot(spark, source, str(tmp_path / "dump"))
+    assert verify_dump(spark, str(tmp_path / "dump"), strict=True).count() == 2
     assert rows_of(restore_snapshot(spark, str(tmp_path / "dump"), target)) == rows_of(expected)
     restored = load_snapshot(spark, target)
     assert restored.table_names == ["odd", "no_rows"]
@@ -112,6 +114,25 @@ def test_a_dump_that_differs_from_its_contents_is_not_restored(spark, dump, targ
     assert latest_version(spark, target) is None
 
 
+@pytest.mark.parametrize(
+    ("text", "finding"),
+    [
+        ("\n".join(reversed(LINKS)), ("sound", 3, 3, 0, 0)),
+        ("\n".join([*LINKS, '{"id": 9, "oth']), ("sound", 3, 3, 1, 0)),
+        (None, ("absent", 3, 0, 0, 0)),
+        ("\n".join(LINKS)[:-3], ("other_rows", 3, 2, 1, 0)),
+        ("\n".join(LINKS).replace("4", "5"), ("other_values", 3, 3, 0, 0)),
+    ],
+    ids=["other order", "stray record", "absent table", "cut-off row", "changed value"],
+)
+def test_verifying_a_dump_tells_what_is_wrong_with_each_table(spark, dump, text, finding):
+    changed = changed_copy(dump, links=text)
+    assert rows_of(verify_dump(spark, changed)) == [("empty", "sound", 0, 0, 0, 0), ("links", *finding)]
+    if finding[0] != "sound":
+        with pytest.raises(DataError, match="cannot be restored"):
+            verify_dump(spark, changed, strict=True)
+
+
 def test_a_damaged_dump_is_salvaged_on_request_and_its_losses_are_reported(spark, dump, target):
     restore_snapshot(spark, changed_copy(dump, links="\n".join(LINKS)[:-3]), target, salvage=True)
     db = load_snapshot(spark, target)
@@ -138,6 +159,48 @@ def test_a_dump_that_was_stopped_is_not_taken_for_complete(spark, tmp_path, targ
         restore_snapshot(spark, str(tmp_path / "dump"), target)
 
 
+def stopped_dump(spark, monkeypatch, source, folder: Path, at_table: str) -> str:
+    """A dump that was stopped just before one table was complete."""
+    create_text = folders.create_text
+
+    def create_or_stop(spark, location, text):
+        if location.endswith(f"/{at_table}.jsonl/{RECEIPT}"):
+            raise InterruptedError
+        create_text(spark, location, text)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(folders, "create_text", create_or_stop)
+        dump_snapshot(spark, source, str(folder))
+    return str(folder)
+
+
+def test_naming_its_tables_does_not_make_a_stopped_dump_pass_for_a_foreign_one(spark, database, tmp_path, monkeypatch):
+    source = load_snapshot(spark, database()).restricted_to([PARTNERS])
+    dump = stopped_dump(spark, monkeypatch, source, tmp_path / "dump", PARTNERS)
+    with pytest.raises(SnapshotError, match="unfinished"):
+        restore_snapshot(spark, dump, str(tmp_path / "restored"), [PARTNERS])
+    with pytest.raises(SnapshotError, match="unfinished"):
+        verify_dump(spark, dump)
+
+
+def test_a_resumed_dump_writes_only_the_unfinished_and_the_changed_tables(spark, tmp_path, target, monkeypatch):
+    work, tables = str(tmp_path / "source"), dict.fromkeys(("kept", "changed", "stopped"), spark.range(3))
+    dump = stopped_dump(spark, monkeypatch, write_snapshot(spark, tables, work), tmp_path / "dump", "stopped")
+    earlier_files = files_in(dump)
+    source = write_snapshot(spark, tables | {"changed": spark.range(1, 4), "new": spark.range(1)}, work)
+    with pytest.raises(SnapshotError, match="resume it"):
+        dump_snapshot(spark, work, dump)
+
+    dump_snapshot(spark, work, dump, resume=True)
+    attempts = {table.name: table.attempt for table in read_contents(spark, dump)}
+    assert attempts == {"kept": 1, "changed": 2, "stopped": 2, "new": 1}
+    assert earlier_files.items() <= files_in(dump).items()
+    restore_snapshot(spark, dump, target)
+    assert all(rows_of(load_snapshot(spark, target)[table]) == rows_of(source[table]) for table in attempts)
+    with pytest.raises(SnapshotError, match="needs a new folder"):
+        dump_snapshot(spark, work, dump, resume=True)
+
+
 @pytest.mark.parametrize(
     ("key", "holds"),
     [(Key(("a", "b")), True), (Key(("a",), False), True), (Key(("a",)), False), (Key(("a", "c"), False), False)],
@@ -146,6 +209,7 @@ def test_a_restore_checks_the_key_that_the_dump_declares(spark, tmp_path, target
     rows = spark.sql("FROM VALUES (1, 1, 'x'), (1, 2, NULL) AS t(a, b, c)")
     source = write_snapshot(spark, {"own": rows}, str(tmp_path / "source"))
     dump_snapshot(spark, source, str(tmp_path / "dump"), keys={"own": key})
+    assert verify_dump(spark, str(tmp_path / "dump")).first().status == ("sound" if holds else "broken_key")
     if holds:
         restore_snapshot(spark, str(tmp_path / "dump"), target)
     else:
