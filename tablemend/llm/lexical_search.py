@@ -6,7 +6,7 @@ the best for each. So neither texts nor postings are shuffled, only term counts
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -32,6 +32,7 @@ from tablemend.operators.joins import concat_tables
 from tablemend.sources.scratch import materialize
 
 QUERY_BLOCK_BYTES = 4 << 20
+VOCABULARY_BYTES = 16 << 20
 
 # These shape the work, never the result.
 QUERIES_PER_GRAPH = 1024
@@ -83,9 +84,13 @@ def _leaders(candidates: np.ndarray, top: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Ranker:
-    """All that a task needs to score documents for one block of queries."""
+    """All that a task needs to score documents for one block of queries.
+
+    ``own_numbers`` has for each term of the stored lists its number in the block, or ``UNKNOWN``.
+    """
 
     query_ids: pa.Array
+    own_numbers: np.ndarray
     graphs: Sequence[SharingGraph]
     weights: np.ndarray
     documents: int
@@ -108,6 +113,9 @@ class _Ranker:
         """(query, key, score) of each query's best among some documents, with all that tie with the last of them."""
         (terms, offsets), (counts, _) = flat_values(rows["terms"]), flat_values(rows["counts"])
         keys, owners = rows["key"].to_numpy(), np.repeat(np.arange(len(rows)), np.diff(offsets))
+        terms = self.own_numbers[terms]
+        asked = terms != UNKNOWN
+        terms, counts, owners = terms[asked], counts[asked], owners[asked]
         factors = [self.scoring.length_factor(own, self.documents, self.terms) for own in rows["length"].to_pylist()]
         impacts = self.weights[terms] * self.scoring.saturated(counts.astype(np.int64), np.array(factors)[owners])
         last = max(len(rows) - self.top, 0)
@@ -127,23 +135,53 @@ def _term_sets(queries: pa.Table) -> tuple[pa.Array, pa.Array, list[set[int]]]:
     return ids, vocabulary, sets
 
 
-def _task_leaders(texts: DataFrame, queries: DataFrame, scoring: Bm25, top: int) -> DataFrame:
+@dataclass(frozen=True)
+class _Postings:
+    """The stored (key, length, terms, counts) of all documents for a vocabulary, and the corpus statistics."""
+
+    rows: DataFrame
+    vocabulary: pa.Array
+    holders: np.ndarray
+    documents: int
+    terms: int
+
+    @classmethod
+    def of(cls, texts: DataFrame, vocabulary: pa.Array) -> "_Postings":
+        counted = map_texts(texts.sparkSession, "text", partial(_count_terms, vocabulary), _TERM_COUNTS)
+        rows = materialize(texts.select("key", counted.alias("counted")).select("key", "counted.*"))
+        held = rows.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
+        holders = np.zeros(len(vocabulary), np.int64)
+        holders[held["term"].to_numpy()] = held["count"].to_numpy()
+        return cls(rows, vocabulary, holders, *rows.agg(F.count_if(F.col("length") > 0), F.sum("length")).first())
+
+
+def _sharing_a_vocabulary(blocks: Iterable[DataFrame], limit: int) -> Iterator[tuple[pa.Array, list[DataFrame]]]:
+    """Runs of query blocks with their distinct terms, which exceed ``limit`` bytes only for a single block."""
+    run, vocabulary = [], None
+    for block in blocks:
+        own, _, _ = number_terms(block.toArrow()["text"].combine_chunks())
+        joint = pc.unique(pa.concat_arrays([vocabulary, own])) if run else own
+        if run and joint.nbytes > limit:
+            yield vocabulary, run
+            run, joint = [], own
+        run, vocabulary = [*run, block], joint
+    yield vocabulary, run
+
+
+def _task_leaders(postings: _Postings, queries: DataFrame, scoring: Bm25, top: int) -> DataFrame:
     """(query, key, score) of the best documents that each task has for a bounded block of queries."""
-    spark, (ids, vocabulary, sets) = texts.sparkSession, _term_sets(queries.toArrow())
-    counted = map_texts(spark, "text", partial(_count_terms, vocabulary), _TERM_COUNTS)
-    postings = materialize(texts.select("key", counted.alias("counted")).select("key", "counted.*"))
-
-    documents, terms = postings.agg(F.count_if(F.col("length") > 0), F.sum("length")).first()
-    held = postings.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
-    holders = np.zeros(len(vocabulary), np.int64)
-    holders[held["term"].to_numpy()] = held["count"].to_numpy()
+    spark, (ids, vocabulary, sets) = queries.sparkSession, _term_sets(queries.toArrow())
+    places = pc.index_in(vocabulary, postings.vocabulary).to_numpy()
+    numbers = np.full(len(postings.vocabulary), UNKNOWN, np.int32)
+    numbers[places] = np.arange(len(vocabulary))
+    holders, documents, terms = postings.holders[places], postings.documents, postings.terms
     weights = np.array([scoring.weight(count, documents) for count in holders.tolist()], np.int64)
 
     shares, firsts = holders / max(documents, 1), range(0, len(sets), QUERIES_PER_GRAPH)
     graphs = [SharingGraph.of(sets[first : first + QUERIES_PER_GRAPH], shares) for first in firsts]
-    ranker = spark.sparkContext.broadcast(_Ranker(ids, graphs, weights, documents, terms, scoring, top))
+    ranker = spark.sparkContext.broadcast(_Ranker(ids, numbers, graphs, weights, documents, terms, scoring, top))
     returns = StructType().add("query", queries.schema["query"].dataType).add("key", "long").add("score", "long")
-    matching = postings.filter(F.isnotnull("key") & (F.size("terms") > 0))
+    matching = postings.rows.filter(F.isnotnull("key") & (F.size("terms") > 0))
     return matching.mapInArrow(lambda batches: ranker.value.leaders_of(batches), returns)
 
 
@@ -162,6 +200,7 @@ def rank_documents(
     query_key: str = "item_id",
     query_text: str = "text",
     block_bytes: int = QUERY_BLOCK_BYTES,
+    vocabulary_bytes: int = VOCABULARY_BYTES,
 ) -> DataFrame:
     """Each query's ``top`` documents with a positive score: its key, a ``rank`` from 1, their key and ``score``.
 
@@ -171,8 +210,9 @@ def rank_documents(
     key, even a null one, are one query with the terms of all. Other columns are neither read nor returned, and if
     either table is empty so is the result.
 
-    Queries are measured, and sent to the tasks in blocks of about ``block_bytes``. Each block reads the corpus once,
-    which for a full block takes far less time than scoring it.
+    Queries are measured, and sent to the tasks in blocks of about ``block_bytes``. All blocks share one reading of
+    the texts while their distinct terms fit into ``vocabulary_bytes``, by default over a million terms. Further blocks
+    share a further reading. Neither bound changes the result.
     """
     if top < 1:
         raise ValueError("a ranking has at least one place")
@@ -181,9 +221,12 @@ def rank_documents(
     queries = materialize(queries.distinct())
     blocks = max(1, math.ceil((queries.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / block_bytes))
     parts = (queries.filter(F.pmod(F.xxhash64("query"), F.lit(blocks)) == block) for block in range(blocks))
-    leaders = concat_tables(_task_leaders(texts, part, scoring, top) for part in parts)
+    by_block = []
+    for vocabulary, run in _sharing_a_vocabulary(parts, vocabulary_bytes):
+        postings = _Postings.of(texts, vocabulary)
+        by_block += [_task_leaders(postings, part, scoring, top) for part in run]
 
     # With very many tasks, even their leaders for one query would be too many to merge in one go.
-    leaders = leaders.withColumn("merge", F.floor(F.spark_partition_id() / TASKS_PER_MERGE))
+    leaders = concat_tables(by_block).withColumn("merge", F.floor(F.spark_partition_id() / TASKS_PER_MERGE))
     ranked = _best(_best(leaders, top, "query", "merge"), top, "query")
     return ranked.select("query", "rank", "key", "score").toDF(query_key, "rank", key, "score")

@@ -2,12 +2,14 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tablemend.llm import lexical_search
 from tablemend.llm.duckdb_sql import CLOSEST_DOCUMENTS
 from tablemend.llm.lexical_search import rank_documents
 from tablemend.llm.queries import closest_documents
@@ -75,6 +77,17 @@ def test_rankings_match_brute_force_over_many_batches_graphs_and_blocks(spark, q
     assert bag(found) == bag(brute_force(documents, items))
 
 
+@pytest.mark.parametrize(("vocabulary_bytes", "readings"), [(1 << 20, 1), (1, 3)])
+def test_blocks_of_queries_share_one_reading_of_the_texts_while_their_terms_fit(spark, vocabulary_bytes, readings):
+    texts = [f"t{number:02} t{number // 2:02} all" for number in range(40)]
+    items = [(number, f"t{number:02} all") for number in range(30)]
+    rows, queries = documents_of(spark, texts), queries_of(spark, items)
+    with patch.object(lexical_search, "map_texts", wraps=lexical_search.map_texts) as read_texts:
+        found = rank_documents(rows, queries, block_bytes=70, vocabulary_bytes=vocabulary_bytes)
+    assert read_texts.call_count == readings
+    assert rows_of(found) == sorted(brute_force(enumerate(texts), items))
+
+
 def test_very_long_documents_and_queries_are_read_to_their_end(spark):
     chance = random.Random(2)
     texts = [f"{prose(chance, 700_000)} needle", "needle", "hay"]
