@@ -31,6 +31,7 @@ FURNITURE_WORDS = frozenset(
     "responses share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 ARTICLE_WORDS = frozenset(("article", "entry", "post", "story"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -43,6 +44,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 # The parts of a name such as ``siteFooter`` or ``ad-slot2``, but not of a generated one such as ``x4ad9f``. What
 # follows "has", "with" or "no" is not about the element itself.
 _NAME_PART = re.compile(r"(?<![^\W_])(?:(?:has|with|no)[-_]\S*|([A-Za-z]+)\d*(?![^\W_]))")
+# Blogs give a post one class for each of its topics, such as ``tag-cookies``.
+_TOPIC = re.compile(r"(?<!\S)(?:category|tag|topic)-\S*")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read numbers of thousands of digits. Eight are beyond all characters already.
@@ -92,19 +95,35 @@ class Line:
     element: Element
 
 
+def _words_of(names: str) -> set[str]:
+    return {word.lower() for part in _NAME_PART.findall(names) for word in _WORD.findall(part)}
+
+
+def _role_words(element: Element, classes: str, identifier: str, role: str) -> set[str]:
+    """The words in an element's names that tell what it is. Those that tell what it is about do not count.
+
+    These are the topics of a post, and within an article the anchor of a heading, which is made from its text.
+    """
+    if element.parent.within & {"pre", "code"}:
+        return set()
+    is_anchor = element.block.tag in HEADINGS and (element.article or "main" in element.within)
+    names = f"{classes} {'' if is_anchor else identifier} {role}"
+    words = _words_of(names)
+    return _words_of(_TOPIC.sub("", names)) if element.article is element or words & ARTICLE_WORDS else words
+
+
 def _opened(tag: str, attributes: str, parent: Element, number: int) -> Element:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     role = "article" if values.get("itemprop") == "articleBody" else values.get("role")
     kind = role if role in ("article", "main") else tag
-    label = f"{values.get('class', '')} {values.get('id', '').rstrip(digits)}".strip()
-    new = Element(tag, number, parent, label, landmarks={kind} & {"h1", "article", "main"})
+    classes, identifier = values.get("class", ""), values.get("id", "").rstrip(digits)
+    new = Element(tag, number, parent, f"{classes} {identifier}".strip(), landmarks={kind} & {"h1", "article", "main"})
     is_context = kind in ("h1", "main", "pre", "code") or (tag == "a" and "href" in values)
     new.within = parent.within | {kind} if is_context else parent.within
     new.box, new.block = new if tag in BOXES else parent.box, new if tag in BLOCKS else parent.block
     new.article = new if kind == "article" else parent.article
 
-    names = "" if parent.within & {"pre", "code"} else f"{label} {role or ''}"
-    words = {word.lower() for part in _NAME_PART.findall(names) for word in _WORD.findall(part)}
+    words = _role_words(new, classes, identifier, role or "")
     marks = (words & FURNITURE_WORDS) | ({tag} if tag in FURNITURE_TAGS or tag == "form" else set())
     is_headline = marks == {"header"} and bool(new.article or words & ARTICLE_WORDS)
     is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))

@@ -87,6 +87,22 @@ def test_details_of_markup(markup, text):
     assert main_text(markup) == text
 
 
+@pytest.mark.parametrize(
+    ("markup", "text"),
+    [
+        ('<article class="tag-cookies category-social-life"><h2>Bake</h2><p>Mix.</article><footer>x', "Bake Mix."),
+        ('<div class="post-7 tag-ads"><h2>On adverts</h2><p>Text.</div><div class=footer>x</div>', "On adverts Text."),
+        ('<article><p>a<h2 id="related-work">Related work</h2><p>b</article>', "a Related work b"),
+        ('<main><p>a<h2><span id="Discussion">Discussion</span></h2><p>b</main>', "a Discussion b"),
+        ('<article><p>a<h2 class="comments-title">3 replies</h2><div class="category-menu">x</div></article>', "a"),
+        ('<div><p>a<h3 id="comments">3 replies</h3></div>', "a"),
+    ],
+    ids=["article topics", "post topics", "anchor", "inner anchor", "furniture inside", "furniture outside"],
+)
+def test_what_an_article_is_about_does_not_make_it_furniture(markup, text):
+    assert main_text(markup) == text
+
+
 PIECES = "<p> </p> <div> </div> <td> <tr> <article> <h1> <nav> <a\nhref> </a> <b> < > x y \n".split(" ")
 
 
