@@ -24,6 +24,7 @@ from tablemend.registry import external_ids, removal
 from tablemend.reporting import kpis
 from tablemend.snapshots import (
     attachments,
+    change_dump,
     compare,
     configuration,
     dump_audit,
@@ -51,6 +52,8 @@ JOBS = (
     restore.dump_snapshot,
     dump_audit.verify_dump,
     restore.restore_snapshot,
+    change_dump.dump_changes,
+    change_dump.restore_changes,
     sanitize.sanitize_snapshot,
     publish.publish_snapshot,
     attachments.ingest_files,

@@ -6,6 +6,13 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructFi
 
 from tablemend.functions.predicates import any_of
 
+# In JSON, Spark's defaults would cut timestamps to milliseconds and write them in the session's time zone.
+EXACT_TIMES = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timeZone": "UTC",
+}
+
 
 def _entries(kind: MapType) -> ArrayType:
     return ArrayType(StructType().add("key", kind.keyType).add("value", kind.valueType))

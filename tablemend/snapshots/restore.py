@@ -92,7 +92,7 @@ def _load(db: WorkingCopy, folder: str, tables: Sequence[DumpedTable]) -> dict[s
     return {label: records[label].select(text.alias("raw_text")) for label, text in raw_texts.items()}
 
 
-def _losses(db: Snapshot, tables: Sequence[DumpedTable]) -> list[str]:
+def differences_from_dump(db: Snapshot, tables: Sequence[DumpedTable]) -> list[str]:
     """How the written tables differ from what the dump says about them."""
     listed = {table.label: table for table in tables if table.rows is not None}
     written = {label: table.rows_in(db) for label, table in listed.items()}
@@ -129,7 +129,7 @@ def restore_snapshot(
         for table in wanted:
             if table.arrangement:
                 write_like(db, table.name, db.stored(table.name), table.arrangement)
-        losses = _losses(db, wanted)
+        losses = differences_from_dump(db, wanted)
         if unreadable:
             db.warn(UNREADABLE_RECORDS, concat_labelled("table_name", unreadable), "unreadable records")
             # The warning names the folder of these records, which is of most use if the restore fails.

@@ -6,16 +6,15 @@ is complete, by which a stopped dump can be resumed.
 """
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablemend.errors import DataError, SnapshotError
-from tablemend.functions.nested import converted, has_invalid_text, json_type
+from tablemend.functions.nested import EXACT_TIMES, converted, has_invalid_text, json_type
 from tablemend.functions.predicates import any_of, is_true
 from tablemend.functions.text import WHOLE_JSON_STRINGS
 from tablemend.operators.compare import digest, row_hash
@@ -29,13 +28,6 @@ from tablemend.sources.working_copy import REPORTS
 
 CONTENTS, STARTED, RECEIPT = "_contents.json", "_started", "_receipt.json"
 
-# Spark's defaults would cut timestamps to milliseconds.
-EXACT_TIMES = {
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timeZone": "UTC",
-}
-
 
 @dataclass(frozen=True)
 class DumpedTable:
@@ -67,6 +59,10 @@ class DumpedTable:
         """The table's rows in a snapshot, in types that JSON can hold."""
         return in_json_types(db.report(self.name) if self.is_report else db.stored(self.name))
 
+    def measured(self, dumped: DataFrame) -> "DumpedTable":
+        """The entry with the number and digest of these rows."""
+        return replace(self, **dumped.agg(*fingerprint(dumped)).first().asDict())
+
     def to_json(self) -> dict:
         return vars(self) | {"schema": self.schema.jsonValue(), "key": asdict(self.key)}
 
@@ -87,13 +83,19 @@ def in_json_types(rows: DataFrame) -> DataFrame:
     return rows.select(*values).toDF(*rows.columns)
 
 
+def in_own_types(dumped: DataFrame, schema: StructType) -> DataFrame:
+    """Undo ``in_json_types`` for a table with this schema."""
+    values = (converted(column_named(own.name), json_type(own.dataType), own.dataType) for own in schema)
+    return dumped.select(*values).toDF(*schema.names)
+
+
 def fingerprint(dumped: DataFrame) -> list[Column]:
     """The aggregates ``rows`` and ``digest`` of a table."""
     return [F.count("*").alias("rows"), digest(row_hash(dumped.schema)).cast("string").alias("digest")]
 
 
-def _write_table(db: Snapshot, folder: str, compression: str, table: DumpedTable) -> DumpedTable:
-    dumped, observed = table.rows_in(db), Observation()
+def _write_table(folder: str, compression: str, table: DumpedTable, dumped: DataFrame) -> DumpedTable:
+    spark, observed = dumped.sparkSession, Observation()
     garbled = any_of(has_invalid_text(column_named(column.name), column.dataType) for column in dumped.schema)
     measured = dumped.observe(observed, *fingerprint(dumped), F.count_if(garbled).alias("garbled"))
     measured.write.options(compression=compression, **EXACT_TIMES).json(f"{folder}/{table.location}")
@@ -101,24 +103,23 @@ def _write_table(db: Snapshot, folder: str, compression: str, table: DumpedTable
     if figures["garbled"]:
         raise DataError(f"{figures['garbled']} rows of {table.label} hold text that is not UTF-8 and would be altered")
     written = replace(table, rows=figures["rows"], digest=figures["digest"])
-    folders.create_text(db.spark, f"{folder}/{table.location}/{RECEIPT}", json.dumps(written.to_json()))
+    folders.create_text(spark, f"{folder}/{table.location}/{RECEIPT}", json.dumps(written.to_json()))
     return written
 
 
-def _dump_table(db: Snapshot, folder: str, compression: str, table: DumpedTable) -> DumpedTable:
+def _dump_table(folder: str, compression: str, table: DumpedTable, dumped: DataFrame) -> DumpedTable:
     """Write a table, unless an earlier attempt has a receipt for exactly what the table holds now."""
-    receipts = []
-    while folders.exists(db.spark, f"{folder}/{table.location}"):
-        if folders.exists(db.spark, receipt := f"{folder}/{table.location}/{RECEIPT}"):
-            receipts.append(DumpedTable.from_json(json.loads(folders.read_text(db.spark, receipt))))
+    spark, receipts = dumped.sparkSession, []
+    while folders.exists(spark, f"{folder}/{table.location}"):
+        if folders.exists(spark, receipt := f"{folder}/{table.location}/{RECEIPT}"):
+            receipts.append(DumpedTable.from_json(json.loads(folders.read_text(spark, receipt))))
         table = replace(table, attempt=table.attempt + 1)
     if receipts:
-        rows = table.rows_in(db)
-        current = replace(table, **rows.agg(*fingerprint(rows)).first().asDict())
+        current = table.measured(dumped)
         for earlier in receipts:
             if earlier == replace(current, attempt=earlier.attempt):
                 return earlier
-    return _write_table(db, folder, compression, table)
+    return _write_table(folder, compression, table, dumped)
 
 
 def _key_of(table: str, schema: StructType, keys: Mapping[str, Key]) -> Key:
@@ -130,30 +131,46 @@ def _key_of(table: str, schema: StructType, keys: Mapping[str, Key]) -> Key:
     return NO_KEY
 
 
-def write_text_dump(
-    db: Snapshot, folder: str, compression: str = "none", keys: Mapping[str, Key] | None = None, resume: bool = False
+def tables_to_dump(db: Snapshot, keys: Mapping[str, Key] | None = None) -> list[DumpedTable]:
+    """The entries of all tables and reports, not yet measured. ``keys`` adds to or overrides the declared keys."""
+    schemas = {name: db.stored(name).schema for name in db.table_names}
+    tables = [
+        DumpedTable(name, schema, _key_of(name, schema, keys or {}), arrangement=arrangement_of(db, name))
+        for name, schema in schemas.items()
+    ]
+    return tables + [DumpedTable(name, db.report(name).schema, is_report=True) for name in db.report_names]
+
+
+def write_tables(
+    spark: SparkSession,
+    folder: str,
+    tables: Sequence[tuple[DumpedTable, DataFrame]],
+    compression: str = "none",
+    resume: bool = False,
 ) -> list[DumpedTable]:
-    """Dump all tables and reports side by side to a new folder. ``keys`` adds to or overrides the declared keys.
+    """Dump rows in JSON types side by side to a new folder, each under its entry.
 
     With ``resume``, the folder may hold a dump that was stopped, whose finished tables are kept if they are unchanged.
     """
-    if not folders.list_names(db.spark, folder):
-        folders.create_text(db.spark, f"{folder}/{STARTED}", "")
-    elif not is_unfinished(db.spark, folder):
+    if not folders.list_names(spark, folder):
+        folders.create_text(spark, f"{folder}/{STARTED}", "")
+    elif not is_unfinished(spark, folder):
         raise SnapshotError(f"a dump needs a new folder rather than {folder}")
     elif not resume:
         raise SnapshotError(f"{folder} holds a dump that was stopped: resume it, or take a new folder")
-    schemas = {name: db.stored(name).schema for name in db.table_names}
-    tables = [
-        DumpedTable(name, schema, _key_of(name, schema, keys or {}), arrangement=arrangement_of(db, name))
-        for name, schema in schemas.items()
-    ]
-    tables += [DumpedTable(name, db.report(name).schema, is_report=True) for name in db.report_names]
-    contents = side_by_side(db.spark, partial(_dump_table, db, folder, compression), tables)
-    folders.create_text(db.spark, f"{folder}/{CONTENTS}", json.dumps([table.to_json() for table in contents], indent=1))
+    contents = side_by_side(spark, lambda table: _dump_table(folder, compression, *table), tables)
+    folders.create_text(spark, f"{folder}/{CONTENTS}", json.dumps([table.to_json() for table in contents], indent=1))
     return contents
 
 
+def write_text_dump(
+    db: Snapshot, folder: str, compression: str = "none", keys: Mapping[str, Key] | None = None, resume: bool = False
+) -> list[DumpedTable]:
+    """Dump all tables and reports of a snapshot. See ``tables_to_dump`` and ``write_tables`` for the options."""
+    tables = [(table, table.rows_in(db)) for table in tables_to_dump(db, keys)]
+    return write_tables(db.spark, folder, tables, compression, resume)
+
+
 def is_unfinished(spark: SparkSession, folder: str) -> bool:
     """Whether a dump was begun in a folder, and is still running or was stopped."""
     return folders.exists(spark, f"{folder}/{STARTED}") and not folders.exists(spark, f"{folder}/{CONTENTS}")
