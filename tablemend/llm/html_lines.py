@@ -7,6 +7,7 @@ together with the tags. Markup may be broken in any way; the time stays linear i
 import html
 import re
 from collections import Counter
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from string import digits
 
@@ -23,19 +24,28 @@ ENDS = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "a": ("a",), "tr"
 ENDS |= dict.fromkeys(("td", "th"), ("td", "th"))
 
 # The elements, and the words in a class, id or role, that mark a site's furniture rather than its content.
-FURNITURE_TAGS = frozenset("aside audio button dialog footer header label menu nav object select svg video".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright disclaimer discussion footer gdpr header masthead menu "
-    "modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply respond "
-    "responses share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+FURNITURE_TAGS = frozenset(
+    "aside audio button canvas datalist dialog footer header label menu nav object select svg video".split()
+)
+ADVERT_WORDS = frozenset(
+    "ad ads adsbygoogle advert advertisement advertising adverts banner promo sponsor sponsored".split()
 )
+COMMENT_WORDS = frozenset("comment comments disqus replies reply respond responses".split())
+FURNITURE_WORDS = frozenset(
+    "aside breadcrumb breadcrumbs complementary consent contentinfo cookie cookies copyright disclaimer discussion "
+    "footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination popup related "
+    "share sharing sidebar signup social subscribe toolbar topbar widget".split()
+).union(ADVERT_WORDS, COMMENT_WORDS)
+# Values of ``role`` and ``itemprop`` that mark furniture, but would not as part of a class.
+FURNITURE_ROLES = frozenset(("alertdialog", "comment", "dialog", "search"))
 ARTICLE_WORDS = frozenset(("article", "entry", "post", "story"))
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+TABLE_HEADS = frozenset(("th", "thead", "tr"))
 
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|textarea|noscript|template|iframe)(?![^\s/>]).*?(?:</\1\s*>|\Z)"
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))"
+    r"|<(script|style|title|textarea|noscript|noembed|noframes|template|iframe)(?![^\s/>])"
+    r"(?:(?:[^<>]*[\s\"'])?/>|.*?(?:</\1(?![^\s/>])[^>]*>?|\Z))"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>=]+|=\s*\"[^\"]*\"|=\s*'[^']*'|=)*)>?"
     r"|<[!?/][^>]*>?",
     re.ASCII | re.DOTALL | re.IGNORECASE,
@@ -44,8 +54,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 # The parts of a name such as ``siteFooter`` or ``ad-slot2``, but not of a generated one such as ``x4ad9f``. What
 # follows "has", "with" or "no" is not about the element itself.
 _NAME_PART = re.compile(r"(?<![^\W_])(?:(?:has|with|no)[-_]\S*|([A-Za-z]+)\d*(?![^\W_]))")
-# Blogs give a post one class for each of its topics, such as ``tag-cookies``.
-_TOPIC = re.compile(r"(?<!\S)(?:category|tag|topic)-\S*")
+# Blogs give a post one class for each of its topics and states, such as ``tag-cookies`` and ``comments-open``.
+_TOPIC = re.compile(r"(?<!\S)(?:(?:category|tag|topic)-\S*|[a-z]+-(?:open|closed|enabled|disabled)(?!\S))")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read numbers of thousands of digits. Eight are beyond all characters already.
@@ -56,13 +66,16 @@ _LONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*", re.ASCII)
 class Element:
     """An element, numbered in page order up to its ``last`` descendant. ``box`` is the nearest one, itself included.
 
-    ``label`` has its classes and its id without digits. Of a box, ``lines`` counts those that begin in no inner box.
+    ``label`` has its classes and its id without digits, and ``marks`` what in its markup speaks for furniture.
+    ``anchor`` is the id of a section that has no class. Of a box, ``lines`` counts those that begin in no inner box.
     """
 
     tag: str
     number: int
     parent: "Element | None" = None
     label: str = ""
+    anchor: str = ""
+    marks: frozenset[str] = frozenset()
     is_furniture: bool = False
     last: int = 0
     characters: int = 0
@@ -95,6 +108,10 @@ class Line:
     element: Element
 
 
+# The pieces of text in one block, each with the element around it.
+Block = list[tuple[str, Element]]
+
+
 def _words_of(names: str) -> set[str]:
     return {word.lower() for part in _NAME_PART.findall(names) for word in _WORD.findall(part)}
 
@@ -102,7 +119,7 @@ def _words_of(names: str) -> set[str]:
 def _role_words(element: Element, classes: str, identifier: str, role: str) -> set[str]:
     """The words in an element's names that tell what it is. Those that tell what it is about do not count.
 
-    These are the topics of a post, and within an article the anchor of a heading, which is made from its text.
+    These are a post's topics and states, and within an article the anchor of a heading, which is made from its text.
     """
     if element.parent.within & {"pre", "code"}:
         return set()
@@ -124,13 +141,24 @@ def _opened(tag: str, attributes: str, parent: Element, number: int) -> Element:
     new.article = new if kind == "article" else parent.article
 
     words = _role_words(new, classes, identifier, role or "")
-    marks = (words & FURNITURE_WORDS) | ({tag} if tag in FURNITURE_TAGS or tag == "form" else set())
+    marks = (words & FURNITURE_WORDS) | ({role, values.get("itemprop")} & FURNITURE_ROLES)
+    if tag in FURNITURE_TAGS or tag == "form":
+        marks.add(tag)
+    if "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", "")):
+        marks.add("hidden")
     is_headline = marks == {"header"} and bool(new.article or words & ARTICLE_WORDS)
-    is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
-    new.is_furniture = bool(is_hidden or (marks and not is_headline))
+    is_citation = marks == {"footer"} and parent.tag == "blockquote"
+    new.marks, new.is_furniture = frozenset(marks), bool(marks) and not (is_headline or is_citation)
+    if tag == "section" and not classes and (new.article or "main" in new.within):
+        new.anchor = identifier
     return new
 
 
+def _closes_itself(attributes: str) -> bool:
+    """Whether a start tag ends in a slash that is no part of an unquoted value."""
+    return attributes == "/" or attributes.endswith(('"/', "'/", " /"))
+
+
 class _Reader:
     """Collects a page's elements, and for each block its pieces of text with the element around each."""
 
@@ -138,7 +166,7 @@ class _Reader:
         page = Element("body", 0)
         page.box = page.block = page
         self.elements, self.current, self._open = [page], page, Counter()
-        self.blocks: list[list[tuple[str, Element]]] = [[]]
+        self.blocks: list[Block] = [[]]
 
     def read(self, markup: str) -> None:
         done = 0
@@ -149,7 +177,7 @@ class _Reader:
                 self.blocks.append([])
             if match["end"]:
                 self._end(tag)
-            elif tag and tag not in CHILDLESS and (tag in BLOCKS or not match["attributes"].endswith(('"/', " /"))):
+            elif tag and tag not in CHILDLESS and (tag in BLOCKS or not _closes_itself(match["attributes"])):
                 self._start(tag, match["attributes"])
         self._text(markup[done:])
         while self.current.parent:
@@ -184,13 +212,70 @@ class _Reader:
         self.current.landmarks |= closed.landmarks
 
 
+def _chapters(blocks: Sequence[Block]) -> Iterator[Element]:
+    """Sections whose id only repeats their heading, such as "Related work", among others that are anchored so."""
+    titles = {}
+    for block in blocks:
+        heading = block[0][1].block
+        if heading.tag in HEADINGS and heading.parent.anchor:
+            titles.setdefault(heading.parent, _words_of("".join(text for text, _ in block)))
+    anchored = [own for own, title in titles.items() if own.marks <= title == _words_of(own.anchor)]
+    series = {section.parent for section in anchored if not section.marks}
+    return (own for own in anchored if own.parent in series and not own.marks & (ADVERT_WORDS | COMMENT_WORDS))
+
+
+def _phrases(blocks: Sequence[Block]) -> Iterator[Element]:
+    """Inline elements that a sentence runs through. Whatever their class, they belong to it, unless it says advert."""
+    harmless = FURNITURE_WORDS - ADVERT_WORDS
+    for block in blocks:
+        for (before, left), (_, own), (_, right) in zip(block, block[1:], block[2:]):
+            is_inside = left is own.parent is right and own.tag not in BLOCKS and before.rstrip()[-1].isalnum()
+            if is_inside and own.marks <= harmless:
+                yield own
+
+
+def _misnamed(elements: Sequence[Element], page: Element) -> Iterator[Element]:
+    """Heads of tables, headers that title a main area without an article, and the box around text and sidebar."""
+    for own in elements:
+        if own.tag == "th":
+            heads = (own, own.parent, own.parent.parent)
+            yield from (head for head in heads if head and head.tag in TABLE_HEADS and head.marks == {"header"})
+        elif own.tag in HEADINGS and own.parent.marks == {"header"} and "main" in own.parent.parent.within:
+            if "article" not in page.landmarks:
+                yield own.parent
+        elif "sidebar" in own.marks and own.parent.marks == {"sidebar"} and "content" in own.parent.label:
+            if 3 * (own.parent.characters - own.characters) > 2 * page.characters:
+                yield own.parent
+
+
+def _replies(elements: Sequence[Element]) -> Iterator[Element]:
+    """Articles without a headline inside one that has more text of its own, which is how HTML marks up comments."""
+    inner, nested = [own for own in elements if own.tag == "article" and own.parent.article], Counter()
+    for own in inner:
+        nested[own.parent.article] += own.characters
+    for own in inner:
+        outer = own.parent.article
+        if "h1" not in own.landmarks and own.characters < outer.characters - nested[outer]:
+            yield own
+
+
+def _settle_furniture(reader: _Reader) -> None:
+    """Correct what each element's own markup said by its place on the page, and pass the result on to its content."""
+    page, *elements = reader.elements
+    blocks = [pieces for block in reader.blocks if (pieces := [piece for piece in block if piece[0].strip()])]
+    for own in (*_chapters(blocks), *_phrases(blocks), *_misnamed(elements, page)):
+        own.is_furniture = False
+    for own in _replies(elements):
+        own.is_furniture = True
+    for own in elements:
+        own.is_furniture = own.parent.is_furniture or (own.is_furniture and not own.wraps_content(page))
+
+
 def text_lines(markup: str) -> list[Line]:
     """The blocks of a page that have text, with character references decoded and white space as single spaces."""
     reader = _Reader()
     reader.read(markup.removeprefix("\N{BYTE ORDER MARK}"))
-    page, *elements = reader.elements
-    for own in elements:
-        own.is_furniture = own.parent.is_furniture or (own.is_furniture and not own.wraps_content(page))
+    _settle_furniture(reader)
 
     lines = []
     for block in reader.blocks:

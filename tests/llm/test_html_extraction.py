@@ -103,7 +103,40 @@ def test_what_an_article_is_about_does_not_make_it_furniture(markup, text):
     assert main_text(markup) == text
 
 
+def sections(*titles: str) -> str:
+    return "".join(f"<section id={title.lower().replace(' ', '-')}><h2>{title}</h2><p>t</section>" for title in titles)
+
+
+BY_PLACE = {
+    "chapters": (f"<article>{sections('Aim', 'Related work', 'Discussion')}", "Aim t Related work t Discussion t"),
+    "comments after chapters": (f"<article>{sections('Aim', 'Comments', 'Sponsored')}", "Aim t"),
+    "a lone discussion": (f"<article><p>a{sections('Discussion')}", "a"),
+    "phrases": ("<p>At <span class=share-price>12</span> or <a class=related href=x>more</a>.", "At 12 or more."),
+    "inline furniture": ("<p>a <span class=ad>x</span> b <i hidden>x</i> c. <i class=share>x</i> d", "a b c. d"),
+    "table head": ("<div><p>a<table><tr class=header><th>b<tr><td>c</table><p>d</div>", "a b c d"),
+    "layout row": ("<table><tr class=header><td>x<tr><td>a</table>", "a"),
+    "citation": ("<article><blockquote>a<footer>b</footer></blockquote><footer>x</footer>", "a b"),
+    "title of the main area": ("<header>x</header><main><header><h1>a</h1></header><p>b</main>", "a b"),
+    "site title in the main area": ("<main><header><h1>x</h1></header><article><p>a</article></main>", "a"),
+    "nested comments": ("<article><h1>a</h1><p>the text<article>x</article><article>x</article>", "a the text"),
+    "nested entries": ("<article><h1>a</h1><article>first</article><article>second</article>", "a first second"),
+    "roles": ("<article>a<p itemprop=comment>x<p role=search>x<p id=disqus_thread>x<p class=search>b", "a b"),
+    "fallbacks": ("<p>a<canvas>x</canvas><noembed>x</noembed><ins class=adsbygoogle>x</ins>", "a"),
+    "wrapper": ("<div class=content-sidebar-wrap><div>the text</div><div class=sidebar>x</div></div>", "the text"),
+    "state of a post": ("<article class='post comments-open'>a</article><footer>x", "a"),
+    "empty elements": ("<script src='x'/><p>a <svg/> b <svg class='icon'/> c<iframe/> d", "a b c d"),
+    "odd endings": ("<p>a<!-->b<!-- x --!>c<script>x</script y>d", "abcd"),
+}
+
+
+@pytest.mark.parametrize("case", BY_PLACE)
+def test_an_elements_place_tells_content_from_furniture(case):
+    markup, text = BY_PLACE[case]
+    assert main_text(markup) == text
+
+
 PIECES = "<p> </p> <div> </div> <td> <tr> <article> <h1> <nav> <a\nhref> </a> <b> < > x y \n".split(" ")
+PIECES += ["<main>", "<header>", "<th>", "<section id=x>", "<b class=share>", "</b>", "<div class=sidebar>"]
 
 
 @settings(deadline=None, database=None, max_examples=300)
