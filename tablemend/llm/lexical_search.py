@@ -27,11 +27,12 @@ from tablemend.llm.batches import (
     valid_text,
 )
 from tablemend.llm.query_sharing import SharingGraph
-from tablemend.llm.terms import UNKNOWN, Terms, number_terms
-from tablemend.operators.joins import concat_tables
+from tablemend.llm.terms import TERM, UNKNOWN, Terms, number_terms
+from tablemend.operators.joins import concat_tables, drop_matching, keep_matching
 from tablemend.sources.scratch import materialize
 
 QUERY_BLOCK_BYTES = 4 << 20
+MAX_BLOCK_BYTES = 64 << 20
 VOCABULARY_BYTES = 16 << 20
 
 # These shape the work, never the result.
@@ -155,6 +156,31 @@ class _Postings:
         return cls(rows, vocabulary, holders, *rows.agg(F.count_if(F.col("length") > 0), F.sum("length")).first())
 
 
+def _text_bytes() -> Column:
+    return F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")
+
+
+def _condensed(queries: DataFrame, block_bytes: int) -> DataFrame:
+    """Stored (query, text, hash), in which a query that alone overfills a block has one row per distinct term."""
+    oversize = queries.groupBy("hash").agg(_text_bytes()).filter(F.col("bytes") > block_bytes)
+    if oversize.isEmpty():
+        return queries
+    terms = F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), 0)))
+    distinct = keep_matching(queries, oversize, "hash", unique=True).withColumn("text", terms).distinct()
+    return materialize(drop_matching(queries, oversize, "hash", unique=True).unionByName(distinct))
+
+
+def _query_blocks(queries: DataFrame, block_bytes: int, max_block_bytes: int) -> list[DataFrame]:
+    """Some (query, text) in blocks of whole queries. Every block is measured before any is collected."""
+    queries = _condensed(materialize(queries.distinct().withColumn("hash", F.xxhash64("query"))), block_bytes)
+    blocks = max(1, math.ceil(queries.agg(_text_bytes()).first()[0] / block_bytes))
+    block = F.pmod("hash", F.lit(blocks))
+    largest = queries.groupBy(block).agg(_text_bytes()).agg(F.max("bytes")).first()[0] or 0
+    if largest > max_block_bytes:
+        raise ValueError(f"a block of queries has {largest} bytes of text, more than max_block_bytes")
+    return [queries.filter(block == number).drop("hash") for number in range(blocks)]
+
+
 def _sharing_a_vocabulary(blocks: Iterable[DataFrame], limit: int) -> Iterator[tuple[pa.Array, list[DataFrame]]]:
     """Runs of query blocks with their distinct terms, which exceed ``limit`` bytes only for a single block."""
     run, vocabulary = [], None
@@ -201,6 +227,7 @@ def rank_documents(
     query_text: str = "text",
     block_bytes: int = QUERY_BLOCK_BYTES,
     vocabulary_bytes: int = VOCABULARY_BYTES,
+    max_block_bytes: int = MAX_BLOCK_BYTES,
 ) -> DataFrame:
     """Each query's ``top`` documents with a positive score: its key, a ``rank`` from 1, their key and ``score``.
 
@@ -212,16 +239,14 @@ def rank_documents(
 
     Queries are measured, and sent to the tasks in blocks of about ``block_bytes``. All blocks share one reading of
     the texts while their distinct terms fit into ``vocabulary_bytes``, by default over a million terms. Further blocks
-    share a further reading. Neither bound changes the result.
+    share a further reading. Neither bound changes the result. Spark first reduces a query that is larger than a block
+    to its distinct terms. If a block then still exceeds ``max_block_bytes``, the search is refused.
     """
     if top < 1:
         raise ValueError("a ranking has at least one place")
     texts = documents.select(F.col(key).cast("bigint"), F.col(text)).toDF("key", "text")
     queries = queries.select(F.col(query_key), valid_text(query_text)).toDF("query", "text").filter(F.col("text") != "")
-    queries = materialize(queries.distinct())
-    blocks = max(1, math.ceil((queries.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / block_bytes))
-    parts = (queries.filter(F.pmod(F.xxhash64("query"), F.lit(blocks)) == block) for block in range(blocks))
-    by_block = []
+    parts, by_block = _query_blocks(queries, block_bytes, max_block_bytes), []
     for vocabulary, run in _sharing_a_vocabulary(parts, vocabulary_bytes):
         postings = _Postings.of(texts, vocabulary)
         by_block += [_task_leaders(postings, part, scoring, top) for part in run]

@@ -10,6 +10,9 @@ from tablemend.llm.batches import binary_array, flat_bytes, offsets_of, text_sli
 
 UNKNOWN = -1
 
+# A term before it is lower-cased, as a pattern for Spark.
+TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++"
+
 # A few megabytes of text have about so many terms for each distinct one.
 USUAL_REPEATS = 10
 

@@ -88,6 +88,18 @@ def test_blocks_of_queries_share_one_reading_of_the_texts_while_their_terms_fit(
     assert rows_of(found) == sorted(brute_force(enumerate(texts), items))
 
 
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_a_query_with_most_of_the_text_is_collected_as_its_distinct_terms(spark, hot_key):
+    chance, words = random.Random(3), ["ka", "KA", "é😀", "mi7", "lo"]
+    items = [*((hot_key, ", ".join(chance.choices(words, k=200))) for _ in range(100)), (1, "lo hay"), (2, "mi7")]
+    texts = ["ka ka lo", "é😀", "MI7 hay", "hay"]
+    rows, queries = documents_of(spark, texts), queries_of(spark, items)
+    found = rank_documents(rows, queries, block_bytes=100, max_block_bytes=100)
+    assert bag(found.collect()) == bag(brute_force(enumerate(texts), items))
+    with pytest.raises(ValueError, match="max_block_bytes"):
+        rank_documents(rows, queries, block_bytes=10, max_block_bytes=10)
+
+
 def test_very_long_documents_and_queries_are_read_to_their_end(spark):
     chance = random.Random(2)
     texts = [f"{prose(chance, 700_000)} needle", "needle", "hay"]
