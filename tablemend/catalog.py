@@ -57,6 +57,7 @@ JOBS = (
     sanitize.sanitize_snapshot,
     publish.publish_snapshot,
     attachments.ingest_files,
+    attachments.export_files,
     attachments.sync_file_store,
     attachments.verify_attachments,
     attachments.purge_unlisted_contents,

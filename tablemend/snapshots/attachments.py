@@ -1,4 +1,4 @@
-"""The files beside the database: loading them as a table, and bringing a stale copy in line with the backup.
+"""The files beside the database: loading and exporting them, and bringing a stale copy in line with the backup.
 
 The working copy of the attachments is two tables. The listing gives each path the size and SHA-256 of its file. The
 contents are stored once for each digest and are only ever added to. A sync therefore compares the backup with the
@@ -21,7 +21,8 @@ from tablemend.operators.joins import (
     lookup,
     sparse_lookup,
 )
-from tablemend.sources.file_tree import read_file_tree
+from tablemend.sources import folders
+from tablemend.sources.file_tree import read_file_tree, write_file_tree
 from tablemend.sources.key_ranges import RANGE_ROWS, RangedTable
 from tablemend.sources.schemas import ATTACHMENT_CONTENTS, ATTACHMENT_LISTING, FILES
 from tablemend.sources.scratch import materialize
@@ -66,6 +67,28 @@ def attachment_files(db: Snapshot) -> DataFrame:
     return files.select("rel_path", "content", "modified")
 
 
+def export_files(spark: SparkSession, source: Source, target: str, prefix: str = "", synced: bool = False) -> DataFrame:
+    """Write the file store as real files to a new folder, for the application to use. Returns their listing.
+
+    With ``synced``, the working copy of ``sync_file_store`` is written instead. A ``prefix`` chooses the paths that
+    start with it, and is taken off them. Paths that would leave the folder or collide fail the job before it writes.
+    All files are then read back and compared by SHA-256. Modification times are not kept.
+    """
+    db = load_snapshot(spark, source)
+    folders.require_apart(spark, db.folder, target)
+    files = files_under(attachment_files(db).withColumnRenamed("rel_path", "path") if synced else db[FILES], prefix)
+    write_file_tree(files.withColumnRenamed("rel_path", "path"), target)
+    written = materialize(listing(files_under(read_file_tree(spark, target), "")).select(IDENTITY))
+    if synced:
+        listed = db[ATTACHMENT_LISTING].filter(F.col("rel_path").startswith(prefix))
+        expected = listed.withColumn("rel_path", F.substr("rel_path", F.lit(len(prefix) + 1)))
+    else:
+        expected = listing(files)
+    if not same_rows(expected.select(IDENTITY), written):
+        raise DataError(f"the files in {target} are not those that the store lists")
+    return written
+
+
 def fetch_contents(files: DataFrame, wanted: DataFrame) -> DataFrame:
     """(sha256, content) for some stored (path, sha256). The contents of other files enter no shuffle."""
     return sparse_lookup(files.select("path", "content"), wanted, "path", "inner").select("sha256", "content")

@@ -1,4 +1,4 @@
-"""Reading all files below a folder, with the executors doing the listing.
+"""Reading and writing all files below a folder, with the executors doing the work, the listing included.
 
 Spark's own file source lists in one process, and leaves out empty files and names that start with a dot or an
 underscore. This goes through Arrow's file systems instead: mounted folders, HDFS, S3, Google Cloud and Azure storage.
@@ -12,19 +12,28 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemend.operators.joins import concat_tables, literal_rows
+from tablemend.errors import SnapshotError
+from tablemend.operators.checks import repeated_keys, require_no_rows
+from tablemend.operators.joins import concat_labelled, concat_tables, keep_matching, literal_rows
 from tablemend.sources import folders
 from tablemend.sources.scratch import materialize
 
 LISTING = "path string, is_folder boolean, modified timestamp_ntz"
 
+# An empty part, a dot or two dots between slashes, or a NUL character.
+NOT_PLAIN = r"(?:\A|/)\.{0,2}(?:/|\z)|\x00"
+
+
+def _arrow_uri(spark: SparkSession, folder: str) -> str:
+    return quote(folders.qualified(spark, folder), safe=":/@").replace("s3a://", "s3://", 1)
+
 
 def read_file_tree(spark: SparkSession, folder: str) -> DataFrame:
     """(path, content, modified) of every file in and below a folder. A file that cannot be read fails the job.
 
     Each level of folders is listed in parallel and stored. The files are then dealt out to the tasks that read them.
     """
-    uri = quote(folders.qualified(spark, folder), safe=":/@").replace("s3a://", "s3://", 1)
+    uri = _arrow_uri(spark, folder)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,3 +63,43 @@ def read_file_tree(spark: SparkSession, folder: str) -> DataFrame:
     files = concat_tables(levels).filter(~F.col("is_folder")).drop("is_folder").repartition(partitions, "path")
     read = files.mapInArrow(read_files, "path string, modified timestamp_ntz, content binary")
     return read.select(F.substr("path", F.lit(2)).alias("path"), "content", "modified")
+
+
+def unwritable_paths(files: DataFrame) -> DataFrame:
+    """(problem, path) of the files that cannot each lie under their own name within one folder. No content is read."""
+    paths, path = files.select("path"), F.col("path")
+    parts = F.split(path, "/")
+    above = F.transform(parts, lambda _, depth: F.array_join(F.slice(parts, 1, depth), "/"))
+    problems = {
+        "not_plain": paths.filter(path.isNull() | ~F.is_valid_utf8(path) | path.rlike(NOT_PLAIN)),
+        "repeated": repeated_keys(paths, ["path"]).select("path"),
+        "also_a_folder": keep_matching(paths.filter(path != ""), paths.select(F.explode(above).alias("path")), "path"),
+    }
+    return concat_labelled("problem", problems)
+
+
+def write_file_tree(files: DataFrame, folder: str) -> None:
+    """Write some (path, content) as files below a new folder. Nothing is written if any path is unwritable.
+
+    Each task writes the files that it has read, so no content is shuffled. A repeated task writes the same bytes again.
+    """
+    spark = files.sparkSession
+    if folders.exists(spark, folder):
+        raise SnapshotError(f"files are written to a new folder rather than {folder}")
+    require_no_rows(unwritable_paths(files), "paths cannot be written as files")
+    uri = _arrow_uri(spark, folder)
+
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            paths = [f"{root}/{path}" for path in batch["path"].to_pylist()]
+            for parent in {path.rpartition("/")[0] for path in paths}:
+                system.create_dir(parent)
+            for path, content in zip(paths, batch["content"]):
+                with system.open_output_stream(path, compression=None) as file:
+                    file.write(content.as_py())
+            yield batch.select(["path"])
+
+    shared, top = folders.locate(spark, folder)
+    shared.mkdirs(top)
+    files.select("path", "content").mapInArrow(write_files, "path string").write.format("noop").mode("append").save()
