@@ -13,6 +13,7 @@ from tablemend.operators.compare import (
     diff_rows,
     differing_ranges,
     digest,
+    possibly_differing,
     row_hash,
     widespread_change_counts,
     with_values_hashed,
@@ -94,9 +95,8 @@ def summarize_changes(before: Snapshot, after: Snapshot, tables: Sequence[str])
     return concat_labelled("table_name", counts)
 
 
-def _meanings(db: Snapshot, table: str) -> DataFrame:
+def _meanings(db: Snapshot, table: str, rows: DataFrame) -> DataFrame:
     """One row per id, with a stand-in for each value that ignores how lists and language maps are written down."""
-    rows = db.stored(table)
     if table == PARTNERS:
         channels = memberships(db).groupBy("partner_id").agg(digest(F.xxhash64("channel_id")).alias("channel_ids"))
         rows = lookup(rows.drop("channel_ids"), channels, {"id": "partner_id"}, one_to_one=True)
@@ -114,14 +114,19 @@ def changed_records(before: Snapshot, after: Snapshot, tables: Sequence[str]) ->
     """(table_name, id, change, changed_columns) of every record of some tables that means something else afterwards.
 
     Language maps are compared by their texts, and lists at any depth as sets of their non-null elements. A partner's
-    ``channel_ids`` are its memberships, wherever they are stored. A table with the same files is not read.
+    ``channel_ids`` are its memberships, wherever they are stored. A table with the same files is not read. Of the
+    others, only the rows that are stored differently are compared column by column, and all partners, since their
+    memberships can change without them.
     """
 
     def differences(table: str) -> DataFrame:
-        old, new = _meanings(before, table), _meanings(after, table)
-        compared = diff_rows(old, new).select("id", "change", "changed_columns")
         parts = (table, MEMBERSHIPS) if table == PARTNERS else (table,)
         untouched = all(_same_files(before, after, part) for part in parts)
+        old, new = before.stored(table), after.stored(table)
+        if not untouched and table != PARTNERS:
+            old, new = possibly_differing(old, new, unique=table not in REDELIVERED_TABLES)
+        old, new = _meanings(before, table, old), _meanings(after, table, new)
+        compared = diff_rows(old, new).select("id", "change", "changed_columns")
         return compared.limit(0) if untouched else compared.filter(F.col("change") != "unchanged")
 
-    return concat_labelled("table_name", {table: differences(table) for table in tables})
+    return concat_labelled("table_name", dict(zip(tables, side_by_side(before.spark, differences, tables))))
