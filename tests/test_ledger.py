@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from tablemend.ledger import depreciation, products, profile, repair
 from tablemend.ledger.balance import UNBALANCED_ENTRIES, audit_unbalanced_entries
 from tablemend.ledger.document_numbers import audit_number_gaps, number_posted_entries
+from tablemend.session import session_settings
 from tablemend.sources.schemas import ASSET_LINES, ASSET_PROFILES, ENTRIES, LINES
+from tablemend.sources.scratch import materialize
 from tablemend.sources.snapshot import load_snapshot
 from tablemend.sources.working_copy import editing
-from tests.support import by_id, connect, content_of, rows_of
+from tests.support import NO_BROADCASTS, by_id, connect, content_of, rows_of, shuffled_rows
 
 GROUPED = "rent (OLD GROUPED ITEM)"
 COMPANIES = [{"id": 1, "currency": {"decimal_places": 2}}, {"id": 2, "currency": {"decimal_places": 0}}]
@@ -46,6 +48,19 @@ def test_the_repair_passes_on_a_due_date_before_it_deletes_the_line(spark, datab
     assert rows_of(repaired.report(UNBALANCED_ENTRIES)) == [(1, 0, 100)]
 
 
+def test_the_repair_shuffles_hardly_any_line_of_the_entries_that_need_none(spark, database):
+    entries = [{"id": key, "move_type": "out_invoice"} for key in range(2000)]
+    lines = [product_line(key, key, 5, 0) for key in range(2000)]
+    lines += [product_line(2000 + key, key, None, -5, name=GROUPED) for key in range(0, 2000, 100)]
+    db = load_snapshot(spark, database(account_move=entries, account_move_line=lines))
+    with session_settings(spark, NO_BROADCASTS):
+        corrections = repair.ledger_corrections(db[LINES], db[ENTRIES])
+        repaired = repair.with_corrections(db[LINES], materialize(corrections))
+        assert 0 < shuffled_rows(corrections, "balance") < 100
+        assert 0 < shuffled_rows(repaired, "write_date") < 60
+    assert by_id(repaired.filter("deleted IS NOT TRUE"), "balance") == {n: 0 if n % 100 else -5 for n in range(2000)}
+
+
 def test_the_stages_one_by_one_give_the_whole_repair_and_leave_nothing_to_repeat(spark, odd_tables, tmp_path):
     whole, staged = str(tmp_path / "whole"), str(tmp_path / "staged")
     repair.repair_ledger(spark, odd_tables, whole)
