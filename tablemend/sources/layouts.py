@@ -14,7 +14,7 @@ from tablemend.operators.names import column_named, free_name, quoted
 from tablemend.sources import folders
 from tablemend.sources.scratch import materialize
 from tablemend.sources.snapshot import Dataset, Snapshot
-from tablemend.sources.working_copy import WorkingCopy
+from tablemend.sources.working_copy import WorkingCopy, table_writer
 
 ROW_GROUP_ROWS = 1 << 16
 
@@ -35,7 +35,7 @@ def write_sorted(
     """
 
     def save(arranged: DataFrame, folder: str) -> None:
-        arranged.write.option("parquet.block.row.count.limit", row_group_rows).parquet(folder)
+        table_writer(arranged).option("parquet.block.row.count.limit", row_group_rows).parquet(folder)
 
     describe = partial(replace, layout={SORTING: {"columns": list(columns), "row_group_rows": row_group_rows}})
     db.write_arranged(table, rows.sortWithinPartitions(*map(column_named, columns)), save, describe)
@@ -77,10 +77,10 @@ class Clustering:
 
     def save(self, rows: DataFrame, folder: str, hot_rows: DataFrame | None) -> None:
         with _catalog_entry(rows.sparkSession) as name:
-            writer = rows.write.bucketBy(self.buckets, self.key).sortBy(self.key)
+            writer = table_writer(rows).bucketBy(self.buckets, self.key).sortBy(self.key)
             writer.saveAsTable(name, "parquet", path=folders.qualified(rows.sparkSession, f"{folder}/{BUCKETED}"))
         if hot_rows is not None:
-            hot_rows.write.parquet(f"{folder}/{HOT}")
+            table_writer(hot_rows).parquet(f"{folder}/{HOT}")
 
     def paths(self, spark: SparkSession, folder: str) -> tuple[str, ...]:
         """The folder of the buckets, followed by that of the hot keys if there are any."""

@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -45,9 +45,14 @@ CARRIED = "_carried_"
 Save = Callable[[DataFrame, str], None]
 
 
+def table_writer(rows: DataFrame) -> DataFrameWriter:
+    """Every version of a table stays on disk, so it is stored with Zstandard unless the session has set a codec."""
+    return rows.write.option("compression", rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd"))
+
+
 def partitioned_by(*columns: str) -> Save:
     """Save rows with a subfolder for each value of some columns."""
-    return lambda rows, folder: rows.write.partitionBy(*columns).parquet(folder)
+    return lambda rows, folder: table_writer(rows).partitionBy(*columns).parquet(folder)
 
 
 @dataclass
