@@ -1,4 +1,4 @@
-"""Text dumps: one folder of JSON lines per table, and a list of contents that is all a restore needs to know.
+"""Text dumps: one folder of compressed JSON lines per table, and a list of contents that is all a restore needs.
 
 The format keeps null, empty text and empty list apart. The list gives each table's columns, key, number of rows and a
 digest of its values. It is written last, so a dump that was stopped has none. Each table gets a receipt as soon as it
@@ -145,7 +145,7 @@ def write_tables(
     spark: SparkSession,
     folder: str,
     tables: Sequence[tuple[DumpedTable, DataFrame]],
-    compression: str = "none",
+    compression: str = "gzip",
     resume: bool = False,
 ) -> list[DumpedTable]:
     """Dump rows in JSON types side by side to a new folder, each under its entry.
@@ -164,7 +164,7 @@ def write_tables(
 
 
 def write_text_dump(
-    db: Snapshot, folder: str, compression: str = "none", keys: Mapping[str, Key] | None = None, resume: bool = False
+    db: Snapshot, folder: str, compression: str = "gzip", keys: Mapping[str, Key] | None = None, resume: bool = False
 ) -> list[DumpedTable]:
     """Dump all tables and reports of a snapshot. See ``tables_to_dump`` and ``write_tables`` for the options."""
     tables = [(table, table.rows_in(db)) for table in tables_to_dump(db, keys)]

@@ -13,7 +13,7 @@ from tablemend.snapshots.restore import DAMAGED_TABLES, UNREADABLE_RECORDS, dump
 from tablemend.sources import folders
 from tablemend.sources.schemas import MEMBERSHIPS, PARTNERS, REGISTRY, TEMPLATES, Key
 from tablemend.sources.snapshot import latest_version, load_snapshot
-from tablemend.sources.text_dump import CONTENTS, RECEIPT, read_contents
+from tablemend.sources.text_dump import CONTENTS, RECEIPT, read_contents, write_text_dump
 from tablemend.sources.working_copy import write_snapshot
 from tablemend.translations.backup import SAVED_TRANSLATIONS, export_translations
 from tablemend.translations.edits import APPLIED_EDITS, apply_language_edits
@@ -232,3 +232,16 @@ def test_checksums_follow_the_type_of_a_column(spark, target):
     checksums = by_id(checksum_columns(spark, write_snapshot(spark, {"own": rows}, target)), "checksum", "column_name")
     expected = {"large": 2**64 - 2, "money": 3, "text": 2 * 235179326, "bytes": 2 * 3523407757, "list": 4}
     assert checksums == expected | {"flag": None, "unset": 0}
+
+
+def test_a_dump_takes_a_fraction_of_its_plain_text_and_is_restored_beside_a_plain_record(spark, tmp_path, target):
+    rows, dump = spark.range(5000).selectExpr("id", "id % 7 AS journal_id"), tmp_path / "dump"
+    write_text_dump(write_snapshot(spark, {"own": rows}, str(tmp_path / "source")), str(dump))
+    plain_size = sum(map(len, rows.toJSON().collect()))
+    assert sum(part.stat().st_size for part in dump.glob("own.jsonl/part-*")) < plain_size / 5
+    # Made up: a record that is cut off.
+    (dump / "own.jsonl" / "part-added.json").write_text('{"id": 9, "jou')
+    restore_snapshot(spark, str(dump), target)
+    restored = load_snapshot(spark, target)
+    assert rows_of(restored["own"]) == rows_of(rows)
+    assert rows_of(restored.report(UNREADABLE_RECORDS)) == [("own", '{"id": 9, "jou')]
