@@ -28,6 +28,9 @@ from tablemend.sources.working_copy import REPORTS
 
 CONTENTS, STARTED, RECEIPT = "_contents.json", "_started", "_receipt.json"
 
+# One task has to read a compressed file from start to end, so a table is cut into files of at most so many rows.
+FILE_ROWS = 1 << 17
+
 
 @dataclass(frozen=True)
 class DumpedTable:
@@ -98,7 +101,8 @@ def _write_table(folder: str, compression: str, table: DumpedTable, dumped: Data
     spark, observed = dumped.sparkSession, Observation()
     garbled = any_of(has_invalid_text(column_named(column.name), column.dataType) for column in dumped.schema)
     measured = dumped.observe(observed, *fingerprint(dumped), F.count_if(garbled).alias("garbled"))
-    measured.write.options(compression=compression, **EXACT_TIMES).json(f"{folder}/{table.location}")
+    writer = measured.write.options(compression=compression, maxRecordsPerFile=FILE_ROWS, **EXACT_TIMES)
+    writer.json(f"{folder}/{table.location}")
     figures = observed.get
     if figures["garbled"]:
         raise DataError(f"{figures['garbled']} rows of {table.label} hold text that is not UTF-8 and would be altered")

@@ -245,3 +245,11 @@ def test_a_dump_takes_a_fraction_of_its_plain_text_and_is_restored_beside_a_plai
     restored = load_snapshot(spark, target)
     assert rows_of(restored["own"]) == rows_of(rows)
     assert rows_of(restored.report(UNREADABLE_RECORDS)) == [("own", '{"id": 9, "jou')]
+
+
+def test_a_large_partition_becomes_several_compressed_files_that_are_verified_together(spark, tmp_path):
+    source = write_snapshot(spark, {"own": spark.range(300_000, numPartitions=1)}, str(tmp_path / "source"))
+    write_text_dump(source, str(tmp_path / "dump"), keys={"own": Key()})
+    by_file = rows_of(spark.read.text(str(tmp_path / "dump" / "own.jsonl")).groupBy("_metadata.file_name").count())
+    assert all(name.endswith(".gz") and rows < 150_000 for name, rows in by_file)
+    assert rows_of(verify_dump(spark, str(tmp_path / "dump"))) == [("own", "sound", 300_000, 300_000, 0, 0)]
